@@ -1,0 +1,90 @@
+"""Numbered JSON records that appear completely or not at all."""
+
+import json
+import uuid
+from datetime import date, datetime
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed first. Nothing was changed, and the failed job can simply be run again."""
+
+
+class Folder:
+    """A folder on one of the cluster's file systems, for the small files that need no Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob ``pattern``."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob ``pattern``."""
+        return len(self._matches(pattern))
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> bool:
+        """Make a complete file appear under ``name``, unless that name is taken."""
+        draft, target = self._child(f"_{uuid.uuid4().hex}.draft"), self._child(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self._files.exists(target) and self._files.rename(draft, target)
+
+    def _child(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str) -> Any:
+        return self._files.globStatus(self._child(pattern)) or ()
+
+
+class CommitLog:
+    """The successive states of a table or bookmark, numbered from 1."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> tuple[int, dict[str, Any]]:
+        """The newest version and its record; version 0 and an empty record before the first commit."""
+        version = self._folder.count("*.json")
+        return version, json.loads(self._folder.read(f"{version:010d}.json")) if version else {}
+
+    def commit(self, version: int, record: dict[str, Any]) -> None:
+        """Publish ``record`` as ``version``, which must follow the version that it was derived from."""
+        if not self._folder.publish(f"{version:010d}.json", json.dumps(record)):
+            raise ConcurrentWriteError(f"version {version} of {self._folder.path} exists already")
+
+
+class Bookmark:
+    """How far a source has been extracted."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._log = CommitLog(spark, path)
+
+    def get(self) -> datetime | None:
+        """The greatest value extracted so far; none before the first run."""
+        _, record = self._log.latest()
+        return datetime.fromisoformat(record["value"]) if record else None
+
+    def advance(self, value: date | datetime | None) -> None:
+        """Move the bookmark forward to ``value``. An empty or older extract leaves it where it is."""
+        if value is None:
+            return
+        version, record = self._log.latest()
+        if not record or datetime.fromisoformat(value.isoformat()) > datetime.fromisoformat(record["value"]):
+            self._log.commit(version + 1, {"value": value.isoformat()})
