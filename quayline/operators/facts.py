@@ -87,7 +87,10 @@ def _with_date_keys(rows: DataFrame, *dates: str) -> DataFrame:
 
 
 def _observation_id(observer: str, time: str) -> Column:
-    return F.expr(f"sha2(concat(string({time}), '|', {observer}), 256)")
+    """The observer and the time in microseconds; their hash instead if that would not fit in 64 characters."""
+    micros = f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000)"
+    plain = F.expr(f"concat({observer}, '@', {micros})")
+    return F.when(F.length(plain) <= 64, plain).otherwise(F.sha2(plain, 256))
 
 
 def _fixed_point(columns: schemas.Columns) -> dict[str, Column]:

@@ -37,7 +37,7 @@ def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> Da
     )
     # Every start and end of a key is a numbered step; a version claims the steps from its start to its end.
     steps = (
-        periods.selectExpr("*", "inline(array(struct(true, _start), struct(false, _end))) AS (_opens, _at)")
+        periods.selectExpr("*", "stack(2, true, _start, false, _end) AS (_opens, _at)")
         .where("_opens OR _at IS NOT NULL")
         .withColumn("_step", F.expr(f"dense_rank() {over([key], '_at')}"))
     )
