@@ -1,28 +1,53 @@
-"""Helpers for writing projections and aggregations."""
+"""Helpers for writing projections, filters and aggregations."""
+
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+# A column, or SQL text such as a column's name.
+Expression = Column | str
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+def as_column(value: Expression) -> Column:
+    """The expression as a column."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def named(**expressions: Column | str) -> list[Column]:
-    """Columns or SQL expressions, each aliased to its keyword, for ``select`` and ``agg``."""
+def named(**expressions: Expression) -> list[Column]:
+    """The expressions, each aliased to its keyword, for ``select`` and ``agg``."""
     return [
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in expressions.items()
     ]
 
 
-def computed_once(**expressions: Column | str) -> Column:
+def all_of(conditions: Iterable[Expression]) -> Column:
+    """True where every condition holds."""
+    return reduce(operator.and_, [as_column(condition) for condition in conditions] or [F.lit(True)])
+
+
+def any_of(conditions: Iterable[Expression]) -> Column:
+    """True where at least one condition holds."""
+    return reduce(operator.or_, [as_column(condition) for condition in conditions] or [F.lit(False)])
+
+
+def present(*columns: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return all_of(F.isnotnull(column) for column in columns)
+
+
+def stacked(records: Iterable[Mapping[str, Expression]]) -> Column:
+    """For ``select``: turn each row into one row per record, with the record's fields as columns."""
+    return F.inline(F.array(*[F.struct(*named(**record)) for record in records]))
+
+
+def computed_once(**expressions: Expression) -> Column:
     """Like :func:`named`, for costly expressions that later steps filter on.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
     would parse a payload once per mention. Filters on the output of a generator stay above it.
     """
-    return F.inline(F.array(F.struct(*named(**expressions))))
+    return stacked([expressions])

@@ -1,49 +1,65 @@
 """US federal holidays as a rule on the date, so that no year is ever missing from a table."""
 
+from calendar import FRIDAY, MONDAY, THURSDAY
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONDAY, THURSDAY, FRIDAY = 0, 3, 4
+from quayline.functions.columns import Expression, any_of, as_column
 
-# Holidays on a fixed date: month, day, first year.
+# Holidays on a fixed date: month and day.
 FIXED_HOLIDAYS = {
-    "New Year's Day": (1, 1, None),
-    "Juneteenth": (6, 19, 2021),
-    "Independence Day": (7, 4, None),
-    "Veterans Day": (11, 11, None),
-    "Christmas Day": (12, 25, None),
+    "New Year's Day": (1, 1),
+    "Juneteenth": (6, 19),
+    "Independence Day": (7, 4),
+    "Veterans Day": (11, 11),
+    "Christmas Day": (12, 25),
 }
 
-# Holidays on a weekday: month, weekday, earliest day of the month, first year.
+# Holidays on a weekday: month, earliest day of the month, and weekday.
 FLOATING_HOLIDAYS = {
-    "Martin Luther King Jr. Day": (1, MONDAY, 15, 1986),
-    "Washington's Birthday": (2, MONDAY, 15, None),
-    "Memorial Day": (5, MONDAY, 25, None),
-    "Labor Day": (9, MONDAY, 1, None),
-    "Columbus Day": (10, MONDAY, 8, None),
-    "Thanksgiving Day": (11, THURSDAY, 22, None),
+    "Martin Luther King Jr. Day": (1, 15, MONDAY),
+    "Washington's Birthday": (2, 15, MONDAY),
+    "Memorial Day": (5, 25, MONDAY),
+    "Labor Day": (9, 1, MONDAY),
+    "Columbus Day": (10, 8, MONDAY),
+    "Thanksgiving Day": (11, 22, THURSDAY),
 }
 
+# The year in which the younger holidays were first observed.
+FIRST_YEARS = {"Martin Luther King Jr. Day": 1986, "Juneteenth": 2021}
 
-def is_us_holiday(day: str) -> Column:
-    """Whether the date column ``day`` is a holiday or the weekday on which a weekend holiday is observed."""
-    floating = " OR ".join(
-        f"({_falls_within(day, month, earliest, earliest + 6, since)} AND weekday({day}) = {weekday})"
-        for month, weekday, earliest, since in FLOATING_HOLIDAYS.values()
-    )
-    adjoining_weekend_day = (
-        f"date_add({day}, CASE weekday({day}) WHEN {FRIDAY} THEN 1 WHEN {MONDAY} THEN -1 ELSE 0 END)"
-    )
-    return F.expr(f"{floating} OR {_is_fixed_holiday(day)} OR {_is_fixed_holiday(adjoining_weekend_day)}")
+
+def is_us_holiday(day: Expression) -> Column:
+    """Whether a date is a holiday, or the Friday or Monday on which a weekend holiday is observed."""
+    day = as_column(day)
+    weekday = F.weekday(day)
+    to_weekend = F.when(weekday == int(FRIDAY), 1).when(weekday == int(MONDAY), -1).otherwise(0)
+    return _is_floating_holiday(day) | _is_fixed_holiday(day) | _is_fixed_holiday(F.date_add(day, to_weekend))
 
 
-def _is_fixed_holiday(day: str) -> str:
-    return " OR ".join(
-        _falls_within(day, month, day_of_month, day_of_month, since)
-        for month, day_of_month, since in FIXED_HOLIDAYS.values()
+def _is_fixed_holiday(day: Column) -> Column:
+    month_and_day = _month_and_day(day)
+    return any_of(
+        _once_observed(name, day, month_and_day == month * 100 + day_of_month)
+        for name, (month, day_of_month) in FIXED_HOLIDAYS.items()
     )
 
 
-def _falls_within(day: str, month: int, first: int, last: int, since: int | None) -> str:
-    in_force = f" AND year({day}) >= {since}" if since else ""
-    return f"(month({day}) = {month} AND day({day}) >= {first} AND day({day}) <= {last}{in_force})"
+def _is_floating_holiday(day: Column) -> Column:
+    month_and_day, day_of_week = _month_and_day(day), F.weekday(day)
+    matches = []
+    for name, (month, earliest, weekday) in FLOATING_HOLIDAYS.items():
+        first = month * 100 + earliest
+        in_its_week = (month_and_day >= first) & (month_and_day < first + 7)
+        matches.append(_once_observed(name, day, in_its_week & (day_of_week == int(weekday))))
+    return any_of(matches)
+
+
+def _month_and_day(day: Column) -> Column:
+    """704 for the fourth of July."""
+    return F.month(day) * 100 + F.day(day)
+
+
+def _once_observed(holiday: str, day: Column, matches: Column) -> Column:
+    return matches & (F.year(day) >= FIRST_YEARS[holiday]) if holiday in FIRST_YEARS else matches

@@ -1,36 +1,46 @@
-"""Strict, type-aware access to JSON text.
+"""Strict, type-aware reading of JSON text.
 
-``from_json`` accepts a number where a string is declared and refuses a quoted number where a double
-is declared. Device payloads need the opposite, so values are read from a ``variant``. Each helper
-takes and returns SQL.
+``from_json`` accepts a number where a string is declared and refuses a quoted number where a double is
+declared. Device payloads need the opposite, so every value is parsed as text and given its type afterwards.
 """
 
-_NUMBER = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*\z"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+# How numbers, objects, arrays, true and false begin. Text that begins otherwise must have been a JSON string.
+_NON_STRING_START = r"^[-\d{\[tf]"
 
-def parse_object(text: str) -> str:
-    """A document for the helpers below if ``text`` is exactly one JSON object, else null.
+# Spark's cast also reads Java's hexadecimal and suffixed literals, and would take "40F" for 40.
+_JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
 
-    Spark stops parsing after the first value and ignores whatever follows. The text is therefore
-    parsed inside an array, followed by its own hash: only a single value leaves the hash in second place.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def with_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+    """Add the struct ``name`` with the declared ``fields`` of the column ``text``; null unless it is one JSON object.
+
+    Spark stops parsing after the first value and ignores whatever follows. The text is therefore parsed
+    inside an array, followed by its own hash: only a single value leaves the hash in second place.
     """
-    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    return (
-        f"CASE WHEN try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
-        f" AND {text} RLIKE r'^\\s*\\{{' THEN {sealed} END"
-    )
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = rows.withColumn("_sealed", F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", _STRICT))
+    return parsed.withColumn(name, F.when(F.get("_sealed", 1)["_seal"] == seal, F.get("_sealed", 0))).drop("_sealed")
 
 
-def text_at(document: str, path: str) -> str:
-    """The value at ``path`` as text, whatever its type; null when it is absent or null."""
-    return f"""try_variant_get({document}, "$[0].{path}", 'string')"""
+def string_at(text: str, path: str) -> Column:
+    """The JSON string at ``path`` in the column ``text``, else null. This parses the whole text for one value."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def is_string_at(document: str, path: str) -> str:
-    """Whether the value at ``path`` is a JSON string; never null."""
-    return f"""(schema_of_variant(try_variant_get({document}, "$[0].{path}")) <=> 'STRING')"""
+def to_string(value: str, text: str, path: str) -> Column:
+    """The parsed ``value`` if it was a JSON string. Only a doubtful value is looked up with :func:`string_at`."""
+    parsed = F.expr(value)
+    return F.when(parsed.rlike(_NON_STRING_START), string_at(text, path)).otherwise(parsed)
 
 
-def to_number(text: str) -> str:
-    """The number that ``text`` spells, else null. A plain cast would read ``40F`` as 40."""
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
+def to_number(value: str) -> Column:
+    """The number that a parsed ``value`` spells, quoted or not, else null."""
+    parsed = F.expr(value)
+    return F.when(~parsed.rlike(_JAVA_ONLY_NUMBER), parsed.try_cast("double"))

@@ -3,27 +3,28 @@
 Spark orders NaN above every number, so an unguarded ``value > limit`` is true for a failed probe.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import ColumnOrName
+from quayline.functions.columns import Expression, as_column
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
+def nan_to_null(value: Expression) -> Column:
     """The value, with NaN turned into null."""
-    return F.nanvl(value, F.lit(None))
+    return F.nanvl(as_column(value), F.lit(None))
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(value: Expression) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value) < float("inf")
+    return F.abs(as_column(value)) < math.inf
 
 
-def percentage(part: str, whole: str) -> str:
-    """SQL for ``part`` as a percentage of ``whole``; null when there is nothing to divide by."""
-    return f"try_divide(100D * ({part}), double({whole}))"
+def percentage(part: Expression, whole: Expression) -> Column:
+    """``part`` as a percentage of ``whole``; null when there is nothing to divide by."""
+    return F.try_divide(as_column(part) * 100.0, as_column(whole))
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,10 @@ class TemperatureRange:
         if not self.low <= self.high:
             raise ValueError(f"the range from {self.low} to {self.high} degrees is empty")
 
-    def breached(self, temperature: str = "temperature_c") -> Column:
+    def breached(self, temperature: Expression = "temperature_c") -> Column:
         """True outside the range; false inside it and for null or NaN."""
-        return F.expr(
-            f"{temperature} IS NOT NULL AND NOT isnan({temperature})"
-            f" AND ({temperature} < double('{self.low}') OR {temperature} > double('{self.high}'))"
-        )
+        value = as_column(temperature)
+        return F.isnotnull(value) & ~F.isnan(value) & ((value < self.low) | (value > self.high))
 
 
 COLD_CHAIN = TemperatureRange()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import ColumnOrName
+from quayline.functions.columns import Expression, as_column
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -13,6 +13,12 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end. Spark's ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Expression) -> Column:
+    """The text without Unicode white space at either end. Spark's ``trim`` removes only blanks.
+
+    Nearly all text begins and ends with a visible ASCII character, which is much quicker to check than to trim.
+    """
+    text = as_column(text)
+    last = F.substring(text, -1, 1)
+    is_bare = (F.least(text, last) >= "!") & (F.greatest(text, last) < "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))

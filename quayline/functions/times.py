@@ -10,22 +10,24 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BEGINNING_OF_TIME = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+from quayline.functions.columns import Expression, as_column
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_ISO_TIME = (
-    r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-    r"(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)?\z"
-)
+# A length of time: a ``timedelta``, or text such as "5min" or "1 hour".
+Duration = timedelta | str
+
+SECONDS_PER_DAY = 86400
+
+_EPOCH = date(1970, 1, 1)
+_ISO_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+_ISO_OFFSET = r"^.{19}[^+-]*(.*)"
 _UNIT_SECONDS = {
     **dict.fromkeys(("s", "sec", "second", "seconds"), 1),
     **dict.fromkeys(("m", "min", "minute", "minutes"), 60),
     **dict.fromkeys(("h", "hour", "hours"), 3600),
-    **dict.fromkeys(("d", "day", "days"), 86400),
+    **dict.fromkeys(("d", "day", "days"), SECONDS_PER_DAY),
 }
 
-Duration = timedelta | str
-
 
 def utc_now() -> datetime:
     """The present moment as a zone-less UTC time."""
@@ -40,7 +42,7 @@ def utc(moment: date | datetime) -> Column:
 
 
 def duration_seconds(duration: Duration) -> int:
-    """The length of a ``timedelta`` or of text such as ``"5min"`` or ``"1 hour"``, in whole seconds."""
+    """The length of a duration in whole seconds."""
     if isinstance(duration, timedelta):
         seconds = duration.total_seconds()
     else:
@@ -51,41 +53,46 @@ def duration_seconds(duration: Duration) -> int:
     return int(seconds)
 
 
-def interval(duration: Duration) -> str:
-    """SQL for the duration as an interval."""
-    return f"INTERVAL {duration_seconds(duration)} SECONDS"
+def interval(duration: Duration) -> Column:
+    """The duration as an interval literal."""
+    return F.expr(f"INTERVAL {duration_seconds(duration)} SECONDS")
+
+
+def day_of(time: Expression) -> Column:
+    """The date on which a time falls."""
+    return as_column(time).cast("date")
 
 
-def seconds_between(start: str, end: str) -> str:
-    """SQL for the exact seconds, with their fraction, from ``start`` to ``end``."""
-    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
+def month_of(time: Expression) -> Column:
+    """The first day of the month in which a date or time falls."""
+    return F.trunc(day_of(time), "month")
 
 
-def slot_number(time: str, seconds: int | str) -> str:
-    """SQL that numbers consecutive slots of the given length, counted from a midnight."""
-    return f"(CAST({time} - {BEGINNING_OF_TIME} AS BIGINT) DIV ({seconds}))"
+def seconds_between(start: Expression, end: Expression) -> Column:
+    """The exact seconds, as a decimal with their fraction, from ``start`` to ``end``."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def slot_start(number: str, seconds: int | str) -> str:
-    """SQL for the time at which a slot numbered by :func:`slot_number` starts."""
-    return f"({BEGINNING_OF_TIME} + ({number}) * ({seconds}) * INTERVAL 1 SECOND)"
+def slot_number(time: Expression, width: Duration) -> Column:
+    """Which of the consecutive slots of this ``width``, counted from a midnight, holds the time."""
+    seconds = (as_column(time) - utc(date.min)).cast("bigint")
+    return F.floor(seconds / duration_seconds(width))
 
 
-def to_instant(time: str) -> str:
-    """SQL for the time as a zoned ``timestamp``, which is the only type that watermarks accept."""
-    return f"timestamp_seconds({seconds_between(_EPOCH, time)})"
+def to_instant(time: Expression) -> Column:
+    """The time as a zoned ``timestamp``, which is the only type that watermarks accept."""
+    return F.timestamp_seconds(seconds_between(utc(_EPOCH), time))
 
 
-def from_instant(instant: str) -> str:
-    """SQL for a zoned ``timestamp`` as a zone-less UTC time."""
-    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+def from_instant(instant: Expression) -> Column:
+    """A zoned ``timestamp`` as a zone-less UTC time."""
+    return utc(_EPOCH) + F.unix_micros(as_column(instant)) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def parse_iso_time(text: str) -> str:
-    """SQL for the UTC time in ISO 8601 text with seconds, or null. Text without a zone means UTC."""
-    clock = f"try_cast(regexp_extract({text}, r'^.{{19}}(\\.\\d+)?', 0) AS TIMESTAMP_NTZ)"
-    offset = f"int(rpad(replace(regexp_extract(substr({text}, 20), '[+-].*', 0), ':'), 5, '0'))"
-    return (
-        f"CASE WHEN {text} RLIKE r'{_ISO_TIME}'"
-        f" THEN {clock} - make_dt_interval(0, int({offset} DIV 100), {offset} % 100) END"
-    )
+def parse_iso_time(text: Expression) -> Column:
+    """The UTC time in ISO 8601 text with seconds, or null. Text without a zone means UTC."""
+    text = as_column(text)
+    clock = F.regexp_extract(text, rf"^({_ISO_CLOCK})(?:{_ISO_ZONE})?\z", 1).try_cast("timestamp_ntz")
+    # "-05:30" becomes -530, "+02" becomes 200 and no offset 0.
+    offset = F.rpad(F.replace(F.regexp_extract(text, _ISO_OFFSET, 1), F.lit(":")), 5, "0").try_cast("int")
+    return clock - F.make_dt_interval(F.lit(0), (offset / 100).cast("int"), offset % 100)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.execution import run_together
 from quayline.functions.columns import named
 from quayline.functions.text import strip
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import greatest
-from quayline.operators.validation import RecordRules, accepted, rejected, screen
+from quayline.operators.validation import RecordRules, accepted, one_of, rejected, screen
 from quayline.operators.versions import with_member
-from quayline.session import run_together
+from quayline.storage.merge import merge, upsert
 from quayline.storage.table import Layout
 from quayline.storage.warehouse import Warehouse
 
@@ -22,11 +23,9 @@ TRACKING_STATES = ("PICKED_UP", "IN_TRANSIT", "EXCEPTION", "DELIVERED", "RETURNE
 TRACKING_RULES = RecordRules(
     columns={"carrier_id": "string", "tracking_number": "string", "state": "string", "event_at": "timestamp_ntz"},
     required=("carrier_id", "tracking_number", "state", "event_at"),
-    limits={"tracking_number": "tracking_number <> ''", "state": f"state IN {TRACKING_STATES}"},
+    limits={"tracking_number": lambda number: number != "", "state": one_of(*TRACKING_STATES)},
 )
 
-_PARCEL_KEY = ("carrier_id", "tracking_number")
-
 
 def load_tracking_events(
     warehouse: Warehouse, events: DataFrame, shipments: DataFrame, dim_carrier: DataFrame, run_id: str
@@ -37,19 +36,19 @@ def load_tracking_events(
     unknown carriers go to quarantine.
     """
     screened = (
-        with_member(screen(events, TRACKING_RULES), dim_carrier, "carrier", ["carrier_sk"])
+        with_member(screen(events, TRACKING_RULES), dim_carrier, "carrier", ["carrier_sk"], key_source=events)
         .withColumn("reason", F.expr("coalesce(reason, IF(carrier_sk IS NULL, 'carrier_id', NULL))"))
         .select(*TRACKING_RULES.columns, "reason")
     )
-    progress = F.expr(f"array_position(array{TRACKING_STATES}, state)")
-    parcels = warehouse.table(PARCELS, Layout(_PARCEL_KEY, greatest("event_at", "progress")))
+    progress = F.array_position(F.lit(list(TRACKING_STATES)), F.col("state"))
+    parcels = warehouse.table(PARCELS, Layout(("carrier_id", "tracking_number"), greatest("event_at", "progress")))
     run_together(
         warehouse.spark,
-        lambda: parcels.upsert(accepted(screened).withColumn("progress", progress)),
+        lambda: upsert(parcels, accepted(screened).withColumn("progress", progress)),
         lambda: warehouse.table(PARCELS, zone="quarantine").append(rejected(screened), run_id),
     )
     tracked = warehouse.table(TRACKED_SHIPMENTS, Layout(("shipment_id",), time="shipped_at"))
-    return tracked.merge(with_tracking(shipments, parcels.read()))
+    return merge(tracked, with_tracking(shipments, parcels.read()))
 
 
 def with_tracking(shipments: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -58,14 +57,15 @@ def with_tracking(shipments: DataFrame, parcels: DataFrame) -> DataFrame:
     The warehouse system's date always stands. Carriers reuse tracking numbers, so an event from before
     dispatch belongs to another parcel and is ignored.
     """
-    newest = parcels.selectExpr(
-        "carrier_id AS _carrier", "tracking_number AS _number", "state AS tracking_state", "event_at AS tracked_at"
+    newest = parcels.select(
+        *named(_carrier="carrier_id", _number="tracking_number", tracking_state="state", tracked_at="event_at")
     )
-    labelled = shipments.select("*", *named(_carrier=strip("carrier_id"), _number=strip("tracking_number")))
-    matched = lookup_join(labelled, newest, ["_carrier", "_number"], condition="(tracked_at < shipped_at) IS NOT TRUE")
-    source = "CASE WHEN actual_delivery IS NOT NULL THEN 'warehouse' WHEN tracking_state = 'DELIVERED' THEN 'carrier' END"
+    labelled = shipments.withColumns({"_carrier": strip("carrier_id"), "_number": strip("tracking_number")})
+    since_dispatch = F.expr("shipped_at IS NULL OR tracked_at >= shipped_at")
+    source = F.when(F.isnotnull("actual_delivery"), "warehouse").when(F.col("tracking_state") == "DELIVERED", "carrier")
     return (
-        matched.withColumn("delivery_source", F.expr(source))
+        lookup_join(labelled, newest, ["_carrier", "_number"], condition=since_dispatch)
+        .withColumn("delivery_source", source)
         .withColumn("actual_delivery", F.expr("IF(delivery_source = 'carrier', date(tracked_at), actual_delivery)"))
         .drop("_carrier", "_number")
     )

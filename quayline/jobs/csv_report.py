@@ -36,5 +36,7 @@ def csv_report(
 
 def format_report(report: Row) -> str:
     """The report as aligned lines of text, with ratios to two decimals."""
-    values = {name: f"{value:.2f}" if isinstance(value, float) else str(value) for name, value in report.asDict().items()}
-    return "\n".join(f"{name:<20}{value:>14}" for name, value in values.items())
+    return "\n".join(
+        f"{name:<20}{value:>14.2f}" if isinstance(value, float) else f"{name:<20}{value!s:>14}"
+        for name, value in report.asDict().items()
+    )

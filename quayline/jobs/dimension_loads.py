@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline import schemas
+from quayline.execution import cached, run_together
 from quayline.operators import dimensions
 from quayline.operators.kpis import ORDER_DATES
 from quayline.operators.validation import SUPPLIER_RULES, RecordRules, accepted, rejected, screen
-from quayline.session import cached, run_together
+from quayline.storage.merge import merge
 from quayline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,7 +50,7 @@ class MasterData:
     def screened(self, feed: DataFrame) -> DataFrame:
         """This entity's change records, each with the ``reason`` against it, from its own or a shared feed."""
         if "entity" in feed.columns:
-            feed = feed.where(f"entity = '{self.entity}'").withColumnRenamed("entity_id", self.key)
+            feed = feed.where(F.col("entity") == self.entity).withColumnRenamed("entity_id", self.key)
         return screen(feed, self.rules).select(*self.rules.columns, "reason")
 
     def incoming(self, feed: DataFrame) -> DataFrame:
@@ -93,12 +95,12 @@ def load_type2(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of:
     table = warehouse.table(master.table)
     stored = table.read()
     with cached(dimensions.diff(master.incoming(feed), stored, master.key, master.tracked, as_of)) as records:
-        counts, _ = run_together(
+        counts, *_ = run_together(
             warehouse.spark,
             lambda: report_changes(master, records),
             lambda: _quarantine(warehouse, master, feed, as_of),
+            lambda: merge(table, dimensions.versions_to_write(records, stored, master.key, master.surrogate_key)),
         )
-        table.merge(dimensions.versions_to_write(records, stored, master.key, master.surrogate_key))
     return counts
 
 
@@ -107,14 +109,14 @@ def load_type1(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of:
     table = warehouse.table(master.table)
     rows = dimensions.type1_rows(master.incoming(feed), table.read(), master.key, master.surrogate_key)
     _quarantine(warehouse, master, feed, as_of)
-    changed = table.merge(rows)
+    changed = merge(table, rows)
     log.info("%s: %d rows changed", master.table, changed)
     return changed
 
 
 def load_calendar(warehouse: Warehouse, orders: DataFrame) -> int:
     """Extend ``dim_time`` to all years that ``orders`` touch. Returns the number of days added."""
-    return warehouse.table("dim_time").merge(dimensions.calendar_covering(orders, ORDER_DATES))
+    return merge(warehouse.table("dim_time"), dimensions.calendar_covering(orders, ORDER_DATES))
 
 
 def report_changes(master: MasterData, records: DataFrame) -> dict[str, int]:

@@ -13,16 +13,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.execution import cached, run_together
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc, utc_now
 from quayline.jobs.gates import record_gates
-from quayline.jobs.zones import Extract, finish
+from quayline.jobs.zones import Extract, finish, store_screened
 from quayline.operators import facts, quality
 from quayline.operators.precedence import best_per_key
-from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, accepted, rejected, screen
-from quayline.session import cached, run_together
+from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, screen
 from quayline.sources import erp
-from quayline.sources.weather_responses import decode_responses, to_snapshots
+from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots
+from quayline.storage.merge import merge
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,8 @@ def load_erp_orders(
 ) -> LoadReport:
     """Load rows of the ERP order table into ``fact_order``, as pending orders."""
     run_time = run_time or utc_now()
-    records = erp.to_orders(extract.rows).withColumns({"source_system": F.lit("erp"), "extracted_at": utc(run_time)})
-    return _load_orders(warehouse, extract, records.withColumn("is_export", F.lit(False)), dimensions, run_time)
+    origin = {"source_system": F.lit("erp"), "extracted_at": utc(run_time), "is_export": F.lit(False)}
+    return _load_orders(warehouse, extract, erp.to_orders(extract.rows).withColumns(origin), dimensions, run_time)
 
 
 def load_order_records(
@@ -57,16 +58,16 @@ def load_order_records(
     return _load_orders(warehouse, extract, records, dimensions, run_time or utc_now())
 
 
-def load_shipments(warehouse: Warehouse, extract: Extract, orders: DataFrame, dimensions: facts.Dimensions) -> LoadReport:
+def load_shipments(
+    warehouse: Warehouse, extract: Extract, orders: DataFrame, dimensions: facts.Dimensions
+) -> LoadReport:
     """Load shipment updates into ``fact_shipment``. ``orders``, one row each, settle ``is_in_full``."""
-    return _load(
-        warehouse,
-        extract,
-        "fact_shipment",
-        screen(extract.rows.withColumn("source_id", F.col("shipment_id")), SHIPMENT_RULES),
-        quality.CRITICAL_SHIPMENT_COLUMNS,
-        lambda clean: facts.shipment_facts(_newest(clean, "fact_shipment"), orders, dimensions),
-    )
+
+    def build(clean: DataFrame) -> DataFrame:
+        return facts.shipment_facts(_newest(clean, "fact_shipment"), orders, dimensions, key_source=clean)
+
+    screened = screen(extract.rows.withColumn("source_id", F.col("shipment_id")), SHIPMENT_RULES)
+    return _load(warehouse, extract, "fact_shipment", screened, quality.CRITICAL_SHIPMENT_COLUMNS, build)
 
 
 def load_logger_readings(warehouse: Warehouse, extract: Extract, allowed: TemperatureRange = COLD_CHAIN) -> LoadReport:
@@ -82,33 +83,28 @@ def load_logger_readings(warehouse: Warehouse, extract: Extract, allowed: Temper
 
 def load_weather(warehouse: Warehouse, extract: Extract) -> LoadReport:
     """Load weather-service responses into ``fact_weather``. Only quarantined responses keep their body."""
-    return _load(
-        warehouse,
-        extract,
-        "fact_weather",
-        decode_responses(extract.rows).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")),
-        quality.CRITICAL_WEATHER_COLUMNS,
-        lambda clean: facts.weather_facts(to_snapshots(clean)),
-    )
+
+    def build(clean: DataFrame) -> DataFrame:
+        return facts.weather_facts(to_snapshots(clean))
+
+    with cached(decode_responses(extract.rows).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))) as decoded:
+        return _load(warehouse, extract, "fact_weather", decoded, REQUIRED_VALUES, build)
 
 
 def _load_orders(
     warehouse: Warehouse, extract: Extract, records: DataFrame, dimensions: facts.Dimensions, run_time: datetime
 ) -> LoadReport:
-    return _load(
-        warehouse,
-        extract,
-        "fact_order",
-        screen(records.withColumn("source_id", F.col("order_id")), ORDER_RULES),
-        quality.CRITICAL_ORDER_COLUMNS,
-        lambda clean: facts.order_facts(_newest(clean, "fact_order"), dimensions, run_time),
-    )
+    def build(clean: DataFrame) -> DataFrame:
+        return facts.order_facts(_newest(clean, "fact_order"), dimensions, run_time, key_source=clean)
+
+    screened = screen(records.withColumn("source_id", F.col("order_id")), ORDER_RULES)
+    return _load(warehouse, extract, "fact_order", screened, quality.CRITICAL_ORDER_COLUMNS, build)
 
 
 def _newest(records: DataFrame, target: str) -> DataFrame:
     """One record per key, chosen by the rule by which ``target`` merges, before any dimension is joined."""
     layout = STAR_SCHEMA[target].layout
-    return best_per_key(records, layout.keys, layout.precedence)
+    return best_per_key(records, layout.keys, layout.rule)
 
 
 def _load(
@@ -119,25 +115,21 @@ def _load(
     critical_columns: Sequence[str],
     build_facts: Callable[[DataFrame], DataFrame],
 ) -> LoadReport:
-    source, run_id = extract.source, extract.run_id
-    curated, quarantine = (warehouse.table(source, zone=zone) for zone in ("curated", "quarantine"))
-    _, rows_rejected = run_together(
-        warehouse.spark,
-        lambda: curated.append(accepted(screened), run_id),
-        lambda: quarantine.append(rejected(screened), run_id),
-    )
-    clean = curated.read_run(run_id)
-    gates = [
-        quality.row_count_gate(source, extract.rows, clean),
-        quality.null_rate_gate(source, clean.union(quarantine.read_run(run_id).drop("reason")), critical_columns),
-    ]
-    with cached(build_facts(clean).select(*STAR_SCHEMA[target].stored_columns)) as rows:
-        if surrogate_keys := [column for column in rows.columns if column.endswith("_sk")]:
-            gates.append(quality.key_resolution_gate(rows, surrogate_keys))
+    source, run_id, star = extract.source, extract.run_id, STAR_SCHEMA[target]
+    curated, quarantined, rows_rejected = store_screened(warehouse, source, screened, run_id)
+
+    def check(rows: DataFrame) -> list[str]:
+        gates = [
+            quality.row_count_gate(source, extract.rows, curated),
+            quality.null_rate_gate(source, curated.union(quarantined.drop("reason")), critical_columns),
+        ]
+        if star.surrogate_keys:
+            gates.append(quality.key_resolution_gate(rows, star.surrogate_keys))
+        return record_gates(warehouse, source, run_id, gates)
+
+    with cached(build_facts(curated).select(*star.stored_columns)) as rows:
         rows_written, failed_gates = run_together(
-            warehouse.spark,
-            lambda: warehouse.table(target).merge(rows),
-            lambda: record_gates(warehouse, source, run_id, gates),
+            warehouse.spark, lambda: merge(warehouse.table(target), rows), lambda: check(rows)
         )
     finish(warehouse, extract)
     report = LoadReport(source, run_id, extract.rows_extracted, rows_rejected, rows_written, failed_gates)

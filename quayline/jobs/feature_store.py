@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from quayline.execution import materialize
 from quayline.operators import demand
 from quayline.operators.precedence import current_orders
-from quayline.session import materialize
+from quayline.storage.merge import merge
 from quayline.storage.table import Layout
 from quayline.storage.warehouse import Warehouse
 
@@ -15,16 +16,20 @@ def refresh_features(warehouse: Warehouse, order_records: DataFrame) -> DataFram
     """Make the feature table equal to a full rebuild from ``order_records`` and return what changed.
 
     A late or corrected order shifts every later lag of its product. Daily demand, which is narrow, is
-    compared with the stored table, and features are recomputed only for the products that differ.
+    compared with the stored table, and features are compared only from a product's first changed day on.
     """
     table = warehouse.table(FEATURES, Layout(demand.DEMAND_KEY, time="demand_date", key_fixes_time=True))
     daily = demand.daily_demand(current_orders(order_records))
     if table.is_empty():
-        table.merge(demand.demand_features(daily))
-        return demand.feature_changes(table.read(), table.read().where("false"))
+        merge(table, demand.demand_features(daily))
+        return demand.feature_changes(table.read(), table.read().limit(0))
     daily, stored = materialize(daily), table.read()
     products = materialize(demand.changed_products(daily, stored))
-    fresh = demand.demand_features(daily.join(products, "product_id", "left_semi"))
-    changes = materialize(demand.feature_changes(fresh, stored.join(products, "product_id", "left_semi")))
-    table.merge(changes.where("change_type <> 'deleted'").drop("change_type"), changes.where("change_type = 'deleted'"))
+    fresh, outdated = (
+        rows.where("demand_date >= changed_from").drop("changed_from")
+        for rows in (demand.demand_features(daily.join(products, "product_id")), stored.join(products, "product_id"))
+    )
+    changes = materialize(demand.feature_changes(fresh, outdated))
+    deleted = changes.where("change_type = 'deleted'")
+    merge(table, changes.where("change_type <> 'deleted'").drop("change_type"), deleted)
     return changes

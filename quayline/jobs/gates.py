@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.operators.merge import union_all
+from quayline.operators.joins import union_all
 from quayline.storage.warehouse import Warehouse
 
 # Attach a handler to this logger to send failed gates to a pager or a chat channel.

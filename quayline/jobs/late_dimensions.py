@@ -5,10 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.times import BEGINNING_OF_TIME, utc
+from quayline.functions.times import utc
 from quayline.jobs.dimension_loads import MasterData
 from quayline.operators.dimensions import with_surrogate_keys
+from quayline.operators.merge import Keep
 from quayline.operators.versions import with_version
+from quayline.storage.merge import merge
 from quayline.storage.table import StoredTable
 from quayline.storage.warehouse import Warehouse
 
@@ -19,12 +21,12 @@ def add_late_members(warehouse: Warehouse, master: MasterData, feed: DataFrame,
     stored = table.read()
     unseen = master.incoming(feed).join(stored.select(master.key).distinct(), master.key, "left_anti")
     keyed = with_surrogate_keys(unseen, stored, master.key, master.surrogate_key)
-    return table.merge(keyed.withColumn("effective_from", utc(as_of)))
+    return merge(table, keyed.withColumn("effective_from", utc(as_of)))
 
 
 def with_surrogate_key(facts: DataFrame, dimension: DataFrame, master: MasterData, time: str) -> DataFrame:
     """Look up the version valid at ``time``. A fact without a time takes the earliest version."""
-    moment = f"coalesce(CAST({time} AS TIMESTAMP_NTZ), {BEGINNING_OF_TIME})"
+    moment = F.coalesce(F.col(time).cast("timestamp_ntz"), utc(date.min))
     return with_version(facts.drop(master.surrogate_key), dimension, master.entity, moment, [master.surrogate_key])
 
 
@@ -34,5 +36,5 @@ def rekey_orphans(facts: StoredTable, dimension: DataFrame, master: MasterData,
     A first version covers all earlier time, so it also serves facts that are older than its record.
     """
     orphans = facts.read().where(F.isnull(master.surrogate_key))
-    repaired = with_surrogate_key(orphans, dimension, master, time).dropna(subset=master.surrogate_key)
-    return facts.correct(repaired)
+    repaired = with_surrogate_key(orphans, dimension, master, time).where(F.isnotnull(master.surrogate_key))
+    return merge(facts, repaired, rule=Keep.INCOMING)

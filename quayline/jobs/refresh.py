@@ -7,34 +7,42 @@ from datetime import datetime, timedelta
 from functools import partial
 from importlib import resources
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline import schemas
-from quayline.functions.columns import named
+from quayline.execution import run_together
+from quayline.functions.columns import any_of, named
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc_now
 from quayline.jobs import dimension_loads, fact_loads, zones
-from quayline.operators.merge import union_all
+from quayline.operators.joins import union_all
 from quayline.operators.precedence import current_orders
-from quayline.session import run_together
 from quayline.sources.jdbc import JdbcTable
 from quayline.sources.landing import read_table, stream_table
 from quayline.sources.messages import TELEMETRY_TOPICS
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 from quayline.streaming.ingest import drain_messages
 
-# The columns of each kind of source, and the tables that it can feed.
+
+class Kind(NamedTuple):
+    """The columns of a kind of source, and the tables that it can feed."""
+
+    columns: schemas.Columns
+    targets: tuple[str, ...]
+
+
 KINDS = {
-    "supplier_changes": (schemas.SUPPLIER_CHANGE, ("dim_supplier",)),
-    "master_changes": (schemas.MASTER_CHANGE, ("dim_warehouse", "dim_product", "dim_carrier")),
-    "order_exports": (schemas.ORDER_RECORD, ("fact_order", "dim_time")),
-    "erp_orders": (schemas.ERP_ORDER, ("fact_order",)),
-    "shipment_updates": (schemas.SHIPMENT_RECORD, ("fact_shipment",)),
-    "logger_readings": (schemas.READING, ("fact_telemetry",)),
-    "tracker_messages": (schemas.MESSAGE, ("fact_telemetry",)),
-    "weather_responses": (schemas.WEATHER_RESPONSE, ("fact_weather",)),
+    "supplier_changes": Kind(schemas.SUPPLIER_CHANGE, ("dim_supplier",)),
+    "master_changes": Kind(schemas.MASTER_CHANGE, ("dim_warehouse", "dim_product", "dim_carrier")),
+    "order_exports": Kind(schemas.ORDER_RECORD, ("fact_order", "dim_time")),
+    "erp_orders": Kind(schemas.ERP_ORDER, ("fact_order",)),
+    "shipment_updates": Kind(schemas.SHIPMENT_RECORD, ("fact_shipment",)),
+    "logger_readings": Kind(schemas.READING, ("fact_telemetry",)),
+    "tracker_messages": Kind(schemas.MESSAGE, ("fact_telemetry",)),
+    "weather_responses": Kind(schemas.WEATHER_RESPONSE, ("fact_weather",)),
 }
 
 
@@ -56,13 +64,13 @@ class Source:
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
             raise ValueError(f"source {self.name}: the kind must be one of {sorted(KINDS)}")
-        if self.target not in KINDS[self.kind][1]:
+        if self.target not in KINDS[self.kind].targets:
             raise ValueError(f"source {self.name}: {self.kind} cannot feed {self.target}")
 
     @property
     def columns(self) -> schemas.Columns:
         """The columns of the source's rows."""
-        return KINDS[self.kind][0]
+        return KINDS[self.kind].columns
 
 
 def read_source_list(path: str | None = None) -> list[Source]:
@@ -145,15 +153,14 @@ class Refresh:
         if source.jdbc is None:
             return read_table(self.warehouse.spark, self.data_dir, source.table, source.columns)
         rows = source.jdbc.read(self.warehouse.spark, source.bookmark, since)
-        return rows.select(*named(**{name: f"CAST({name} AS {kind})" for name, kind in source.columns.items()}))
+        return rows.select(*[F.col(name).cast(data_type) for name, data_type in source.columns.items()])
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """For each table of the star schema, its rows and those with a surrogate key that did not resolve."""
     counts = []
     for name, table in STAR_SCHEMA.items():
-        missing_keys = [f"{column} IS NULL" for column in table.columns if column.endswith("_sk")]
-        unresolved = f"count_if({' OR '.join(missing_keys) or 'false'})"
+        unresolved = F.count_if(any_of(map(F.isnull, table.surrogate_keys)))
         counts.append(
             warehouse.read(name).agg(*named(table_name=F.lit(name), row_count="count(*)", unresolved_rows=unresolved))
         )

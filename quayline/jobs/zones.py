@@ -1,17 +1,17 @@
 """Landing zones: ``raw`` holds rows as received, ``curated`` the clean ones and ``quarantine`` the rest."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
-from quayline.functions.times import utc
-from quayline.operators.merge import union_all
-from quayline.operators.validation import RecordRules, accepted, rejected, screen, validate
-from quayline.session import run_together
+from quayline.execution import run_together, spread
+from quayline.functions.times import day_of, utc
+from quayline.operators.joins import union_all
+from quayline.operators.validation import RecordRules, accepted, rejected, screen
 from quayline.sources.incremental import rows_since
 from quayline.storage.table import Layout, distinct_days
 from quayline.storage.warehouse import Warehouse
@@ -39,10 +39,18 @@ class Extract:
     rows_reread: int = 0
 
 
+class Screening(NamedTuple):
+    """A run's rows as stored in the curated zone and, with their ``reason``, in quarantine."""
+
+    curated: DataFrame
+    quarantined: DataFrame
+    rows_rejected: int
+
+
 def land_batch(warehouse: Warehouse, source: str, rows: DataFrame, run_id: str) -> Extract:
     """Keep a delivered batch in the raw zone. Later steps read that copy, so the source is read once."""
     raw = warehouse.table(source, zone="raw")
-    count = raw.append(rows, run_id)
+    count = raw.append(spread(rows), run_id)
     return Extract(source, run_id, raw.read_run(run_id), count)
 
 
@@ -59,7 +67,7 @@ def land_increment(
     value = F.col(column).cast("timestamp_ntz")
     seen = utc(bookmark) if bookmark else F.lit(None)
     next_bookmark, reread = extract.rows.agg(F.greatest(F.max(value), seen), F.count_if(value <= seen)).first()
-    return Extract(source, run_id, extract.rows, extract.rows_extracted, bookmark, next_bookmark, reread)
+    return replace(extract, bookmark=bookmark, next_bookmark=next_bookmark, rows_reread=reread)
 
 
 def finish(warehouse: Warehouse, extract: Extract) -> None:
@@ -67,12 +75,23 @@ def finish(warehouse: Warehouse, extract: Extract) -> None:
     warehouse.bookmark(extract.source).advance(extract.next_bookmark)
 
 
+def store_screened(warehouse: Warehouse, source: str, screened: DataFrame, run_id: str) -> Screening:
+    """Keep the rows with a ``reason`` against them in quarantine and the others in the curated zone."""
+    curated, quarantine = (warehouse.table(source, zone=zone) for zone in ("curated", "quarantine"))
+    _, rows_rejected = run_together(
+        warehouse.spark,
+        lambda: curated.append(accepted(screened), run_id),
+        lambda: quarantine.append(rejected(screened), run_id),
+    )
+    return Screening(curated.read_run(run_id), quarantine.read_run(run_id), rows_rejected)
+
+
 def land_by_day(warehouse: Warehouse, source: str, rows: DataFrame, time: str, rules: RecordRules) -> list[date]:
     """Land ``rows`` in all three zones by the ``load_date`` of their ``time``, and return those days.
 
     Every day that occurs is replaced as a whole, also in a zone for which it no longer has any rows.
     """
-    dated = rows.withColumn("load_date", F.expr(f"date({time})"))
+    dated = rows.withColumn("load_date", day_of(time))
     days = distinct_days(dated, "load_date")
     screened = screen(dated, rules)
     contents = {"raw": dated, "curated": accepted(screened), "quarantine": rejected(screened)}
@@ -88,19 +107,8 @@ def daily_counts(warehouse: Warehouse, source: str) -> DataFrame:
     """The rows per load date that :func:`land_by_day` has stored in each zone."""
     columns = {"raw": "raw_rows", "curated": "curated_rows", "quarantine": "rejected_rows"}
     stored = union_all(
-        warehouse.table(source, BY_LOAD_DATE, zone).read().select("load_date", *named(zone=F.lit(zone)))
+        warehouse.table(source, BY_LOAD_DATE, zone).read().select("load_date", F.lit(zone).alias("zone"))
         for zone in columns
     )
-    return stored.groupBy("load_date").agg(*named(**{name: f"count_if(zone = '{zone}')" for zone, name in columns.items()}))
-
-
-def split_by_validity(warehouse: Warehouse, source: str, rows: DataFrame, rules: RecordRules, run_id: str) -> DataFrame:
-    """Validate ``rows`` into the curated and the quarantine zone, and return both parts as stored."""
-    checked = validate(rows, rules)
-    curated, quarantine = (warehouse.table(source, zone=zone) for zone in ("curated", "quarantine"))
-    run_together(
-        warehouse.spark,
-        lambda: curated.append(checked.where("is_valid"), run_id),
-        lambda: quarantine.append(checked.where("NOT is_valid"), run_id),
-    )
-    return curated.read_run(run_id).union(quarantine.read_run(run_id))
+    counts = [F.count_if(F.col("zone") == zone).alias(name) for zone, name in columns.items()]
+    return stored.groupBy("load_date").agg(*counts)

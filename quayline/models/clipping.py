@@ -6,16 +6,14 @@ histogram, which is clipped to the end within one row. Devices with more distinc
 clipped by repeated distributed aggregation instead. Both ways give the same result.
 """
 
-from itertools import count
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from quayline.functions.columns import named
+from quayline.execution import materialize
+from quayline.functions.columns import Expression, named
 from quayline.functions.numbers import is_finite
-from quayline.operators.anomalies import MIN_VALUES, Z_THRESHOLD, reaches
-from quayline.operators.joins import lookup_join
-from quayline.operators.merge import union_all
-from quayline.session import materialize
+from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD, z_score
+from quayline.operators.joins import lookup_join, union_all
 
 MAX_HISTOGRAM_BINS = 20_000
 
@@ -31,75 +29,92 @@ def clipped_baselines(
     A pass removes all values at least ``threshold`` population deviations from the mean. Clipping stops when
     a pass removes nothing, fewer than five values remain, or all are equal.
     """
-    bins = materialize(readings.where(is_finite(metric)).groupBy("device_id", *named(value=metric)).count())
-    devices = bins.groupBy("device_id").agg(*named(bins="count(*)", readings="sum(count)"))
-    large = materialize(devices.where(f"bins > {max_bins}").drop("bins"))
+    values = readings.where(is_finite(metric)).select("device_id", *named(value=metric))
+    bins = materialize(values.groupBy("device_id", "value").agg(*named(weight="count(*)")))
+    large = bins.groupBy("device_id").count().where(F.col("count") > max_bins).select("device_id")
     if large.isEmpty():
-        return _clip_in_one_row(bins, threshold)
-    small_bins, large_bins = (lookup_join(bins, large, ["device_id"], how) for how in ("left_anti", "inner"))
-    return _clip_in_one_row(small_bins, threshold).unionByName(_clip_across_tasks(materialize(large_bins), threshold))
+        clipped = _clip_in_one_row(bins, threshold)
+    else:
+        small_bins, large_bins = (lookup_join(bins, large, ["device_id"], how) for how in ("left_anti", "left_semi"))
+        clipped = _clip_in_one_row(small_bins, threshold).union(_clip_across_tasks(materialize(large_bins), threshold))
+    return clipped.withColumnsRenamed({"passes": "rounds", "mean": "baseline_mean", "deviation": "baseline_std"})
 
 
-def _is_outlier(value: str, mean: str, deviation: str, threshold: float) -> str:
-    return f"({reaches(f'try_divide(abs({value} - {mean}), {deviation})', threshold)}) IS TRUE"
+def _is_outlier(value: Expression, mean: Expression, deviation: Expression, threshold: float) -> Column:
+    return F.coalesce(z_score(value, mean, deviation) >= threshold - SCORE_SLACK, F.lit(False))
 
 
 def _clip_in_one_row(bins: DataFrame, threshold: float) -> DataFrame:
-    def summary(histogram: str, passes: str) -> str:
-        """The state of clipping: a histogram with its size, mean and deviation, updated bin by bin."""
-        share = "bin.count / (so_far.kept + bin.count)"
-        return f"""aggregate(
-            {histogram},
-            named_struct('kept', 0L, 'mean', 0D, 'squares', 0D),
-            (so_far, bin) -> named_struct(
-                'kept', so_far.kept + bin.count,
-                'mean', so_far.mean + (bin.value - so_far.mean) * ({share}),
-                'squares', so_far.squares + pow(bin.value - so_far.mean, 2) * so_far.kept * ({share})),
-            total -> named_struct(
-                'histogram', {histogram}, 'passes', {passes}, 'kept', total.kept,
-                'mean', total.mean, 'deviation', sqrt(try_divide(total.squares, total.kept))))"""
-
-    def stands_out(value: str) -> str:
-        return _is_outlier(value, "state.mean", "state.deviation", threshold)
-
-    extremes = " OR ".join(stands_out(f"try_element_at(state.histogram, {end}).value") for end in (1, -1))
-    remaining = f"filter(state.histogram, bin -> NOT ({stands_out('bin.value')}))"
+    def clip_once(state: Column, _: Column) -> Column:
+        histogram, mean, deviation = state["histogram"], state["mean"], state["deviation"]
+
+        def stands_out(entry: Column) -> Column:
+            return _is_outlier(entry["value"], mean, deviation, threshold)
+
+        lowest, highest = (F.try_element_at(histogram, F.lit(end)) for end in (1, -1))
+        goes_on = (state["kept"] >= MIN_VALUES) & (stands_out(lowest) | stands_out(highest))
+        remaining = F.filter(histogram, lambda entry: ~stands_out(entry))
+        return F.when(goes_on, _summary(remaining, state["passes"] + 1)).otherwise(state)
+
     # Every pass removes a bin, so one step per bin is enough; once nothing stands out, steps cost nothing.
-    clipped = f"""aggregate(
-        histogram,
-        {summary("histogram", "0")},
-        (state, step) -> IF(state.kept >= {MIN_VALUES} AND ({extremes}), {summary(remaining, "state.passes + 1")}, state))"""
+    clipped = F.aggregate("histogram", _summary(F.col("histogram"), F.lit(0)), clip_once)
     return (
         bins.groupBy("device_id")
-        .agg(*named(readings="sum(count)", histogram="sort_array(collect_list(struct(value, count)))"))
-        .selectExpr("device_id", "readings", f"inline(array({clipped}))")
-        .select("device_id", "readings", "kept", *named(rounds="passes", baseline_mean="mean", baseline_std="deviation"))
+        .agg(*named(readings="sum(weight)", histogram="sort_array(collect_list(struct(value, weight)))"))
+        .select("device_id", "readings", F.inline(F.array(clipped)))
+        .select("device_id", "readings", "kept", "passes", "mean", "deviation")
     )
 
 
+def _summary(histogram: Column, passes: Column) -> Column:
+    """The state of clipping: a histogram with its size, mean and deviation, by Welford's weighted update."""
+
+    def add(total: Column, entry: Column) -> Column:
+        kept, offset = total["kept"] + entry["weight"], entry["value"] - total["mean"]
+        shift = offset * (entry["weight"] / kept)
+        squares = total["squares"] + total["kept"] * offset * shift
+        return F.struct(*named(kept=kept, mean=total["mean"] + shift, squares=squares))
+
+    def finish(total: Column) -> Column:
+        deviation = F.sqrt(F.try_divide(total["squares"], total["kept"]))
+        return F.struct(
+            *named(histogram=histogram, passes=passes, kept=total["kept"], mean=total["mean"], deviation=deviation)
+        )
+
+    return F.aggregate(histogram, F.struct(*named(kept="0L", mean="0D", squares="0D")), add, finish)
+
+
 def _clip_across_tasks(bins: DataFrame, threshold: float) -> DataFrame:
     """Each pass scans the bins once. What remains of a device is an interval, so only its bounds are carried."""
-    device = ["device_id", "readings"]
-    shift = "sum(count * (value - mean)) / sum(count)"
-    statistics = named(
-        kept="sum(count)",
-        lowest="min(value)",
-        highest="max(value)",
-        mean=f"IF(min(value) < max(value), first(mean) + {shift}, min(value))",
-        deviation="IF(min(value) < max(value),"
-        f" sqrt(greatest(sum(count * pow(value - mean, 2)) / sum(count) - pow({shift}, 2), 0D)), 0D)",
+
+    def stands_out(value: str) -> Column:
+        return _is_outlier(value, "mean", "deviation", threshold)
+
+    goes_on = (F.col("kept") >= MIN_VALUES) & (stands_out("lowest") | stands_out("highest"))
+    survives = F.expr("value BETWEEN lowest AND highest") & ~stands_out("value")
+    centres = bins.groupBy("device_id").agg(*named(readings="sum(weight)", mean="sum(weight * value) / sum(weight)"))
+    remaining, settled = lookup_join(bins, centres, ["device_id"], key_source=bins), []
+    while True:
+        state = materialize(_spread_around_last_mean(remaining)).withColumn("passes", F.lit(len(settled)))
+        settled.append(state.where(~goes_on).select("device_id", "readings", "kept", "passes", "mean", "deviation"))
+        if state.where(goes_on).isEmpty():
+            return union_all(settled)
+        remaining = lookup_join(bins, state.where(goes_on), ["device_id"], "inner", survives, key_source=bins)
+
+
+def _spread_around_last_mean(bins: DataFrame) -> DataFrame:
+    """A device's new mean and deviation. Summing distances from the last ``mean`` avoids cancellation."""
+    return (
+        bins.groupBy("device_id", "readings", "mean")
+        .agg(
+            *named(
+                kept="sum(weight)",
+                lowest="min(value)",
+                highest="max(value)",
+                shift="sum(weight * (value - mean)) / sum(weight)",
+                mean_square="sum(weight * (value - mean) * (value - mean)) / sum(weight)",
+            )
+        )
+        .withColumn("mean", F.expr("IF(lowest < highest, mean + shift, lowest)"))
+        .withColumn("deviation", F.expr("IF(lowest < highest, sqrt(greatest(mean_square - shift * shift, 0)), 0)"))
     )
-    extremes = " OR ".join(_is_outlier(end, "mean", "deviation", threshold) for end in ("lowest", "highest"))
-    goes_on = f"kept >= {MIN_VALUES} AND ({extremes})"
-    survives = f"value BETWEEN lowest AND highest AND NOT ({_is_outlier('value', 'mean', 'deviation', threshold)})"
-    centres = bins.groupBy("device_id").agg(*named(mean="sum(count * value) / sum(count)"))
-    remaining, settled = lookup_join(bins, centres, ["device_id"]), []
-    for passes in count():
-        state = materialize(remaining.groupBy(*device).agg(*statistics))
-        baseline = named(rounds=str(passes), baseline_mean="mean", baseline_std="deviation")
-        settled.append(state.where(f"NOT ({goes_on})").select(*device, "kept", *baseline))
-        active = state.where(goes_on).drop("readings")
-        if active.isEmpty():
-            break
-        remaining = lookup_join(bins, active, ["device_id"], "inner", survives)
-    return union_all(settled)

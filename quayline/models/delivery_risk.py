@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import named, present
+from quayline.session import scratch_path
 from quayline.sources.incremental import rows_before, rows_since
 
 # What is known when a shipment leaves, as categories.
@@ -35,7 +36,7 @@ def late_delivery_risk(shipments: DataFrame, score_from: date) -> DataFrame:
     Categories are hashed into a fixed number of buckets for a logistic regression. The model therefore
     does not grow with the network, needs no join to apply, and accepts null and unseen values.
     """
-    known = shipments.dropna(subset=["shipped_at", "expected_delivery"]).select(
+    known = shipments.where(present("shipped_at", "expected_delivery")).select(
         "shipment_id",
         "shipped_at",
         "actual_delivery",
@@ -48,7 +49,12 @@ def late_delivery_risk(shipments: DataFrame, score_from: date) -> DataFrame:
     total, late = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < late < total:
         regression = LogisticRegression(regParam=SHRINKAGE / total, standardization=False, maxIter=MAX_ITERATIONS)
-        scoring, probability = regression.fit(training).transform(scoring), vector_to_array(F.col("probability"))[1]
+        scoring, probability = _saved(regression.fit(training), scratch_path(shipments.sparkSession, "model")).transform(scoring), vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((late + 1) / (total + 2))
     return scoring.select("shipment_id", "is_late", probability.alias("late_probability"))
+
+
+def _saved(model, path):
+    model.save(path)
+    return LogisticRegressionModel.load(path)

@@ -1,10 +1,10 @@
 """Demand forecasts: smoothing per product, a pooled regression, and a daily plan for the coming weeks."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.columns import named
@@ -15,6 +15,8 @@ SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 # Fits whose errors are this close, relatively, are equally good.
 TIE_TOLERANCE = 1e-9
 
+RIDGE_PENALTY = 0.001
+
 # Demand this many days old counts half as much as today's towards a product's level.
 LEVEL_HALF_LIFE_DAYS = 90
 
@@ -25,29 +27,31 @@ def exponential_smoothing(demand: DataFrame) -> DataFrame:
     ``alpha`` is the smallest weight with the least squared one-step error. The recursion needs a product's
     series in order; as an array it has at most one number per calendar day.
     """
-    weights = ", ".join(f"{weight}D" for weight in SMOOTHING_WEIGHTS)
-    fits = f"""
-        transform(array({weights}), alpha -> aggregate(
-            slice(series, 2, size(series) - 1),
-            named_struct('alpha', alpha, 'level', series[0], 'error', 0D),
-            (fit, actual) -> named_struct(
-                'alpha', alpha,
-                'level', fit.level + alpha * (actual - fit.level),
-                'error', fit.error + (actual - fit.level) * (actual - fit.level))))"""
-    best = f"filter(fits, fit -> fit.error <= array_min(fits.error) * (1 + {TIE_TOLERANCE}D))[0]"
+    fits = F.transform(F.lit(list(SMOOTHING_WEIGHTS)), lambda alpha: _smooth(F.col("series"), alpha))
+    best = F.filter("fits", lambda fit: fit["squares"] <= F.array_min("fits.squares") * (1 + TIE_TOLERANCE))[0]
     return (
         demand.groupBy("product_id")
         .agg(*named(series="sort_array(collect_list(struct(demand_date, double(quantity) AS quantity))).quantity"))
         .select("product_id", *named(demand_days="bigint(size(series))", fits=fits))
-        .withColumn("best", F.expr(best))
+        .withColumn("best", best)
         .select(
             "product_id",
             "demand_days",
-            *named(alpha="best.alpha", forecast="best.level", rmse="sqrt(try_divide(best.error, demand_days - 1))"),
+            *named(alpha="best.alpha", forecast="best.level", rmse="sqrt(try_divide(best.squares, demand_days - 1))"),
         )
     )
 
 
+def _smooth(series: Column, alpha: Column) -> Column:
+    """The final level and the sum of squared errors. The level starts at the first value, whose error is 0."""
+
+    def advance(fit: Column, actual: Column) -> Column:
+        error = actual - fit["level"]
+        return F.struct(*named(alpha=alpha, level=fit["level"] + alpha * error, squares=fit["squares"] + error * error))
+
+    return F.aggregate(series, F.struct(*named(alpha=alpha, level=series[0], squares="0D")), advance)
+
+
 def one_step_forecast(features: DataFrame, test_from: date) -> DataFrame:
     """Train on the complete feature rows before ``test_from`` and add ``predicted`` to those from then on.
 
@@ -55,24 +59,24 @@ def one_step_forecast(features: DataFrame, test_from: date) -> DataFrame:
     large and small products share coefficients, and the weekday may matter more the larger the product is.
     The normal equations take a single pass. Without training rows the 30-row mean is the forecast.
     """
-    scale = "greatest(hypot(qty_rolling_mean_30, qty_rolling_std_30), 1D)"
-    weekdays = [f"double(dow = {day})" for day in range(7)]
-    inputs = [
-        *[f"{column} / scale" for column in (*LAG_COLUMNS, *ROLLING_COLUMNS)],
+    scale = F.greatest(F.hypot("qty_rolling_mean_30", "qty_rolling_std_30"), F.lit(1.0))
+    weekdays = [(F.col("dow") == day).cast("double") for day in range(7)]
+    inputs = F.array(
+        *[F.try_divide(column, "scale") for column in (*LAG_COLUMNS, *ROLLING_COLUMNS)],
         *weekdays,
-        *[f"{flag} * ln(scale)" for flag in (*weekdays, "is_holiday")],
-    ]
-    complete = features.where("qty_lag_30 IS NOT NULL").withColumn("scale", F.expr(scale))
+        *[flag * F.ln("scale") for flag in (*weekdays, F.col("is_holiday"))],
+    )
+    complete = features.where("qty_lag_30 IS NOT NULL").withColumn("scale", scale)
     training = complete.where(F.col("demand_date") < test_from).select(
-        "scale", *named(label="quantity / scale", features=array_to_vector(F.expr(f"array({', '.join(inputs)})")))
+        "scale", *named(label="quantity / scale", features=array_to_vector(inputs))
     )
-    predicted = "qty_rolling_mean_30"
+    predicted = F.col("qty_rolling_mean_30")
     if not training.isEmpty():
-        model = LinearRegression(weightCol="scale", solver="normal", regParam=0.001).fit(training)
-        terms = [f"{float(weight)!r}D * {term}" for weight, term in zip(model.coefficients, inputs, strict=True)]
-        predicted = f"scale * ({model.intercept!r}D + {' + '.join(terms)})"
+        model = LinearRegression(weightCol="scale", solver="normal", regParam=RIDGE_PENALTY).fit(training)
+        terms = F.zip_with(inputs, F.lit(model.coefficients.toArray().tolist()), lambda value, weight: value * weight)
+        predicted = F.col("scale") * F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     testing = complete.where(F.col("demand_date") >= test_from)
-    return testing.withColumn("predicted", F.expr(f"greatest({predicted}, 0D)")).drop("scale")
+    return testing.withColumn("predicted", F.greatest(predicted, F.lit(0.0))).drop("scale")
 
 
 def horizon_forecast(demand: DataFrame, start: date, days: int) -> DataFrame:
@@ -82,34 +86,37 @@ def horizon_forecast(demand: DataFrame, start: date, days: int) -> DataFrame:
     the product's recency-weighted daily level times a weekday profile that is pooled over all products.
     A new product's level is diluted over at least one half-life, so one first order is not taken as the rule.
     """
-    history = demand.where(F.col("demand_date") < start).withColumn("units", F.expr("greatest(double(quantity), 0D)"))
-    decay = f"{0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)!r}D"
-    age = f"datediff(DATE '{start}', demand_date)"
-    weight_of_all_days = f"(1 - pow({decay}, greatest(max({age}), {LEVEL_HALF_LIFE_DAYS}))) / (1 - {decay})"
-    levels = history.groupBy("product_id").agg(*named(level=f"sum(units * pow({decay}, {age} - 1)) / ({weight_of_all_days})"))
-    # One made-up average sale on each weekday keeps a very short history from ruling a day out.
-    shares = [
-        f"7 * try_divide(sum(IF(weekday(demand_date) = {day}, units, 0)) + avg(units), sum(units) + 7 * avg(units))"
-        for day in range(7)
-    ]
-    profile = history.agg(F.expr(f"array({', '.join(shares)})")).scalar()
+    history = demand.where(F.col("demand_date") < start).withColumns(
+        {"units": F.expr("greatest(double(quantity), 0)"), "age": F.datediff(F.lit(start), "demand_date")}
+    )
+    decay = F.lit(0.5 ** (1 / LEVEL_HALF_LIFE_DAYS))
+    weight_of_all_days = (1 - F.pow(decay, F.greatest(F.max("age"), F.lit(LEVEL_HALF_LIFE_DAYS)))) / (1 - decay)
+    level = F.sum(F.col("units") * F.pow(decay, F.col("age") - 1)) / weight_of_all_days
     return (
-        levels.withColumn("profile", profile)
-        .withColumn("forecast_date", F.expr(f"explode(sequence(DATE '{start}', date_add(DATE '{start}', {days - 1})))"))
-        .select("product_id", "forecast_date", *named(predicted="level * coalesce(profile[weekday(forecast_date)], 1D)"))
+        history.groupBy("product_id")
+        .agg(level.alias("level"))
+        .withColumn("profile", _weekday_profile(history).scalar())
+        .withColumn("forecast_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))))
+        .select("product_id", "forecast_date", *named(predicted="level * coalesce(profile[weekday(forecast_date)], 1)"))
     )
 
 
+def _weekday_profile(history: DataFrame) -> DataFrame:
+    """Seven factors with a mean of 1. An extra average sale on each weekday keeps any from being ruled out."""
+    on_weekday = [F.sum(F.when(F.weekday("demand_date") == day, F.col("units")).otherwise(0)) for day in range(7)]
+    smoothed_mean = F.sum("units") / 7 + F.avg("units")
+    return history.agg(F.array(*[F.try_divide(units + F.avg("units"), smoothed_mean) for units in on_weekday]))
+
+
 def with_outcomes(forecast: DataFrame, demand: DataFrame, start: date) -> DataFrame:
     """Add to a :func:`horizon_forecast` the true ``quantity`` and, as ``baseline``, that weekday's last one."""
     actual = demand.where(F.col("demand_date") >= start).withColumnRenamed("demand_date", "forecast_date")
-    last_week = demand.where(f"demand_date >= date_sub(DATE '{start}', 7) AND demand_date < DATE '{start}'").selectExpr(
-        "product_id", "weekday(demand_date) AS weekday", "quantity AS baseline"
-    )
+    last_week = demand.where(F.col("demand_date").between(start - timedelta(days=7), start - timedelta(days=1)))
+    baselines = last_week.select("product_id", *named(weekday="weekday(demand_date)", baseline="quantity"))
     return (
         forecast.withColumn("weekday", F.weekday("forecast_date"))
         .join(actual, ["product_id", "forecast_date"], "left")
-        .join(last_week, ["product_id", "weekday"], "left")
+        .join(baselines, ["product_id", "weekday"], "left")
         .fillna({"quantity": 0, "baseline": 0})
         .select("product_id", "forecast_date", "quantity", "baseline", "predicted")
     )

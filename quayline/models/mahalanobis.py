@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayline.functions.columns import all_of
+
 # A correlation matrix with an eigenvalue below this is singular but for rounding.
 SINGULAR = 1e-12
 
@@ -21,12 +23,12 @@ class JointNorm:
 
     def distance(self) -> Column:
         """A row's Mahalanobis distance from the mean."""
-        centred = [f"({name} - {mean!r}D)" for name, mean in zip(self.measures, self.mean.tolist(), strict=True)]
+        centred = [F.col(name) - mean for name, mean in zip(self.measures, self.mean.tolist(), strict=True)]
         scores = [
-            " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, centred, strict=True))
+            sum(offset * weight for offset, weight in zip(centred, weights, strict=True))
             for weights in self.whitening.tolist()
         ]
-        return F.expr(f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)})")
+        return F.sqrt(sum(score * score for score in scores))
 
 
 def fit_joint_norm(training: DataFrame, measures: Sequence[str], min_rows: int) -> JointNorm | None:
@@ -34,11 +36,10 @@ def fit_joint_norm(training: DataFrame, measures: Sequence[str], min_rows: int)
 
     Singularity is judged on the correlations, so that it does not depend on the units of the measures.
     """
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a in measures for b in measures)
-    usable, mean, covariance = training.selectExpr(
-        " AND ".join([f"count(*) >= {min_rows}", *[f"min({name}) < max({name})" for name in measures]]),
-        f"array({', '.join(f'avg({name})' for name in measures)})",
-        f"array({covariances})",
+    usable, mean, covariance = training.agg(
+        all_of([F.count("*") >= min_rows, *[F.min(name) < F.max(name) for name in measures]]),
+        F.array(*map(F.avg, measures)),
+        F.array(*[F.covar_pop(first, second) for first in measures for second in measures]),
     ).first()
     if not usable:
         return None

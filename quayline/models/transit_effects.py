@@ -3,77 +3,88 @@
 Transit is modelled as the overall mean plus a carrier effect plus a lane effect, with a ridge penalty on
 all effects. Given the carrier effects, each lane's effect has a closed form. Substituting it leaves one
 equation per carrier, which is solved by preconditioned conjugate gradients. The matrix is never built and
-all vectors stay DataFrames, so neither the number of lanes nor that of carriers is limited.
+all vectors stay DataFrames. Shipments are reduced to one cell per lane and carrier first, so however busy
+a lane is, it has no more rows than there are carriers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.execution import cached, materialize
+from quayline.functions.columns import named, present
 from quayline.operators.joins import lookup_join
-from quayline.operators.shipments import LANE, TRANSIT_DAYS
-from quayline.session import materialize
+from quayline.operators.shipments import LANE, with_transit_days
 
 PENALTY = 10.0
 
-# Iteration stops once every effect is provably within this many days of the exact solution.
-TOLERANCE_DAYS = 1e-4
+# Iteration stops once every adjusted time is provably within this share of the exact solution.
+TOLERANCE = 5e-4
+
+# Times nearer to zero than this are held to the same absolute error as this one.
+NEGLIGIBLE_DAYS = 1e-6
 
 MAX_ITERATIONS = 500
 
 
 def adjusted_transit(shipments: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Each carrier's delivered shipments, their plain mean transit, and the mean it would have on a typical lane."""
-    cells = materialize(
-        shipments.dropna(subset=["carrier_id", *LANE, "shipped_at", "actual_delivery"])
+    cells = (
+        with_transit_days(shipments)
+        .where(present("carrier_id", *LANE, "transit_days"))
         .groupBy("carrier_id", *LANE)
-        .agg(*named(trips="count(*)", days=f"double(sum({TRANSIT_DAYS}))"))
+        .agg(*named(trips="count(*)", days="double(sum(transit_days))"))
+        .withColumn("lane_share", F.col("trips") / (F.sum("trips").over(Window.partitionBy(*LANE)) + penalty))
     )
-    mean = cells.selectExpr("coalesce(sum(days) / sum(trips), 0D)").first()[0]
-    carriers = _after_lanes(cells.withColumn("excess", F.col("days") - F.col("trips") * mean), cells, penalty)
-    start = carriers.groupBy("carrier_id").agg(
-        *named(
+    with cached(cells):
+        mean = cells.selectExpr("coalesce(sum(days) / sum(trips), 0)").first()[0]
+        unexplained = _beyond_lane(F.col("days") - F.col("trips") * mean)
+        start = named(
             shipments="sum(trips)",
             avg_transit_days="sum(days) / sum(trips)",
-            diagonal=f"{penalty}D + sum(trips - trips * trips / lane_weight)",
-            effect="0D",
+            diagonal=F.expr("sum(trips * (1 - lane_share))") + penalty,
+            adjusted=F.lit(mean),
             residual="sum(unexplained)",
             direction="residual / diagonal",
         )
-    )
-    solved = _solve(materialize(start), cells, penalty)
-    return solved.select("carrier_id", "shipments", "avg_transit_days", *named(adjusted_transit_days=F.col("effect") + mean))
+        carriers = cells.withColumn("unexplained", unexplained).groupBy("carrier_id").agg(*start)
+        solved = _solve(materialize(carriers), cells, penalty)
+    return solved.select("carrier_id", "shipments", "avg_transit_days", *named(adjusted_transit_days="adjusted"))
+
 
+def _beyond_lane(excess: Column) -> Column:
+    """What is left of a cell's ``excess`` days once its lane's effect has taken its share."""
+    return excess - F.col("lane_share") * F.sum(excess).over(Window.partitionBy(*LANE))
 
-def _after_lanes(rows: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add what is left ``unexplained`` of each cell's ``excess`` days once its lane has taken its share."""
-    lanes = rows.groupBy(*LANE).agg(
-        *named(lane_weight=f"sum(trips) + {penalty}D", lane_effect="sum(excess) / lane_weight")
+
+def _with_response(carriers: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``response``, the system's matrix times the search direction."""
+    responses = (
+        lookup_join(cells, carriers.select("carrier_id", "direction"), ["carrier_id"], "inner", key_source=cells)
+        .withColumn("response", _beyond_lane(F.expr("trips * direction")))
+        .groupBy("carrier_id")
+        .agg(*named(response=F.sum("response") + F.first("direction") * penalty))
     )
-    shared = lookup_join(rows, lanes, LANE, "inner", key_source=cells)
-    return shared.withColumn("unexplained", F.expr("excess - trips * lane_effect"))
+    return responses.join(carriers, "carrier_id")
 
 
-def _solve(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients on ``state``, which holds each carrier's effect, residual and search direction."""
+def _solve(carriers: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Conjugate gradients on each carrier's ``adjusted`` time, ``residual`` and search ``direction``."""
+    misfit = "sum(residual * residual / diagonal)"
     for _ in range(MAX_ITERATIONS):
-        moved = lookup_join(cells, state.select("carrier_id", "direction"), ["carrier_id"], "inner")
-        responses = (
-            _after_lanes(moved.withColumn("excess", F.expr("trips * direction")), cells, penalty)
-            .groupBy("carrier_id")
-            .agg(*named(response=f"sum(unexplained) + {penalty}D * first(direction)"))
-        )
-        state = materialize(state.join(responses, "carrier_id"))
-        progress, curvature = state.selectExpr("sum(residual * residual / diagonal)", "sum(direction * response)").first()
+        carriers = materialize(_with_response(carriers, cells, penalty))
+        before, curvature = carriers.selectExpr(misfit, "sum(direction * response)").first()
         if not curvature:
-            return state
-        step = progress / curvature
-        state = state.withColumns(
-            {"effect": F.expr(f"effect + {step!r}D * direction"), "residual": F.expr(f"residual - {step!r}D * response")}
+            return carriers
+        step = before / curvature
+        carriers = carriers.withColumns(
+            {
+                "adjusted": F.col("adjusted") + F.col("direction") * step,
+                "residual": F.col("residual") - F.col("response") * step,
+            }
         ).drop("response")
-        remaining, error = state.selectExpr("sum(residual * residual / diagonal)", "sqrt(sum(residual * residual))").first()
+        after, norm, smallest = carriers.selectExpr(misfit, "sqrt(sum(residual * residual))", "min(abs(adjusted))").first()
         # No eigenvalue of the system is below the penalty, which turns the residual into a bound on the error.
-        if error / penalty <= TOLERANCE_DAYS:
-            return state
-        state = state.withColumn("direction", F.expr(f"residual / diagonal + {remaining / progress!r}D * direction"))
+        if norm / penalty <= TOLERANCE * max(smallest, NEGLIGIBLE_DAYS):
+            return carriers
+        carriers = carriers.withColumn("direction", F.expr("residual / diagonal") + F.col("direction") * after / before)
     raise ArithmeticError(f"carrier effects did not settle within {MAX_ITERATIONS} iterations")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
-from quayline.functions.numbers import is_finite
+from quayline.functions.columns import Expression, as_column, named, stacked
+from quayline.functions.numbers import is_finite, nan_to_null
 from quayline.operators.joins import lookup_join
 from quayline.schemas import READING_KEY
 
@@ -19,9 +19,9 @@ MIN_VALUES = 5
 SCORE_SLACK = 1e-9
 
 
-def reaches(score: str, threshold: float, slack: float = SCORE_SLACK) -> str:
-    """SQL that is true where ``score`` makes a value an anomaly."""
-    return f"nanvl({score}, NULL) >= {threshold - slack!r}D"
+def z_score(value: Expression, mean: Expression, deviation: Expression) -> Column:
+    """How many deviations the value lies from the mean; null without any deviation."""
+    return nan_to_null(F.try_divide(F.abs(as_column(value) - as_column(mean)), as_column(deviation)))
 
 
 def zscore_anomalies(
@@ -29,7 +29,6 @@ def zscore_anomalies(
     metrics: Sequence[str] = ("temperature_c",),
     threshold: float = Z_THRESHOLD,
     by: Sequence[str] = (),
-    slack: float = 0.0,
 ) -> DataFrame:
     """The values at least ``threshold`` population standard deviations from the mean of their group.
 
@@ -38,20 +37,21 @@ def zscore_anomalies(
     comparison. One aggregation yields the statistics of all metrics, and a second pass scores the rows.
     """
     identity = list(dict.fromkeys([*by, *READING_KEY]))
-    values = readings.select(*identity, *named(**{name: F.when(is_finite(name), F.col(name)) for name in metrics}))
-    norms = {
-        f"{name}_norm": f"IF(count({name}) >= {MIN_VALUES} AND min({name}) < max({name}),"
-        f" named_struct('mean', avg({name}), 'deviation', stddev_pop({name})), NULL)"
-        for name in metrics
-    }
-    statistics = values.groupBy(*by).agg(F.struct(*named(**norms)).alias("norms"))
-    compared = lookup_join(values, statistics, by) if by else values.withColumn("norms", statistics.scalar())
-    scores = ", ".join(
-        f"'{name}', double({name}), try_divide(abs({name} - norms.{name}_norm.mean), norms.{name}_norm.deviation)"
+    finite = {name: F.when(is_finite(name), F.col(name).cast("double")) for name in metrics}
+    values = readings.select(*identity, *named(**finite))
+    norms = values.groupBy(*by).agg(F.struct(*[_norm(name).alias(name) for name in metrics]).alias("norms"))
+    compared = lookup_join(values, norms, by, key_source=values) if by else values.withColumn("norms", norms.scalar())
+    scores = stacked(
+        {"metric": F.lit(name), "value": name, "z_score": z_score(name, f"norms.{name}.mean", f"norms.{name}.std")}
         for name in metrics
     )
     return (
-        compared.selectExpr(*identity, f"stack({len(metrics)}, {scores}) AS (metric, value, z_score)")
-        .where(reaches("z_score", threshold, slack))
+        compared.select(*identity, scores)
+        .where(F.col("z_score") >= threshold)
         .withColumn("z_score", F.bround("z_score", 2))
     )
+
+
+def _norm(metric: str) -> Column:
+    is_telling = (F.count(metric) >= MIN_VALUES) & (F.min(metric) < F.max(metric))
+    return F.when(is_telling, F.struct(*named(mean=F.avg(metric), std=F.stddev_pop(metric))))

@@ -6,23 +6,34 @@ works within time slots as long as the tolerated gap, where no gap can occur, an
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import all_of, named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange, is_finite, percentage
-from quayline.functions.times import Duration, duration_seconds, interval, seconds_between, slot_number
+from quayline.functions.times import Duration, day_of, duration_seconds, interval, seconds_between, slot_number
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, least
-from quayline.operators.series import over
+from quayline.operators.series import total_columns
 from quayline.operators.versions import with_version
 from quayline.schemas import READING_KEY
 
 # A device that is silent for longer than this no longer proves anything about the temperature.
 MAX_GAP = timedelta(minutes=30)
+
 ALERT_TARGET = timedelta(minutes=5)
+
+# Of the deliveries of one reading, the one that counts for lateness.
 FIRST_RECEIVED = least("received_at", "message_id")
 
+_EXCURSION = {
+    "started_at": F.min,
+    "ended_at": F.max,
+    "moments": F.sum,
+    "min_temperature_c": F.min,
+    "max_temperature_c": F.max,
+}
+
 
 def alerts(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
     """A critical alert for each reading outside the range. Stateless, so it serves streams as well."""
@@ -33,11 +44,11 @@ def alerts(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN) -> DataF
         "shipment_id",
         "reading_timestamp",
         *named(
-            metric="'temperature_c'",
+            metric=F.lit("temperature_c"),
             value="temperature_c",
             min_allowed=F.lit(float(allowed.low)),
             max_allowed=F.lit(float(allowed.high)),
-            severity="'CRITICAL'",
+            severity=F.lit("CRITICAL"),
         ),
     )
 
@@ -56,7 +67,7 @@ def top_breach_devices(readings: DataFrame, min_share: float, allowed: Temperatu
 def breached_shipments(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
     """For every shipment with a measured temperature, whether any was outside the range."""
     return (
-        readings.dropna(subset=["shipment_id", "temperature_c"])
+        readings.where(present("shipment_id", "temperature_c") & ~F.isnan("temperature_c"))
         .groupBy("shipment_id")
         .agg(F.bool_or(allowed.breached()).alias("breached"))
     )
@@ -68,21 +79,36 @@ def excursions(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN, max_
     A moment is a distinct time; it breaches if any of its temperatures does. An excursion ends at a
     moment within the range or at a silence longer than ``max_gap``.
     """
+    # A run with good moments on both sides is complete. Only runs at the edge of a slot meet other runs.
+    runs = _breach_runs(readings, allowed, max_gap).withColumn(
+        "enclosed_at", F.expr("IF(opens_slot OR ends_slot, NULL, started_at)")
+    )
+    in_order = Window.partitionBy("device_id", "enclosed_at").orderBy("started_at")
+    silence = F.col("started_at") - F.lag("ended_at").over(in_order)
+    continues = all_of(["opens_slot", F.lag("ends_slot").over(in_order), silence <= interval(max_gap)])
+    return (
+        runs.withColumn("continues", continues)
+        .withColumn("excursion", F.count_if(F.expr("continues IS NOT TRUE")).over(in_order))
+        .groupBy("device_id", "enclosed_at", "excursion")
+        .agg(*total_columns(_EXCURSION))
+        .select("device_id", *_EXCURSION)
+    )
+
+
+def _breach_runs(readings: DataFrame, allowed: TemperatureRange, slot_width: Duration) -> DataFrame:
+    """The runs of breaching moments within each time slot, and whether each touches the slot's edges."""
     outside = F.when(allowed.breached(), F.col("temperature_c"))
-    moments = (
+    in_slot = Window.partitionBy("device_id", "slot").orderBy("reading_timestamp")
+    return (
         _measured(readings, "device_id")
         .groupBy(*READING_KEY)
         .agg(*named(lowest=F.min(outside), highest=F.max(outside)))
-        .withColumn("slot", F.expr(slot_number("reading_timestamp", duration_seconds(max_gap))))
-    )
-    in_slot = over(["device_id", "slot"], "reading_timestamp")
-    runs = (
-        moments.select(
-            "*",
-            *named(
-                good_before=f"count_if(lowest IS NULL) {in_slot}",
-                ends_slot=f"lead(reading_timestamp) {in_slot} IS NULL",
-            ),
+        .withColumn("slot", slot_number("reading_timestamp", slot_width))
+        .withColumns(
+            {
+                "good_before": F.count_if(F.isnull("lowest")).over(in_slot),
+                "ends_slot": F.isnull(F.lead("reading_timestamp").over(in_slot)),
+            }
         )
         .where("lowest IS NOT NULL")
         .groupBy("device_id", "slot", "good_before")
@@ -91,51 +117,51 @@ def excursions(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN, max_
                 started_at="min(reading_timestamp)",
                 ended_at="max(reading_timestamp)",
                 moments="count(*)",
-                lowest="min(lowest)",
-                highest="max(highest)",
+                min_temperature_c="min(lowest)",
+                max_temperature_c="max(highest)",
+                opens_slot="good_before = 0",
                 ends_slot="bool_or(ends_slot)",
             )
         )
     )
-    # A run enclosed by good moments is complete; only runs at the edge of a slot can continue in another.
-    in_order = over(["device_id", "enclosed"], "started_at")
-    continues = (
-        f"good_before = 0 AND lag(ends_slot) {in_order}"
-        f" AND started_at - lag(ended_at) {in_order} <= {interval(max_gap)}"
-    )
+
+
+def shipment_report(
+    readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN, max_gap: Duration = MAX_GAP
+) -> DataFrame:
+    """Each shipment's temperature extremes, monitored time and time out of range, for release decisions.
+
+    A moment is taken to last until the shipment's next one, but no longer than ``max_gap``.
+    """
+    next_slot_at = F.lead("first_at").over(Window.partitionBy("shipment_id").orderBy("slot"))
+    until_next_slot = seconds_between("last_at", F.coalesce(next_slot_at, "last_at"))
     return (
-        runs.withColumn("enclosed", F.expr("IF(good_before > 0 AND NOT ends_slot, started_at, NULL)"))
-        .withColumn("continues", F.expr(continues))
-        .withColumn("excursion", F.expr(f"count_if(continues IS NOT TRUE) {in_order}"))
-        .groupBy("device_id", "enclosed", "excursion")
+        _shipment_slots(readings, allowed, max_gap)
+        .withColumn("tail_seconds", F.least(until_next_slot, F.lit(duration_seconds(max_gap))))
+        .groupBy("shipment_id")
         .agg(
             *named(
-                started_at="min(started_at)",
-                ended_at="max(ended_at)",
                 moments="sum(moments)",
+                breach_moments="sum(breach_moments)",
+                monitored_seconds="double(sum(monitored_seconds + tail_seconds))",
+                breach_seconds="double(sum(breach_seconds + IF(ends_in_breach, tail_seconds, 0)))",
                 min_temperature_c="min(lowest)",
                 max_temperature_c="max(highest)",
             )
         )
-        .drop("enclosed", "excursion")
+        .withColumn("compliant", F.expr("breach_moments = 0"))
     )
 
 
-def shipment_report(
-    readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN, max_gap: Duration = MAX_GAP
-) -> DataFrame:
-    """Each shipment's temperature extremes, monitored time and time out of range, for release decisions.
-
-    A moment is taken to last until the shipment's next one, but no longer than ``max_gap``.
-    """
-    gap_seconds = duration_seconds(max_gap)
-    next_in_slot = f"lead(reading_timestamp) {over(['shipment_id', 'slot'], 'reading_timestamp')}"
-    slots = (
+def _shipment_slots(readings: DataFrame, allowed: TemperatureRange, slot_width: Duration) -> DataFrame:
+    """A shipment's record within each time slot, without the time that the slot's last moment lasts."""
+    next_at = F.lead("reading_timestamp").over(Window.partitionBy("shipment_id", "slot").orderBy("reading_timestamp"))
+    return (
         _measured(readings, "shipment_id")
         .groupBy("shipment_id", "reading_timestamp")
         .agg(*named(lowest="min(temperature_c)", highest="max(temperature_c)", breach=F.bool_or(allowed.breached())))
-        .withColumn("slot", F.expr(slot_number("reading_timestamp", gap_seconds)))
-        .withColumn("lasts", F.expr(f"{next_in_slot} - reading_timestamp"))
+        .withColumn("slot", slot_number("reading_timestamp", slot_width))
+        .withColumn("seconds", F.zeroifnull(seconds_between("reading_timestamp", next_at)))
         .groupBy("shipment_id", "slot")
         .agg(
             *named(
@@ -144,40 +170,26 @@ def shipment_report(
                 ends_in_breach="max_by(breach, reading_timestamp)",
                 moments="count(*)",
                 breach_moments="count_if(breach)",
-                breach_seconds="coalesce(CAST(sum(lasts) FILTER (WHERE breach) AS DECIMAL(18, 6)), 0)",
+                monitored_seconds="sum(seconds)",
+                breach_seconds="sum(IF(breach, seconds, 0))",
                 lowest="min(lowest)",
                 highest="max(highest)",
             )
         )
     )
-    next_slot_at = f"coalesce(lead(first_at) {over(['shipment_id'], 'slot')}, last_at)"
-    return (
-        slots.withColumn("last_lasts", F.expr(f"least({seconds_between('last_at', next_slot_at)}, {gap_seconds})"))
-        .groupBy("shipment_id")
-        .agg(
-            *named(
-                moments="sum(moments)",
-                breach_moments="sum(breach_moments)",
-                monitored_seconds=f"double(sum({seconds_between('first_at', 'last_at')} + last_lasts))",
-                breach_seconds="double(sum(breach_seconds + IF(ends_in_breach, last_lasts, 0)))",
-                min_temperature_c="min(lowest)",
-                max_temperature_c="max(highest)",
-            )
-        )
-        .withColumn("compliant", F.expr("breach_moments = 0"))
-    )
 
 
 def reporting_gaps(readings: DataFrame, max_gap: Duration = MAX_GAP) -> DataFrame:
     """The silences longer than ``max_gap`` between a device's readings on one shipment."""
     trip = ["device_id", "shipment_id"]
+    last_heard_at = F.lag("last_at").over(Window.partitionBy(*trip).orderBy("slot"))
     return (
-        readings.dropna(subset=[*trip, "reading_timestamp"])
-        .groupBy(*trip, *named(slot=slot_number("reading_timestamp", duration_seconds(max_gap))))
+        readings.where(present(*trip, "reading_timestamp"))
+        .groupBy(*trip, slot_number("reading_timestamp", max_gap).alias("slot"))
         .agg(*named(first_at="min(reading_timestamp)", last_at="max(reading_timestamp)"))
-        .select(*trip, *named(gap_start=f"lag(last_at) {over(trip, 'slot')}", gap_end="first_at"))
-        .where(f"gap_end - gap_start > {interval(max_gap)}")
-        .withColumn("gap_seconds", F.expr(f"double({seconds_between('gap_start', 'gap_end')})"))
+        .select(*trip, *named(gap_start=last_heard_at, gap_end="first_at"))
+        .where(F.expr("gap_end - gap_start") > interval(max_gap))
+        .withColumn("gap_seconds", seconds_between("gap_start", "gap_end").cast("double"))
     )
 
 
@@ -187,23 +199,22 @@ def breaches_by_carrier(
     dim_product: DataFrame,
     readings: DataFrame,
     allowed: TemperatureRange = COLD_CHAIN,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Per carrier, how many shipments of cold-chain products were monitored and how many left the range.
 
-    A product counts as cold if it was marked so when the shipment left.
+    A product counts as cold if it was marked so when the shipment left. ``key_source`` is where to look
+    for best-selling products; see :func:`~quayline.operators.joins.lookup_join`.
     """
     outcomes = breached_shipments(readings.where(is_finite("temperature_c")), allowed)
-    monitored = shipments.select("shipment_id", "order_id", "carrier_id", "shipped_at").join(
-        outcomes, "shipment_id", "left"
-    )
-    products = orders.select("order_id", "product_id")
-    carried = lookup_join(monitored, products, ["order_id"], "inner", key_source=shipments)
+    monitored = shipments.join(outcomes, "shipment_id", "left")
+    carried = lookup_join(monitored, orders.select("order_id", "product_id"), ["order_id"], "inner")
     return (
-        with_version(carried, dim_product, "product", "shipped_at", ["is_cold_chain"], key_source=products)
+        with_version(carried, dim_product, "product", "shipped_at", ["is_cold_chain"], key_source=key_source)
         .where("is_cold_chain")
         .groupBy("carrier_id")
         .agg(*named(cold_shipments="count(*)", monitored="count(breached)", breached="count_if(breached)"))
-        .withColumn("breach_pct", F.expr(percentage("breached", "monitored")))
+        .withColumn("breach_pct", percentage("breached", "monitored"))
     )
 
 
@@ -211,17 +222,11 @@ def alert_latency(
     readings: DataFrame, target: Duration = ALERT_TARGET, allowed: TemperatureRange = COLD_CHAIN
 ) -> DataFrame:
     """Per day of arrival, the live readings and breaches whose first delivery missed the alert target."""
+    delay = seconds_between("reading_timestamp", "received_at")
     return (
         best_per_key(readings, READING_KEY, FIRST_RECEIVED)
-        .select(
-            *named(
-                received_date="date(received_at)",
-                delay=seconds_between("reading_timestamp", "received_at"),
-                late=f"delay >= {duration_seconds(target)}",
-                breach=allowed.breached(),
-            )
-        )
-        .groupBy("received_date")
+        .withColumns({"delay": delay, "late": delay >= duration_seconds(target), "breach": allowed.breached()})
+        .groupBy(day_of("received_at").alias("received_date"))
         .agg(
             *named(
                 readings="count(*)",
@@ -236,4 +241,4 @@ def alert_latency(
 
 
 def _measured(readings: DataFrame, key: str) -> DataFrame:
-    return readings.dropna(subset=[key, "reading_timestamp"]).where(is_finite("temperature_c"))
+    return readings.where(present(key, "reading_timestamp") & is_finite("temperature_c"))

@@ -6,14 +6,15 @@ most one row per calendar day. No lag or rolling value looks at its own row or a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import any_of, named, present, stacked
 from quayline.functions.holidays import is_us_holiday
 from quayline.functions.numbers import percentage
+from quayline.functions.times import day_of, month_of
 from quayline.operators.joins import lookup_join
-from quayline.operators.series import over, repeat_rows
+from quayline.operators.series import repeat_daily
 from quayline.session import shuffle_partitions
 
 LAGS = (1, 7, 14, 30)
@@ -24,12 +25,18 @@ DEMAND_KEY = ("product_id", "demand_date")
 LAG_COLUMNS = tuple(f"qty_lag_{rows}" for rows in LAGS)
 ROLLING_COLUMNS = tuple(f"qty_rolling_{name}_{width}" for width in ROLLING_WIDTHS for name in ("mean", "std"))
 
+# The features that can stand in for a forecast, by the name of that baseline.
+BASELINES = {"lag_1": "qty_lag_1", "lag_7": "qty_lag_7", "mean_7": "qty_rolling_mean_7", "mean_30": "qty_rolling_mean_30"}
+
+# The same quantities in another order give a deviation that differs by less than this share of their size.
+ROUNDING_ERROR = 1e-13
+
 
 def daily_demand(orders: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
     """The ``quantity`` ordered per series and ``demand_date``. Days without orders have no row."""
     return (
-        orders.dropna(subset=[*by, "order_date"])
-        .groupBy(*by, *named(demand_date="date(order_date)"))
+        orders.where(present(*by, "order_date"))
+        .groupBy(*by, day_of("order_date").alias("demand_date"))
         .agg(*named(quantity="coalesce(sum(quantity_ordered), 0)"))
     )
 
@@ -40,12 +47,11 @@ def with_zero_days(demand: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
     Lags over the result count calendar days instead of rows. The partition count is fixed because
     rarely sold products grow by orders of magnitude after the shuffle.
     """
-    end = demand.agg(F.expr("date_add(max(demand_date), 1)")).scalar()
+    end = demand.agg(F.date_add(F.max("demand_date"), 1)).scalar()
     series = demand.repartition(shuffle_partitions(demand.sparkSession), *by).withColumn("_end", end)
-    until_next = f"datediff(coalesce(lead(demand_date) {over(by, 'demand_date')}, _end), demand_date)"
-    return repeat_rows(series, until_next, "step").select(
-        *by, *named(demand_date="date_add(demand_date, int(step))", quantity="IF(step = 0, quantity, 0)")
-    )
+    next_sale = F.lead("demand_date").over(Window.partitionBy(*by).orderBy("demand_date"))
+    every_day = repeat_daily(series, "demand_date", F.coalesce(next_sale, "_end"))
+    return every_day.select(*by, "demand_date", *named(quantity="IF(step = 0, quantity, 0)"))
 
 
 def with_history_features(
@@ -58,13 +64,14 @@ def with_history_features(
 
     A rolling value is null unless its frame is full. All features share one shuffle and one sort.
     """
-    features = {f"qty_lag_{rows}": f"lag(quantity, {rows}) {over(by, 'demand_date')}" for rows in lags}
+    series = Window.partitionBy(*by).orderBy("demand_date")
+    features = {f"qty_lag_{rows}": F.lag("quantity", rows).over(series) for rows in lags}
     for width in widths:
-        frame = over(by, "demand_date", f"ROWS BETWEEN {width} PRECEDING AND 1 PRECEDING")
-        full = f"count(quantity) {frame} = {width}"
-        features[f"qty_rolling_mean_{width}"] = f"IF({full}, avg(quantity) {frame}, NULL)"
-        features[f"qty_rolling_std_{width}"] = f"IF({full}, stddev_samp(quantity) {frame}, NULL)"
-    return demand.select("*", *named(**features))
+        frame = series.rowsBetween(-width, -1)
+        is_full = F.count("quantity").over(frame) == width
+        features[f"qty_rolling_mean_{width}"] = F.when(is_full, F.avg("quantity").over(frame))
+        features[f"qty_rolling_std_{width}"] = F.when(is_full, F.stddev_samp("quantity").over(frame))
+    return demand.withColumns(features)
 
 
 def with_calendar_features(demand: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def with_holiday_flag(demand: DataFrame, holidays: DataFrame | None = None) -> D
     """Add ``is_holiday`` (0 or 1): US federal holidays, or the ``holiday_date`` values of ``holidays``."""
     if holidays is None:
         return demand.withColumn("is_holiday", is_us_holiday("demand_date").cast("int"))
-    flags = holidays.select(*named(demand_date="holiday_date", is_holiday="1")).distinct()
+    flags = holidays.select(*named(demand_date="holiday_date", is_holiday=F.lit(1))).distinct()
     return lookup_join(demand, flags, ["demand_date"]).fillna({"is_holiday": 0})
 
 
@@ -94,49 +101,54 @@ def demand_features(demand: DataFrame, by: Sequence[str] = PRODUCT, holidays: Da
 
 
 def changed_products(demand: DataFrame, stored: DataFrame) -> DataFrame:
-    """The products whose daily demand is no longer what the ``stored`` features were built from."""
+    """The products whose daily demand is no longer what the ``stored`` features were built from.
+
+    ``changed_from`` is a product's first day that differs. Its earlier features cannot have changed.
+    """
     before = stored.select(*DEMAND_KEY, *named(stored_quantity="quantity"))
-    compared = demand.join(before, list(DEMAND_KEY), "full")
-    return compared.where("NOT quantity <=> stored_quantity").select(*PRODUCT).distinct()
+    return (
+        demand.join(before, list(DEMAND_KEY), "full")
+        .where("quantity IS DISTINCT FROM stored_quantity")
+        .groupBy(*PRODUCT)
+        .agg(*named(changed_from="min(demand_date)"))
+    )
 
 
 def feature_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The feature rows that are ``inserted``, ``updated`` or ``deleted``, with their fresh values.
-
-    The same quantities in another order give a deviation that differs only by rounding, which is no change.
-    """
+    """The feature rows that are ``inserted``, ``updated`` or ``deleted``, with their fresh values."""
     exact = ["quantity", *LAG_COLUMNS, *[f"qty_rolling_mean_{width}" for width in ROLLING_WIDTHS]]
-    differences = [f"NOT {column} <=> stored.{column}" for column in exact]
-    for width in ROLLING_WIDTHS:
-        mean, deviation = f"qty_rolling_mean_{width}", f"qty_rolling_std_{width}"
-        differences.append(f"abs({deviation} - stored.{deviation}) > 1e-13 * ({deviation} + abs({mean}))")
+    differences = [f"{column} IS DISTINCT FROM stored.{column}" for column in exact]
     change_type = (
-        "CASE WHEN stored IS NULL THEN 'inserted' WHEN quantity IS NULL THEN 'deleted'"
-        f" WHEN {' OR '.join(differences)} THEN 'updated' END"
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.isnull("quantity"), "deleted")
+        .when(any_of([*differences, *map(_deviation_differs, ROLLING_WIDTHS)]), "updated")
     )
     return (
         fresh.join(stored.select(*DEMAND_KEY, *named(stored="struct(*)")), list(DEMAND_KEY), "full")
-        .select(*DEMAND_KEY, *named(change_type=change_type), *fresh.drop(*DEMAND_KEY).columns)
+        .select(*DEMAND_KEY, change_type.alias("change_type"), *fresh.drop(*DEMAND_KEY).columns)
         .where("change_type IS NOT NULL")
     )
 
 
+def _deviation_differs(width: int) -> Column:
+    deviation, mean = f"qty_rolling_std_{width}", f"qty_rolling_mean_{width}"
+    return F.abs(F.col(deviation) - F.col("stored")[deviation]) > (F.abs(mean) + F.col(deviation)) * ROUNDING_ERROR
+
+
 def baseline_backtest(features: DataFrame) -> DataFrame:
     """Monthly errors of four naive forecasts, on the days for which all four exist."""
-    forecasts = (
-        "stack(4, 'lag_1', double(qty_lag_1), 'lag_7', double(qty_lag_7),"
-        " 'mean_7', qty_rolling_mean_7, 'mean_30', qty_rolling_mean_30) AS (baseline, forecast)"
-    )
+    actual = F.col("quantity").cast("double")
+    errors = stacked({"baseline": F.lit(name), "error": F.col(feature) - actual} for name, feature in BASELINES.items())
     return (
         features.where("qty_lag_30 IS NOT NULL")
-        .selectExpr("trunc(demand_date, 'month') AS demand_month", "double(quantity) AS actual", forecasts)
+        .select(errors, *named(demand_month=month_of("demand_date"), actual=actual))
         .groupBy("baseline", "demand_month")
         .agg(
             *named(
                 forecasts="count(*)",
-                mae="avg(abs(forecast - actual))",
-                rmse="sqrt(avg(pow(forecast - actual, 2)))",
-                wape_pct=percentage("sum(abs(forecast - actual))", "sum(abs(actual))"),
+                mae="avg(abs(error))",
+                rmse="sqrt(avg(error * error))",
+                wape_pct=percentage("sum(abs(error))", "sum(abs(actual))"),
             )
         )
     )

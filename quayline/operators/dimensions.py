@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import named, present
 from quayline.functions.holidays import is_us_holiday
 from quayline.functions.times import utc
+from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, greatest
-from quayline.operators.series import over, repeat_rows, with_neighbour
+from quayline.operators.series import repeat_daily, with_neighbour
+
+RECORD_SETS = ("new", "expiring", "unchanged")
 
 # New surrogate keys are numbered in this many independent sequences.
 KEY_SEQUENCES = 4096
@@ -32,13 +35,14 @@ def classify(incoming: DataFrame, dimension: DataFrame, key: str, tracked: Seque
     A key is ``new`` without a current version, ``changed`` if any of its current versions differs in a
     tracked column, and otherwise ``unchanged``. Null equals null, so a replay changes nothing.
     """
-    state = f"struct({', '.join(tracked)})"
-    stored = current_versions(dimension).groupBy(key).agg(*named(_least=f"min({state})", _most=f"max({state})"))
+    state = F.struct(*tracked)
+    stored = current_versions(dimension).groupBy(key).agg(*named(_least=F.min(state), _greatest=F.max(state)))
     key_state = (
-        "CASE WHEN _least IS NULL THEN 'new'"
-        f" WHEN _least = {state} AND _most = {state} THEN 'unchanged' ELSE 'changed' END"
+        F.when(F.isnull("_least"), "new")
+        .when((state == F.col("_least")) & (state == F.col("_greatest")), "unchanged")
+        .otherwise("changed")
     )
-    return incoming.join(stored, key, "left").select(*incoming.columns, *named(key_state=key_state))
+    return incoming.join(stored, key, "left").select(*incoming.columns, key_state.alias("key_state"))
 
 
 def diff(
@@ -51,22 +55,18 @@ def diff(
     Keys that ``incoming`` does not mention give no row and stay current.
     """
     classified = classify(incoming, dimension, key, tracked)
-    opens = F.expr("key_state <> 'unchanged'")
+    opens = F.col("key_state") != "unchanged"
     arriving = classified.withColumns(
         {
-            "record_set": F.expr("IF(key_state = 'unchanged', 'unchanged', 'new')"),
+            "record_set": F.when(opens, "new").otherwise("unchanged"),
             "effective_from": F.when(opens, utc(as_of)),
+            "effective_to": F.lit(None).cast("timestamp_ntz"),
             "is_current": F.when(opens, True),
         }
     )
-    changed = classified.where("key_state = 'changed'").select(key)
-    expiring = current_versions(dimension).join(changed, key, "left_semi").withColumns(
-        {
-            "record_set": F.lit("expiring"),
-            "key_state": F.lit("changed"),
-            "effective_to": utc(as_of),
-            "is_current": F.lit(False),
-        }
+    changed = classified.where("key_state = 'changed'").select(key, "key_state")
+    expiring = lookup_join(current_versions(dimension), changed, [key], "inner").withColumns(
+        {"record_set": F.lit("expiring"), "effective_to": utc(as_of), "is_current": F.lit(False)}
     )
     records = expiring.unionByName(arriving, allowMissingColumns=True)
     return records.select(*dict.fromkeys(["record_set", "key_state", *dimension.columns, *records.columns]))
@@ -74,8 +74,7 @@ def diff(
 
 def change_counts(records: DataFrame) -> DataFrame:
     """One row with the number of new, expiring and unchanged records in a :func:`diff`."""
-    sets = ("new", "expiring", "unchanged")
-    return records.agg(*named(**{f"{name}_records": f"count_if(record_set = '{name}')" for name in sets}))
+    return records.agg(*[F.count_if(F.col("record_set") == name).alias(f"{name}_records") for name in RECORD_SETS])
 
 
 def with_surrogate_keys(inserts: DataFrame, dimension: DataFrame, key: str, surrogate_key: str) -> DataFrame:
@@ -84,10 +83,14 @@ def with_surrogate_keys(inserts: DataFrame, dimension: DataFrame, key: str, surr
     Natural keys are hashed into interleaved sequences that are numbered in parallel. The numbers depend
     only on the data, so a retried task or run assigns the same ones. They are unique, not consecutive.
     """
-    highest = dimension.agg(F.expr(f"greatest(max({surrogate_key}), 0L)")).scalar()
-    sequence = f"pmod(xxhash64({key}), {KEY_SEQUENCES})"
-    offset = F.expr(f"(row_number() {over([sequence], key)} - 1L) * {KEY_SEQUENCES} + {sequence} + 1")
-    return inserts.withColumn(surrogate_key, offset).withColumn(surrogate_key, F.col(surrogate_key) + highest)
+    highest = dimension.agg(F.greatest(F.max(surrogate_key), F.lit(0))).scalar()
+    place = F.row_number().over(Window.partitionBy("_sequence").orderBy(key)).cast("bigint")
+    return (
+        inserts.withColumn("_sequence", F.pmod(F.xxhash64(key), KEY_SEQUENCES))
+        .withColumn("_offset", place * KEY_SEQUENCES - F.col("_sequence"))
+        .withColumn(surrogate_key, F.col("_offset") + highest)
+        .drop("_sequence", "_offset")
+    )
 
 
 def versions_to_write(records: DataFrame, dimension: DataFrame, key: str, surrogate_key: str) -> DataFrame:
@@ -105,15 +108,16 @@ def apply_type2(
     as_of: date | datetime,
 ) -> DataFrame:
     """The whole type 2 dimension after ``incoming`` has been applied at ``as_of``."""
-    written = versions_to_write(diff(incoming, dimension, key, tracked, as_of), dimension, key, surrogate_key)
-    return written.unionByName(dimension.join(written, surrogate_key, "left_anti"))
+    records = diff(incoming, dimension, key, tracked, as_of)
+    untouched = dimension.join(records.where("record_set = 'expiring'"), surrogate_key, "left_anti")
+    return versions_to_write(records, dimension, key, surrogate_key).unionByName(untouched)
 
 
 def type1_rows(incoming: DataFrame, dimension: DataFrame, key: str, surrogate_key: str) -> DataFrame:
     """``incoming`` as rows of a dimension without history: known keys keep their surrogate key."""
     keyed = incoming.join(dimension.select(key, surrogate_key), key, "left")
     added = with_surrogate_keys(keyed.where(F.isnull(surrogate_key)), dimension, key, surrogate_key)
-    return keyed.dropna(subset=surrogate_key).unionByName(added).select(*dimension.columns)
+    return keyed.where(F.isnotnull(surrogate_key)).unionByName(added).select(*dimension.columns)
 
 
 def apply_type1(incoming: DataFrame, dimension: DataFrame, key: str, surrogate_key: str) -> DataFrame:
@@ -128,11 +132,11 @@ def build_history(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     A record opens a version if it differs from the key's previous record in a tracked column.
     Of records with the same ``changed_at``, the highest ``change_id`` counts.
     """
-    state = f"struct({', '.join(tracked)})"
+    state = F.struct(*tracked)
     records = best_per_key(changes, [key, "changed_at"], greatest("change_id"))
     openings = (
         with_neighbour(records, [key], "changed_at", state, "_before")
-        .where(f"NOT _before <=> {state}")
+        .where(~state.eqNullSafe(F.col("_before")))
         .drop("_before", "change_id")
         .withColumnRenamed("changed_at", "effective_from")
     )
@@ -142,17 +146,17 @@ def build_history(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataF
 
 def audit_history(dimension: DataFrame, key: str, surrogate_key: str) -> DataFrame:
     """The keys whose versions overlap, leave a gap, or do not include exactly one current version."""
-    pairs = with_neighbour(
-        dimension, [key], "effective_from", "effective_from", "_next", following=True, tie_break=surrogate_key
+    versions = with_neighbour(
+        dimension, [key], "effective_from", "effective_from", "next_from", following=True, tie_break=surrogate_key
     )
     return (
-        pairs.groupBy(*named(natural_id=key))
+        versions.groupBy(*named(natural_id=key))
         .agg(
             *named(
                 versions="count(*)",
                 current_versions="count_if(is_current)",
-                overlap_count="count_if(_next IS NOT NULL AND (effective_to IS NULL OR effective_to > _next))",
-                gap_count="count_if(effective_to < _next)",
+                overlap_count="count_if(next_from IS NOT NULL AND (effective_to IS NULL OR effective_to > next_from))",
+                gap_count="count_if(effective_to < next_from)",
             )
         )
         .where("overlap_count > 0 OR gap_count > 0 OR current_versions <> 1")
@@ -161,10 +165,10 @@ def audit_history(dimension: DataFrame, key: str, surrogate_key: str) -> DataFra
 
 def calendar_covering(rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     """The calendar dimension for every year from the earliest to the latest in the given columns."""
-    years = rows.select(*named(year=f"explode(array({', '.join(f'year({c})' for c in date_columns)}))"))
-    span = years.agg(*named(first="make_date(min(year), 1, 1)", last="make_date(max(year), 12, 31)"))
-    days = repeat_rows(span, "datediff(last, first) + 1", "step").selectExpr("date_add(first, int(step)) AS date_key")
-    return days.select(
+    span = rows.select(F.explode(F.array(*date_columns)).alias("day")).agg(
+        *named(date_key="make_date(year(min(day)), 1, 1)", end="make_date(year(max(day)) + 1, 1, 1)")
+    )
+    return repeat_daily(span.where(present("date_key")), "date_key", F.col("end")).select(
         "date_key",
         *named(
             year="bigint(year(date_key))",

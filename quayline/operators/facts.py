@@ -1,7 +1,8 @@
 """Turning clean records into rows of the four fact tables.
 
 Each builder takes one row per primary key and adds or converts the columns of its fact table. Other
-columns pass through, so that a load can keep what it needs to merge later batches.
+columns pass through, so that a load can keep what it needs to merge later batches. ``key_source`` is
+where to look for hot dimension keys; see :func:`~quayline.operators.joins.lookup_join`.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,11 @@ from quayline.operators.precedence import best_per_key, greatest
 from quayline.operators.shipments import with_delivery_flags
 from quayline.operators.versions import with_member, with_version
 
+MAX_ID_LENGTH = 64
+
+# Of a logger's conflicting rows for one time, the warmest counts, and so on through the other columns.
+WARMEST_READING = greatest(*schemas.MEASURES, "shipment_id")
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -28,18 +34,16 @@ class Dimensions:
     carrier: DataFrame
 
 
-def with_order_keys(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_order_keys(orders: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None) -> DataFrame:
     """Add the supplier, warehouse and product keys of the versions valid on the order date."""
-    resolved = orders
     for entity in ("supplier", "warehouse", "product"):
         dimension = getattr(dimensions, entity)
-        resolved = with_version(resolved, dimension, entity, "order_date", [f"{entity}_sk"], key_source=orders)
-    return resolved
+        orders = with_version(orders, dimension, entity, "order_date", [f"{entity}_sk"], key_source=key_source)
+    return orders
 
 
 def with_shipment_keys(shipments: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None) -> DataFrame:
     """Add the carrier key and the key of the origin warehouse's version at dispatch."""
-    key_source = shipments if key_source is None else key_source
     carried = with_member(shipments, dimensions.carrier, "carrier", ["carrier_sk"], key_source)
     located = with_version(
         carried, dimensions.warehouse, "warehouse", "shipped_at", ["warehouse_sk"], "origin_warehouse", key_source
@@ -47,21 +51,25 @@ def with_shipment_keys(shipments: DataFrame, dimensions: Dimensions, key_source:
     return located.withColumnRenamed("warehouse_sk", "origin_warehouse_sk")
 
 
-def order_facts(orders: DataFrame, dimensions: Dimensions, loaded_at: date | datetime) -> DataFrame:
+def order_facts(
+    orders: DataFrame, dimensions: Dimensions, loaded_at: date | datetime, key_source: DataFrame | None = None
+) -> DataFrame:
     """Orders with their dimension keys, date keys and load time. A key that does not resolve is null."""
-    resolved = with_order_keys(orders, dimensions).withColumn("loaded_at", utc(loaded_at))
+    resolved = with_order_keys(orders, dimensions, key_source).withColumn("loaded_at", utc(loaded_at))
     return _with_date_keys(resolved, "order_date", "requested_delivery", "actual_delivery")
 
 
-def shipment_facts(shipments: DataFrame, orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+def shipment_facts(
+    shipments: DataFrame, orders: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None
+) -> DataFrame:
     """Shipments with their delivery flags, dimension keys and date keys."""
-    resolved = with_shipment_keys(with_delivery_flags(shipments, orders), dimensions, key_source=shipments)
+    resolved = with_shipment_keys(with_delivery_flags(shipments, orders, key_source), dimensions, key_source)
     return _with_date_keys(resolved, "expected_delivery", "actual_delivery")
 
 
 def one_logger_reading_per_time(readings: DataFrame) -> DataFrame:
-    """Of a logger's conflicting rows for one time, the warmest, and so on through the other columns."""
-    return best_per_key(readings, schemas.READING_KEY, greatest(*schemas.MEASURES, "shipment_id"))
+    """The warmest of each device's readings at one time."""
+    return best_per_key(readings, schemas.READING_KEY, WARMEST_READING)
 
 
 def telemetry_facts(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
@@ -87,16 +95,11 @@ def _with_date_keys(rows: DataFrame, *dates: str) -> DataFrame:
 
 
 def _observation_id(observer: str, time: str) -> Column:
-    """The observer and the time in microseconds; their hash instead if that would not fit in 64 characters."""
-    micros = f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000)"
-    plain = F.expr(f"concat({observer}, '@', {micros})")
-    return F.when(F.length(plain) <= 64, plain).otherwise(F.sha2(plain, 256))
+    """``<observer>@<time>``, which compresses far better than a hash; its hash only where it is too long."""
+    plain = F.concat(observer, F.lit("@"), F.col(time).cast("string"))
+    return F.when(F.length(plain) <= MAX_ID_LENGTH, plain).otherwise(F.sha2(plain, 256))
 
 
 def _fixed_point(columns: schemas.Columns) -> dict[str, Column]:
     """Measures rounded half away from zero to their declared scale; null where they do not fit."""
-    return {
-        name: F.expr(f"try_cast({name} AS {data_type})")
-        for name, data_type in columns.items()
-        if data_type.startswith("decimal")
-    }
+    return {name: F.col(name).try_cast(kind) for name, kind in columns.items() if kind.startswith("decimal")}

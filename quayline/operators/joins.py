@@ -1,25 +1,38 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.execution import fits_broadcast, small_table
+from quayline.functions.columns import all_of, named, present
 from quayline.functions.times import Duration, duration_seconds, interval, slot_number
 from quayline.session import shuffle_partitions
 
 # A hot key is cut into slices of at most this fraction of a task's fair share of the rows.
 SLICES_PER_TASK = 4
 
+# The sketch that finds hot keys has this many counters per slice, up to the most that Spark allows.
+COUNTERS_PER_SLICE = 16
+MAX_COUNTERS = 1_000_000
+
 # An as-of join cuts its tolerance into this many time slots.
 AS_OF_SLOTS = 24
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, whose columns are matched by name."""
+    return reduce(lambda first, second: first.unionByName(second), parts)
+
+
+def join_on_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on a primary key in which null is a value like any other."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    match = all_of(f"{key} <=> {other}" for key, other in renamed.items())
+    return rows.join(others.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
 def lookup_join(
@@ -27,52 +40,63 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    condition: str = "true",
+    condition: Column | None = None,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
-    A lookup within the broadcast threshold is left to Spark to broadcast. Beyond it the join is
-    shuffled, with the rows of hot keys salted over several tasks and their lookup rows repeated.
+    A side within the broadcast threshold is left to Spark to broadcast. Beyond it the join is shuffled,
+    and no task gets all rows of a hot key. With a ``key_source``, hot keys are found there and salted.
+    Without one, nothing is read twice, and adaptive execution splits them once it has seen the shuffle.
 
     Args:
         on: Key columns, named alike on both sides. Null keys match nothing.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        condition: SQL that a pair of rows must meet besides having equal keys.
-        key_source: Where to count the keys, if that is cheaper than computing ``rows``. It affects
-            the balance of the join, never its result.
+        condition: What a pair of rows must meet besides having equal keys.
+        key_source: Rows that are cheap to scan and have about the same keys as ``rows``, such as the table
+            that these come from. It affects the balance of the join, never its result.
     """
     keys = list(on)
     if not (fits_broadcast(lookup) or fits_broadcast(rows)):
-        rows, lookup = _salt(rows, lookup, on, _hot_keys(rows if key_source is None else key_source, on))
-        keys.append("_salt")
+        if key_source is None:
+            # Adaptive execution splits only joins that read both sides straight from a shuffle. An extra
+            # key keeps Spark from reusing the partitioning that a side has from an earlier step.
+            rows, lookup = (side.withColumn("_salt", F.xxhash64(*on)) for side in (rows, lookup))
+            keys.append("_salt")
+        elif slices := hot_key_slices(key_source, on):
+            rows, lookup = _salt(rows, lookup, on, slices)
+            keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
-    match = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{match} AND ({condition})"), how)
+    match = all_of(f"{key} = {other}" for key, other in renamed.items())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), match if condition is None else match & condition, how)
     return joined.drop("_salt", *renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several slices. Fewer than ``n`` keys can each exceed ``1/n`` of the rows."""
-    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    return F.broadcast(counts.select(*keys, F.ceil(share * slices).alias("_slices")).where("_slices > 1"))
+def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many slices each hot key needs, by the key's hash. This takes one scan and shuffles only sketches.
 
+    Fewer than ``n`` keys can each exceed ``1/n`` of the rows, so the number of tasks bounds the result.
+    """
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_COUNTERS // COUNTERS_PER_SLICE)
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(slices), F.lit(slices * COUNTERS_PER_SLICE))
+    total, counts = rows.agg(F.count("*"), commonest).first()
+    return {key: math.ceil(slices * count / total) for key, count in counts if slices * count > total}
 
-def _salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Salt by input partition: unlike a hash it also spreads exact copies, and a retry repeats it."""
-    unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"IF({unmatched}, _partition, _partition % coalesce(_slices, 1))"
-    salted = (
-        rows.withColumn("_partition", F.spark_partition_id())
-        .join(hot, list(keys), "left")
-        .select(*rows.columns, *named(_salt=salt))
-    )
-    repeated = lookup.join(hot, list(keys), "left").select(
-        *lookup.columns, *named(_salt="explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    )
-    return salted, repeated
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], slices: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key out among its slices, and repeat its lookup rows for every slice.
+
+    The salt comes from the input partition: unlike a hash it also spreads exact copies, and a retry repeats it.
+    """
+    hot = F.broadcast(small_table(rows.sparkSession, slices.items(), "_hash bigint, _slices int"))
+    count = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, F.xxhash64(*keys) == F.col("_hash"), "left").select(*side.columns, salt.alias("_salt"))
+
+    return salted(rows, F.spark_partition_id() % count), salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
 
 
 def as_of_join(
@@ -84,32 +108,30 @@ def as_of_join(
     and the last history row of a slot is repeated into the slots it can reach. No pairs are formed,
     and a busy key is spread over as many tasks as it has slots.
     """
-    slot_seconds = -(-duration_seconds(tolerance) // AS_OF_SLOTS)
-    values = [column for column in history.columns if column != key]
-    known = history.dropna(subset=[key, history_time]).select(
-        key,
-        *named(_slot=slot_number(history_time, slot_seconds), _at=history_time, _known=F.struct(*values)),
+    width = f"{math.ceil(duration_seconds(tolerance) / AS_OF_SLOTS)} seconds"
+    values = F.struct(*history.drop(key).columns)
+    known = history.where(present(key, history_time)).select(
+        key, *named(_slot=slot_number(history_time, width), _at=history_time, _known=values)
     )
-    reach = f"least(lead(_slot) OVER (PARTITION BY {key} ORDER BY _slot), _slot + {AS_OF_SLOTS})"
+    next_slot = F.lead("_slot").over(Window.partitionBy(key).orderBy("_slot"))
     carried = (
         known.groupBy(key, "_slot")
         .agg(*named(_at="max(_at)", _known="max_by(_known, _at)"))
-        .withColumn("_reach", F.expr(reach))
+        .withColumn("_reach", F.least(next_slot, F.col("_slot") + AS_OF_SLOTS))
         .select(key, *named(_slot="explode(sequence(_slot + 1, _reach))"), "_at", "_known")
     )
     # Rows without a time match nothing; any slot will do, as long as they do not all share one.
-    asking = rows.select(
-        "*", *named(_slot=f"coalesce({slot_number(time, slot_seconds)}, spark_partition_id())", _at=time)
-    )
+    asking = rows.select("*", *named(_slot=F.coalesce(slot_number(time, width), F.spark_partition_id()), _at=time))
     so_far = (
         Window.partitionBy(key, "_slot")
         .orderBy("_at", F.isnull("_known"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    is_recent = F.col("_at") - F.col("_latest")[history_time] <= interval(tolerance)
     return (
         asking.unionByName(known.unionByName(carried), allowMissingColumns=True)
         .withColumn("_latest", F.last("_known", ignorenulls=True).over(so_far))
         .where("_known IS NULL")
-        .withColumn("_latest", F.expr(f"IF(_at - _latest.{history_time} <= {interval(tolerance)}, _latest, NULL)"))
+        .withColumn("_latest", F.when(is_recent, F.col("_latest")))
         .select(*rows.columns, "_latest.*")
     )

@@ -10,14 +10,13 @@ false, sums skip nulls, and a KPI with nothing to divide by is 0.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
-from quayline.functions.numbers import percentage
-from quayline.functions.times import seconds_between
+from quayline.functions.columns import named, present
+from quayline.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from quayline.operators.precedence import best_per_key, greatest
-from quayline.operators.series import over, repeat_rows
+from quayline.operators.series import repeat_daily
 
 ORDER_DATES = ("order_date", "requested_delivery", "actual_delivery")
 
@@ -36,10 +35,10 @@ TOTALS = {
 }
 
 KPIS = {
-    "otif_pct": percentage("otif_count", "delivered_count"),
-    "fill_rate_pct": percentage("units_shipped", "units_ordered"),
+    "otif_pct": "try_divide(100D * otif_count, delivered_count)",
+    "fill_rate_pct": "try_divide(100D * units_shipped, units_ordered)",
     "avg_lead_time_days": "try_divide(lead_time_total, lead_time_count)",
-    "backorder_rate_pct": percentage("backorder_count", "order_count"),
+    "backorder_rate_pct": "try_divide(100D * backorder_count, order_count)",
 }
 
 
@@ -48,9 +47,9 @@ def with_lead_time(orders: DataFrame) -> DataFrame:
     types = dict(orders.dtypes)
     if all(types[column] == "date" for column in ORDER_DATES):
         return orders.withColumn("lead_time_days", F.datediff("actual_delivery", "order_date"))
-    timed = orders.withColumns({column: F.expr(f"CAST({column} AS TIMESTAMP_NTZ)") for column in ORDER_DATES})
+    timed = orders.withColumns({column: F.col(column).cast("timestamp_ntz") for column in ORDER_DATES})
     elapsed = seconds_between("order_date", "actual_delivery")
-    return timed.withColumn("lead_time_days", F.expr(f"int(floor({elapsed} / 86400))"))
+    return timed.withColumn("lead_time_days", F.floor(elapsed / SECONDS_PER_DAY).cast("int"))
 
 
 def contributions(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -58,14 +57,14 @@ def contributions(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_lead_time(orders).select(*keep, *named(**TOTALS))
 
 
-def summed_totals(window: str = "") -> list[Column]:
-    """Every total, summed over a group or over a SQL ``window``."""
-    return named(**{total: f"sum({total}) {window}" for total in TOTALS})
+def summed_totals(window: WindowSpec | None = None) -> list[Column]:
+    """Every total, summed over a group or over a ``window``."""
+    return [(F.sum(total).over(window) if window else F.sum(total)).alias(total) for total in TOTALS]
 
 
 def kpi_columns() -> list[Column]:
     """The four KPIs of a row of totals, unrounded."""
-    return named(**{name: f"coalesce({ratio}, 0D)" for name, ratio in KPIS.items()})
+    return [F.zeroifnull(F.expr(ratio)).alias(name) for name, ratio in KPIS.items()]
 
 
 def order_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +79,8 @@ def kpis_by(orders: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def kpi_summary(orders: DataFrame, as_of: date) -> DataFrame:
     """One row with the KPIs of all ``orders``. ``as_of`` labels the row and filters nothing."""
-    return order_totals(orders).select(F.lit(as_of).alias("as_of"), "order_count", "delivered_count", *kpi_columns())
+    counts = {name: F.zeroifnull(name) for name in ("order_count", "delivered_count")}
+    return order_totals(orders).select(*named(as_of=F.lit(as_of), **counts), *kpi_columns())
 
 
 def kpi_cube(orders: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -92,7 +92,7 @@ def kpi_cube(orders: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return (
         order_totals(orders, attributes)
         .cube(*attributes)
-        .agg(*named(rolled_up="int(grouping_id())"), *summed_totals())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *summed_totals())
         .select("rolled_up", *attributes, "order_count", *kpi_columns())
     )
 
@@ -100,9 +100,10 @@ def kpi_cube(orders: DataFrame, attributes: Sequence[str]) -> DataFrame:
 def trailing_kpis(orders: DataFrame, by: Sequence[str], days: int) -> DataFrame:
     """For each group and order date, the KPIs of the orders dated in the ``days`` days that end on it."""
     keys = [*by, "order_date"]
-    trailing = over(by, "unix_date(order_date)", f"RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW")
+    trailing = Window.partitionBy(*by).orderBy("day_number").rangeBetween(1 - days, Window.currentRow)
     return (
-        order_totals(orders.dropna(subset=keys), keys)
+        order_totals(orders.where(present(*keys)), keys)
+        .withColumn("day_number", F.unix_date("order_date"))
         .select(*keys, *summed_totals(trailing))
         .select(*keys, "order_count", *kpi_columns())
     )
@@ -114,18 +115,17 @@ def kpi_history(order_records: DataFrame) -> DataFrame:
     Each new state of an order adds its difference from the previous one to its day. History is the
     running sum of those differences, which are one row per day by then, so no day rescans the orders.
     """
-    dated = order_records.withColumn("day", F.expr("date(extracted_at)"))
-    states = contributions(best_per_key(dated, ["order_id", "day"], greatest("extracted_at")), ["order_id", "day"])
-    differences = {total: f"{total} - lag({total}, 1, 0) {over(['order_id'], 'day')}" for total in TOTALS}
-    in_order = "OVER (ORDER BY day)"
+    keys = ["order_id", "as_of"]
+    dated = order_records.withColumn("as_of", day_of("extracted_at"))
+    states = contributions(best_per_key(dated, keys, greatest("extracted_at")), keys)
+    order_days, calendar = Window.partitionBy("order_id").orderBy("as_of"), Window.orderBy("as_of")
     running = (
-        states.select("day", *named(**differences))
-        .groupBy("day")
+        states.withColumns({total: F.col(total) - F.lag(total, 1, 0).over(order_days) for total in TOTALS})
+        .groupBy("as_of")
         .agg(*summed_totals())
-        .select("day", *named(next_day=f"lead(day) {in_order}"), *summed_totals(in_order))
+        .select("as_of", *summed_totals(calendar))
     )
-    every_day = repeat_rows(running, "coalesce(datediff(next_day, day), 1)", "step")
-    return every_day.select(*named(as_of="date_add(day, int(step))"), "order_count", *kpi_columns())
+    return repeat_daily(running, "as_of", F.lead("as_of").over(calendar)).select("as_of", "order_count", *kpi_columns())
 
 
 def as_metrics(summary: DataFrame) -> DataFrame:

@@ -1,57 +1,46 @@
-"""Combining batches, and comparing a batch with stored rows by primary key."""
+"""Comparing a batch with stored rows by primary key."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from enum import Enum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.operators.joins import fits_broadcast
+from quayline.functions.columns import any_of
+from quayline.operators.joins import join_on_key
 from quayline.operators.precedence import Precedence
 
-# Merge rules for tables whose rows carry no version of their own.
-FIRST_SEEN: Precedence = ()
-LAST_SEEN = None
 
+class Keep(Enum):
+    """Which row wins a merge where rows carry no version of their own."""
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, whose columns are matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+    STORED = auto()
+    INCOMING = auto()
 
 
-def join_on_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on a primary key in which null is a value like any other."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    match = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(others.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
+MergeRule = Precedence | Keep
 
 
-def classify_batch(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], precedence: Precedence | None
-) -> DataFrame:
+def classify_batch(batch: DataFrame, stored: DataFrame, keys: Sequence[str], rule: MergeRule) -> DataFrame:
     """Say what merging each row of ``batch`` would do. Both sides have one row per key.
 
-    Adds ``stored``, the stored row as a struct, and ``merge_action``: ``inserted`` for a new key,
-    ``updated`` if the row outranks the stored one, else ``ignored``. A tie keeps the stored row,
-    which makes replays harmless. Under ``LAST_SEEN`` any row that differs wins.
+    Adds the stored values as ``stored_<column>``, and ``merge_action``: ``inserted`` for a new key, ``updated``
+    if the row wins and differs, else ``ignored``. A tie keeps the stored row, which makes replays harmless.
     """
-    if fits_broadcast(batch.select(*keys)):
-        stored = join_on_key(stored, batch.select(*keys), keys, "left_semi")
-    action = (
-        "CASE WHEN stored IS NULL THEN 'inserted'"
-        f" WHEN {_outranks_stored(precedence, [c for c in stored.columns if c in batch.columns])} THEN 'updated'"
-        " ELSE 'ignored' END"
-    )
-    packed = stored.select(*keys, F.expr("struct(*) AS stored"))
-    return join_on_key(batch, packed, keys, "left").withColumn("merge_action", F.expr(action))
-
-
-def _outranks_stored(precedence: Precedence | None, columns: Sequence[str]) -> str:
-    if precedence is LAST_SEEN:
-        return " OR ".join(f"NOT `{column}` <=> stored.`{column}`" for column in columns)
-    if precedence == FIRST_SEEN:
-        return "false"
+    values = stored.drop(*keys).columns
+    known = stored.withColumnsRenamed({column: f"stored_{column}" for column in values})
+    wins = _wins(rule, [column for column in batch.columns if column in values])
+    action = F.when(F.isnull("_is_stored"), "inserted").when(wins, "updated").otherwise("ignored")
+    compared = join_on_key(batch, known.withColumn("_is_stored", F.lit(True)), keys, "left")
+    return compared.withColumn("merge_action", action).drop("_is_stored")
+
+
+def _wins(rule: MergeRule, columns: Sequence[str]) -> Column:
+    if rule is Keep.STORED:
+        return F.lit(False)
+    if rule is Keep.INCOMING:
+        return any_of(f"`{column}` IS DISTINCT FROM `stored_{column}`" for column in columns)
     # Structs compare field by field with nulls lowest; where the least value wins, the sides swap.
-    ahead = [rank.column if rank.greatest_wins else f"stored.{rank.column}" for rank in precedence]
-    behind = [f"stored.{rank.column}" if rank.greatest_wins else rank.column for rank in precedence]
-    return f"struct({', '.join(ahead)}) > struct({', '.join(behind)})"
+    ahead = [rank.column if rank.greatest_wins else f"stored_{rank.column}" for rank in rule]
+    behind = [f"stored_{rank.column}" if rank.greatest_wins else rank.column for rank in rule]
+    return F.struct(*ahead) > F.struct(*behind)

@@ -1,20 +1,24 @@
 """Reports on orders beyond the headline KPIs. Every function takes one row per order."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.execution import small_table
+from quayline.functions.columns import named, present, stacked
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange, percentage
+from quayline.functions.times import month_of
 from quayline.operators.cold_chain import breached_shipments
 from quayline.operators.dimensions import current_versions
 from quayline.operators.joins import lookup_join
 from quayline.operators.kpis import IS_OTIF, KPIS, with_lead_time
 from quayline.operators.percentiles import percentile, with_cumulative_counts
-from quayline.operators.series import over, repeat_rows, with_preceding_totals
+from quayline.operators.series import repeat_daily, with_preceding_totals
 from quayline.operators.versions import with_member
 
+_BACKLOG_LEVELS = ("open_orders", "open_units", "overdue_orders")
+
 
 def supplier_scorecard(supplier_kpis: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     """Add each supplier's current name and tier to its KPIs, and its rank by OTIF within the tier.
@@ -22,71 +26,69 @@ def supplier_scorecard(supplier_kpis: DataFrame, dim_supplier: DataFrame) -> Dat
     One tier may hold most suppliers, so nobody is sorted by tier: suppliers are counted per score, and
     a rank is one more than the running count of better scores.
     """
-    scored = with_member(supplier_kpis, current_versions(dim_supplier), "supplier", ["name", "quality_tier"])
-    scored = scored.select("*", *named(_tier="struct(quality_tier)", _shortfall="-otif_pct"))
-    counts = scored.groupBy("_tier", "_shortfall").agg(*named(suppliers="count(*)"))
-    ranks = with_preceding_totals(counts, ["_tier"], "_shortfall", "floor(_shortfall * 10)", {"suppliers": "sum"})
-    ranks = ranks.select("_tier", "_shortfall", *named(otif_rank="coalesce(preceding_suppliers, 0) + 1"))
-    return lookup_join(scored, ranks, ["_tier", "_shortfall"]).select(
-        "supplier_id", "name", "quality_tier", "order_count", *KPIS, "otif_rank"
+    # Inside a struct, a null tier joins like any other.
+    standing = {"tier": "struct(quality_tier)", "shortfall": "-otif_pct"}
+    described = with_member(supplier_kpis, current_versions(dim_supplier), "supplier", ["name", "quality_tier"])
+    scored = described.select("*", *named(**standing))
+    counts = scored.groupBy(*standing).agg(*named(suppliers="count(*)"))
+    ranks = with_preceding_totals(counts, ["tier"], "shortfall", "floor(shortfall * 10)", {"suppliers": F.sum}).select(
+        *standing, *named(otif_rank="coalesce(preceding_suppliers, 0) + 1")
     )
+    ranked = lookup_join(scored, ranks, list(standing))
+    return ranked.select("supplier_id", "name", "quality_tier", "order_count", *KPIS, "otif_rank")
 
 
 def otif_outcomes(orders: DataFrame) -> DataFrame:
     """Delivered orders per warehouse and month, split by why they missed on time in full, if they did."""
-    outcome = """
-        CASE WHEN requested_delivery IS NULL OR quantity_ordered IS NULL OR quantity_shipped IS NULL THEN 'unknown'
-             WHEN actual_delivery > requested_delivery AND quantity_shipped < quantity_ordered THEN 'late_and_short'
-             WHEN actual_delivery > requested_delivery THEN 'late'
-             WHEN quantity_shipped < quantity_ordered THEN 'short'
-             ELSE 'otif' END"""
-    monthly = "sum(order_count) OVER (PARTITION BY warehouse_id, delivery_month)"
+    late, short = F.expr("actual_delivery > requested_delivery"), F.expr("quantity_shipped < quantity_ordered")
+    outcome = (
+        F.when(F.isnull(late) | F.isnull(short), "unknown")
+        .when(late & short, "late_and_short")
+        .when(late, "late")
+        .when(short, "short")
+        .otherwise("otif")
+    )
+    monthly_orders = F.sum("order_count").over(Window.partitionBy("warehouse_id", "delivery_month"))
     return (
-        orders.where("actual_delivery IS NOT NULL")
-        .groupBy("warehouse_id", *named(delivery_month="trunc(actual_delivery, 'month')", outcome=outcome))
+        orders.where(present("actual_delivery"))
+        .groupBy("warehouse_id", *named(delivery_month=month_of("actual_delivery"), outcome=outcome))
         .agg(*named(order_count="count(*)"))
-        .withColumn("share_pct", F.expr(percentage("order_count", monthly)))
+        .withColumn("share_pct", percentage("order_count", monthly_orders))
     )
 
 
 def open_backlog(orders: DataFrame, through: date) -> DataFrame:
     """Open orders, their units and the overdue ones, per warehouse and day from its first order on.
 
-    An order moves the backlog on at most three days: when it is placed, falls overdue and is delivered.
-    Only those movements are summed; orders are never expanded to the days on which they are open.
+    Only the movements of the backlog are summed; orders are never expanded to the days on which they are open.
     """
-    placed = orders.where("warehouse_id IS NOT NULL AND order_date IS NOT NULL AND NOT status <=> 'CANCELLED'").select(
-        "warehouse_id",
-        "order_date",
-        "actual_delivery",
-        *named(
-            opens="IF(actual_delivery <= order_date, 0, 1)",
-            units="opens * coalesce(quantity_ordered, 0)",
-            overdue_from="greatest(order_date, date_add(requested_delivery, 1))",
-            overdue="IF(requested_delivery IS NULL OR actual_delivery <= overdue_from, 0, 1)",
-        ),
-    )
-    movements = """stack(3,
-        order_date, opens, units, 0,
-        IF(overdue = 1, overdue_from, NULL), 0, 0L, 1,
-        IF(opens = 1, actual_delivery, NULL), -1, -units, -overdue
-    ) AS (day, open_orders, open_units, overdue_orders)"""
-    levels = ("open_orders", "open_units", "overdue_orders")
-    so_far = over(["warehouse_id"], "day")
+    so_far = Window.partitionBy("warehouse_id").orderBy("backlog_date")
     running = (
-        placed.selectExpr("warehouse_id", movements)
-        .where(f"day <= DATE '{through}'")
-        .groupBy("warehouse_id", "day")
-        .agg(*named(**{level: f"sum({level})" for level in levels}))
-        .withColumns(
-            {
-                "next_day": F.expr(f"lead(day, 1, date_add(DATE '{through}', 1)) {so_far}"),
-                **{level: F.expr(f"sum({level}) {so_far}") for level in levels},
-            }
-        )
+        _backlog_movements(orders)
+        .where(F.col("backlog_date") <= through)
+        .groupBy("warehouse_id", "backlog_date")
+        .agg(*[F.sum(F.sum(level)).over(so_far).try_cast("bigint").alias(level) for level in _BACKLOG_LEVELS])
+    )
+    next_movement = F.lead("backlog_date", 1, through + timedelta(days=1)).over(so_far)
+    return repeat_daily(running, "backlog_date", next_movement).drop("step")
+
+
+def _backlog_movements(orders: DataFrame) -> DataFrame:
+    """How each order moves the backlog when it is placed, when it falls overdue and when it is delivered."""
+    placed = orders.where(present("warehouse_id", "order_date")).where("status IS DISTINCT FROM 'CANCELLED'")
+    course = named(
+        opens="IF(actual_delivery <= order_date, 0, 1)",
+        units="opens * CAST(coalesce(quantity_ordered, 0) AS DECIMAL(19, 0))",
+        overdue_from="greatest(order_date, date_add(requested_delivery, 1))",
+        overdue="IF(requested_delivery IS NULL OR actual_delivery <= overdue_from, 0, 1)",
     )
-    every_day = repeat_rows(running, "datediff(next_day, day)", "step")
-    return every_day.select("warehouse_id", *named(backlog_date="date_add(day, int(step))"), *levels)
+    movements = [
+        ("order_date", "opens", "units", "0"),
+        ("IF(overdue = 1, overdue_from, NULL)", "0", "0", "1"),
+        ("IF(opens = 1, actual_delivery, NULL)", "-1", "-units", "-overdue"),
+    ]
+    records = [dict(zip(["backlog_date", *_BACKLOG_LEVELS], movement, strict=True)) for movement in movements]
+    return placed.select("*", *course).select("warehouse_id", stacked(records))
 
 
 def lead_time_percentiles(orders: DataFrame) -> DataFrame:
@@ -94,10 +96,12 @@ def lead_time_percentiles(orders: DataFrame) -> DataFrame:
     groups = ["scope", "warehouse_id"]
     histogram = (
         with_lead_time(orders)
-        .dropna(subset=["warehouse_id", "lead_time_days"])
+        .where(present("warehouse_id", "lead_time_days"))
         .groupingSets([["warehouse_id", "lead_time_days"], ["lead_time_days"]], "warehouse_id", "lead_time_days")
         .agg(*named(scope="IF(grouping(warehouse_id) = 1, 'all', 'warehouse')", orders="count(*)"))
     )
+    overall_even_without_orders = small_table(orders.sparkSession, [("all", 0)], "scope string, orders bigint")
+    histogram = histogram.unionByName(overall_even_without_orders, allowMissingColumns=True)
     percentiles = {f"lead_p{percent}": percentile("lead_time_days", percent) for percent in (50, 90, 99)}
     return (
         with_cumulative_counts(histogram, groups, "lead_time_days", "orders")
@@ -119,16 +123,17 @@ def perfect_order_rate(
         .agg(*named(breached="bool_or(breached)"))
     )
     return (
-        orders.where("actual_delivery IS NOT NULL")
+        orders.where(present("actual_delivery"))
+        .select("order_id", "warehouse_id", *named(is_otif=IS_OTIF))
         .join(monitored, "order_id", "left")
         .groupBy("warehouse_id")
         .agg(
             *named(
                 delivered="count(*)",
-                otif_orders=f"count_if({IS_OTIF})",
+                otif_orders="count_if(is_otif)",
                 monitored_orders="count(breached)",
                 breached_orders="count_if(breached)",
-                perfect_pct=percentage(f"count_if({IS_OTIF} AND breached IS NOT TRUE)", "count(*)"),
+                perfect_pct=percentage("count_if(is_otif AND breached IS NOT TRUE)", "count(*)"),
             )
         )
     )

@@ -6,22 +6,16 @@ the percentiles are read from that histogram.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from quayline.functions.columns import named
-from quayline.operators.series import over
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def with_cumulative_counts(histogram: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
     """Prepare a histogram, one row per group and ``value``, for :func:`percentile`. Null values do not count."""
-    counted = f"sum(IF({value} IS NULL, 0, {count}))"
-    whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return histogram.select(
-        "*",
-        *named(_at_or_below=f"{counted} {over(by, value)}", _in_group=f"{counted} {over(by, value, whole_group)}"),
-    )
+    counted, group = F.sum(F.when(F.isnotnull(value), F.col(count))), Window.partitionBy(*by)
+    return histogram.withColumns({"_at_or_below": counted.over(group.orderBy(value)), "_in_group": counted.over(group)})
 
 
-def percentile(value: str, percent: int) -> str:
-    """SQL aggregate for the smallest value with at least ``percent`` of its group at or below it."""
-    return f"min(IF(100 * _at_or_below >= {percent} * _in_group, {value}, NULL))"
+def percentile(value: str, percent: int) -> Column:
+    """An aggregate for the smallest value with at least ``percent`` of its group at or below it."""
+    return F.min(F.when(F.col("_at_or_below") * 100 >= F.col("_in_group") * percent, F.col(value)))

@@ -4,13 +4,15 @@ A gate is a small DataFrame with the columns ``gate``, ``subject``, the counts b
 and ``passed``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
-from quayline.operators.validation import ORDER_RULES, validate
+from quayline.functions.columns import named, present, stacked
+from quayline.functions.numbers import nan_to_null
+from quayline.functions.times import day_of
+from quayline.operators.validation import ORDER_RULES, screen
 
 # A stage may lose or gain five percent of its rows; a critical column must stay under one percent null.
 MIN_ROW_RATIO = 0.95
@@ -28,21 +30,24 @@ CRITICAL_ORDER_COLUMNS = (
 )
 CRITICAL_SHIPMENT_COLUMNS = ("order_id", "carrier_id", "origin_warehouse", "shipped_at", "expected_delivery")
 CRITICAL_READING_COLUMNS = ("device_id", "reading_timestamp", "temperature_c")
-CRITICAL_WEATHER_COLUMNS = ("temp_c", "humidity_pct", "wind_kmh", "condition")
 CRITICAL_NIGHTLY_COLUMNS = ("supplier_id", "warehouse_id", "product_id", "quantity_ordered", "order_date")
 
+# The ways in which an order and the summary of its shipments can disagree.
+FINDINGS = {
+    "no_shipment": "quantity_shipped > 0 AND shipments IS NULL",
+    "no_order": "is_order IS NULL",
+    "origin_differs": "least_origin <> warehouse_id OR greatest_origin <> warehouse_id",
+    "delivery_differs": "last_delivery <> actual_delivery",
+}
+
 
 def row_count_gate(subject: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """Check that a stage puts out about as many rows as it takes in. Two empty tables pass."""
-    counts = before.selectExpr("count(*) AS rows_in", "0L AS rows_out").union(after.selectExpr("0L", "count(*)"))
-    return counts.agg(*named(rows_in="sum(rows_in)", rows_out="sum(rows_out)")).select(
-        *named(gate="'row_count_ratio'", subject=F.lit(subject)),
-        "rows_in",
-        "rows_out",
-        *named(
-            observed="try_divide(rows_out, rows_in)",
-            passed=f"coalesce(observed BETWEEN {MIN_ROW_RATIO}D AND {MAX_ROW_RATIO}D, rows_out = 0)",
-        ),
+    sides = before.select(F.lit(True).alias("is_input")).union(after.select(F.lit(False)))
+    ratio = F.try_divide("rows_out", "rows_in")
+    passed = F.coalesce(ratio.between(MIN_ROW_RATIO, MAX_ROW_RATIO), F.expr("rows_out = 0"))
+    return sides.agg(*named(rows_in="count_if(is_input)", rows_out="count_if(NOT is_input)")).select(
+        *named(gate=F.lit("row_count_ratio"), subject=F.lit(subject)), "*", *named(observed=ratio, passed=passed)
     )
 
 
@@ -50,33 +55,30 @@ def null_rate_gate(table: str, rows: DataFrame, columns: Sequence[str]) -> DataF
     """Check, in one pass, that each of the ``columns`` is rarely null or NaN."""
     types = dict(rows.dtypes)
     missing = {
-        f"{table}.{name}": f"{name} IS NULL" + (f" OR isnan({name})" if types[name] in ("float", "double") else "")
+        f"{table}.{name}": F.isnull(nan_to_null(name) if types[name] in ("float", "double") else name)
         for name in columns
     }
-    return _count_rows(rows, "null_rate", "null_rows", missing).select(
-        "*",
-        *named(observed="coalesce(try_divide(null_rows, total_rows), 0D)", passed=f"observed < {NULL_RATE_LIMIT}D"),
-    )
+    rate = F.expr("null_rows / greatest(total_rows, 1)")
+    counts = _count_rows(rows, "null_rate", "null_rows", missing)
+    return counts.withColumns({"observed": rate, "passed": rate < NULL_RATE_LIMIT})
 
 
-def key_resolution_gate(facts: DataFrame, surrogate_keys: Sequence[str]) -> DataFrame:
+def key_resolution_gate(facts: DataFrame, surrogate_keys: Iterable[str]) -> DataFrame:
     """Check that every fact found a row in each of its dimensions."""
-    unresolved = {key: f"{key} IS NULL" for key in surrogate_keys}
-    return _count_rows(facts, "key_resolution", "orphan_rows", unresolved).select(
-        "*",
-        *named(observed="coalesce(try_divide(total_rows - orphan_rows, total_rows), 1D)", passed="orphan_rows = 0"),
-    )
+    counts = _count_rows(facts, "key_resolution", "orphan_rows", {key: F.isnull(key) for key in surrogate_keys})
+    resolved_share = "coalesce(try_divide(total_rows - orphan_rows, total_rows), 1)"
+    return counts.select("*", *named(observed=resolved_share, passed="orphan_rows = 0"))
 
 
 def orphans(facts: DataFrame, record_id: str, time: str, natural_keys: Mapping[str, str]) -> DataFrame:
     """One row per fact and unresolved key. ``natural_keys`` maps each surrogate key to the id it came from."""
-    keys = ", ".join(f"'{surrogate}', {surrogate}, {natural}" for surrogate, natural in natural_keys.items())
+    lookups = stacked(
+        {"subject": F.lit(surrogate), "unresolved_id": natural, "found": surrogate}
+        for surrogate, natural in natural_keys.items()
+    )
     return (
-        facts.select(
-            *named(record_id=record_id, looked_up_at=f"CAST({time} AS TIMESTAMP_NTZ)"),
-            F.expr(f"stack({len(natural_keys)}, {keys}) AS (subject, surrogate_key, unresolved_id)"),
-        )
-        .where("surrogate_key IS NULL")
+        facts.select(*named(record_id=record_id, looked_up_at=F.col(time).cast("timestamp_ntz")), lookups)
+        .where("found IS NULL")
         .select("subject", "record_id", "unresolved_id", "looked_up_at")
     )
 
@@ -87,70 +89,61 @@ def nightly_order_gates(order_records: DataFrame, dim_product: DataFrame) -> Dat
     Rows are counted per night and product before products are looked up, so a best seller brings one
     row per night to the join.
     """
-    received = order_records.select(
-        "*",
-        *named(
-            load_date="date(extracted_at)",
-            given_product="product_id",
-            **{f"no_{name}": f"{name} IS NULL" for name in CRITICAL_NIGHTLY_COLUMNS},
-        ),
-    )
-    null_counts = {f"no_{name}": f"count_if(no_{name})" for name in CRITICAL_NIGHTLY_COLUMNS}
-    known = dim_product.select(*named(given_product="product_id", known="true")).distinct()
+    received = order_records.withColumns({"load_date": day_of("extracted_at"), "given_product": F.col("product_id")})
+    null_counts = {f"without_{name}": F.count_if(F.isnull(name)) for name in CRITICAL_NIGHTLY_COLUMNS}
+    known = dim_product.select(*named(given_product="product_id", known=F.lit(True))).distinct()
+    valid_ratio = F.sum("valid") / F.sum("records")
+    worst_null_rate = F.greatest(*map(F.sum, null_counts)) / F.sum("records")
+    orphan_rows = F.expr("sum(IF(known, 0, records))")
     return (
-        validate(received, ORDER_RULES)
+        screen(received, ORDER_RULES)
         .groupBy("load_date", "given_product")
-        .agg(*named(records="count(*)", valid="count_if(is_valid)", **null_counts))
+        .agg(*named(records="count(*)", valid="count_if(reason IS NULL)", **null_counts))
         .join(known, "given_product", "left")
         .groupBy("load_date")
         .agg(
             *named(
                 total_rows="sum(records)",
-                valid_ratio="sum(valid) / total_rows",
-                row_count_passed=f"valid_ratio >= {MIN_ROW_RATIO}D",
-                worst_null_rate=f"greatest({', '.join(f'sum({name})' for name in null_counts)}) / total_rows",
-                null_rate_passed=f"worst_null_rate < {NULL_RATE_LIMIT}D",
-                orphan_rows="sum(IF(known, 0, records))",
-                keys_passed="orphan_rows = 0",
-                passed="row_count_passed AND null_rate_passed AND keys_passed",
+                valid_ratio=valid_ratio,
+                row_count_passed=valid_ratio >= MIN_ROW_RATIO,
+                worst_null_rate=worst_null_rate,
+                null_rate_passed=worst_null_rate < NULL_RATE_LIMIT,
+                orphan_rows=orphan_rows,
+                keys_passed=orphan_rows == 0,
             )
         )
+        .withColumn("passed", F.expr("row_count_passed AND null_rate_passed AND keys_passed"))
     )
 
 
 def reconcile(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """The orders on which the order system and the warehouse system disagree, one row per finding."""
     shipped = (
-        shipments.where("order_id IS NOT NULL")
+        shipments.where(present("order_id"))
         .groupBy("order_id")
         .agg(
             *named(
                 shipments="count(*)",
-                first_origin="min(origin_warehouse)",
-                last_origin="max(origin_warehouse)",
+                least_origin="min(origin_warehouse)",
+                greatest_origin="max(origin_warehouse)",
                 last_delivery="max(actual_delivery)",
             )
         )
     )
-    findings = """stack(4,
-        'no_shipment', quantity_shipped > 0 AND shipments IS NULL,
-        'no_order', is_order IS NULL,
-        'origin_differs', first_origin <> warehouse_id OR last_origin <> warehouse_id,
-        'delivery_differs', last_delivery <> actual_delivery
-    ) AS (finding, applies)"""
+    findings = stacked({"finding": F.lit(finding), "applies": applies} for finding, applies in FINDINGS.items())
     return (
         orders.withColumn("is_order", F.lit(True))
         .join(shipped, "order_id", "full")
-        .selectExpr("order_id", findings, "coalesce(shipments, 0) AS shipments")
+        .select("order_id", findings, *named(shipments="coalesce(shipments, 0)"))
         .where("applies")
         .drop("applies")
     )
 
 
-def _count_rows(rows: DataFrame, gate: str, count_name: str, conditions: Mapping[str, str]) -> DataFrame:
+def _count_rows(rows: DataFrame, gate: str, count_name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """One row per subject, with the number of rows that meet the subject's condition."""
     counts = [
-        F.struct(*named(subject=F.lit(subject), total_rows="count(*)", **{count_name: f"count_if({condition})"}))
+        F.struct(*named(subject=F.lit(subject), total_rows="count(*)"), F.count_if(condition).alias(count_name))
         for subject, condition in conditions.items()
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(*named(gate=F.lit(gate)), F.inline("counts"))
+    return rows.agg(F.array(*counts).alias("counts")).select(F.lit(gate).alias("gate"), F.inline("counts"))

@@ -1,68 +1,82 @@
 """Operations on ordered series that never need a whole series in one task or one array."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
-from quayline.functions.times import Duration, duration_seconds, interval, slot_number
+from quayline.functions.columns import Expression, as_column, named
+from quayline.functions.times import Duration, interval, slot_number
+
+# For each column, an aggregate that can be applied again to its own results: ``F.sum``, ``F.min`` or ``F.max``.
+Totals = Mapping[str, Callable[[str], Column]]
 
 EXPANSION_CHUNK = 1024
 
 
-def over(keys: Sequence[str], order: str, frame: str = "") -> str:
-    """SQL for a window over the series that ``keys`` identify."""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+def total_columns(totals: Totals) -> list[Column]:
+    """Each column's aggregate, under the column's own name."""
+    return [total(column).alias(column) for column, total in totals.items()]
+
 
+def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
+    """The window of a key's rows before the current one."""
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
-def repeat_rows(rows: DataFrame, times: str, step: str) -> DataFrame:
-    """Repeat each row as often as the SQL expression ``times`` says, numbering ``step`` from 0.
+
+def repeat_rows(rows: DataFrame, times: Expression) -> DataFrame:
+    """Repeat each row a number of ``times``, and count the repetitions from 0 in the column ``step``.
 
     The steps are generated in chunks, so a date that is centuries off cannot build a huge array.
     """
+    chunks = F.sequence(F.lit(0), F.expr("_times - 1"), F.lit(EXPANSION_CHUNK))
+    steps = F.sequence("_chunk", F.least(F.col("_chunk") + EXPANSION_CHUNK, "_times") - 1)
     return (
-        rows.withColumn("_times", F.expr(f"bigint({times})"))
+        rows.withColumn("_times", as_column(times))
         .where("_times > 0")
-        .withColumn("_chunk", F.expr(f"explode(sequence(0L, _times - 1, {EXPANSION_CHUNK}L))"))
-        .withColumn(step, F.expr(f"explode(sequence(_chunk, least(_chunk + {EXPANSION_CHUNK}, _times) - 1))"))
+        .withColumn("_chunk", F.explode(chunks))
+        .withColumn("step", F.explode(steps))
         .drop("_times", "_chunk")
     )
 
 
+def repeat_daily(rows: DataFrame, day: str, until: Column) -> DataFrame:
+    """Repeat each row, with ``day`` advancing, up to the day before ``until``; once where that is null."""
+    days = F.coalesce(F.datediff(until, day), F.lit(1))
+    return repeat_rows(rows, days).withColumn(day, F.date_add(day, "step"))
+
+
 def with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    value: str,
+    value: Expression,
     name: str,
     following: bool = False,
     tie_break: str | None = None,
 ) -> DataFrame:
-    """Add ``name``: the SQL ``value`` on the key's previous (or following) row in time.
+    """Add ``name``: the ``value`` on the key's previous (or following) row in time.
 
     This is ``lag`` for keys of any size. Neighbours are found within each hour, and only the first and
     last row of an hour meet the other hours of their key. Times that repeat need a ``tie_break`` column.
     """
-    order = ", ".join(f"{column} {'DESC' if following else 'ASC'}" for column in (time, tie_break) if column)
-    in_slot = over([*keys, slot_number(time, duration_seconds("1 hour"))], order)
-    among_edges = over([*keys, f"IF(_first OR _last, NULL, {time})"], order)
-    return (
-        rows.select(
-            "*",
-            *named(
-                _neighbour=f"lag({value}) {in_slot}",
-                _first=f"lag({time}) {in_slot} IS NULL",
-                _last=f"lead({time}) {in_slot} IS NULL",
-            ),
-        )
-        .withColumn(name, F.expr(f"IF(_first, lag({value}) {among_edges}, _neighbour)"))
-        .drop("_neighbour", "_first", "_last")
+    order = [F.desc(column) if following else F.asc(column) for column in (time, tie_break) if column]
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
+    among_edges = Window.partitionBy(*keys, F.expr("IF(_first OR _last, NULL, _hour)")).orderBy(*order)
+    previous = F.lag(as_column(value))
+    within_hours = rows.withColumn("_hour", slot_number(time, "1 hour")).withColumns(
+        {
+            "_neighbour": previous.over(in_hour),
+            "_first": F.isnull(F.lag(time).over(in_hour)),
+            "_last": F.isnull(F.lead(time).over(in_hour)),
+        }
     )
+    neighbour = F.when(F.col("_first"), previous.over(among_edges)).otherwise(F.col("_neighbour"))
+    return within_hours.withColumn(name, neighbour).drop("_hour", "_neighbour", "_first", "_last")
 
 
 def with_preceding_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, block: str, totals: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: str, block: Expression, totals: Totals
 ) -> DataFrame:
     """Add ``preceding_<column>``: a total over the key's earlier rows, null on its first row.
 
@@ -71,22 +85,20 @@ def with_preceding_totals(
 
     Args:
         order: A column that is unique within the key and never null.
-        block: SQL that cuts ``order`` into ascending ranges.
-        totals: ``sum``, ``min`` or ``max`` for each column to total.
+        block: Cuts ``order`` into ascending ranges.
     """
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_blocks, earlier_rows = over(keys, "_block", earlier), over([*keys, "_block"], order, earlier)
-    each_total = {column: f"{function}({column})" for column, function in totals.items()}
-    blocks = rows.withColumn("_block", F.expr(block))
+
+    def preceding(window: WindowSpec, prefix: str = "") -> dict[str, Column]:
+        return {prefix + column: total(column).over(window) for column, total in totals.items()}
+
+    blocks = rows.withColumn("_block", as_column(block))
     openings = (
-        blocks.groupBy(*keys, "_block")
-        .agg(*named(**each_total))
-        .withColumns({column: F.expr(f"{total} {earlier_blocks}") for column, total in each_total.items()})
+        blocks.groupBy(*keys, "_block").agg(*total_columns(totals)).withColumns(preceding(earlier_rows(keys, "_block")))
     )
     return (
         blocks.unionByName(openings, allowMissingColumns=True)
-        .withColumns({f"preceding_{column}": F.expr(f"{total} {earlier_rows}") for column, total in each_total.items()})
-        .where(f"{order} IS NOT NULL")
+        .withColumns(preceding(earlier_rows([*keys, "_block"], order), "preceding_"))
+        .where(F.isnotnull(order))
         .drop("_block")
     )
 
@@ -97,9 +109,10 @@ def with_episode(spans: DataFrame, keys: Sequence[str], max_gap: Duration) -> Da
     Spans run from ``started_at`` to ``ended_at`` and may overlap. Callers reduce readings to one span
     per time slot first, so the calendar bounds the spans of a key.
     """
-    reach = f"max(ended_at) {over(keys, 'started_at', 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    reached = F.max("ended_at").over(earlier_rows(keys, "started_at"))
+    last_opening = F.max(F.expr("IF(_continues, NULL, started_at)"))
     return (
-        spans.withColumn("_opening", F.expr(f"IF(started_at - {reach} <= {interval(max_gap)}, NULL, started_at)"))
-        .withColumn("episode", F.expr(f"max(_opening) {over(keys, 'started_at')}"))
-        .drop("_opening")
+        spans.select("*", *named(_continues=F.col("started_at") - reached <= interval(max_gap)))
+        .withColumn("episode", last_opening.over(Window.partitionBy(*keys).orderBy("started_at")))
+        .drop("_continues")
     )

@@ -3,31 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import named, present
 from quayline.functions.numbers import percentage
+from quayline.functions.times import day_of, month_of
 from quayline.operators.joins import lookup_join
 from quayline.operators.percentiles import percentile, with_cumulative_counts
 from quayline.operators.versions import with_member
 
-# A flag entered by hand stands; otherwise the dates decide, once both are known.
-IS_ON_TIME = "coalesce(is_on_time, actual_delivery <= expected_delivery)"
-TRANSIT_DAYS = "datediff(actual_delivery, date(shipped_at))"
 LANE = ("origin_warehouse", "destination_zip")
 
 
-def with_delivery_flags(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def with_punctuality(shipments: DataFrame) -> DataFrame:
+    """Fill ``is_on_time``. A flag entered by hand stands; otherwise the dates decide, once both are known."""
+    return shipments.withColumn("is_on_time", F.expr("coalesce(is_on_time, actual_delivery <= expected_delivery)"))
+
+
+def with_transit_days(shipments: DataFrame) -> DataFrame:
+    """Add ``transit_days``, from the day of dispatch to that of delivery."""
+    return shipments.withColumn("transit_days", F.datediff("actual_delivery", day_of("shipped_at")))
+
+
+def with_delivery_flags(shipments: DataFrame, orders: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Fill ``is_on_time`` from the dates and ``is_in_full`` from the order. Unknown stays null."""
     fulfilment = orders.select("order_id", *named(_order_in_full="quantity_shipped >= quantity_ordered"))
     return (
-        lookup_join(shipments, fulfilment, ["order_id"])
-        .withColumns({"is_on_time": F.expr(IS_ON_TIME), "is_in_full": F.coalesce("is_in_full", "_order_in_full")})
+        lookup_join(with_punctuality(shipments), fulfilment, ["order_id"], key_source=key_source)
+        .withColumn("is_in_full", F.coalesce("is_in_full", "_order_in_full"))
         .drop("_order_in_full")
     )
 
 
 def with_shipment(readings: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add the order, carrier and lane to every reading; null when its shipment is unknown."""
-    return lookup_join(readings, shipments.select("shipment_id", "order_id", "carrier_id", *LANE), ["shipment_id"])
+    routes = shipments.select("shipment_id", "order_id", "carrier_id", *LANE)
+    return lookup_join(readings, routes, ["shipment_id"], key_source=readings)
 
 
 def shipment_contacts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -38,12 +47,16 @@ def shipment_contacts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def lane_performance(shipments: DataFrame) -> DataFrame:
     """Volume, punctuality and mean transit time from each origin warehouse to each destination zip."""
-    return shipments.groupBy(*LANE).agg(
-        *named(
-            shipments="count(*)",
-            delivered="count(actual_delivery)",
-            on_time_pct=percentage(f"count_if({IS_ON_TIME})", f"count({IS_ON_TIME})"),
-            avg_transit_days=f"avg({TRANSIT_DAYS})",
+    return (
+        with_transit_days(with_punctuality(shipments))
+        .groupBy(*LANE)
+        .agg(
+            *named(
+                shipments="count(*)",
+                delivered="count(actual_delivery)",
+                on_time_pct=percentage("count_if(is_on_time)", "count(is_on_time)"),
+                avg_transit_days="avg(transit_days)",
+            )
         )
     )
 
@@ -52,14 +65,15 @@ def carrier_scorecard(shipments: DataFrame, dim_carrier: DataFrame) -> DataFrame
     """Per carrier and month: volume, weight, punctuality, and the median and 90th percentile of transit."""
     groups = ["carrier_id", "ship_month"]
     histogram = (
-        shipments.dropna(subset=["carrier_id", "shipped_at"])
-        .groupBy("carrier_id", *named(ship_month="trunc(date(shipped_at), 'month')", transit_days=TRANSIT_DAYS))
+        with_transit_days(with_punctuality(shipments))
+        .where(present("carrier_id", "shipped_at"))
+        .groupBy("carrier_id", month_of("shipped_at").alias("ship_month"), "transit_days")
         .agg(
             *named(
                 shipments="count(*)",
                 weight_kg="sum(weight_kg)",
-                on_time=f"count_if({IS_ON_TIME})",
-                judged=f"count({IS_ON_TIME})",
+                on_time="count_if(is_on_time)",
+                judged="count(is_on_time)",
             )
         )
     )

@@ -5,18 +5,24 @@ Windows follow one another from midnight UTC; each includes its start and exclud
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import named, present, stacked
 from quayline.functions.numbers import is_finite, nan_to_null
-from quayline.functions.times import Duration, duration_seconds, slot_number, slot_start
-from quayline.operators.series import over, repeat_rows
-from quayline.schemas import MEASURES
+from quayline.functions.times import (
+    SECONDS_PER_DAY,
+    Duration,
+    day_of,
+    duration_seconds,
+    interval,
+    month_of,
+    slot_number,
+)
+from quayline.operators.series import repeat_rows
+from quayline.schemas import MEASURES, READING_KEY
 from quayline.session import shuffle_partitions
 
-SECONDS_PER_DAY = 86400
-
 WINDOW_STATISTICS = {
     "temperature_c_mean": "avg(temperature_c)",
     "temperature_c_min": "min(temperature_c)",
@@ -36,39 +42,33 @@ QUANTILE_ACCURACY = 2000
 
 def timed_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a device and a time, with NaN turned into null."""
-    measures = {name: nan_to_null(name) for name in MEASURES if name in readings.columns}
-    return readings.where("device_id IS NOT NULL AND reading_timestamp IS NOT NULL").withColumns(measures)
+    measures = {name: nan_to_null(name) for name in readings.columns if name in MEASURES}
+    return readings.where(present(*READING_KEY)).withColumns(measures)
 
 
-def window_seconds(width: Duration) -> int:
-    """The length of a window, which must divide a day so that every day starts a window."""
+def tumbling_window(time: str, width: Duration) -> Column:
+    """The window that holds ``time``. Its width must divide a day, so that every day starts a window."""
     seconds = duration_seconds(width)
     if SECONDS_PER_DAY % seconds:
         raise ValueError(f"windows of {width!r} do not divide a day")
-    return seconds
+    return F.window(time, f"{seconds} seconds")
 
 
 def window_start(width: Duration) -> Column:
     """The start of the window that holds a reading."""
-    seconds = window_seconds(width)
-    return F.expr(slot_start(slot_number("reading_timestamp", seconds), seconds))
+    return tumbling_window("reading_timestamp", width)["start"]
 
 
 def windows(readings: DataFrame, widths_minutes: Sequence[int] = (5,)) -> DataFrame:
     """Statistics per device for every window that holds a reading, at several widths in one pass."""
-    widths = ", ".join(str(window_seconds(f"{minutes} minutes")) for minutes in widths_minutes)
+    placed = timed_readings(readings)
+    for minutes in widths_minutes:
+        placed = placed.withColumn(f"start_{minutes}", window_start(f"{minutes} minutes"))
+    widths = stacked({"width_minutes": F.lit(minutes), "window_start": f"start_{minutes}"} for minutes in widths_minutes)
     return (
-        timed_readings(readings)
-        .withColumn("seconds", F.expr(f"explode(array({widths}))"))
-        .groupBy("seconds", "device_id", *named(slot=slot_number("reading_timestamp", "seconds")))
+        placed.select("*", widths)
+        .groupBy("width_minutes", "device_id", "window_start")
         .agg(*named(readings="count(*)", **WINDOW_STATISTICS))
-        .select(
-            *named(width_minutes="int(seconds DIV 60)"),
-            "device_id",
-            *named(window_start=slot_start("slot", "seconds")),
-            "readings",
-            *WINDOW_STATISTICS,
-        )
     )
 
 
@@ -78,20 +78,19 @@ def dense_windows(readings: DataFrame, width: Duration = "5 minutes") -> DataFra
     Each window that holds readings emits the empty ones after it, so these never pass through a
     shuffle. The partition count is fixed because the output can be far larger than the shuffled input.
     """
-    seconds = window_seconds(width)
     occupied = (
         timed_readings(readings)
-        .groupBy("device_id", *named(slot=slot_number("reading_timestamp", seconds)))
+        .withColumn("start", window_start(width))
+        .groupBy("device_id", "start")
         .agg(*named(**WINDOW_STATISTICS))
         .repartition(shuffle_partitions(readings.sparkSession), "device_id")
     )
-    until_next = f"coalesce(lead(slot) {over(['device_id'], 'slot')} - slot, 1)"
-    return repeat_rows(occupied, until_next, "step").select(
+    next_start = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))
+    until_next = F.coalesce(slot_number(next_start, width) - slot_number("start", width), F.lit(1))
+    return repeat_rows(occupied, until_next).select(
         "device_id",
-        *named(
-            window_start=slot_start("slot + step", seconds),
-            **{name: f"IF(step = 0, {name}, NULL)" for name in WINDOW_STATISTICS},
-        ),
+        *named(window_start=F.col("start") + F.col("step") * interval(width)),
+        *named(**{name: f"IF(step = 0, {name}, NULL)" for name in WINDOW_STATISTICS}),
     )
 
 
@@ -100,17 +99,15 @@ def active_devices(readings: DataFrame, days: int = 30) -> DataFrame:
 
     Readings are scanned once into a small sketch per day; trailing counts are unions of those sketches.
     """
-    sketches = {
-        name: f"hll_sketch_agg(xxhash64({column}), {SKETCH_BITS}) FILTER (WHERE {column} IS NOT NULL)"
-        for name, column in (("devices", "device_id"), ("shipments", "shipment_id"))
-    }
-    trailing = {f"{name}_{days}d": f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches}
+    trailing = {f"{name}_{days}d": F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ("devices", "shipments")}
     return (
         timed_readings(readings)
-        .groupBy(*named(day="date(reading_timestamp)"))
-        .agg(*named(readings="count(*)", **sketches))
-        .withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
-        .groupBy(*named(reading_date="date_add(day, age)"))
+        .groupBy(day_of("reading_timestamp").alias("day"), "device_id", "shipment_id")
+        .count()
+        .groupBy("day")
+        .agg(*named(readings="sum(count)", devices=_sketch("device_id"), shipments=_sketch("shipment_id")))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add("day", "age").alias("reading_date"))
         .agg(
             *named(
                 readings="max(readings) FILTER (WHERE age = 0)",
@@ -122,13 +119,17 @@ def active_devices(readings: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _sketch(identifier: str) -> Column:
+    """Sketches ignore empty text, which is a legal id, so they are fed the ids' hashes."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(identifier), F.xxhash64(identifier)), SKETCH_BITS)
+
+
 def monthly_temperature_percentiles(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Estimated 1st, 50th and 99th percentile of temperature per group and month, from mergeable summaries."""
-    quantiles = f"percentile_approx(temperature_c, array(0.01D, 0.5D, 0.99D), {QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("temperature_c", [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
     return (
-        readings.where(is_finite("temperature_c"))
-        .where("reading_timestamp IS NOT NULL")
-        .groupBy(*by, *named(reading_month="trunc(date(reading_timestamp), 'month')"))
+        readings.where(present("reading_timestamp") & is_finite("temperature_c"))
+        .groupBy(*by, month_of("reading_timestamp").alias("reading_month"))
         .agg(*named(readings="count(*)", quantiles=quantiles))
         .select("*", *named(temp_p01="quantiles[0]", temp_p50="quantiles[1]", temp_p99="quantiles[2]"))
         .drop("quantiles")

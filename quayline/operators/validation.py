@@ -3,7 +3,7 @@
 A bad record never stops a job: every row comes back, with the names of the columns that failed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,27 @@ from quayline import schemas
 from quayline.functions.numbers import nan_to_null
 from quayline.functions.text import strip
 
+Limit = Callable[[Column], Column]
+
 ORDER_STATUSES = ("PENDING", "CONFIRMED", "PICKING", "SHIPPED", "DELIVERED", "CANCELLED")
 ORDER_IDS = ("order_id", "customer_id", "supplier_id", "warehouse_id", "product_id")
 
 
+def at_least(minimum: int) -> Limit:
+    """Allow numbers from ``minimum`` up."""
+    return lambda value: value >= minimum
+
+
+def no_longer_than(characters: int) -> Limit:
+    """Allow text of up to so many code points."""
+    return lambda value: F.length(value) <= characters
+
+
+def one_of(*choices: str) -> Limit:
+    """Allow exactly these spellings."""
+    return lambda value: value.isin(*choices)
+
+
 @dataclass(frozen=True)
 class RecordRules:
     """What a kind of record must look like.
@@ -24,14 +41,14 @@ class RecordRules:
     Attributes:
         columns: Its columns, in the order in which failures are listed.
         required: Columns that may not be null once defaults are applied.
-        limits: For some required columns, a SQL condition that must hold as well.
+        limits: What else must hold for some of the required columns.
         defaults: Values for columns that are null or absent.
         strip_text: Whether white space around text is removed before checking.
     """
 
     columns: schemas.Columns
     required: tuple[str, ...]
-    limits: Mapping[str, str] = field(default_factory=dict)
+    limits: Mapping[str, Limit] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     strip_text: bool = True
 
@@ -40,12 +57,12 @@ ORDER_RULES = RecordRules(
     columns=schemas.ORDER_RECORD,
     required=tuple(column for column in schemas.ORDER_RECORD if column != "actual_delivery"),
     limits={
-        **{column: f"length({column}) <= 64" for column in ORDER_IDS},
-        "quantity_ordered": "quantity_ordered >= 1",
-        "quantity_shipped": "quantity_shipped >= 0",
-        "unit_price": "unit_price >= 0",
-        "currency": "length(currency) <= 3",
-        "status": f"status IN {ORDER_STATUSES}",
+        **dict.fromkeys(ORDER_IDS, no_longer_than(64)),
+        "quantity_ordered": at_least(1),
+        "quantity_shipped": at_least(0),
+        "unit_price": at_least(0),
+        "currency": no_longer_than(3),
+        "status": one_of(*ORDER_STATUSES),
     },
     defaults={"currency": "USD", "status": "PENDING"},
 )
@@ -76,29 +93,25 @@ SUPPLIER_RULES = RecordRules(
 
 
 def normalize(rows: DataFrame, rules: RecordRules) -> DataFrame:
-    """Strip text, turn NaN into null and apply defaults. Absent columns are added; others pass through."""
-    present = set(rows.columns)
-    return rows.withColumns({name: _normalized(name, name in present, rules) for name in rules.columns})
+    """Give columns their types, strip text, turn NaN into null and apply defaults.
 
-
-def validate(rows: DataFrame, rules: RecordRules) -> DataFrame:
-    """Normalise ``rows`` and add ``failed_columns`` (comma-separated) and ``is_valid``."""
-    failures = ", ".join(
-        f"IF({rules.limits.get(name, f'{name} IS NOT NULL')}, NULL, '{name}')"
-        for name in rules.columns
-        if name in rules.required
-    )
-    return (
-        normalize(rows, rules)
-        .withColumn("failed_columns", F.expr(f"concat_ws(',', {failures})"))
-        .withColumn("is_valid", F.expr("failed_columns = ''"))
-    )
+    A value that does not convert becomes null. Absent columns are added; other columns pass through.
+    """
+    types = dict(rows.dtypes)
+    return rows.withColumns({name: _normalized(name, types.get(name), rules) for name in rules.columns})
 
 
 def screen(rows: DataFrame, rules: RecordRules) -> DataFrame:
-    """Normalise ``rows`` and add ``reason``, the failing columns or null, as the decoders do."""
-    reason = F.expr("IF(is_valid, NULL, failed_columns)")
-    return validate(rows, rules).withColumn("reason", reason).drop("failed_columns", "is_valid")
+    """Normalise ``rows`` and add ``reason``: the failing columns, separated by commas, or null."""
+    failures = [F.when(_fails(name, rules.limits.get(name)), name) for name in rules.columns if name in rules.required]
+    failed = normalize(rows, rules).withColumn("reason", F.concat_ws(",", *failures))
+    return failed.withColumn("reason", F.expr("nullif(reason, '')"))
+
+
+def with_verdict(screened: DataFrame) -> DataFrame:
+    """Replace ``reason`` with ``failed_columns``, which is empty text for a good row, and ``is_valid``."""
+    verdict = {"failed_columns": F.coalesce("reason", F.lit("")), "is_valid": F.isnull("reason")}
+    return screened.withColumns(verdict).drop("reason")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -111,11 +124,17 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL")
 
 
-def _normalized(name: str, present: bool, rules: RecordRules) -> Column:
+def _normalized(name: str, given_type: str | None, rules: RecordRules) -> Column:
     data_type = rules.columns[name]
-    value = F.expr(f"try_cast({name if present else 'NULL'} AS {data_type})")
+    value = F.col(name) if given_type else F.lit(None)
+    if given_type != data_type:
+        value = value.try_cast(data_type)
     if data_type == "string" and rules.strip_text:
         value = strip(value)
     elif data_type == "double":
         value = nan_to_null(value)
     return F.coalesce(value, F.lit(rules.defaults[name])) if name in rules.defaults else value
+
+
+def _fails(name: str, limit: Limit | None) -> Column:
+    return F.isnull(name) | ~limit(F.col(name)) if limit else F.isnull(name)

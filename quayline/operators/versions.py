@@ -10,13 +10,12 @@ surrogate key ``supplier_sk``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import Expression, as_column, named, stacked
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, greatest
-from quayline.operators.series import over
 
 
 def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
@@ -24,52 +23,51 @@ def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> Da
 
     A period runs from ``valid_from`` until just before ``valid_to``; null is open on either side.
     Settling overlaps here means that a fact matches at most one row and needs no second shuffle.
+    A load opens at most one version per key, so a history grows with the loads and not with the facts.
     """
     key, surrogate_key = f"{entity}_id", f"{entity}_sk"
-    version = f"struct({', '.join(dict.fromkeys([surrogate_key, *attributes]))})"
-    periods = dimension.select(
+    history = Window.partitionBy(key)
+    is_earliest = F.col("effective_from") == F.min("effective_from").over(history)
+    versions = dimension.select(
         key,
+        surrogate_key,
         *named(
-            _version=version,
-            _start=f"IF(rank() {over([key], 'effective_from')} = 1, NULL, effective_from)",
-            _end="IF(effective_to < effective_from, effective_from, effective_to)",
+            version=F.struct(*dict.fromkeys([surrogate_key, *attributes])),
+            begins=F.when(~is_earliest, F.col("effective_from")),
+            ends="IF(effective_to < effective_from, effective_from, effective_to)",
         ),
     )
-    # Every start and end of a key is a numbered step; a version claims the steps from its start to its end.
+    # Every beginning and end in a history is a numbered step. A version claims the steps that it spans.
     steps = (
-        periods.selectExpr("*", "stack(2, true, _start, false, _end) AS (_opens, _at)")
-        .where("_opens OR _at IS NOT NULL")
-        .withColumn("_step", F.expr(f"dense_rank() {over([key], '_at')}"))
-    )
-    last_claimed = (
-        f"IF(_end IS NULL, max(_step) OVER (PARTITION BY {key}),"
-        f" max(_step) OVER (PARTITION BY {key}, _version.{surrogate_key}) - 1)"
+        versions.select("*", stacked([{"opens": "true", "moment": "begins"}, {"opens": "false", "moment": "ends"}]))
+        .where("opens OR moment IS NOT NULL")
+        .withColumn("step", F.dense_rank().over(history.orderBy("moment")))
     )
+    closing_step = F.max("step").over(Window.partitionBy(key, surrogate_key))
+    last_claimed = F.when(F.isnull("ends"), F.max("step").over(history)).otherwise(closing_step - 1)
     return (
-        steps.withColumn("_until", F.expr(last_claimed))
-        .withColumn("_claimed", F.expr("explode(sequence(_step, greatest(_step, _until)))"))
-        .groupBy(key, "_claimed")
-        .agg(*named(valid_from="max(_at)", _version="max(IF(_claimed <= _until, _version, NULL))"))
-        .withColumn("valid_to", F.expr(f"lead(valid_from) {over([key], '_claimed')}"))
-        .where("_version IS NOT NULL")
-        .select(key, "valid_from", "valid_to", *[f"_version.{name}" for name in attributes])
+        steps.withColumn("last_claimed", last_claimed)
+        .withColumn("claimed", F.expr("explode(sequence(step, greatest(step, last_claimed)))"))
+        .groupBy(key, "claimed")
+        .agg(*named(valid_from="max(moment)", version="max(IF(claimed <= last_claimed, version, NULL))"))
+        .withColumn("valid_to", F.lead("valid_from").over(history.orderBy("claimed")))
+        .where("version IS NOT NULL")
+        .select(key, "valid_from", "valid_to", *[f"version.{name}" for name in attributes])
     )
 
 
-def covers(time: str) -> str:
-    """SQL that is true where a :func:`timeline` period covers ``time``. A date means its midnight."""
-    moment = f"CAST({time} AS TIMESTAMP_NTZ)"
-    return (
-        f"{moment} IS NOT NULL AND (valid_from IS NULL OR valid_from <= {moment})"
-        f" AND (valid_to IS NULL OR {moment} < valid_to)"
-    )
+def covers(time: Expression) -> Column:
+    """True where a :func:`timeline` period covers ``time``. A date means its midnight."""
+    moment = as_column(time).cast("timestamp_ntz")
+    has_begun = F.coalesce("valid_from", moment) <= moment
+    return has_begun & (F.isnull("valid_to") | (moment < F.col("valid_to")))
 
 
 def with_version(
     facts: DataFrame,
     dimension: DataFrame,
     entity: str,
-    time: str,
+    time: Expression,
     attributes: Sequence[str],
     key: str | None = None,
     key_source: DataFrame | None = None,

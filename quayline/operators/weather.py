@@ -1,16 +1,16 @@
 """Weather joined to warehouses, demand and shipments.
 
 A snapshot's ``location_id`` is a postal code. Warehouses move, so the code of the time is used.
+``key_source`` is where to look for busy warehouses; see :func:`~quayline.operators.joins.lookup_join`.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quayline.functions.columns import named
+from quayline.functions.columns import named, present
 from quayline.functions.numbers import percentage
-from quayline.functions.times import Duration
+from quayline.functions.times import Duration, day_of
 from quayline.operators.joins import as_of_join, lookup_join
 from quayline.operators.versions import covers, timeline, with_version
 
@@ -20,17 +20,28 @@ MAX_WEATHER_AGE = timedelta(hours=24)
 
 def daily_weather(snapshots: DataFrame) -> DataFrame:
     """Mean temperature, total rain and mean wind per ``location_id`` and ``weather_date``."""
-    return snapshots.groupBy("location_id", *named(weather_date="date(snapshot_timestamp)")).agg(
+    return snapshots.groupBy("location_id", day_of("snapshot_timestamp").alias("weather_date")).agg(
         *named(temp_c="avg(temp_c)", precip_mm="sum(precip_mm)", wind_kmh="avg(wind_kmh)")
     )
 
 
-def with_warehouse_postal_code(demand: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
+def with_warehouse_postal_code(
+    demand: DataFrame, dim_warehouse: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add ``warehouse_postal_code`` as it was on the demand date."""
-    located = with_version(demand, dim_warehouse, "warehouse", "demand_date", ["postal_code"])
+    located = with_version(demand, dim_warehouse, "warehouse", "demand_date", ["postal_code"], key_source=key_source)
     return located.withColumnRenamed("postal_code", "warehouse_postal_code")
 
 
+def with_origin_postal_code(
+    shipments: DataFrame, dim_warehouse: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``postal_code`` that the origin warehouse had at dispatch."""
+    return with_version(
+        shipments, dim_warehouse, "warehouse", "shipped_at", ["postal_code"], "origin_warehouse", key_source
+    )
+
+
 def weather_enrich(demand: DataFrame, snapshots: DataFrame, daily: bool = False) -> DataFrame:
     """Add temperature, rain and wind at ``warehouse_postal_code`` on the demand date; null without any.
 
@@ -41,44 +52,44 @@ def weather_enrich(demand: DataFrame, snapshots: DataFrame, daily: bool = False)
         weather = daily_weather(snapshots)
     else:
         weather = snapshots.select("location_id", "snapshot_timestamp", "temp_c", "precip_mm", "wind_kmh")
-        weather = weather.withColumn("weather_date", F.expr("date(snapshot_timestamp)"))
+        weather = weather.withColumn("weather_date", day_of("snapshot_timestamp"))
     place_and_day = {"location_id": "warehouse_postal_code", "weather_date": "demand_date"}
     return lookup_join(demand, weather.withColumnsRenamed(place_and_day), list(place_and_day.values()))
 
 
-def with_warehouses(snapshots: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
+def with_warehouses(snapshots: DataFrame, dim_warehouse: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """One row per snapshot and warehouse that had its postal code at the time; once with nulls if none."""
     addresses = timeline(dim_warehouse, "warehouse", ["warehouse_sk", "postal_code"])
     addresses = addresses.withColumnRenamed("postal_code", "location_id")
-    matched = lookup_join(snapshots, addresses, ["location_id"], condition=covers("snapshot_timestamp"))
+    was_there = covers("snapshot_timestamp")
+    matched = lookup_join(snapshots, addresses, ["location_id"], condition=was_there, key_source=key_source)
     return matched.drop("valid_from", "valid_to")
 
 
-def with_dispatch_weather(
-    shipments: DataFrame, dim_warehouse: DataFrame, snapshots: DataFrame, max_age: Duration = MAX_WEATHER_AGE
-) -> DataFrame:
-    """Add the origin's ``postal_code`` and the last snapshot taken there up to the moment of dispatch."""
+def with_dispatch_weather(shipments: DataFrame, snapshots: DataFrame, max_age: Duration = MAX_WEATHER_AGE) -> DataFrame:
+    """Add the last snapshot taken at each shipment's ``postal_code`` up to the moment of dispatch."""
     history = snapshots.withColumnRenamed("location_id", "postal_code")
-    return as_of_join(
-        _with_origin(shipments, dim_warehouse), history, "postal_code", "shipped_at", "snapshot_timestamp", max_age
-    )
+    return as_of_join(shipments, history, "postal_code", "shipped_at", "snapshot_timestamp", max_age)
+
 
+def delay_by_weather(shipments: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each carrier's lateness by the weather at the ``postal_code`` on the day of dispatch.
 
-def delay_by_weather(shipments: DataFrame, dim_warehouse: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each carrier's lateness for shipments that left on a day of ``rain``, ``dry`` or ``unknown`` weather."""
-    days = snapshots.groupBy(*named(postal_code="location_id", day="date(snapshot_timestamp)")).agg(
+    That is ``rain``, ``dry`` or ``unknown``. Shipments are counted per carrier, place and day before the join.
+    """
+    days = snapshots.groupBy(*named(postal_code="location_id", day=day_of("snapshot_timestamp"))).agg(
         *named(weather="IF(bool_or(precip_mm > 0), 'rain', 'dry')")
     )
-    delivered = shipments.dropna(subset=["carrier_id", "shipped_at", "expected_delivery", "actual_delivery"]).select(
-        "carrier_id",
-        "origin_warehouse",
-        "shipped_at",
-        *named(days_late="greatest(datediff(actual_delivery, expected_delivery), 0)"),
-    )
     return (
-        _with_origin(delivered, dim_warehouse)
-        .groupBy("carrier_id", "postal_code", *named(day="date(shipped_at)"))
-        .agg(*named(sent="count(*)", late="count_if(days_late > 0)", days_late="sum(days_late)"))
+        shipments.where(present("carrier_id", "shipped_at", "expected_delivery", "actual_delivery"))
+        .groupBy("carrier_id", "postal_code", day_of("shipped_at").alias("day"))
+        .agg(
+            *named(
+                sent="count(*)",
+                late="count_if(actual_delivery > expected_delivery)",
+                days_late="sum(greatest(datediff(actual_delivery, expected_delivery), 0))",
+            )
+        )
         .join(days, ["postal_code", "day"], "left")
         .groupBy("carrier_id", *named(weather="coalesce(weather, 'unknown')"))
         .agg(
@@ -89,7 +100,3 @@ def delay_by_weather(shipments: DataFrame, dim_warehouse: DataFrame, snapshots:
             )
         )
     )
-
-
-def _with_origin(shipments: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
-    return with_version(shipments, dim_warehouse, "warehouse", "shipped_at", ["postal_code"], key="origin_warehouse")

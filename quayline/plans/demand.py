@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.execution import materialize
 from quayline.jobs.feature_store import refresh_features
 from quayline.models import forecasting
 from quayline.operators import demand, weather
 from quayline.operators.demand import DEMAND_KEY, LAG_COLUMNS, ROLLING_COLUMNS
 from quayline.plans import inputs
 from quayline.plans.inputs import LAST_MONTH
-from quayline.session import materialize
 from quayline.sources.incremental import rows_before
 from quayline.sources.landing import read_table
 from quayline.storage.warehouse import Warehouse
@@ -110,5 +110,6 @@ def _warehouse_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_weather(spark: SparkSession, data_dir: str, rows: DataFrame, daily: bool) -> DataFrame:
-    located = weather.with_warehouse_postal_code(rows, read_table(spark, data_dir, "dim_warehouse"))
+    warehouses, records = (read_table(spark, data_dir, name) for name in ("dim_warehouse", "order_records"))
+    located = weather.with_warehouse_postal_code(rows, warehouses, key_source=records)
     return weather.weather_enrich(located, inputs.snapshots(spark, data_dir), daily)

@@ -5,19 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.execution import materialize, run_together
 from quayline.functions.columns import named
 from quayline.jobs import dimension_loads, late_dimensions
 from quayline.jobs.dimension_loads import CARRIERS, PRODUCTS, SUPPLIERS, WAREHOUSES, MasterData
 from quayline.operators import dimensions
-from quayline.operators.joins import lookup_join
+from quayline.operators.joins import lookup_join, union_all
 from quayline.operators.kpis import ORDER_DATES
-from quayline.operators.merge import union_all
 from quayline.operators.validation import accepted
 from quayline.plans import inputs
 from quayline.plans.inputs import AS_OF
 from quayline.schemas import VALIDITY
-from quayline.session import materialize, run_together
 from quayline.sources.landing import read_table
+from quayline.storage.merge import merge
 from quayline.storage.table import Layout
 from quayline.storage.warehouse import Warehouse
 
@@ -143,7 +143,7 @@ def rekey_late_dimensions(spark: SparkSession, data_dir: str, as_of: date = AS_O
         late_dimensions.add_late_members(warehouse, PRODUCTS, read_table(spark, data_dir, "master_feed"), as_of)
 
     first_load = late_dimensions.with_surrogate_key(orders, known, PRODUCTS, "order_date")
-    run_together(spark, lambda: facts.merge(first_load), update_dimension)
+    run_together(spark, lambda: merge(facts, first_load), update_dimension)
     products = warehouse.read(PRODUCTS.table)
     late_dimensions.rekey_orphans(facts, products, PRODUCTS, "order_date")
     named_products = facts.read().where("product_id IS NOT NULL")

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.execution import run_together, small_table
 from quayline.jobs import zones
 from quayline.jobs.csv_report import csv_report
 from quayline.operators.dimensions import current_versions
 from quayline.plans import inputs
 from quayline.schemas import READING
-from quayline.session import run_together, scratch_path, small_table
+from quayline.session import scratch_path
 from quayline.sources import csv_files, erp, messages
 from quayline.sources.incremental import rows_before
 from quayline.sources.landing import read_table
@@ -18,6 +19,9 @@ from quayline.sources.weather_responses import current_weather
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.ingest import MESSAGES, quarantine_messages
 
+_EXTRACT_LOG = """
+    run_number int, bookmark timestamp_ntz, rows_extracted bigint, rows_reread bigint, next_bookmark timestamp_ntz"""
+
 
 def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order records as CSV files and read them back as typed rows."""
@@ -59,8 +63,7 @@ def extract_incremental(
         extract = zones.land_increment(warehouse, table, rows_before(source, column, until), column)
         zones.finish(warehouse, extract)
         runs.append((number, extract.bookmark, extract.rows_extracted, extract.rows_reread, extract.next_bookmark))
-    schema = "run_number int, bookmark timestamp_ntz, rows_extracted bigint, rows_reread bigint, next_bookmark timestamp_ntz"
-    return small_table(spark, runs, schema)
+    return small_table(spark, runs, _EXTRACT_LOG)
 
 
 def filter_topic(spark: SparkSession, data_dir: str, topics: str = messages.TELEMETRY_TOPICS) -> DataFrame:

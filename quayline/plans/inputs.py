@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.operators import demand, telemetry
+from quayline.functions.columns import present
+from quayline.functions.text import strip
+from quayline.operators import demand
 from quayline.operators.precedence import current_orders, current_shipments
-from quayline.operators.validation import READING_RULES, normalize
+from quayline.schemas import READING_KEY
 from quayline.sources.landing import read_table
 from quayline.sources.weather_responses import weather_snapshots
 
@@ -29,13 +31,13 @@ def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logger readings that have a device and a time, with their ids as given."""
-    return telemetry.timed_readings(read_table(spark, data_dir, "sensor_readings"))
+    """The logger readings that have a device and a time, as given."""
+    return read_table(spark, data_dir, "sensor_readings").where(present(*READING_KEY))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same readings with white space stripped from their ids."""
-    return normalize(readings(spark, data_dir), READING_RULES)
+    return readings(spark, data_dir).withColumns({name: strip(name) for name in ("device_id", "shipment_id")})
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline import schemas
+from quayline.execution import run_together, small_table
 from quayline.functions.columns import named
 from quayline.functions.times import utc
 from quayline.jobs import fact_loads, zones
 from quayline.jobs.dimension_loads import MASTER_DATA, seed_dimension
 from quayline.jobs.refresh import Refresh, read_source_list, table_counts
 from quayline.operators import facts
-from quayline.operators.merge import union_all
-from quayline.operators.precedence import current_shipments, greatest
-from quayline.operators.validation import ORDER_RULES
+from quayline.operators.joins import union_all
+from quayline.operators.merge import classify_batch
+from quayline.operators.precedence import current_orders, current_shipments, greatest
+from quayline.operators.validation import ORDER_RULES, READING_RULES, normalize
 from quayline.plans import inputs
 from quayline.plans.inputs import AS_OF, LAST_MONTH
-from quayline.session import cached, run_together, small_table
 from quayline.sources.incremental import rows_before, rows_since
 from quayline.sources.landing import read_dimensions, read_table
+from quayline.storage.merge import merge, upsert
 from quayline.storage.table import Layout
 from quayline.storage.warehouse import Warehouse
 
@@ -53,7 +55,8 @@ def load_wms_shipments(spark: SparkSession, data_dir: str, steps: Sequence[date]
     warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, "wms_shipments")
     orders, dimensions = inputs.orders(spark, data_dir), read_dimensions(spark, data_dir)
     for until in [*steps, None]:
-        extract = zones.land_increment(warehouse, "shipments", rows_before(source, "last_updated", until), "last_updated")
+        shown = rows_before(source, "last_updated", until)
+        extract = zones.land_increment(warehouse, "shipments", shown, "last_updated")
         fact_loads.load_shipments(warehouse, extract, orders, dimensions)
     return warehouse.read("fact_shipment")
 
@@ -142,29 +145,32 @@ def clustered_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact(spark: SparkSession, data_dir: str, cut: date = LAST_MONTH, overlap_days: int = 7) -> DataFrame:
     """Store the shipments as of ``cut``, merge an overlapping batch, and say what it did to each row."""
     updates = read_table(spark, data_dir, "wms_shipments")
-    table = Warehouse.scratch(spark).table("shipments", Layout(("shipment_id",), greatest("last_updated"), "shipped_at"))
-    table.upsert(rows_before(updates, "last_updated", cut))
-    with cached(current_shipments(rows_since(updates, "last_updated", cut - timedelta(days=overlap_days)))) as batch:
-        actions = table.compare(batch).select("shipment_id", "merge_action")
-        table.merge(batch)
+    layout = Layout(("shipment_id",), greatest("last_updated"), time="shipped_at")
+    table = Warehouse.scratch(spark).table("shipments", layout)
+    upsert(table, rows_before(updates, "last_updated", cut))
+    batch = current_shipments(rows_since(updates, "last_updated", cut - timedelta(days=overlap_days)))
+    actions = classify_batch(batch, table.read(), layout.keys, layout.rule).select("shipment_id", "merge_action")
+    merge(table, batch)
     return table.read().join(actions, "shipment_id", "left").fillna({"merge_action": "untouched"})
 
 
 def fact_order(spark: SparkSession, data_dir: str, loaded_at: date = AS_OF) -> DataFrame:
     """Every order's latest state as a fact, with the dimension versions of its order date. Nothing is stored."""
-    built = facts.order_facts(inputs.orders(spark, data_dir), read_dimensions(spark, data_dir), loaded_at)
+    records = read_table(spark, data_dir, "order_records")
+    built = facts.order_facts(current_orders(records), read_dimensions(spark, data_dir), loaded_at, key_source=records)
     return built.select(*schemas.FACT_ORDER)
 
 
 def fact_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment's latest state as a fact, with flags and dimension keys. Nothing is stored."""
-    shipments, orders = inputs.shipments(spark, data_dir), inputs.orders(spark, data_dir)
-    return facts.shipment_facts(shipments, orders, read_dimensions(spark, data_dir)).select(*schemas.FACT_SHIPMENT)
+    records, orders = read_table(spark, data_dir, "wms_shipments"), inputs.orders(spark, data_dir)
+    built = facts.shipment_facts(current_shipments(records), orders, read_dimensions(spark, data_dir), records)
+    return built.select(*schemas.FACT_SHIPMENT)
 
 
 def fact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logger readings as facts, one per device and time. Nothing is stored."""
-    readings = facts.one_logger_reading_per_time(inputs.clean_readings(spark, data_dir))
+    readings = facts.one_logger_reading_per_time(normalize(inputs.readings(spark, data_dir), READING_RULES))
     return facts.telemetry_facts(readings).select(*schemas.FACT_TELEMETRY)
 
 

@@ -19,7 +19,7 @@ def _rounded(digits: str, *columns: str) -> str:
 
 
 def _observation_id(observer: str, time: str) -> str:
-    plain = f"{observer} || '@' || epoch_us({time})"
+    plain = f"{observer} || '@' || {time}::VARCHAR"
     return f"IF(length({plain}) <= 64, {plain}, sha256({plain}))"
 
 

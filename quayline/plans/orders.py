@@ -6,13 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.execution import materialize
+from quayline.functions.columns import present
+from quayline.functions.times import month_of
 from quayline.jobs.kpi_snapshots import METRICS, publish_snapshot
 from quayline.models.segments import with_segment
 from quayline.operators import kpis, orders
+from quayline.operators.precedence import current_orders
 from quayline.operators.versions import with_version
 from quayline.plans import inputs
 from quayline.plans.inputs import AS_OF, LAST_DAY
-from quayline.session import materialize
 from quayline.sources.landing import read_table
 from quayline.storage.warehouse import Warehouse
 
@@ -47,12 +50,13 @@ def kpi_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each order takes the attributes that were valid on its order date.
     """
-    described = current = inputs.orders(spark, data_dir)
+    records = read_table(spark, data_dir, "order_records")
+    described = current_orders(records)
     attributes = {"supplier": "quality_tier", "warehouse": "country", "product": "category"}
     for entity, attribute in attributes.items():
         dimension = read_table(spark, data_dir, f"dim_{entity}")
-        described = with_version(described, dimension, entity, "order_date", [attribute], key_source=current)
-    monthly = described.withColumn("order_month", F.trunc("order_date", "month"))
+        described = with_version(described, dimension, entity, "order_date", [attribute], key_source=records)
+    monthly = described.withColumn("order_month", month_of("order_date"))
     return kpis.kpi_cube(monthly, ["order_month", *attributes.values()])
 
 
@@ -76,14 +80,14 @@ def publish_kpis(spark: SparkSession, data_dir: str, days: Sequence[date] = (LAS
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier's KPIs, current name and tier, and rank by on time in full within that tier."""
-    supplier_kpis = kpis.kpis_by(inputs.orders(spark, data_dir).dropna(subset="supplier_id"), ["supplier_id"])
+    supplier_kpis = kpis.kpis_by(inputs.orders(spark, data_dir).where(present("supplier_id")), ["supplier_id"])
     return orders.supplier_scorecard(materialize(supplier_kpis), read_table(spark, data_dir, "dim_supplier"))
 
 
 def supplier_segments(spark: SparkSession, data_dir: str, segments: int = 4, min_deliveries: int = 5) -> DataFrame:
     """Suppliers with enough deliveries, grouped into segments of similar KPIs; 0 is the most punctual."""
-    totals = kpis.order_totals(inputs.orders(spark, data_dir).dropna(subset="supplier_id"), ["supplier_id"])
-    established = totals.where(f"delivered_count >= {min_deliveries}").select("supplier_id", *kpis.kpi_columns())
+    totals = kpis.order_totals(inputs.orders(spark, data_dir).where(present("supplier_id")), ["supplier_id"])
+    established = totals.where(F.col("delivered_count") >= min_deliveries).select("supplier_id", *kpis.kpi_columns())
     return with_segment(materialize(established), list(kpis.KPIS), segments)
 
 

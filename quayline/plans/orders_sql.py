@@ -55,9 +55,9 @@ FROM days JOIN states ON extracted_at::DATE <= as_of AND as_of < ends
 GROUP BY as_of"""
 
 PUBLISH_KPIS = f"""
-WITH known AS (
-    SELECT * FROM order_records JOIN (VALUES (DATE '2022-06-30'), (DATE '2022-07-01')) days(as_of)
-        ON extracted_at::DATE <= as_of
+WITH days(as_of) AS (VALUES (DATE '2022-06-30'), (DATE '2022-07-01')),
+known AS (
+    SELECT * FROM days LEFT JOIN order_records ON extracted_at::DATE <= as_of
     QUALIFY row_number() OVER (PARTITION BY as_of, order_id ORDER BY extracted_at DESC) = 1)
 UNPIVOT (SELECT as_of, {FOUR_KPIS} FROM known GROUP BY as_of)
 ON COLUMNS(* EXCLUDE (as_of)) INTO NAME metric VALUE value"""

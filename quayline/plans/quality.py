@@ -4,14 +4,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.execution import cached, materialize, run_together, spread
 from quayline.functions.columns import named
 from quayline.jobs.gates import alert_on_failures
-from quayline.jobs.zones import split_by_validity
+from quayline.jobs.zones import store_screened
 from quayline.operators import facts, quality, validation
-from quayline.operators.merge import union_all
+from quayline.operators.joins import union_all
 from quayline.plans import inputs
 from quayline.schemas import READING_KEY, SUPPLIER_ATTRIBUTES
-from quayline.session import cached, materialize, run_together
 from quayline.sources.landing import read_dimensions, read_table
 from quayline.sources.weather_responses import RESPONSE_KEY, decode_responses
 from quayline.storage.warehouse import Warehouse
@@ -76,7 +76,7 @@ def dq_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         "sensor_readings": quality.CRITICAL_READING_COLUMNS,
     }
     return _with_alerts(
-        quality.null_rate_gate(table, read_table(spark, data_dir, table), columns) for table, columns in critical.items()
+        quality.null_rate_gate(name, read_table(spark, data_dir, name), columns) for name, columns in critical.items()
     )
 
 
@@ -85,11 +85,12 @@ def dq_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = read_dimensions(spark, data_dir)
     order_keys = {f"{entity}_sk": f"{entity}_id" for entity in ("supplier", "warehouse", "product")}
     shipment_keys = {"origin_warehouse_sk": "origin_warehouse", "carrier_sk": "carrier_id"}
+    exports, updates = (read_table(spark, data_dir, name) for name in ("order_records", "wms_shipments"))
     orders = inputs.orders(spark, data_dir).select("order_id", "order_date", *order_keys.values())
     shipments = inputs.shipments(spark, data_dir).select("shipment_id", "shipped_at", *shipment_keys.values())
     with (
-        cached(facts.with_order_keys(orders, dimensions)) as orders,
-        cached(facts.with_shipment_keys(shipments, dimensions)) as shipments,
+        cached(facts.with_order_keys(orders, dimensions, key_source=exports)) as orders,
+        cached(facts.with_shipment_keys(shipments, dimensions, key_source=updates)) as shipments,
     ):
         gates = [quality.key_resolution_gate(orders, order_keys), quality.key_resolution_gate(shipments, shipment_keys)]
         orphans = quality.orphans(orders, "order_id", "order_date", order_keys).union(
@@ -112,7 +113,10 @@ def order_shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _validate(spark: SparkSession, data_dir: str, table: str, rules: validation.RecordRules) -> DataFrame:
-    return split_by_validity(Warehouse.scratch(spark), table, read_table(spark, data_dir, table), rules, "all")
+    """Split a table into the curated and the quarantine zone, and return both parts as stored."""
+    screened = validation.screen(spread(read_table(spark, data_dir, table)), rules)
+    curated, quarantined, _ = store_screened(Warehouse.scratch(spark), table, screened, "all")
+    return validation.with_verdict(curated.unionByName(quarantined, allowMissingColumns=True))
 
 
 def _with_alerts(gates: Iterable[DataFrame]) -> DataFrame:

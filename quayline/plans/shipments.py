@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.execution import materialize
 from quayline.models import delivery_risk, transit_effects
 from quayline.operators import shipments, weather
+from quayline.operators.precedence import current_shipments
 from quayline.plans import inputs
-from quayline.session import materialize
 from quayline.sources.landing import read_table
 
 _WEATHER = ("temp_c", "precip_mm", "wind_kmh")
@@ -15,7 +16,8 @@ _WEATHER = ("temp_c", "precip_mm", "wind_kmh")
 
 def shipment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each shipment was on time and in full; null while that is unknown."""
-    flagged = shipments.with_delivery_flags(inputs.shipments(spark, data_dir), inputs.orders(spark, data_dir))
+    records = read_table(spark, data_dir, "wms_shipments")
+    flagged = shipments.with_delivery_flags(current_shipments(records), inputs.orders(spark, data_dir), records)
     return flagged.select("shipment_id", "order_id", "is_on_time", "is_in_full")
 
 
@@ -42,20 +44,23 @@ def late_delivery_risk(spark: SparkSession, data_dir: str, score_from: date = in
 
 def weather_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather snapshot with the warehouses that had its postal code at the time."""
-    located = weather.with_warehouses(inputs.snapshots(spark, data_dir), read_table(spark, data_dir, "dim_warehouse"))
+    warehouses, responses = (read_table(spark, data_dir, name) for name in ("dim_warehouse", "weather_responses"))
+    located = weather.with_warehouses(inputs.snapshots(spark, data_dir), warehouses, key_source=responses)
     return located.select("location_id", "snapshot_timestamp", "warehouse_id", "warehouse_sk", *_WEATHER, "condition")
 
 
 def shipment_weather_at_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment with the last weather seen at its origin in the day before it left."""
-    dispatches = inputs.shipments(spark, data_dir).select("shipment_id", "shipped_at", "origin_warehouse")
-    warehouses = read_table(spark, data_dir, "dim_warehouse")
-    return weather.with_dispatch_weather(dispatches, warehouses, inputs.snapshots(spark, data_dir)).select(
+    return weather.with_dispatch_weather(_located(spark, data_dir), inputs.snapshots(spark, data_dir)).select(
         "shipment_id", "shipped_at", "postal_code", "snapshot_timestamp", "condition", *_WEATHER
     )
 
 
 def weather_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's late deliveries for shipments that left on rainy and on dry days."""
-    warehouses = read_table(spark, data_dir, "dim_warehouse")
-    return weather.delay_by_weather(inputs.shipments(spark, data_dir), warehouses, inputs.snapshots(spark, data_dir))
+    return weather.delay_by_weather(_located(spark, data_dir), inputs.snapshots(spark, data_dir))
+
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, warehouses = (read_table(spark, data_dir, name) for name in ("wms_shipments", "dim_warehouse"))
+    return weather.with_origin_postal_code(current_shipments(records), warehouses, key_source=records)

@@ -10,7 +10,7 @@ from quayline.operators.telemetry import WINDOW_STATISTICS
 from quayline.schemas import READING_KEY
 from quayline.sources.landing import stream_table
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming import alerts, devices, ingest, orders, windows
+from quayline.streaming import alerts, anomalies, devices, ingest, orders, windows
 from quayline.streaming.landed import LandedStreams
 from quayline.streaming.runner import read_log
 
@@ -71,7 +71,7 @@ def stream_silent_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live temperatures that were unusual against what their tracker had sent before."""
-    return _drain(spark, data_dir, LandedStreams.live_anomalies).read(devices.LIVE_ANOMALIES)
+    return _drain(spark, data_dir, LandedStreams.live_anomalies).read(anomalies.LIVE_ANOMALIES)
 
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

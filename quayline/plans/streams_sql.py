@@ -25,6 +25,9 @@ SELECT device_id, window_start, count(*) FILTER (NOT late) AS timely_readings, c
     count(*) FILTER (NOT late AND {BREACH}) AS breaches, avg(temperature_c) FILTER (NOT late) AS temperature_c_mean
 FROM judged GROUP BY ALL"""
 
+LATE_MESSAGES = f"""
+SELECT message_id FROM {FIRST_ARRIVALS} WHERE received_at > date_trunc('hour', reading_timestamp) + INTERVAL 75 MINUTES"""
+
 STREAM_COLD_CHAIN_ALERTS = f"SELECT message_id, {ALERT_COLUMNS} FROM {LIVE_READINGS} WHERE {BREACH}"
 
 STREAM_SHIPMENT_ALERTS = f"""
@@ -58,3 +61,16 @@ WINDOW w AS (PARTITION BY device_id ORDER BY message_id ROWS BETWEEN UNBOUNDED P
 QUALIFY history_count >= 5 AND min(temperature_c) OVER w < max(temperature_c) OVER w AND z_score >= 2.5 - 1e-9"""
 
 STREAM_KPI_REFRESH = f"SELECT warehouse_id, count(*) AS order_count, {FOUR_KPIS} FROM {ORDERS} GROUP BY warehouse_id"
+
+SILENT_DEVICE_ALERTS = f"""
+WITH readings AS {LIVE_READINGS},
+heartbeats AS (
+    SELECT device_id, shipment_id, time_bucket(INTERVAL 5 MINUTES, received_at) AS beat, max(received_at) AS last_heard_at
+    FROM readings GROUP BY ALL),
+silences AS (
+    SELECT *, beat + INTERVAL 35 MINUTES AS alert_at FROM heartbeats
+    QUALIFY (lead(beat) OVER (PARTITION BY device_id, shipment_id ORDER BY beat) < alert_at) IS NOT TRUE)
+SELECT device_id, shipment_id, order_id, carrier_id, last_heard_at, alert_at
+FROM silences JOIN {SHIPMENTS} USING (shipment_id)
+WHERE alert_at <= (SELECT max(received_at) FROM readings WHERE shipment_id IS NOT NULL) - INTERVAL 5 MINUTES
+    AND (actual_delivery IS NULL OR actual_delivery > alert_at::DATE)"""

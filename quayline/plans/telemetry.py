@@ -9,6 +9,7 @@ from quayline.functions.numbers import COLD_CHAIN, TemperatureRange, is_finite
 from quayline.functions.times import Duration
 from quayline.models import clipping, mahalanobis
 from quayline.operators import anomalies, cold_chain, shipments, telemetry
+from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD
 from quayline.plans import inputs
 from quayline.schemas import READING_KEY
 from quayline.sources.incremental import rows_before, rows_since
@@ -31,7 +32,7 @@ def telemetry_windows_dense(spark: SparkSession, data_dir: str, width: Duration
 def telemetry_with_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the order, carrier and lane of its shipment."""
     readings = inputs.readings(spark, data_dir).select("device_id", "shipment_id", "reading_timestamp", "temperature_c")
-    return shipments.with_shipment(readings, inputs.shipments(spark, data_dir))
+    return shipments.with_shipment(telemetry.timed_readings(readings), inputs.shipments(spark, data_dir))
 
 
 def cold_chain_alerts(spark: SparkSession, data_dir: str, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
@@ -62,6 +63,7 @@ def cold_chain_by_carrier(spark: SparkSession, data_dir: str, allowed: Temperatu
         read_table(spark, data_dir, "dim_product"),
         read_table(spark, data_dir, "sensor_readings"),
         allowed,
+        key_source=read_table(spark, data_dir, "order_records"),
     )
 
 
@@ -76,19 +78,19 @@ def alert_latency_sla(spark: SparkSession, data_dir: str, target: Duration = col
 
 
 def zscore_anomalies(
-    spark: SparkSession, data_dir: str, metric: str = "temperature_c", threshold: float = anomalies.Z_THRESHOLD
+    spark: SparkSession, data_dir: str, metric: str = "temperature_c", threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """The values that are far from the mean of all devices together."""
     return anomalies.zscore_anomalies(inputs.clean_readings(spark, data_dir), [metric], threshold)
 
 
-def zscore_anomalies_by_device(spark: SparkSession, data_dir: str, threshold: float = anomalies.Z_THRESHOLD) -> DataFrame:
+def zscore_anomalies_by_device(spark: SparkSession, data_dir: str, threshold: float = Z_THRESHOLD) -> DataFrame:
     """The temperature, humidity and shock values that are unusual for their own device."""
     readings = inputs.clean_readings(spark, data_dir)
-    return anomalies.zscore_anomalies(readings, CONDITION_MEASURES, threshold, ["device_id"], anomalies.SCORE_SLACK)
+    return anomalies.zscore_anomalies(readings, CONDITION_MEASURES, threshold - SCORE_SLACK, by=["device_id"])
 
 
-def zscore_iterative_clipping(spark: SparkSession, data_dir: str, threshold: float = anomalies.Z_THRESHOLD) -> DataFrame:
+def zscore_iterative_clipping(spark: SparkSession, data_dir: str, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Each device's normal temperature once its anomalies have been removed, repeatedly."""
     return clipping.clipped_baselines(inputs.readings(spark, data_dir), threshold=threshold)
 
@@ -101,7 +103,7 @@ def telemetry_multivariate_anomalies(
     for measure in CONDITION_MEASURES:
         readings = readings.where(is_finite(measure))
     training = rows_before(readings, "reading_timestamp", score_from)
-    norm = mahalanobis.fit_joint_norm(training, CONDITION_MEASURES, anomalies.MIN_VALUES)
+    norm = mahalanobis.fit_joint_norm(training, CONDITION_MEASURES, MIN_VALUES)
     return mahalanobis.joint_anomalies(rows_since(readings, "reading_timestamp", score_from), norm, threshold)
 
 

@@ -4,9 +4,12 @@ Text keeps its outer white space, quotes and line breaks; an empty field is a mi
 field may span lines, a file cannot be split between tasks, so the writers cap the rows per file.
 """
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline import schemas
+from quayline.execution import spread
 from quayline.functions.columns import named
 from quayline.functions.numbers import nan_to_null
 
@@ -15,9 +18,12 @@ ROWS_PER_FILE = 1_000_000
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is NUL, which the parser would then drop before a quote. U+FFFF is not a character.
+    "charToEscapeQuoteEscaping": "\uffff",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _TELEMETRY_COLUMNS = {
     ("timestamp" if name == "reading_timestamp" else name): data_type for name, data_type in schemas.READING.items()
 }
@@ -46,14 +52,15 @@ def write_telemetry_csv(readings: DataFrame, path: str) -> None:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_FORMAT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    spread(rows).write.options(**_FORMAT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def _read(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     """Read the declared ``columns`` by name. A missing column or a value of the wrong type is an error."""
-    header = spark.read.options(**_FORMAT).csv(path).columns
+    first_line = "".join(spark.read.text(path, lineSep="\n").first() or "")
+    header = next(csv.reader([first_line]))
     if missing := [name for name in columns if name not in header]:
         raise ValueError(f"the CSV files at {path} lack the columns {missing}")
-    schema = schemas.ddl({name: columns.get(name, "string") for name in header})
-    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path).select(*columns)
+    reader = spark.read.schema(schemas.ddl({name: columns.get(name, "string") for name in header}))
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    return reader.options(**_FORMAT, **_STRICT_READING, lineSep=line_end).csv(path).select(*columns)

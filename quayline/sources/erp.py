@@ -3,9 +3,9 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline import schemas
-from quayline.functions.columns import named
 from quayline.sources.incremental import rows_since
 
 # The ERP column behind each order column.
@@ -26,9 +26,8 @@ ERP_COLUMNS = {
 
 def to_orders(erp_rows: DataFrame) -> DataFrame:
     """ERP rows under the order schema. Quantities are cut to whole units; nothing shipped yet is 0."""
-    typed = {name: f"try_cast({source} AS {schemas.ORDER[name]})" for name, source in ERP_COLUMNS.items()}
-    typed["quantity_shipped"] = f"coalesce({typed['quantity_shipped']}, 0)"
-    return erp_rows.select(*named(**typed))
+    typed = [F.col(source).try_cast(schemas.ORDER[name]).alias(name) for name, source in ERP_COLUMNS.items()]
+    return erp_rows.select(*typed).fillna({"quantity_shipped": 0})
 
 
 def orders_created_since(erp_rows: DataFrame, since: date | datetime) -> DataFrame:

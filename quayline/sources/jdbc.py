@@ -35,20 +35,27 @@ class JdbcTable:
         """
 
         def load(split: Mapping[str, str]) -> DataFrame:
-            rows = spark.read.format("jdbc").options(**self.spark_options(), **split).load()
+            rows = spark.read.load(**self._spark_options(), **split)
             return rows_since(rows.toDF(*[name.lower() for name in rows.columns]), column, since)
 
         if self.split_by is None:
             return load({})
-        return load(self.split_options(*load({}).agg(F.min(self.split_by), F.max(self.split_by)).first()))
+        return load(self._split_options(*load({}).agg(F.min(self.split_by), F.max(self.split_by)).first()))
 
-    def append(self, rows: DataFrame) -> None:
-        """Insert ``rows`` in batches. A retried task inserts again, so the table should have a primary key."""
-        rows.write.format("jdbc").options(**self.spark_options()).mode("append").save()
+    def append(self, rows: DataFrame) -> int:
+        """Insert ``rows`` in batches and return their number.
 
-    def spark_options(self) -> dict[str, str]:
+        Each task is one transaction. One that is lost just after its commit is repeated, so the table should
+        have a primary key.
+        """
+        if count := rows.count():
+            rows.write.save(mode="append", **self._spark_options())
+        return count
+
+    def _spark_options(self) -> dict[str, str]:
         """The options for Spark's JDBC source and sink."""
         return {
+            "format": "jdbc",
             "url": self.url,
             "dbtable": self.table,
             "numPartitions": str(self.connections),
@@ -58,7 +65,7 @@ class JdbcTable:
             **self.options,
         }
 
-    def split_options(self, lowest: object, highest: object) -> dict[str, str]:
+    def _split_options(self, lowest: object, highest: object) -> dict[str, str]:
         """The options that split a read over a range of ``split_by``; none if there is no range."""
         if lowest == highest:
             return {}

@@ -5,25 +5,32 @@ The functions take any batch or streaming DataFrame with a ``topic`` and a binar
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import computed_once, named
-from quayline.functions.json_values import is_string_at, parse_object, text_at, to_number
+from quayline.execution import spread
+from quayline.functions import json_values
+from quayline.functions.columns import any_of, computed_once
+from quayline.functions.numbers import nan_to_null
 from quayline.functions.text import strip
 from quayline.functions.times import parse_iso_time
 from quayline.operators.validation import accepted
-from quayline.schemas import MEASURES
+from quayline.schemas import MEASURES, ddl
 
 TELEMETRY_TOPICS = "fleet/telemetry/+"
 
+_IDS = ("device_id", "shipment_id")
+_PAYLOAD_FIELDS = ddl(dict.fromkeys([*_IDS, "timestamp", *MEASURES], "string"))
+
 
 def subscribed(messages: DataFrame, topics: str = TELEMETRY_TOPICS) -> DataFrame:
     """The messages that match an MQTT topic filter: ``+`` is any one level, a final ``#`` all further ones."""
-    *levels, last = topics.split("/")
-    patterns = ["[^/]*" if level == "+" else re.escape(level) for level in (levels if last == "#" else [*levels, last])]
-    rest = "" if last != "#" else "(/.*)?" if levels else ".*"
-    return messages.where(F.rlike("topic", F.lit(rf"(?s)\A{'/'.join(patterns)}{rest}\z")))
+    levels, further_levels = topics.split("/"), ""
+    if levels[-1] == "#":
+        levels.pop()
+        further_levels = "(/.*)?" if levels else ".*"
+    pattern = "/".join("[^/]*" if level == "+" else re.escape(level) for level in levels)
+    return messages.where(F.col("topic").rlike(rf"(?s)\A{pattern}{further_levels}\z"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -33,33 +40,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``shipment_id`` and the measures, which may be quoted, are optional. The reason is the first problem
     found: ``encoding``, ``json``, ``device_id``, ``timestamp``, ``shipment_id`` or ``measure``.
     """
-    fields = ("device_id", "shipment_id", "timestamp", *MEASURES)
-    parsed = (
-        messages.withColumn("_text", F.expr("try_validate_utf8(string(payload))"))
-        .withColumn("_json", F.expr(parse_object("_text")))
-        .withColumns({f"_{name}": F.expr(text_at("_json", name)) for name in fields})
-        .select(
-            "*",
-            *named(
-                reading_timestamp=parse_iso_time("_timestamp"), **{name: to_number(f"_{name}") for name in MEASURES}
-            ),
-        )
+    texts = spread(messages).withColumn("_text", F.expr("try_validate_utf8(string(payload))"))
+    parsed = json_values.with_object(texts, "_text", _PAYLOAD_FIELDS, "_given").withColumns(
+        {
+            **{name: json_values.to_string(f"_given.{name}", "_text", name) for name in _IDS},
+            **{name: json_values.to_number(f"_given.{name}") for name in MEASURES},
+            "reading_timestamp": parse_iso_time("_given.timestamp"),
+        }
+    )
+    reason = (
+        F.when(F.isnull("_text"), "encoding")
+        .when(F.isnull("_given"), "json")
+        .when(F.isnull("device_id"), "device_id")
+        .when(F.isnull("reading_timestamp"), "timestamp")
+        .when(_is_mistyped("shipment_id"), "shipment_id")
+        .when(any_of(map(_is_mistyped, MEASURES)), "measure")
     )
-    bad_measure = " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in MEASURES)
-    reason = f"""
-        CASE WHEN _text IS NULL THEN 'encoding'
-             WHEN _json IS NULL THEN 'json'
-             WHEN NOT {is_string_at("_json", "device_id")} THEN 'device_id'
-             WHEN reading_timestamp IS NULL THEN 'timestamp'
-             WHEN _shipment_id IS NOT NULL AND NOT {is_string_at("_json", "shipment_id")} THEN 'shipment_id'
-             WHEN {bad_measure} THEN 'measure' END"""
     return parsed.select(
         *messages.columns,
         computed_once(
-            device_id=strip("_device_id"),
-            shipment_id=strip("_shipment_id"),
+            **{name: strip(name) for name in _IDS},
             reading_timestamp="reading_timestamp",
-            **{name: f"nanvl({name}, NULL)" for name in MEASURES},
+            **{name: nan_to_null(name) for name in MEASURES},
             reason=reason,
         ),
     )
@@ -68,3 +70,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def live_readings(messages: DataFrame, topics: str = TELEMETRY_TOPICS) -> DataFrame:
     """The readings in the subscribed messages that decode, each with its message's id and arrival time."""
     return accepted(decode_messages(subscribed(messages, topics))).drop("topic", "payload")
+
+
+def _is_mistyped(field: str) -> Column:
+    return F.expr(f"_given.{field} IS NOT NULL AND {field} IS NULL")

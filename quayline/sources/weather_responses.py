@@ -1,22 +1,28 @@
 """Landed responses of a weather service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayline.execution import spread
+from quayline.functions import json_values
 from quayline.functions.columns import computed_once, named
-from quayline.functions.json_values import is_string_at, parse_object, text_at, to_number
+from quayline.functions.numbers import nan_to_null
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, greatest
 from quayline.operators.validation import accepted
 
 KMH_PER_METRE_PER_SECOND = 3.6
 
-# Where a response body keeps each number: Celsius, percent, metres per second, millimetres in the last hour.
-NUMBER_PATHS = {"temp": "main.temp", "humidity": "main.humidity", "wind": "wind.speed", "rain": "rain['1h']"}
-CONDITION_PATH = "weather[0].main"
-
 RESPONSE_KEY = ("location_id", "fetched_at")
-SNAPSHOT_VALUES = ("temp_c", "humidity_pct", "wind_kmh", "condition", "precip_mm")
+REQUIRED_VALUES = ("temp_c", "humidity_pct", "wind_kmh", "condition")
+SNAPSHOT_VALUES = (*REQUIRED_VALUES, "precip_mm")
+
+# What is read of a response body: Celsius, percent, metres per second, the sky, and millimetres in the last hour.
+_BODY_FIELDS = """
+    main struct<temp string, humidity string>,
+    wind struct<speed string>,
+    weather array<struct<main string>>,
+    rain struct<`1h` string>"""
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -25,41 +31,28 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     The reason is the first problem found: ``http``, ``json``, or the name of a missing value.
     No rain is reported on dry days, so missing rain is 0.
     """
-    condition = f"IF({is_string_at('_json', CONDITION_PATH)}, {text_at('_json', CONDITION_PATH)}, NULL)"
-    parsed = (
-        responses.withColumn("_json", F.expr(parse_object("body")))
-        .withColumns({f"_{name}": F.expr(text_at("_json", path)) for name, path in NUMBER_PATHS.items()})
-        .withColumns({f"_{name}": F.expr(f"nanvl({to_number(f'_{name}')}, NULL)") for name in NUMBER_PATHS})
-        .withColumn("_condition", F.expr(condition))
-    )
-    reason = """
-        CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 299 THEN 'http'
-             WHEN _json IS NULL THEN 'json'
-             WHEN _temp IS NULL THEN 'temp_c'
-             WHEN _humidity IS NULL THEN 'humidity_pct'
-             WHEN _wind IS NULL THEN 'wind_kmh'
-             WHEN _condition IS NULL THEN 'condition' END"""
-    return parsed.select(
-        *responses.columns,
-        computed_once(
-            temp_c="_temp",
-            humidity_pct="_humidity",
-            wind_kmh=f"_wind * {KMH_PER_METRE_PER_SECOND}D",
-            condition="_condition",
-            precip_mm="coalesce(_rain, 0D)",
-            reason=reason,
-        ),
+    parsed = json_values.with_object(spread(responses), "body", _BODY_FIELDS, "_given").withColumns(
+        {
+            "temp_c": _number("main.temp"),
+            "humidity_pct": _number("main.humidity"),
+            "wind_kmh": _number("wind.speed") * KMH_PER_METRE_PER_SECOND,
+            "condition": _condition(),
+            "precip_mm": F.coalesce(_number("rain.`1h`"), F.lit(0.0)),
+        }
     )
-
-
-def without_copies(responses: DataFrame) -> DataFrame:
-    """One row per call. Decoding comes first, so that bodies stay out of this shuffle."""
-    return best_per_key(responses, RESPONSE_KEY, greatest("http_status"))
+    reason = F.when(F.expr("(http_status BETWEEN 200 AND 299) IS NOT TRUE"), "http").when(F.isnull("_given"), "json")
+    for name in REQUIRED_VALUES:
+        reason = reason.when(F.isnull(name), name)
+    return parsed.select(*responses.columns, computed_once(**{name: name for name in SNAPSHOT_VALUES}, reason=reason))
 
 
 def to_snapshots(usable: DataFrame) -> DataFrame:
-    """Decoded, usable responses as snapshots in metric units, one per location and time."""
-    return without_copies(usable).select("location_id", *named(snapshot_timestamp="fetched_at"), *SNAPSHOT_VALUES)
+    """Decoded, usable responses as snapshots in metric units, one per location and time.
+
+    Copies are removed after decoding, which keeps the bodies out of the shuffle.
+    """
+    calls = best_per_key(usable, RESPONSE_KEY, greatest(*SNAPSHOT_VALUES))
+    return calls.select("location_id", *named(snapshot_timestamp="fetched_at"), *SNAPSHOT_VALUES)
 
 
 def weather_snapshots(responses: DataFrame) -> DataFrame:
@@ -78,3 +71,13 @@ def current_weather(places: DataFrame, responses: DataFrame) -> DataFrame:
     )
     newest = best_per_key(fetched, ["_lat", "_lon"], greatest("snapshot_timestamp", "location_id"))
     return lookup_join(places.select("*", *spot), newest, ["_lat", "_lon"]).drop("_lat", "_lon")
+
+
+def _condition() -> Column:
+    """The sky in the first entry. One mistyped entry voids the parsed list, which is then read again."""
+    place = ("body", "weather[0].main")
+    return F.coalesce(json_values.to_string("get(_given.weather, 0).main", *place), json_values.string_at(*place))
+
+
+def _number(path: str) -> Column:
+    return nan_to_null(json_values.to_number(f"_given.{path}"))

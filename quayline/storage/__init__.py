@@ -1,5 +1,6 @@
-"""Where results are kept: Parquet tables on any file system that Spark can reach.
+"""Where results are kept: folders of Parquet on any file system that Spark can reach.
 
-Nothing here overwrites or deletes a file. A change writes new files and then publishes a small commit
-record, so a job that stops at any point leaves the previous table readable.
+Spark cannot merge into plain Parquet, and an overwrite that stops half-way loses the table. So a change is
+written to a new folder, and a small manifest then says which folders and files make up the table. Nothing
+here overwrites or deletes a file, and a job that stops at any point leaves the previous table readable.
 """

@@ -1,23 +1,20 @@
-"""A Parquet table that can be appended to and merged into safely."""
+"""A Parquet table whose changes appear completely or not at all."""
 
-import json
 import posixpath
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayline.functions.columns import named
-from quayline.operators.merge import LAST_SEEN, classify_batch, join_on_key
-from quayline.operators.precedence import Precedence, best_per_key
-from quayline.session import cached
-from quayline.storage.commits import CommitLog, Folder
+from quayline.functions.times import day_of, month_of
+from quayline.operators.merge import Keep, MergeRule
+from quayline.storage.files import Folder, NumberedRecords
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RUN_ID = re.compile(r"[\w.-]+", re.ASCII)
@@ -29,7 +26,7 @@ class Layout:
 
     Attributes:
         keys: The primary key, for tables that are merged into.
-        precedence: Which of two rows with the same key wins a merge.
+        rule: Which of two rows with the same key wins a merge.
         time: A date or time column by which rows are clustered, in one folder per month.
         daily: Use one folder per day instead, as suits tables that gain gigabytes a day.
         key_fixes_time: Rows with equal keys have equal times, so a merge reads only its batch's days.
@@ -37,7 +34,7 @@ class Layout:
     """
 
     keys: tuple[str, ...] = ()
-    precedence: Precedence | None = LAST_SEEN
+    rule: MergeRule = Keep.INCOMING
     time: str | None = None
     daily: bool = False
     key_fixes_time: bool = False
@@ -54,18 +51,23 @@ class BatchId(NamedTuple):
         return f"{self.stream}-{self.number}"
 
 
-class _State(NamedTuple):
-    version: int
-    schema: StructType | None
-    paths: list[str]
-    batches: dict[str, int]
+class Manifest(NamedTuple):
+    """One state of a table: its live ``paths`` and the last micro-batch that each stream has merged into it."""
+
+    number: int
+    schema: StructType
+    paths: Sequence[str]
+    batches: Mapping[str, int]
+
+    def paths_in(self, folders: set[str]) -> list[str]:
+        """The live paths that lie in a folder with one of these names."""
+        return [path for path in self.paths if not folders.isdisjoint(path.split("/"))]
 
 
 class StoredTable:
-    """Parquet files under ``data/``, of which the newest record under ``commits/`` names the live ones.
+    """Parquet files under ``data/``, of which the newest file under ``manifests/`` names the live ones.
 
-    A DataFrame read from the table keeps showing the version it was read from. A table has one writer
-    at a time.
+    A DataFrame read from the table keeps showing the state it was read in. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
@@ -73,185 +75,123 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.layout = layout or Layout()
         self._data = Folder(spark, f"{self.path}/data")
-        self._log = CommitLog(spark, f"{self.path}/commits")
+        self._manifests = NumberedRecords(spark, f"{self.path}/manifests")
 
     def create(self, schema: StructType | str) -> "StoredTable":
         """Create the table, empty, unless it exists. Otherwise the first write fixes the schema."""
-        state = self._state()
-        if state.schema is None:
+        if not self._manifests.latest()[0]:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(state._replace(schema=schema.toNullable()), [])
+            self.replace(Manifest(0, schema.toNullable(), [], {}), [], None)
         return self
 
+    def manifest(self, first_rows: DataFrame | None = None) -> Manifest:
+        """The present state. A missing table is taken as an empty one with the schema of ``first_rows``."""
+        number, record = self._manifests.latest()
+        if record:
+            return Manifest(number, StructType.fromJson(record["schema"]), record["paths"], record["batches"])
+        if first_rows is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return Manifest(0, first_rows.schema.toNullable(), [], {})
+
+    def live_paths(self) -> list[str]:
+        """The folders and files in use. A retention job may remove the others once no reader needs them."""
+        return [f"{self._data.path}/{path}" for path in self._manifests.latest()[1].get("paths", [])]
+
     def is_empty(self) -> bool:
         """Whether the table is missing or has no rows."""
-        return not self._state().paths
+        return not self.live_paths()
 
     def has_merged(self, batch_id: BatchId) -> bool:
-        """Whether a :meth:`merge` has been committed for this micro-batch."""
-        return self._state().batches.get(batch_id.stream, -1) >= batch_id.number
+        """Whether this micro-batch is in the table already."""
+        return self._manifests.latest()[1].get("batches", {}).get(batch_id.stream, -1) >= batch_id.number
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of some ``days``, for which other folders and row groups are skipped."""
-        return self._scan(self._state(), days).drop("_file")
+        return self.scan(self.manifest(), days).drop("_file")
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows that were appended under ``run_id``."""
-        state = self._state()
-        return self._scan(state._replace(paths=_within(state.paths, {f"_run={run_id}"}))).drop("_file")
+        base = self.manifest()
+        return self.scan(base._replace(paths=base.paths_in({_run_folder(run_id)}))).drop("_file")
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Add ``rows`` and return their number. Appending under a ``run_id`` again replaces that run's rows."""
-        if run_id is not None and not _RUN_ID.fullmatch(run_id):
-            raise ValueError(f"the run id {run_id!r} may only hold letters, digits, '_', '.' and '-'")
-        state = self._state(rows)
-        run_folder = f"_run={run_id}" if run_id else "rows"
-        added, count = self._write(state, rows, run_folder)
-        replaced = _within(state.paths, {run_folder}) if run_id else []
-        self._commit(state, self._without(state.paths, replaced) + added)
-        return count
+        base = self.manifest(rows)
+        return self.replace(base, base.paths_in({_run_folder(run_id)}) if run_id else [], rows, run_id=run_id)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> int:
+    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> int:
         """Make ``rows`` the whole content of ``days`` in a daily table and leave other days untouched."""
         if not self.layout.daily:
             raise ValueError(f"{self.path} is not stored by day")
-        state = self._state(rows)
-        added, count = self._write(state, rows)
-        replaced = _within(state.paths, {f"_date={day}" for day in days})
-        self._commit(state, self._without(state.paths, replaced) + added)
-        return count
-
-    def compare(self, batch: DataFrame) -> DataFrame:
-        """What merging ``batch`` would do; see :func:`~quayline.operators.merge.classify_batch`."""
-        return self._compare(self._state(batch), batch)
-
-    def merge(self, batch: DataFrame, deletes: DataFrame | None = None, batch_id: BatchId | None = None) -> int:
-        """Insert or update the rows of ``batch``, one per key, and return how many keys changed.
-
-        Only the files that hold a replaced row are rewritten, so inserts and replays rewrite none.
-
-        Args:
-            deletes: Other keys, to be removed in the same commit.
-            batch_id: Recorded in the commit, for updates that must not be applied twice.
-        """
-        state = self._state(batch)
-        batch = self._conform(state, batch)
-        if not state.paths:
-            added, count = self._write(state, batch)
-            self._commit(state, added, batch_id)
-            return count
-        batch = batch.withColumn("_delete", F.lit(False))
-        if deletes is not None:
-            batch = batch.unionByName(deletes.select(*self.layout.keys, *named(_delete="true")), True)
-        takes_effect = "IF(_delete, stored IS NOT NULL, merge_action <> 'ignored')"
-        with cached(batch):
-            changes = self._compare(state, batch).where(takes_effect).select(*batch.columns, "stored._file")
-            with cached(changes):
-                return self._apply(state, changes, batch_id)
-
-    def upsert(self, batch: DataFrame) -> int:
-        """:meth:`merge` a batch that may hold several rows per key."""
-        if not self.layout.precedence:
-            raise ValueError(f"{self.path} has no precedence by which to choose among rows with the same key")
-        return self.merge(best_per_key(batch, self.layout.keys, self.layout.precedence))
-
-    def correct(self, batch: DataFrame) -> int:
-        """:meth:`merge` a batch whose rows replace the stored ones regardless of precedence."""
-        return StoredTable(self.spark, self.path, replace(self.layout, precedence=LAST_SEEN)).merge(batch)
-
-    def compact(self) -> None:
-        """Rewrite the table, so that the small files of many batches become few, well clustered ones."""
-        state = self._state()
-        self._commit(state, self._write(state, self._scan(state).drop("_file"))[0])
-
-    def live_paths(self) -> list[str]:
-        """The folders and files in use. A retention job may remove the others once no reader needs them."""
-        return [f"{self._data.path}/{path}" for path in self._state().paths]
-
-    def _state(self, first_rows: DataFrame | None = None) -> _State:
-        version, record = self._log.latest()
-        if not record:
-            return _State(0, None if first_rows is None else first_rows.schema.toNullable(), [], {})
-        return _State(version, StructType.fromJson(record["schema"]), record["paths"], record["batches"])
-
-    def _commit(self, state: _State, paths: list[str], batch_id: BatchId | None = None) -> None:
-        batches = {**state.batches, batch_id.stream: batch_id.number} if batch_id else state.batches
-        record = {"schema": json.loads(state.schema.json()), "paths": paths, "batches": batches}
-        self._log.commit(state.version + 1, record)
-
-    def _scan(self, state: _State, days: Collection[date | None] | None = None) -> DataFrame:
-        """The rows of ``state``, each with the ``_file`` that holds it."""
-        if state.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        paths = state.paths if days is None else _within(state.paths, _period_folders(days))
+        base = self.manifest(rows)
+        return self.replace(base, base.paths_in(set(map(_day_folder, days))), rows)
+
+    def compact(self, months: Collection[date] | None = None) -> int:
+        """Rewrite the table, or the given ``months``, so that the small files of many batches become few."""
+        base = self.manifest()
+        paths = [path for path in base.paths if months is None or any(f"={day:%Y-%m}-" in path for day in months)]
+        return self.replace(base, paths, self.scan(base._replace(paths=paths)).drop("_file"))
+
+    def scan(self, base: Manifest, days: Collection[date | None] | None = None) -> DataFrame:
+        """The rows that a manifest names, each with the ``_file`` that holds it."""
+        paths = base.paths if days is None else base.paths_in({*map(_day_folder, days), *map(_month_folder, days)})
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in state.schema]
-            return self.spark.range(0).where("false").select(*nulls, *named(_file="string(NULL)"))
-        reader = self.spark.read.schema(StructType(list(state.schema)).add("_day", "date"))
+            nulls = [F.expr(f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`") for each in base.schema]
+            return self.spark.range(0).where("false").select(*nulls, F.expr("string(NULL) AS _file"))
+        reader = self.spark.read.schema(StructType(list(base.schema)).add("_day", "date"))
         rows = reader.parquet(*[f"{self._data.path}/{path}" for path in paths])
-        if days is not None:
-            listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
-            rows = rows.where(f"_day IN ({listed})" + (" OR _day IS NULL" if None in days else ""))
-        return rows.select(*state.schema.names, *named(_file="substring_index(_metadata.file_path, '/data/', -1)"))
-
-    def _compare(self, state: _State, batch: DataFrame) -> DataFrame:
-        days = None
-        if state.paths and self.layout.key_fixes_time:
-            days = distinct_days(batch, self.layout.time)
-        return classify_batch(batch, self._scan(state, days), self.layout.keys, self.layout.precedence)
-
-    def _apply(self, state: _State, changes: DataFrame, batch_id: BatchId | None) -> int:
-        """Write the changed rows together with what remains of the files that they change."""
-        changes_per_file = dict(changes.groupBy("_file").count().collect())
-        outdated = [file for file in changes_per_file if file]
-        rows = changes.where("NOT _delete").drop("_delete")
-        if outdated:
-            remaining = join_on_key(
-                self._scan(state._replace(paths=outdated)),
-                changes.where("_file IS NOT NULL").select(*self.layout.keys),
-                self.layout.keys,
-                "left_anti",
-            )
-            rows = rows.unionByName(remaining)
-        added = self._write(state, rows.drop("_file"))[0] if changes_per_file else []
-        if changes_per_file or batch_id:
-            self._commit(state, self._without(state.paths, outdated) + added, batch_id)
-        return sum(changes_per_file.values())
-
-    def _conform(self, state: _State, rows: DataFrame) -> DataFrame:
+        rows = rows if days is None else rows.where(_is_one_of(days))
+        return rows.select(*base.schema.names, F.expr("substring_index(_metadata.file_path, '/data/', -1) AS _file"))
+
+    def conform(self, base: Manifest, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's defaults, column order and types. Missing or unknown columns are an error."""
         given = set(rows.columns)
         defaults = {name: F.lit(value) for name, value in self.layout.defaults.items() if name not in given}
-        if mismatched := given.union(defaults).symmetric_difference(state.schema.names):
+        if mismatched := given.union(defaults).symmetric_difference(base.schema.names):
             raise ValueError(f"the batch and {self.path} differ in the columns {sorted(mismatched)}")
-        return rows.withColumns(defaults).to(state.schema)
-
-    def _write(self, state: _State, rows: DataFrame, name: str = "rows") -> tuple[list[str], int]:
-        """Write ``rows`` into a new folder, sorted by time and key, and return its paths and row count."""
-        folder = f"{uuid.uuid4().hex}/{name}"
-        rows = self._conform(state, rows)
-        time, keys = self.layout.time, self.layout.keys
-        periods, order = [], list(keys)
-        if time:
-            periods = ["_date" if self.layout.daily else "_month"]
-            period = "_day" if self.layout.daily else "trunc(_day, 'month')"
-            order = [*periods, time, *keys]
-            # Without a key, the input partition breaks ties, so that one crowded day spans several tasks.
-            rows = rows.select("*", *named(_day=f"date({time})", _tie="spark_partition_id()", **{periods[0]: period}))
-            rows = rows.repartitionByRange(time, *(keys or ["_tie"])).drop("_tie")
-        elif keys:
-            rows = rows.repartitionByRange(*keys)
-        written = Observation()
-        rows = rows.observe(written, *named(rows="count(*)"))
-        rows = rows.sortWithinPartitions(*order) if order else rows
-        rows.write.partitionBy(*periods).parquet(f"{self._data.path}/{folder}")
-        count = written.get["rows"]
-        if periods:
-            return [f"{folder}/{period}" for period in self._data.names(f"{folder}/*=*")], count
-        return [folder] if count else [], count
-
-    def _without(self, paths: Sequence[str], retired: Collection[str]) -> list[str]:
+        return (rows.withColumns(defaults) if defaults else rows).to(base.schema)
+
+    def replace(
+        self,
+        base: Manifest,
+        retired: Collection[str],
+        rows: DataFrame | None,
+        run_id: str | None = None,
+        batch_id: BatchId | None = None,
+    ) -> int:
+        """Write ``rows``, then publish them in place of the ``retired`` paths of ``base``. Returns their number."""
+        folder = posixpath.join(uuid.uuid4().hex, _run_folder(run_id) if run_id else "rows")
+        added, count = ([], 0) if rows is None else self._write(self.conform(base, rows), folder)
+        record = {
+            "schema": base.schema.jsonValue(),
+            "paths": self._without(base.paths, set(retired)) + added,
+            "batches": {**base.batches, batch_id.stream: batch_id.number} if batch_id else base.batches,
+        }
+        self._manifests.add(base.number + 1, record)
+        return count
+
+    def _write(self, rows: DataFrame, folder: str) -> tuple[list[str], int]:
+        """Write ``rows`` into a new folder, and return the paths that hold them and their number."""
+        time, keys, path = self.layout.time, self.layout.keys, f"{self._data.path}/{folder}"
+        written, row_count = Observation(), F.expr("count(*) AS rows")
+        if time is None:
+            (rows.hint("rebalance") if keys else rows).observe(written, row_count).write.parquet(path)
+            return [folder] if written.get["rows"] else [], written.get["rows"]
+        # Parquet cannot skip by a zone-less time, so the day is stored too. Ranges of time and key, or of
+        # time and input partition, let even a single crowded instant span several tasks.
+        period, start = ("_date", day_of(time)) if self.layout.daily else ("_month", month_of(time))
+        clustered = (
+            rows.withColumns({period: start, "_day": day_of(time), "_origin": F.spark_partition_id()})
+            .repartitionByRange(time, *(keys or ["_origin"]))
+            .drop("_origin")
+            .observe(written, row_count)
+            .sortWithinPartitions(period, time, *keys)
+        )
+        clustered.write.partitionBy(period).parquet(path)
+        return [f"{folder}/{name}" for name in self._data.names(f"{folder}/{period}=*")], written.get["rows"]
+
+    def _without(self, paths: Sequence[str], retired: set[str]) -> list[str]:
         """``paths`` less the ``retired`` ones. A folder that loses a file is listed file by file from then on."""
-        retired = set(retired)
         opened = {posixpath.dirname(path) for path in retired}
         remaining = []
         for path in paths:
@@ -262,16 +202,23 @@ class StoredTable:
 
 def distinct_days(rows: DataFrame, time: str) -> list[date | None]:
     """The days on which the ``time`` values of ``rows`` fall; the calendar bounds their number."""
-    return [row.day for row in rows.select(*named(day=f"date({time})")).distinct().collect()]
+    return [day for (day,) in rows.select(day_of(time)).distinct().collect()]
+
+
+def _is_one_of(days: Collection[date | None]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
+    return F.expr(f"_day IN ({listed}) OR (_day IS NULL AND {None in days})")
+
+
+def _run_folder(run_id: str) -> str:
+    if not _RUN_ID.fullmatch(run_id):
+        raise ValueError(f"the run id {run_id!r} may only hold letters, digits, '_', '.' and '-'")
+    return f"run-{run_id}"
 
 
-def _period_folders(days: Collection[date | None]) -> set[str]:
-    folders = set()
-    for day in days:
-        folders.add(f"_date={day or _NULL_PARTITION}")
-        folders.add(f"_month={day.replace(day=1) if day else _NULL_PARTITION}")
-    return folders
+def _day_folder(day: date | None) -> str:
+    return f"_date={day or _NULL_PARTITION}"
 
 
-def _within(paths: Sequence[str], folders: set[str]) -> list[str]:
-    return [path for path in paths if not folders.isdisjoint(path.split("/"))]
+def _month_folder(day: date | None) -> str:
+    return f"_month={day.replace(day=1) if day else _NULL_PARTITION}"

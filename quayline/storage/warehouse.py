@@ -6,10 +6,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline import schemas
-from quayline.operators.facts import Dimensions
+from quayline.operators.facts import WARMEST_READING, Dimensions
 from quayline.operators.precedence import greatest, least
 from quayline.session import scratch_path
-from quayline.storage.commits import Bookmark
+from quayline.storage.files import Bookmark
 from quayline.storage.table import Layout, StoredTable
 
 
@@ -28,6 +28,11 @@ class StarTable:
     layout: Layout
     lineage: schemas.Columns = field(default_factory=dict)
 
+    @property
+    def surrogate_keys(self) -> list[str]:
+        """The columns that hold surrogate keys."""
+        return [column for column in self.columns if column.endswith("_sk")]
+
     @property
     def stored_columns(self) -> schemas.Columns:
         """The columns in the files."""
@@ -64,7 +69,7 @@ STAR_SCHEMA = {
         schemas.FACT_TELEMETRY,
         Layout(
             ("reading_id",),
-            least("message_id") + greatest(*schemas.MEASURES, "shipment_id"),
+            least("message_id") + WARMEST_READING + greatest("is_cold_chain_breach"),
             time="reading_timestamp",
             key_fixes_time=True,
         ),

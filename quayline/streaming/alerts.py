@@ -4,27 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.functions.columns import named
+from quayline.execution import cached, materialize
+from quayline.functions.columns import named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
-from quayline.functions.times import Duration, duration_seconds, slot_number
+from quayline.functions.times import Duration, slot_number
 from quayline.operators import cold_chain
-from quayline.operators.merge import FIRST_SEEN
-from quayline.operators.series import with_episode
+from quayline.operators.series import total_columns, with_episode
 from quayline.schemas import READING_KEY
-from quayline.session import cached, materialize
-from quayline.storage.table import BatchId, Layout
+from quayline.storage.merge import merge, pending_merge
+from quayline.storage.table import BatchId, Layout, StoredTable
 from quayline.storage.warehouse import Warehouse
+from quayline.streaming.ingest import seen_once
 from quayline.streaming.runner import accumulate, append_to_log, for_each_batch
 
 ALERT_LOG = "cold_chain_alerts"
 SHIPMENT_ALERTS = "shipment_alerts"
 INCIDENTS = "breach_incidents"
 
+_SHIPMENT_TOTALS = {"breach_readings": F.sum, "first_breach_at": F.min, "last_breach_at": F.max}
+_INCIDENT_TOTALS = {
+    "started_at": F.min,
+    "ended_at": F.max,
+    "breach_times": F.sum,
+    "min_temperature_c": F.min,
+    "max_temperature_c": F.max,
+}
+
 
 def start_alerts(
     readings: DataFrame, warehouse: Warehouse, allowed: TemperatureRange = COLD_CHAIN, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an alert to the log for each reading outside the range. No state, no shuffle, no waiting."""
+    """Append an alert to the log for each reading outside the range, with no state and no waiting."""
     return append_to_log(cold_chain.alerts(readings, allowed), warehouse, ALERT_LOG, interval)
 
 
@@ -37,30 +47,24 @@ def start_shipment_alerts(
 ) -> StreamingQuery:
     """Keep ``shipment_alerts``: every shipment with a breach, with its ``contacts`` as of the stream's start."""
     breach_key = ("shipment_id", *READING_KEY)
-    seen = warehouse.table("shipment_breaches", _seen_once(breach_key))
+    seen = warehouse.table("shipment_breaches", seen_once(breach_key))
     listed = warehouse.table(SHIPMENT_ALERTS, Layout(("shipment_id",)))
     contacts = materialize(contacts)
-    combine = {"breach_readings": "sum", "first_breach_at": "min", "last_breach_at": "max"}
+    extent = named(
+        breach_readings="count(*)", first_breach_at="min(reading_timestamp)", last_breach_at="max(reading_timestamp)"
+    )
+
+    def with_contacts(totals: DataFrame) -> DataFrame:
+        return contacts.join(totals, "shipment_id", "right")
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(batch.distinct()) as breaches:
-            totals = (
-                seen.compare(breaches)
-                .where("merge_action = 'inserted'")
-                .groupBy("shipment_id")
-                .agg(
-                    *named(
-                        breach_readings="count(*)",
-                        first_breach_at="min(reading_timestamp)",
-                        last_breach_at="max(reading_timestamp)",
-                    )
-                )
-            )
-            accumulate(listed, contacts.join(totals, "shipment_id", "right"), combine, batch_id)
-            seen.merge(breaches)
+        with pending_merge(seen, batch.distinct()) as unseen:
+            additions = unseen.changes.groupBy("shipment_id").agg(*extent)
+            accumulate(listed, additions, _SHIPMENT_TOTALS, batch_id, with_contacts)
+            unseen.commit()
 
-    stream = readings.where(allowed.breached()).where("shipment_id IS NOT NULL").select(*breach_key)
-    return for_each_batch(stream, warehouse, SHIPMENT_ALERTS, handle, interval)
+    breaches = readings.where(allowed.breached() & present("shipment_id")).select(*breach_key)
+    return for_each_batch(breaches, warehouse, SHIPMENT_ALERTS, handle, interval)
 
 
 def start_incidents(
@@ -75,42 +79,41 @@ def start_incidents(
     A batch is reduced to short spans, which are chained with the stored incidents of their devices.
     A late reading can so extend an incident or unite two.
     """
-    seen = warehouse.table("device_breaches", _seen_once(READING_KEY))
+    seen = warehouse.table("device_breaches", seen_once())
     incidents = warehouse.table(INCIDENTS, Layout(("device_id", "started_at"), time="started_at", key_fixes_time=True))
-    extent = {
-        "started_at": "min(started_at)",
-        "ended_at": "max(ended_at)",
-        "breach_times": "sum(breach_times)",
-        "min_temperature_c": "min(min_temperature_c)",
-        "max_temperature_c": "max(max_temperature_c)",
-    }
-
-    def update_incidents(moments: DataFrame, batch_id: BatchId) -> None:
-        spans = (
-            seen.compare(moments)
-            .withColumns(dict.fromkeys(["started_at", "ended_at"], F.col("reading_timestamp")))
-            .withColumn("breach_times", F.expr("IF(merge_action = 'inserted', 1, 0)"))
-            .groupBy("device_id", *named(slot=slot_number("reading_timestamp", duration_seconds(max_gap))))
-            .agg(*named(**extent))
-            .drop("slot")
-        )
-        devices = moments.select("device_id").distinct()
-        stored = incidents.create(spans.schema).read().join(devices, "device_id", "left_semi")
-        chained = with_episode(spans.unionByName(stored), ["device_id"], max_gap)
-        united = chained.groupBy("device_id", "episode").agg(*named(**extent)).drop("episode")
-        absorbed = chained.where("started_at <> episode").select("device_id", "started_at").distinct()
-        incidents.merge(united, absorbed, batch_id)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        extremes = named(min_temperature_c="min(temperature_c)", max_temperature_c="max(temperature_c)")
-        with cached(batch.groupBy(*READING_KEY).agg(*extremes)) as moments:
+        with cached(batch), pending_merge(seen, batch.select(*READING_KEY).distinct()) as unseen:
             if not incidents.has_merged(batch_id):
-                update_incidents(moments, batch_id)
-            seen.merge(moments.select(*READING_KEY))
-
-    stream = readings.where(allowed.breached()).select(*READING_KEY, "temperature_c")
-    return for_each_batch(stream, warehouse, INCIDENTS, handle, interval)
+                _chain_into(incidents, _spans(batch, unseen.changes, max_gap), max_gap, batch_id)
+            unseen.commit()
+
+    breaches = readings.where(allowed.breached()).select(*READING_KEY, "temperature_c")
+    return for_each_batch(breaches, warehouse, INCIDENTS, handle, interval)
+
+
+def _spans(breaches: DataFrame, new_times: DataFrame, slot_width: Duration) -> DataFrame:
+    """One span per device and time slot. Every breach brings its temperature, but only a new time counts."""
+    counted = new_times.select(*READING_KEY, F.lit(1).alias("is_new"))
+    return (
+        breaches.unionByName(counted, allowMissingColumns=True)
+        .groupBy("device_id", slot_number("reading_timestamp", slot_width).alias("slot"))
+        .agg(
+            *named(
+                started_at="min(reading_timestamp)",
+                ended_at="max(reading_timestamp)",
+                breach_times="count(is_new)",
+                min_temperature_c="min(temperature_c)",
+                max_temperature_c="max(temperature_c)",
+            )
+        )
+        .drop("slot")
+    )
 
 
-def _seen_once(keys: tuple[str, ...]) -> Layout:
-    return Layout(keys, FIRST_SEEN, time="reading_timestamp", key_fixes_time=True)
+def _chain_into(incidents: StoredTable, spans: DataFrame, max_gap: Duration, batch_id: BatchId) -> None:
+    stored = incidents.create(spans.schema).read().join(spans.select("device_id").distinct(), "device_id", "left_semi")
+    chained = with_episode(spans.unionByName(stored), ["device_id"], max_gap)
+    united = chained.groupBy("device_id", "episode").agg(*total_columns(_INCIDENT_TOTALS)).drop("episode")
+    absorbed = chained.where("started_at <> episode").select("device_id", "started_at").distinct()
+    merge(incidents, united, absorbed, batch_id=batch_id)

@@ -1,4 +1,4 @@
-"""Watching individual trackers: their latest state, their silences and their unusual readings."""
+"""Watching individual trackers: their latest state and their silences."""
 
 from datetime import timedelta
 
@@ -6,36 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.functions.columns import named
-from quayline.functions.numbers import COLD_CHAIN, TemperatureRange, is_finite
+from quayline.execution import materialize
+from quayline.functions.columns import named, present
+from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import Duration, duration_seconds, from_instant
-from quayline.operators.anomalies import MIN_VALUES, Z_THRESHOLD, reaches
 from quayline.operators.cold_chain import MAX_GAP
-from quayline.operators.joins import lookup_join
-from quayline.operators.series import with_preceding_totals
-from quayline.session import cached, materialize
+from quayline.operators.telemetry import tumbling_window
+from quayline.storage.merge import merge
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming.runner import accumulate, append_to_log, for_each_batch
+from quayline.streaming.runner import append_to_log, for_each_batch
 from quayline.streaming.watermarks import with_event_time
 
 DEVICE_STATUS = "device_status"
 SILENCE_LOG = "silent_devices"
-LIVE_ANOMALIES = "live_anomalies"
 
 # Signs of life are noted at this resolution, and messages may land this much out of order.
 HEARTBEAT = timedelta(minutes=5)
 
-# The message ids of a batch are cut into this many ranges, which are scored in parallel.
-SCORING_BLOCKS = 4096
-
-# A device's history, as sums of distances from its first temperature; small sums keep the variance accurate.
-_HISTORY = {"seen": "sum", "distance": "sum", "squared_distance": "sum", "lowest": "min", "highest": "max"}
-_HISTORY_SCHEMA = (
-    "device_id string, pivot double, seen bigint, distance double, squared_distance double,"
-    " lowest double, highest double"
-)
-
 
 def start_device_status(
     readings: DataFrame, warehouse: Warehouse, allowed: TemperatureRange = COLD_CHAIN, interval: str | None = None
@@ -44,20 +32,17 @@ def start_device_status(
 
     The state is one row per device, so it lives in Spark's state store and needs no watermark.
     """
-    newest = (
-        "max_by(struct(reading_timestamp, shipment_id, temperature_c, latitude, longitude, battery_pct),"
-        " struct(reading_timestamp, ~message_id))"
-    )
+    reading = F.struct("reading_timestamp", "shipment_id", "temperature_c", "latitude", "longitude", "battery_pct")
+    newest_then_first_sent = F.struct("reading_timestamp", F.bitwise_not("message_id"))
     status = (
         readings.groupBy("device_id")
-        .agg(*named(newest=newest, last_received_at="max(received_at)"))
-        .select("device_id", "newest.*", *named(in_breach=allowed.breached("newest.temperature_c")), "last_received_at")
+        .agg(*named(newest=F.max_by(reading, newest_then_first_sent), last_received_at="max(received_at)"))
+        .select("device_id", "newest.*", allowed.breached("newest.temperature_c").alias("in_breach"), "last_received_at")
     )
     table = warehouse.table(DEVICE_STATUS, Layout(("device_id",)))
 
     def handle(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch):
-            table.merge(batch)
+        merge(table, batch)
 
     return for_each_batch(status, warehouse, DEVICE_STATUS, handle, interval, output_mode="update")
 
@@ -77,15 +62,16 @@ def start_silence_alerts(
     undelivered until the day of its delivery.
     """
     trip = ["device_id", "shipment_id"]
+    # A window's event time is its last microsecond, so a session ends one microsecond before its deadline.
+    deadline = from_instant("session_window.end + INTERVAL 1 MICROSECOND")
     silences = (
-        with_event_time(readings, "received_at", HEARTBEAT)
-        .where("shipment_id IS NOT NULL")
-        .groupBy(*trip, F.window("event_time", f"{duration_seconds(HEARTBEAT)} seconds"))
+        with_event_time(readings.where(present("shipment_id")), "received_at", HEARTBEAT)
+        .groupBy(*trip, tumbling_window("event_time", HEARTBEAT))
         .agg(*named(last_heard_at="max(received_at)"))
-        .select(*trip, "last_heard_at", *named(beat="window_time(window)"))
+        .select(*trip, "last_heard_at", F.window_time("window").alias("beat"))
         .groupBy(*trip, F.session_window("beat", f"{duration_seconds(max_silence)} seconds"))
         .agg(*named(last_heard_at="max(last_heard_at)"))
-        .select(*trip, "last_heard_at", *named(alert_at=f"{from_instant('session_window.end')} + INTERVAL 1 MICROSECOND"))
+        .select(*trip, "last_heard_at", deadline.alias("alert_at"))
     )
     parties = materialize(shipments.select("shipment_id", "order_id", "carrier_id", "actual_delivery"))
     alerts = (
@@ -94,66 +80,3 @@ def start_silence_alerts(
         .select(*trip, "order_id", "carrier_id", "last_heard_at", "alert_at")
     )
     return append_to_log(alerts, warehouse, SILENCE_LOG, interval)
-
-
-def start_live_anomalies(
-    readings: DataFrame, warehouse: Warehouse, threshold: float = Z_THRESHOLD, interval: str | None = None
-) -> StreamingQuery:
-    """Add to ``live_anomalies`` each temperature that is unusual against all that its device sent before.
-
-    Messages are taken to arrive in the order of their ids. A device's history is a handful of running
-    totals, and within a batch they are prefix sums, so even the busiest device is scored in parallel.
-    """
-    histories = warehouse.table("temperature_histories", Layout(("device_id",))).create(_HISTORY_SCHEMA)
-    anomalies = warehouse.table(LIVE_ANOMALIES)
-
-    def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        if histories.has_merged(batch_id):
-            return
-        with cached(batch):
-            first, last = batch.agg(F.min("message_id"), F.max("message_id")).first()
-            block_size = 1 if first is None else (last - first) // SCORING_BLOCKS + 1
-            steps = _history_steps(batch, histories.read())
-            anomalies.append(_score(steps, block_size).where(reaches("z_score", threshold)), str(batch_id))
-            totals = named(**{name: f"{how}({name})" for name, how in _HISTORY.items()})
-            accumulate(histories, steps.groupBy("device_id", "pivot").agg(*totals), _HISTORY, batch_id)
-
-    stream = readings.where(is_finite("temperature_c")).selectExpr(
-        "message_id", "device_id", "reading_timestamp", "temperature_c AS value"
-    )
-    return for_each_batch(stream, warehouse, LIVE_ANOMALIES, handle, interval)
-
-
-def _history_steps(batch: DataFrame, histories: DataFrame) -> DataFrame:
-    """Each value with its device's history from ``earlier`` batches and with what it adds to that history."""
-    devices = (
-        batch.groupBy("device_id")
-        .agg(*named(first_value="min_by(value, message_id)"))
-        .join(histories.selectExpr("device_id", "struct(*) AS earlier"), "device_id", "left")
-        .selectExpr("device_id", "earlier", "coalesce(earlier.pivot, first_value) AS pivot")
-    )
-    return lookup_join(batch, devices, ["device_id"]).select(
-        "*", *named(seen="1L", distance="value - pivot", squared_distance="distance * distance", lowest="value", highest="value")
-    )
-
-
-def _score(steps: DataFrame, block_size: int) -> DataFrame:
-    totals = {
-        f"total_{name}": f"coalesce(preceding_{name}, 0) + coalesce(earlier.{name}, 0)"
-        for name in ("seen", "distance", "squared_distance")
-    }
-    mean = "try_divide(total_distance, total_seen)"
-    deviation = f"sqrt(try_divide(total_squared_distance, total_seen) - {mean} * {mean})"
-    return (
-        with_preceding_totals(steps, ["device_id"], "message_id", f"message_id DIV {block_size}", _HISTORY)
-        .select("*", *named(**totals))
-        .where(f"total_seen >= {MIN_VALUES}")
-        .where("least(preceding_lowest, earlier.lowest) < greatest(preceding_highest, earlier.highest)")
-        .select(
-            "message_id",
-            "device_id",
-            "reading_timestamp",
-            "value",
-            *named(history_count="total_seen", z_score=f"try_divide(abs(distance - {mean}), {deviation})"),
-        )
-    )

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.execution import cached, run_together
 from quayline.jobs.dimension_loads import MasterData
 from quayline.operators.dimensions import build_history
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import greatest
 from quayline.operators.validation import accepted, rejected
-from quayline.session import cached, run_together
+from quayline.storage.merge import merge, upsert
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import for_each_batch
 
 
-def start_history(feed: DataFrame, warehouse: Warehouse, master: MasterData, interval: str | None = None) -> StreamingQuery:
+def start_history(
+    feed: DataFrame, warehouse: Warehouse, master: MasterData, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``<entity>_history`` with every version of every member, whatever order the changes come in.
 
     A late record can split a version or make a later one redundant. All records are therefore kept, and
@@ -28,13 +31,13 @@ def start_history(feed: DataFrame, warehouse: Warehouse, master: MasterData, int
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         run_together(
             warehouse.spark,
-            lambda: changes.upsert(accepted(batch)),
+            lambda: upsert(changes, accepted(batch)),
             lambda: quarantine.append(rejected(batch), str(batch_id)),
         )
         members = accepted(batch).select(master.key).distinct()
         records = lookup_join(changes.read(), members, [master.key], "left_semi")
         with cached(build_history(records, master.key, master.tracked)) as rebuilt:
             stored = lookup_join(history.create(rebuilt.schema).read(), members, [master.key], "left_semi")
-            history.merge(rebuilt, deletes=stored.join(rebuilt, version_key, "left_anti"))
+            merge(history, rebuilt, deletes=stored.join(rebuilt, version_key, "left_anti"))
 
     return for_each_batch(master.screened(feed), warehouse, name, handle, interval)

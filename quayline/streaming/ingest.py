@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.execution import cached, run_together
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.jobs.gates import record_gates
 from quayline.operators import quality
 from quayline.operators.facts import telemetry_facts
-from quayline.operators.merge import FIRST_SEEN
+from quayline.operators.merge import Keep
 from quayline.operators.precedence import best_per_key, least
 from quayline.operators.validation import accepted, rejected
 from quayline.schemas import READING_KEY
-from quayline.session import cached, run_together
 from quayline.sources.messages import TELEMETRY_TOPICS, decode_messages, subscribed
+from quayline.storage.merge import merge
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 from quayline.streaming.runner import append_to_log, for_each_batch
@@ -56,12 +57,12 @@ def start_ingest(
     """Turn messages into ``fact_telemetry``, storing each reading once and bad messages in quarantine."""
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        counts = _ingest(warehouse, source, decode_messages(subscribed(batch, topics)), str(batch_id), allowed)
+        counts = _ingest(warehouse, source, decode_messages(batch), str(batch_id), allowed)
         log.info("%s, batch %d: %s", source, batch_id.number, counts)
         if on_batch:
             on_batch(counts)
 
-    return for_each_batch(messages, warehouse, source, handle, interval)
+    return for_each_batch(subscribed(messages, topics), warehouse, source, handle, interval)
 
 
 def drain_messages(
@@ -74,7 +75,7 @@ def drain_messages(
     """Ingest the messages that have arrived since the last run, stop, and return this run's counts."""
     batches: list[IngestCounts] = []
     start_ingest(messages, warehouse, source, topics, allowed, on_batch=batches.append).awaitTermination()
-    counts = IngestCounts(*map(sum, zip(*batches)))
+    counts = IngestCounts(*map(sum, zip(*batches, strict=True)))
     log.info("%s drained: %s", source, counts)
     return counts
 
@@ -85,23 +86,33 @@ def quarantine_messages(warehouse: Warehouse, source: str, decoded: DataFrame, r
     return warehouse.table(source, zone="quarantine").append(bad, run_id)
 
 
+def seen_once(keys: tuple[str, ...] = READING_KEY) -> Layout:
+    """The layout of a table that remembers readings, each as it first came."""
+    return Layout(keys, Keep.STORED, time="reading_timestamp", key_fixes_time=True)
+
+
 def start_deduplication(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Add a reading to ``unique_readings`` when it is first seen, and never again however late it returns."""
-    table = warehouse.table(
-        UNIQUE_READINGS, Layout(READING_KEY, FIRST_SEEN, time="reading_timestamp", key_fixes_time=True)
-    )
+    table = warehouse.table(UNIQUE_READINGS, seen_once())
 
     def handle(batch: DataFrame, _: BatchId) -> None:
-        table.merge(best_per_key(batch, READING_KEY, least("message_id")))
+        merge(table, _first_deliveries(batch))
 
     return for_each_batch(readings, warehouse, UNIQUE_READINGS, handle, interval)
 
 
-def _ingest(warehouse: Warehouse, source: str, decoded: DataFrame, run_id: str, allowed: TemperatureRange) -> IngestCounts:
+def _first_deliveries(readings: DataFrame) -> DataFrame:
+    return best_per_key(readings, READING_KEY, least("message_id"))
+
+
+def _ingest(
+    warehouse: Warehouse, source: str, decoded: DataFrame, run_id: str, allowed: TemperatureRange
+) -> IngestCounts:
     with cached(decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as screened:
         readings = accepted(screened)
         reading_count = readings.count()
-        facts = telemetry_facts(best_per_key(readings, READING_KEY, least("message_id")), allowed)
+        facts = telemetry_facts(_first_deliveries(readings), allowed)
+        facts = facts.select(*STAR_SCHEMA["fact_telemetry"].stored_columns)
         gates = [
             quality.row_count_gate(source, screened, readings),
             quality.null_rate_gate(source, screened, quality.CRITICAL_READING_COLUMNS),
@@ -109,7 +120,7 @@ def _ingest(warehouse: Warehouse, source: str, decoded: DataFrame, run_id: str,
         rejected_count, written, _ = run_together(
             warehouse.spark,
             lambda: quarantine_messages(warehouse, source, screened, run_id),
-            lambda: warehouse.table("fact_telemetry").merge(facts.select(*STAR_SCHEMA["fact_telemetry"].stored_columns)),
+            lambda: merge(warehouse.table("fact_telemetry"), facts),
             lambda: record_gates(warehouse, source, run_id, gates),
         )
     return IngestCounts(reading_count, rejected_count, written)

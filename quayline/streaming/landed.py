@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.execution import spread
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.jobs.dimension_loads import SUPPLIERS
 from quayline.operators.precedence import current_orders, current_shipments
 from quayline.operators.shipments import shipment_contacts
 from quayline.sources.landing import read_table, stream_table
-from quayline.sources.messages import live_readings
+from quayline.sources.messages import TELEMETRY_TOPICS, live_readings
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming import alerts, devices, history, ingest, orders, windows
+from quayline.streaming import alerts, anomalies, devices, history, ingest, orders, windows
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,16 @@ class LandedStreams:
     interval: str | None = None
     files_per_batch: int | None = None
     allowed: TemperatureRange = COLD_CHAIN
+    topics: str = TELEMETRY_TOPICS
 
     def message_log(self) -> StreamingQuery:
         """Keep the subscribed messages as received."""
-        return ingest.start_message_log(self._stream("sensor_messages"), self.warehouse, interval=self.interval)
+        return ingest.start_message_log(self._stream("sensor_messages"), self.warehouse, self.topics, self.interval)
 
     def telemetry_facts(self) -> StreamingQuery:
         """Feed ``fact_telemetry``."""
         messages = self._stream("sensor_messages")
-        return ingest.start_ingest(messages, self.warehouse, allowed=self.allowed, interval=self.interval)
+        return ingest.start_ingest(messages, self.warehouse, ingest.MESSAGES, self.topics, self.allowed, self.interval)
 
     def unique_readings(self) -> StreamingQuery:
         """Drop redelivered readings."""
@@ -49,7 +51,8 @@ class LandedStreams:
 
     def closing_windows(self) -> StreamingQuery:
         """Keep hourly statistics that set late readings aside."""
-        return windows.start_closing_windows(self._readings(), self.warehouse, allowed=self.allowed, interval=self.interval)
+        readings = self._readings()
+        return windows.start_closing_windows(readings, self.warehouse, allowed=self.allowed, interval=self.interval)
 
     def reading_alerts(self) -> StreamingQuery:
         """Alert on every reading outside the range."""
@@ -75,7 +78,7 @@ class LandedStreams:
 
     def live_anomalies(self) -> StreamingQuery:
         """Score temperatures against their tracker's past."""
-        return devices.start_live_anomalies(self._readings(), self.warehouse, interval=self.interval)
+        return anomalies.start_live_anomalies(self._readings(), self.warehouse, interval=self.interval)
 
     def live_kpis(self) -> StreamingQuery:
         """Keep the KPIs per warehouse."""
@@ -89,7 +92,8 @@ class LandedStreams:
         return stream_table(self.warehouse.spark, self.data_dir, table, files_per_batch=self.files_per_batch)
 
     def _readings(self) -> DataFrame:
-        return live_readings(self._stream("sensor_messages"))
+        landed = read_table(self.warehouse.spark, self.data_dir, "sensor_messages")
+        return live_readings(spread(self._stream("sensor_messages"), sized_like=landed), self.topics)
 
     def _shipments(self) -> DataFrame:
         return current_shipments(read_table(self.warehouse.spark, self.data_dir, "wms_shipments"))

@@ -1,11 +1,12 @@
 """Warehouse KPIs kept current from a stream of order updates."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.operators import kpis
 from quayline.operators.precedence import current_orders, greatest
-from quayline.session import cached
+from quayline.storage.merge import pending_merge
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import accumulate, for_each_batch
@@ -18,19 +19,29 @@ def start_live_kpis(order_records: DataFrame, warehouse: Warehouse, interval: st
 
     A newer state withdraws what its order contributed before and adds its own contribution, so a batch
     aggregates only the orders that it changes. A warehouse that loses its last order leaves the table.
+    States are clustered by extraction time, so those of settled orders lie in files that no batch rewrites.
     """
-    states = warehouse.table("order_contributions", Layout(("order_id",), greatest("extracted_at")))
+    states = warehouse.table("order_contributions", Layout(("order_id",), greatest("extracted_at"), "extracted_at"))
     results = warehouse.table(LIVE_KPIS, Layout(("warehouse_id",)))
+    totals = dict.fromkeys(kpis.TOTALS, F.sum)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(kpis.contributions(current_orders(batch), ["order_id", "warehouse_id", "extracted_at"])) as newest:
-            changed = states.compare(newest).where("merge_action <> 'ignored'")
-            withdrawn = changed.where("merge_action = 'updated'").selectExpr(
-                "stored.warehouse_id", *[f"-stored.{total}" for total in kpis.TOTALS]
-            )
-            movements = changed.select("warehouse_id", *kpis.TOTALS).union(withdrawn)
-            totals = movements.groupBy("warehouse_id").agg(*kpis.summed_totals())
-            accumulate(results, totals, dict.fromkeys(kpis.TOTALS, "sum"), batch_id, kpis.kpi_columns(), "order_count > 0")
-            states.merge(newest)
-
-    return for_each_batch(order_records, warehouse, LIVE_KPIS, handle, interval)
+        newest = kpis.contributions(current_orders(batch), ["order_id", "warehouse_id", "extracted_at"])
+        with pending_merge(states, newest, stored_columns=["warehouse_id", *totals]) as pending:
+            accumulate(results, _net_changes(pending.changes), totals, batch_id, _with_kpis, F.col("order_count") == 0)
+            pending.commit()
+
+    needed = ["order_id", "warehouse_id", "extracted_at", "quantity_ordered", "quantity_shipped", *kpis.ORDER_DATES]
+    return for_each_batch(order_records.select(*needed), warehouse, LIVE_KPIS, handle, interval)
+
+
+def _net_changes(changes: DataFrame) -> DataFrame:
+    """Per warehouse, what the new states add less what the replaced ones had added."""
+    replaced = changes.where("merge_action = 'updated'")
+    withdrawn = replaced.select("stored_warehouse_id", *[F.negative(f"stored_{total}") for total in kpis.TOTALS])
+    movements = changes.select("warehouse_id", *kpis.TOTALS).union(withdrawn)
+    return movements.groupBy("warehouse_id").agg(*kpis.summed_totals())
+
+
+def _with_kpis(totals: DataFrame) -> DataFrame:
+    return totals.select("*", *kpis.kpi_columns())

@@ -1,22 +1,16 @@
 """Starting streams and applying each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayline.session import cached
+from quayline.execution import cached
+from quayline.operators.series import Totals, total_columns
+from quayline.storage.merge import merge, stored_rows_for
 from quayline.storage.table import BatchId, StoredTable
 from quayline.storage.warehouse import Warehouse
 
-# How a batch's value joins the stored one, which is null for a new key.
-_COMBINATIONS = {
-    "sum": "{0} + coalesce(stored.{0}, 0)",
-    "min": "least({0}, stored.{0})",
-    "max": "greatest({0}, stored.{0})",
-}
-
 
 def for_each_batch(
     stream: DataFrame,
@@ -47,32 +41,37 @@ def read_log(warehouse: Warehouse, name: str) -> DataFrame:
 
 def accumulate(
     table: StoredTable,
-    totals: DataFrame,
-    combine: Mapping[str, str],
+    additions: DataFrame,
+    totals: Totals,
     batch_id: BatchId,
-    derived: Sequence[Column] = (),
-    keep: str | None = None,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+    drop_where: Column | None = None,
 ) -> None:
-    """Fold a batch's ``totals``, one row per key, into ``table`` unless that batch is in there already.
+    """Fold a batch's ``additions``, one row per key, into the ``totals`` in ``table``, unless done already.
 
-    Totals computed against another table must be folded in before that table is updated: a repeated
-    batch then either finds the other table unchanged or is skipped here.
+    Additions that were worked out against another table must be folded in before that table is updated:
+    a repeated batch then either finds the other table unchanged or is skipped here.
 
     Args:
-        combine: ``sum``, ``min`` or ``max`` for each column that builds on its stored value.
-        derived: Further columns, computed from the combined ones.
-        keep: SQL that a combined row must meet to stay in the table.
+        complete: Adds the table's other columns to the combined totals.
+        drop_where: When a key leaves the table.
     """
+
+    def store(combined: DataFrame) -> None:
+        rows = complete(combined) if complete else combined
+        if drop_where is None:
+            merge(table, rows, batch_id=batch_id)
+        else:
+            merge(table, rows.where(~drop_where), rows.where(drop_where), batch_id=batch_id)
+
     if table.has_merged(batch_id):
         return
     if table.is_empty():
-        table.merge(totals.select("*", *derived).where(keep or "true"), batch_id=batch_id)
+        store(additions)
         return
-    combinations = {column: F.expr(_COMBINATIONS[how].format(column)) for column, how in combine.items()}
-    with cached(totals):
-        combined = table.compare(totals).withColumns(combinations).select(*totals.columns, *derived)
-        deletes = combined.where(f"NOT ({keep})") if keep else None
-        table.merge(combined.where(keep or "true"), deletes, batch_id)
+    with cached(additions):
+        stored = stored_rows_for(table, additions).select(*additions.columns)
+        store(additions.union(stored).groupBy(*table.layout.keys).agg(*total_columns(totals)))
 
 
 def _writer(stream: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> DataStreamWriter:

@@ -4,31 +4,28 @@ They trade completeness for cost: what arrives more than ``lateness`` behind may
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayline.functions.columns import named
 from quayline.functions.times import Duration, duration_seconds, from_instant, to_instant
-from quayline.operators.telemetry import WINDOW_STATISTICS, window_seconds
+from quayline.operators.telemetry import WINDOW_STATISTICS, tumbling_window
 from quayline.schemas import READING_KEY
 
 
 def with_event_time(stream: DataFrame, time: str, lateness: Duration) -> DataFrame:
-    """Add ``event_time``, a zoned copy of ``time`` that carries the watermark."""
-    timed = stream.withColumn("event_time", F.expr(to_instant(time)))
+    """Add ``event_time``, a zoned copy of ``time`` that carries the watermark. A stream has only one."""
+    timed = stream.withColumn("event_time", to_instant(time))
     return timed.withWatermark("event_time", f"{duration_seconds(lateness)} seconds")
 
 
-def drop_redeliveries(readings: DataFrame, lateness: Duration) -> DataFrame:
-    """Pass each reading on once, remembering it for ``lateness`` after it was received."""
-    remembered = with_event_time(readings, "received_at", lateness)
-    return remembered.dropDuplicatesWithinWatermark(list(READING_KEY)).drop("event_time")
+def drop_redeliveries(readings: DataFrame) -> DataFrame:
+    """Pass on each of the ``readings``, which have an event time, once. Each is remembered for the lateness."""
+    return readings.dropDuplicatesWithinWatermark(list(READING_KEY))
 
 
-def window_statistics(readings: DataFrame, width: Duration, lateness: Duration) -> DataFrame:
-    """Statistics per device and window. In append mode a window comes out once, ``lateness`` after its end."""
+def window_statistics(readings: DataFrame, width: Duration) -> DataFrame:
+    """Statistics per device and window of event time. In append mode a window comes out once, when it closes."""
     return (
-        with_event_time(readings, "reading_timestamp", lateness)
-        .groupBy("device_id", F.window("event_time", f"{window_seconds(width)} seconds"))
+        readings.groupBy("device_id", tumbling_window("event_time", width))
         .agg(*named(readings="count(*)", **WINDOW_STATISTICS))
-        .select("device_id", *named(window_start=from_instant("window.start")), "readings", *WINDOW_STATISTICS)
+        .select("device_id", from_instant("window.start").alias("window_start"), "readings", *WINDOW_STATISTICS)
     )

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.execution import cached, run_together
 from quayline.functions import times
 from quayline.functions.columns import named
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.operators.cold_chain import FIRST_RECEIVED
 from quayline.operators.precedence import best_per_key
-from quayline.operators.telemetry import WINDOW_STATISTICS, window_start
+from quayline.operators.series import total_columns
+from quayline.operators.telemetry import window_start
 from quayline.schemas import READING_KEY
-from quayline.session import cached, run_together
+from quayline.storage.merge import merge
 from quayline.storage.table import BatchId, Layout, distinct_days
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import accumulate, for_each_batch
@@ -27,7 +29,30 @@ WINDOW_KEY = ("device_id", "window_start")
 
 _BY_WINDOW = Layout(WINDOW_KEY, time="window_start", key_fixes_time=True)
 _BY_FIRST_ARRIVAL = Layout(READING_KEY, FIRST_RECEIVED, time="reading_timestamp", key_fixes_time=True)
-_AVERAGED = ("temperature_c", "humidity_pct")
+
+# A live window's columns: what one reading brings, and how that combines with the other readings.
+_RUNNING = {
+    "readings": ("1L", F.sum),
+    "temperature_c_sum": ("temperature_c", F.sum),
+    "temperature_c_count": ("int(temperature_c IS NOT NULL)", F.sum),
+    "temperature_c_min": ("temperature_c", F.min),
+    "temperature_c_max": ("temperature_c", F.max),
+    "humidity_pct_sum": ("humidity_pct", F.sum),
+    "humidity_pct_count": ("int(humidity_pct IS NOT NULL)", F.sum),
+    "humidity_pct_min": ("humidity_pct", F.min),
+    "humidity_pct_max": ("humidity_pct", F.max),
+    "shock_g_max": ("shock_g", F.max),
+}
+_MEANS = {
+    "temperature_c_mean": "try_divide(temperature_c_sum, temperature_c_count)",
+    "humidity_pct_mean": "try_divide(humidity_pct_sum, humidity_pct_count)",
+}
+_CLOSING_STATISTICS = {
+    "timely_readings": "count_if(NOT is_late)",
+    "late_readings": "count_if(is_late)",
+    "breaches": "count_if(is_breach AND NOT is_late)",
+    "temperature_c_mean": "avg(temperature_c) FILTER (WHERE NOT is_late)",
+}
 
 
 def start_live_windows(
@@ -37,21 +62,16 @@ def start_live_windows(
 
     The table holds sums and counts beside the means, so a batch is added without rereading any reading.
     """
-    extremes = {name: aggregate for name, aggregate in WINDOW_STATISTICS.items() if not name.endswith("_mean")}
-    sums = {
-        "readings": "count(*)",
-        **{f"{measure}_sum": f"coalesce(sum({measure}), 0)" for measure in _AVERAGED},
-        **{f"{measure}_count": f"count({measure})" for measure in _AVERAGED},
-    }
-    combine = {**dict.fromkeys(sums, "sum"), **{name: name.rpartition("_")[2] for name in extremes}}
-    means = named(**{f"{measure}_mean": f"try_divide({measure}_sum, {measure}_count)" for measure in _AVERAGED})
     table = warehouse.table(LIVE_WINDOWS, _BY_WINDOW)
+    shares = {name: share for name, (share, _) in _RUNNING.items()}
+    totals = {name: total for name, (_, total) in _RUNNING.items()}
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        totals = batch.groupBy("device_id", *named(window_start=window_start(width))).agg(*named(**sums, **extremes))
-        accumulate(table, totals, combine, batch_id, means)
+        additions = batch.groupBy(*WINDOW_KEY).agg(*total_columns(totals))
+        accumulate(table, additions, totals, batch_id, lambda combined: combined.select("*", *named(**_MEANS)))
 
-    return for_each_batch(readings, warehouse, LIVE_WINDOWS, handle, interval)
+    placed = readings.select("device_id", *named(window_start=window_start(width), **shares))
+    return for_each_batch(placed, warehouse, LIVE_WINDOWS, handle, interval)
 
 
 def start_closing_windows(
@@ -69,30 +89,22 @@ def start_closing_windows(
     """
     arrivals, late = (warehouse.table(name, _BY_FIRST_ARRIVAL) for name in (FIRST_ARRIVALS, LATE_READINGS))
     windows = warehouse.table(CLOSING_WINDOWS, _BY_WINDOW)
-    judged = readings.select(
-        *READING_KEY,
-        "message_id",
-        "received_at",
-        "shipment_id",
-        "temperature_c",
-        *named(window_start=window_start(width), is_breach=allowed.breached()),
-    ).withColumn("is_late", F.expr(f"received_at > window_start + {times.interval(width)} + {times.interval(grace)}"))
-    statistics = named(
-        timely_readings="count_if(NOT is_late)",
-        late_readings="count_if(is_late)",
-        breaches="count_if(is_breach AND NOT is_late)",
-        temperature_c_mean="avg(temperature_c) FILTER (WHERE NOT is_late)",
-    )
 
     def handle(batch: DataFrame, _: BatchId) -> None:
         with cached(best_per_key(batch, READING_KEY, FIRST_RECEIVED)) as arrived:
             days = distinct_days(arrived, "reading_timestamp")
-            arrivals.merge(arrived)
+            merge(arrivals, arrived)
             touched = arrivals.read(days).join(arrived.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi")
             run_together(
                 warehouse.spark,
-                lambda: windows.merge(touched.groupBy(*WINDOW_KEY).agg(*statistics)),
-                lambda: late.merge(touched.where("is_late"), deletes=arrived.where("NOT is_late")),
+                lambda: merge(windows, touched.groupBy(*WINDOW_KEY).agg(*named(**_CLOSING_STATISTICS))),
+                lambda: merge(late, touched.where("is_late"), deletes=arrived.where("NOT is_late")),
             )
 
+    cutoff = F.col("window_start") + times.interval(width) + times.interval(grace)
+    judged = (
+        readings.select(*READING_KEY, "message_id", "received_at", "shipment_id", "temperature_c")
+        .withColumn("window_start", window_start(width))
+        .withColumns({"is_breach": allowed.breached(), "is_late": F.col("received_at") > cutoff})
+    )
     return for_each_batch(judged, warehouse, CLOSING_WINDOWS, handle, interval)
