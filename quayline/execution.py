@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayline.session import broadcast_threshold, scratch_path
+from quayline.session import broadcast_threshold, file_system, hadoop_path, scratch_path
 
 # An input below this size has so few Parquet row groups that its scan leaves most cores idle.
 SMALL_INPUT_BYTES = 32 * 2**20
@@ -30,6 +30,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that Spark would give them to a handful of tasks."""
+    return estimated_bytes(rows) < SMALL_INPUT_BYTES
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small input among the cores before costly work on each row. A large one is left as it is.
 
@@ -48,7 +53,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, outlives any executor, and tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, at whose end the folder made for it is removed."""
+    spark = rows.sparkSession
+    own_folder = scratch_path(spark, "staged")
+    try:
+        yield _write_and_read(rows, own_folder)
+    finally:
+        file_system(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline import schemas
-from quayline.execution import cached, run_together
+from quayline.execution import run_together, staged
 from quayline.operators import dimensions
 from quayline.operators.kpis import ORDER_DATES
 from quayline.operators.validation import SUPPLIER_RULES, RecordRules, accepted, rejected, screen
@@ -94,7 +94,7 @@ def load_type2(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of:
     """Expire changed versions and open new ones at ``as_of``, in one commit. Returns the record counts."""
     table = warehouse.table(master.table)
     stored = table.read()
-    with cached(dimensions.diff(master.incoming(feed), stored, master.key, master.tracked, as_of)) as records:
+    with staged(dimensions.diff(master.incoming(feed), stored, master.key, master.tracked, as_of)) as records:
         counts, *_ = run_together(
             warehouse.spark,
             lambda: report_changes(master, records),

@@ -23,7 +23,7 @@ from quayline.operators.precedence import best_per_key
 from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, screen
 from quayline.sources import erp
 from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots
-from quayline.storage.merge import merge
+from quayline.storage.merge import pending_merge
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
@@ -127,10 +127,8 @@ def _load(
             gates.append(quality.key_resolution_gate(rows, star.surrogate_keys))
         return record_gates(warehouse, source, run_id, gates)
 
-    with cached(build_facts(curated).select(*star.stored_columns)) as rows:
-        rows_written, failed_gates = run_together(
-            warehouse.spark, lambda: merge(warehouse.table(target), rows), lambda: check(rows)
-        )
+    with pending_merge(warehouse.table(target), build_facts(curated).select(*star.stored_columns)) as pending:
+        rows_written, failed_gates = run_together(warehouse.spark, pending.commit, lambda: check(pending.batch))
     finish(warehouse, extract)
     report = LoadReport(source, run_id, extract.rows_extracted, rows_rejected, rows_written, failed_gates)
     log.info("%s: %s", target, report)

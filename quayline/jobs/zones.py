@@ -93,7 +93,7 @@ def land_by_day(warehouse: Warehouse, source: str, rows: DataFrame, time: str, r
     """
     dated = rows.withColumn("load_date", day_of(time))
     days = distinct_days(dated, "load_date")
-    screened = screen(dated, rules)
+    screened = screen(spread(dated), rules)
     contents = {"raw": dated, "curated": accepted(screened), "quarantine": rejected(screened)}
     writes = [
         partial(warehouse.table(source, BY_LOAD_DATE, zone).replace_days, content, days)

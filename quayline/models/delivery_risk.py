@@ -1,4 +1,8 @@
-"""The chance that a shipment arrives late, judged at dispatch."""
+"""The chance that a shipment arrives late, judged at dispatch.
+
+What is known at dispatch is hashed into a fixed number of buckets for a logistic regression. The model
+therefore does not grow with the network, needs no join to apply, and accepts null and unseen values.
+"""
 
 from datetime import date
 
@@ -8,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.execution import materialize
 from quayline.functions.columns import named, present
 from quayline.session import scratch_path
 from quayline.sources.incremental import rows_before, rows_since
@@ -16,45 +21,49 @@ from quayline.sources.incremental import rows_before, rows_since
 DISPATCH_FEATURES = {
     "carrier": "carrier_id",
     "origin": "origin_warehouse",
-    "lane": "concat(origin_warehouse, '>', destination_zip)",
     "weekday": "string(weekday(date(shipped_at)))",
     "promised_days": "string(datediff(expected_delivery, date(shipped_at)))",
     "weight_class": "string(floor(log2(1 + abs(weight_kg))))",
 }
 
-HASH_BUCKETS = 2**16
+HASH_BUCKETS = 2**15
 
 # Ridge penalty, in shipments: a category needs a few dozen of them before its own record weighs much.
 SHRINKAGE = 10.0
 
-MAX_ITERATIONS = 25
+# Fitting stops when an iteration improves the loss by less than this share.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 20
 
 
 def late_delivery_risk(shipments: DataFrame, score_from: date) -> DataFrame:
     """Score the shipments that left from ``score_from`` on, learning from those delivered before it.
 
-    Categories are hashed into a fixed number of buckets for a logistic regression. The model therefore
-    does not grow with the network, needs no join to apply, and accepts null and unseen values.
+    If the past holds only late or only punctual deliveries, every shipment gets the same smoothed share.
     """
-    known = shipments.where(present("shipped_at", "expected_delivery")).select(
-        "shipment_id",
-        "shipped_at",
-        "actual_delivery",
-        *named(is_late="actual_delivery > expected_delivery", **DISPATCH_FEATURES),
-    )
-    hashed = FeatureHasher(inputCols=list(DISPATCH_FEATURES), outputCol="features", numFeatures=HASH_BUCKETS).transform(known)
-    past = rows_before(rows_before(hashed, "shipped_at", score_from), "actual_delivery", score_from)
-    training = past.selectExpr("features", "double(is_late) AS label")
-    scoring = rows_since(hashed, "shipped_at", score_from)
-    total, late = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    outcome_and_features = named(is_late="actual_delivery > expected_delivery", **DISPATCH_FEATURES)
+    promised = shipments.where(present("shipped_at", "expected_delivery"))
+    known = materialize(promised.select("shipment_id", "shipped_at", "actual_delivery", *outcome_and_features))
+    past = rows_before(rows_before(known, "shipped_at", score_from), "actual_delivery", score_from)
+    recent = rows_since(known, "shipped_at", score_from)
+    total, late = past.agg(F.count("*"), F.count_if("is_late")).first()
     if 0 < late < total:
-        regression = LogisticRegression(regParam=SHRINKAGE / total, standardization=False, maxIter=MAX_ITERATIONS)
-        scoring, probability = _saved(regression.fit(training), scratch_path(shipments.sparkSession, "model")).transform(scoring), vector_to_array(F.col("probability"))[1]
+        recent, probability = _fit(past, total).transform(_hashed(recent)), vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((late + 1) / (total + 2))
-    return scoring.select("shipment_id", "is_late", probability.alias("late_probability"))
+    return recent.select("shipment_id", "is_late", probability.alias("late_probability"))
+
 
+def _hashed(shipments: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(DISPATCH_FEATURES), outputCol="features", numFeatures=HASH_BUCKETS)
+    return hasher.transform(shipments)
 
-def _saved(model, path):
-    model.save(path)
+
+def _fit(past: DataFrame, count: int) -> LogisticRegressionModel:
+    """The model as saved. A fresh one holds on to its session, which Spark cannot always send to executors."""
+    regression = LogisticRegression(
+        regParam=SHRINKAGE / count, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS
+    )
+    path = scratch_path(past.sparkSession, "risk-model")
+    regression.fit(_hashed(past).select("features", *named(label="double(is_late)"))).save(path)
     return LogisticRegressionModel.load(path)

@@ -6,15 +6,16 @@ most one row per calendar day. No lag or rolling value looks at its own row or a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayline.functions.columns import any_of, named, present, stacked
 from quayline.functions.holidays import is_us_holiday
 from quayline.functions.numbers import percentage
 from quayline.functions.times import day_of, month_of
 from quayline.operators.joins import lookup_join
-from quayline.operators.series import repeat_daily
+from quayline.operators.series import earlier_rows, repeat_daily
 from quayline.session import shuffle_partitions
 
 LAGS = (1, 7, 14, 30)
@@ -26,10 +27,12 @@ LAG_COLUMNS = tuple(f"qty_lag_{rows}" for rows in LAGS)
 ROLLING_COLUMNS = tuple(f"qty_rolling_{name}_{width}" for width in ROLLING_WIDTHS for name in ("mean", "std"))
 
 # The features that can stand in for a forecast, by the name of that baseline.
-BASELINES = {"lag_1": "qty_lag_1", "lag_7": "qty_lag_7", "mean_7": "qty_rolling_mean_7", "mean_30": "qty_rolling_mean_30"}
-
-# The same quantities in another order give a deviation that differs by less than this share of their size.
-ROUNDING_ERROR = 1e-13
+BASELINES = {
+    "lag_1": "qty_lag_1",
+    "lag_7": "qty_lag_7",
+    "mean_7": "qty_rolling_mean_7",
+    "mean_30": "qty_rolling_mean_30",
+}
 
 
 def daily_demand(orders: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
@@ -62,16 +65,22 @@ def with_history_features(
 ) -> DataFrame:
     """Add the quantity some rows earlier, and the mean and sample deviation of the preceding rows.
 
-    A rolling value is null unless its frame is full. All features share one shuffle and one sort.
+    A rolling value is null unless its frame is full. All features share one shuffle and one sort. A frame's
+    totals are differences of running totals, so a wide frame costs no more than a narrow one. Whole
+    quantities are totalled as decimals, which makes equal frames give equal values to the last bit.
     """
-    series = Window.partitionBy(*by).orderBy("demand_date")
+    series, earlier = Window.partitionBy(*by).orderBy("demand_date"), earlier_rows(by, "demand_date")
+    is_whole = isinstance(demand.schema["quantity"].dataType, IntegralType)
+    quantity = F.col("quantity").cast("decimal(19,0)" if is_whole else "double")
+    totals = {"_count": F.count("quantity"), "_sum": F.sum(quantity), "_squares": F.sum(quantity * quantity)}
     features = {f"qty_lag_{rows}": F.lag("quantity", rows).over(series) for rows in lags}
     for width in widths:
-        frame = series.rowsBetween(-width, -1)
-        is_full = F.count("quantity").over(frame) == width
-        features[f"qty_rolling_mean_{width}"] = F.when(is_full, F.avg("quantity").over(frame))
-        features[f"qty_rolling_std_{width}"] = F.when(is_full, F.stddev_samp("quantity").over(frame))
-    return demand.withColumns(features)
+        count, total, squares = (F.col(name) - F.lag(name, width).over(series) for name in totals)
+        variance = F.try_divide((squares * width - total * total).cast("double"), F.lit(width * (width - 1)))
+        features[f"qty_rolling_mean_{width}"] = F.when(count == width, total.cast("double") / width)
+        features[f"qty_rolling_std_{width}"] = F.when(count == width, F.sqrt(F.abs(variance)))
+    running = demand.withColumns({name: F.zeroifnull(total.over(earlier)) for name, total in totals.items()})
+    return running.withColumns(features).drop(*totals)
 
 
 def with_calendar_features(demand: DataFrame) -> DataFrame:
@@ -116,12 +125,11 @@ def changed_products(demand: DataFrame, stored: DataFrame) -> DataFrame:
 
 def feature_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The feature rows that are ``inserted``, ``updated`` or ``deleted``, with their fresh values."""
-    exact = ["quantity", *LAG_COLUMNS, *[f"qty_rolling_mean_{width}" for width in ROLLING_WIDTHS]]
-    differences = [f"{column} IS DISTINCT FROM stored.{column}" for column in exact]
+    values = ["quantity", *LAG_COLUMNS, *ROLLING_COLUMNS]
     change_type = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.isnull("quantity"), "deleted")
-        .when(any_of([*differences, *map(_deviation_differs, ROLLING_WIDTHS)]), "updated")
+        .when(any_of(f"{value} IS DISTINCT FROM stored.{value}" for value in values), "updated")
     )
     return (
         fresh.join(stored.select(*DEMAND_KEY, *named(stored="struct(*)")), list(DEMAND_KEY), "full")
@@ -130,11 +138,6 @@ def feature_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _deviation_differs(width: int) -> Column:
-    deviation, mean = f"qty_rolling_std_{width}", f"qty_rolling_mean_{width}"
-    return F.abs(F.col(deviation) - F.col("stored")[deviation]) > (F.abs(mean) + F.col(deviation)) * ROUNDING_ERROR
-
-
 def baseline_backtest(features: DataFrame) -> DataFrame:
     """Monthly errors of four naive forecasts, on the days for which all four exist."""
     actual = F.col("quantity").cast("double")

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 class Rank(NamedTuple):
@@ -33,8 +34,10 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -
     Spark applies the rank filter on the map side too, so each task sends at most one row per key
     into the shuffle, however often the key is repeated.
     """
+    # Sorting compares the leading bytes of the first key, and those of text ids are mostly the same.
+    text_last = sorted(keys, key=lambda key: isinstance(rows.schema[key].dataType, StringType))
     order = [F.desc(rank.column) if rank.greatest_wins else F.asc(rank.column) for rank in precedence]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*text_last).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.execution import materialize
 from quayline.models import delivery_risk, transit_effects
 from quayline.operators import shipments, weather
 from quayline.operators.precedence import current_shipments
@@ -38,8 +37,7 @@ def carrier_adjusted_transit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, score_from: date = inputs.LAST_TWO_MONTHS) -> DataFrame:
     """The chance of lateness for each recent shipment, learned from earlier deliveries."""
-    needed = ["shipment_id", "carrier_id", *shipments.LANE, "weight_kg", "shipped_at", "expected_delivery", "actual_delivery"]
-    return delivery_risk.late_delivery_risk(materialize(inputs.shipments(spark, data_dir).select(*needed)), score_from)
+    return delivery_risk.late_delivery_risk(inputs.shipments(spark, data_dir), score_from)
 
 
 def weather_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,16 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> Any:
+    """A path as the object that the cluster's file systems take."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> Any:
+    """The Hadoop file system that holds ``path``, for work on small files that needs no Spark job."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder named by ``spark.checkpoint.dir``.
 

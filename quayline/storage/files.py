@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from quayline.session import file_system, hadoop_path
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote first. Nothing was changed, and the failed job can simply be run again."""
@@ -18,8 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._files = file_system(spark, self.path)
 
     def holds(self, name: str) -> bool:
         """Whether an entry of this name exists."""
@@ -49,7 +51,7 @@ class Folder:
             raise ConcurrentWriteError(f"{self.path}/{name} exists already")
 
     def _child(self, name: str) -> Any:
-        return self._hadoop_path(f"{self.path}/{name}")
+        return hadoop_path(self._spark, f"{self.path}/{name}")
 
 
 class NumberedRecords:

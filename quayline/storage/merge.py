@@ -1,6 +1,7 @@
 """Merging batches into stored tables by primary key, with joins.
 
-A batch is compared with the stored keys, and only the files that hold a replaced row are written again.
+A batch is staged in the shared scratch folder, so that every step sees the same rows even if executors are
+lost. It is compared with the stored keys, and only the files that hold a replaced row are written again.
 Inserts and replays therefore rewrite nothing.
 """
 
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import cached, fits_broadcast
+from quayline.execution import fits_broadcast, staged
 from quayline.operators.joins import join_on_key
 from quayline.operators.merge import Keep, MergeRule, classify_batch
 from quayline.operators.precedence import best_per_key
@@ -26,11 +27,13 @@ class PendingMerge:
     """A merge that has been worked out but not yet written.
 
     Attributes:
+        batch: The whole batch, computed once.
         changes: The rows that take effect, with their ``merge_action`` and the ``_file`` that they change.
     """
 
     table: StoredTable
     base: Manifest
+    batch: DataFrame
     changes: DataFrame
 
     def commit(self, batch_id: BatchId | None = None) -> int:
@@ -66,19 +69,22 @@ def pending_merge(
         stored_columns: Columns whose old values the changes should show, as ``stored_<column>``.
     """
     base, keys = table.manifest(batch), table.layout.keys
-    with cached(batch):
-        incoming = table.conform(base, batch).withColumn("_delete", F.lit(False))
-        if deletes is not None:
-            removals = deletes.select(*keys, F.lit(True).alias("_delete"))
-            incoming = incoming.unionByName(removals, allowMissingColumns=True)
+    incoming = table.conform(base, batch).withColumn("_delete", F.lit(False))
+    if deletes is not None:
+        incoming = incoming.unionByName(deletes.select(*keys, F.lit(True).alias("_delete")), allowMissingColumns=True)
+    with staged(incoming) as incoming:
+        stored = _within_reach(table, base, incoming)
+        if fits_broadcast(incoming.select(*keys)):
+            # A small batch spares the stored keys their shuffle.
+            stored = join_on_key(stored, incoming.select(*keys), keys, "left_semi")
         changes = (
-            classify_batch(incoming, _candidates(table, base, incoming), keys, rule or table.layout.rule)
+            classify_batch(incoming, stored, keys, rule or table.layout.rule)
             .withColumns({"merge_action": F.expr(_ACTION_WITH_DELETES), "_file": F.col("stored__file")})
             .where("merge_action <> 'ignored'")
             .select(*base.schema.names, "merge_action", "_file", *[f"stored_{name}" for name in stored_columns])
         )
-        with cached(changes) if base.paths else nullcontext():
-            yield PendingMerge(table, base, changes)
+        with staged(changes) if base.paths else nullcontext(changes) as changes:
+            yield PendingMerge(table, base, incoming.where("NOT _delete").drop("_delete"), changes)
 
 
 def merge(
@@ -107,24 +113,12 @@ def upsert(table: StoredTable, batch: DataFrame) -> int:
 
 
 def stored_rows_for(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """The stored rows that share their key with a row of ``batch``, which should be cached."""
+    """The stored rows that share their key with a row of ``batch``, which is read more than once."""
     keys = table.layout.keys
-    stored = table.scan(table.manifest(), _days_to_read(table, batch)).drop("_file")
-    return join_on_key(stored, batch.select(*keys), keys, "left_semi")
+    return join_on_key(_within_reach(table, table.manifest(), batch), batch.select(*keys), keys, "left_semi").drop("_file")
 
 
-def _candidates(table: StoredTable, base: Manifest, batch: DataFrame) -> DataFrame:
-    """Stored rows that include all matches of a cached ``batch``. A small batch spares the table its shuffle."""
-    stored = table.scan(base, _days_to_read(table, batch) if base.paths else None)
-    batch_keys = batch.select(*table.layout.keys)
-    if base.paths and fits_broadcast(batch_keys):
-        return join_on_key(stored, batch_keys, table.layout.keys, "left_semi")
-    return stored
-
-
-def _days_to_read(table: StoredTable, batch: DataFrame) -> list | None:
-    """The days on which matches can lie, or none for all. Either way Spark learns the batch's true size."""
-    if table.layout.key_fixes_time:
-        return distinct_days(batch, table.layout.time)
-    batch.count()
-    return None
+def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataFrame:
+    """The stored rows of the days on which ``batch`` can have matches."""
+    by_day = table.layout.key_fixes_time and base.paths
+    return table.scan(base, distinct_days(batch, table.layout.time) if by_day else None)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayline.execution import is_small
 from quayline.functions.times import day_of, month_of
 from quayline.operators.merge import Keep, MergeRule
 from quayline.storage.files import Folder, NumberedRecords
@@ -172,22 +173,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[list[str], int]:
         """Write ``rows`` into a new folder, and return the paths that hold them and their number."""
-        time, keys, path = self.layout.time, self.layout.keys, f"{self._data.path}/{folder}"
-        written, row_count = Observation(), F.expr("count(*) AS rows")
+        time, path, written = self.layout.time, f"{self._data.path}/{folder}", Observation()
+        counted = _distribute(rows, self.layout).observe(written, F.expr("count(*) AS rows"))
         if time is None:
-            (rows.hint("rebalance") if keys else rows).observe(written, row_count).write.parquet(path)
+            counted.write.parquet(path)
             return [folder] if written.get["rows"] else [], written.get["rows"]
-        # Parquet cannot skip by a zone-less time, so the day is stored too. Ranges of time and key, or of
-        # time and input partition, let even a single crowded instant span several tasks.
         period, start = ("_date", day_of(time)) if self.layout.daily else ("_month", month_of(time))
-        clustered = (
-            rows.withColumns({period: start, "_day": day_of(time), "_origin": F.spark_partition_id()})
-            .repartitionByRange(time, *(keys or ["_origin"]))
-            .drop("_origin")
-            .observe(written, row_count)
-            .sortWithinPartitions(period, time, *keys)
-        )
-        clustered.write.partitionBy(period).parquet(path)
+        # Parquet cannot skip row groups by a zone-less time, so the day is stored too.
+        dated = counted.withColumns({period: start, "_day": day_of(time)})
+        dated.sortWithinPartitions(period, time, *self.layout.keys).write.partitionBy(period).parquet(path)
         return [f"{folder}/{name}" for name in self._data.names(f"{folder}/{period}=*")], written.get["rows"]
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> list[str]:
@@ -205,6 +199,19 @@ def distinct_days(rows: DataFrame, time: str) -> list[date | None]:
     return [day for (day,) in rows.select(day_of(time)).distinct().collect()]
 
 
+def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Share rows among the writing tasks so that files are few and no crowded day lands in a single task."""
+    if layout.time is None:
+        return rows.hint("rebalance") if layout.keys else rows
+    if layout.daily and is_small(rows):
+        # Creating the folders is most of the work here, and adaptive execution would leave it to one task.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_of(layout.time))
+    if layout.daily:
+        return rows.withColumn("_day", day_of(layout.time)).hint("rebalance", "_day")
+    tie_break = layout.keys or ["_origin"]
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(layout.time, *tie_break).drop("_origin")
+
+
 def _is_one_of(days: Collection[date | None]) -> Column:
     listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
     return F.expr(f"_day IN ({listed}) OR (_day IS NULL AND {None in days})")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.execution import cached, run_together
+from quayline.execution import run_together, staged
 from quayline.jobs.dimension_loads import MasterData
 from quayline.operators.dimensions import build_history
 from quayline.operators.joins import lookup_join
@@ -36,7 +36,7 @@ def start_history(
         )
         members = accepted(batch).select(master.key).distinct()
         records = lookup_join(changes.read(), members, [master.key], "left_semi")
-        with cached(build_history(records, master.key, master.tracked)) as rebuilt:
+        with staged(build_history(records, master.key, master.tracked)) as rebuilt:
             stored = lookup_join(history.create(rebuilt.schema).read(), members, [master.key], "left_semi")
             merge(history, rebuilt, deletes=stored.join(rebuilt, version_key, "left_anti"))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayline.execution import cached
+from quayline.execution import staged
 from quayline.operators.series import Totals, total_columns
 from quayline.storage.merge import merge, stored_rows_for
 from quayline.storage.table import BatchId, StoredTable
@@ -69,7 +69,7 @@ def accumulate(
     if table.is_empty():
         store(additions)
         return
-    with cached(additions):
+    with staged(additions) as additions:
         stored = stored_rows_for(table, additions).select(*additions.columns)
         store(additions.union(stored).groupBy(*table.layout.keys).agg(*total_columns(totals)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.execution import cached, run_together
+from quayline.execution import run_together, staged
 from quayline.functions import times
 from quayline.functions.columns import named
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
@@ -91,7 +91,7 @@ def start_closing_windows(
     windows = warehouse.table(CLOSING_WINDOWS, _BY_WINDOW)
 
     def handle(batch: DataFrame, _: BatchId) -> None:
-        with cached(best_per_key(batch, READING_KEY, FIRST_RECEIVED)) as arrived:
+        with staged(best_per_key(batch, READING_KEY, FIRST_RECEIVED)) as arrived:
             days = distinct_days(arrived, "reading_timestamp")
             merge(arrivals, arrived)
             touched = arrivals.read(days).join(arrived.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi")
