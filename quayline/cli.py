@@ -1,38 +1,31 @@
 """The ``quayline`` command."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from quayline import schemas
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc_now
+from quayline.jobs.carrier_tracking import load_tracking_events
 from quayline.jobs.csv_report import csv_report, format_report
 from quayline.jobs.feature_store import refresh_features
 from quayline.jobs.kpi_snapshots import publish_snapshot
-from quayline.jobs.refresh import Refresh, read_source_list, table_counts
-from quayline.plans import demand, dimensions, ingest, loads, orders, quality, shipments, streams, telemetry
+from quayline.jobs.late_dimensions import rekey_order_facts
+from quayline.jobs.refresh import Refresh, table_counts
+from quayline.jobs.source_list import read_source_list
+from quayline.plans.catalog import available_plans, defaults, with_settings
 from quayline.session import build_session
+from quayline.sources.jdbc import JdbcTable
 from quayline.sources.landing import read_table
-from quayline.storage.warehouse import Warehouse
+from quayline.sources.messages import TELEMETRY_TOPICS
+from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 from quayline.streaming.landed import STREAMS, LandedStreams
 
-Plan = Callable[[SparkSession, str], DataFrame]
-
-
-def available_plans() -> dict[str, Plan]:
-    """Every plan, by name."""
-    return {
-        name: function
-        for module in (ingest, quality, dimensions, loads, orders, shipments, telemetry, demand, streams)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, on the active Spark session if there is one."""
@@ -42,13 +35,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
-def _report(arguments: argparse.Namespace) -> None:
+def _report(arguments: Namespace) -> None:
     """Print KPIs, telemetry and feature counts for an order and a telemetry CSV file."""
     report = csv_report(_session(), arguments.orders, arguments.telemetry, arguments.as_of, _allowed(arguments))
     print(format_report(report.first()))
 
 
-def _refresh(arguments: argparse.Namespace) -> None:
+def _refresh(arguments: Namespace) -> None:
     """Load the star schema from all its sources, or from one."""
     warehouse = _warehouse(arguments)
     refresh = Refresh(warehouse, arguments.data, arguments.run_time, _allowed(arguments))
@@ -56,68 +49,103 @@ def _refresh(arguments: argparse.Namespace) -> None:
     table_counts(warehouse).show(truncate=False)
 
 
-def _publish_kpis(arguments: argparse.Namespace) -> None:
+def _repair_keys(arguments: Namespace) -> None:
+    """Give stored orders the dimension keys that were unknown when they were loaded."""
+    for dimension, repaired in rekey_order_facts(_warehouse(arguments)).items():
+        print(f"{dimension}: {repaired} orders repaired")
+
+
+def _load_tracking(arguments: Namespace) -> None:
+    """Merge the landed table carrier_events into the shipments."""
+    events = _landed(arguments, "carrier_events", schemas.TRACKING_EVENT)
+    warehouse, shipments = _warehouse(arguments), _landed(arguments, "wms_shipments")
+    changed = load_tracking_events(warehouse, events, shipments, warehouse.read("dim_carrier"), str(arguments.as_of))
+    print(f"{changed} shipments changed")
+
+
+def _publish_kpis(arguments: Namespace) -> None:
     """Store one day's KPI snapshot in the metrics table."""
-    warehouse = _warehouse(arguments)
-    publish_snapshot(warehouse, read_table(warehouse.spark, arguments.data, "order_records"), arguments.as_of)
+    publish_snapshot(_warehouse(arguments), _landed(arguments, "order_records"), arguments.as_of)
 
 
-def _refresh_features(arguments: argparse.Namespace) -> None:
+def _refresh_features(arguments: Namespace) -> None:
     """Bring the stored demand features up to date."""
-    warehouse = _warehouse(arguments)
-    changes = refresh_features(warehouse, read_table(warehouse.spark, arguments.data, "order_records"))
+    changes = refresh_features(_warehouse(arguments), _landed(arguments, "order_records"))
     changes.groupBy("change_type").count().show()
 
 
-def _stream(arguments: argparse.Namespace) -> None:
+def _stream(arguments: Namespace) -> None:
     """Run a streaming job on the files that land in the data folder."""
     landed = LandedStreams(
-        _warehouse(arguments), arguments.data, arguments.interval, arguments.files_per_batch, _allowed(arguments)
+        _warehouse(arguments),
+        arguments.data,
+        arguments.interval,
+        arguments.files_per_batch,
+        _allowed(arguments),
+        arguments.topics,
     )
-    query: StreamingQuery = STREAMS[arguments.job](landed)
-    query.awaitTermination()
+    STREAMS[arguments.job](landed).awaitTermination()
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _compact(arguments: Namespace) -> None:
+    """Rewrite a table of the star schema, or some of its months, into few well-clustered files."""
+    print(f"{_warehouse(arguments).table(arguments.table).compact(arguments.month_of)} rows rewritten")
+
+
+def _export(arguments: Namespace) -> None:
+    """Append the rows of a stored table to the table of that name in a database."""
+    rows = _warehouse(arguments).read(arguments.table).where(arguments.where)
+    print(f"{JdbcTable(arguments.url, arguments.table).append(rows)} rows written")
+
+
+def _run(arguments: Namespace) -> None:
     """Run a plan, and show its first rows or save all of them."""
-    result = available_plans()[arguments.plan](_session(), arguments.data)
+    result = with_settings(available_plans()[arguments.plan], arguments.set)(_session(), arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
 
-def _plans(_: argparse.Namespace) -> None:
-    """List the plans."""
+def _plans(_: Namespace) -> None:
+    """List the plans with their parameters."""
     for name, plan in available_plans().items():
-        print(f"{name:<34}{inspect.getdoc(plan).splitlines()[0]}")
+        print(f"{name}({', '.join(defaults(plan))})\n    {inspect.getdoc(plan).splitlines()[0]}")
 
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(_session(), arguments.warehouse, arguments.daily_folders)
 
 
-def _allowed(arguments: argparse.Namespace) -> TemperatureRange:
+def _landed(arguments: Namespace, table: str, columns: schemas.Columns | None = None) -> DataFrame:
+    return read_table(_session(), arguments.data, table, columns)
+
+
+def _allowed(arguments: Namespace) -> TemperatureRange:
     return TemperatureRange(arguments.min_temperature, arguments.max_temperature)
 
 
-def _parser() -> argparse.ArgumentParser:
-    data, stored, cold, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+def _shared_options() -> tuple[ArgumentParser, ...]:
+    data, stored, cold, dated = (ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder with the landed source tables")
     stored.add_argument("--warehouse", required=True, help="folder of the warehouse")
     stored.add_argument("--daily-folders", action="store_true", help="store facts by day instead of by month")
     cold.add_argument("--min-temperature", type=float, default=COLD_CHAIN.low, help="in degrees Celsius")
     cold.add_argument("--max-temperature", type=float, default=COLD_CHAIN.high, help="in degrees Celsius")
     dated.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="default: today, in UTC")
+    return data, stored, cold, dated
+
 
-    parser = argparse.ArgumentParser(prog="quayline", description="A supply-chain warehouse on Spark.")
+def _parser() -> ArgumentParser:
+    data, stored, cold, dated = _shared_options()
+    parser = ArgumentParser(prog="quayline", description="A supply-chain warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=list(shared), help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -131,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--source", help="load only the source of this name")
     refresh.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
 
+    add("repair-keys", _repair_keys, stored)
+    add("load-tracking", _load_tracking, data, stored, dated)
     add("publish-kpis", _publish_kpis, data, stored, dated)
     add("refresh-features", _refresh_features, data, stored)
 
@@ -138,9 +168,20 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'; default: drain and stop")
     stream.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+    stream.add_argument("--topics", default=TELEMETRY_TOPICS, help="the subscription; default: %(default)s")
+
+    compact = add("compact", _compact, stored)
+    compact.add_argument("table", choices=STAR_SCHEMA)
+    compact.add_argument("--month-of", type=date.fromisoformat, action="append", help="any day of a month to rewrite")
+
+    export = add("export", _export, stored)
+    export.add_argument("table")
+    export.add_argument("--url", required=True, help="JDBC address of the database")
+    export.add_argument("--where", default="true", help="SQL condition for the rows to send; default: all")
 
     run = add("run", _run, data)
     run.add_argument("plan", choices=available_plans(), metavar="plan", help="see the command 'plans'")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
     run.add_argument("--output", help="new folder for the result, as Parquet")
 
     add("plans", _plans)

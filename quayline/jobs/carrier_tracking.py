@@ -7,9 +7,10 @@ from quayline.execution import run_together
 from quayline.functions.columns import named
 from quayline.functions.text import strip
 from quayline.operators.joins import lookup_join
-from quayline.operators.precedence import greatest
+from quayline.operators.precedence import current_shipments, greatest
 from quayline.operators.validation import RecordRules, accepted, one_of, rejected, screen
 from quayline.operators.versions import with_member
+from quayline.schemas import TRACKING_EVENT
 from quayline.storage.merge import merge, upsert
 from quayline.storage.table import Layout
 from quayline.storage.warehouse import Warehouse
@@ -21,14 +22,14 @@ TRACKED_SHIPMENTS = "tracked_shipments"
 TRACKING_STATES = ("PICKED_UP", "IN_TRANSIT", "EXCEPTION", "DELIVERED", "RETURNED")
 
 TRACKING_RULES = RecordRules(
-    columns={"carrier_id": "string", "tracking_number": "string", "state": "string", "event_at": "timestamp_ntz"},
-    required=("carrier_id", "tracking_number", "state", "event_at"),
+    columns=TRACKING_EVENT,
+    required=tuple(TRACKING_EVENT),
     limits={"tracking_number": lambda number: number != "", "state": one_of(*TRACKING_STATES)},
 )
 
 
 def load_tracking_events(
-    warehouse: Warehouse, events: DataFrame, shipments: DataFrame, dim_carrier: DataFrame, run_id: str
+    warehouse: Warehouse, events: DataFrame, shipment_records: DataFrame, dim_carrier: DataFrame, run_id: str
 ) -> int:
     """Merge carrier events into ``parcel_status`` and ``tracked_shipments``. Returns the shipments changed.
 
@@ -48,23 +49,23 @@ def load_tracking_events(
         lambda: warehouse.table(PARCELS, zone="quarantine").append(rejected(screened), run_id),
     )
     tracked = warehouse.table(TRACKED_SHIPMENTS, Layout(("shipment_id",), time="shipped_at"))
-    return merge(tracked, with_tracking(shipments, parcels.read()))
+    return merge(tracked, with_tracking(shipment_records, parcels.read()))
 
 
-def with_tracking(shipments: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Add each parcel's state and fill a missing ``actual_delivery`` from it; ``delivery_source`` says whose.
+def with_tracking(shipment_records: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Each shipment's latest record with its parcel's state, from which a missing ``actual_delivery`` is filled.
 
-    The warehouse system's date always stands. Carriers reuse tracking numbers, so an event from before
-    dispatch belongs to another parcel and is ignored.
+    The warehouse system's date always stands; ``delivery_source`` says whose it is. Carriers reuse tracking
+    numbers, so an event from before dispatch belongs to another parcel and is ignored.
     """
     newest = parcels.select(
         *named(_carrier="carrier_id", _number="tracking_number", tracking_state="state", tracked_at="event_at")
     )
-    labelled = shipments.withColumns({"_carrier": strip("carrier_id"), "_number": strip("tracking_number")})
+    labelled = shipment_records.withColumns({"_carrier": strip("carrier_id"), "_number": strip("tracking_number")})
     since_dispatch = F.expr("shipped_at IS NULL OR tracked_at >= shipped_at")
     source = F.when(F.isnotnull("actual_delivery"), "warehouse").when(F.col("tracking_state") == "DELIVERED", "carrier")
     return (
-        lookup_join(labelled, newest, ["_carrier", "_number"], condition=since_dispatch)
+        lookup_join(current_shipments(labelled), newest, ["_carrier", "_number"], "left", since_dispatch, labelled)
         .withColumn("delivery_source", source)
         .withColumn("actual_delivery", F.expr("IF(delivery_source = 'carrier', date(tracked_at), actual_delivery)"))
         .drop("_carrier", "_number")

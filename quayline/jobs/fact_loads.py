@@ -22,7 +22,7 @@ from quayline.operators import facts, quality
 from quayline.operators.precedence import best_per_key
 from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, screen
 from quayline.sources import erp
-from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots
+from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots, without_usable_bodies
 from quayline.storage.merge import pending_merge
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 
@@ -82,12 +82,12 @@ def load_logger_readings(warehouse: Warehouse, extract: Extract, allowed: Temper
 
 
 def load_weather(warehouse: Warehouse, extract: Extract) -> LoadReport:
-    """Load weather-service responses into ``fact_weather``. Only quarantined responses keep their body."""
+    """Load weather-service responses into ``fact_weather``."""
 
     def build(clean: DataFrame) -> DataFrame:
         return facts.weather_facts(to_snapshots(clean))
 
-    with cached(decode_responses(extract.rows).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))) as decoded:
+    with cached(without_usable_bodies(decode_responses(extract.rows))) as decoded:
         return _load(warehouse, extract, "fact_weather", decoded, REQUIRED_VALUES, build)
 
 

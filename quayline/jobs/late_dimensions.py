@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.times import utc
-from quayline.jobs.dimension_loads import MasterData
+from quayline.jobs.dimension_loads import PRODUCTS, SUPPLIERS, WAREHOUSES, MasterData
 from quayline.operators.dimensions import with_surrogate_keys
 from quayline.operators.merge import Keep
 from quayline.operators.versions import with_version
@@ -24,10 +24,12 @@ def add_late_members(warehouse: Warehouse, master: MasterData, feed: DataFrame,
     return merge(table, keyed.withColumn("effective_from", utc(as_of)))
 
 
-def with_surrogate_key(facts: DataFrame, dimension: DataFrame, master: MasterData, time: str) -> DataFrame:
+def with_surrogate_key(
+    facts: DataFrame, dimension: DataFrame, master: MasterData, time: str, key_source: DataFrame | None = None
+) -> DataFrame:
     """Look up the version valid at ``time``. A fact without a time takes the earliest version."""
     moment = F.coalesce(F.col(time).cast("timestamp_ntz"), utc(date.min))
-    return with_version(facts.drop(master.surrogate_key), dimension, master.entity, moment, [master.surrogate_key])
+    return with_version(facts, dimension, master.entity, moment, [master.surrogate_key], key_source=key_source)
 
 
 def rekey_orphans(facts: StoredTable, dimension: DataFrame, master: MasterData, time: str) -> int:
@@ -35,6 +37,15 @@ def rekey_orphans(facts: StoredTable, dimension: DataFrame, master: MasterData,
 
     A first version covers all earlier time, so it also serves facts that are older than its record.
     """
-    orphans = facts.read().where(F.isnull(master.surrogate_key))
-    repaired = with_surrogate_key(orphans, dimension, master, time).where(F.isnotnull(master.surrogate_key))
-    return merge(facts, repaired, rule=Keep.INCOMING)
+    orphans = facts.read().where(F.isnull(master.surrogate_key)).drop(master.surrogate_key)
+    looked_up = with_surrogate_key(orphans, dimension, master, time, key_source=orphans)
+    return merge(facts, looked_up.where(F.isnotnull(master.surrogate_key)), rule=Keep.INCOMING)
+
+
+def rekey_order_facts(warehouse: Warehouse) -> dict[str, int]:
+    """Repair ``fact_order`` against each of its stored dimensions. Returns the facts repaired per dimension."""
+    facts = warehouse.table("fact_order")
+    return {
+        master.table: rekey_orphans(facts, warehouse.read(master.table), master, "order_date_key")
+        for master in (SUPPLIERS, WAREHOUSES, PRODUCTS)
+    }

@@ -1,13 +1,9 @@
 """Refreshing the star schema from a list of sources. Any scheduler can call this for one source or all."""
 
-import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
-from importlib import resources
-from pathlib import Path
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,66 +14,14 @@ from quayline.functions.columns import any_of, named
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc_now
 from quayline.jobs import dimension_loads, fact_loads, zones
+from quayline.jobs.source_list import Source
 from quayline.operators.joins import union_all
 from quayline.operators.precedence import current_orders
-from quayline.sources.jdbc import JdbcTable
 from quayline.sources.landing import read_table, stream_table
-from quayline.sources.messages import TELEMETRY_TOPICS
+from quayline.storage.table import BatchId
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 from quayline.streaming.ingest import drain_messages
-
-
-class Kind(NamedTuple):
-    """The columns of a kind of source, and the tables that it can feed."""
-
-    columns: schemas.Columns
-    targets: tuple[str, ...]
-
-
-KINDS = {
-    "supplier_changes": Kind(schemas.SUPPLIER_CHANGE, ("dim_supplier",)),
-    "master_changes": Kind(schemas.MASTER_CHANGE, ("dim_warehouse", "dim_product", "dim_carrier")),
-    "order_exports": Kind(schemas.ORDER_RECORD, ("fact_order", "dim_time")),
-    "erp_orders": Kind(schemas.ERP_ORDER, ("fact_order",)),
-    "shipment_updates": Kind(schemas.SHIPMENT_RECORD, ("fact_shipment",)),
-    "logger_readings": Kind(schemas.READING, ("fact_telemetry",)),
-    "tracker_messages": Kind(schemas.MESSAGE, ("fact_telemetry",)),
-    "weather_responses": Kind(schemas.WEATHER_RESPONSE, ("fact_weather",)),
-}
-
-
-@dataclass(frozen=True)
-class Source:
-    """One entry of a source list; ``sources.toml`` explains the fields."""
-
-    name: str
-    kind: str
-    table: str
-    target: str
-    bookmark: str | None = None
-    lookback_days: int = 0
-    history: str | None = None
-    orders: str = "order_records"
-    topics: str = TELEMETRY_TOPICS
-    jdbc: JdbcTable | None = None
-
-    def __post_init__(self) -> None:
-        if self.kind not in KINDS:
-            raise ValueError(f"source {self.name}: the kind must be one of {sorted(KINDS)}")
-        if self.target not in KINDS[self.kind].targets:
-            raise ValueError(f"source {self.name}: {self.kind} cannot feed {self.target}")
-
-    @property
-    def columns(self) -> schemas.Columns:
-        """The columns of the source's rows."""
-        return KINDS[self.kind].columns
-
-
-def read_source_list(path: str | None = None) -> list[Source]:
-    """The sources in a TOML file, by default the one that comes with the package."""
-    file = Path(path) if path else resources.files(__package__) / "sources.toml"
-    entries = tomllib.loads(file.read_text(encoding="utf-8"))["source"]
-    return [Source(**{**entry, "jdbc": JdbcTable(**entry["jdbc"]) if "jdbc" in entry else None}) for entry in entries]
+from quayline.streaming.runner import for_each_batch
 
 
 @dataclass(frozen=True)
@@ -124,30 +68,37 @@ class Refresh:
             dimension_loads.load_master_data(warehouse, master, feed, self.run_time)
 
     def _load_facts(self, source: Source) -> None:
-        warehouse, spark = self.warehouse, self.warehouse.spark
+        """Take what is new in the source: by its stream of files, by its bookmark, or else all of it."""
+        warehouse = self.warehouse
+
+        def load_batch(rows: DataFrame, run_id: BatchId | str) -> None:
+            self._load_extract(source, zones.land_batch(warehouse, source.name, rows, str(run_id)))
+
+        if source.kind == "tracker_messages":
+            drain_messages(self._stream(source), warehouse, source.name, source.topics, self.allowed)
+        elif source.new_files_only:
+            for_each_batch(self._stream(source), warehouse, source.name, load_batch).awaitTermination()
+        elif source.bookmark:
+            bookmark, lookback = warehouse.bookmark(source.name).get(), timedelta(days=source.lookback_days)
+            rows = self._read(source, bookmark and bookmark - lookback)
+            self._load_extract(source, zones.land_increment(warehouse, source.name, rows, source.bookmark, lookback))
+        else:
+            load_batch(self._read(source), f"on-{self.run_time:%Y%m%d}")
+
+    def _load_extract(self, source: Source, extract: zones.Extract) -> None:
+        warehouse = self.warehouse
         match source.kind:
             case "order_exports":
-                fact_loads.load_order_records(warehouse, self._extract(source), warehouse.dimensions(), self.run_time)
+                fact_loads.load_order_records(warehouse, extract, warehouse.dimensions(), self.run_time)
             case "erp_orders":
-                fact_loads.load_erp_orders(warehouse, self._extract(source), warehouse.dimensions(), self.run_time)
+                fact_loads.load_erp_orders(warehouse, extract, warehouse.dimensions(), self.run_time)
             case "shipment_updates":
-                orders = current_orders(read_table(spark, self.data_dir, source.orders, schemas.ORDER_RECORD))
-                fact_loads.load_shipments(warehouse, self._extract(source), orders, warehouse.dimensions())
+                records = read_table(warehouse.spark, self.data_dir, source.orders, schemas.ORDER_RECORD)
+                fact_loads.load_shipments(warehouse, extract, current_orders(records), warehouse.dimensions())
             case "logger_readings":
-                fact_loads.load_logger_readings(warehouse, self._extract(source), self.allowed)
-            case "tracker_messages":
-                messages = stream_table(spark, self.data_dir, source.table, source.columns)
-                drain_messages(messages, warehouse, source.name, source.topics, self.allowed)
+                fact_loads.load_logger_readings(warehouse, extract, self.allowed)
             case "weather_responses":
-                fact_loads.load_weather(warehouse, self._extract(source))
-
-    def _extract(self, source: Source) -> zones.Extract:
-        if source.bookmark is None:
-            return zones.land_batch(self.warehouse, source.name, self._read(source), f"on-{self.run_time:%Y%m%d}")
-        lookback = timedelta(days=source.lookback_days)
-        bookmark = self.warehouse.bookmark(source.name).get()
-        rows = self._read(source, bookmark and bookmark - lookback)
-        return zones.land_increment(self.warehouse, source.name, rows, source.bookmark, lookback)
+                fact_loads.load_weather(warehouse, extract)
 
     def _read(self, source: Source, since: datetime | None = None) -> DataFrame:
         if source.jdbc is None:
@@ -155,6 +106,9 @@ class Refresh:
         rows = source.jdbc.read(self.warehouse.spark, source.bookmark, since)
         return rows.select(*[F.col(name).cast(data_type) for name, data_type in source.columns.items()])
 
+    def _stream(self, source: Source) -> DataFrame:
+        return stream_table(self.warehouse.spark, self.data_dir, source.table, source.columns)
+
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """For each table of the star schema, its rows and those with a surrogate key that did not resolve."""

@@ -69,7 +69,7 @@ def _with_response(carriers: DataFrame, cells: DataFrame, penalty: float) -> Dat
 
 def _solve(carriers: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients on each carrier's ``adjusted`` time, ``residual`` and search ``direction``."""
-    misfit = "sum(residual * residual / diagonal)"
+    misfit, residual_norm = "sum(residual * residual / diagonal)", "sqrt(sum(residual * residual))"
     for _ in range(MAX_ITERATIONS):
         carriers = materialize(_with_response(carriers, cells, penalty))
         before, curvature = carriers.selectExpr(misfit, "sum(direction * response)").first()
@@ -82,7 +82,7 @@ def _solve(carriers: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
                 "residual": F.col("residual") - F.col("response") * step,
             }
         ).drop("response")
-        after, norm, smallest = carriers.selectExpr(misfit, "sqrt(sum(residual * residual))", "min(abs(adjusted))").first()
+        after, norm, smallest = carriers.selectExpr(misfit, residual_norm, "min(abs(adjusted))").first()
         # No eigenvalue of the system is below the penalty, which turns the residual into a bound on the error.
         if norm / penalty <= TOLERANCE * max(smallest, NEGLIGIBLE_DAYS):
             return carriers

@@ -13,7 +13,7 @@ from quayline.functions.columns import all_of, named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange, is_finite, percentage
 from quayline.functions.times import Duration, day_of, duration_seconds, interval, seconds_between, slot_number
 from quayline.operators.joins import lookup_join
-from quayline.operators.precedence import best_per_key, least
+from quayline.operators.precedence import best_per_key, current_orders, current_shipments, least
 from quayline.operators.series import total_columns
 from quayline.operators.versions import with_version
 from quayline.schemas import READING_KEY
@@ -26,6 +26,11 @@ ALERT_TARGET = timedelta(minutes=5)
 # Of the deliveries of one reading, the one that counts for lateness.
 FIRST_RECEIVED = least("received_at", "message_id")
 
+ZERO_CELSIUS_IN_KELVIN = 273.15
+
+# The activation energy that pharmacopoeias assume, 83.144 kJ/mol, over the gas constant.
+ACTIVATION_KELVIN = 10_000.0
+
 _EXCURSION = {
     "started_at": F.min,
     "ended_at": F.max,
@@ -179,6 +184,51 @@ def _shipment_slots(readings: DataFrame, allowed: TemperatureRange, slot_width:
     )
 
 
+def mean_kinetic_temperature(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
+    """Per shipment, the steady temperature that would have aged its goods as much as the recorded ones did.
+
+    Warm spells weigh more than in the plain mean. Every monitored five minutes count alike, so a device that
+    reports more often does not outweigh the others. Values below absolute zero are ignored.
+    """
+    kelvin = F.col("temperature_c") + ZERO_CELSIUS_IN_KELVIN
+    kinetic = F.try_divide(F.lit(-ACTIVATION_KELVIN), F.ln(F.avg("ageing_rate"))) - ZERO_CELSIUS_IN_KELVIN
+    return (
+        _measured(readings, "shipment_id")
+        .where(kelvin > 0)
+        .groupBy("shipment_id", slot_number("reading_timestamp", "5 minutes"))
+        .agg(*named(temperature_c="avg(temperature_c)", ageing_rate=F.avg(F.exp(-ACTIVATION_KELVIN / kelvin))))
+        .groupBy("shipment_id")
+        .agg(*named(windows="count(*)", mean_temperature_c="avg(temperature_c)", kinetic_temperature_c=kinetic))
+        .withColumn("too_warm", F.round("kinetic_temperature_c", 2) > allowed.high)
+    )
+
+
+def stuck_probes(readings: DataFrame, min_hours: int) -> DataFrame:
+    """The spells of at least ``min_hours`` clock hours in a row in which a device repeated a single temperature.
+
+    A frozen value raises no alert, yet proves nothing about the cold chain.
+    """
+    place = F.row_number().over(Window.partitionBy("device_id", "temperature_c").orderBy("hour"))
+    return (
+        _measured(readings, "device_id")
+        .groupBy("device_id", slot_number("reading_timestamp", "1 hour").alias("hour"))
+        .agg(
+            *named(
+                started_at="min(reading_timestamp)",
+                ended_at="max(reading_timestamp)",
+                temperature_c="min(temperature_c)",
+                highest="max(temperature_c)",
+            )
+        )
+        .where("temperature_c = highest AND started_at < ended_at")
+        .withColumn("spell", F.col("hour") - place)
+        .groupBy("device_id", "temperature_c", "spell")
+        .agg(*named(started_at="min(started_at)", ended_at="max(ended_at)", hours="count(*)"))
+        .where(F.col("hours") >= min_hours)
+        .select("device_id", "started_at", "ended_at", "hours", "temperature_c")
+    )
+
+
 def reporting_gaps(readings: DataFrame, max_gap: Duration = MAX_GAP) -> DataFrame:
     """The silences longer than ``max_gap`` between a device's readings on one shipment."""
     trip = ["device_id", "shipment_id"]
@@ -194,23 +244,22 @@ def reporting_gaps(readings: DataFrame, max_gap: Duration = MAX_GAP) -> DataFram
 
 
 def breaches_by_carrier(
-    shipments: DataFrame,
-    orders: DataFrame,
+    shipment_records: DataFrame,
+    order_records: DataFrame,
     dim_product: DataFrame,
     readings: DataFrame,
     allowed: TemperatureRange = COLD_CHAIN,
-    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Per carrier, how many shipments of cold-chain products were monitored and how many left the range.
 
-    A product counts as cold if it was marked so when the shipment left. ``key_source`` is where to look
-    for best-selling products; see :func:`~quayline.operators.joins.lookup_join`.
+    Shipments and orders count in their latest state. A product is cold if it was marked so when the shipment left.
     """
     outcomes = breached_shipments(readings.where(is_finite("temperature_c")), allowed)
-    monitored = shipments.join(outcomes, "shipment_id", "left")
-    carried = lookup_join(monitored, orders.select("order_id", "product_id"), ["order_id"], "inner")
+    monitored = current_shipments(shipment_records).join(outcomes, "shipment_id", "left")
+    products = current_orders(order_records).select("order_id", "product_id")
+    carried = lookup_join(monitored, products, ["order_id"], "inner", key_source=shipment_records)
     return (
-        with_version(carried, dim_product, "product", "shipped_at", ["is_cold_chain"], key_source=key_source)
+        with_version(carried, dim_product, "product", "shipped_at", ["is_cold_chain"], key_source=order_records)
         .where("is_cold_chain")
         .groupBy("carrier_id")
         .agg(*named(cold_shipments="count(*)", monitored="count(breached)", breached="count_if(breached)"))

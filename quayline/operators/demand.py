@@ -34,6 +34,10 @@ BASELINES = {
     "mean_30": "qty_rolling_mean_30",
 }
 
+# The cut-offs of Syntetos, Boylan and Croston (2005): days between sales, and squared variation of their size.
+RARE_FROM_INTERVAL = 1.32
+UNEVEN_FROM_VARIATION = 0.49
+
 
 def daily_demand(orders: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
     """The ``quantity`` ordered per series and ``demand_date``. Days without orders have no row."""
@@ -138,6 +142,28 @@ def feature_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def demand_patterns(demand: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
+    """Class each series by how often and how evenly it sells, which decides the kind of forecast that suits it.
+
+    ``smooth`` sells often and evenly, ``erratic`` often and unevenly, ``intermittent`` rarely and evenly and
+    ``lumpy`` rarely and unevenly. Only days of positive demand count, and a single one shows no pattern.
+    """
+    rare, uneven = F.col("interval_days") >= RARE_FROM_INTERVAL, F.col("size_variation") >= UNEVEN_FROM_VARIATION
+    pattern = F.when(rare & uneven, "lumpy").when(rare, "intermittent").when(uneven, "erratic").when(~rare, "smooth")
+    return (
+        demand.where("quantity > 0")
+        .groupBy(*by)
+        .agg(
+            *named(
+                demand_days="count(*)",
+                interval_days="try_divide(datediff(max(demand_date), min(demand_date)), count(*) - 1)",
+                size_variation="var_samp(quantity) / pow(avg(quantity), 2)",
+            )
+        )
+        .withColumn("pattern", pattern)
+    )
+
+
 def baseline_backtest(features: DataFrame) -> DataFrame:
     """Monthly errors of four naive forecasts, on the days for which all four exist."""
     actual = F.col("quantity").cast("double")

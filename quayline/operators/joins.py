@@ -20,7 +20,7 @@ COUNTERS_PER_SLICE = 16
 MAX_COUNTERS = 1_000_000
 
 # An as-of join cuts its tolerance into this many time slots.
-AS_OF_SLOTS = 24
+AS_OF_SLOTS = 6
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

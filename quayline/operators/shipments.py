@@ -1,4 +1,4 @@
-"""Delivery flags and performance of lanes and carriers. Every function takes one row per shipment."""
+"""Delivery flags and performance of lanes and carriers. ``shipments`` always means one row per shipment."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from quayline.functions.numbers import percentage
 from quayline.functions.times import day_of, month_of
 from quayline.operators.joins import lookup_join
 from quayline.operators.percentiles import percentile, with_cumulative_counts
+from quayline.operators.precedence import current_orders, current_shipments
 from quayline.operators.versions import with_member
 
 LANE = ("origin_warehouse", "destination_zip")
@@ -39,10 +40,11 @@ def with_shipment(readings: DataFrame, shipments: DataFrame) -> DataFrame:
     return lookup_join(readings, routes, ["shipment_id"], key_source=readings)
 
 
-def shipment_contacts(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order, carrier and customer to notify about each shipment."""
-    parties = shipments.select("shipment_id", "order_id", "carrier_id")
-    return lookup_join(parties, orders.select("order_id", "customer_id"), ["order_id"])
+def shipment_contacts(shipment_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """The order, carrier and customer to notify about each shipment, from the latest records."""
+    parties = current_shipments(shipment_records).select("shipment_id", "order_id", "carrier_id")
+    customers = current_orders(order_records).select("order_id", "customer_id")
+    return lookup_join(parties, customers, ["order_id"], key_source=shipment_records)
 
 
 def lane_performance(shipments: DataFrame) -> DataFrame:

@@ -62,9 +62,9 @@ def window_start(width: Duration) -> Column:
 def windows(readings: DataFrame, widths_minutes: Sequence[int] = (5,)) -> DataFrame:
     """Statistics per device for every window that holds a reading, at several widths in one pass."""
     placed = timed_readings(readings)
-    for minutes in widths_minutes:
-        placed = placed.withColumn(f"start_{minutes}", window_start(f"{minutes} minutes"))
-    widths = stacked({"width_minutes": F.lit(minutes), "window_start": f"start_{minutes}"} for minutes in widths_minutes)
+    for width in widths_minutes:
+        placed = placed.withColumn(f"start_{width}", window_start(f"{width} minutes"))
+    widths = stacked({"width_minutes": F.lit(width), "window_start": f"start_{width}"} for width in widths_minutes)
     return (
         placed.select("*", widths)
         .groupBy("width_minutes", "device_id", "window_start")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline import schemas
+from quayline.functions.columns import computed_once
 from quayline.functions.numbers import nan_to_null
 from quayline.functions.text import strip
 
@@ -104,7 +105,7 @@ def normalize(rows: DataFrame, rules: RecordRules) -> DataFrame:
 def screen(rows: DataFrame, rules: RecordRules) -> DataFrame:
     """Normalise ``rows`` and add ``reason``: the failing columns, separated by commas, or null."""
     failures = [F.when(_fails(name, rules.limits.get(name)), name) for name in rules.columns if name in rules.required]
-    failed = normalize(rows, rules).withColumn("reason", F.concat_ws(",", *failures))
+    failed = normalize(rows, rules).select("*", computed_once(reason=F.concat_ws(",", *failures)))
     return failed.withColumn("reason", F.expr("nullif(reason, '')"))
 
 

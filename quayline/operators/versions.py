@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import Expression, as_column, named, stacked
+from quayline.functions.columns import Expression, as_column, named
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, greatest
 
@@ -27,30 +27,31 @@ def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> Da
     """
     key, surrogate_key = f"{entity}_id", f"{entity}_sk"
     history = Window.partitionBy(key)
-    is_earliest = F.col("effective_from") == F.min("effective_from").over(history)
-    versions = dimension.select(
-        key,
-        surrogate_key,
-        *named(
-            version=F.struct(*dict.fromkeys([surrogate_key, *attributes])),
-            begins=F.when(~is_earliest, F.col("effective_from")),
-            ends="IF(effective_to < effective_from, effective_from, effective_to)",
-        ),
-    )
-    # Every beginning and end in a history is a numbered step. A version claims the steps that it spans.
+    version = F.struct(*dict.fromkeys([surrogate_key, *attributes]))
+    edges = "array_compact(array(effective_from, IF(effective_to < effective_from, effective_from, effective_to)))"
+    # The beginnings and ends in a history are its steps, numbered from 1. Step 0 is all earlier time.
     steps = (
-        versions.select("*", stacked([{"opens": "true", "moment": "begins"}, {"opens": "false", "moment": "ends"}]))
-        .where("opens OR moment IS NOT NULL")
+        dimension.select(key, surrogate_key, *named(version=version, is_open="effective_to IS NULL", edges=edges))
+        .withColumn("moment", F.explode("edges"))
         .withColumn("step", F.dense_rank().over(history.orderBy("moment")))
+        .withColumn("last_step", F.max("step").over(Window.partitionBy(key, surrogate_key)))
     )
-    closing_step = F.max("step").over(Window.partitionBy(key, surrogate_key))
-    last_claimed = F.when(F.isnull("ends"), F.max("step").over(history)).otherwise(closing_step - 1)
-    return (
-        steps.withColumn("last_claimed", last_claimed)
-        .withColumn("claimed", F.expr("explode(sequence(step, greatest(step, last_claimed)))"))
+    # A closed version claims the steps that it spans. An open one claims its first and is carried forward.
+    claims = (
+        steps.withColumn("claimed", F.expr("explode(sequence(IF(step = 1, 0, step), last_step))"))
         .groupBy(key, "claimed")
-        .agg(*named(valid_from="max(moment)", version="max(IF(claimed <= last_claimed, version, NULL))"))
-        .withColumn("valid_to", F.lead("valid_from").over(history.orderBy("claimed")))
+        .agg(
+            *named(
+                valid_from="max(moment) FILTER (WHERE claimed > 0)",
+                spanning="max(version) FILTER (WHERE claimed < last_step)",
+                opening="max(version) FILTER (WHERE is_open)",
+            )
+        )
+    )
+    so_far = history.orderBy("claimed")
+    winner = F.greatest("spanning", F.max("opening").over(so_far))
+    return (
+        claims.withColumns({"version": winner, "valid_to": F.lead("valid_from").over(so_far)})
         .where("version IS NOT NULL")
         .select(key, "valid_from", "valid_to", *[f"version.{name}" for name in attributes])
     )

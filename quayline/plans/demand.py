@@ -77,6 +77,11 @@ def warehouse_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_weather(spark, data_dir, features, daily=True)
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product classed as smooth, erratic, intermittent or lumpy, for choosing how to forecast it."""
+    return demand.demand_patterns(daily_demand(spark, data_dir))
+
+
 def demand_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly errors of naive forecasts, which a demand model has to beat."""
     return demand.baseline_backtest(demand.with_history_features(daily_demand(spark, data_dir)))

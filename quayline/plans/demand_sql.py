@@ -90,6 +90,16 @@ weather AS (
     FROM {SNAPSHOTS} GROUP BY ALL)
 SELECT * FROM features LEFT JOIN weather USING (warehouse_postal_code, demand_date)"""
 
+DEMAND_PATTERNS = f"""
+WITH sales AS (
+    SELECT *, demand_date - lag(demand_date) OVER (PARTITION BY product_id ORDER BY demand_date) AS wait
+    FROM {_PRODUCT_DEMAND} WHERE quantity > 0)
+SELECT product_id, count(*) AS demand_days, avg(wait) AS interval_days,
+    var_samp(quantity) / avg(quantity) ** 2 AS size_variation,
+    ['smooth', 'erratic', 'intermittent', 'lumpy'][1 + 2 * (interval_days >= 1.32)::INT + (size_variation >= 0.49)::INT]
+        AS pattern
+FROM sales GROUP BY product_id"""
+
 DEMAND_BASELINE_BACKTEST = f"""
 WITH forecasts AS (
     SELECT demand_date, quantity, unnest(['lag_1', 'lag_7', 'mean_7', 'mean_30']) AS baseline,

@@ -1,5 +1,6 @@
 """Maintaining the dimensions, and previewing what a load would do to them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from quayline.jobs.dimension_loads import CARRIERS, PRODUCTS, SUPPLIERS, WAREHOU
 from quayline.operators import dimensions
 from quayline.operators.joins import lookup_join, union_all
 from quayline.operators.kpis import ORDER_DATES
+from quayline.operators.precedence import current_orders
 from quayline.operators.validation import accepted
-from quayline.plans import inputs
 from quayline.plans.inputs import AS_OF
 from quayline.schemas import VALIDITY
 from quayline.sources.landing import read_table
@@ -77,9 +78,11 @@ def scd2_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.classify(*_suppliers(spark, data_dir), SUPPLIERS.key, SUPPLIERS.tracked)
 
 
-def scd2_diff(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def scd2_diff(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, tracked: Sequence[str] = SUPPLIERS.tracked
+) -> DataFrame:
     """The new, expiring and unchanged supplier records, for a look before merging. Their counts are logged."""
-    records = materialize(_supplier_diff(spark, data_dir, as_of))
+    records = materialize(dimensions.diff(*_suppliers(spark, data_dir), SUPPLIERS.key, tracked, as_of))
     dimension_loads.report_changes(SUPPLIERS, records)
     return records
 
@@ -134,20 +137,25 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_late_dimensions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Store orders, add the products that arrive late, repair their orders, and report on the former orphans."""
-    warehouse, known = Warehouse.scratch(spark), read_table(spark, data_dir, "dim_product")
+    warehouse = Warehouse.scratch(spark)
+    records, known = (read_table(spark, data_dir, name) for name in ("order_records", "dim_product"))
     facts = warehouse.table("ordered_products", Layout(("order_id",), time="order_date"))
-    orders = inputs.orders(spark, data_dir).select("order_id", "product_id", "order_date")
+
+    def load_orders() -> None:
+        orders = current_orders(records).select("order_id", "product_id", "order_date")
+        merge(facts, late_dimensions.with_surrogate_key(orders, known, PRODUCTS, "order_date", key_source=records))
 
     def update_dimension() -> None:
         dimension_loads.seed_dimension(warehouse, PRODUCTS.table, known)
         late_dimensions.add_late_members(warehouse, PRODUCTS, read_table(spark, data_dir, "master_feed"), as_of)
 
-    first_load = late_dimensions.with_surrogate_key(orders, known, PRODUCTS, "order_date")
-    run_together(spark, lambda: merge(facts, first_load), update_dimension)
+    run_together(spark, load_orders, update_dimension)
+    unkeyed = facts.read().where("product_id IS NOT NULL AND product_sk IS NULL")
+    known_ids = known.select("product_id").distinct()
+    orphans = lookup_join(unkeyed, known_ids, ["product_id"], "left_anti", key_source=unkeyed)
     products = warehouse.read(PRODUCTS.table)
     late_dimensions.rekey_orphans(facts, products, PRODUCTS, "order_date")
-    named_products = facts.read().where("product_id IS NOT NULL")
-    former_orphans = lookup_join(named_products, known.select("product_id").distinct(), ["product_id"], "left_anti")
+    former_orphans = facts.read().join(orphans.select("order_id"), "order_id", "left_semi")
     return lookup_join(former_orphans, products.select("product_sk", "sku"), ["product_sk"]).select(
         "order_id", "product_id", *named(repaired="product_sk IS NOT NULL"), "sku", "product_sk"
     )

@@ -19,7 +19,8 @@ def _master_records(entity: str, attributes: str) -> str:
 def _classified(entity: str, incoming: str, tracked: str) -> str:
     differs = " OR ".join(f"d.{column} IS DISTINCT FROM i.{column}" for column in tracked.split(", "))
     return f"""(
-        SELECT *, CASE (SELECT bool_or({differs}) FROM dim_{entity} d WHERE d.{entity}_id = i.{entity}_id AND is_current)
+        SELECT *,
+            CASE (SELECT bool_or({differs}) FROM dim_{entity} d WHERE d.{entity}_id = i.{entity}_id AND is_current)
             WHEN true THEN 'changed' WHEN false THEN 'unchanged' ELSE 'new' END AS key_state
         FROM {incoming} i)"""
 

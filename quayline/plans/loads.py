@@ -14,7 +14,8 @@ from quayline.functions.columns import named
 from quayline.functions.times import utc
 from quayline.jobs import fact_loads, zones
 from quayline.jobs.dimension_loads import MASTER_DATA, seed_dimension
-from quayline.jobs.refresh import Refresh, read_source_list, table_counts
+from quayline.jobs.refresh import Refresh, table_counts
+from quayline.jobs.source_list import read_source_list
 from quayline.operators import facts
 from quayline.operators.joins import union_all
 from quayline.operators.merge import classify_batch

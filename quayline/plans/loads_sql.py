@@ -130,7 +130,8 @@ WRITE_FACT = f"SELECT count(*) AS rows_written, count(*) AS table_rows FROM {SNA
 WRITE_FACT_APPEND = """
 SELECT unnest([1, 2, 3]) AS call_number, unnest([early, 0, total - early]) AS rows_written,
     unnest([early, early, total]) AS table_rows
-FROM (SELECT count(*) AS total, count(*) FILTER (reading_timestamp < DATE '2022-01-01') AS early FROM sensor_readings)"""
+FROM (
+    SELECT count(*) AS total, count(*) FILTER (reading_timestamp < DATE '2022-01-01') AS early FROM sensor_readings)"""
 
 CLUSTERED_FACT_WRITE = """
 SELECT 'orders' AS dataset, order_date AS data_date, count(*) AS row_count, count(DISTINCT order_id) AS distinct_ids

@@ -13,7 +13,7 @@ from quayline.operators.joins import union_all
 from quayline.plans import inputs
 from quayline.schemas import READING_KEY, SUPPLIER_ATTRIBUTES
 from quayline.sources.landing import read_dimensions, read_table
-from quayline.sources.weather_responses import RESPONSE_KEY, decode_responses
+from quayline.sources.weather_responses import RESPONSE_KEY, decode_responses, without_usable_bodies
 from quayline.storage.warehouse import Warehouse
 
 
@@ -46,7 +46,7 @@ def validate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every weather call, ``ok`` or why it gave no snapshot. The failures are quarantined."""
-    decoded = decode_responses(read_table(spark, data_dir, "weather_responses"))
+    decoded = materialize(without_usable_bodies(decode_responses(read_table(spark, data_dir, "weather_responses"))))
     Warehouse.scratch(spark).table("weather_responses", zone="quarantine").append(validation.rejected(decoded))
     return decoded.select(*RESPONSE_KEY, "http_status", *named(verdict="coalesce(reason, 'ok')")).distinct()
 

@@ -107,7 +107,8 @@ WITH counts(subject, total_rows, resolved) AS (
         count({version_value("product", "product_sk", "o.product_id", "o.order_date")}) FROM {ORDERS} o
     UNION ALL SELECT 'origin_warehouse_sk', count(*),
         count({version_value("warehouse", "warehouse_sk", "s.origin_warehouse", "s.shipped_at")}) FROM {SHIPMENTS} s
-    UNION ALL SELECT 'carrier_sk', count(*), count(carrier_sk) FROM {SHIPMENTS} LEFT JOIN dim_carrier USING (carrier_id))
+    UNION ALL SELECT 'carrier_sk', count(*), count(carrier_sk)
+        FROM {SHIPMENTS} LEFT JOIN dim_carrier USING (carrier_id))
 SELECT 'key_resolution' AS gate, subject, total_rows, total_rows - resolved AS orphan_rows,
     coalesce(resolved / nullif(total_rows, 0), 1) AS observed, resolved = total_rows AS passed
 FROM counts"""

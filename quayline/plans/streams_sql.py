@@ -26,12 +26,14 @@ SELECT device_id, window_start, count(*) FILTER (NOT late) AS timely_readings, c
 FROM judged GROUP BY ALL"""
 
 LATE_MESSAGES = f"""
-SELECT message_id FROM {FIRST_ARRIVALS} WHERE received_at > date_trunc('hour', reading_timestamp) + INTERVAL 75 MINUTES"""
+SELECT message_id FROM {FIRST_ARRIVALS}
+WHERE received_at > date_trunc('hour', reading_timestamp) + INTERVAL 75 MINUTES"""
 
 STREAM_COLD_CHAIN_ALERTS = f"SELECT message_id, {ALERT_COLUMNS} FROM {LIVE_READINGS} WHERE {BREACH}"
 
 STREAM_SHIPMENT_ALERTS = f"""
-SELECT shipment_id, order_id, carrier_id, customer_id, count(DISTINCT (device_id, reading_timestamp)) AS breach_readings,
+SELECT shipment_id, order_id, carrier_id, customer_id,
+    count(DISTINCT (device_id, reading_timestamp)) AS breach_readings,
     min(reading_timestamp) AS first_breach_at, max(reading_timestamp) AS last_breach_at
 FROM {LIVE_READINGS} LEFT JOIN {SHIPMENTS} USING (shipment_id) LEFT JOIN {ORDERS} USING (order_id)
 WHERE shipment_id IS NOT NULL AND {BREACH} GROUP BY ALL"""
@@ -65,7 +67,8 @@ STREAM_KPI_REFRESH = f"SELECT warehouse_id, count(*) AS order_count, {FOUR_KPIS}
 SILENT_DEVICE_ALERTS = f"""
 WITH readings AS {LIVE_READINGS},
 heartbeats AS (
-    SELECT device_id, shipment_id, time_bucket(INTERVAL 5 MINUTES, received_at) AS beat, max(received_at) AS last_heard_at
+    SELECT device_id, shipment_id, time_bucket(INTERVAL 5 MINUTES, received_at) AS beat,
+        max(received_at) AS last_heard_at
     FROM readings GROUP BY ALL),
 silences AS (
     SELECT *, beat + INTERVAL 35 MINUTES AS alert_at FROM heartbeats

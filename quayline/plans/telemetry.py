@@ -55,16 +55,22 @@ def shipment_cold_chain_report(spark: SparkSession, data_dir: str, allowed: Temp
     return cold_chain.shipment_report(read_table(spark, data_dir, "sensor_readings"), allowed)
 
 
+def shipment_kinetic_temperature(
+    spark: SparkSession, data_dir: str, allowed: TemperatureRange = COLD_CHAIN
+) -> DataFrame:
+    """Each shipment's mean kinetic temperature, by which goods that had an excursion may still be released."""
+    return cold_chain.mean_kinetic_temperature(read_table(spark, data_dir, "sensor_readings"), allowed)
+
+
+def stuck_temperature_probes(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
+    """The spells in which a device repeated one temperature for hours, so that its record cannot be trusted."""
+    return cold_chain.stuck_probes(read_table(spark, data_dir, "sensor_readings"), min_hours)
+
+
 def cold_chain_by_carrier(spark: SparkSession, data_dir: str, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
     """Per carrier, the cold-chain shipments that were monitored and those that left the range."""
-    return cold_chain.breaches_by_carrier(
-        inputs.shipments(spark, data_dir),
-        inputs.orders(spark, data_dir),
-        read_table(spark, data_dir, "dim_product"),
-        read_table(spark, data_dir, "sensor_readings"),
-        allowed,
-        key_source=read_table(spark, data_dir, "order_records"),
-    )
+    tables = ("wms_shipments", "order_records", "dim_product", "sensor_readings")
+    return cold_chain.breaches_by_carrier(*[read_table(spark, data_dir, name) for name in tables], allowed)
 
 
 def device_reporting_gaps(spark: SparkSession, data_dir: str, max_gap: Duration = cold_chain.MAX_GAP) -> DataFrame:

@@ -75,6 +75,31 @@ SELECT shipment_id, count(*) AS moments, count(*) FILTER (breach) AS breach_mome
     min(lowest) AS min_temperature_c, max(highest) AS max_temperature_c, NOT bool_or(breach) AS compliant
 FROM timed GROUP BY shipment_id"""
 
+SHIPMENT_KINETIC_TEMPERATURE = """
+WITH weighted AS (
+    SELECT shipment_id, temperature_c, time_bucket(INTERVAL 5 MINUTES, reading_timestamp) AS start,
+        1 / count(*) OVER (PARTITION BY shipment_id, start) AS weight
+    FROM sensor_readings
+    WHERE shipment_id IS NOT NULL AND start IS NOT NULL AND isfinite(temperature_c) AND temperature_c > -273.15)
+SELECT shipment_id, count(DISTINCT start) AS windows, sum(weight * temperature_c) / windows AS mean_temperature_c,
+    -10000 / ln(sum(weight * exp(-10000 / (temperature_c + 273.15))) / windows) - 273.15 AS kinetic_temperature_c,
+    round(kinetic_temperature_c, 2) > 8 AS too_warm
+FROM weighted GROUP BY shipment_id"""
+
+STUCK_TEMPERATURE_PROBES = f"""
+WITH flat_hours AS (
+    SELECT device_id, date_trunc('hour', reading_timestamp) AS hour, min(reading_timestamp) AS first_at,
+        max(reading_timestamp) AS last_at, min(temperature_c) AS value
+    FROM {READINGS} WHERE isfinite(temperature_c) GROUP BY ALL
+    HAVING count(DISTINCT temperature_c) = 1 AND count(DISTINCT reading_timestamp) > 1),
+linked AS (
+    SELECT *, lag(hour) OVER w = hour - INTERVAL 1 HOUR AND lag(value) OVER w = value AS continues
+    FROM flat_hours WINDOW w AS (PARTITION BY device_id ORDER BY hour)),
+numbered AS (
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY device_id ORDER BY hour) AS spell FROM linked)
+SELECT device_id, min(first_at) AS started_at, max(last_at) AS ended_at, count(*) AS hours, value AS temperature_c
+FROM numbered GROUP BY device_id, spell, value HAVING hours >= 3"""
+
 COLD_CHAIN_BY_CARRIER = f"""
 WITH outcomes AS (
     SELECT shipment_id, bool_or({BREACH}) AS breach FROM sensor_readings WHERE isfinite(temperature_c) GROUP BY 1)

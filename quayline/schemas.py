@@ -64,6 +64,8 @@ SHIPMENT_RECORD = {
     "last_updated": "timestamp_ntz",
 }
 
+TRACKING_EVENT = {"carrier_id": "string", "tracking_number": "string", "state": "string", "event_at": "timestamp_ntz"}
+
 MEASURES = ("temperature_c", "humidity_pct", "latitude", "longitude", "shock_g", "battery_pct")
 
 READING = {

@@ -46,6 +46,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return parsed.select(*responses.columns, computed_once(**{name: name for name in SNAPSHOT_VALUES}, reason=reason))
 
 
+def without_usable_bodies(decoded: DataFrame) -> DataFrame:
+    """Decoded responses of which only the unusable ones, which someone may want to look at, keep their body."""
+    return decoded.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
+
+
 def to_snapshots(usable: DataFrame) -> DataFrame:
     """Decoded, usable responses as snapshots in metric units, one per location and time.
 

@@ -115,7 +115,8 @@ def upsert(table: StoredTable, batch: DataFrame) -> int:
 def stored_rows_for(table: StoredTable, batch: DataFrame) -> DataFrame:
     """The stored rows that share their key with a row of ``batch``, which is read more than once."""
     keys = table.layout.keys
-    return join_on_key(_within_reach(table, table.manifest(), batch), batch.select(*keys), keys, "left_semi").drop("_file")
+    stored = _within_reach(table, table.manifest(), batch).drop("_file")
+    return join_on_key(stored, batch.select(*keys), keys, "left_semi")
 
 
 def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataFrame:

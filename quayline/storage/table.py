@@ -209,7 +209,8 @@ def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.daily:
         return rows.withColumn("_day", day_of(layout.time)).hint("rebalance", "_day")
     tie_break = layout.keys or ["_origin"]
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(layout.time, *tie_break).drop("_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.repartitionByRange(layout.time, *tie_break).drop("_origin")
 
 
 def _is_one_of(days: Collection[date | None]) -> Column:

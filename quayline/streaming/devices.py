@@ -37,7 +37,8 @@ def start_device_status(
     status = (
         readings.groupBy("device_id")
         .agg(*named(newest=F.max_by(reading, newest_then_first_sent), last_received_at="max(received_at)"))
-        .select("device_id", "newest.*", allowed.breached("newest.temperature_c").alias("in_breach"), "last_received_at")
+        .withColumn("in_breach", allowed.breached("newest.temperature_c"))
+        .select("device_id", "newest.*", "in_breach", "last_received_at")
     )
     table = warehouse.table(DEVICE_STATUS, Layout(("device_id",)))
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.execution import spread
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.jobs.dimension_loads import SUPPLIERS
-from quayline.operators.precedence import current_orders, current_shipments
+from quayline.operators.precedence import current_shipments
 from quayline.operators.shipments import shipment_contacts
 from quayline.sources.landing import read_table, stream_table
 from quayline.sources.messages import TELEMETRY_TOPICS, live_readings
@@ -60,8 +60,7 @@ class LandedStreams:
 
     def shipment_alerts(self) -> StreamingQuery:
         """List the shipments with breaches and whom to notify."""
-        order_records = read_table(self.warehouse.spark, self.data_dir, "order_records")
-        contacts = shipment_contacts(self._shipments(), current_orders(order_records))
+        contacts = shipment_contacts(self._table("wms_shipments"), self._table("order_records"))
         return alerts.start_shipment_alerts(self._readings(), self.warehouse, contacts, self.allowed, self.interval)
 
     def incidents(self) -> StreamingQuery:
@@ -74,7 +73,8 @@ class LandedStreams:
 
     def silence_alerts(self) -> StreamingQuery:
         """Alert on trackers that fall silent under way."""
-        return devices.start_silence_alerts(self._readings(), self.warehouse, self._shipments(), interval=self.interval)
+        shipments = current_shipments(self._table("wms_shipments"))
+        return devices.start_silence_alerts(self._readings(), self.warehouse, shipments, interval=self.interval)
 
     def live_anomalies(self) -> StreamingQuery:
         """Score temperatures against their tracker's past."""
@@ -92,11 +92,11 @@ class LandedStreams:
         return stream_table(self.warehouse.spark, self.data_dir, table, files_per_batch=self.files_per_batch)
 
     def _readings(self) -> DataFrame:
-        landed = read_table(self.warehouse.spark, self.data_dir, "sensor_messages")
-        return live_readings(spread(self._stream("sensor_messages"), sized_like=landed), self.topics)
+        messages = spread(self._stream("sensor_messages"), sized_like=self._table("sensor_messages"))
+        return live_readings(messages, self.topics)
 
-    def _shipments(self) -> DataFrame:
-        return current_shipments(read_table(self.warehouse.spark, self.data_dir, "wms_shipments"))
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.warehouse.spark, self.data_dir, name)
 
 
 STREAMS = {name: job for name, job in vars(LandedStreams).items() if callable(job) and not name.startswith("_")}

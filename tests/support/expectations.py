@@ -101,6 +101,8 @@ SQL = {
     telemetry.cold_chain_breach_count: telemetry_sql.COLD_CHAIN_BREACH_COUNT,
     telemetry.cold_chain_excursions: telemetry_sql.COLD_CHAIN_EXCURSIONS,
     telemetry.shipment_cold_chain_report: telemetry_sql.SHIPMENT_COLD_CHAIN_REPORT,
+    telemetry.shipment_kinetic_temperature: telemetry_sql.SHIPMENT_KINETIC_TEMPERATURE,
+    telemetry.stuck_temperature_probes: telemetry_sql.STUCK_TEMPERATURE_PROBES,
     telemetry.cold_chain_by_carrier: telemetry_sql.COLD_CHAIN_BY_CARRIER,
     telemetry.device_reporting_gaps: telemetry_sql.DEVICE_REPORTING_GAPS,
     telemetry.alert_latency_sla: telemetry_sql.ALERT_LATENCY_SLA,
@@ -118,6 +120,7 @@ SQL = {
     demand.demand_features_refresh: demand_sql.DEMAND_FEATURES_REFRESH,
     demand.weather_enrich: demand_sql.WEATHER_ENRICH,
     demand.warehouse_demand_features: demand_sql.WAREHOUSE_DEMAND_FEATURES,
+    demand.demand_patterns: demand_sql.DEMAND_PATTERNS,
     demand.demand_baseline_backtest: demand_sql.DEMAND_BASELINE_BACKTEST,
     demand.demand_exponential_smoothing: demand_sql.DEMAND_EXPONENTIAL_SMOOTHING,
     dimensions.load_dim_time: dimensions_sql.CALENDAR,

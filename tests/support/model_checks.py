@@ -37,7 +37,8 @@ def clipped_baselines(result: pa.Table, data_dir: str) -> None:
 
 def joint_anomalies(result: pa.Table, data_dir: str) -> None:
     measures = ["temperature_c", "humidity_pct", "shock_g"]
-    sql = f"SELECT device_id, reading_timestamp, COLUMNS({measures}) FROM {READINGS} WHERE isfinite(COLUMNS({measures}))"
+    each = f"COLUMNS({measures})"
+    sql = f"SELECT device_id, reading_timestamp, {each} FROM {READINGS} WHERE isfinite({each})"
     readings = run_sql(data_dir, sql).to_pandas()
     is_recent = readings.reading_timestamp >= "2022-05-01"
     training, recent = readings[~is_recent][measures], readings[is_recent]
@@ -67,7 +68,8 @@ def adjusted_transit(result: pa.Table, data_dir: str) -> None:
 
 
 def late_delivery_risk(result: pa.Table, data_dir: str) -> None:
-    assert_same_table(result.drop_columns("late_probability"), run_sql(data_dir, shipments_sql.RECENT_SHIPMENT_OUTCOMES))
+    outcomes = run_sql(data_dir, shipments_sql.RECENT_SHIPMENT_OUTCOMES)
+    assert_same_table(result.drop_columns("late_probability"), outcomes)
     scored = result.to_pandas()
     assert scored.late_probability.between(0, 1).all()
     known = scored.dropna()
@@ -124,7 +126,8 @@ def temperature_percentiles(result: pa.Table, data_dir: str) -> None:
 
 
 def active_devices(result: pa.Table, data_dir: str) -> None:
-    found, exact = (table.sort_by("reading_date") for table in (result, run_sql(data_dir, telemetry_sql.ACTIVE_DEVICES)))
+    found = result.sort_by("reading_date")
+    exact = run_sql(data_dir, telemetry_sql.ACTIVE_DEVICES).sort_by("reading_date")
     estimates = ["devices_day", "devices_30d", "shipments_30d"]
     assert_same_table(found.drop_columns(estimates), exact.drop_columns(estimates))
     for name in estimates:

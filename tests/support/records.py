@@ -42,7 +42,13 @@ _SHIPMENT = {
     "last_updated": MORNING,
 }
 _READING = {"device_id": "D1", "shipment_id": "S1", "reading_timestamp": MORNING, "temperature_c": 5.0}
-_SUPPLIER = {"supplier_id": "V1", "name": "Alder", "country": "DE", "quality_tier": "STANDARD", "contract_terms_days": 30}
+_SUPPLIER = {
+    "supplier_id": "V1",
+    "name": "Alder",
+    "country": "DE",
+    "quality_tier": "STANDARD",
+    "contract_terms_days": 30,
+}
 
 
 def at(minutes: float) -> datetime:
@@ -57,7 +63,8 @@ def may(day: int) -> date:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples with nulls first, or as plain values if there is one column."""
-    found = sorted(map(tuple, rows.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] if len(row) == 1 else row for row in found]
 
 
@@ -83,7 +90,8 @@ class Records:
         return self.rows(schemas.READING, *rows, **_READING)
 
     def temperatures(self, by_minute: Iterable[tuple[float, float | None]]) -> DataFrame:
-        return self.readings(*[{"reading_timestamp": at(minute), "temperature_c": value} for minute, value in by_minute])
+        rows = [{"reading_timestamp": at(minute), "temperature_c": value} for minute, value in by_minute]
+        return self.readings(*rows)
 
     def supplier_changes(self, *rows: Mapping) -> DataFrame:
         numbered = [{"change_id": number, "changed_at": at(number), **row} for number, row in enumerate(rows, 1)]

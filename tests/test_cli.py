@@ -1,10 +1,17 @@
 """The command line, and the source list behind its refresh."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from quayline import schemas
 from quayline.cli import main
-from quayline.jobs.refresh import read_source_list, table_counts
+from quayline.functions.numbers import TemperatureRange
+from quayline.jobs.refresh import table_counts
+from quayline.jobs.source_list import read_source_list
 from quayline.plans import loads_sql
+from quayline.plans.catalog import available_plans, with_settings
 from quayline.sources import csv_files
 from tests.support.comparison import assert_same_table, run_sql
 from tests.support.records import values
@@ -40,12 +47,54 @@ def test_refresh_loads_one_source_or_all_and_can_be_repeated(warehouse, tiny_dir
 
 def test_the_other_jobs_write_to_the_warehouse(warehouse, tiny_dir):
     places = f"--data {tiny_dir} --warehouse {warehouse.root}"
-    commands = {"publish-kpis": "kpi_metrics", "refresh-features": "demand_features", "stream live_windows": "live_windows"}
+    commands = {
+        "publish-kpis": "kpi_metrics",
+        "refresh-features": "demand_features",
+        "stream live_windows --files-per-batch 1 --daily-folders": "live_windows",
+    }
     for command, table in commands.items():
         main(f"{command} {places}".split())
         assert not warehouse.read(table).isEmpty()
 
 
+def test_a_refresh_takes_only_the_files_that_are_new(make, warehouse, tmp_path):
+    for minute in (0, 1):
+        make.temperatures([(minute, 5.0)]).write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+        main(f"refresh --source logger_readings --data {tmp_path} --warehouse {warehouse.root}".split())
+    assert warehouse.table("logger_readings", zone="raw").read().count() == 2
+    assert warehouse.read("fact_telemetry").count() == 2
+
+
+def test_maintenance_commands_report_what_they_did(make, warehouse, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *_, **__: None)
+    warehouse.table("dim_carrier").append(make.rows(schemas.DIM_CARRIER, {"carrier_sk": 1, "carrier_id": "C1"}))
+    make.shipments({}).write.parquet(f"{tmp_path}/wms_shipments.parquet")
+    make.rows(schemas.TRACKING_EVENT).write.parquet(f"{tmp_path}/carrier_events.parquet")
+    reports = {
+        "compact dim_carrier": "1 rows rewritten",
+        "export dim_carrier --url jdbc:example:marts": "1 rows written",
+        f"load-tracking --data {tmp_path}": "1 shipments changed",
+        "repair-keys": "dim_product: 0 orders repaired",
+    }
+    for command, report in reports.items():
+        main(f"{command} --warehouse {warehouse.root}".split())
+        assert report in capsys.readouterr().out
+
+
+def test_plan_parameters_are_read_like_their_defaults():
+    settings = {
+        "kpi_summary": ("as_of=2026-05-01", date(2026, 5, 1)),
+        "telemetry_windows": ("widths_minutes=10,30", (10, 30)),
+        "cold_chain_alerts": ("allowed=-25,-15", TemperatureRange(-25, -15)),
+        "zscore_anomalies": ("threshold=3", 3.0),
+        "device_reporting_gaps": ("max_gap=1h", "1h"),
+    }
+    for name, (setting, value) in settings.items():
+        assert list(with_settings(available_plans()[name], [setting]).keywords.values()) == [value]
+    with pytest.raises(ValueError, match="no parameter 'when'"):
+        with_settings(available_plans()["kpi_summary"], ["when=now"])
+
+
 def test_plans_can_be_listed_and_saved(spark, tiny_dir, tmp_path, capsys):
     main(["plans"])
     assert "lane_performance" in capsys.readouterr().out

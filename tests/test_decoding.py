@@ -22,7 +22,8 @@ def body(**fields):
 
 def responses(make, *rows):
     numbered = [{"fetched_at": at(minute), **row} for minute, row in enumerate(rows)]
-    return make.rows(schemas.WEATHER_RESPONSE, *numbered, location_id="10001", lat=1.5, lon=2.5, http_status=200, body=body())
+    place = {"location_id": "10001", "lat": 1.5, "lon": 2.5}
+    return make.rows(schemas.WEATHER_RESPONSE, *numbered, **place, http_status=200, body=body())
 
 
 def not_one_object(good):
@@ -39,8 +40,11 @@ def test_a_message_is_rejected_for_its_first_problem(make):
     cases = {
         "encoding": [b"\xff\xfe", payload().encode()[:-2] + b'\xc3"}'],
         "json": not_one_object(payload()),
-        "device_id": ["{}", *[payload(device_id=bad, timestamp=1) for bad in (None, 7, -1.5, True, False, [], {"a": 1})]],
-        "timestamp": ['{"device_id": ""}', *[payload(timestamp=bad) for bad in (None, 1650000000, "2022-02-30T00:00:00")]],
+        "device_id": ["{}", *[payload(device_id=bad, timestamp=1) for bad in (None, 7, -1.5, True, False, [], {})]],
+        "timestamp": [
+            '{"device_id": ""}',
+            *[payload(timestamp=bad) for bad in (None, 1650000000, "2022-02-30T00:00:00")],
+        ],
         "shipment_id": [payload(shipment_id=bad, shock_g="x") for bad in (5, False, ["S1"], {})],
         "measure": [payload(battery_pct=bad) for bad in ("warm", "", "40F", "1d", "0x1p3", "4,5", [4], {"v": 4})],
         None: [
@@ -88,7 +92,9 @@ def test_a_response_is_rejected_for_its_first_problem(make):
         "temp_c": [body(main=bad) for bad in (None, 5, "", "mild", [1], {"temp": None}, {"temp": [1]}, {"temp": True})],
         "humidity_pct": [body(main={"temp": 1}, wind=None)],
         "wind_kmh": [body(wind=bad) for bad in (3, [{"speed": 3}], {"speed": "calm"})],
-        "condition": [body(weather=bad) for bad in ([], [{"main": 5}], {"main": "Rain"}, "Rain", ["x", {"main": "Rain"}])],
+        "condition": [
+            body(weather=bad) for bad in ([], [{"main": 5}], {"main": "Rain"}, "Rain", ["x", {"main": "Rain"}])
+        ],
         None: [body(weather=[{"main": "fog"}, 5]), body(rain={"3h": 2}), body(rain=None), body(rain={"1h": None})],
     }
     expected = [({"body": text}, reason) for reason, texts in cases.items() for text in texts]

@@ -38,6 +38,24 @@ def test_a_missing_quantity_leaves_its_frames_incomplete(make):
     assert [mean for _, mean in values(rolling, "demand_date", "qty_rolling_mean_2")] == [None, None, None, None, 4.0]
 
 
+def test_rolling_values_are_exact_after_a_huge_quantity(make):
+    daily = make.table(DEMAND, [("M1", may(day), quantity) for day, quantity in enumerate([10**16, 3, 3, 3, 0], 1)])
+    last = demand.with_history_features(daily, widths=[3]).where("quantity = 0")
+    assert values(last, "qty_rolling_mean_3", "qty_rolling_std_3") == [(3.0, 0.0)]
+
+
+def test_fractional_quantities_are_not_cut(make):
+    daily = make.table(DEMAND.replace("bigint", "double"), [("M1", may(day), day / 4) for day in (1, 2, 3)])
+    assert values(demand.with_history_features(daily, widths=[2]), "qty_rolling_mean_2") == [None, None, 0.375]
+
+
+def test_demand_patterns(make):
+    sales = {"smooth": (1, 6), "erratic": (1, 90), "intermittent": (9, 6), "lumpy": (9, 90), "once": (1, 0)}
+    rows = [row for name, (wait, size) in sales.items() for row in [(name, may(1), 5), (name, may(1 + wait), size)]]
+    patterns = dict(values(demand.demand_patterns(make.table(DEMAND, rows)), "product_id", "pattern"))
+    assert patterns == {**{name: name for name in sales}, "once": None}
+
+
 def test_calendar_features_with_a_table_of_holidays(make):
     daily = make.table(DEMAND, [("M1", may(1), 1), ("M1", may(3), 1), ("M1", may(25), 1)])
     features = demand.demand_features(daily, holidays=make.table("holiday_date date", [(may(1),), (may(1),)]))
@@ -69,7 +87,8 @@ def test_a_refresh_equals_a_rebuild_and_reports_only_changes(make, warehouse):
 
     changes = values(refresh_features(warehouse, records), "product_id", "change_type", "quantity")
 
-    assert changes == [("M1", "deleted", None), ("M1", "updated", 1444), ("M1", "updated", 1521), ("M3", "inserted", 1369)]
+    later_days = [("M1", "updated", 38**2), ("M1", "updated", 39**2)]
+    assert changes == [("M1", "deleted", None), *later_days, ("M3", "inserted", 37**2)]
     rebuilt = demand.demand_features(demand.daily_demand(current_orders(records)))
     assert_same_table(warehouse.read(FEATURES).toArrow(), rebuilt.toArrow())
     assert refresh_features(warehouse, records).isEmpty()

@@ -1,11 +1,13 @@
 """Scratch space, spreading small inputs, and running actions side by side."""
 
 import threading
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from quayline.execution import cached, materialize, run_together, spread
+from quayline.execution import cached, materialize, run_together, spread, staged
 from quayline.session import scratch_path
 from tests.support.physical_plans import final_plan
 from tests.support.records import values
@@ -17,6 +19,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
+def test_staged_rows_are_removed_even_after_an_error(spark):
+    with pytest.raises(LookupError), staged(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert values(rows) == [0, 1, 2]
+        raise LookupError
+    assert folder.parent.exists()
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -52,7 +52,7 @@ def test_literals_with_a_zone_are_converted(spark):
     assert values(spark.range(1).select(times.utc(noon_in_delhi))) == [datetime(2026, 5, 1, 6, 30)]
 
 
-@pytest.mark.parametrize(("duration", "seconds"), [("5min", 300), ("1h", 3600), ("2 days", 172800), (timedelta(0, 9), 9)])
+@pytest.mark.parametrize(("duration", "seconds"), [("5min", 300), ("1h", 3600), ("1 day", 86400), (timedelta(0, 9), 9)])
 def test_durations(duration, seconds):
     assert times.duration_seconds(duration) == seconds
 

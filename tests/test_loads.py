@@ -42,7 +42,8 @@ def test_a_dimension_load_survives_stops_and_replays(make, warehouse, monkeypatc
 def test_carriers_are_overwritten_in_place_and_keep_their_keys(make, warehouse):
     stored = make.table(schemas.ddl(schemas.DIM_CARRIER), [(7, "C1", "Old", "EXPRESS")])
     dimension_loads.seed_dimension(warehouse, "dim_carrier", stored)
-    feed = make.rows(schemas.MASTER_CHANGE, {"entity_id": "C1"}, {"entity_id": "C2"}, entity="carrier", name="New", changed_at=at(0))
+    changes = [{"entity_id": "C1"}, {"entity_id": "C2"}]
+    feed = make.rows(schemas.MASTER_CHANGE, *changes, entity="carrier", name="New", changed_at=at(0))
     assert [dimension_loads.load_type1(warehouse, CARRIERS, feed, AS_OF) for _ in range(2)] == [2, 0]
     assert values(warehouse.read("dim_carrier"))[0] == (7, "C1", "New", None)
 
@@ -101,7 +102,8 @@ def test_a_logger_download_outranks_the_live_message_for_the_same_moment(spark,
     assert drain_messages(stream_table(spark, str(tmp_path), "sensor_messages"), warehouse) == (3, 1, 2)
 
     download = make.temperatures([(0, 8.0004), (0, 3.0), (2, 1e9)])
-    reports = [fact_loads.load_logger_readings(warehouse, zones.land_batch(warehouse, "loggers", download, run)) for run in "ab"]
+    extracts = [zones.land_batch(warehouse, "loggers", download, run_id) for run_id in ("first", "again")]
+    reports = [fact_loads.load_logger_readings(warehouse, extract) for extract in extracts]
 
     assert [report.rows_written for report in reports] == [2, 0]
     facts = values(warehouse.read("fact_telemetry"), "reading_timestamp", "temperature_c", "is_cold_chain_breach")
@@ -113,7 +115,7 @@ def test_stored_orders_are_repaired_when_their_supplier_arrives(make, warehouse)
     feed, facts = make.supplier_changes({}), warehouse.table("fact_order")
     for expected in (1, 0):
         assert late_dimensions.add_late_members(warehouse, SUPPLIERS, feed, AS_OF) == expected
-        assert late_dimensions.rekey_orphans(facts, warehouse.read("dim_supplier"), SUPPLIERS, "order_date_key") == expected
+        assert late_dimensions.rekey_order_facts(warehouse)["dim_supplier"] == expected
     (key,) = values(warehouse.read("dim_supplier"), "supplier_sk")
     assert values(facts.read(), "order_id", "supplier_sk") == [("O1", key), ("O2", None)]
 

@@ -96,8 +96,10 @@ def test_risk_is_learned_only_from_deliveries_known_at_the_cut(make):
 
     past = sent("slow", 9, 80) + sent("slow", 4, 20) + sent("quick", 4, 95) + sent("quick", 9, 5)
     delivered_after_the_cut = sent("quick", 25, 900)
-    new = [{"shipment_id": str(by), "carrier_id": by, "shipped_at": at(30_000)} for by in ("slow", "quick", "new", None)]
-    risk = dict(values(late_delivery_risk(make.shipments(*past, *delivered_after_the_cut, *new), may(20)).drop("is_late")))
+    carriers = ("slow", "quick", "new", None)
+    new = [{"shipment_id": str(carrier), "carrier_id": carrier, "shipped_at": at(30_000)} for carrier in carriers]
+    scored = late_delivery_risk(make.shipments(*past, *delivered_after_the_cut, *new), may(20))
+    risk = dict(values(scored, "shipment_id", "late_probability"))
     assert 0 < risk["quick"] < min(risk["new"], risk["None"]) <= max(risk["new"], risk["None"]) < risk["slow"] < 1
 
 
@@ -106,8 +108,9 @@ def test_risk_without_any_history_is_even(make):
 
 
 def test_segments_separate_four_groups_and_ignore_a_constant(make):
-    points = make.table("x double, y double", [(centre + offset, 1.0) for centre in (0, 10, 20, 30) for offset in (0.0, 0.5)])
-    assert [segment for _, segment in values(with_segment(points, ["x", "y"], 4), "x", "segment")] == [3, 3, 2, 2, 1, 1, 0, 0]
+    points = make.table("x double, y double", [(x, 1.0) for x in (0.0, 0.5, 10.0, 10.5, 20.0, 20.5, 30.0, 30.5)])
+    segments = dict(values(with_segment(points, ["x", "y"], 4), "x", "segment"))
+    assert list(segments.values()) == [3, 3, 2, 2, 1, 1, 0, 0]
 
 
 @pytest.mark.parametrize("points", [[1.0] * 5, [1.0] * 50 + [2.0], [0.0] * 200 + [1e-6, 1.0, 1000.0]], ids=len)
@@ -123,7 +126,8 @@ def test_joint_distance_sees_a_broken_correlation_whatever_the_units(make):
     distances = []
     for unit in (1, 1e9):
         norm = mahalanobis.fit_joint_norm(training.withColumn("b", F.col("b") * unit), ["a", "b"], 5)
-        distances.append(values(mahalanobis.joint_anomalies(probes.withColumn("b", F.col("b") * unit), norm, 3), "distance"))
+        anomalies = mahalanobis.joint_anomalies(probes.withColumn("b", F.col("b") * unit), norm, 3)
+        distances.append(values(anomalies, "distance"))
     assert len(distances[0]) == 1
     assert distances[1] == pytest.approx(distances[0])
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
-from quayline.cli import available_plans
+from quayline.plans.catalog import available_plans
 from quayline.plans.orders import kpi_snapshot_backfill
 from tests.support.expectations import CHECKS
 from tests.support.physical_plans import final_plan
@@ -36,7 +36,8 @@ def runs(request: pytest.FixtureRequest) -> Iterator[Runs]:
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=8)
-    yield Runs(data_dir, {each["plan"]: pool.submit(run, each["plan"]) for each in selected if each["runs"] == request.param})
+    plans = [parameters["plan"] for parameters in selected if parameters["runs"] == request.param]
+    yield Runs(data_dir, {plan: pool.submit(run, plan) for plan in plans})
     pool.shutdown(cancel_futures=True)
 
 

@@ -18,7 +18,8 @@ def test_every_failing_order_column_is_named_in_table_order(make):
         ({"product_id": f" {'📦' * 64}\n", "currency": None, "status": None}, None),
         ({"product_id": "x" * 65}, "product_id"),
         ({"status": "delivered", "quantity_ordered": 0, "supplier_id": None}, "supplier_id,quantity_ordered,status"),
-        ({"quantity_shipped": -1, "unit_price": Decimal(-1), "currency": "EURO"}, "quantity_shipped,unit_price,currency"),
+        ({"quantity_shipped": -1, "unit_price": Decimal(-1)}, "quantity_shipped,unit_price"),
+        ({"currency": "EURO"}, "currency"),
         ({"quantity_ordered": None, "order_date": None, "status": " "}, "quantity_ordered,order_date,status"),
     ]
     orders = make.orders(*[{**row, "order_id": str(number)} for number, (row, _) in enumerate(cases)])
@@ -53,7 +54,8 @@ def test_orphans_fail_their_gate_raise_an_alert_and_are_listed(make, warehouse,
         "id string, day date, a_sk bigint, a_id string, b_sk bigint, b_id string",
         [("1", may(1), 7, "known", 8, "known"), ("2", may(1), None, "unknown", 8, "known")],
     )
-    assert record_gates(warehouse, "orders", "night-1", [quality.key_resolution_gate(facts, ["a_sk", "b_sk"])]) == ["a_sk"]
+    gate = quality.key_resolution_gate(facts, ["a_sk", "b_sk"])
+    assert record_gates(warehouse, "orders", "night-1", [gate]) == ["a_sk"]
     assert "gate key_resolution failed for a_sk, observed 0.5" in caplog.text
     recorded = warehouse.table("orders", zone="gates").read()
     assert values(recorded, "subject", "passed", "run_id") == [("a_sk", False, "night-1"), ("b_sk", True, "night-1")]

@@ -13,7 +13,8 @@ def scan_property(rows, name):
 
 
 def test_the_extract_filter_reaches_the_source(spark, tiny_dir):
-    assert "GreaterThanOrEqual(erdat,2022-06-01)" in scan_property(ingest.extract_orders_since(spark, tiny_dir), "PushedFilters")
+    extract = ingest.extract_orders_since(spark, tiny_dir)
+    assert "GreaterThanOrEqual(erdat,2022-06-01)" in scan_property(extract, "PushedFilters")
 
 
 def test_alerts_filter_in_the_scan_and_read_four_columns(spark, tiny_dir):

@@ -39,7 +39,8 @@ def own_session(spark):
 def test_a_lookup_join_equals_a_plain_join(shuffling_spark, how, salted):
     rows, lookup = skewed_rows(shuffling_spark), lookup_table(shuffling_spark)
     joined = lookup_join(rows, lookup, ["key"], how, key_source=rows if salted else None)
-    assert joined.toArrow().sort_by("id") == rows.join(lookup, "key", how).select(joined.columns).toArrow().sort_by("id")
+    plain = rows.join(lookup, "key", how).select(joined.columns)
+    assert joined.toArrow().sort_by("id") == plain.toArrow().sort_by("id")
 
 
 def test_only_hot_keys_are_sliced(spark):

@@ -35,7 +35,8 @@ def test_telemetry_files_hold_utc_times_and_empty_fields(spark, make, tmp_path):
     csv_files.write_telemetry_csv(readings.coalesce(1), f"{tmp_path}/readings")
     (file,) = (tmp_path / "readings").glob("*.csv")
     assert file.read_text().splitlines()[:2] == [TELEMETRY_HEADER, "D1,,2026-05-01 08:00:00,NaN,,,,,"]
-    assert values(csv_files.read_telemetry_csv(spark, str(file)), "reading_timestamp", "shipment_id", "temperature_c") == [
+    read_back = csv_files.read_telemetry_csv(spark, str(file))
+    assert values(read_back, "reading_timestamp", "shipment_id", "temperature_c") == [
         (None, None, None),
         (skipped_by_the_session_zone, "S1", -math.inf),
         (at(0), None, None),

@@ -43,7 +43,8 @@ def test_appending_a_run_again_replaces_it(spark, warehouse):
 
 
 def test_newer_rows_win_a_merge_and_a_replay_writes_nothing(make, table):
-    batch = make.table(ROW, [("a", 3, JUNE), ("a", 1, JUNE), ("b", 1, JUNE), ("c", 2, may(9)), (None, 3, None), ("d", 1, None)])
+    winners = [("a", 3, JUNE), (None, 3, None), ("d", 1, None)]
+    batch = make.table(ROW, [*winners, ("a", 1, JUNE), ("b", 1, JUNE), ("c", 2, may(9))])
     assert upsert(table, batch) == 3
     assert values(table.read()) == [(None, 3, None), ("a", 3, JUNE), ("b", 2, may(2)), ("c", 2, JUNE), ("d", 1, None)]
     before = table.manifest()
@@ -71,12 +72,15 @@ def test_a_pending_merge_shows_its_changes_before_it_makes_them(make, table):
         assert table.read().count() == 4
         pending.commit(BatchId("stream", 7))
     assert values(table.read(), "id", "version") == [(None, 2), ("a", 5), ("c", 2)]
-    assert [table.has_merged(BatchId(*each)) for each in (("stream", 7), ("stream", 8), ("other", 0))] == [True, False, False]
+    assert table.has_merged(BatchId("stream", 7))
+    assert not table.has_merged(BatchId("stream", 8))
+    assert not table.has_merged(BatchId("other", 0))
 
 
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, table):
     before = values(table.read())
-    failing = spark.range(100).selectExpr("string(id) AS id", "IF(id = 99, raise_error('lost'), 1) AS version", "date(NULL) AS day")
+    fails_at_the_end = "IF(id = 99, raise_error('lost'), 1) AS version"
+    failing = spark.range(100).selectExpr("string(id) AS id", fails_at_the_end, "date(NULL) AS day")
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         table.append(failing)
     assert values(table.read()) == before

@@ -27,7 +27,7 @@ class Case(NamedTuple):
 
     tables: dict[str, str]
     source: str = "sensor_messages"
-    file_number: str = "hash(message_id) % 3"
+    file_number: str = "hash(row_number() OVER ()) % 3"
 
 
 IN_ORDER = "ntile(3) OVER (ORDER BY message_id) - 1"
@@ -50,8 +50,8 @@ CASES = {
         {devices.SILENCE_LOG: streams_sql.SILENT_DEVICE_ALERTS}, file_number="ntile(3) OVER (ORDER BY received_at) - 1"
     ),
     "live_anomalies": Case({anomalies.LIVE_ANOMALIES: streams_sql.STREAM_ZSCORE_ANOMALIES}, file_number=IN_ORDER),
-    "live_kpis": Case({orders.LIVE_KPIS: streams_sql.STREAM_KPI_REFRESH}, "order_records", "hash(row_number() OVER ()) % 3"),
-    "supplier_history": Case({"supplier_history": dimensions_sql.SUPPLIER_HISTORY}, "supplier_feed", "hash(change_id) % 3"),
+    "live_kpis": Case({orders.LIVE_KPIS: streams_sql.STREAM_KPI_REFRESH}, "order_records"),
+    "supplier_history": Case({"supplier_history": dimensions_sql.SUPPLIER_HISTORY}, "supplier_feed"),
 }
 
 
@@ -73,7 +73,7 @@ def fed_in_three_runs(request, spark, sample_dir, tmp_path_factory):
             STREAMS[job](LandedStreams(warehouse, str(landing))).awaitTermination()
 
         for number in range(3):
-            rows = run_sql(sample_dir, f"SELECT * EXCLUDE (n) FROM (SELECT *, {case.file_number} AS n FROM {case.source}) WHERE n = {number}")
+            rows = run_sql(sample_dir, f"SELECT * FROM {case.source} QUALIFY {case.file_number} = {number}")
             pq.write_table(rows, landing / f"{case.source}.parquet" / f"{number}.parquet")
             if number == 1:
                 outages.retry(warehouse, drain)

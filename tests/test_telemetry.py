@@ -25,7 +25,8 @@ def test_the_range_is_a_parameter(make):
 
 def test_a_window_includes_its_start_and_excludes_its_end(make):
     readings = make.temperatures([(0, 2.0), (4.999, 4.0), (2, math.nan), (5, 9.0)])
-    found = values(telemetry.windows(readings, [5, 60]), "width_minutes", "window_start", "readings", "temperature_c_mean")
+    windows = telemetry.windows(readings, [5, 60])
+    found = values(windows, "width_minutes", "window_start", "readings", "temperature_c_mean")
     assert found == [(5, at(0), 3, 3.0), (5, at(5), 1, 9.0), (60, at(0), 4, 5.0)]
 
 
@@ -62,6 +63,18 @@ def test_a_moment_lasts_until_the_next_but_at_most_half_an_hour(make):
     assert values(cold_chain.shipment_report(readings)) == [("S1", 4, 3, 65 * 60.0, 40 * 60.0, 5.0, 10.0, False)]
 
 
+def test_warm_spells_weigh_more_but_frequent_reports_do_not(make):
+    readings = make.temperatures([*[(second / 60, 0.0) for second in range(50)], (5, 15.0), (10, -999.0)])
+    kinetic = 10_000 / -math.log((math.exp(-10_000 / 273.15) + math.exp(-10_000 / 288.15)) / 2) - 273.15
+    assert values(cold_chain.mean_kinetic_temperature(readings)) == [("S1", 2, 7.5, pytest.approx(kinetic), True)]
+
+
+def test_a_probe_is_stuck_only_through_unbroken_hours_of_one_value(make):
+    steady = [(minute, 4.2) for minute in [*range(0, 240, 30), *range(300, 420, 30)]]
+    stuck = cold_chain.stuck_probes(make.temperatures([*steady, (200, 4.3)]), min_hours=3)
+    assert values(stuck) == [("D1", at(0), at(150), 3, 4.2)]
+
+
 def test_a_gap_is_a_silence_of_more_than_half_an_hour(make):
     gaps = cold_chain.reporting_gaps(make.temperatures([(10, None), (40, None), (70.5, None)]))
     assert values(gaps, "gap_start", "gap_end", "gap_seconds") == [(at(40), at(70.5), 1830.0)]
@@ -81,4 +94,5 @@ def test_a_value_can_be_unusual_for_its_device_but_not_for_the_fleet(make):
     dry, damp = ({"device_id": device, "humidity_pct": level} for device, level in (("dry", 10.0), ("damp", 90.0)))
     readings = make.readings(*[dry, damp] * 10, {**dry, "humidity_pct": 50.0})
     assert zscore_anomalies(readings, ["humidity_pct"]).isEmpty()
-    assert values(zscore_anomalies(readings, ["humidity_pct"], by=["device_id"]), "device_id", "value") == [("dry", 50.0)]
+    by_device = zscore_anomalies(readings, ["humidity_pct"], by=["device_id"])
+    assert values(by_device, "device_id", "value") == [("dry", 50.0)]
