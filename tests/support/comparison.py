@@ -1,10 +1,11 @@
 """Comparing Spark's results with DuckDB's."""
 
-import math
-from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quayline.schemas import SOURCE_TABLES
 
@@ -13,33 +14,32 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` over the source tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for name in SOURCE_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The tables have the same columns, types and rows, in any order."""
+    """The tables have the same columns, types and rows in any order, but for floating-point rounding errors."""
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
-
-
-def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
-    """The rows are the same in any order, but for rounding errors in floating-point numbers."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for found, wanted in zip(actual, expected):
-        differences = {name: (found[name], value) for name, value in wanted.items() if not _same(found[name], value)}
-        assert not differences, f"(found, wanted) = {differences} in {wanted}"
-    assert len(actual) == len(expected)
-
-
-def _same(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
-    return found == wanted
-
-
-def _sort_key(row: Mapping) -> tuple[list[str], list[str]]:
-    """Exact values first, so that rounding errors cannot change the order."""
-    values = [row[name] for name in sorted(row)]
-    exact = ["" if isinstance(value, float) else repr(value) for value in values]
-    return exact, [f"{value + 0.0:.7g}" for value in values if isinstance(value, float)]
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _sorted(actual.select(expected.column_names)), _sorted(expected)
+    for name in expected.column_names:
+        first = np.flatnonzero(~_same(actual[name], expected[name]))[:1]
+        assert not first.size, f"{name} of {actual.take(first).to_pylist()} should be {expected[name].take(first)}"
+
+
+def _same(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(wanted.type):
+        equal = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    else:
+        equal = pc.equal(found, wanted).fill_null(True).to_numpy()
+    return equal & (found.is_null().to_numpy() == wanted.is_null().to_numpy())
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    """By the exact columns first, so that rounding errors cannot change the order."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [column.cast(pa.float32(), safe=False) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({f"key_{number}": column for number, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -3,7 +3,7 @@
 import math
 import statistics
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ import pytest
 from quayline.operators.kpis import KPIS
 from quayline.plans import demand_sql, orders_sql, shipments_sql, telemetry_sql
 from quayline.plans.inputs_sql import READINGS
-from tests.support.comparison import assert_same_rows, assert_same_table, run_sql
+from tests.support.comparison import assert_same_table, run_sql
 
 
 def clip(values: Sequence[float]) -> dict[str, float]:
@@ -29,10 +29,15 @@ def clip(values: Sequence[float]) -> dict[str, float]:
     return {"readings": len(values), "kept": len(kept), "rounds": passes, **baseline}
 
 
+def assert_clipped(result: pa.Table, devices: Mapping[str, Sequence[float]]) -> None:
+    expected = [{"device_id": device, **clip(values)} for device, values in devices.items()]
+    assert_same_table(result, pa.Table.from_pylist(expected, result.schema))
+
+
 def clipped_baselines(result: pa.Table, data_dir: str) -> None:
     sql = f"SELECT device_id, list(temperature_c) AS values FROM {READINGS} WHERE isfinite(temperature_c) GROUP BY 1"
     devices = run_sql(data_dir, sql).to_pylist()
-    assert_same_rows(result.to_pylist(), [{"device_id": each["device_id"], **clip(each["values"])} for each in devices])
+    assert_clipped(result, {each["device_id"]: each["values"] for each in devices})
 
 
 def joint_anomalies(result: pa.Table, data_dir: str) -> None:
@@ -47,7 +52,7 @@ def joint_anomalies(result: pa.Table, data_dir: str) -> None:
         return
     offsets = (recent[measures] - training.mean()).to_numpy()
     recent = recent.assign(distance=np.sqrt((offsets @ np.linalg.inv(training.cov(ddof=0)) * offsets).sum(axis=1)))
-    assert_same_rows(result.to_pylist(), pa.Table.from_pandas(recent[recent.distance >= 3], result.schema).to_pylist())
+    assert_same_table(result, pa.Table.from_pandas(recent[recent.distance >= 3], result.schema))
 
 
 def ridge_transit(trips: pd.DataFrame) -> pd.Series:

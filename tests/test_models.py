@@ -15,7 +15,6 @@ from quayline.models.segments import with_segment
 from quayline.models.transit_effects import adjusted_transit
 from quayline.operators.demand import demand_features
 from tests.support import model_checks
-from tests.support.comparison import assert_same_rows
 from tests.support.records import at, may, values
 
 DEMAND = "product_id string, demand_date date, quantity bigint"
@@ -33,8 +32,7 @@ def test_clipping_uncovers_faults_that_a_spike_hides(make, max_bins):
     }
     rows = [{"device_id": device, "temperature_c": value} for device, series in devices.items() for value in series]
     readings = make.readings(*rows, {"device_id": "short", "temperature_c": math.nan}, {"temperature_c": None})
-    found = clipping.clipped_baselines(readings, max_bins=max_bins).toArrow().to_pylist()
-    assert_same_rows(found, [{"device_id": device, **model_checks.clip(series)} for device, series in devices.items()])
+    model_checks.assert_clipped(clipping.clipped_baselines(readings, max_bins=max_bins).toArrow(), devices)
 
 
 def test_smoothing_follows_a_trend_and_prefers_the_smallest_weight(make):
