@@ -1,8 +1,8 @@
 """Loading the four fact tables.
 
-Every load takes an :class:`~quayline.jobs.zones.Extract` through the same steps: screen its rows into the
-curated and the quarantine zone, build facts, merge them by key, record the quality gates, and only then
-advance the source's bookmark. Each step replaces its own earlier attempt, so a retry is always safe.
+Every load takes an :class:`~quayline.jobs.zones.Extract` through the same steps: put its bad rows in
+quarantine, build facts from the others, merge them by key, record the quality gates, and only then advance
+the source's bookmark. Each step replaces its own earlier attempt, so a retry is always safe.
 """
 
 import logging
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from quayline.execution import cached, run_together
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc, utc_now
-from quayline.jobs.gates import record_gates
-from quayline.jobs.zones import Extract, finish, store_screened
+from quayline.jobs.gates import Tally, quarantine_and_measure, record_gates
+from quayline.jobs.zones import Extract, KeptExtract, finish, keep
 from quayline.operators import facts, quality
 from quayline.operators.precedence import best_per_key
-from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, screen
+from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, accepted, screen
 from quayline.sources import erp
 from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots, without_usable_bodies
 from quayline.storage.merge import pending_merge
@@ -64,7 +64,7 @@ def load_shipments(
     """Load shipment updates into ``fact_shipment``. ``orders``, one row each, settle ``is_in_full``."""
 
     def build(clean: DataFrame) -> DataFrame:
-        return facts.shipment_facts(_newest(clean, "fact_shipment"), orders, dimensions, key_source=clean)
+        return facts.shipment_facts(_newest(clean, "fact_shipment"), orders, dimensions, key_source=extract.rows)
 
     screened = screen(extract.rows.withColumn("source_id", F.col("shipment_id")), SHIPMENT_RULES)
     return _load(warehouse, extract, "fact_shipment", screened, quality.CRITICAL_SHIPMENT_COLUMNS, build)
@@ -95,7 +95,7 @@ def _load_orders(
     warehouse: Warehouse, extract: Extract, records: DataFrame, dimensions: facts.Dimensions, run_time: datetime
 ) -> LoadReport:
     def build(clean: DataFrame) -> DataFrame:
-        return facts.order_facts(_newest(clean, "fact_order"), dimensions, run_time, key_source=clean)
+        return facts.order_facts(_newest(clean, "fact_order"), dimensions, run_time, key_source=records)
 
     screened = screen(records.withColumn("source_id", F.col("order_id")), ORDER_RULES)
     return _load(warehouse, extract, "fact_order", screened, quality.CRITICAL_ORDER_COLUMNS, build)
@@ -115,21 +115,28 @@ def _load(
     critical_columns: Sequence[str],
     build_facts: Callable[[DataFrame], DataFrame],
 ) -> LoadReport:
-    source, run_id, star = extract.source, extract.run_id, STAR_SCHEMA[target]
-    curated, quarantined, rows_rejected = store_screened(warehouse, source, screened, run_id)
-
-    def check(rows: DataFrame) -> list[str]:
-        gates = [
-            quality.row_count_gate(source, extract.rows, curated),
-            quality.null_rate_gate(source, curated.union(quarantined.drop("reason")), critical_columns),
-        ]
-        if star.surrogate_keys:
-            gates.append(quality.key_resolution_gate(rows, star.surrogate_keys))
-        return record_gates(warehouse, source, run_id, gates)
-
-    with pending_merge(warehouse.table(target), build_facts(curated).select(*star.stored_columns)) as pending:
-        rows_written, failed_gates = run_together(warehouse.spark, pending.commit, lambda: check(pending.batch))
-    finish(warehouse, extract)
-    report = LoadReport(source, run_id, extract.rows_extracted, rows_rejected, rows_written, failed_gates)
+    source, run_id, is_kept = extract.source, extract.run_id, isinstance(extract, KeptExtract)
+
+    def store_clean_rows() -> tuple[int, DataFrame]:
+        clean = keep(warehouse, "curated", source, run_id, accepted(screened)) if is_kept else accepted(screened)
+        return _merge_facts(warehouse, target, build_facts(clean))
+
+    intake, (rows_written, key_gate) = run_together(
+        warehouse.spark,
+        lambda: quarantine_and_measure(warehouse, source, run_id, screened, critical_columns),
+        store_clean_rows,
+    )
+    failed_gates = record_gates(warehouse, source, run_id, [*intake.gates, key_gate])
+    if is_kept:
+        finish(warehouse, extract)
+    report = LoadReport(source, run_id, intake.received, intake.rejected, rows_written, failed_gates)
     log.info("%s: %s", target, report)
     return report
+
+
+def _merge_facts(warehouse: Warehouse, target: str, rows: DataFrame) -> tuple[int, DataFrame]:
+    """Merge facts into their table. Returns the number written, and the gate on the keys of the whole batch."""
+    star = STAR_SCHEMA[target]
+    tally = Tally(rows.select(*star.stored_columns), quality.unresolved_keys(star.surrogate_keys))
+    with pending_merge(warehouse.table(target), tally.rows) as pending:
+        return pending.commit(), quality.judge_key_resolution(tally.counts("orphan_rows"))

@@ -1,23 +1,83 @@
-"""Recording quality gates and alerting on those that fail. A failed gate never stops a load."""
+"""Measuring loads for the quality gates, recording the gates and alerting on those that fail.
+
+Counts are taken while a write reads the rows anyway, so the gates cost no pass of their own. A failed gate
+never stops a load.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quayline.execution import small_table
+from quayline.operators import quality
 from quayline.operators.joins import union_all
+from quayline.operators.validation import rejected
 from quayline.storage.warehouse import Warehouse
 
 # Attach a handler to this logger to send failed gates to a pager or a chat channel.
 alerts = logging.getLogger("quayline.alerts")
 
 
+class Tally:
+    """Counts how many of ``rows`` meet each subject's condition, during the first action on ``self.rows``."""
+
+    def __init__(self, rows: DataFrame, conditions: Mapping[str, Column]) -> None:
+        self._subjects, self._observation = list(conditions), Observation()
+        counts = [F.count_if(condition).alias(subject) for subject, condition in conditions.items()]
+        self.rows = rows.observe(self._observation, F.count("*").alias("total_rows"), *counts)
+
+    def total(self) -> int:
+        """The number of all rows."""
+        return self._observation.get["total_rows"]
+
+    def counts(self, count_name: str) -> DataFrame:
+        """One row per ``subject``, with ``total_rows`` and the subject's count."""
+        observed = self._observation.get
+        rows = [(subject, observed["total_rows"], observed[subject]) for subject in self._subjects]
+        return small_table(self.rows.sparkSession, rows, f"subject string, total_rows bigint, {count_name} bigint")
+
+
+class Intake(NamedTuple):
+    """How many rows a run received and rejected, with the row-count and null-rate gates on them."""
+
+    received: int
+    rejected: int
+    gates: list[DataFrame]
+
+
+def quarantine_and_measure(
+    warehouse: Warehouse, source: str, run_id: str, screened: DataFrame, critical_columns: Sequence[str]
+) -> Intake:
+    """Keep the rows with a ``reason`` against them in quarantine, and measure all rows in the same pass."""
+    tally = Tally(screened, quality.missing_values(source, screened, critical_columns))
+    set_aside = warehouse.table(source, zone="quarantine").append(rejected(tally.rows), run_id)
+    received = tally.total()
+    stage = small_table(
+        warehouse.spark, [(source, received, received - set_aside)], "subject string, rows_in bigint, rows_out bigint"
+    )
+    gates = [quality.judge_row_counts(stage), quality.judge_null_rates(tally.counts("null_rows"))]
+    return Intake(received, set_aside, gates)
+
+
+def quarantine_orphans(
+    warehouse: Warehouse, source: str, facts: DataFrame, record_id: str, time: str, natural_keys: Mapping[str, str]
+) -> DataFrame:
+    """Keep the ids that did not resolve in quarantine, and return the key-resolution gate from the same pass."""
+    lookups = facts.select(record_id, time, *natural_keys, *natural_keys.values())
+    tally = Tally(lookups, quality.unresolved_keys(natural_keys))
+    unresolved = quality.orphans(tally.rows, record_id, time, natural_keys)
+    warehouse.table(f"orphaned_{source}", zone="quarantine").append(unresolved, "latest")
+    return quality.judge_key_resolution(tally.counts("orphan_rows"))
+
+
 def record_gates(warehouse: Warehouse, source: str, run_id: str, gates: Sequence[DataFrame]) -> list[str]:
     """Store the outcome of a run's gates, log an alert for each failure and return the failed subjects."""
     outcomes = union_all(gate.select("gate", "subject", "observed", "passed") for gate in gates)
     table = warehouse.table(source, zone="gates")
-    table.append(outcomes.withColumns({"source": F.lit(source), "run_id": F.lit(run_id)}), run_id)
+    table.append(outcomes.withColumns({"source": F.lit(source), "run_id": F.lit(run_id)}).hint("rebalance"), run_id)
     return alert_on_failures(table.read_run(run_id), source)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,20 +71,28 @@ class Refresh:
     def _load_facts(self, source: Source) -> None:
         """Take what is new in the source: by its stream of files, by its bookmark, or else all of it."""
         warehouse = self.warehouse
-
-        def load_batch(rows: DataFrame, run_id: BatchId | str) -> None:
-            self._load_extract(source, zones.land_batch(warehouse, source.name, rows, str(run_id)))
-
         if source.kind == "tracker_messages":
             drain_messages(self._stream(source), warehouse, source.name, source.topics, self.allowed)
         elif source.new_files_only:
-            for_each_batch(self._stream(source), warehouse, source.name, load_batch).awaitTermination()
+            self._load_new_files(source)
         elif source.bookmark:
             bookmark, lookback = warehouse.bookmark(source.name).get(), timedelta(days=source.lookback_days)
             rows = self._read(source, bookmark and bookmark - lookback)
             self._load_extract(source, zones.land_increment(warehouse, source.name, rows, source.bookmark, lookback))
         else:
-            load_batch(self._read(source), f"on-{self.run_time:%Y%m%d}")
+            run_id = f"on-{self.run_time:%Y%m%d}"
+            self._load_extract(source, zones.land_batch(warehouse, source.name, self._read(source), run_id))
+
+    def _load_new_files(self, source: Source) -> None:
+        """A stream remembers which files were seen. They are read as a batch, so each step scans only its columns."""
+
+        def load(paths: DataFrame, batch_id: BatchId) -> None:
+            files = [unquote(path) for (path,) in paths.distinct().collect()]
+            rows = self.warehouse.spark.read.schema(schemas.ddl(source.columns)).parquet(*files)
+            self._load_extract(source, zones.Extract(source.name, str(batch_id), rows))
+
+        landed = self._stream(source).select("_metadata.file_path")
+        for_each_batch(landed, self.warehouse, source.name, load).awaitTermination()
 
     def _load_extract(self, source: Source, extract: zones.Extract) -> None:
         warehouse = self.warehouse

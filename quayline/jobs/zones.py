@@ -3,7 +3,6 @@
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,42 +20,45 @@ BY_LOAD_DATE = Layout(time="load_date", daily=True)
 
 @dataclass(frozen=True)
 class Extract:
-    """The rows that one run took from a source, as stored in the raw zone.
+    """The rows that one run takes from a source.
+
+    Files that stay in their landing folder are a raw copy already, and can be loaded as a plain extract.
 
     Attributes:
         run_id: Names the run in every zone. A retry has the same id and replaces what it left behind.
-        bookmark: Where the run began; none if it took everything.
-        next_bookmark: Where the next run should begin.
-        rows_reread: Rows at or before the bookmark, which an earlier run may have seen.
     """
 
     source: str
     run_id: str
     rows: DataFrame
+
+
+@dataclass(frozen=True)
+class KeptExtract(Extract):
+    """An extract from a source that moves on, as stored in the raw zone. A load keeps its clean rows too.
+
+    Attributes:
+        bookmark: Where the run began; none if it took everything.
+        next_bookmark: Where the next run should begin.
+        rows_reread: Rows at or before the bookmark, which an earlier run may have seen.
+    """
+
     rows_extracted: int
     bookmark: datetime | None = None
     next_bookmark: datetime | None = None
     rows_reread: int = 0
 
 
-class Screening(NamedTuple):
-    """A run's rows as stored in the curated zone and, with their ``reason``, in quarantine."""
-
-    curated: DataFrame
-    quarantined: DataFrame
-    rows_rejected: int
-
-
-def land_batch(warehouse: Warehouse, source: str, rows: DataFrame, run_id: str) -> Extract:
-    """Keep a delivered batch in the raw zone. Later steps read that copy, so the source is read once."""
+def land_batch(warehouse: Warehouse, source: str, rows: DataFrame, run_id: str) -> KeptExtract:
+    """Keep a batch in the raw zone. Later steps read that copy, so the source is read once."""
     raw = warehouse.table(source, zone="raw")
     count = raw.append(spread(rows), run_id)
-    return Extract(source, run_id, raw.read_run(run_id), count)
+    return KeptExtract(source, run_id, raw.read_run(run_id), count)
 
 
 def land_increment(
     warehouse: Warehouse, source: str, rows: DataFrame, column: str, lookback: timedelta = timedelta()
-) -> Extract:
+) -> KeptExtract:
     """Keep the rows from the stored bookmark on in the raw zone. The bookmark itself does not move yet.
 
     ``lookback`` starts that much earlier, for sources whose rows can land after newer ones.
@@ -70,20 +72,27 @@ def land_increment(
     return replace(extract, bookmark=bookmark, next_bookmark=next_bookmark, rows_reread=reread)
 
 
-def finish(warehouse: Warehouse, extract: Extract) -> None:
+def finish(warehouse: Warehouse, extract: KeptExtract) -> None:
     """Advance the source's bookmark. Call this last, once everything made from the extract is stored."""
     warehouse.bookmark(extract.source).advance(extract.next_bookmark)
 
 
-def store_screened(warehouse: Warehouse, source: str, screened: DataFrame, run_id: str) -> Screening:
-    """Keep the rows with a ``reason`` against them in quarantine and the others in the curated zone."""
-    curated, quarantine = (warehouse.table(source, zone=zone) for zone in ("curated", "quarantine"))
-    _, rows_rejected = run_together(
+def keep(warehouse: Warehouse, zone: str, source: str, run_id: str, rows: DataFrame) -> DataFrame:
+    """Store a run's ``rows`` in a zone and return them as stored."""
+    table = warehouse.table(source, zone=zone)
+    table.append(rows, run_id)
+    return table.read_run(run_id)
+
+
+def split_by_validity(warehouse: Warehouse, extract: Extract, rules: RecordRules) -> DataFrame:
+    """Screen an extract into the curated zone and quarantine, and return both parts with their ``reason``."""
+    screened = screen(spread(extract.rows), rules)
+    curated, quarantined = run_together(
         warehouse.spark,
-        lambda: curated.append(accepted(screened), run_id),
-        lambda: quarantine.append(rejected(screened), run_id),
+        lambda: keep(warehouse, "curated", extract.source, extract.run_id, accepted(screened)),
+        lambda: keep(warehouse, "quarantine", extract.source, extract.run_id, rejected(screened)),
     )
-    return Screening(curated.read_run(run_id), quarantine.read_run(run_id), rows_rejected)
+    return curated.unionByName(quarantined, allowMissingColumns=True)
 
 
 def land_by_day(warehouse: Warehouse, source: str, rows: DataFrame, time: str, rules: RecordRules) -> list[date]:

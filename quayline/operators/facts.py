@@ -20,6 +20,10 @@ from quayline.operators.versions import with_member, with_version
 
 MAX_ID_LENGTH = 64
 
+# The surrogate keys of a fact, and the id from which each is looked up.
+ORDER_KEYS = {"supplier_sk": "supplier_id", "warehouse_sk": "warehouse_id", "product_sk": "product_id"}
+SHIPMENT_KEYS = {"origin_warehouse_sk": "origin_warehouse", "carrier_sk": "carrier_id"}
+
 # Of a logger's conflicting rows for one time, the warmest counts, and so on through the other columns.
 WARMEST_READING = greatest(*schemas.MEASURES, "shipment_id")
 

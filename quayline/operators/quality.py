@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import named, present, stacked
+from quayline.functions.columns import Expression, named, present, stacked
 from quayline.functions.numbers import nan_to_null
 from quayline.functions.times import day_of
 from quayline.operators.validation import ORDER_RULES, screen
@@ -42,32 +42,50 @@ FINDINGS = {
 
 
 def row_count_gate(subject: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Check that a stage puts out about as many rows as it takes in. Two empty tables pass."""
+    """Check that a stage puts out about as many rows as it takes in."""
     sides = before.select(F.lit(True).alias("is_input")).union(after.select(F.lit(False)))
-    ratio = F.try_divide("rows_out", "rows_in")
-    passed = F.coalesce(ratio.between(MIN_ROW_RATIO, MAX_ROW_RATIO), F.expr("rows_out = 0"))
-    return sides.agg(*named(rows_in="count_if(is_input)", rows_out="count_if(NOT is_input)")).select(
-        *named(gate=F.lit("row_count_ratio"), subject=F.lit(subject)), "*", *named(observed=ratio, passed=passed)
-    )
+    counts = named(subject=F.lit(subject), rows_in="count_if(is_input)", rows_out="count_if(NOT is_input)")
+    return judge_row_counts(sides.agg(*counts))
 
 
 def null_rate_gate(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Check, in one pass, that each of the ``columns`` is rarely null or NaN."""
-    types = dict(rows.dtypes)
-    missing = {
-        f"{table}.{name}": F.isnull(nan_to_null(name) if types[name] in ("float", "double") else name)
-        for name in columns
-    }
-    rate = F.expr("null_rows / greatest(total_rows, 1)")
-    counts = _count_rows(rows, "null_rate", "null_rows", missing)
-    return counts.withColumns({"observed": rate, "passed": rate < NULL_RATE_LIMIT})
+    return judge_null_rates(_count_rows(rows, missing_values(table, rows, columns), "null_rows"))
 
 
 def key_resolution_gate(facts: DataFrame, surrogate_keys: Iterable[str]) -> DataFrame:
-    """Check that every fact found a row in each of its dimensions."""
-    counts = _count_rows(facts, "key_resolution", "orphan_rows", {key: F.isnull(key) for key in surrogate_keys})
+    """Check, in one pass, that every fact found a row in each of its dimensions."""
+    return judge_key_resolution(_count_rows(facts, unresolved_keys(surrogate_keys), "orphan_rows"))
+
+
+def missing_values(table: str, rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """For each subject ``<table>.<column>``, where its value is null or NaN."""
+    floating = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
+    return {f"{table}.{name}": F.isnull(nan_to_null(name) if name in floating else name) for name in columns}
+
+
+def unresolved_keys(surrogate_keys: Iterable[str]) -> dict[str, Column]:
+    """For each surrogate key, where a fact lacks it."""
+    return {key: F.isnull(key) for key in surrogate_keys}
+
+
+def judge_row_counts(counts: DataFrame) -> DataFrame:
+    """The gate for rows of ``subject``, ``rows_in`` and ``rows_out``. No rows in and none out passes."""
+    ratio = F.try_divide("rows_out", "rows_in")
+    passed = F.coalesce(ratio.between(MIN_ROW_RATIO, MAX_ROW_RATIO), F.expr("rows_out = 0"))
+    return _gate("row_count_ratio", counts, ratio, passed)
+
+
+def judge_null_rates(counts: DataFrame) -> DataFrame:
+    """The gate for rows of ``subject``, ``total_rows`` and ``null_rows``."""
+    rate = F.expr("null_rows / greatest(total_rows, 1)")
+    return _gate("null_rate", counts, rate, rate < NULL_RATE_LIMIT)
+
+
+def judge_key_resolution(counts: DataFrame) -> DataFrame:
+    """The gate for rows of ``subject``, ``total_rows`` and ``orphan_rows``."""
     resolved_share = "coalesce(try_divide(total_rows - orphan_rows, total_rows), 1)"
-    return counts.select("*", *named(observed=resolved_share, passed="orphan_rows = 0"))
+    return _gate("key_resolution", counts, resolved_share, "orphan_rows = 0")
 
 
 def orphans(facts: DataFrame, record_id: str, time: str, natural_keys: Mapping[str, str]) -> DataFrame:
@@ -140,10 +158,14 @@ def reconcile(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def _count_rows(rows: DataFrame, gate: str, count_name: str, conditions: Mapping[str, Column]) -> DataFrame:
+def _gate(name: str, counts: DataFrame, observed: Expression, passed: Expression) -> DataFrame:
+    return counts.select(F.lit(name).alias("gate"), "*", *named(observed=observed, passed=passed))
+
+
+def _count_rows(rows: DataFrame, conditions: Mapping[str, Column], count_name: str) -> DataFrame:
     """One row per subject, with the number of rows that meet the subject's condition."""
     counts = [
         F.struct(*named(subject=F.lit(subject), total_rows="count(*)"), F.count_if(condition).alias(count_name))
         for subject, condition in conditions.items()
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.lit(gate).alias("gate"), F.inline("counts"))
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -9,6 +9,7 @@ from quayline.execution import run_together, small_table
 from quayline.jobs import zones
 from quayline.jobs.csv_report import csv_report
 from quayline.operators.dimensions import current_versions
+from quayline.operators.validation import rejected
 from quayline.plans import inputs
 from quayline.schemas import READING
 from quayline.session import scratch_path
@@ -17,7 +18,6 @@ from quayline.sources.incremental import rows_before
 from quayline.sources.landing import read_table
 from quayline.sources.weather_responses import current_weather
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming.ingest import MESSAGES, quarantine_messages
 
 _EXTRACT_LOG = """
     run_number int, bookmark timestamp_ntz, rows_extracted bigint, rows_reread bigint, next_bookmark timestamp_ntz"""
@@ -78,9 +78,9 @@ def decode_telemetry(spark: SparkSession, data_dir: str, topics: str = messages.
 
 def telemetry_rejects(spark: SparkSession, data_dir: str, topics: str = messages.TELEMETRY_TOPICS) -> DataFrame:
     """Store the subscribed messages that do not decode, with the reason, and return them."""
-    warehouse = Warehouse.scratch(spark)
-    quarantine_messages(warehouse, MESSAGES, messages.decode_messages(filter_topic(spark, data_dir, topics)), "all")
-    return warehouse.table(MESSAGES, zone="quarantine").read()
+    bad = rejected(messages.decode_messages(filter_topic(spark, data_dir, topics)))
+    as_received = bad.select("message_id", "topic", "payload", "reason")
+    return zones.keep(Warehouse.scratch(spark), "quarantine", "sensor_messages", "all", as_received)
 
 
 def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def load_order_records(spark: SparkSession, data_dir: str, steps: Sequence[date]
     dimensions = read_dimensions(spark, data_dir)
     for since, until in pairwise([None, *steps, None]):
         batch = rows_before(rows_since(source, "extracted_at", since), "extracted_at", until)
-        extract = zones.land_batch(warehouse, "order_exports", batch, f"from-{since or 'start'}")
+        extract = zones.Extract("order_exports", f"from-{since or 'start'}", batch)
         fact_loads.load_order_records(warehouse, extract, dimensions)
     return warehouse.read("fact_order")
 
@@ -66,7 +66,7 @@ def load_sensor_readings(spark: SparkSession, data_dir: str, deliveries: int = 2
     """Load the logger downloads, however often they are delivered, and return ``fact_telemetry``."""
     warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, "sensor_readings")
     for delivery in range(1, deliveries + 1):
-        extract = zones.land_batch(warehouse, "logger_readings", source, f"delivery-{delivery}")
+        extract = zones.Extract("logger_readings", f"delivery-{delivery}", source)
         fact_loads.load_logger_readings(warehouse, extract)
     return warehouse.read("fact_telemetry")
 

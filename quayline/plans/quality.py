@@ -4,12 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.execution import cached, materialize, run_together, spread
+from quayline.execution import materialize, run_together
 from quayline.functions.columns import named
-from quayline.jobs.gates import alert_on_failures
-from quayline.jobs.zones import store_screened
+from quayline.jobs.gates import alert_on_failures, quarantine_orphans
+from quayline.jobs.zones import Extract, split_by_validity
 from quayline.operators import facts, quality, validation
 from quayline.operators.joins import union_all
+from quayline.operators.precedence import current_orders, current_shipments
 from quayline.plans import inputs
 from quayline.schemas import READING_KEY, SUPPLIER_ATTRIBUTES
 from quayline.sources.landing import read_dimensions, read_table
@@ -82,22 +83,19 @@ def dq_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate on the dimension keys of orders and shipments. Orphans are stored and failures alert."""
-    dimensions = read_dimensions(spark, data_dir)
-    order_keys = {f"{entity}_sk": f"{entity}_id" for entity in ("supplier", "warehouse", "product")}
-    shipment_keys = {"origin_warehouse_sk": "origin_warehouse", "carrier_sk": "carrier_id"}
-    exports, updates = (read_table(spark, data_dir, name) for name in ("order_records", "wms_shipments"))
-    orders = inputs.orders(spark, data_dir).select("order_id", "order_date", *order_keys.values())
-    shipments = inputs.shipments(spark, data_dir).select("shipment_id", "shipped_at", *shipment_keys.values())
-    with (
-        cached(facts.with_order_keys(orders, dimensions, key_source=exports)) as orders,
-        cached(facts.with_shipment_keys(shipments, dimensions, key_source=updates)) as shipments,
-    ):
-        gates = [quality.key_resolution_gate(orders, order_keys), quality.key_resolution_gate(shipments, shipment_keys)]
-        orphans = quality.orphans(orders, "order_id", "order_date", order_keys).union(
-            quality.orphans(shipments, "shipment_id", "shipped_at", shipment_keys)
-        )
-        orphan_table = Warehouse.scratch(spark).table("orphans", zone="quarantine")
-        return run_together(spark, lambda: _with_alerts(gates), lambda: orphan_table.append(orphans))[0]
+    warehouse, dimensions = Warehouse.scratch(spark), read_dimensions(spark, data_dir)
+
+    def check_orders() -> DataFrame:
+        records = read_table(spark, data_dir, "order_records")
+        keyed = facts.with_order_keys(current_orders(records), dimensions, key_source=records)
+        return quarantine_orphans(warehouse, "orders", keyed, "order_id", "order_date", facts.ORDER_KEYS)
+
+    def check_shipments() -> DataFrame:
+        records = read_table(spark, data_dir, "wms_shipments")
+        keyed = facts.with_shipment_keys(current_shipments(records), dimensions, key_source=records)
+        return quarantine_orphans(warehouse, "shipments", keyed, "shipment_id", "shipped_at", facts.SHIPMENT_KEYS)
+
+    return _with_alerts(run_together(spark, check_orders, check_shipments))
 
 
 def dq_gates_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +111,8 @@ def order_shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _validate(spark: SparkSession, data_dir: str, table: str, rules: validation.RecordRules) -> DataFrame:
-    """Split a table into the curated and the quarantine zone, and return both parts as stored."""
-    screened = validation.screen(spread(read_table(spark, data_dir, table)), rules)
-    curated, quarantined, _ = store_screened(Warehouse.scratch(spark), table, screened, "all")
-    return validation.with_verdict(curated.unionByName(quarantined, allowMissingColumns=True))
+    extract = Extract(table, "all", read_table(spark, data_dir, table))
+    return validation.with_verdict(split_by_validity(Warehouse.scratch(spark), extract, rules))
 
 
 def _with_alerts(gates: Iterable[DataFrame]) -> DataFrame:

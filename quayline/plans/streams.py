@@ -66,7 +66,7 @@ def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silent_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a tracker on an undelivered shipment fell silent for half an hour."""
-    return read_log(_drain(spark, data_dir, LandedStreams.silence_alerts), devices.SILENCE_LOG)
+    return _drain(spark, data_dir, LandedStreams.silence_alerts).read(devices.SILENT_DEVICES)
 
 
 def stream_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def start_shipment_alerts(
     )
 
     def with_contacts(totals: DataFrame) -> DataFrame:
-        return contacts.join(totals, "shipment_id", "right")
+        needed = contacts.join(totals.select("shipment_id"), "shipment_id", "left_semi")
+        return needed.join(totals, "shipment_id", "right")
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         with pending_merge(seen, batch.distinct()) as unseen:

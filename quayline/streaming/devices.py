@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.execution import materialize
+from quayline.execution import materialize, staged
 from quayline.functions.columns import named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import Duration, duration_seconds, from_instant
@@ -15,11 +15,11 @@ from quayline.operators.telemetry import tumbling_window
 from quayline.storage.merge import merge
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming.runner import append_to_log, for_each_batch
+from quayline.streaming.runner import for_each_batch
 from quayline.streaming.watermarks import with_event_time
 
 DEVICE_STATUS = "device_status"
-SILENCE_LOG = "silent_devices"
+SILENT_DEVICES = "silent_devices"
 
 # Signs of life are noted at this resolution, and messages may land this much out of order.
 HEARTBEAT = timedelta(minutes=5)
@@ -55,7 +55,7 @@ def start_silence_alerts(
     max_silence: Duration = MAX_GAP,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Log an alert when a tracker on an undelivered shipment has sent nothing for ``max_silence``.
+    """Add to ``silent_devices`` when a tracker on an undelivered shipment has sent nothing for ``max_silence``.
 
     A tracker's heartbeats form a session. Spark closes it once the arrival times of the rest of the fleet
     have moved past the deadline, so the alert does not wait for the tracker's next message. Messages are
@@ -75,9 +75,12 @@ def start_silence_alerts(
         .select(*trip, "last_heard_at", deadline.alias("alert_at"))
     )
     parties = materialize(shipments.select("shipment_id", "order_id", "carrier_id", "actual_delivery"))
-    alerts = (
-        silences.join(parties, "shipment_id")
-        .where("actual_delivery IS NULL OR actual_delivery > date(alert_at)")
-        .select(*trip, "order_id", "carrier_id", "last_heard_at", "alert_at")
-    )
-    return append_to_log(alerts, warehouse, SILENCE_LOG, interval)
+    table = warehouse.table(SILENT_DEVICES)
+
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
+        # Once staged, the few silences are known to be small, and the shipments need no shuffle to meet them.
+        with staged(batch) as closed:
+            under_way = closed.join(parties, "shipment_id").where("(actual_delivery <= date(alert_at)) IS NOT TRUE")
+            table.append(under_way.select(*trip, "order_id", "carrier_id", "last_heard_at", "alert_at"), str(batch_id))
+
+    return for_each_batch(silences, warehouse, SILENT_DEVICES, handle, interval)

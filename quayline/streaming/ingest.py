@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.execution import cached, run_together
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
-from quayline.jobs.gates import record_gates
-from quayline.operators import quality
+from quayline.jobs.gates import quarantine_and_measure, record_gates
 from quayline.operators.facts import telemetry_facts
 from quayline.operators.merge import Keep
 from quayline.operators.precedence import best_per_key, least
-from quayline.operators.validation import accepted, rejected
+from quayline.operators.quality import CRITICAL_READING_COLUMNS
+from quayline.operators.validation import accepted
 from quayline.schemas import READING_KEY
 from quayline.sources.messages import TELEMETRY_TOPICS, decode_messages, subscribed
 from quayline.storage.merge import merge
@@ -80,12 +80,6 @@ def drain_messages(
     return counts
 
 
-def quarantine_messages(warehouse: Warehouse, source: str, decoded: DataFrame, run_id: str) -> int:
-    """Store the messages that did not decode, with topic, payload and reason, and return their number."""
-    bad = rejected(decoded).select("message_id", "topic", "payload", "reason")
-    return warehouse.table(source, zone="quarantine").append(bad, run_id)
-
-
 def seen_once(keys: tuple[str, ...] = READING_KEY) -> Layout:
     """The layout of a table that remembers readings, each as it first came."""
     return Layout(keys, Keep.STORED, time="reading_timestamp", key_fixes_time=True)
@@ -109,18 +103,12 @@ def _ingest(
     warehouse: Warehouse, source: str, decoded: DataFrame, run_id: str, allowed: TemperatureRange
 ) -> IngestCounts:
     with cached(decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as screened:
-        readings = accepted(screened)
-        reading_count = readings.count()
-        facts = telemetry_facts(_first_deliveries(readings), allowed)
+        facts = telemetry_facts(_first_deliveries(accepted(screened)), allowed)
         facts = facts.select(*STAR_SCHEMA["fact_telemetry"].stored_columns)
-        gates = [
-            quality.row_count_gate(source, screened, readings),
-            quality.null_rate_gate(source, screened, quality.CRITICAL_READING_COLUMNS),
-        ]
-        rejected_count, written, _ = run_together(
+        intake, written = run_together(
             warehouse.spark,
-            lambda: quarantine_messages(warehouse, source, screened, run_id),
+            lambda: quarantine_and_measure(warehouse, source, run_id, screened, CRITICAL_READING_COLUMNS),
             lambda: merge(warehouse.table("fact_telemetry"), facts),
-            lambda: record_gates(warehouse, source, run_id, gates),
         )
-    return IngestCounts(reading_count, rejected_count, written)
+    record_gates(warehouse, source, run_id, intake.gates)
+    return IngestCounts(intake.received - intake.rejected, intake.rejected, written)

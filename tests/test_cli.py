@@ -14,7 +14,7 @@ from quayline.plans import loads_sql
 from quayline.plans.catalog import available_plans, with_settings
 from quayline.sources import csv_files
 from tests.support.comparison import assert_same_table, run_sql
-from tests.support.records import values
+from tests.support.records import at, values
 
 
 def test_report_prints_the_figures_of_two_files(make, tmp_path, capsys):
@@ -59,9 +59,10 @@ def test_the_other_jobs_write_to_the_warehouse(warehouse, tiny_dir):
 
 def test_a_refresh_takes_only_the_files_that_are_new(make, warehouse, tmp_path):
     for minute in (0, 1):
-        make.temperatures([(minute, 5.0)]).write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+        download = make.readings({"reading_timestamp": at(minute)}, {"device_id": None})
+        download.write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
         main(f"refresh --source logger_readings --data {tmp_path} --warehouse {warehouse.root}".split())
-    assert warehouse.table("logger_readings", zone="raw").read().count() == 2
+    assert warehouse.table("logger_readings", zone="quarantine").read().count() == 2
     assert warehouse.read("fact_telemetry").count() == 2
 
 

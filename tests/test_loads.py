@@ -20,7 +20,7 @@ AS_OF = date(2026, 6, 1)
 
 
 def load_orders(warehouse, records, run_id):
-    extract = zones.land_batch(warehouse, "exports", records, run_id)
+    extract = zones.Extract("exports", run_id, records)
     return fact_loads.load_order_records(warehouse, extract, warehouse.dimensions())
 
 
@@ -102,7 +102,7 @@ def test_a_logger_download_outranks_the_live_message_for_the_same_moment(spark,
     assert drain_messages(stream_table(spark, str(tmp_path), "sensor_messages"), warehouse) == (3, 1, 2)
 
     download = make.temperatures([(0, 8.0004), (0, 3.0), (2, 1e9)])
-    extracts = [zones.land_batch(warehouse, "loggers", download, run_id) for run_id in ("first", "again")]
+    extracts = [zones.Extract("loggers", run_id, download) for run_id in ("first", "again")]
     reports = [fact_loads.load_logger_readings(warehouse, extract) for extract in extracts]
 
     assert [report.rows_written for report in reports] == [2, 0]

@@ -31,6 +31,7 @@ class Case(NamedTuple):
 
 
 IN_ORDER = "ntile(3) OVER (ORDER BY message_id) - 1"
+AS_RECEIVED = "ntile(3) OVER (ORDER BY received_at, message_id) - 1"
 CASES = {
     "message_log": Case({ingest.MESSAGE_LOG: ingest_sql.FILTER_TOPIC}),
     "telemetry_facts": Case({"fact_telemetry": streams_sql.STREAM_TELEMETRY_INGEST}),
@@ -46,9 +47,7 @@ CASES = {
     "shipment_alerts": Case({alerts.SHIPMENT_ALERTS: streams_sql.STREAM_SHIPMENT_ALERTS}),
     "incidents": Case({alerts.INCIDENTS: streams_sql.STREAM_BREACH_INCIDENTS}),
     "device_status": Case({devices.DEVICE_STATUS: streams_sql.STREAM_DEVICE_STATUS}),
-    "silence_alerts": Case(
-        {devices.SILENCE_LOG: streams_sql.SILENT_DEVICE_ALERTS}, file_number="ntile(3) OVER (ORDER BY received_at) - 1"
-    ),
+    "silence_alerts": Case({devices.SILENT_DEVICES: streams_sql.SILENT_DEVICE_ALERTS}, file_number=AS_RECEIVED),
     "live_anomalies": Case({anomalies.LIVE_ANOMALIES: streams_sql.STREAM_ZSCORE_ANOMALIES}, file_number=IN_ORDER),
     "live_kpis": Case({orders.LIVE_KPIS: streams_sql.STREAM_KPI_REFRESH}, "order_records"),
     "supplier_history": Case({"supplier_history": dimensions_sql.SUPPLIER_HISTORY}, "supplier_feed"),
@@ -134,7 +133,7 @@ def test_a_silence_is_reported_while_it_lasts_and_only_under_way(make, warehouse
 
     def alerts_after(batch):
         deliver(batch, lambda readings: devices.start_silence_alerts(readings, warehouse, shipments))
-        return values(read_log(warehouse, devices.SILENCE_LOG), "device_id", "last_heard_at", "alert_at")
+        return values(warehouse.read(devices.SILENT_DEVICES), "device_id", "last_heard_at", "alert_at")
 
     assert alerts_after(live(make, 0, 21).union(live(make, 0, 40, device_id="D2", shipment_id="done"))) == []
     assert alerts_after(live(make, 200, device_id="D2", shipment_id="done")) == [("D1", at(21), at(55))]

@@ -7,7 +7,7 @@ import pytest
 from quayline.functions.numbers import TemperatureRange
 from quayline.operators import cold_chain, telemetry
 from quayline.operators.anomalies import zscore_anomalies
-from tests.support.records import at, values
+from tests.support.records import at, may, values
 
 
 def test_only_temperatures_strictly_outside_the_range_alert(make):
@@ -80,6 +80,23 @@ def test_a_gap_is_a_silence_of_more_than_half_an_hour(make):
     assert values(gaps, "gap_start", "gap_end", "gap_seconds") == [(at(40), at(70.5), 1830.0)]
 
 
+def test_active_devices_count_empty_ids_and_exactly_the_trailing_days(make):
+    def day(number, *devices):
+        return [{"reading_timestamp": at(1440 * number), "device_id": each, "shipment_id": None} for each in devices]
+
+    unshipped = [*day(0, "", "D2", "D2", None), *day(29, "D3"), *day(30, "D3")]
+    counts = telemetry.active_devices(make.readings({}, {"reading_timestamp": None}, *unshipped))
+    assert values(counts) == [(may(1), 4, 3, 3, 1), (may(30), 1, 1, 4, 1), (may(31), 1, 1, 1, 0)]
+
+
+def test_temperature_percentiles_skip_failed_probes_and_stay_close_in_rank(make):
+    temperatures = [float(value * 7919 % 30_000) for value in range(30_000)] + [None, math.nan, math.inf]
+    readings = make.temperatures((0, value) for value in temperatures)
+    ((month, count, *percentiles),) = values(telemetry.monthly_temperature_percentiles(readings, []))
+    assert (month, count) == (may(1), 30_000)
+    assert percentiles == pytest.approx([300, 15_000, 29_700], abs=0.005 * 30_000)
+
+
 def test_one_spike_among_steady_values_is_an_anomaly(make):
     anomalies = zscore_anomalies(make.temperatures(enumerate([5.0] * 10 + [50.0, None, math.nan, math.inf])))
     assert values(anomalies, "metric", "value", "z_score") == [("temperature_c", 50.0, 3.16)]
