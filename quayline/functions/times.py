@@ -18,9 +18,9 @@ Duration = timedelta | str
 SECONDS_PER_DAY = 86400
 
 _EPOCH = date(1970, 1, 1)
-_ISO_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)"
 _ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
-_ISO_OFFSET = r"^.{19}[^+-]*(.*)"
+_ISO_OFFSET = r"^.{10}[^+-]*(.*)"
 _UNIT_SECONDS = {
     **dict.fromkeys(("s", "sec", "second", "seconds"), 1),
     **dict.fromkeys(("m", "min", "minute", "minutes"), 60),
@@ -90,7 +90,7 @@ def from_instant(instant: Expression) -> Column:
 
 
 def parse_iso_time(text: Expression) -> Column:
-    """The UTC time in ISO 8601 text with seconds, or null. Text without a zone means UTC."""
+    """The UTC time in ISO 8601 text of the extended format, or null. Text without a zone means UTC."""
     text = as_column(text)
     clock = F.regexp_extract(text, rf"^({_ISO_CLOCK})(?:{_ISO_ZONE})?\z", 1).try_cast("timestamp_ntz")
     # "-05:30" becomes -530, "+02" becomes 200 and no offset 0.

@@ -1,6 +1,6 @@
-"""Demand forecasts: smoothing per product, a pooled regression, and a daily plan for the coming weeks."""
+"""Forecasts of a product's next demand day: smoothing per product, and a regression over all products."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -17,9 +17,6 @@ TIE_TOLERANCE = 1e-9
 
 RIDGE_PENALTY = 0.001
 
-# Demand this many days old counts half as much as today's towards a product's level.
-LEVEL_HALF_LIFE_DAYS = 90
-
 
 def exponential_smoothing(demand: DataFrame) -> DataFrame:
     """Fit simple exponential smoothing to each product and forecast the size of its next demand day.
@@ -77,46 +74,3 @@ def one_step_forecast(features: DataFrame, test_from: date) -> DataFrame:
         predicted = F.col("scale") * F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     testing = complete.where(F.col("demand_date") >= test_from)
     return testing.withColumn("predicted", F.greatest(predicted, F.lit(0.0))).drop("scale")
-
-
-def horizon_forecast(demand: DataFrame, start: date, days: int) -> DataFrame:
-    """Forecast each known product's demand on ``days`` days from ``start``, using only earlier demand.
-
-    Most products sell on few days, too few to show a weekly pattern of their own. A forecast is therefore
-    the product's recency-weighted daily level times a weekday profile that is pooled over all products.
-    A new product's level is diluted over at least one half-life, so one first order is not taken as the rule.
-    """
-    history = demand.where(F.col("demand_date") < start).withColumns(
-        {"units": F.expr("greatest(double(quantity), 0)"), "age": F.datediff(F.lit(start), "demand_date")}
-    )
-    decay = F.lit(0.5 ** (1 / LEVEL_HALF_LIFE_DAYS))
-    weight_of_all_days = (1 - F.pow(decay, F.greatest(F.max("age"), F.lit(LEVEL_HALF_LIFE_DAYS)))) / (1 - decay)
-    level = F.sum(F.col("units") * F.pow(decay, F.col("age") - 1)) / weight_of_all_days
-    return (
-        history.groupBy("product_id")
-        .agg(level.alias("level"))
-        .withColumn("profile", _weekday_profile(history).scalar())
-        .withColumn("forecast_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))))
-        .select("product_id", "forecast_date", *named(predicted="level * coalesce(profile[weekday(forecast_date)], 1)"))
-    )
-
-
-def _weekday_profile(history: DataFrame) -> DataFrame:
-    """Seven factors with a mean of 1. An extra average sale on each weekday keeps any from being ruled out."""
-    on_weekday = [F.sum(F.when(F.weekday("demand_date") == day, F.col("units")).otherwise(0)) for day in range(7)]
-    smoothed_mean = F.sum("units") / 7 + F.avg("units")
-    return history.agg(F.array(*[F.try_divide(units + F.avg("units"), smoothed_mean) for units in on_weekday]))
-
-
-def with_outcomes(forecast: DataFrame, demand: DataFrame, start: date) -> DataFrame:
-    """Add to a :func:`horizon_forecast` the true ``quantity`` and, as ``baseline``, that weekday's last one."""
-    actual = demand.where(F.col("demand_date") >= start).withColumnRenamed("demand_date", "forecast_date")
-    last_week = demand.where(F.col("demand_date").between(start - timedelta(days=7), start - timedelta(days=1)))
-    baselines = last_week.select("product_id", *named(weekday="weekday(demand_date)", baseline="quantity"))
-    return (
-        forecast.withColumn("weekday", F.weekday("forecast_date"))
-        .join(actual, ["product_id", "forecast_date"], "left")
-        .join(baselines, ["product_id", "weekday"], "left")
-        .fillna({"quantity": 0, "baseline": 0})
-        .select("product_id", "forecast_date", "quantity", "baseline", "predicted")
-    )

@@ -51,7 +51,10 @@ def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> Da
     so_far = history.orderBy("claimed")
     winner = F.greatest("spanning", F.max("opening").over(so_far))
     return (
-        claims.withColumns({"version": winner, "valid_to": F.lead("valid_from").over(so_far)})
+        claims.withColumn("version", winner)
+        .withColumn("previous", F.lag("version").over(so_far))
+        .where("version IS DISTINCT FROM previous")
+        .withColumn("valid_to", F.lead("valid_from").over(so_far))
         .where("version IS NOT NULL")
         .select(key, "valid_from", "valid_to", *[f"version.{name}" for name in attributes])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.execution import materialize
 from quayline.jobs.feature_store import refresh_features
-from quayline.models import forecasting
+from quayline.models import forecasting, horizon
 from quayline.operators import demand, weather
 from quayline.operators.demand import DEMAND_KEY, LAG_COLUMNS, ROLLING_COLUMNS
 from quayline.plans import inputs
@@ -102,7 +102,7 @@ def demand_forecast_model(spark: SparkSession, data_dir: str, test_from: date =
 def demand_forecast_horizon(spark: SparkSession, data_dir: str, start: date = LAST_MONTH, days: int = 28) -> DataFrame:
     """Every product's daily forecast for the weeks from ``start``, beside what happened and a weekly baseline."""
     daily = materialize(daily_demand(spark, data_dir))
-    return forecasting.with_outcomes(forecasting.horizon_forecast(daily, start, days), daily, start)
+    return horizon.with_outcomes(horizon.horizon_forecast(daily, start, days), daily, start)
 
 
 def _rolling(spark: SparkSession, data_dir: str, statistic: str) -> DataFrame:

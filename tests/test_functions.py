@@ -23,8 +23,10 @@ def test_strip_removes_exactly_unicode_white_space(make):
 
 def test_iso_times_are_read_as_utc(make):
     clocks = ["2022-03-13T02:30:00", "2021-11-07 01:30:00.5", "2024-02-29T23:59:59.1234567", "1969-12-31T00:00:01"]
+    clocks += ["2022-01-01T10:15", "2022-01-01T10"]
     texts = [clock + zone for clock in clocks for zone in ["", "Z", "+00:00", "-00:30", "+0545", "-08", "+23:59"]]
-    parsed = make.table("text string", [(text,) for text in texts]).select("text", times.parse_iso_time("text"))
+    parsed = make.table("text string", [(text,) for text in [*texts, "2022-01-01"]])
+    parsed = parsed.select("text", times.parse_iso_time("text"))
     for text, found in parsed.collect():
         given = datetime.fromisoformat(text)
         assert found == given.replace(tzinfo=None) - (given.utcoffset() or timedelta())
@@ -34,7 +36,7 @@ def test_impossible_times_are_null(make):
     texts = [
         *("2023-02-29T00:00:00", "2022-01-01T24:00:00", "2022-01-01T10:00:60", "0000-01-01T00:00:00"),
         *("2022-01-01T10:00:00+24:00", "2022-01-01T10:00:00 UTC", "2022-01-01T10:00:00\n", "2022-01-01T10:00:00+9e99"),
-        *("2022", "1650000000", "yesterday", "", None),
+        *("2022", "2022-01-01-05", "1650000000", "yesterday", "", None),
     ]
     parsed = make.table("text string", [(text,) for text in texts]).select(times.parse_iso_time("text"))
     assert values(parsed) == [None] * len(texts)

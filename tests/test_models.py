@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayline.models import clipping, forecasting, mahalanobis
 from quayline.models.delivery_risk import late_delivery_risk
+from quayline.models.horizon import horizon_forecast
 from quayline.models.segments import with_segment
 from quayline.models.transit_effects import adjusted_transit
 from quayline.operators.demand import demand_features
@@ -71,13 +72,26 @@ def test_without_training_rows_the_rolling_mean_is_the_forecast(weekly_demand):
 
 def test_horizon_forecasts_learn_the_week_and_never_see_the_future(weekly_demand):
     honest, tampered = (
-        dict(values(forecasting.horizon_forecast(daily, may(1), 7), "forecast_date", "predicted"))
+        dict(values(horizon_forecast(daily, may(1), 7), "forecast_date", "predicted"))
         for daily in (weekly_demand, with_other_future(weekly_demand))
     )
     assert honest == pytest.approx({may(day): 7 if may(day).weekday() >= 5 else 52 for day in range(1, 8)}, abs=4)
     assert tampered == pytest.approx(honest)
 
 
+def test_a_steady_seller_follows_its_new_level_and_slows_on_holidays_while_a_rare_one_averages(make):
+    history = [may(20) - timedelta(days=back) for back in range(1, 141)]
+    holidays = {date(2026, 1, 1), date(2026, 1, 19), date(2026, 2, 16)}
+    steady = [("steady", day, 40 if day in holidays else 200 if day >= date(2026, 4, 15) else 100) for day in history]
+    rare = [("rare", history[0], 70), ("rare", history[-1], 70), ("returned", history[5], -3)]
+    forecasts = horizon_forecast(make.table(DEMAND, steady + rare), may(20), 7)
+    predicted = {(product, day): value for product, day, value in values(forecasts)}
+    assert predicted["steady", may(26)] == pytest.approx(200, rel=0.1)
+    assert predicted["steady", may(25)] < 100
+    assert predicted["rare", may(26)] == pytest.approx(1, rel=0.2)
+    assert predicted["returned", may(26)] == 0
+
+
 def test_a_carrier_on_slow_lanes_is_not_blamed_for_them(make):
     trips = [("near", "A", 2)] * 90 + [("near", "B", 2)] * 10 + [("far", "A", 8)] * 10 + [("far", "B", 8)] * 90
     sent = [{"destination_zip": to, "carrier_id": by, "actual_delivery": may(1 + days)} for to, by, days in trips]
