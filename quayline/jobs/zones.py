@@ -1,7 +1,7 @@
 """Landing zones: ``raw`` holds rows as received, ``curated`` the clean ones and ``quarantine`` the rest."""
 
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from quayline.functions.times import day_of, utc
 from quayline.operators.joins import union_all
 from quayline.operators.validation import RecordRules, accepted, rejected, screen
 from quayline.sources.incremental import rows_since
-from quayline.storage.table import Layout, distinct_days
+from quayline.storage.table import Day, Layout, distinct_days
 from quayline.storage.warehouse import Warehouse
 
 BY_LOAD_DATE = Layout(time="load_date", daily=True)
@@ -95,7 +95,7 @@ def split_by_validity(warehouse: Warehouse, extract: Extract, rules: RecordRules
     return curated.unionByName(quarantined, allowMissingColumns=True)
 
 
-def land_by_day(warehouse: Warehouse, source: str, rows: DataFrame, time: str, rules: RecordRules) -> list[date]:
+def land_by_day(warehouse: Warehouse, source: str, rows: DataFrame, time: str, rules: RecordRules) -> list[Day]:
     """Land ``rows`` in all three zones by the ``load_date`` of their ``time``, and return those days.
 
     Every day that occurs is replaced as a whole, also in a zone for which it no longer has any rows.

@@ -46,8 +46,8 @@ def lookup_join(
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
     A side within the broadcast threshold is left to Spark to broadcast. Beyond it the join is shuffled,
-    and no task gets all rows of a hot key. With a ``key_source``, hot keys are found there and salted.
-    Without one, nothing is read twice, and adaptive execution splits them once it has seen the shuffle.
+    and no task gets all rows of a hot key. With a ``key_source``, a job finds the hot keys at once, and they
+    are salted. Without one, nothing is read twice: adaptive execution splits them after the shuffle.
 
     Args:
         on: Key columns, named alike on both sides. Null keys match nothing.

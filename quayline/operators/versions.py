@@ -4,6 +4,9 @@ A version is valid from ``effective_from`` until just before ``effective_to`` (n
 earliest version also covers all earlier time, since facts are often older than the first load of their
 dimension. Where stored versions overlap, the highest surrogate key wins.
 
+Most keys have a handful of versions. A history of very many is cut into eras, which are settled and
+searched apart, so that neither one task nor one fact has to go through all of it.
+
 By convention the dimension of an entity such as ``supplier`` has the natural key ``supplier_id`` and the
 surrogate key ``supplier_sk``.
 """
@@ -13,58 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.execution import fits_broadcast, materialize
 from quayline.functions.columns import Expression, as_column, named
+from quayline.functions.times import interval, seconds_between
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, greatest
 
+# A history gets one era for every so many versions, up to a number that bounds the copies of a long version.
+VERSIONS_PER_ERA = 500
+MAX_ERAS = 4096
 
-def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
-    """Cut each key's history into disjoint periods, each with the attributes of its winning version.
-
-    A period runs from ``valid_from`` until just before ``valid_to``; null is open on either side.
-    Settling overlaps here means that a fact matches at most one row and needs no second shuffle.
-    A load opens at most one version per key, so a history grows with the loads and not with the facts.
-    """
-    key, surrogate_key = f"{entity}_id", f"{entity}_sk"
-    history = Window.partitionBy(key)
-    version = F.struct(*dict.fromkeys([surrogate_key, *attributes]))
-    edges = "array_compact(array(effective_from, IF(effective_to < effective_from, effective_from, effective_to)))"
-    # The beginnings and ends in a history are its steps, numbered from 1. Step 0 is all earlier time.
-    steps = (
-        dimension.select(key, surrogate_key, *named(version=version, is_open="effective_to IS NULL", edges=edges))
-        .withColumn("moment", F.explode("edges"))
-        .withColumn("step", F.dense_rank().over(history.orderBy("moment")))
-        .withColumn("last_step", F.max("step").over(Window.partitionBy(key, surrogate_key)))
-    )
-    # A closed version claims the steps that it spans. An open one claims its first and is carried forward.
-    claims = (
-        steps.withColumn("claimed", F.expr("explode(sequence(IF(step = 1, 0, step), last_step))"))
-        .groupBy(key, "claimed")
-        .agg(
-            *named(
-                valid_from="max(moment) FILTER (WHERE claimed > 0)",
-                spanning="max(version) FILTER (WHERE claimed < last_step)",
-                opening="max(version) FILTER (WHERE is_open)",
-            )
-        )
-    )
-    so_far = history.orderBy("claimed")
-    winner = F.greatest("spanning", F.max("opening").over(so_far))
-    return (
-        claims.withColumn("version", winner)
-        .withColumn("previous", F.lag("version").over(so_far))
-        .where("version IS DISTINCT FROM previous")
-        .withColumn("valid_to", F.lead("valid_from").over(so_far))
-        .where("version IS NOT NULL")
-        .select(key, "valid_from", "valid_to", *[f"version.{name}" for name in attributes])
-    )
-
-
-def covers(time: Expression) -> Column:
-    """True where a :func:`timeline` period covers ``time``. A date means its midnight."""
-    moment = as_column(time).cast("timestamp_ntz")
-    has_begun = F.coalesce("valid_from", moment) <= moment
-    return has_begun & (F.isnull("valid_to") | (moment < F.col("valid_to")))
+_ALL_TIME = "named_struct('begins', CAST(NULL AS TIMESTAMP_NTZ), 'ends', CAST(NULL AS TIMESTAMP_NTZ))"
 
 
 def with_version(
@@ -82,9 +44,16 @@ def with_version(
     see :func:`~quayline.operators.joins.lookup_join`.
     """
     key = key or f"{entity}_id"
-    periods = timeline(dimension, entity, attributes).withColumnRenamed(f"{entity}_id", key)
-    matched = lookup_join(facts, periods, [key], condition=covers(time), key_source=key_source)
-    return matched.drop("valid_from", "valid_to")
+    dimension = dimension.withColumnRenamed(f"{entity}_id", key)
+    long_histories = _long_histories(dimension, key)
+    periods = _periods(_in_eras(dimension, key, long_histories), key, f"{entity}_sk", attributes)
+    if long_histories is None:
+        matched = lookup_join(facts, periods.drop("_era"), [key], condition=covers(time), key_source=key_source)
+    else:
+        placed = lookup_join(facts, long_histories, [key], key_source=key_source)
+        placed = placed.select(*facts.columns, _era(_era_number(time)).alias("_era"))
+        matched = lookup_join(placed, periods, [key, "_era"], condition=covers(time))
+    return matched.drop("_era", "valid_from", "valid_to")
 
 
 def with_member(
@@ -98,3 +67,102 @@ def with_member(
     key = f"{entity}_id"
     newest = best_per_key(members, [key], greatest(f"{entity}_sk")).select(key, *attributes)
     return lookup_join(facts, newest, [key], key_source=key_source)
+
+
+def timeline(dimension: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
+    """Cut each key's history into disjoint periods, each with the attributes of its winning version.
+
+    A period runs from ``valid_from`` until just before ``valid_to``; null is open on either side.
+    Settling overlaps here means that a fact matches at most one row and needs no second shuffle.
+    """
+    key = f"{entity}_id"
+    versions = _in_eras(dimension, key, _long_histories(dimension, key))
+    return _periods(versions, key, f"{entity}_sk", attributes).drop("_era")
+
+
+def covers(time: Expression) -> Column:
+    """True where a :func:`timeline` period covers ``time``. A date means its midnight."""
+    moment = as_column(time).cast("timestamp_ntz")
+    has_begun = F.coalesce("valid_from", moment) <= moment
+    return has_begun & (F.isnull("valid_to") | (moment < F.col("valid_to")))
+
+
+def _periods(versions: DataFrame, key: str, surrogate_key: str, attributes: Sequence[str]) -> DataFrame:
+    """Within each era, the periods between one change of the winning version and the next."""
+    so_far = Window.partitionBy(key, "_era").orderBy("step")
+    return (
+        _claimed_steps(versions, key, surrogate_key, attributes)
+        .withColumn("winner", F.greatest("spanning", F.max("opening").over(so_far)))
+        .withColumn("previous", F.lag("winner").over(so_far))
+        .where("winner IS DISTINCT FROM previous")
+        .withColumns(
+            {
+                "valid_from": F.greatest("moment", "_era.begins"),
+                "valid_to": F.least(F.lead("moment").over(so_far), "_era.ends"),
+            }
+        )
+        .where("winner IS NOT NULL AND (valid_to <= valid_from) IS NOT TRUE")
+        .select(key, "_era", "valid_from", "valid_to", *[f"winner.{name}" for name in attributes])
+    )
+
+
+def _claimed_steps(versions: DataFrame, key: str, surrogate_key: str, attributes: Sequence[str]) -> DataFrame:
+    """Number the moments at which versions begin or end from 1; step 0 is all earlier time.
+
+    Each step gets the best closed version ``spanning`` it and the best open version ``opening`` at it.
+    """
+    version = F.struct(*dict.fromkeys([surrogate_key, *attributes]))
+    edges = "array_compact(array(effective_from, IF(effective_to < effective_from, effective_from, effective_to)))"
+    return (
+        versions.select("*", *named(version=version, is_open="effective_to IS NULL", moment=F.explode(F.expr(edges))))
+        .withColumn("edge", F.dense_rank().over(Window.partitionBy(key, "_era").orderBy("moment")))
+        .withColumn("last_edge", F.max("edge").over(Window.partitionBy(key, "_era", surrogate_key)))
+        .withColumn("step", F.expr("explode(sequence(IF(edge = 1 AND _era.begins IS NULL, 0, edge), last_edge))"))
+        .groupBy(key, "_era", "step")
+        .agg(
+            *named(
+                moment="max(moment) FILTER (WHERE step > 0)",
+                spanning="max(version) FILTER (WHERE step < last_edge)",
+                opening="max(version) FILTER (WHERE is_open)",
+            )
+        )
+    )
+
+
+def _long_histories(dimension: DataFrame, key: str) -> DataFrame | None:
+    """How the keys that need several eras are cut, or none if no key does. A small dimension is not searched."""
+    if fits_broadcast(dimension):
+        return None
+    first, last = F.min("effective_from"), F.max("effective_from")
+    eras = F.least(F.ceil(F.count("*") / VERSIONS_PER_ERA), F.lit(MAX_ERAS))
+    cuts = named(_first=first, _eras=eras, _era_seconds=(seconds_between(first, last) / eras).cast("bigint") + 1)
+    long_histories = dimension.groupBy(key).agg(*cuts).where("_eras > 1")
+    return None if long_histories.isEmpty() else materialize(long_histories)
+
+
+def _in_eras(dimension: DataFrame, key: str, long_histories: DataFrame | None) -> DataFrame:
+    """Each version once for every ``_era`` that it touches."""
+    if long_histories is None:
+        return dimension.withColumn("_era", F.expr(_ALL_TIME))
+    last = F.when(F.isnull("effective_to"), F.expr("coalesce(_eras, 1) - 1")).otherwise(_era_number("effective_to"))
+    return (
+        lookup_join(dimension, long_histories, [key], key_source=dimension)
+        .withColumn("_number", F.explode(F.sequence(_era_number("effective_from"), last)))
+        .withColumn("_era", _era(F.col("_number")))
+    )
+
+
+def _era_number(time: Expression) -> Column:
+    """Counted from 0, which is also the only era of a short history."""
+    elapsed = seconds_between("_first", as_column(time).cast("timestamp_ntz"))
+    return F.greatest(F.least((elapsed / F.col("_era_seconds")).cast("bigint"), F.col("_eras") - 1), F.lit(0))
+
+
+def _era(number: Column) -> Column:
+    """When an era ``begins`` and ``ends``. The first is open to the past and the last to the future."""
+
+    def boundary(place: Column) -> Column:
+        moment = F.col("_first") + place * F.col("_era_seconds") * interval("1 second")
+        return F.when((place > 0) & (place < F.col("_eras")), moment)
+
+    return F.struct(*named(begins=boundary(number), ends=boundary(number + 1)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayline import schemas
 from quayline.execution import run_together, small_table
 from quayline.functions.columns import named
-from quayline.functions.times import utc
+from quayline.functions.times import day_of, utc
 from quayline.jobs import fact_loads, zones
 from quayline.jobs.dimension_loads import MASTER_DATA, seed_dimension
 from quayline.jobs.refresh import Refresh, table_counts
@@ -101,7 +101,7 @@ def raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, exports = Warehouse.scratch(spark), read_table(spark, data_dir, "order_records")
     days = zones.land_by_day(warehouse, "order_exports", exports, "extracted_at", ORDER_RULES)
     if days:
-        latest = rows_since(exports, "extracted_at", max(days))
+        latest = exports.where(day_of("extracted_at") == max(days))
         zones.land_by_day(warehouse, "order_exports", latest, "extracted_at", ORDER_RULES)
     return zones.daily_counts(warehouse, "order_exports")
 

@@ -17,6 +17,9 @@ from quayline.functions.times import day_of, month_of
 from quayline.operators.merge import Keep, MergeRule
 from quayline.storage.files import Folder, NumberedRecords
 
+# A date, its ISO text, or none for the rows without a time.
+Day = date | str | None
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RUN_ID = re.compile(r"[\w.-]+", re.ASCII)
 
@@ -106,7 +109,7 @@ class StoredTable:
         """Whether this micro-batch is in the table already."""
         return self._manifests.latest()[1].get("batches", {}).get(batch_id.stream, -1) >= batch_id.number
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of some ``days``, for which other folders and row groups are skipped."""
         return self.scan(self.manifest(), days).drop("_file")
 
@@ -120,7 +123,7 @@ class StoredTable:
         base = self.manifest(rows)
         return self.replace(base, base.paths_in({_run_folder(run_id)}) if run_id else [], rows, run_id=run_id)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> int:
+    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> int:
         """Make ``rows`` the whole content of ``days`` in a daily table and leave other days untouched."""
         if not self.layout.daily:
             raise ValueError(f"{self.path} is not stored by day")
@@ -133,7 +136,7 @@ class StoredTable:
         paths = [path for path in base.paths if months is None or any(f"={day:%Y-%m}-" in path for day in months)]
         return self.replace(base, paths, self.scan(base._replace(paths=paths)).drop("_file"))
 
-    def scan(self, base: Manifest, days: Collection[date | None] | None = None) -> DataFrame:
+    def scan(self, base: Manifest, days: Collection[Day] | None = None) -> DataFrame:
         """The rows that a manifest names, each with the ``_file`` that holds it."""
         paths = base.paths if days is None else base.paths_in({*map(_day_folder, days), *map(_month_folder, days)})
         if not paths:
@@ -194,9 +197,13 @@ class StoredTable:
         return remaining
 
 
-def distinct_days(rows: DataFrame, time: str) -> list[date | None]:
-    """The days on which the ``time`` values of ``rows`` fall; the calendar bounds their number."""
-    return [day for (day,) in rows.select(day_of(time)).distinct().collect()]
+def distinct_days(rows: DataFrame, time: str) -> list[Day]:
+    """The days on which the ``time`` values of ``rows`` fall; the calendar bounds their number.
+
+    They come as text, because a broken clock can give a year that Python's dates cannot hold.
+    """
+    days = rows.select(day_of(time).alias("day")).distinct()
+    return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
 
 
 def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -213,7 +220,7 @@ def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
     return traced.repartitionByRange(layout.time, *tie_break).drop("_origin")
 
 
-def _is_one_of(days: Collection[date | None]) -> Column:
+def _is_one_of(days: Collection[Day]) -> Column:
     listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
     return F.expr(f"_day IN ({listed}) OR (_day IS NULL AND {None in days})")
 
@@ -224,9 +231,9 @@ def _run_folder(run_id: str) -> str:
     return f"run-{run_id}"
 
 
-def _day_folder(day: date | None) -> str:
+def _day_folder(day: Day) -> str:
     return f"_date={day or _NULL_PARTITION}"
 
 
-def _month_folder(day: date | None) -> str:
-    return f"_month={day.replace(day=1) if day else _NULL_PARTITION}"
+def _month_folder(day: Day) -> str:
+    return f"_month={str(day)[:-2]}01" if day else f"_month={_NULL_PARTITION}"

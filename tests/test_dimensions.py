@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quayline.jobs.dimension_loads import SUPPLIERS
 from quayline.operators import dimensions
-from quayline.operators.versions import with_version
-from tests.support.records import at, values
+from quayline.operators.versions import covers, timeline, with_version
+from tests.support.records import Records, at, values
 
 KEY, SURROGATE_KEY, TRACKED = SUPPLIERS.key, SUPPLIERS.surrogate_key, SUPPLIERS.tracked
 AS_OF = datetime(2026, 6, 1)
@@ -101,15 +101,17 @@ def test_the_audit_sees_a_microsecond(make):
     assert values(findings) == [("gap", 2, 1, 0, 1), ("overlap", 2, 1, 1, 0)]
 
 
-def test_lookups_in_tangled_histories_match_a_search_of_every_version(make):
-    rng = random.Random(5)
+@pytest.mark.parametrize("versions_per_era", [1000, 2], ids=["whole", "in eras"])
+def test_lookups_in_tangled_histories_match_a_search_of_every_version(shuffling_spark, monkeypatch, versions_per_era):
+    monkeypatch.setattr("quayline.operators.versions.VERSIONS_PER_ERA", versions_per_era)
+    make, rng = Records(shuffling_spark), random.Random(5)
     versions = [
         {
-            KEY: f"V{rng.randrange(150)}",
+            KEY: f"V{rng.choice([0, rng.randrange(150), rng.randrange(150)])}",
             "effective_from": at(rng.randrange(8)),
             "effective_to": rng.choice([None, at(rng.randrange(10)), at(rng.randrange(10))]),
         }
-        for _ in range(400)
+        for _ in range(600)
     ]
 
     def search(key, time):
@@ -125,6 +127,9 @@ def test_lookups_in_tangled_histories_match_a_search_of_every_version(make):
 
     asked = [(f"V{key}", time) for key in range(150) for time in [None, *map(at, range(-1, 11))]]
     facts = make.table("supplier_id string, time timestamp_ntz", asked)
-    found = with_version(facts, make.supplier_versions(*versions), "supplier", "time", [SURROGATE_KEY]).collect()
+    dimension = make.supplier_versions(*versions)
+    found = values(with_version(facts, dimension, "supplier", "time", [SURROGATE_KEY]))
     assert len(found) == len(asked)
     assert {(key, time): number for key, time, number in found} == {each: search(*each) for each in asked}
+    in_periods = facts.join(timeline(dimension, "supplier", [SURROGATE_KEY]), KEY).where(covers("time"))
+    assert values(in_periods, KEY, "time", SURROGATE_KEY) == [match for match in found if match[2]]

@@ -106,6 +106,14 @@ def test_reading_some_days_skips_the_other_folders(table):
     assert table.read([]).isEmpty()
 
 
+def test_a_time_from_a_broken_clock_does_not_stop_a_merge(spark, warehouse):
+    readings = warehouse.table("readings", Layout(("time",), time="time", key_fixes_time=True))
+    times = "explode(array(TIMESTAMP_NTZ '0000-12-31 19:00', TIMESTAMP_NTZ '+10000-01-01 04:00')) AS time"
+    changed = [merge(readings, spark.range(1).selectExpr(times, f"{value} AS value")) for value in (1, 1, 2)]
+    assert changed == [2, 0, 2]
+    assert values(readings.read(), "value") == [2, 2]
+
+
 def test_files_cover_disjoint_ranges_of_time(spark):
     many_tasks = spark.newSession()
     many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
