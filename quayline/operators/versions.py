@@ -16,16 +16,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.execution import fits_broadcast, materialize
+from quayline.execution import estimated_bytes, materialize
 from quayline.functions.columns import Expression, as_column, named
 from quayline.functions.times import interval, seconds_between
 from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import best_per_key, greatest
 
 # A history gets one era for every so many versions, up to a number that bounds the copies of a long version.
-VERSIONS_PER_ERA = 500
+VERSIONS_PER_ERA = 200
 MAX_ERAS = 4096
 
+# A dimension below this size has a few thousand versions in all, too few to look for long histories.
+SMALL_DIMENSION_BYTES = 128 * 2**10
+
 _ALL_TIME = "named_struct('begins', CAST(NULL AS TIMESTAMP_NTZ), 'ends', CAST(NULL AS TIMESTAMP_NTZ))"
 
 
@@ -130,8 +133,8 @@ def _claimed_steps(versions: DataFrame, key: str, surrogate_key: str, attributes
 
 
 def _long_histories(dimension: DataFrame, key: str) -> DataFrame | None:
-    """How the keys that need several eras are cut, or none if no key does. A small dimension is not searched."""
-    if fits_broadcast(dimension):
+    """How the keys that need several eras are cut, or none if no key does."""
+    if estimated_bytes(dimension) < SMALL_DIMENSION_BYTES:
         return None
     first, last = F.min("effective_from"), F.max("effective_from")
     eras = F.least(F.ceil(F.count("*") / VERSIONS_PER_ERA), F.lit(MAX_ERAS))
@@ -141,7 +144,7 @@ def _long_histories(dimension: DataFrame, key: str) -> DataFrame | None:
 
 
 def _in_eras(dimension: DataFrame, key: str, long_histories: DataFrame | None) -> DataFrame:
-    """Each version once for every ``_era`` that it touches."""
+    """Each version once for every ``_era`` that it touches, cut to fit. It is open in an era that it outlasts."""
     if long_histories is None:
         return dimension.withColumn("_era", F.expr(_ALL_TIME))
     last = F.when(F.isnull("effective_to"), F.expr("coalesce(_eras, 1) - 1")).otherwise(_era_number("effective_to"))
@@ -149,6 +152,8 @@ def _in_eras(dimension: DataFrame, key: str, long_histories: DataFrame | None) -
         lookup_join(dimension, long_histories, [key], key_source=dimension)
         .withColumn("_number", F.explode(F.sequence(_era_number("effective_from"), last)))
         .withColumn("_era", _era(F.col("_number")))
+        .withColumn("effective_from", F.greatest("effective_from", "_era.begins"))
+        .withColumn("effective_to", F.expr("IF(effective_to >= _era.ends, NULL, effective_to)"))
     )
 
 

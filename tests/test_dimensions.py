@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayline.jobs.dimension_loads import SUPPLIERS
 from quayline.operators import dimensions
 from quayline.operators.versions import covers, timeline, with_version
-from tests.support.records import Records, at, values
+from tests.support.records import at, values
 
 KEY, SURROGATE_KEY, TRACKED = SUPPLIERS.key, SUPPLIERS.surrogate_key, SUPPLIERS.tracked
 AS_OF = datetime(2026, 6, 1)
@@ -102,9 +102,10 @@ def test_the_audit_sees_a_microsecond(make):
 
 
 @pytest.mark.parametrize("versions_per_era", [1000, 2], ids=["whole", "in eras"])
-def test_lookups_in_tangled_histories_match_a_search_of_every_version(shuffling_spark, monkeypatch, versions_per_era):
+def test_lookups_in_tangled_histories_match_a_search_of_every_version(make, monkeypatch, versions_per_era):
     monkeypatch.setattr("quayline.operators.versions.VERSIONS_PER_ERA", versions_per_era)
-    make, rng = Records(shuffling_spark), random.Random(5)
+    monkeypatch.setattr("quayline.operators.versions.SMALL_DIMENSION_BYTES", 0)
+    rng = random.Random(5)
     versions = [
         {
             KEY: f"V{rng.choice([0, rng.randrange(150), rng.randrange(150)])}",
