@@ -19,7 +19,8 @@ from quayline.functions.times import utc, utc_now
 from quayline.jobs.gates import Tally, quarantine_and_measure, record_gates
 from quayline.jobs.zones import Extract, KeptExtract, finish, keep
 from quayline.operators import facts, quality
-from quayline.operators.precedence import best_per_key
+from quayline.operators.joins import narrow_to
+from quayline.operators.precedence import best_per_key, current_orders
 from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, accepted, screen
 from quayline.sources import erp
 from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots, without_usable_bodies
@@ -59,11 +60,12 @@ def load_order_records(
 
 
 def load_shipments(
-    warehouse: Warehouse, extract: Extract, orders: DataFrame, dimensions: facts.Dimensions
+    warehouse: Warehouse, extract: Extract, order_records: DataFrame, dimensions: facts.Dimensions
 ) -> LoadReport:
-    """Load shipment updates into ``fact_shipment``. ``orders``, one row each, settle ``is_in_full``."""
+    """Load shipment updates into ``fact_shipment``. Each order's latest record settles ``is_in_full``."""
 
     def build(clean: DataFrame) -> DataFrame:
+        orders = current_orders(narrow_to(order_records, clean, ["order_id"]))
         return facts.shipment_facts(_newest(clean, "fact_shipment"), orders, dimensions, key_source=extract.rows)
 
     screened = screen(extract.rows.withColumn("source_id", F.col("shipment_id")), SHIPMENT_RULES)

@@ -17,7 +17,6 @@ from quayline.functions.times import utc_now
 from quayline.jobs import dimension_loads, fact_loads, zones
 from quayline.jobs.source_list import Source
 from quayline.operators.joins import union_all
-from quayline.operators.precedence import current_orders
 from quayline.sources.landing import read_table, stream_table
 from quayline.storage.table import BatchId
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
@@ -103,7 +102,7 @@ class Refresh:
                 fact_loads.load_erp_orders(warehouse, extract, warehouse.dimensions(), self.run_time)
             case "shipment_updates":
                 records = read_table(warehouse.spark, self.data_dir, source.orders, schemas.ORDER_RECORD)
-                fact_loads.load_shipments(warehouse, extract, current_orders(records), warehouse.dimensions())
+                fact_loads.load_shipments(warehouse, extract, records, warehouse.dimensions())
             case "logger_readings":
                 fact_loads.load_logger_readings(warehouse, extract, self.allowed)
             case "weather_responses":

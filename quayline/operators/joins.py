@@ -35,6 +35,15 @@ def join_on_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return rows.join(others.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key is not ``wanted``, if the wanted keys are few enough to broadcast.
+
+    Ahead of a join on those keys this changes no result, and spares a large table its shuffle.
+    """
+    wanted_keys = wanted.select(*keys)
+    return join_on_key(rows, wanted_keys, keys, "left_semi") if fits_broadcast(wanted_keys) else rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,12 +1,14 @@
 """Delivery flags and performance of lanes and carriers. ``shipments`` always means one row per shipment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.columns import named, present
 from quayline.functions.numbers import percentage
 from quayline.functions.times import day_of, month_of
-from quayline.operators.joins import lookup_join
+from quayline.operators.joins import lookup_join, narrow_to
 from quayline.operators.percentiles import percentile, with_cumulative_counts
 from quayline.operators.precedence import current_orders, current_shipments
 from quayline.operators.versions import with_member
@@ -40,11 +42,16 @@ def with_shipment(readings: DataFrame, shipments: DataFrame) -> DataFrame:
     return lookup_join(readings, routes, ["shipment_id"], key_source=readings)
 
 
-def shipment_contacts(shipment_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    """The order, carrier and customer to notify about each shipment, from the latest records."""
-    parties = current_shipments(shipment_records).select("shipment_id", "order_id", "carrier_id")
-    customers = current_orders(order_records).select("order_id", "customer_id")
-    return lookup_join(parties, customers, ["order_id"], key_source=shipment_records)
+def with_parties(rows: DataFrame, shipment_records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Add the order and carrier, and ``also`` other columns, from the latest record of each row's shipment."""
+    named_shipments = current_shipments(narrow_to(shipment_records, rows, ["shipment_id"]))
+    return lookup_join(rows, named_shipments.select("shipment_id", "order_id", "carrier_id", *also), ["shipment_id"])
+
+
+def with_customer(rows: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Add the customer from the latest record of each row's order."""
+    customers = current_orders(narrow_to(order_records, rows, ["order_id"])).select("order_id", "customer_id")
+    return lookup_join(rows, customers, ["order_id"], key_source=rows)
 
 
 def lane_performance(shipments: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def load_order_records(spark: SparkSession, data_dir: str, steps: Sequence[date]
 def load_wms_shipments(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
     """Load the shipment updates up to each of ``steps`` and then in full, and return ``fact_shipment``."""
     warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, "wms_shipments")
-    orders, dimensions = inputs.orders(spark, data_dir), read_dimensions(spark, data_dir)
+    orders, dimensions = read_table(spark, data_dir, "order_records"), read_dimensions(spark, data_dir)
     for until in [*steps, None]:
         shown = rows_before(source, "last_updated", until)
         extract = zones.land_increment(warehouse, "shipments", shown, "last_updated")

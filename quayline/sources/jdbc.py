@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from os.path import expandvars
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ class JdbcTable:
     Attributes:
         split_by: A numeric, date or time column whose range is shared out among the connections.
         connections: How many connections may be open at once.
-        options: Further Spark JDBC options, such as ``user`` and ``password``.
+        options: Further Spark JDBC options, such as ``user`` and ``password``. Here and in the ``url``,
+            ``${NAME}`` stands for that environment variable, which keeps secrets out of source lists.
     """
 
     url: str
@@ -56,13 +58,13 @@ class JdbcTable:
         """The options for Spark's JDBC source and sink."""
         return {
             "format": "jdbc",
-            "url": self.url,
+            "url": expandvars(self.url),
             "dbtable": self.table,
             "numPartitions": str(self.connections),
             "fetchsize": str(ROWS_PER_TRIP),
             "batchsize": str(ROWS_PER_TRIP),
             "preferTimestampNTZ": "true",
-            **self.options,
+            **{name: expandvars(value) for name, value in self.options.items()},
         }
 
     def _split_options(self, lowest: object, highest: object) -> dict[str, str]:

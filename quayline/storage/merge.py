@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import fits_broadcast, staged
-from quayline.operators.joins import join_on_key
+from quayline.execution import staged
+from quayline.operators.joins import join_on_key, narrow_to
 from quayline.operators.merge import Keep, MergeRule, classify_batch
 from quayline.operators.precedence import best_per_key
 from quayline.storage.table import BatchId, Manifest, StoredTable, distinct_days
@@ -71,10 +71,7 @@ def pending_merge(
     if deletes is not None:
         incoming = incoming.unionByName(deletes.select(*keys, F.lit(True).alias("_delete")), allowMissingColumns=True)
     with staged(incoming) as incoming:
-        stored = _within_reach(table, base, incoming)
-        if fits_broadcast(incoming.select(*keys)):
-            # A small batch spares the stored keys their shuffle.
-            stored = join_on_key(stored, incoming.select(*keys), keys, "left_semi")
+        stored = narrow_to(_within_reach(table, base, incoming), incoming, keys)
         changes = (
             classify_batch(incoming, stored, keys, rule or table.layout.rule)
             .withColumns({"merge_action": F.expr(_ACTION_WITH_DELETES), "_file": F.col("stored__file")})

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.execution import cached, materialize
+from quayline.execution import cached, staged
 from quayline.functions.columns import named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import Duration, slot_number
 from quayline.operators import cold_chain
 from quayline.operators.series import total_columns, with_episode
+from quayline.operators.shipments import with_customer, with_parties
 from quayline.schemas import READING_KEY
 from quayline.storage.merge import merge, pending_merge
 from quayline.storage.table import BatchId, Layout, StoredTable
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.ingest import seen_once
-from quayline.streaming.runner import accumulate, append_to_log, for_each_batch
+from quayline.streaming.runner import FreshTable, accumulate, append_to_log, for_each_batch
 
 ALERT_LOG = "cold_chain_alerts"
 SHIPMENT_ALERTS = "shipment_alerts"
@@ -41,27 +42,28 @@ def start_alerts(
 def start_shipment_alerts(
     readings: DataFrame,
     warehouse: Warehouse,
-    contacts: DataFrame,
+    shipment_records: FreshTable,
+    order_records: FreshTable,
     allowed: TemperatureRange = COLD_CHAIN,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``shipment_alerts``: every shipment with a breach, with its ``contacts`` as of the stream's start."""
+    """Keep ``shipment_alerts``: every shipment with a breach, with the order, carrier and customer to notify."""
     breach_key = ("shipment_id", *READING_KEY)
     seen = warehouse.table("shipment_breaches", seen_once(breach_key))
     listed = warehouse.table(SHIPMENT_ALERTS, Layout(("shipment_id",)))
-    contacts = materialize(contacts)
     extent = named(
         breach_readings="count(*)", first_breach_at="min(reading_timestamp)", last_breach_at="max(reading_timestamp)"
     )
 
-    def with_contacts(totals: DataFrame) -> DataFrame:
-        needed = contacts.join(totals.select("shipment_id"), "shipment_id", "left_semi")
-        return needed.join(totals, "shipment_id", "right")
+    def add_to_list(breaches: DataFrame, batch_id: BatchId) -> None:
+        additions = breaches.groupBy("shipment_id").agg(*extent)
+        with staged(with_parties(additions.select("shipment_id"), shipment_records())) as parties:
+            contacts = with_customer(parties, order_records())
+            accumulate(listed, additions, _SHIPMENT_TOTALS, batch_id, lambda sums: contacts.join(sums, "shipment_id"))
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         with pending_merge(seen, batch.distinct()) as unseen:
-            additions = unseen.changes.groupBy("shipment_id").agg(*extent)
-            accumulate(listed, additions, _SHIPMENT_TOTALS, batch_id, with_contacts)
+            add_to_list(unseen.changes, batch_id)
             unseen.commit()
 
     breaches = readings.where(allowed.breached() & present("shipment_id")).select(*breach_key)

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.execution import materialize, staged
+from quayline.execution import staged
 from quayline.functions.columns import named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import Duration, duration_seconds, from_instant
 from quayline.operators.cold_chain import MAX_GAP
+from quayline.operators.shipments import with_parties
 from quayline.operators.telemetry import tumbling_window
 from quayline.storage.merge import merge
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming.runner import for_each_batch
+from quayline.streaming.runner import FreshTable, for_each_batch
 from quayline.streaming.watermarks import with_event_time
 
 DEVICE_STATUS = "device_status"
@@ -51,7 +52,7 @@ def start_device_status(
 def start_silence_alerts(
     readings: DataFrame,
     warehouse: Warehouse,
-    shipments: DataFrame,
+    shipment_records: FreshTable,
     max_silence: Duration = MAX_GAP,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -74,13 +75,14 @@ def start_silence_alerts(
         .agg(*named(last_heard_at="max(last_heard_at)"))
         .select(*trip, "last_heard_at", deadline.alias("alert_at"))
     )
-    parties = materialize(shipments.select("shipment_id", "order_id", "carrier_id", "actual_delivery"))
     table = warehouse.table(SILENT_DEVICES)
+    is_known, is_delivered = present("last_updated"), F.expr("(actual_delivery <= date(alert_at)) IS TRUE")
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         # Once staged, the few silences are known to be small, and the shipments need no shuffle to meet them.
         with staged(batch) as closed:
-            under_way = closed.join(parties, "shipment_id").where("(actual_delivery <= date(alert_at)) IS NOT TRUE")
+            described = with_parties(closed, shipment_records(), also=["last_updated", "actual_delivery"])
+            under_way = described.where(is_known & ~is_delivered)
             table.append(under_way.select(*trip, "order_id", "carrier_id", "last_heard_at", "alert_at"), str(batch_id))
 
     return for_each_batch(silences, warehouse, SILENT_DEVICES, handle, interval)

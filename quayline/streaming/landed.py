@@ -1,6 +1,7 @@
 """The streaming jobs, wired to a folder in which source files land."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.execution import spread
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.jobs.dimension_loads import SUPPLIERS
-from quayline.operators.precedence import current_shipments
-from quayline.operators.shipments import shipment_contacts
 from quayline.sources.landing import read_table, stream_table
 from quayline.sources.messages import TELEMETRY_TOPICS, live_readings
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming import alerts, anomalies, devices, history, ingest, orders, windows
+from quayline.streaming.runner import FreshTable
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,8 @@ class LandedStreams:
 
     def shipment_alerts(self) -> StreamingQuery:
         """List the shipments with breaches and whom to notify."""
-        contacts = shipment_contacts(self._table("wms_shipments"), self._table("order_records"))
-        return alerts.start_shipment_alerts(self._readings(), self.warehouse, contacts, self.allowed, self.interval)
+        records = self._table("wms_shipments"), self._table("order_records")
+        return alerts.start_shipment_alerts(self._readings(), self.warehouse, *records, self.allowed, self.interval)
 
     def incidents(self) -> StreamingQuery:
         """Group breaches into incidents."""
@@ -73,7 +73,7 @@ class LandedStreams:
 
     def silence_alerts(self) -> StreamingQuery:
         """Alert on trackers that fall silent under way."""
-        shipments = current_shipments(self._table("wms_shipments"))
+        shipments = self._table("wms_shipments")
         return devices.start_silence_alerts(self._readings(), self.warehouse, shipments, interval=self.interval)
 
     def live_anomalies(self) -> StreamingQuery:
@@ -92,11 +92,11 @@ class LandedStreams:
         return stream_table(self.warehouse.spark, self.data_dir, table, files_per_batch=self.files_per_batch)
 
     def _readings(self) -> DataFrame:
-        messages = spread(self._stream("sensor_messages"), sized_like=self._table("sensor_messages"))
-        return live_readings(messages, self.topics)
+        landed = read_table(self.warehouse.spark, self.data_dir, "sensor_messages")
+        return live_readings(spread(self._stream("sensor_messages"), sized_like=landed), self.topics)
 
-    def _table(self, name: str) -> DataFrame:
-        return read_table(self.warehouse.spark, self.data_dir, name)
+    def _table(self, name: str) -> FreshTable:
+        return partial(read_table, self.warehouse.spark, self.data_dir, name)
 
 
 STREAMS = {name: job for name, job in vars(LandedStreams).items() if callable(job) and not name.startswith("_")}

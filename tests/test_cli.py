@@ -3,7 +3,7 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from quayline import schemas
 from quayline.cli import main
@@ -66,6 +66,28 @@ def test_a_refresh_takes_only_the_files_that_are_new(make, warehouse, tmp_path):
     assert warehouse.read("fact_telemetry").count() == 2
 
 
+def test_a_source_can_be_a_database_table(make, warehouse, tmp_path, monkeypatch):
+    order = {"vbeln": 1, "erdat": date(2026, 5, 1)}
+    table, requests = make.rows(schemas.ERP_ORDER, order).withColumnRenamed("erdat", "ERDAT"), []
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: requests.append(options) or table)
+    # The password is made up for the test.
+    monkeypatch.setenv("ERP_PASSWORD", "not-a-secret")
+    (tmp_path / "sources.toml").write_text("""
+        [[source]]
+        name = "erp"
+        kind = "erp_orders"
+        table = "erp_orders"
+        target = "fact_order"
+        bookmark = "erdat"
+        jdbc = { url = "jdbc:example:erp", table = "orders", options = { password = "${ERP_PASSWORD}" } }""")
+
+    main(f"refresh --sources {tmp_path}/sources.toml --data {tmp_path} --warehouse {warehouse.root}".split())
+
+    assert requests[0]["password"] == "not-a-secret"
+    assert values(warehouse.table("erp", zone="raw").read(), *order) == [tuple(order.values())]
+    assert warehouse.bookmark("erp").get().date() == order["erdat"]
+
+
 def test_maintenance_commands_report_what_they_did(make, warehouse, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", lambda *_, **__: None)
     warehouse.table("dim_carrier").append(make.rows(schemas.DIM_CARRIER, {"carrier_sk": 1, "carrier_id": "C1"}))

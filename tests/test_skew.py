@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayline.operators import series
-from quayline.operators.joins import as_of_join, hot_key_slices, lookup_join
+from quayline.operators.joins import as_of_join, hot_key_slices, lookup_join, narrow_to
 from quayline.operators.precedence import best_per_key, greatest
 from tests.support.physical_plans import final_plan
 from tests.support.records import at, values
@@ -70,6 +70,12 @@ def test_a_small_lookup_is_broadcast_without_salt(spark):
     assert "_salt" not in plan
 
 
+@pytest.mark.parametrize(("session", "remaining"), [("spark", 5), ("shuffling_spark", ROWS)])
+def test_rows_are_narrowed_only_where_that_needs_no_shuffle(request, session, remaining):
+    spark = request.getfixturevalue(session)
+    assert narrow_to(skewed_rows(spark), spark.range(5), ["id"]).count() == remaining
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
     plan = final_plan(best_per_key(skewed_rows(spark), ["key"], greatest("id")))
     assert "Partial" in plan.partition("Exchange")[2]

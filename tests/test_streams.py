@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the stops in between."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -128,11 +129,35 @@ def test_a_warehouse_that_loses_its_last_order_leaves_the_kpis(make, warehouse,
     assert values(warehouse.read(orders.LIVE_KPIS), "warehouse_id", "order_count", "fill_rate_pct") == [("W2", 1, 50.0)]
 
 
+def test_a_running_stream_learns_of_shipments_that_land_later(make, warehouse, tmp_path):
+    def land(name, rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    def breach_on(shipment):
+        reading = {"device_id": "D1", "shipment_id": shipment, "timestamp": str(at(0)), "temperature_c": 9}
+        return make.messages(json.dumps(reading))
+
+    land("order_records", make.orders({}))
+    land("wms_shipments", make.shipments({}))
+    land("sensor_messages", breach_on("S1"))
+    query = LandedStreams(warehouse, str(tmp_path), interval="1 second").shipment_alerts()
+    try:
+        query.processAllAvailable()
+        land("wms_shipments", make.shipments({"shipment_id": "S2", "carrier_id": "C2"}))
+        land("sensor_messages", breach_on("S2"))
+        while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    listed = values(warehouse.read(alerts.SHIPMENT_ALERTS), "shipment_id", "carrier_id", "customer_id")
+    assert listed == [("S1", "C1", "B1"), ("S2", "C2", "B1")]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_only_under_way(make, warehouse, deliver):
     shipments = make.shipments({}, {"shipment_id": "done", "actual_delivery": may(1)})
 
     def alerts_after(batch):
-        deliver(batch, lambda readings: devices.start_silence_alerts(readings, warehouse, shipments))
+        deliver(batch, lambda readings: devices.start_silence_alerts(readings, warehouse, lambda: shipments))
         return values(warehouse.read(devices.SILENT_DEVICES), "device_id", "last_heard_at", "alert_at")
 
     assert alerts_after(live(make, 0, 21).union(live(make, 0, 40, device_id="D2", shipment_id="done"))) == []
