@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quayline import schemas
 from quayline.execution import run_together, staged
+from quayline.jobs.gates import quarantine_and_measure, record_gates
 from quayline.operators import dimensions
 from quayline.operators.kpis import ORDER_DATES
-from quayline.operators.validation import SUPPLIER_RULES, RecordRules, accepted, rejected, screen
+from quayline.operators.validation import SUPPLIER_RULES, RecordRules, accepted, screen
 from quayline.storage.merge import merge
 from quayline.storage.warehouse import Warehouse
 
@@ -98,7 +99,7 @@ def load_type2(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of:
         counts, *_ = run_together(
             warehouse.spark,
             lambda: report_changes(master, records),
-            lambda: _quarantine(warehouse, master, feed, as_of),
+            lambda: _check_feed(warehouse, master, feed, as_of),
             lambda: merge(table, dimensions.versions_to_write(records, stored, master.key, master.surrogate_key)),
         )
     return counts
@@ -108,8 +109,9 @@ def load_type1(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of:
     """Overwrite known members in place and add new ones. Returns the number of rows that changed."""
     table = warehouse.table(master.table)
     rows = dimensions.type1_rows(master.incoming(feed), table.read(), master.key, master.surrogate_key)
-    _quarantine(warehouse, master, feed, as_of)
-    changed = merge(table, rows)
+    changed, _ = run_together(
+        warehouse.spark, lambda: merge(table, rows), lambda: _check_feed(warehouse, master, feed, as_of)
+    )
     log.info("%s: %d rows changed", master.table, changed)
     return changed
 
@@ -126,6 +128,8 @@ def report_changes(master: MasterData, records: DataFrame) -> dict[str, int]:
     return counts
 
 
-def _quarantine(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of: date | datetime) -> None:
-    table = warehouse.table(master.table, zone="quarantine")
-    table.append(rejected(master.screened(feed)), f"as-of-{as_of:%Y%m%dT%H%M%S}")
+def _check_feed(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of: date | datetime) -> None:
+    """Put the bad records in quarantine and record the feed's gates."""
+    run_id = f"as-of-{as_of:%Y%m%dT%H%M%S}"
+    intake = quarantine_and_measure(warehouse, master.table, run_id, master.screened(feed), master.rules.required)
+    record_gates(warehouse, master.table, run_id, intake.gates)

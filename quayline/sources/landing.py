@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.operators.facts import Dimensions
 from quayline.schemas import SOURCE_TABLES, Columns, ddl
 
+# By default a stream ignores a file that lands with a modification time a week behind the newest.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Columns | None = None) -> DataFrame:
     """A source table with its declared schema. Tables with other than the standard names need ``columns``."""
@@ -15,7 +18,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, columns: Columns | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source table as a stream of its files, oldest first, including those that land later."""
-    reader = spark.readStream.schema(ddl(columns or SOURCE_TABLES[name]))
+    reader = spark.readStream.schema(ddl(columns or SOURCE_TABLES[name])).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and globs; the braces make a glob that also matches a single file.

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from quayline.execution import staged
 from quayline.operators.joins import join_on_key, narrow_to
@@ -115,6 +116,14 @@ def stored_rows_for(table: StoredTable, batch: DataFrame) -> DataFrame:
 
 
 def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataFrame:
-    """The stored rows of the days on which ``batch`` can have matches."""
-    by_day = table.layout.key_fixes_time and base.paths
-    return table.scan(base, distinct_days(batch, table.layout.time) if by_day else None)
+    """The stored rows among which ``batch`` can have matches: those of its days, or else of its range of ids.
+
+    Ids mostly grow with time, so in a table clustered by time a range of them skips most row groups too.
+    """
+    layout, key = table.layout, table.layout.keys[0]
+    if base.paths and layout.key_fixes_time:
+        return table.scan(base, distinct_days(batch, layout.time))
+    if base.paths and layout.time and isinstance(base.schema[key].dataType, StringType | IntegralType):
+        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+        return table.scan(base).where(F.col(key).between(lowest, highest) | F.isnull(key))
+    return table.scan(base)

@@ -1,7 +1,10 @@
 """The command line, and the source list behind its refresh."""
 
+import os
+import time
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
@@ -57,10 +60,12 @@ def test_the_other_jobs_write_to_the_warehouse(warehouse, tiny_dir):
         assert not warehouse.read(table).isEmpty()
 
 
-def test_a_refresh_takes_only_the_files_that_are_new(make, warehouse, tmp_path):
-    for minute in (0, 1):
-        download = make.readings({"reading_timestamp": at(minute)}, {"device_id": None})
-        download.write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+def test_a_refresh_takes_only_the_new_files_however_old_they_look(make, warehouse, tmp_path):
+    (tmp_path / "sensor_readings.parquet").mkdir()
+    for minute, modified in enumerate([time.time(), 0]):
+        file = tmp_path / "sensor_readings.parquet" / f"download {minute}.parquet"
+        pq.write_table(make.readings({"reading_timestamp": at(minute)}, {"device_id": None}).toArrow(), file)
+        os.utime(file, (modified, modified))
         main(f"refresh --source logger_readings --data {tmp_path} --warehouse {warehouse.root}".split())
     assert warehouse.table("logger_readings", zone="quarantine").read().count() == 2
     assert warehouse.read("fact_telemetry").count() == 2

@@ -48,7 +48,13 @@ def test_plan_is_right_and_scalable(runs, plan):
     CHECKS[plan](result, runs.data_dir)
     assert not UNSCALABLE_OPERATORS.search(physical_plan)
     # The KPI history is a running sum over one row per day.
-    assert bool(UNPARTITIONED_WINDOW.search(physical_plan)) <= (plan is kpi_snapshot_backfill)
+    assert plan is kpi_snapshot_backfill or not UNPARTITIONED_WINDOW.search(physical_plan)
+
+
+def test_unscalable_plans_are_recognised(spark):
+    assert UNSCALABLE_OPERATORS.search(final_plan(spark.range(2).join(spark.range(3))))
+    assert UNPARTITIONED_WINDOW.search(final_plan(spark.range(2).selectExpr("rank() OVER (ORDER BY id)")))
+    assert UNPARTITIONED_WINDOW.search(final_plan(spark.range(2).selectExpr("sum(id) OVER ()")))
 
 
 def test_every_plan_has_a_check():

@@ -11,9 +11,10 @@ from quayline import schemas
 from quayline.operators.merge import Keep
 from quayline.operators.precedence import greatest
 from quayline.storage.files import ConcurrentWriteError, NumberedRecords
-from quayline.storage.merge import merge, pending_merge, upsert
+from quayline.storage.merge import merge, pending_merge, stored_rows_for, upsert
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
+from tests.support.physical_plans import final_plan
 from tests.support.records import Records, at, may, values
 
 ROW = "id string, version int, day date"
@@ -106,6 +107,13 @@ def test_reading_some_days_skips_the_other_folders(table):
     assert table.read([]).isEmpty()
 
 
+def test_days_and_key_ranges_reach_the_scan(make, table):
+    batch = make.table(ROW, [("b", 1, None), ("c", 1, None)])
+    assert "EqualTo(_day,2026-05-02)" in final_plan(table.read([may(2)]), "formatted")
+    assert "GreaterThanOrEqual(id,b),LessThanOrEqual(id,c)" in final_plan(stored_rows_for(table, batch), "formatted")
+    assert values(stored_rows_for(table, make.table(ROW, [(None, 1, JUNE)]))) == [(None, 2, None)]
+
+
 def test_a_time_from_a_broken_clock_does_not_stop_a_merge(spark, warehouse):
     readings = warehouse.table("readings", Layout(("time",), time="time", key_fixes_time=True))
     times = "explode(array(TIMESTAMP_NTZ '0000-12-31 19:00', TIMESTAMP_NTZ '+10000-01-01 04:00')) AS time"
