@@ -13,19 +13,26 @@ _NON_STRING_START = r"^[-\d{\[tf]"
 # Spark's cast also reads Java's hexadecimal and suffixed literals, and would take "40F" for 40.
 _JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "had_error"}
 
 
 def with_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Add the struct ``name`` with the declared ``fields`` of the column ``text``; null unless it is one JSON object.
 
     Spark stops parsing after the first value and ignores whatever follows. The text is therefore parsed
-    inside an array, followed by its own hash: only a single value leaves the hash in second place.
+    inside an array, followed by its own hash: only a single value leaves the hash in second place. Spark also
+    carries on after an error within a field, be it of type or of syntax; a stricter parser tells those apart.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = rows.withColumn("_sealed", F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", _STRICT))
-    return parsed.withColumn(name, F.when(F.get("_sealed", 1)["_seal"] == seal, F.get("_sealed", 0))).drop("_sealed")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    schema = f"pair array<struct<{fields}, _seal bigint>>, had_error string"
+    is_single = F.expr("get(_parsed.pair, 1)._seal") == seal
+    is_well_formed = F.isnull("_parsed.had_error") | F.isnotnull(F.try_parse_json(text))
+    return (
+        rows.withColumn("_parsed", F.from_json(sealed, schema, _STRICT))
+        .withColumn(name, F.when(is_single & is_well_formed, F.get("_parsed.pair", 0)))
+        .drop("_parsed")
+    )
 
 
 def string_at(text: str, path: str) -> Column:

@@ -145,20 +145,28 @@ def build_history(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataF
 
 
 def audit_history(dimension: DataFrame, key: str, surrogate_key: str) -> DataFrame:
-    """The keys whose versions overlap, leave a gap, or do not include exactly one current version."""
-    versions = with_neighbour(
-        dimension, [key], "effective_from", "effective_from", "next_from", following=True, tie_break=surrogate_key
+    """The keys whose versions overlap, leave a gap, or do not include exactly one current version.
+
+    Versions that begin together are counted together first. Each of them is followed by one that begins at that
+    same instant, except for the last by surrogate key, which is followed by the key's next instant.
+    """
+    faults = {
+        "overlap_count": lambda end, following: F.isnotnull(following) & (F.isnull(end) | (end > following)),
+        "gap_count": lambda end, following: end < following,
+    }
+    begins, ends, last_ends, next_begins = map(F.col, ["effective_from", "effective_to", "last_ends", "next_begins"])
+    instants = dimension.groupBy(key, begins).agg(
+        *named(versions="count(*)", current_versions="count_if(is_current)", last_ends=F.max_by(ends, surrogate_key)),
+        *named(**{name: F.count_if(fault(ends, begins)) for name, fault in faults.items()}),
     )
+    totals = {
+        name: F.sum(name) - F.count_if(fault(last_ends, begins)) + F.count_if(fault(last_ends, next_begins))
+        for name, fault in faults.items()
+    }
     return (
-        versions.groupBy(*named(natural_id=key))
-        .agg(
-            *named(
-                versions="count(*)",
-                current_versions="count_if(is_current)",
-                overlap_count="count_if(next_from IS NOT NULL AND (effective_to IS NULL OR effective_to > next_from))",
-                gap_count="count_if(effective_to < next_from)",
-            )
-        )
+        with_neighbour(instants, [key], "effective_from", begins, "next_begins", following=True)
+        .groupBy(*named(natural_id=key))
+        .agg(*named(versions="sum(versions)", current_versions="sum(current_versions)", **totals))
         .where("overlap_count > 0 OR gap_count > 0 OR current_versions <> 1")
     )
 

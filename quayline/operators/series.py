@@ -47,22 +47,16 @@ def repeat_daily(rows: DataFrame, day: str, until: Column) -> DataFrame:
 
 
 def with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: Expression,
-    name: str,
-    following: bool = False,
-    tie_break: str | None = None,
+    rows: DataFrame, keys: Sequence[str], time: str, value: Expression, name: str, following: bool = False
 ) -> DataFrame:
-    """Add ``name``: the ``value`` on the key's previous (or following) row in time.
+    """Add ``name``: the ``value`` on the key's previous (or following) row. There is one row per key and time.
 
     This is ``lag`` for keys of any size. Neighbours are found within each hour, and only the first and
-    last row of an hour meet the other hours of their key. Times that repeat need a ``tie_break`` column.
+    last row of an hour meet the other hours of their key.
     """
-    order = [F.desc(column) if following else F.asc(column) for column in (time, tie_break) if column]
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    among_edges = Window.partitionBy(*keys, F.expr("IF(_first OR _last, NULL, _hour)")).orderBy(*order)
+    order = F.desc(time) if following else F.asc(time)
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(order)
+    among_edges = Window.partitionBy(*keys, F.expr("IF(_first OR _last, NULL, _hour)")).orderBy(order)
     previous = F.lag(as_column(value))
     within_hours = rows.withColumn("_hour", slot_number(time, "1 hour")).withColumns(
         {

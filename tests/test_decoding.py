@@ -1,6 +1,7 @@
 """Tracker messages and weather responses. The broken payloads are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -58,6 +59,32 @@ def test_a_message_is_rejected_for_its_first_problem(make):
     assert [(expected[number][0], reason) for number, reason in values(decoded, "message_id", "reason")] == expected
 
 
+def mutations(good, count):
+    """Texts that differ from ``good`` in up to three places, and whether each is still one JSON object."""
+    rng = random.Random(8)
+    for _ in range(count):
+        text = good
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", *'{}[]",:\\-.e0 tn']) + text[place + rng.randint(0, 1) :]
+        try:
+            yield text, isinstance(json.loads(text), dict)
+        except ValueError:
+            yield text, False
+
+
+def test_messages_are_malformed_exactly_where_python_says_so(make):
+    is_object = dict(mutations(payload(shipment_id="S1", shock_g=-1.5, latitude=[1, {"a": 2}], meta={"b": []}), 8000))
+    decoded = decode_messages(make.messages(*is_object)).select("payload", "reason").collect()
+    assert [(text, reason) for text, reason in decoded if is_object[text.decode()] == (reason == "json")] == []
+
+
+def test_responses_are_malformed_exactly_where_python_says_so(make):
+    is_object = dict(mutations(body(rain={"1h": 0.5}, coord={"lat": 1}), 8000))
+    decoded = decode_responses(responses(make, *[{"body": text} for text in is_object])).select("body", "reason")
+    assert [(text, reason) for text, reason in decoded.collect() if is_object[text] == (reason == "json")] == []
+
+
 def test_a_reading_is_stripped_typed_and_in_utc(make):
     message = payload(
         device_id="\u00a0D1\t",

@@ -102,12 +102,11 @@ def test_an_as_of_join_matches_a_search_of_the_history(make):
 @pytest.mark.parametrize("following", [False, True])
 def test_neighbours_equal_a_lag_over_the_whole_key(make, following):
     rng = random.Random(4)
-    rows = make.table(
-        "key int, time timestamp_ntz, id int", [(rng.randrange(3), at(rng.randrange(60) ** 2), n) for n in range(500)]
-    )
-    whole_key = Window.partitionBy("key").orderBy("time", "id")
+    moments = sorted({(rng.randrange(3), at(rng.randrange(300) ** 2 / 20)) for _ in range(500)})
+    rows = make.table("key int, time timestamp_ntz, id int", [(*moment, n) for n, moment in enumerate(moments)])
+    whole_key = Window.partitionBy("key").orderBy("time")
     expected = rows.withColumn("neighbour", F.lag("id", -1 if following else 1).over(whole_key))
-    assert values(series.with_neighbour(rows, ["key"], "time", "id", "neighbour", following, "id")) == values(expected)
+    assert values(series.with_neighbour(rows, ["key"], "time", "id", "neighbour", following)) == values(expected)
 
 
 def test_preceding_totals_equal_a_window_over_the_whole_key(spark):
