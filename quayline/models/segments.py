@@ -19,8 +19,8 @@ def with_segment(rows: DataFrame, measures: Sequence[str], segments: int) -> Dat
 
     Segments are numbered from 0 by falling mean of the first measure. ``rows`` is read several times.
     """
-    norms = rows.selectExpr(
-        *[f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in measures]
+    norms = rows.agg(
+        *[F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in measures]
     ).first()
     if all(deviation is None for _, deviation in norms):
         return rows.withColumn("segment", F.lit(0))

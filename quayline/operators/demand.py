@@ -104,7 +104,8 @@ def with_holiday_flag(demand: DataFrame, holidays: DataFrame | None = None) -> D
     """Add ``is_holiday`` (0 or 1): US federal holidays, or the ``holiday_date`` values of ``holidays``."""
     if holidays is None:
         return demand.withColumn("is_holiday", is_us_holiday("demand_date").cast("int"))
-    flags = holidays.select(*named(demand_date="holiday_date", is_holiday=F.lit(1))).distinct()
+    holiday = F.col("holiday_date").cast(demand.schema["demand_date"].dataType)
+    flags = holidays.select(*named(demand_date=holiday, is_holiday=F.lit(1))).distinct()
     return lookup_join(demand, flags, ["demand_date"]).fillna({"is_holiday": 0})
 
 

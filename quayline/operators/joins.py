@@ -15,9 +15,12 @@ from quayline.session import shuffle_partitions
 # A hot key is cut into slices of at most this fraction of a task's fair share of the rows.
 SLICES_PER_TASK = 4
 
-# The sketch that finds hot keys has this many counters per slice, up to the most that Spark allows.
-COUNTERS_PER_SLICE = 16
-MAX_COUNTERS = 1_000_000
+# The keys to salt. Any further one holds under a thousandth of the rows and is left to adaptive execution.
+MAX_HOT_KEYS = 1000
+SKETCH_COUNTERS = 12 * MAX_HOT_KEYS
+
+# The sketches of all input partitions are first merged in this many groups, so that no task has to merge them all.
+SKETCH_GROUPS = 256
 
 # An as-of join cuts its tolerance into this many time slots.
 AS_OF_SLOTS = 6
@@ -56,25 +59,26 @@ def lookup_join(
 
     A side within the broadcast threshold is left to Spark to broadcast. Beyond it the join is shuffled,
     and no task gets all rows of a hot key. With a ``key_source``, a job finds the hot keys at once, and they
-    are salted. Without one, nothing is read twice: adaptive execution splits them after the shuffle.
+    are salted. Any others are split by adaptive execution after the shuffle, so nothing costly is read twice.
 
     Args:
-        on: Key columns, named alike on both sides. Null keys match nothing.
+        on: Key columns, named and typed alike on both sides. Null keys match nothing.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         condition: What a pair of rows must meet besides having equal keys.
         key_source: Rows that are cheap to scan and have about the same keys as ``rows``, such as the table
             that these come from. It affects the balance of the join, never its result.
     """
-    keys = list(on)
+    keys, types, lookup_types = list(on), dict(rows.dtypes), dict(lookup.dtypes)
+    if mistyped := [key for key in on if types[key] != lookup_types[key]]:
+        raise TypeError(f"the sides of a lookup differ in the types of {mistyped}, so their hashes would too")
     if not (fits_broadcast(lookup) or fits_broadcast(rows)):
-        if key_source is None:
+        if key_source is not None and (slices := hot_key_slices(key_source, on)):
+            rows, lookup = _salt(rows, lookup, on, slices)
+        else:
             # Adaptive execution splits only joins that read both sides straight from a shuffle. An extra
             # key keeps Spark from reusing the partitioning that a side has from an earlier step.
             rows, lookup = (side.withColumn("_salt", F.xxhash64(*on)) for side in (rows, lookup))
-            keys.append("_salt")
-        elif slices := hot_key_slices(key_source, on):
-            rows, lookup = _salt(rows, lookup, on, slices)
-            keys.append("_salt")
+        keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     match = all_of(f"{key} = {other}" for key, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), match if condition is None else match & condition, how)
@@ -82,14 +86,21 @@ def lookup_join(
 
 
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many slices each hot key needs, by the key's hash. This takes one scan and shuffles only sketches.
-
-    Fewer than ``n`` keys can each exceed ``1/n`` of the rows, so the number of tasks bounds the result.
-    """
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_COUNTERS // COUNTERS_PER_SLICE)
-    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(slices), F.lit(slices * COUNTERS_PER_SLICE))
-    total, counts = rows.agg(F.count("*"), commonest).first()
-    return {key: math.ceil(slices * count / total) for key, count in counts if slices * count > total}
+    """How many slices each hot key needs, by the key's hash. This takes one scan and shuffles only sketches."""
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(SKETCH_COUNTERS))
+    # No hash is null, so that item can carry the number of all rows.
+    all_rows = F.struct(*named(item="bigint(NULL)", count="count(*)"))
+    counts = dict(
+        rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.concat(commonest, F.array(all_rows)).alias("counts"))
+        .select(F.inline("counts"))
+        .groupBy("item")
+        .agg(*named(rows="sum(count)"))
+        .orderBy(F.desc("rows"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    total, slices = counts.pop(None, 0), SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return {key: math.ceil(slices * count / total) for key, count in counts.items() if slices * count > total}
 
 
 def _salt(

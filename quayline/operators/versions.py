@@ -92,43 +92,40 @@ def covers(time: Expression) -> Column:
 
 def _periods(versions: DataFrame, key: str, surrogate_key: str, attributes: Sequence[str]) -> DataFrame:
     """Within each era, the periods between one change of the winning version and the next."""
-    so_far = Window.partitionBy(key, "_era").orderBy("step")
+    in_order = Window.partitionBy(key, "_era").orderBy("step")
+    bounds = {
+        "valid_from": F.greatest("moment", "_era.begins"),
+        "valid_to": F.least(F.lead("moment").over(in_order), "_era.ends"),
+    }
     return (
-        _claimed_steps(versions, key, surrogate_key, attributes)
-        .withColumn("winner", F.greatest("spanning", F.max("opening").over(so_far)))
-        .withColumn("previous", F.lag("winner").over(so_far))
+        _winners(versions, key, surrogate_key, attributes)
+        .withColumn("previous", F.lag("winner").over(in_order))
         .where("winner IS DISTINCT FROM previous")
-        .withColumns(
-            {
-                "valid_from": F.greatest("moment", "_era.begins"),
-                "valid_to": F.least(F.lead("moment").over(so_far), "_era.ends"),
-            }
-        )
+        .withColumns(bounds)
         .where("winner IS NOT NULL AND (valid_to <= valid_from) IS NOT TRUE")
-        .select(key, "_era", "valid_from", "valid_to", *[f"winner.{name}" for name in attributes])
+        .select(key, "_era", *bounds, *[f"winner.{name}" for name in attributes])
     )
 
 
-def _claimed_steps(versions: DataFrame, key: str, surrogate_key: str, attributes: Sequence[str]) -> DataFrame:
-    """Number the moments at which versions begin or end from 1; step 0 is all earlier time.
+def _winners(versions: DataFrame, key: str, surrogate_key: str, attributes: Sequence[str]) -> DataFrame:
+    """The ``winner`` from each ``moment`` at which a version begins or ends.
 
-    Each step gets the best closed version ``spanning`` it and the best open version ``opening`` at it.
+    Those moments are the steps of a history, numbered from 1; step 0 is all earlier time. A closed version is
+    repeated for the steps that it spans, while an open one is carried forward by a running maximum.
     """
+    history = Window.partitionBy(key, "_era")
     version = F.struct(*dict.fromkeys([surrogate_key, *attributes]))
     edges = "array_compact(array(effective_from, IF(effective_to < effective_from, effective_from, effective_to)))"
+    best_closed = F.max(F.when(F.expr("step < last_edge"), version)).over(history.orderBy("step").rangeBetween(0, 0))
+    best_open = F.max(F.when(F.isnull("effective_to"), version)).over(history.orderBy("step"))
     return (
-        versions.select("*", *named(version=version, is_open="effective_to IS NULL", moment=F.explode(F.expr(edges))))
-        .withColumn("edge", F.dense_rank().over(Window.partitionBy(key, "_era").orderBy("moment")))
+        versions.withColumn("moment", F.explode(F.expr(edges)))
+        .withColumn("edge", F.dense_rank().over(history.orderBy("moment")))
         .withColumn("last_edge", F.max("edge").over(Window.partitionBy(key, "_era", surrogate_key)))
         .withColumn("step", F.expr("explode(sequence(IF(edge = 1 AND _era.begins IS NULL, 0, edge), last_edge))"))
-        .groupBy(key, "_era", "step")
-        .agg(
-            *named(
-                moment="max(moment) FILTER (WHERE step > 0)",
-                spanning="max(version) FILTER (WHERE step < last_edge)",
-                opening="max(version) FILTER (WHERE is_open)",
-            )
-        )
+        .withColumn("winner", F.greatest(best_closed, best_open))
+        .where("step IN (0, edge)")
+        .select(key, "_era", "step", "winner", *named(moment="IF(step > 0, moment, NULL)"))
     )
 
 

@@ -53,6 +53,7 @@ def weather_enrich(demand: DataFrame, snapshots: DataFrame, daily: bool = False)
     else:
         weather = snapshots.select("location_id", "snapshot_timestamp", "temp_c", "precip_mm", "wind_kmh")
         weather = weather.withColumn("weather_date", day_of("snapshot_timestamp"))
+    weather = weather.withColumn("weather_date", weather["weather_date"].cast(demand.schema["demand_date"].dataType))
     place_and_day = {"location_id": "warehouse_postal_code", "weather_date": "demand_date"}
     return lookup_join(demand, weather.withColumnsRenamed(place_and_day), list(place_and_day.values()))
 

@@ -5,6 +5,9 @@ ids, so even the busiest device is scored in parallel. The totals are of distanc
 temperature, its ``pivot``: small sums keep the variance accurate.
 """
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,17 +16,15 @@ from quayline.execution import cached
 from quayline.functions.columns import named
 from quayline.functions.numbers import is_finite
 from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD, z_score
-from quayline.operators.joins import lookup_join
+from quayline.operators.joins import SLICES_PER_TASK, lookup_join
 from quayline.operators.series import total_columns, with_preceding_totals
+from quayline.session import shuffle_partitions
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import accumulate, for_each_batch
 
 LIVE_ANOMALIES = "live_anomalies"
 
-# The message ids of a batch are cut into this many ranges, which are scored in parallel.
-SCORING_BLOCKS = 4096
-
 _HISTORY = {"seen": F.sum, "distance": F.sum, "squared": F.sum, "lowest": F.min, "highest": F.max}
 _STORED_HISTORY = {"pivot": F.min, **_HISTORY}
 _HISTORY_SCHEMA = """
@@ -42,10 +43,8 @@ def start_live_anomalies(
         if histories.has_merged(batch_id):
             return
         with cached(batch):
-            first, last = batch.agg(F.min("message_id"), F.max("message_id")).first()
-            block_size = 1 if first is None else (last - first) // SCORING_BLOCKS + 1
-            steps = _history_steps(batch, histories.read())
-            unusual = _score(steps, block_size).where(F.col("z_score") >= threshold - SCORE_SLACK)
+            steps = _history_steps(_with_block(batch), histories.read())
+            unusual = _score(steps).where(F.col("z_score") >= threshold - SCORE_SLACK)
             anomalies.append(unusual, str(batch_id))
             additions = steps.groupBy("device_id").agg(*total_columns(_STORED_HISTORY))
             accumulate(histories, additions, _STORED_HISTORY, batch_id)
@@ -54,6 +53,14 @@ def start_live_anomalies(
     return for_each_batch(values, warehouse, LIVE_ANOMALIES, handle, interval)
 
 
+def _with_block(batch: DataFrame) -> DataFrame:
+    """Cut the message ids into ascending blocks of about equal size, however unevenly they are numbered."""
+    blocks = SLICES_PER_TASK * shuffle_partitions(batch.sparkSession)
+    cuts = batch.approxQuantile("message_id", [place / blocks for place in range(1, blocks)], 0.25 / blocks)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol="message_id", outputCol="block").transform(batch)
+
+
 def _history_steps(batch: DataFrame, histories: DataFrame) -> DataFrame:
     """Each value with its device's history from ``earlier`` batches and with what it adds to that history."""
     devices = (
@@ -66,8 +73,7 @@ def _history_steps(batch: DataFrame, histories: DataFrame) -> DataFrame:
     return lookup_join(batch, devices, ["device_id"], key_source=batch).select("*", *step)
 
 
-def _score(steps: DataFrame, block_size: int) -> DataFrame:
-    block = F.floor(F.col("message_id") / block_size)
+def _score(steps: DataFrame) -> DataFrame:
     history = named(
         history_count="zeroifnull(earlier.seen) + zeroifnull(preceding_seen)",
         mean="try_divide(zeroifnull(earlier.distance) + zeroifnull(preceding_distance), history_count)",
@@ -76,7 +82,7 @@ def _score(steps: DataFrame, block_size: int) -> DataFrame:
     )
     score = z_score("distance", "mean", "sqrt(mean_square - mean * mean)")
     return (
-        with_preceding_totals(steps, ["device_id"], "message_id", block, _HISTORY)
+        with_preceding_totals(steps, ["device_id"], "message_id", "block", _HISTORY)
         .select("*", *history)
         .where(F.col("varies") & (F.col("history_count") >= MIN_VALUES))
         .select(*_SCORED, "history_count", score.alias("z_score"))

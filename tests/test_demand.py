@@ -64,8 +64,10 @@ def test_calendar_features_with_a_table_of_holidays(make):
     assert len(features.columns) == 18
 
 
-def test_weather_repeats_demand_unless_it_is_summarised_by_day(make):
+@pytest.mark.parametrize("date_type", ["date", "timestamp_ntz"])
+def test_weather_repeats_demand_unless_it_is_summarised_by_day(make, date_type):
     located = make.table("warehouse_postal_code string, demand_date date", [("10001", may(1)), (None, may(1))])
+    located = located.withColumn("demand_date", located["demand_date"].cast(date_type))
     snapshots = make.table(
         "location_id string, snapshot_timestamp timestamp_ntz, temp_c double, precip_mm double, wind_kmh double",
         [("10001", at(0), 10.0, 1.0, 0.0), ("10001", at(60), 20.0, 2.0, 0.0), ("10001", at(1000), 0.0, 9.0, 0.0)],

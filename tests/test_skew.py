@@ -43,6 +43,11 @@ def test_a_lookup_join_equals_a_plain_join(shuffling_spark, how, salted):
     assert joined.toArrow().sort_by("id") == plain.toArrow().sort_by("id")
 
 
+def test_keys_of_different_types_are_refused_at_any_size(spark):
+    with pytest.raises(TypeError, match="differ in the types"):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_only_hot_keys_are_sliced(spark):
     assert sorted(hot_key_slices(skewed_rows(spark), ["key"]).values()) == [11, 11]
     assert hot_key_slices(skewed_rows(spark), ["id"]) == hot_key_slices(spark.range(0), ["id"]) == {}

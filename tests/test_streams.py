@@ -3,6 +3,7 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -153,6 +154,16 @@ def test_a_running_stream_learns_of_shipments_that_land_later(make, warehouse, t
     assert listed == [("S1", "C1", "B1"), ("S2", "C2", "B1")]
 
 
+def test_a_temperature_is_scored_against_earlier_ids_across_batches(make, warehouse, deliver):
+    start = partial(anomalies.start_live_anomalies, warehouse=warehouse)
+    batches = [{-(2**62): 1000.1, 0: 1000.1, 1: None}, {7: 1000.1, 8: 1000.1, 9: 1000.1, 10: 1000.7, 2**62: 1001.7}]
+    for temperatures in batches:
+        rows = [{"message_id": number, "temperature_c": value} for number, value in reversed(temperatures.items())]
+        deliver(make.rows(LIVE_READING, *rows, device_id="D1"), start)
+    scored = values(warehouse.read(anomalies.LIVE_ANOMALIES), "message_id", "history_count", "z_score")
+    assert scored == [(2**62, 6, pytest.approx(1.5 / 0.05**0.5))]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_only_under_way(make, warehouse, deliver):
     shipments = make.shipments({}, {"shipment_id": "done", "actual_delivery": may(1)})
 
