@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.execution import materialize
-from quayline.functions.columns import Expression, named
+from quayline.functions.columns import any_of, named
 from quayline.functions.numbers import is_finite
 from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD, z_score
 from quayline.operators.joins import lookup_join, union_all
@@ -35,28 +35,34 @@ def clipped_baselines(
     if large.isEmpty():
         clipped = _clip_in_one_row(bins, threshold)
     else:
-        small_bins, large_bins = (lookup_join(bins, large, ["device_id"], how) for how in ("left_anti", "left_semi"))
+        small_bins = lookup_join(bins, large, ["device_id"], "left_anti", key_source=bins)
+        large_bins = lookup_join(bins, large, ["device_id"], "left_semi", key_source=bins)
         clipped = _clip_in_one_row(small_bins, threshold).union(_clip_across_tasks(materialize(large_bins), threshold))
     return clipped.withColumnsRenamed({"passes": "rounds", "mean": "baseline_mean", "deviation": "baseline_std"})
 
 
-def _is_outlier(value: Expression, mean: Expression, deviation: Expression, threshold: float) -> Column:
-    return F.coalesce(z_score(value, mean, deviation) >= threshold - SCORE_SLACK, F.lit(False))
+def _stands_out(value: Column, state: Column, threshold: float) -> Column:
+    score = z_score(value, state["mean"], state["deviation"])
+    return F.coalesce(score >= threshold - SCORE_SLACK, F.lit(False))
 
 
-def _clip_in_one_row(bins: DataFrame, threshold: float) -> DataFrame:
-    def clip_once(state: Column, _: Column) -> Column:
-        histogram, mean, deviation = state["histogram"], state["mean"], state["deviation"]
+def _goes_on(state: Column, threshold: float) -> Column:
+    """Whether another pass would remove anything."""
+    extremes = [_stands_out(state[end], state, threshold) for end in ("lowest", "highest")]
+    return (state["kept"] >= MIN_VALUES) & any_of(extremes)
+
 
-        def stands_out(entry: Column) -> Column:
-            return _is_outlier(entry["value"], mean, deviation, threshold)
+def _survives(value: Column, state: Column, threshold: float) -> Column:
+    """Whether a value is left after the next pass. What is left is always an interval, so its bounds describe it."""
+    return value.between(state["lowest"], state["highest"]) & ~_stands_out(value, state, threshold)
 
-        lowest, highest = (F.try_element_at(histogram, F.lit(end)) for end in (1, -1))
-        goes_on = (state["kept"] >= MIN_VALUES) & (stands_out(lowest) | stands_out(highest))
-        remaining = F.filter(histogram, lambda entry: ~stands_out(entry))
-        return F.when(goes_on, _summary(remaining, state["passes"] + 1)).otherwise(state)
 
-    # Every pass removes a bin, so one step per bin is enough; once nothing stands out, steps cost nothing.
+def _clip_in_one_row(bins: DataFrame, threshold: float) -> DataFrame:
+    def clip_once(state: Column, _: Column) -> Column:
+        remaining = F.filter("histogram", lambda entry: _survives(entry["value"], state, threshold))
+        return F.when(_goes_on(state, threshold), _summary(remaining, state["passes"] + 1)).otherwise(state)
+
+    # Every pass removes a bin, so one step per bin is enough; once nothing stands out, a step only checks the ends.
     clipped = F.aggregate("histogram", _summary(F.col("histogram"), F.lit(0)), clip_once)
     return (
         bins.groupBy("device_id")
@@ -67,31 +73,27 @@ def _clip_in_one_row(bins: DataFrame, threshold: float) -> DataFrame:
 
 
 def _summary(histogram: Column, passes: Column) -> Column:
-    """The state of clipping: a histogram with its size, mean and deviation, by Welford's weighted update."""
+    """The state of clipping for a sorted histogram: its size, ends, mean and deviation, by Welford's update."""
 
     def add(total: Column, entry: Column) -> Column:
         kept, offset = total["kept"] + entry["weight"], entry["value"] - total["mean"]
         shift = offset * (entry["weight"] / kept)
+        ends = named(lowest=F.coalesce(total["lowest"], entry["value"]), highest=entry["value"])
         squares = total["squares"] + total["kept"] * offset * shift
-        return F.struct(*named(kept=kept, mean=total["mean"] + shift, squares=squares))
+        return F.struct(*ends, *named(kept=kept, mean=total["mean"] + shift, squares=squares))
 
     def finish(total: Column) -> Column:
         deviation = F.sqrt(F.try_divide(total["squares"], total["kept"]))
-        return F.struct(
-            *named(histogram=histogram, passes=passes, kept=total["kept"], mean=total["mean"], deviation=deviation)
-        )
+        return total.withField("deviation", deviation).withField("passes", passes)
 
-    return F.aggregate(histogram, F.struct(*named(kept="0L", mean="0D", squares="0D")), add, finish)
+    nothing = F.struct(*named(lowest="double(NULL)", highest="double(NULL)", kept="0L", mean="0D", squares="0D"))
+    return F.aggregate(histogram, nothing, add, finish)
 
 
 def _clip_across_tasks(bins: DataFrame, threshold: float) -> DataFrame:
-    """Each pass scans the bins once. What remains of a device is an interval, so only its bounds are carried."""
-
-    def stands_out(value: str) -> Column:
-        return _is_outlier(value, "mean", "deviation", threshold)
-
-    goes_on = (F.col("kept") >= MIN_VALUES) & (stands_out("lowest") | stands_out("highest"))
-    survives = F.expr("value BETWEEN lowest AND highest") & ~stands_out("value")
+    """Each pass scans the bins once and keeps one row of state per device."""
+    last_pass = F.struct("kept", "lowest", "highest", "mean", "deviation")
+    goes_on, survives = _goes_on(last_pass, threshold), _survives(F.col("value"), last_pass, threshold)
     centres = bins.groupBy("device_id").agg(*named(readings="sum(weight)", mean="sum(weight * value) / sum(weight)"))
     remaining, settled = lookup_join(bins, centres, ["device_id"], key_source=bins), []
     while True:

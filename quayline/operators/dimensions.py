@@ -65,7 +65,8 @@ def diff(
         }
     )
     changed = classified.where("key_state = 'changed'").select(key, "key_state")
-    expiring = lookup_join(current_versions(dimension), changed, [key], "inner").withColumns(
+    current = current_versions(dimension)
+    expiring = lookup_join(current, changed, [key], "inner", key_source=current).withColumns(
         {"record_set": F.lit("expiring"), "effective_to": utc(as_of), "is_current": F.lit(False)}
     )
     records = expiring.unionByName(arriving, allowMissingColumns=True)

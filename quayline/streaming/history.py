@@ -10,7 +10,7 @@ from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import greatest
 from quayline.operators.validation import accepted, rejected
 from quayline.storage.merge import merge, upsert
-from quayline.storage.table import BatchId, Layout
+from quayline.storage.table import BatchId, Layout, StoredTable
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import for_each_batch
 
@@ -28,6 +28,10 @@ def start_history(
     history = warehouse.table(name, Layout(tuple(version_key)))
     quarantine = warehouse.table(name, zone="quarantine")
 
+    def rows_of(members: DataFrame, table: StoredTable) -> DataFrame:
+        rows = table.read()
+        return lookup_join(rows, members, [master.key], "left_semi", key_source=rows)
+
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         run_together(
             warehouse.spark,
@@ -35,9 +39,8 @@ def start_history(
             lambda: quarantine.append(rejected(batch), str(batch_id)),
         )
         members = accepted(batch).select(master.key).distinct()
-        records = lookup_join(changes.read(), members, [master.key], "left_semi")
-        with staged(build_history(records, master.key, master.tracked)) as rebuilt:
-            stored = lookup_join(history.create(rebuilt.schema).read(), members, [master.key], "left_semi")
+        with staged(build_history(rows_of(members, changes), master.key, master.tracked)) as rebuilt:
+            stored = rows_of(members, history.create(rebuilt.schema))
             merge(history, rebuilt, deletes=stored.join(rebuilt, version_key, "left_anti"))
 
     return for_each_batch(master.screened(feed), warehouse, name, handle, interval)
