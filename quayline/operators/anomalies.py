@@ -18,6 +18,9 @@ MIN_VALUES = 5
 # Small groups often score exactly on the threshold; this slack keeps rounding from deciding those cases.
 SCORE_SLACK = 1e-9
 
+# Later decimals of a score depend on the order of summation, which must not decide how a tie is rounded.
+RELIABLE_DECIMALS = 10
+
 
 def z_score(value: Expression, mean: Expression, deviation: Expression) -> Column:
     """How many deviations the value lies from the mean; null without any deviation."""
@@ -48,7 +51,7 @@ def zscore_anomalies(
     return (
         compared.select(*identity, scores)
         .where(F.col("z_score") >= threshold)
-        .withColumn("z_score", F.bround("z_score", 2))
+        .withColumn("z_score", F.bround(F.round("z_score", RELIABLE_DECIMALS), 2))
     )
 
 

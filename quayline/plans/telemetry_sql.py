@@ -122,12 +122,14 @@ SELECT received_at::DATE AS received_date, count(*) AS readings, count(*) FILTER
 FROM (SELECT *, (epoch_us(received_at) - epoch_us(reading_timestamp)) / 1e6 AS delay FROM {FIRST_ARRIVALS})
 GROUP BY ALL"""
 
+_ROUNDED_SCORE = "round_even(z::DECIMAL(18, 10), 2)::DOUBLE AS z_score"
+
 ZSCORE_ANOMALIES = f"""
 WITH scored AS (
     SELECT *, abs(temperature_c - avg(temperature_c) OVER ()) / stddev_pop(temperature_c) OVER () AS z
     FROM {CLEAN_READINGS} WHERE isfinite(temperature_c)
     QUALIFY count(*) OVER () >= 5 AND min(temperature_c) OVER () < max(temperature_c) OVER ())
-SELECT device_id, reading_timestamp, 'temperature_c' AS metric, temperature_c AS value, round_even(z, 2) AS z_score
+SELECT device_id, reading_timestamp, 'temperature_c' AS metric, temperature_c AS value, {_ROUNDED_SCORE}
 FROM scored WHERE z >= 2.5"""
 
 ZSCORE_ANOMALIES_BY_DEVICE = f"""
@@ -137,7 +139,7 @@ WITH scored AS (
     WHERE isfinite(value)
     WINDOW w AS (PARTITION BY device_id, metric)
     QUALIFY count(*) OVER w >= 5 AND min(value) OVER w < max(value) OVER w)
-SELECT device_id, reading_timestamp, metric, value, round_even(z, 2) AS z_score FROM scored WHERE z >= 2.5 - 1e-9"""
+SELECT device_id, reading_timestamp, metric, value, {_ROUNDED_SCORE} FROM scored WHERE z >= 2.5 - 1e-9"""
 
 ACTIVE_DEVICES = f"""
 WITH daily AS (
