@@ -53,7 +53,7 @@ FORMS = {
 
 # What a pattern may discover: groups of digits, or a token of six or more characters with a digit, @ or _ in it.
 CANDIDATE = Form(
-    r"(?<![\w.@+-])(?=[A-Za-z.+(-]*+[0-9@_])(?:[+(]?[0-9][ ().0-9-]{5,}[0-9](?![\w@])|[\w.@+-]{5,}\w)", "", "true"
+    r"(?<![\w.@+-])(?=\(?[A-Za-z.+-]*+[0-9@_])(?:[+(]?[0-9][ ().0-9-]{5,}[0-9](?![\w@])|[\w.@+-]{5,}\w)", "", "true"
 )
 
 KINDS = [*FORMS, DISCOVERED]
@@ -68,8 +68,7 @@ class Bootstrap:
         iterations: How many steps a discovery may be away from a seed.
         min_support: The distinct trusted values that a pattern must have introduced.
         min_confidence: The confidence from which a pattern or a value is trusted.
-        unknown_weight: How much an identifier that is not yet trusted counts against a pattern. An ordinary word, or a
-            match that failed its check, counts 1.
+        unknown_weight: How much an identifier that is not yet trusted counts against a pattern. A word counts 1.
     """
 
     iterations: int = 4
@@ -82,7 +81,7 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     """The personal data in every whole text.
 
     The matches of each of the ``FORMS`` are leftmost and do not overlap; one that fails its check is dropped and not
-    tried again in part. A discovered value is reported wherever it occurs, unless it overlaps such a match.
+    tried again in part. A discovered value is reported wherever it occurs, unless it overlaps a seed.
 
     A null text counts as empty. Every row gets a row, repeated ones and those without an id too, but repeated rows
     count once as evidence. Other columns are ignored, and an empty table gives an empty result.
@@ -113,7 +112,7 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
 
 
 def _mentions(rows: DataFrame) -> DataFrame:
-    """Every seed, and every candidate that overlaps no match of a form, with its place and its context words.
+    """Every seed, and every candidate that overlaps none, with its place and its context words.
 
     Spark's regular expressions give no offsets. They follow from the lengths of the matches and of the gaps between.
     """
@@ -152,15 +151,16 @@ def _mentions(rows: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("row").orderBy("start", "kind")
     backwards = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind"))
-    is_form = F.col("kind") != _CANDIDATE_KIND
+    is_seed = F.col("kind") != _CANDIDATE_KIND
     return (
         found.repartition("row")
         .distinct()
         .withColumn("end", F.sum(F.expr("gap + size")).over(Window.partitionBy("row", "kind").orderBy("number")))
         .withColumn("start", F.expr("end - size"))
-        .withColumn("last_end", F.max(F.when(is_form, F.col("end"))).over(in_order))
-        .withColumn("next_start", F.min(F.when(is_form, F.col("start"))).over(backwards))
-        .where(F.col("is_valid") & (is_form | F.expr("nvl(last_end, 0) <= start AND end <= nvl(next_start, end)")))
+        .where("is_valid")
+        .withColumn("last_end", F.max(F.when(is_seed, F.col("end"))).over(in_order))
+        .withColumn("next_start", F.min(F.when(is_seed, F.col("start"))).over(backwards))
+        .where(is_seed | F.expr("nvl(last_end, 0) <= start AND end <= nvl(next_start, end)"))
         .select("row", "kind", "start", "end", "value", "before", "after")
     )
 
