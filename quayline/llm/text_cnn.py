@@ -1,8 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, in numpy.
 
-A word's embedding is the sum of two: that of its hash and that of the hash of its beginning, which lets an unseen
-inflection borrow from the forms that were seen. Filters of several widths slide over the text, the greatest response
-of each is kept, and a logistic unit weighs them. One bad phrase therefore counts the same in a text of any length.
+A word's embedding is the sum of that of its hash and those of the hashes of its beginnings, which lets an unseen
+inflection borrow from the forms that were seen. Filters of several widths slide over the text, the few greatest
+responses of each are kept (k-max pooling), and a logistic unit weighs them. An insult therefore counts the same in a
+text of any length, and the network can still learn that one doubtful word means less than three.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from quayline.llm.support.arrays import bounds_of, distinct, owners, ranges, sigmoid
+from quayline.llm.support.arrays import bounds_of, distinct, owners, sigmoid
 from quayline.llm.support.examples import Examples
 from quayline.llm.support.tasks import pieces
 from quayline.llm.support.words import Texts, Words
@@ -20,10 +21,10 @@ from quayline.llm.support.words import Texts, Words
 # Under max pooling one harmless word in the bucket of an insult condemns a text. So there are very many buckets, and
 # only those that occur in at least two examples have an embedding. Bucket 0 pads texts and never has one.
 BUCKETS = 2**31
-STEM_BYTES = 4
+STEM_BYTES = (4, 5, 6, 7)
 
 # A word is taken to have been seen this often in harmless texts before the first example.
-PRIOR_SIGHTINGS = 2
+PRIOR_SIGHTINGS = 4
 BLAME_ITERATIONS = 25
 
 
@@ -34,6 +35,7 @@ class CnnSettings:
     dimensions: int = 6
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
+    pooled_maxima: int = 3
     steps: int = 400
     batch_texts: int = 24
     learning_rate: float = 0.02
@@ -51,8 +53,8 @@ class TextCnn:
         # All filters are stored at the greatest width; the mask keeps the surplus taps of the narrower ones at zero.
         self._mask = (np.arange(self._span) < widths[:, None])[:, :, None]
         self._filters = random.normal(0, 0.2, (len(widths), self._span, settings.dimensions)) * self._mask
-        self._filters[:, 0, 0] += 1
-        self._offsets, self._weights = np.zeros(len(widths)), np.zeros(len(widths))
+        self._filters[:, 0, :2] += 0.5
+        self._offsets, self._weights = np.zeros((2, settings.pooled_maxima, 1, len(widths)))
         self._bias = np.array([examples.prior_log_odds])
         self._buckets, self._embeddings = pd.Index([], np.int32), np.zeros((1, settings.dimensions), np.float32)
         if examples.has_both_classes:
@@ -62,13 +64,12 @@ class TextCnn:
         """For each text, how likely its label is 1."""
         buckets, bounds = self._hashed(texts)
         _, responses = self._convolve(self._rows(buckets))
-        pooled = np.maximum.reduceat(responses, bounds[:-1], axis=1).T
-        return sigmoid(np.maximum(pooled + self._offsets, 0) @ self._weights + self._bias)
+        return self._output(self._pool(responses, bounds)[1])
 
     def _hashed(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The two buckets of every word, and the bounds of the texts. Padding keeps filters from spanning two texts."""
+        """The buckets of every word, and the bounds of the texts. Padding keeps filters from spanning two texts."""
         words = Words.normalized(texts)
-        hashes = np.stack([words.hashes(), ~words.hashes(STEM_BYTES)])
+        hashes = np.stack([words.hashes(), *(words.hashes(size) + np.uint64(size) for size in STEM_BYTES)])
         buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int32)
         return np.insert(buckets, np.repeat(words.bounds[:-1], self._span), 0, 1), bounds_of(words.counts + self._span)
 
@@ -79,28 +80,40 @@ class TextCnn:
     def _convolve(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embeddings under the filters at every position, and every filter's response there."""
         rows = np.pad(rows, ((0, 0), (0, self._span - 1)), constant_values=-1)
-        vectors = self._embeddings.take(rows[0], axis=0) + self._embeddings.take(rows[1], axis=0)
+        vectors = sum(self._embeddings.take(own, axis=0) for own in rows)
         taps = self._filters.reshape(len(self._filters), -1).astype(np.float32)
         windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), taps.shape[1])[:: vectors.shape[1]].copy()
         return windows, taps @ windows.T
 
+    def _pool(self, responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By rank, text and filter: where the greatest responses are, and their rectified values."""
+        filters, winners, pooled = np.arange(len(responses)), [], []
+        for _ in self._weights:
+            winners.append([first + responses[:, first:stop].argmax(axis=1) for first, stop in pairwise(bounds)])
+            pooled.append(responses[filters, winners[-1]])
+            responses[filters, winners[-1]] = -np.inf
+        return np.array(winners), np.maximum(np.array(pooled) + self._offsets, 0)
+
+    def _output(self, hidden: np.ndarray) -> np.ndarray:
+        return sigmoid((hidden * self._weights).sum(axis=(0, 2)) + self._bias)
+
     def _fit(self, examples: Examples, settings: CnnSettings, random: np.random.Generator) -> None:
         """Minimise the cross-entropy: Adam for the filters and the output, plain steps for the sparse embeddings."""
         parts = [self._hashed(piece["text"]) for piece in pieces([pa.record_batch({"text": examples.texts})])]
         self._start_embeddings(parts, examples.labels, settings, random)
-        rows = np.concatenate([self._rows(buckets).astype(np.int32) for buckets, _ in parts], axis=1)
-        lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
-        starts = bounds_of(lengths)
+        texts = []
+        for buckets, bounds in parts:
+            buckets[:] = self._rows(buckets)
+            texts += np.split(buckets, bounds[1:-1], axis=1)
 
-        self._weights += 0.3
+        self._weights += 0.3 / settings.pooled_maxima
         dense = [self._filters, self._offsets, self._weights, self._bias]
         means, squares = [np.zeros_like(part) for part in dense], [np.zeros_like(part) for part in dense]
         # Both classes are drawn equally often, however rare one of them is.
         chances = 0.5 / np.bincount(examples.labels)[examples.labels]
         for step in range(1, settings.steps + 1):
-            batch = random.choice(len(lengths), settings.batch_texts, p=chances)
-            own_rows = rows[:, ranges(starts[batch], lengths[batch])]
-            gradients, touched, pulls = self._gradients(own_rows, bounds_of(lengths[batch]), examples.labels[batch])
+            batch = random.choice(len(texts), settings.batch_texts, p=chances)
+            gradients, touched, pulls = self._gradients([texts[text] for text in batch], examples.labels[batch])
             decay = 1 - (step - 1) / settings.steps
             for part, gradient, mean, square in zip(dense, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
@@ -111,47 +124,47 @@ class TextCnn:
                 np.subtract.at(self._embeddings, own, decay * settings.embedding_learning_rate * pulls)
             self._embeddings[-1] = 0
 
-    def _gradients(
-        self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray
-    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def _gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Backpropagation: the gradients of the dense parts, the embedding rows that won a pooling, and theirs."""
+        rows = np.concatenate(texts, axis=1)
         windows, responses = self._convolve(rows)
-        winners = np.array([first + responses[:, first:stop].argmax(axis=1) for first, stop in pairwise(bounds)])
-        hidden = np.maximum(responses[np.arange(len(responses)), winners] + self._offsets, 0)
-        errors = (sigmoid(hidden @ self._weights + self._bias) - labels) / len(labels)
-        of_hidden = np.outer(errors, self._weights) * (hidden > 0)
-        of_filters = np.einsum("tf,tfx->fx", of_hidden, windows[winners]).reshape(self._filters.shape) * self._mask
-        touched = rows.take(winners[:, :, None] + np.arange(self._span), axis=1, mode="wrap")
-        dense = [of_filters, of_hidden.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
-        return dense, touched, of_hidden[:, :, None, None] * self._filters
+        winners, hidden = self._pool(responses, bounds_of([text.shape[1] for text in texts]))
+        errors = (self._output(hidden) - labels)[:, None] / len(labels)
+        of_hidden = errors * self._weights * (hidden > 0)
+        of_filters = np.einsum("rtf,rtfx->fx", of_hidden, windows[winners]).reshape(self._filters.shape) * self._mask
+        of_offsets, of_weights = (each.sum(axis=1, keepdims=True) for each in (of_hidden, errors * hidden))
+        touched = rows.take(winners[..., None] + np.arange(self._span), axis=1, mode="wrap")
+        pulls = of_hidden[..., None, None] * self._filters
+        return [of_filters, of_offsets, of_weights, errors.sum(axis=0)], touched, pulls.astype(np.float32)
 
     def _start_embeddings(
         self, parts: list, labels: np.ndarray, settings: CnnSettings, random: np.random.Generator
     ) -> None:
-        """Start the first dimension at each bucket's blame, and the others near zero.
+        """Start two dimensions at how strongly each bucket goes with the label 1, and the others near zero.
 
         Pooling passes gradients only to the words that win it. From a random start, a rare insult would hardly ever.
         """
         sightings = [distinct((owners(bounds) * BUCKETS + buckets).ravel()) for buckets, bounds in parts]
         buckets = np.concatenate([(own % BUCKETS).astype(np.int32) for own in sightings])
         per_text = np.concatenate([np.bincount(own // BUCKETS) for own in sightings])
+        sightings.clear()
         known, counts = np.unique(buckets, return_counts=True)
         is_kept = (counts > 1) & (known > 0)
         self._buckets = pd.Index(known[is_kept])
         rows = self._rows(buckets[np.repeat(labels == 1, per_text)])
-        blame = _blame(owners(bounds_of(per_text[labels == 1]))[rows >= 0], rows[rows >= 0], counts[is_kept])
-        self._embeddings = random.normal(0, 0.01, (len(blame) + 1, settings.dimensions)).astype(np.float32)
-        self._embeddings[:-1, 0], self._embeddings[-1] = blame, 0
+        text, rows, seen = owners(bounds_of(per_text[labels == 1]))[rows >= 0], rows[rows >= 0], counts[is_kept]
+        start = random.normal(0, 0.01, (len(seen), settings.dimensions))
+        start[:, 0] = (np.bincount(rows, minlength=len(seen)) / (seen + PRIOR_SIGHTINGS)) ** 3
+        start[:, 1] = _blame(text, rows, seen + PRIOR_SIGHTINGS, start[:, 0])
+        self._embeddings = np.pad(start, ((0, 1), (0, 0))).astype(np.float32)
 
 
-def _blame(text: np.ndarray, bucket: np.ndarray, sightings: np.ndarray) -> np.ndarray:
-    """The chance that a bucket alone gives a text the label 1: a noisy-or model, fitted by expectation-maximisation.
+def _blame(text: np.ndarray, bucket: np.ndarray, seen: np.ndarray, blame: np.ndarray) -> np.ndarray:
+    """Refine the chance that a bucket alone gives a text the label 1: a noisy-or model, by expectation-maximisation.
 
-    ``text`` and ``bucket`` list the buckets of the texts with that label; ``sightings`` counts texts of both classes.
+    ``text`` and ``bucket`` list the buckets of the texts with that label; ``seen`` counts texts of both classes.
     """
-    seen = sightings + PRIOR_SIGHTINGS
-    blame = (np.bincount(bucket, minlength=len(seen)) / seen) ** 4
     for _ in range(BLAME_ITERATIONS):
         explained = -np.expm1(np.bincount(text, np.log1p(-blame)[bucket]) - 0.01)
-        blame *= np.bincount(bucket, 1 / explained[text], minlength=len(seen)) / seen
+        blame = blame * np.bincount(bucket, 1 / explained[text], minlength=len(seen)) / seen
     return blame
