@@ -32,7 +32,8 @@ class Recipe:
 
     Attributes:
         weights: Parts of the mix by source. The key ``None`` pools all sources that are not named, null included.
-        budget: The size of the mix. Without one, every document of a weighted source is selected.
+        budget: The size of the mix. Each source's part of it is met to within half a document. Without a budget,
+            every document of a weighted source is selected.
         size: What weights and budget measure, such as a column of token counts. A document counts at least 1.
     """
 
@@ -112,7 +113,8 @@ def _place(rows: DataFrame, recipe: Recipe, block_size: int, seed: int) -> DataF
         .withColumn("weight", F.nullif(F.get(F.lit(weights), F.col("lane")), F.lit(0)))
         .select("*", *named(block=f"if(weight > 0, offset div {block_size}, NULL)", turn="block % weight"))
     )
-    within_budget = "true" if recipe.budget is None else f"decimal(1) * offset * {period} < {recipe.budget}BD * weight"
+    middle = "(offset + size * 0.5BD)"
+    within_budget = "true" if recipe.budget is None else f"{middle} * {period} <= {recipe.budget}BD * weight"
     return blocks.join(F.broadcast(_one_period(rows.sparkSession, weights)), ["lane", "turn"], "left").select(
         *rows.columns,
         *named(
