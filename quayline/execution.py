@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +68,25 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
 
 
+@contextmanager
+def successive_states() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stages each state of an iteration, and removes the one that it was computed from."""
+
+    def advance(state: DataFrame) -> DataFrame:
+        with current.pop_all():
+            return current.enter_context(staged(state))
+
+    with ExitStack() as current:
+        yield advance
+
+
+def write_and_count(rows: DataFrame, path: str) -> int:
+    """Write ``rows`` as Parquet into a new folder, and return their number from the same pass."""
+    written = Observation()
+    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+    return written.get["rows"]
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,14 +6,16 @@ histogram, which is clipped to the end within one row. Devices with more distinc
 clipped by repeated distributed aggregation instead. Both ways give the same result.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import materialize
+from quayline.execution import materialize, successive_states
 from quayline.functions.columns import any_of, named
 from quayline.functions.numbers import is_finite
 from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD, z_score
-from quayline.operators.joins import lookup_join, union_all
+from quayline.operators.joins import lookup_join
 
 MAX_HISTOGRAM_BINS = 20_000
 
@@ -95,21 +97,23 @@ def _clip_across_tasks(bins: DataFrame, threshold: float) -> DataFrame:
     last_pass = F.struct("kept", "lowest", "highest", "mean", "deviation")
     goes_on, survives = _goes_on(last_pass, threshold), _survives(F.col("value"), last_pass, threshold)
     centres = bins.groupBy("device_id").agg(*named(readings="sum(weight)", mean="sum(weight * value) / sum(weight)"))
-    remaining, settled = lookup_join(bins, centres, ["device_id"], key_source=bins), []
-    while True:
-        state = materialize(_spread_around_last_mean(remaining)).withColumn("passes", F.lit(len(settled)))
-        settled.append(state.where(~goes_on).select("device_id", "readings", "kept", "passes", "mean", "deviation"))
-        if state.where(goes_on).isEmpty():
-            return union_all(settled)
-        remaining = lookup_join(bins, state.where(goes_on), ["device_id"], "inner", survives, key_source=bins)
+    following = _spread_around_last_mean(lookup_join(bins, centres, ["device_id"], key_source=bins), 0)
+    with successive_states() as advance:
+        for passes in itertools.count(1):
+            state = advance(following)
+            if state.where(goes_on).isEmpty():
+                return materialize(state.select("device_id", "readings", "kept", "passes", "mean", "deviation"))
+            remaining = lookup_join(bins, state.where(goes_on), ["device_id"], "inner", survives, key_source=bins)
+            following = state.where(~goes_on).unionByName(_spread_around_last_mean(remaining, passes))
 
 
-def _spread_around_last_mean(bins: DataFrame) -> DataFrame:
+def _spread_around_last_mean(bins: DataFrame, passes: int) -> DataFrame:
     """A device's new mean and deviation. Summing distances from the last ``mean`` avoids cancellation."""
     return (
         bins.groupBy("device_id", "readings", "mean")
         .agg(
             *named(
+                passes=F.lit(passes),
                 kept="sum(weight)",
                 lowest="min(value)",
                 highest="max(value)",

@@ -7,10 +7,12 @@ all vectors stay DataFrames. Shipments are reduced to one cell per lane and carr
 a lane is, it has no more rows than there are carriers.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.execution import cached, materialize
+from quayline.execution import cached, materialize, successive_states
 from quayline.functions.columns import named, present
 from quayline.operators.joins import lookup_join
 from quayline.operators.shipments import LANE, with_transit_days
@@ -35,7 +37,7 @@ def adjusted_transit(shipments: DataFrame, penalty: float = PENALTY) -> DataFram
         .agg(*named(trips="count(*)", days="double(sum(transit_days))"))
         .withColumn("lane_share", F.col("trips") / (F.sum("trips").over(Window.partitionBy(*LANE)) + penalty))
     )
-    with cached(cells):
+    with cached(cells), successive_states() as advance:
         mean = cells.selectExpr("coalesce(sum(days) / sum(trips), 0)").first()[0]
         unexplained = _beyond_lane(F.col("days") - F.col("trips") * mean)
         start = named(
@@ -47,7 +49,7 @@ def adjusted_transit(shipments: DataFrame, penalty: float = PENALTY) -> DataFram
             direction="residual / diagonal",
         )
         carriers = cells.withColumn("unexplained", unexplained).groupBy("carrier_id").agg(*start)
-        solved = _solve(materialize(carriers), cells, penalty)
+        solved = materialize(_solve(advance(carriers), cells, penalty, advance))
     return solved.select("carrier_id", "shipments", "avg_transit_days", *named(adjusted_transit_days="adjusted"))
 
 
@@ -67,11 +69,11 @@ def _with_response(carriers: DataFrame, cells: DataFrame, penalty: float) -> Dat
     return responses.join(carriers, "carrier_id")
 
 
-def _solve(carriers: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+def _solve(carriers: DataFrame, cells: DataFrame, penalty: float, advance: Callable) -> DataFrame:
     """Conjugate gradients on each carrier's ``adjusted`` time, ``residual`` and search ``direction``."""
     misfit, residual_norm = "sum(residual * residual / diagonal)", "sqrt(sum(residual * residual))"
     for _ in range(MAX_ITERATIONS):
-        carriers = materialize(_with_response(carriers, cells, penalty))
+        carriers = advance(_with_response(carriers, cells, penalty))
         before, curvature = carriers.selectExpr(misfit, "sum(direction * response)").first()
         if not curvature:
             return carriers
