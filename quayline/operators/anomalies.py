@@ -21,6 +21,10 @@ SCORE_SLACK = 1e-9
 # Later decimals of a score depend on the order of summation, which must not decide how a tie is rounded.
 RELIABLE_DECIMALS = 10
 
+# The square of a larger value could overflow. A group that has one is scaled down, which changes no score.
+LARGEST_UNSCALED = 1e140
+SCALE = 2.0**-600
+
 
 def z_score(value: Expression, mean: Expression, deviation: Expression) -> Column:
     """How many deviations the value lies from the mean; null without any deviation."""
@@ -44,10 +48,7 @@ def zscore_anomalies(
     values = readings.select(*identity, *named(**finite))
     norms = values.groupBy(*by).agg(F.struct(*[_norm(name).alias(name) for name in metrics]).alias("norms"))
     compared = lookup_join(values, norms, by, key_source=values) if by else values.withColumn("norms", norms.scalar())
-    scores = stacked(
-        {"metric": F.lit(name), "value": name, "z_score": z_score(name, f"norms.{name}.mean", f"norms.{name}.std")}
-        for name in metrics
-    )
+    scores = stacked({"metric": F.lit(name), "value": name, "z_score": _score(name)} for name in metrics)
     return (
         compared.select(*identity, scores)
         .where(F.col("z_score") >= threshold)
@@ -56,5 +57,14 @@ def zscore_anomalies(
 
 
 def _norm(metric: str) -> Column:
+    def at_scale(scale: float) -> Column:
+        scaled = F.col(metric) * scale
+        return F.struct(*named(scale=F.lit(scale), mean=F.avg(scaled), std=F.stddev_pop(scaled)))
+
     is_telling = (F.count(metric) >= MIN_VALUES) & (F.min(metric) < F.max(metric))
-    return F.when(is_telling, F.struct(*named(mean=F.avg(metric), std=F.stddev_pop(metric))))
+    is_huge = F.greatest(F.max(metric), -F.min(metric)) > LARGEST_UNSCALED
+    return F.when(is_telling, F.when(is_huge, at_scale(SCALE)).otherwise(at_scale(1.0)))
+
+
+def _score(metric: str) -> Column:
+    return z_score(f"{metric} * norms.{metric}.scale", f"norms.{metric}.mean", f"norms.{metric}.std")

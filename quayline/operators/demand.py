@@ -6,7 +6,7 @@ most one row per calendar day. No lag or rolling value looks at its own row or a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -38,6 +38,17 @@ BASELINES = {
 RARE_FROM_INTERVAL = 1.32
 UNEVEN_FROM_VARIATION = 0.49
 
+# Squares of very large quantities exceed 38 digits, so a quantity is totalled as high * 10**15 + low.
+_HIGH, _LOW = "nullif(quantity div 1000000000000000, 0)", "CAST(quantity % 1000000000000000 AS DECIMAL(15, 0))"
+_WHOLE_TERMS = {
+    "_low": _LOW,
+    "_low_squared": f"{_LOW} * {_LOW}",
+    "_high": _HIGH,
+    "_high_squared": f"{_HIGH} * {_HIGH}",
+    "_product": f"{_HIGH} * {_LOW}",
+}
+_FRACTIONAL_TERMS = {"_low": "double(quantity)", "_low_squared": "double(quantity) * quantity"}
+
 
 def daily_demand(orders: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
     """The ``quantity`` ordered per series and ``demand_date``. Days without orders have no row."""
@@ -75,18 +86,35 @@ def with_history_features(
     """
     series, earlier = Window.partitionBy(*by).orderBy("demand_date"), earlier_rows(by, "demand_date")
     is_whole = isinstance(demand.schema["quantity"].dataType, IntegralType)
-    quantity = F.col("quantity").cast("decimal(19,0)" if is_whole else "double")
-    totals = {"_count": F.count("quantity"), "_sum": F.sum(quantity), "_squares": F.sum(quantity * quantity)}
+    terms = _WHOLE_TERMS if is_whole else _FRACTIONAL_TERMS
+    totals = {"_count": F.count("quantity"), **{name: F.sum(F.expr(term)) for name, term in terms.items()}}
     features = {f"qty_lag_{rows}": F.lag("quantity", rows).over(series) for rows in lags}
     for width in widths:
-        count, total, squares = (F.col(name) - F.lag(name, width).over(series) for name in totals)
-        variance = F.try_divide((squares * width - total * total).cast("double"), F.lit(width * (width - 1)))
-        features[f"qty_rolling_mean_{width}"] = F.when(count == width, total.cast("double") / width)
-        features[f"qty_rolling_std_{width}"] = F.when(count == width, F.sqrt(F.abs(variance)))
+        frame = {name: F.col(name) - F.lag(name, width).over(series) for name in totals}
+        total, scatter = _total_and_scatter(frame, width)
+        is_full, variance = frame["_count"] == width, F.try_divide(F.abs(scatter), F.lit(width * (width - 1)))
+        features[f"qty_rolling_mean_{width}"] = F.when(is_full, total / width)
+        features[f"qty_rolling_std_{width}"] = F.when(is_full, F.sqrt(variance))
     running = demand.withColumns({name: F.zeroifnull(total.over(earlier)) for name, total in totals.items()})
     return running.withColumns(features).drop(*totals)
 
 
+def _total_and_scatter(frame: dict[str, Column], width: int) -> tuple[Column, Column]:
+    """A frame's sum, and ``width`` times its sum of squares less the square of that sum."""
+    low = frame["_low"]
+    scatter = frame["_low_squared"] * width - low * low
+    if "_high" not in frame:
+        return low, scatter
+    high, unit = frame["_high"], F.expr("1000000000000000BD")
+    of_highs, mixed = frame["_high_squared"] * width - high * high, (frame["_product"] * width - high * low) * 2
+    leading = of_highs * unit + mixed
+    return (high * unit + low).cast("double"), (
+        F.when(frame["_high_squared"] == 0, scatter.cast("double"))
+        .when(of_highs < 10**6, (leading * unit + scatter).cast("double"))
+        .otherwise(leading.cast("double") * unit + scatter)
+    )
+
+
 def with_calendar_features(demand: DataFrame) -> DataFrame:
     """Add ``dow`` (Monday is 0), ``month``, ``is_weekend`` (0 or 1) and ``quarter``."""
     return demand.select(
@@ -148,20 +176,24 @@ def demand_patterns(demand: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame
 
     ``smooth`` sells often and evenly, ``erratic`` often and unevenly, ``intermittent`` rarely and evenly and
     ``lumpy`` rarely and unevenly. Only days of positive demand count, and a single one shows no pattern.
+    The interval is measured from the first sale through the last demand day of any series, so a series that has
+    stopped selling counts as rare.
     """
     rare, uneven = F.col("interval_days") >= RARE_FROM_INTERVAL, F.col("size_variation") >= UNEVEN_FROM_VARIATION
-    pattern = F.when(rare & uneven, "lumpy").when(rare, "intermittent").when(uneven, "erratic").when(~rare, "smooth")
+    pattern = F.when(rare & uneven, "lumpy").when(rare, "intermittent").when(uneven, "erratic").otherwise("smooth")
+    days_on_sale = F.datediff(demand.agg(F.max("demand_date")).scalar(), "first_sale") + 1
     return (
         demand.where("quantity > 0")
         .groupBy(*by)
         .agg(
             *named(
                 demand_days="count(*)",
-                interval_days="try_divide(datediff(max(demand_date), min(demand_date)), count(*) - 1)",
+                first_sale="min(demand_date)",
                 size_variation="var_samp(quantity) / pow(avg(quantity), 2)",
             )
         )
-        .withColumn("pattern", pattern)
+        .select(*by, "demand_days", *named(interval_days=days_on_sale / F.col("demand_days")), "size_variation")
+        .withColumn("pattern", F.when(F.col("demand_days") > 1, pattern))
     )
 
 

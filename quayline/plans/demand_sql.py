@@ -91,9 +91,10 @@ weather AS (
 SELECT * FROM features LEFT JOIN weather USING (warehouse_postal_code, demand_date)"""
 
 DEMAND_PATTERNS = f"""
-WITH sales AS (
-    SELECT *, demand_date - lag(demand_date) OVER (PARTITION BY product_id ORDER BY demand_date) AS wait
-    FROM {_PRODUCT_DEMAND} WHERE quantity > 0)
+WITH demand AS {_PRODUCT_DEMAND},
+sales AS (
+    SELECT *, lead(demand_date, 1, (SELECT max(demand_date) + 1 FROM demand)) OVER w - demand_date AS wait
+    FROM demand WHERE quantity > 0 WINDOW w AS (PARTITION BY product_id ORDER BY demand_date))
 SELECT product_id, count(*) AS demand_days, avg(wait) AS interval_days,
     var_samp(quantity) / avg(quantity) ** 2 AS size_variation,
     ['smooth', 'erratic', 'intermittent', 'lumpy'][1 + 2 * (interval_days >= 1.32)::INT + (size_variation >= 0.49)::INT]

@@ -51,9 +51,19 @@ def test_fractional_quantities_are_not_cut(make):
 
 def test_demand_patterns(make):
     sales = {"smooth": (1, 6), "erratic": (1, 90), "intermittent": (9, 6), "lumpy": (9, 90), "once": (1, 0)}
-    rows = [row for name, (wait, size) in sales.items() for row in [(name, may(1), 5), (name, may(1 + wait), size)]]
+    rows = [row for name, (wait, size) in sales.items() for row in [(name, may(31 - wait), 5), (name, may(31), size)]]
+    rows += [("stopped", may(1), 5), ("stopped", may(2), 5)]
     patterns = dict(values(demand.demand_patterns(make.table(DEMAND, rows)), "product_id", "pattern"))
-    assert patterns == {**{name: name for name in sales}, "once": None}
+    assert patterns == {**{name: name for name in sales}, "once": None, "stopped": "intermittent"}
+
+
+def test_rolling_statistics_stay_accurate_for_any_whole_quantity(make):
+    quantities = [1, 4 * 10**18, 2, 3, 5, 10**15 - 1, 10**15, 10**15 + 2, *[2**63 - 1] * 3, 2**63 - 2, -(2**63), 7, 0]
+    daily = make.table(DEMAND, [("M1", may(day), quantity) for day, quantity in enumerate(quantities, start=1)])
+    features = values(demand.with_history_features(daily, lags=[], widths=[3]))[3:]
+    for first, (*_, mean, deviation) in enumerate(features):
+        frame = quantities[first : first + 3]
+        assert (mean, deviation) == pytest.approx((statistics.mean(frame), statistics.stdev(frame)), rel=1e-12)
 
 
 def test_calendar_features_with_a_table_of_holidays(make):
