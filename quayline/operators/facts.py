@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quayline import schemas
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc
+from quayline.operators.joins import HotKeys, KeySource
 from quayline.operators.precedence import best_per_key, greatest
 from quayline.operators.shipments import with_delivery_flags
-from quayline.operators.versions import with_member, with_version
+from quayline.operators.versions import with_member, with_version, with_versions
 
 MAX_ID_LENGTH = 64
 
@@ -40,13 +41,11 @@ class Dimensions:
 
 def with_order_keys(orders: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None) -> DataFrame:
     """Add the supplier, warehouse and product keys of the versions valid on the order date."""
-    for entity in ("supplier", "warehouse", "product"):
-        dimension = getattr(dimensions, entity)
-        orders = with_version(orders, dimension, entity, "order_date", [f"{entity}_sk"], key_source=key_source)
-    return orders
+    lookups = {name: (getattr(dimensions, name), [f"{name}_sk"]) for name in ("supplier", "warehouse", "product")}
+    return with_versions(orders, lookups, "order_date", key_source)
 
 
-def with_shipment_keys(shipments: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None) -> DataFrame:
+def with_shipment_keys(shipments: DataFrame, dimensions: Dimensions, key_source: KeySource = None) -> DataFrame:
     """Add the carrier key and the key of the origin warehouse's version at dispatch."""
     carried = with_member(shipments, dimensions.carrier, "carrier", ["carrier_sk"], key_source)
     located = with_version(
@@ -67,7 +66,8 @@ def shipment_facts(
     shipments: DataFrame, orders: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Shipments with their delivery flags, dimension keys and date keys."""
-    resolved = with_shipment_keys(with_delivery_flags(shipments, orders, key_source), dimensions, key_source)
+    hot_keys = key_source and HotKeys(key_source, ["order_id"], ["carrier_id"], ["origin_warehouse"])
+    resolved = with_shipment_keys(with_delivery_flags(shipments, orders, hot_keys), dimensions, hot_keys)
     return _with_date_keys(resolved, "expected_delivery", "actual_delivery")
 
 

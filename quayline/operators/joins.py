@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,43 @@ SKETCH_GROUPS = 256
 AS_OF_SLOTS = 6
 
 
+class HotKeys:
+    """Finds the hot values of several keys of the same ``rows`` in one scan, once a join asks for any of them."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+
+    def slices(self, key: Sequence[str]) -> dict[int, int]:
+        """How many slices each hot value of ``key`` needs, by the value's hash."""
+        return self._slices[self._keys.index(tuple(key))]
+
+    @cached_property
+    def _slices(self) -> list[dict[int, int]]:
+        """Only sketches are shuffled. No hash is null, so that item can carry the number of all rows."""
+        all_rows = F.array(F.struct(*named(item="bigint(NULL)", count="count(*)")))
+        sizes = F.lit(MAX_HOT_KEYS), F.lit(SKETCH_COUNTERS)
+        sketches = [F.concat(F.call_function("approx_top_k", F.xxhash64(*key), *sizes), all_rows) for key in self._keys]
+        commonest = (
+            self._rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+            .agg(F.array(*sketches).alias("sketches"))
+            .select(F.posexplode("sketches").alias("key", "counts"))
+            .select("key", F.inline("counts"))
+            .groupBy("key", "item")
+            .agg(*named(rows="sum(count)"))
+            .orderBy(F.desc("rows"))
+            .take(len(self._keys) * (MAX_HOT_KEYS + 1))
+        )
+        total = max((found.rows for found in commonest if found.item is None), default=0)
+        slices, hot = SLICES_PER_TASK * shuffle_partitions(self._rows.sparkSession), [{} for _ in self._keys]
+        for key, item, count in commonest:
+            if item is not None and slices * count > total:
+                hot[key][item] = math.ceil(slices * count / total)
+        return hot
+
+
+KeySource = DataFrame | HotKeys | None
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, whose columns are matched by name."""
     return reduce(lambda first, second: first.unionByName(second), parts)
@@ -53,7 +90,8 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
-    key_source: DataFrame | None = None,
+    key_source: KeySource = None,
+    skewed: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
@@ -67,13 +105,14 @@ def lookup_join(
         condition: What a pair of rows must meet besides having equal keys.
         key_source: Rows that are cheap to scan and have about the same keys as ``rows``, such as the table
             that these come from. It affects the balance of the join, never its result.
+        skewed: The columns by which hot keys are known, if the ``key_source`` has only some of ``on``.
     """
     keys, types, lookup_types = list(on), dict(rows.dtypes), dict(lookup.dtypes)
     if mistyped := [key for key in on if types[key] != lookup_types[key]]:
         raise TypeError(f"the sides of a lookup differ in the types of {mistyped}, so their hashes would too")
     if not (fits_broadcast(lookup) or fits_broadcast(rows)):
-        if key_source is not None and (slices := hot_key_slices(key_source, on)):
-            rows, lookup = _salt(rows, lookup, on, slices)
+        if key_source is not None and (slices := hot_key_slices(key_source, skewed or on)):
+            rows, lookup = _salt(rows, lookup, skewed or on, slices)
         else:
             # Adaptive execution splits only joins that read both sides straight from a shuffle. An extra
             # key keeps Spark from reusing the partitioning that a side has from an earlier step.
@@ -85,22 +124,9 @@ def lookup_join(
     return joined.drop("_salt", *renamed.values())
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many slices each hot key needs, by the key's hash. This takes one scan and shuffles only sketches."""
-    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(SKETCH_COUNTERS))
-    # No hash is null, so that item can carry the number of all rows.
-    all_rows = F.struct(*named(item="bigint(NULL)", count="count(*)"))
-    counts = dict(
-        rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
-        .agg(F.concat(commonest, F.array(all_rows)).alias("counts"))
-        .select(F.inline("counts"))
-        .groupBy("item")
-        .agg(*named(rows="sum(count)"))
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    total, slices = counts.pop(None, 0), SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    return {key: math.ceil(slices * count / total) for key, count in counts.items() if slices * count > total}
+def hot_key_slices(source: DataFrame | HotKeys, keys: Sequence[str]) -> dict[int, int]:
+    """How many slices each hot key needs, by the key's hash."""
+    return (source if isinstance(source, HotKeys) else HotKeys(source, keys)).slices(keys)
 
 
 def _salt(

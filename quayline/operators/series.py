@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.columns import Expression, as_column, named
 from quayline.functions.times import Duration, interval, slot_number
+from quayline.session import shuffle_partitions
 
 # For each column, an aggregate that can be applied again to its own results: ``F.sum``, ``F.min`` or ``F.max``.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -24,20 +25,20 @@ def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def repeat_rows(rows: DataFrame, times: Expression) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Expression, spread_by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row a number of ``times``, and count the repetitions from 0 in the column ``step``.
 
-    The steps are generated in chunks, so a date that is centuries off cannot build a huge array.
+    The steps are generated in chunks, so a date that is centuries off cannot build a huge array. With ``spread_by``,
+    columns that tell rows apart, the chunks of rows that have several are first dealt out among all tasks.
     """
     chunks = F.sequence(F.lit(0), F.expr("_times - 1"), F.lit(EXPANSION_CHUNK))
     steps = F.sequence("_chunk", F.least(F.col("_chunk") + EXPANSION_CHUNK, "_times") - 1)
-    return (
-        rows.withColumn("_times", as_column(times))
-        .where("_times > 0")
-        .withColumn("_chunk", F.explode(chunks))
-        .withColumn("step", F.explode(steps))
-        .drop("_times", "_chunk")
-    )
+    chunked = rows.withColumn("_times", as_column(times)).where("_times > 0").withColumn("_chunk", F.explode(chunks))
+    if spread_by:
+        is_long = F.col("_times") > EXPANSION_CHUNK
+        dealt = chunked.where(is_long).repartition(shuffle_partitions(rows.sparkSession), *spread_by, "_chunk")
+        chunked = chunked.where(~is_long).unionByName(dealt)
+    return chunked.withColumn("step", F.explode(steps)).drop("_times", "_chunk")
 
 
 def repeat_daily(rows: DataFrame, day: str, until: Column) -> DataFrame:

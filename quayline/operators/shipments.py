@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayline.functions.columns import named, present
 from quayline.functions.numbers import percentage
 from quayline.functions.times import day_of, month_of
-from quayline.operators.joins import lookup_join, narrow_to
+from quayline.operators.joins import KeySource, lookup_join, narrow_to
 from quayline.operators.percentiles import percentile, with_cumulative_counts
 from quayline.operators.precedence import current_orders, current_shipments
 from quayline.operators.versions import with_member
@@ -26,7 +26,7 @@ def with_transit_days(shipments: DataFrame) -> DataFrame:
     return shipments.withColumn("transit_days", F.datediff("actual_delivery", day_of("shipped_at")))
 
 
-def with_delivery_flags(shipments: DataFrame, orders: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+def with_delivery_flags(shipments: DataFrame, orders: DataFrame, key_source: KeySource = None) -> DataFrame:
     """Fill ``is_on_time`` from the dates and ``is_in_full`` from the order. Unknown stays null."""
     fulfilment = orders.select("order_id", *named(_order_in_full="quantity_shipped >= quantity_ordered"))
     return (

@@ -76,7 +76,8 @@ def dense_windows(readings: DataFrame, width: Duration = "5 minutes") -> DataFra
     """A gap-free series per device, from its first to its last reading. Empty windows are all null.
 
     Each window that holds readings emits the empty ones after it, so these never pass through a
-    shuffle. The partition count is fixed because the output can be far larger than the shuffled input.
+    shuffle, and a long gap is filled by many tasks. The partition count is fixed because the output can be
+    far larger than the shuffled input.
     """
     occupied = (
         timed_readings(readings)
@@ -87,7 +88,7 @@ def dense_windows(readings: DataFrame, width: Duration = "5 minutes") -> DataFra
     )
     next_start = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))
     until_next = F.coalesce(slot_number(next_start, width) - slot_number("start", width), F.lit(1))
-    return repeat_rows(occupied, until_next).select(
+    return repeat_rows(occupied, until_next, spread_by=["device_id", "start"]).select(
         "device_id",
         *named(window_start=F.col("start") + F.col("step") * interval(width)),
         *named(**{name: f"IF(step = 0, {name}, NULL)" for name in WINDOW_STATISTICS}),

@@ -11,7 +11,7 @@ By convention the dimension of an entity such as ``supplier`` has the natural ke
 surrogate key ``supplier_sk``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quayline.execution import estimated_bytes, materialize
 from quayline.functions.columns import Expression, as_column, named
 from quayline.functions.times import interval, seconds_between
-from quayline.operators.joins import lookup_join
+from quayline.operators.joins import HotKeys, KeySource, lookup_join
 from quayline.operators.precedence import best_per_key, greatest
 
 # A history gets one era for every so many versions, up to a number that bounds the copies of a long version.
@@ -39,7 +39,7 @@ def with_version(
     time: Expression,
     attributes: Sequence[str],
     key: str | None = None,
-    key_source: DataFrame | None = None,
+    key_source: KeySource = None,
 ) -> DataFrame:
     """Add the ``attributes`` of the version valid at ``time``; null without one. No fact is lost or repeated.
 
@@ -55,16 +55,29 @@ def with_version(
     else:
         placed = lookup_join(facts, long_histories, [key], key_source=key_source)
         placed = placed.select(*facts.columns, _era(_era_number(time)).alias("_era"))
-        matched = lookup_join(placed, periods, [key, "_era"], condition=covers(time))
+        matched = lookup_join(placed, periods, [key, "_era"], "left", covers(time), key_source, skewed=[key])
     return matched.drop("_era", "valid_from", "valid_to")
 
 
+def with_versions(
+    facts: DataFrame,
+    lookups: Mapping[str, tuple[DataFrame, Sequence[str]]],
+    time: Expression,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`with_version` for each entity's dimension and attributes. One scan finds the hot keys of them all."""
+    hot_keys = key_source and HotKeys(key_source, *[[f"{entity}_id"] for entity in lookups])
+    for entity, (dimension, attributes) in lookups.items():
+        facts = with_version(facts, dimension, entity, time, attributes, key_source=hot_keys)
+    return facts
+
+
 def with_member(
     facts: DataFrame,
     members: DataFrame,
     entity: str,
     attributes: Sequence[str],
-    key_source: DataFrame | None = None,
+    key_source: KeySource = None,
 ) -> DataFrame:
     """Add ``attributes`` regardless of time, from a dimension without history or from current versions."""
     key = f"{entity}_id"

@@ -13,7 +13,7 @@ from quayline.jobs.kpi_snapshots import METRICS, publish_snapshot
 from quayline.models.segments import with_segment
 from quayline.operators import kpis, orders
 from quayline.operators.precedence import current_orders
-from quayline.operators.versions import with_version
+from quayline.operators.versions import with_versions
 from quayline.plans import inputs
 from quayline.plans.inputs import AS_OF, LAST_DAY
 from quayline.sources.landing import read_table
@@ -51,11 +51,9 @@ def kpi_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     Each order takes the attributes that were valid on its order date.
     """
     records = read_table(spark, data_dir, "order_records")
-    described = current_orders(records)
     attributes = {"supplier": "quality_tier", "warehouse": "country", "product": "category"}
-    for entity, attribute in attributes.items():
-        dimension = read_table(spark, data_dir, f"dim_{entity}")
-        described = with_version(described, dimension, entity, "order_date", [attribute], key_source=records)
+    lookups = {entity: (read_table(spark, data_dir, f"dim_{entity}"), [name]) for entity, name in attributes.items()}
+    described = with_versions(current_orders(records), lookups, "order_date", key_source=records)
     monthly = described.withColumn("order_month", month_of("order_date"))
     return kpis.kpi_cube(monthly, ["order_month", *attributes.values()])
 

@@ -2,14 +2,14 @@
 
 import itertools
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayline.operators import series
-from quayline.operators.joins import as_of_join, hot_key_slices, lookup_join, narrow_to
+from quayline.operators import series, telemetry, versions
+from quayline.operators.joins import HotKeys, as_of_join, hot_key_slices, lookup_join, narrow_to
 from quayline.operators.precedence import best_per_key, greatest
 from tests.support.physical_plans import final_plan
 from tests.support.records import at, values
@@ -61,6 +61,32 @@ def test_salting_evens_out_tasks_without_adaptive_execution(own_session):
     assert max(task.rows for task in per_task) < ROWS / 6
 
 
+def test_one_scan_finds_the_hot_values_of_several_keys(spark):
+    hot_keys = HotKeys(skewed_rows(spark).withColumn("flag", F.lit(1)), ["id"], ["key"], ["flag"])
+    assert [sorted(hot_keys.slices([key]).values()) for key in ("id", "key", "flag")] == [[], [11, 11], [32]]
+
+
+def test_one_long_history_does_not_stop_the_salting_of_other_keys(own_session, monkeypatch):
+    own_session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(versions, "SMALL_DIMENSION_BYTES", 0)
+    begins = "TIMESTAMP_NTZ '2022-01-01' + id * INTERVAL 1 MINUTE AS effective_from"
+    dimension = own_session.range(ROWS + 200).selectExpr(
+        "id AS part_sk", f"IF(id < {ROWS}, id, 5) AS part_id", begins, "CAST(NULL AS TIMESTAMP_NTZ) AS effective_to"
+    )
+    facts = skewed_rows(own_session).selectExpr("key AS part_id", "DATE '2022-06-01' AS day")
+    joined = versions.with_versions(facts, {"part": (dimension, ["part_sk"])}, "day", key_source=facts)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("part_sk")).collect()
+    assert sum(task.rows for task in per_task) == ROWS
+    assert max(task.rows for task in per_task) < ROWS / 5
+
+
+def test_the_gap_after_a_reading_dated_1970_is_filled_by_all_tasks(make):
+    readings = make.readings({}, {"reading_timestamp": datetime(1970, 1, 1)})
+    per_task = values(telemetry.dense_windows(readings).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == (at(0) - datetime(1970, 1, 1)) // timedelta(minutes=5) + 1
+    assert max(per_task) < sum(per_task) / 6
+
+
 def test_without_a_key_source_adaptive_execution_splits_the_hot_keys(own_session):
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         own_session.conf.set(f"spark.sql.adaptive.{setting}", "8k")
