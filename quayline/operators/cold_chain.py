@@ -203,29 +203,54 @@ def mean_kinetic_temperature(readings: DataFrame, allowed: TemperatureRange = CO
     )
 
 
-def stuck_probes(readings: DataFrame, min_hours: int) -> DataFrame:
-    """The spells of at least ``min_hours`` clock hours in a row in which a device repeated a single temperature.
+def stuck_probes(readings: DataFrame, min_hours: float, max_gap: Duration = MAX_GAP) -> DataFrame:
+    """The spells of at least ``min_hours``, from first to last reading, in which a device repeated one temperature.
 
-    A frozen value raises no alert, yet proves nothing about the cold chain.
+    A frozen value raises no alert, yet proves nothing about the cold chain. Any other value ends a spell, and so
+    does a silence longer than ``max_gap``.
     """
-    place = F.row_number().over(Window.partitionBy("device_id", "temperature_c").orderBy("hour"))
+    hours = (seconds_between("started_at", "ended_at").cast("double") / 3600).alias("hours")
+    # A run with other values on both sides within its slot is complete, and nearly always too short.
+    runs = _steady_runs(readings, max_gap).where(F.expr("opens_slot OR ends_slot") | (hours >= min_hours))
+    in_order = Window.partitionBy("device_id").orderBy("started_at")
+    last = F.lag(F.struct("ends_slot", "temperature_c", "ended_at")).over(in_order)
+    follows = F.col("started_at") - last["ended_at"] <= interval(max_gap)
+    continues = all_of(["opens_slot", last["ends_slot"], last["temperature_c"] == F.col("temperature_c"), follows])
+    return (
+        runs.withColumn("continues", continues)
+        .withColumn("spell", F.count_if(F.expr("continues IS NOT TRUE")).over(in_order))
+        .groupBy("device_id", "spell", "temperature_c")
+        .agg(*named(started_at="min(started_at)", ended_at="max(ended_at)"))
+        .select("device_id", "started_at", "ended_at", hours, "temperature_c")
+        .where(F.col("hours") >= min_hours)
+        .where("temperature_c IS NOT NULL")
+    )
+
+
+def _steady_runs(readings: DataFrame, slot_width: Duration) -> DataFrame:
+    """The runs of moments with one temperature within each time slot. A moment with several has a null run."""
+    in_slot = Window.partitionBy("device_id", "slot").orderBy("reading_timestamp")
     return (
         _measured(readings, "device_id")
-        .groupBy("device_id", slot_number("reading_timestamp", "1 hour").alias("hour"))
+        .groupBy(*READING_KEY)
+        .agg(*named(temperature_c="IF(min(temperature_c) = max(temperature_c), min(temperature_c), NULL)"))
+        .withColumn("slot", slot_number("reading_timestamp", slot_width))
+        .withColumns(
+            {
+                "repeats": F.lag("temperature_c").over(in_slot) == F.col("temperature_c"),
+                "ends_slot": F.isnull(F.lead("reading_timestamp").over(in_slot)),
+            }
+        )
+        .withColumn("run", F.count_if(F.expr("repeats IS NOT TRUE")).over(in_slot))
+        .groupBy("device_id", "slot", "run", "temperature_c")
         .agg(
             *named(
                 started_at="min(reading_timestamp)",
                 ended_at="max(reading_timestamp)",
-                temperature_c="min(temperature_c)",
-                highest="max(temperature_c)",
+                opens_slot="run = 1",
+                ends_slot="bool_or(ends_slot)",
             )
         )
-        .where("temperature_c = highest AND started_at < ended_at")
-        .withColumn("spell", F.col("hour") - place)
-        .groupBy("device_id", "temperature_c", "spell")
-        .agg(*named(started_at="min(started_at)", ended_at="max(ended_at)", hours="count(*)"))
-        .where(F.col("hours") >= min_hours)
-        .select("device_id", "started_at", "ended_at", "hours", "temperature_c")
     )
 
 

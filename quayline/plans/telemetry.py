@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange, is_finite
 from quayline.functions.times import Duration
 from quayline.models import clipping, mahalanobis
-from quayline.operators import anomalies, cold_chain, shipments, telemetry
+from quayline.operators import anomalies, cold_chain, routes, shipments, telemetry
 from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD
 from quayline.plans import inputs
 from quayline.schemas import READING_KEY
@@ -62,11 +62,16 @@ def shipment_kinetic_temperature(
     return cold_chain.mean_kinetic_temperature(read_table(spark, data_dir, "sensor_readings"), allowed)
 
 
-def stuck_temperature_probes(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
+def stuck_temperature_probes(spark: SparkSession, data_dir: str, min_hours: float = 3.0) -> DataFrame:
     """The spells in which a device repeated one temperature for hours, so that its record cannot be trusted."""
     return cold_chain.stuck_probes(read_table(spark, data_dir, "sensor_readings"), min_hours)
 
 
+def shipment_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logger's trip with a shipment: the distance travelled, the direct distance and the time spent standing."""
+    return routes.trips(read_table(spark, data_dir, "sensor_readings"))
+
+
 def cold_chain_by_carrier(spark: SparkSession, data_dir: str, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
     """Per carrier, the cold-chain shipments that were monitored and those that left the range."""
     tables = ("wms_shipments", "order_records", "dim_product", "sensor_readings")

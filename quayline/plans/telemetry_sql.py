@@ -87,19 +87,38 @@ SELECT shipment_id, count(DISTINCT start) AS windows, sum(weight * temperature_c
 FROM weighted GROUP BY shipment_id"""
 
 STUCK_TEMPERATURE_PROBES = f"""
-WITH flat_hours AS (
-    SELECT device_id, date_trunc('hour', reading_timestamp) AS hour, min(reading_timestamp) AS first_at,
-        max(reading_timestamp) AS last_at, min(temperature_c) AS value
-    FROM {READINGS} WHERE isfinite(temperature_c) GROUP BY ALL
-    HAVING count(DISTINCT temperature_c) = 1 AND count(DISTINCT reading_timestamp) > 1),
+WITH moments AS (
+    SELECT device_id, reading_timestamp AS t, IF(count(DISTINCT temperature_c) = 1, min(temperature_c), NULL) AS value
+    FROM {READINGS} WHERE isfinite(temperature_c) GROUP BY ALL),
 linked AS (
-    SELECT *, lag(hour) OVER w = hour - INTERVAL 1 HOUR AND lag(value) OVER w = value AS continues
-    FROM flat_hours WINDOW w AS (PARTITION BY device_id ORDER BY hour)),
+    SELECT *, t - lag(t) OVER w <= INTERVAL 30 MINUTES AND lag(value) OVER w = value AS continues
+    FROM moments WINDOW w AS (PARTITION BY device_id ORDER BY t)),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY device_id ORDER BY hour) AS spell FROM linked)
-SELECT device_id, min(first_at) AS started_at, max(last_at) AS ended_at, count(*) AS hours, value AS temperature_c
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY device_id ORDER BY t) AS spell FROM linked)
+SELECT device_id, min(t) AS started_at, max(t) AS ended_at, epoch(max(t) - min(t)) / 3600 AS hours,
+    value AS temperature_c
 FROM numbered GROUP BY device_id, spell, value HAVING hours >= 3"""
 
+
+def _kilometres(start: str, end: str) -> str:
+    return f"""2 * 6371 * asin(sqrt(least(1, sin(radians({end}.lat - {start}.lat) / 2) ** 2
+        + cos(radians({start}.lat)) * cos(radians({end}.lat)) * sin(radians({end}.lon - {start}.lon) / 2) ** 2)))"""
+
+
+SHIPMENT_ROUTES = f"""
+WITH positions AS (
+    SELECT shipment_id, device_id, reading_timestamp AS t, min({{'lat': latitude, 'lon': longitude}}) AS p
+    FROM {READINGS} WHERE shipment_id IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY ALL),
+hops AS (
+    SELECT *, {_kilometres("q", "p")} AS km
+    FROM (
+        SELECT *, lag(p, 1, p) OVER w AS q, epoch(t - lag(t, 1, t) OVER w) AS seconds
+        FROM positions WINDOW w AS (PARTITION BY shipment_id, device_id ORDER BY t)))
+SELECT shipment_id, device_id, count(*) AS positions, min(t) AS started_at, max(t) AS ended_at, sum(km) AS distance_km,
+    {_kilometres("(arg_min(p, t))", "(arg_max(p, t))")} AS direct_km,
+    sum(IF(km * 3600 < seconds, seconds, 0)) AS standing_seconds
+FROM hops GROUP BY ALL"""
+
 COLD_CHAIN_BY_CARRIER = f"""
 WITH outcomes AS (
     SELECT shipment_id, bool_or({BREACH}) AS breach FROM sensor_readings WHERE isfinite(temperature_c) GROUP BY 1)

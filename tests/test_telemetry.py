@@ -69,10 +69,13 @@ def test_warm_spells_weigh_more_but_frequent_reports_do_not(make):
     assert values(cold_chain.mean_kinetic_temperature(readings)) == [("S1", 2, 7.5, pytest.approx(kinetic), True)]
 
 
-def test_a_probe_is_stuck_only_through_unbroken_hours_of_one_value(make):
-    steady = [(minute, 4.2) for minute in [*range(0, 240, 30), *range(300, 420, 30)]]
-    stuck = cold_chain.stuck_probes(make.temperatures([*steady, (200, 4.3)]), min_hours=3)
-    assert values(stuck) == [("D1", at(0), at(150), 3, 4.2)]
+def test_a_probe_is_stuck_by_the_time_that_one_value_lasts(make):
+    long = [(120, 4.1), *[(minute, 4.2) for minute in range(125, 356, 10)], (358, 4.3)]
+    across_three_clock_hours = [(minute, 5.0) for minute in (418, 419, 440, 460, 480, 481)]
+    broken_by_silence = [(minute, 6.0) for minute in [*range(600, 721, 30), *range(751, 900, 30)]]
+    broken_by_a_conflict = [*[(minute, 7.0) for minute in range(1000, 1300, 10)], (1150, 7.5)]
+    readings = make.temperatures(long + across_three_clock_hours + broken_by_silence + broken_by_a_conflict)
+    assert values(cold_chain.stuck_probes(readings, 3)) == [("D1", at(125), at(355), pytest.approx(230 / 60), 4.2)]
 
 
 def test_a_gap_is_a_silence_of_more_than_half_an_hour(make):
@@ -97,9 +100,10 @@ def test_temperature_percentiles_skip_failed_probes_and_stay_close_in_rank(make)
     assert percentiles == pytest.approx([300, 15_000, 29_700], abs=0.005 * 30_000)
 
 
-def test_one_spike_among_steady_values_is_an_anomaly(make):
-    anomalies = zscore_anomalies(make.temperatures(enumerate([5.0] * 10 + [50.0, None, math.nan, math.inf])))
-    assert values(anomalies, "metric", "value", "z_score") == [("temperature_c", 50.0, 3.16)]
+@pytest.mark.parametrize("spike", [50.0, 1e160, -1.7e308])
+def test_one_spike_among_steady_values_is_an_anomaly(make, spike):
+    anomalies = zscore_anomalies(make.temperatures(enumerate([5.0] * 10 + [spike, None, math.nan, math.inf])))
+    assert values(anomalies, "metric", "value", "z_score") == [("temperature_c", spike, 3.16)]
 
 
 @pytest.mark.parametrize("temperatures", [[1.0, 2.0, 3.0, 90.0], [0.1] * 30], ids=["too few", "all equal"])
