@@ -17,10 +17,12 @@ Duration = timedelta | str
 
 SECONDS_PER_DAY = 86400
 
-_EPOCH = date(1970, 1, 1)
 _ISO_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)"
 _ISO_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 _ISO_OFFSET = r"^.{10}[^+-]*(.*)"
+_BASIC_DATE = r"^(\d{4})(\d\d)(\d\d)(?=T)"
+_WEEK_DATE = r"^(\d{4})(-?)W(\d\d)\2([1-7])"
+_MISSING_COLON = r"(?<=T\d\d|T\d{4})(?=\d\d)"
 _UNIT_SECONDS = {
     **dict.fromkeys(("s", "sec", "second", "seconds"), 1),
     **dict.fromkeys(("m", "min", "minute", "minutes"), 60),
@@ -79,14 +81,18 @@ def slot_number(time: Expression, width: Duration) -> Column:
     return F.floor(seconds / duration_seconds(width))
 
 
-def to_instant(time: Expression) -> Column:
-    """The time as a zoned ``timestamp``, which is the only type that watermarks accept."""
-    return F.timestamp_seconds(seconds_between(utc(_EPOCH), time))
-
-
-def from_instant(instant: Expression) -> Column:
-    """A zoned ``timestamp`` as a zone-less UTC time."""
-    return utc(_EPOCH) + F.unix_micros(as_column(instant)) * F.expr("INTERVAL 1 MICROSECOND")
+def to_extended_format(text: Expression) -> Column:
+    """ISO 8601 text with a calendar date and separators, if it has the basic format or a week date; else as it is."""
+    text = as_column(text)
+    year, week, day = (F.regexp_extract(text, _WEEK_DATE, group).try_cast("int") for group in (1, 3, 4))
+    # Week 1 is the week of 4 January.
+    january_4 = F.make_date(year, F.lit(1), F.lit(4))
+    dated = F.date_add(january_4, (week - 1) * 7 + day - 1 - F.weekday(january_4))
+    with_date = F.when(
+        text.contains("W") & (F.weekofyear(dated) == week),
+        F.concat(dated.cast("string"), F.regexp_replace(text, _WEEK_DATE, "")),
+    ).otherwise(F.regexp_replace(text, _BASIC_DATE, "$1-$2-$3"))
+    return F.when(text.substr(8, 1) == "-", text).otherwise(F.regexp_replace(with_date, _MISSING_COLON, ":"))
 
 
 def parse_iso_time(text: Expression) -> Column:

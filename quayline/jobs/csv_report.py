@@ -2,36 +2,38 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from quayline.functions.columns import named
+from quayline.execution import cached, run_together, small_table, write_and_count
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.operators import cold_chain, demand, kpis, telemetry
-from quayline.sources.csv_files import read_orders_csv, read_telemetry_csv
+from quayline.schemas import READING_KEY
+
+_READING_COLUMNS = (*READING_KEY, "shipment_id", "temperature_c", "humidity_pct", "shock_g")
+_REPORT = f"""
+    {", ".join(f"{name} double" for name in kpis.KPIS)}, as_of date,
+    window_rows bigint, breach_count bigint, feature_rows bigint, feature_columns int"""
 
 
 def csv_report(
-    spark: SparkSession, orders_path: str, telemetry_path: str, as_of: date, allowed: TemperatureRange = COLD_CHAIN
+    orders: DataFrame, readings: DataFrame, output_dir: str, as_of: date, allowed: TemperatureRange = COLD_CHAIN
 ) -> DataFrame:
-    """One row: the KPIs, the size of the five-minute series, the breaches and the feature table's shape.
+    """Write the tables ``windows`` and ``features`` under ``output_dir``, and return one row about them and the KPIs.
 
-    Every line of the files counts as an order or a reading, repeats included.
+    Every line of the files counts as an order or a reading, repeats included. Each file is parsed once.
     """
-    orders = read_orders_csv(spark, orders_path)
-    readings = telemetry.timed_readings(read_telemetry_csv(spark, telemetry_path))
-    windows = telemetry.dense_windows(readings, "5 minutes")
-    features = demand.demand_features(demand.daily_demand(orders))
-    return kpis.kpi_summary(orders, as_of).select(
-        *kpis.KPIS,
-        "as_of",
-        *named(
-            window_rows=windows.selectExpr("count(*)").scalar(),
-            breach_count=cold_chain.breach_count(readings, allowed).scalar(),
-            feature_rows=features.selectExpr("count(*)").scalar(),
-            feature_columns=F.lit(len(features.columns)),
-        ),
-    )
+    with cached(orders), cached(telemetry.timed_readings(readings).select(*_READING_COLUMNS)) as timed:
+        windows = telemetry.dense_windows(timed, "5 minutes")
+        features = demand.demand_features(demand.daily_demand(orders))
+        window_rows, feature_rows, breaches, summary = run_together(
+            orders.sparkSession,
+            lambda: write_and_count(windows, f"{output_dir}/windows"),
+            lambda: write_and_count(features, f"{output_dir}/features"),
+            cold_chain.breach_count(timed, allowed).first,
+            kpis.kpi_summary(orders, as_of).select(*kpis.KPIS, "as_of").first,
+        )
+    figures = [*summary, window_rows, *breaches, feature_rows, len(features.columns)]
+    return small_table(orders.sparkSession, [figures], _REPORT)
 
 
 def format_report(report: Row) -> str:

@@ -1,17 +1,29 @@
 """Orders and telemetry as UTF-8 CSV files with a header (RFC 4180).
 
-Text keeps its outer white space, quotes and line breaks; an empty field is a missing value. Because a
-field may span lines, a file cannot be split between tasks, so the writers cap the rows per file.
+Every file is read by its own header, so files of different tools can share a folder. Text keeps its outer white
+space, quotes and line breaks, and only an empty field is missing. In other columns the usual words for a missing
+value count too, and times may have any ISO 8601 form.
+
+Because a field may span lines, a file cannot be split between tasks, so the writers cap the rows per file. Large
+files without such fields are better read with ``multi_line=False``.
 """
 
 import csv
+from collections import defaultdict
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline import schemas
 from quayline.execution import spread
 from quayline.functions.columns import named
 from quayline.functions.numbers import nan_to_null
+from quayline.functions.times import parse_iso_time, to_extended_format
+from quayline.operators.joins import union_all
+
+# What spreadsheets, statistics packages and databases write for a missing value, in lower case.
+MISSING_VALUE_WORDS = ("", "na", "n/a", "#n/a", "<na>", "nan", "-nan", "nat", "null", "none", "\\n")
 
 ROWS_PER_FILE = 1_000_000
 
@@ -23,44 +35,77 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _TELEMETRY_COLUMNS = {
     ("timestamp" if name == "reading_timestamp" else name): data_type for name, data_type in schemas.READING.items()
 }
 
 
-def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Typed orders from a CSV file or a folder of them."""
-    return _read(spark, path, schemas.ORDER)
+    return _read(spark, path, schemas.ORDER, multi_line)
 
 
 def write_orders_csv(orders: DataFrame, path: str) -> None:
     """Save orders in a new folder, with dates as ``yyyy-MM-dd``."""
-    _write(orders.select(*schemas.ORDER), path)
+    write_csv(orders.select(*schemas.ORDER), path)
 
 
-def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings from CSV files whose ``timestamp`` column is in UTC. NaN becomes null."""
-    readings = _read(spark, path, _TELEMETRY_COLUMNS).withColumnRenamed("timestamp", "reading_timestamp")
+def read_telemetry_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Typed readings from CSV files. A ``timestamp`` without a zone means UTC, and NaN becomes null."""
+    readings = _read(spark, path, _TELEMETRY_COLUMNS, multi_line).withColumnRenamed("timestamp", "reading_timestamp")
     return readings.withColumns({name: nan_to_null(name) for name in schemas.MEASURES})
 
 
 def write_telemetry_csv(readings: DataFrame, path: str) -> None:
     """Save readings in a new folder, with times as ``yyyy-MM-dd HH:mm:ss`` and a fraction only if they have one."""
     time = named(timestamp="string(reading_timestamp)")
-    _write(readings.select("device_id", "shipment_id", *time, *schemas.MEASURES), path)
+    write_csv(readings.select("device_id", "shipment_id", *time, *schemas.MEASURES), path)
 
 
-def _write(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Save any rows in a new folder, in the form that the readers here expect."""
     spread(rows).write.options(**_FORMAT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def _read(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+def _read(spark: SparkSession, path: str, columns: schemas.Columns, multi_line: bool) -> DataFrame:
     """Read the declared ``columns`` by name. A missing column or a value of the wrong type is an error."""
-    first_line = "".join(spark.read.text(path, lineSep="\n").first() or "")
-    header = next(csv.reader([first_line]))
-    if missing := [name for name in columns if name not in header]:
-        raise ValueError(f"the CSV files at {path} lack the columns {missing}")
-    reader = spark.read.schema(schemas.ddl({name: columns.get(name, "string") for name in header}))
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    return reader.options(**_FORMAT, **_STRICT_READING, lineSep=line_end).csv(path).select(*columns)
+    parts = []
+    for first_line, files in _files_by_header(spark, path, next(iter(columns))).items():
+        header = next(csv.reader([first_line]))
+        if missing := [name for name in columns if name not in header]:
+            raise ValueError(f"CSV files such as {files[0]} lack the columns {missing}")
+        fields = ", ".join(f"`{name.replace('`', '``') or f'_c{place}'}` string" for place, name in enumerate(header))
+        line_end = "\r\n" if first_line.endswith("\r") else "\n"
+        reader = spark.read.schema(fields).options(**_FORMAT, mode="FAILFAST", multiLine=multi_line, lineSep=line_end)
+        parts.append(reader.csv(files).select(*columns))
+    times = [name for name, data_type in columns.items() if data_type in ("date", "timestamp_ntz")]
+    rows = union_all(parts).withColumns({name: to_extended_format(F.trim(name)) for name in times})
+    return rows.select(*[_typed(name, data_type).alias(name) for name, data_type in columns.items()])
+
+
+def _files_by_header(spark: SparkSession, path: str, column: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their first line that names ``column``, or by empty text if they have none."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    place = named(file="input_file_name()", place="struct(input_file_block_start(), monotonically_increasing_id())")
+    headers = lines.where(F.col("value").contains(column)).select("value", *place).groupBy("file")
+    found, files = dict(headers.agg(F.min_by("value", "place")).collect()), defaultdict(list)
+    for file in lines.inputFiles() or [path]:
+        files[found.get(file, "").removeprefix("\ufeff")].append(unquote(file))
+    if found and "" in files and spark.read.text(files[""]).isEmpty():
+        del files[""]
+    return files
+
+
+def _typed(name: str, data_type: str) -> Column:
+    text = F.col(name)
+    if data_type == "string":
+        return text
+    if data_type == "timestamp_ntz":
+        value = parse_iso_time(text)
+    elif data_type == "bigint":
+        # Tools that keep numbers as floats write whole ones as 10.0.
+        value = F.coalesce(text.try_cast(data_type), F.regexp_replace(text, r"\.0*$", "").try_cast(data_type))
+    else:
+        value = text.try_cast(data_type)
+    problem = F.raise_error(F.concat(F.lit(f"malformed CSV value: {name} must be a {data_type}, not "), text))
+    return F.coalesce(value, F.when(~F.lower(F.trim(text)).isin(*MISSING_VALUE_WORDS), problem))

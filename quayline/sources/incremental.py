@@ -9,9 +9,10 @@ from quayline.functions.times import utc
 
 
 def rows_since(source: DataFrame, column: str, since: date | datetime | None) -> DataFrame:
-    """The rows with ``column`` on or after ``since``; all rows without it. The filter reaches the source.
+    """The rows with ``column`` on or after ``since``; all rows without it.
 
-    The bound is inclusive because more rows can arrive with the very value that was read last.
+    The bound is inclusive because more rows can arrive with the very value that was read last. A database applies the
+    filter itself, and Parquet skips row groups by a date; for times, see :mod:`quayline.jobs.landed_files`.
     """
     return source if since is None else source.where(F.col(column) >= utc(since))
 

@@ -8,6 +8,7 @@ from os.path import expandvars
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.execution import staged
 from quayline.sources.incremental import rows_since
 
 ROWS_PER_TRIP = 5000
@@ -45,13 +46,14 @@ class JdbcTable:
         return load(self._split_options(*load({}).agg(F.min(self.split_by), F.max(self.split_by)).first()))
 
     def append(self, rows: DataFrame) -> int:
-        """Insert ``rows`` in batches and return their number.
+        """Compute ``rows`` once, insert them in batches and return their number.
 
         Each task is one transaction. One that is lost just after its commit is repeated, so the table should
         have a primary key.
         """
-        if count := rows.count():
-            rows.write.save(mode="append", **self._spark_options())
+        with staged(rows) as fixed:
+            if count := fixed.count():
+                fixed.write.save(mode="append", **self._spark_options())
         return count
 
     def _spark_options(self) -> dict[str, str]:

@@ -13,7 +13,7 @@ from quayline.functions import json_values
 from quayline.functions.columns import any_of, computed_once
 from quayline.functions.numbers import nan_to_null
 from quayline.functions.text import strip
-from quayline.functions.times import parse_iso_time
+from quayline.functions.times import parse_iso_time, to_extended_format
 from quayline.operators.validation import accepted
 from quayline.schemas import MEASURES, ddl
 
@@ -41,11 +41,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     found: ``encoding``, ``json``, ``device_id``, ``timestamp``, ``shipment_id`` or ``measure``.
     """
     texts = spread(messages).withColumn("_text", F.expr("try_validate_utf8(string(payload))"))
-    parsed = json_values.with_object(texts, "_text", _PAYLOAD_FIELDS, "_given").withColumns(
+    objects = json_values.with_object(texts, "_text", _PAYLOAD_FIELDS, "_given")
+    parsed = objects.withColumn("_time", to_extended_format("_given.timestamp")).withColumns(
         {
             **{name: json_values.to_string(f"_given.{name}", "_text", name) for name in _IDS},
             **{name: json_values.to_number(f"_given.{name}") for name in MEASURES},
-            "reading_timestamp": parse_iso_time("_given.timestamp"),
+            "reading_timestamp": parse_iso_time("_time"),
         }
     )
     reason = (

@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from datetime import UTC, date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,11 +42,15 @@ def test_impossible_times_are_null(make):
     assert values(parsed) == [None] * len(texts)
 
 
-def test_instants_keep_a_time_that_the_session_zone_skips(make):
-    moment = datetime(2022, 3, 13, 2, 30, 0, 7)
-    instant = times.to_instant("time")
-    found = make.table("time timestamp_ntz", [(moment,)]).select(F.unix_micros(instant), times.from_instant(instant))
-    assert values(found) == [(int(moment.replace(tzinfo=UTC).timestamp()) * 10**6 + 7, moment)]
+def test_basic_format_and_week_dates_are_rewritten(make):
+    good = ["20220313T023000", "20220501T133000.25+0530", "20220501T0800-05", "2022-W17-7T08:00:00Z", "2020W535T101500"]
+    good += ["2019-W01-1", "2022-05-01T08:00:00+0530"]
+    bad = ["20230229T000000", "2021-W53-1T00:00:00", "2022-W00-1", "2022-W177", "20220501", "20220501T08000", "West"]
+    texts = make.table("text string", [(text,) for text in good + bad])
+    parsed = dict(texts.select("text", times.parse_iso_time(times.to_extended_format("text"))).collect())
+    given = {text: datetime.fromisoformat(text) for text in good}
+    in_utc = {text: time.replace(tzinfo=None) - (time.utcoffset() or timedelta()) for text, time in given.items()}
+    assert parsed == {**in_utc, **dict.fromkeys(bad)}
 
 
 def test_literals_with_a_zone_are_converted(spark):

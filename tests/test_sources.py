@@ -6,7 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from quayline import schemas
@@ -50,6 +50,22 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert values(readings) == [("D1", "S1", at(0), 4.5, None, None, None, None, 90.0)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_of_other_tools_share_a_folder(spark, tmp_path, multi_line):
+    lines = ["NA,S1,2026-05-01T08:00:00Z,NA,nan,NULL,N/A,,1", "D1,S1,2026-05-01 10:00:00+02:00, 4.5 ,,,,,2"]
+    (tmp_path / "one tool.csv").write_text("\n".join([TELEMETRY_HEADER, *lines]))
+    backwards = ",".join(["", *reversed(TELEMETRY_HEADER.split(","))])
+    (tmp_path / "another.csv").write_text(f"{backwards}\r\n0,3,,,,,,20260501T080000,S1,D2\r\n1,4,,,,,,NaT,S1,D3\r\n")
+    (tmp_path / "empty.csv").touch()
+    readings = csv_files.read_telemetry_csv(spark, str(tmp_path), multi_line)
+    assert values(readings, "battery_pct", "device_id", "reading_timestamp", "temperature_c") == [
+        (1.0, "NA", at(0), None),
+        (2.0, "D1", at(0), 4.5),
+        (3.0, "D2", at(0), None),
+        (4.0, "D3", None, None),
+    ]
+
+
 def test_a_missing_csv_column_is_an_error(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("order_id\nO1\n")
     with pytest.raises(ValueError, match="lack the columns"):
@@ -58,7 +74,7 @@ def test_a_missing_csv_column_is_an_error(spark, tmp_path):
 
 def test_a_mistyped_csv_value_is_an_error(spark, tmp_path):
     (tmp_path / "readings.csv").write_text(f"{TELEMETRY_HEADER}\nD1,S1,2026-05-01 08:00:00,warm,,,,,\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(PySparkException, match="temperature_c must be a double, not warm"):
         csv_files.read_telemetry_csv(spark, str(tmp_path)).collect()
 
 
