@@ -8,17 +8,23 @@ Inserts and replays therefore rewrite nothing.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from quayline.execution import staged
-from quayline.operators.joins import join_on_key, narrow_to
+from quayline.functions.columns import any_of
+from quayline.operators.joins import join_on_key, lookup_join, narrow_to
 from quayline.operators.merge import Keep, MergeRule, classify_batch
 from quayline.operators.precedence import best_per_key
 from quayline.storage.table import BatchId, Manifest, StoredTable, distinct_days
 
+# Up to this many ids are looked up one by one, more by their range. Parquet is told of ten at a time as they are.
+MAX_SINGLE_IDS = 500
+IDS_PER_LIST = 10
+
 _ACTION_WITH_DELETES = """
     CASE WHEN NOT _delete THEN merge_action WHEN merge_action = 'inserted' THEN 'ignored' ELSE 'deleted' END"""
 
@@ -59,6 +65,7 @@ def pending_merge(
     deletes: DataFrame | None = None,
     rule: MergeRule | None = None,
     stored_columns: Sequence[str] = (),
+    is_staged: bool = False,
 ) -> Iterator[PendingMerge]:
     """Work out what merging ``batch``, one row per key, would change, so that a job can act on it first.
 
@@ -66,12 +73,13 @@ def pending_merge(
         deletes: Other keys, to be removed in the same step.
         rule: Overrides the table's merge rule, as corrections need to.
         stored_columns: Columns whose old values the changes should show, as ``stored_<column>``.
+        is_staged: The batch is cheaply and repeatably derived from staged rows, and need not be staged again.
     """
     base, keys = table.manifest(batch), table.layout.keys
     incoming = table.conform(base, batch).withColumn("_delete", F.lit(False))
     if deletes is not None:
         incoming = incoming.unionByName(deletes.select(*keys, F.lit(True).alias("_delete")), allowMissingColumns=True)
-    with staged(incoming) as incoming:
+    with nullcontext(incoming) if is_staged else staged(incoming) as incoming:
         stored = narrow_to(_within_reach(table, base, incoming), incoming, keys)
         changes = (
             classify_batch(incoming, stored, keys, rule or table.layout.rule)
@@ -89,6 +97,7 @@ def merge(
     deletes: DataFrame | None = None,
     rule: MergeRule | None = None,
     batch_id: BatchId | None = None,
+    is_staged: bool = False,
 ) -> int:
     """Insert or update the rows of ``batch``, one per key, and return how many keys changed.
 
@@ -97,7 +106,7 @@ def merge(
     base = table.manifest(batch)
     if not base.paths:
         return table.replace(base, [], batch, batch_id=batch_id)
-    with pending_merge(table, batch, deletes, rule) as pending:
+    with pending_merge(table, batch, deletes, rule, is_staged=is_staged) as pending:
         return pending.commit(batch_id)
 
 
@@ -115,15 +124,34 @@ def stored_rows_for(table: StoredTable, batch: DataFrame) -> DataFrame:
     return join_on_key(stored, batch.select(*keys), keys, "left_semi")
 
 
+def rows_with(table: StoredTable, column: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows whose ``column`` has a value that it has in ``wanted``, which is read more than once.
+
+    Most of the table is skipped if it is sorted by that column, or by something that grows along with it.
+    """
+    stored, values = table.read().where(_may_be_among(wanted, column)), wanted.select(column).distinct()
+    return lookup_join(stored, values, [column], "left_semi", key_source=stored)
+
+
 def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataFrame:
-    """The stored rows among which ``batch`` can have matches: those of its days, or else of its range of ids.
+    """The stored rows among which ``batch`` can have matches: those near its times, or else those near its ids.
 
-    Ids mostly grow with time, so in a table clustered by time a range of them skips most row groups too.
+    Ids mostly grow with time, so in a table clustered by time they skip most row groups too.
     """
     layout, key = table.layout, table.layout.keys[0]
     if base.paths and layout.key_fixes_time:
-        return table.scan(base, distinct_days(batch, layout.time))
-    if base.paths and layout.time and isinstance(base.schema[key].dataType, StringType | IntegralType):
-        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-        return table.scan(base).where(F.col(key).between(lowest, highest) | F.isnull(key))
-    return table.scan(base)
+        return table.scan_near(base, batch)
+    is_sorted = layout.by_key or layout.time and isinstance(base.schema[key].dataType, StringType | IntegralType)
+    return table.scan(base).where(_may_be_among(batch, key)) if base.paths and is_sorted else table.scan(base)
+
+
+def _may_be_among(rows: DataFrame, column: str) -> Column:
+    """A filter that reaches the files and passes at least the values that ``column`` has in ``rows``."""
+    extent = F.min(column), F.max(column), F.approx_count_distinct(column), F.bool_or(F.isnull(column))
+    lowest, highest, count, has_null = rows.agg(*extent).first()
+    if count > MAX_SINGLE_IDS:
+        conditions = [F.col(column).between(lowest, highest)]
+    else:
+        ids = [value for (value,) in rows.select(column).dropna().distinct().collect()]
+        conditions = [F.col(column).isin(*some) for some in batched(ids, IDS_PER_LIST)]
+    return any_of([*conditions, F.isnull(column)] if has_null else conditions)

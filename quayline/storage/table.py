@@ -4,8 +4,9 @@ import posixpath
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,13 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.execution import is_small
-from quayline.functions.times import day_of, month_of
+from quayline.functions.times import Duration, day_of, duration_seconds, month_of, slot_number
+from quayline.operators.joins import union_all
 from quayline.operators.merge import Keep, MergeRule
 from quayline.storage.files import Folder, NumberedRecords
 
 # A date, its ISO text, or none for the rows without a time.
 Day = date | str | None
 
+# Rows are read in pages, so small ones keep the search for a few rows cheap.
+PAGE_ROWS = 2048
+
+# A changed row costs a copy of its file. Tables whose rows change all over have files of at most this many rows.
+SMALL_FILE_ROWS = 100_000
+
+# Within a time slot, rows are sorted into this many places by a hash of their series.
+PLACES_PER_SLOT = 2**16
+
+# A batch is looked up by up to this many ranges per slot and in all. One that is spread wider reads its whole days.
+RANGES_PER_SLOT = 4
+MAX_RANGES = 2048
+RANGES_PER_SCAN = 64
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RUN_ID = re.compile(r"[\w.-]+", re.ASCII)
 
@@ -33,7 +49,11 @@ class Layout:
         rule: Which of two rows with the same key wins a merge.
         time: A date or time column by which rows are clustered, in one folder per month.
         daily: Use one folder per day instead, as suits tables that gain gigabytes a day.
-        key_fixes_time: Rows with equal keys have equal times, so a merge reads only its batch's days.
+        key_fixes_time: Rows with equal keys have equal times and series. They are then sorted by time ``slot``
+            and series, and a merge reads only the slots of its batch, or for a few late rows only their series.
+        series: The column that says what is observed, such as the device. By default the first key.
+        by_key: For a table without a time: sort all files by key, so that a merge reads only its batch's keys.
+        small_files: Keep files small, as in a table ``by_key``, because batches change rows all over the table.
         defaults: Values for columns that a batch leaves out.
     """
 
@@ -42,8 +62,22 @@ class Layout:
     time: str | None = None
     daily: bool = False
     key_fixes_time: bool = False
+    slot: Duration = "5 minutes"
+    series: str | None = None
+    by_key: bool = False
+    small_files: bool = False
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    def arrangement(self) -> dict[str, object]:
+        """What a table's files must keep to, whoever writes them."""
+        kept = ("keys", "time", "daily", "key_fixes_time", "series", "by_key", "small_files")
+        return {**{name: getattr(self, name) for name in kept}, "slot": f"{duration_seconds(self.slot)} seconds"}
+
+    def place(self) -> Column:
+        """A row's time slot and series as one number, by which Parquet can skip pages as it cannot by the time."""
+        within_slot = F.pmod(F.hash(self.series or self.keys[0]), F.lit(PLACES_PER_SLOT))
+        return slot_number(F.col(self.time).cast("timestamp_ntz"), self.slot) * PLACES_PER_SLOT + within_slot
+
 
 class BatchId(NamedTuple):
     """A micro-batch of a stream. Spark repeats a batch under the same id after a stop."""
@@ -56,12 +90,16 @@ class BatchId(NamedTuple):
 
 
 class Manifest(NamedTuple):
-    """One state of a table: its live ``paths`` and the last micro-batch that each stream has merged into it."""
+    """One state of a table: its live ``paths`` and the last micro-batch that each stream has merged into it.
+
+    ``has_places`` is false for a table that was created before rows were stored with their place.
+    """
 
     number: int
     schema: StructType
     paths: Sequence[str]
     batches: Mapping[str, int]
+    has_places: bool = True
 
     def paths_in(self, folders: set[str]) -> list[str]:
         """The live paths that lie in a folder with one of these names."""
@@ -92,7 +130,8 @@ class StoredTable:
         """The present state. A missing table is taken as an empty one with the schema of ``first_rows``."""
         number, record = self._manifests.latest()
         if record:
-            return Manifest(number, StructType.fromJson(record["schema"]), record["paths"], record["batches"])
+            schema = StructType.fromJson(record["schema"])
+            return Manifest(number, schema, record["paths"], record["batches"], record.get("has_places", False))
         if first_rows is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return Manifest(0, first_rows.schema.toNullable(), [], {})
@@ -113,6 +152,13 @@ class StoredTable:
         """All rows, or those of some ``days``, for which other folders and row groups are skipped."""
         return self.scan(self.manifest(), days).drop("_file")
 
+    def read_slots(self, first: datetime, last: datetime) -> DataFrame:
+        """The rows in the time slots from that of ``first`` through that of ``last``."""
+        width = timedelta(seconds=duration_seconds(self.layout.slot))
+        start, end = ((moment - datetime.min) // width * PLACES_PER_SLOT for moment in (first, last + width))
+        days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
+        return self.scan(self.manifest(), list(days), [(start, end - 1)]).drop("_file")
+
     def read_run(self, run_id: str) -> DataFrame:
         """The rows that were appended under ``run_id``."""
         base = self.manifest()
@@ -131,22 +177,44 @@ class StoredTable:
         return self.replace(base, base.paths_in(set(map(_day_folder, days))), rows)
 
     def compact(self, months: Collection[date] | None = None) -> int:
-        """Rewrite the table, or the given ``months``, so that the small files of many batches become few."""
-        base = self.manifest()
+        """Rewrite the table, or the given ``months``, so that the small files of many batches become few.
+
+        Rows are arranged as the table's last writer arranged them, so the caller need not know its layout.
+        """
+        base, recorded = self.manifest(), self._manifests.latest()[1].get("arrangement", {})
+        layout = replace(self.layout, **{**recorded, "daily": self.layout.daily or recorded.get("daily", False)})
         paths = [path for path in base.paths if months is None or any(f"={day:%Y-%m}-" in path for day in months)]
-        return self.replace(base, paths, self.scan(base._replace(paths=paths)).drop("_file"))
+        rows = self.scan(base._replace(paths=paths)).drop("_file")
+        return StoredTable(self.spark, self.path, layout).replace(base, paths, rows)
 
-    def scan(self, base: Manifest, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows that a manifest names, each with the ``_file`` that holds it."""
+    def scan(
+        self, base: Manifest, days: Collection[Day] | None = None, places: Sequence[tuple[int, int]] = ()
+    ) -> DataFrame:
+        """The rows that a manifest names, on some days and in some ranges of places, each with its ``_file``."""
         paths = base.paths if days is None else base.paths_in({*map(_day_folder, days), *map(_month_folder, days)})
         if not paths:
             nulls = [F.expr(f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`") for each in base.schema]
             return self.spark.range(0).where("false").select(*nulls, F.expr("string(NULL) AS _file"))
-        reader = self.spark.read.schema(StructType(list(base.schema)).add("_day", "date"))
+        reader = self.spark.read.schema(StructType(list(base.schema)).add("_day", "date").add("_place", "long"))
         rows = reader.parquet(*[f"{self._data.path}/{path}" for path in paths])
         rows = rows if days is None else rows.where(_is_one_of(days))
+        if places:
+            rows = rows.where(" OR ".join(f"(_place >= {first} AND _place <= {last})" for first, last in places))
         return rows.select(*base.schema.names, F.expr("substring_index(_metadata.file_path, '/data/', -1) AS _file"))
 
+    def scan_near(self, base: Manifest, batch: DataFrame) -> DataFrame:
+        """:meth:`scan` for at least the rows that share their time slot and series with a row of ``batch``."""
+        time, place = self.layout.time, self.layout.place()
+        part = F.floor(place / (PLACES_PER_SLOT // RANGES_PER_SLOT))
+        touched = batch.groupBy(part).agg(F.min(place), F.max(place), F.min(day_of(time)).cast("string"))
+        ranges = [found[1:] for found in touched.take(MAX_RANGES + 1)] if base.has_places else []
+        if not 0 < len(ranges) <= MAX_RANGES or (None, None, None) in ranges:
+            return self.scan(base, distinct_days(batch, time))
+        return union_all(
+            self.scan(base, {day for *_, day in some}, [places for *places, _ in some])
+            for some in batched(sorted(ranges, reverse=True), RANGES_PER_SCAN)
+        )
+
     def conform(self, base: Manifest, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's defaults, column order and types. Missing or unknown columns are an error."""
         given = set(rows.columns)
@@ -170,21 +238,28 @@ class StoredTable:
             "schema": base.schema.jsonValue(),
             "paths": self._without(base.paths, set(retired)) + added,
             "batches": {**base.batches, batch_id.stream: batch_id.number} if batch_id else base.batches,
+            "has_places": base.has_places,
+            "arrangement": self.layout.arrangement(),
         }
         self._manifests.add(base.number + 1, record)
         return count
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[list[str], int]:
         """Write ``rows`` into a new folder, and return the paths that hold them and their number."""
-        time, path, written = self.layout.time, f"{self._data.path}/{folder}", Observation()
-        counted = _distribute(rows, self.layout).observe(written, F.expr("count(*) AS rows"))
+        layout, path, written = self.layout, f"{self._data.path}/{folder}", Observation()
+        counted, time = _distribute(rows, layout).observe(written, F.expr("count(*) AS rows")), layout.time
+        options = {"parquet.page.row.count.limit": PAGE_ROWS} if layout.by_key or layout.key_fixes_time else {}
+        if layout.by_key or layout.small_files:
+            options["maxRecordsPerFile"] = SMALL_FILE_ROWS
         if time is None:
-            counted.write.parquet(path)
+            arranged = counted.sortWithinPartitions(*layout.keys) if layout.by_key else counted
+            arranged.write.options(**options).parquet(path)
             return [folder] if written.get["rows"] else [], written.get["rows"]
-        period, start = ("_date", day_of(time)) if self.layout.daily else ("_month", month_of(time))
+        period, start = ("_date", day_of(time)) if layout.daily else ("_month", month_of(time))
         # Parquet cannot skip row groups by a zone-less time, so the day is stored too.
-        dated = counted.withColumns({period: start, "_day": day_of(time)})
-        dated.sortWithinPartitions(period, time, *self.layout.keys).write.partitionBy(period).parquet(path)
+        order = {period: start, "_day": day_of(time), **({"_place": layout.place()} if layout.key_fixes_time else {})}
+        arranged = counted.withColumns(order).sortWithinPartitions(*order, time, *layout.keys)
+        arranged.write.options(**options).partitionBy(period).parquet(path)
         return [f"{folder}/{name}" for name in self._data.names(f"{folder}/{period}=*")], written.get["rows"]
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> list[str]:
@@ -208,6 +283,8 @@ def distinct_days(rows: DataFrame, time: str) -> list[Day]:
 
 def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
     """Share rows among the writing tasks so that files are few and no crowded day lands in a single task."""
+    if layout.by_key:
+        return rows.repartitionByRange(*layout.keys)
     if layout.time is None:
         return rows.hint("rebalance") if layout.keys else rows
     if layout.daily and is_small(rows):

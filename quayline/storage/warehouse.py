@@ -72,11 +72,13 @@ STAR_SCHEMA = {
             least("message_id") + WARMEST_READING + greatest("is_cold_chain_breach"),
             time="reading_timestamp",
             key_fixes_time=True,
+            series="device_id",
         ),
         {"message_id": "bigint"},
     ),
     "fact_weather": StarTable(
-        schemas.FACT_WEATHER, Layout(("weather_id",), time="snapshot_timestamp", key_fixes_time=True)
+        schemas.FACT_WEATHER,
+        Layout(("weather_id",), time="snapshot_timestamp", key_fixes_time=True, slot="1 day", series="location_id"),
     ),
 }
 
