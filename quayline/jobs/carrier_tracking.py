@@ -3,70 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import run_together
-from quayline.functions.columns import named
-from quayline.functions.text import strip
-from quayline.operators.joins import lookup_join
-from quayline.operators.precedence import current_shipments, greatest
-from quayline.operators.validation import RecordRules, accepted, one_of, rejected, screen
+from quayline.execution import run_together, staged
+from quayline.operators import tracking
+from quayline.operators.joins import union_all
+from quayline.operators.merge import Keep
+from quayline.operators.validation import accepted, rejected, screen
 from quayline.operators.versions import with_member
-from quayline.schemas import TRACKING_EVENT
-from quayline.storage.merge import merge, upsert
-from quayline.storage.table import Layout
+from quayline.storage.merge import merge, rows_with
+from quayline.storage.table import Layout, StoredTable
 from quayline.storage.warehouse import Warehouse
 
-PARCELS = "parcel_status"
+TRACKING_EVENTS = "tracking_events"
 TRACKED_SHIPMENTS = "tracked_shipments"
 
-# The states that carriers report, in the order in which a parcel passes through them.
-TRACKING_STATES = ("PICKED_UP", "IN_TRANSIT", "EXCEPTION", "DELIVERED", "RETURNED")
-
-TRACKING_RULES = RecordRules(
-    columns=TRACKING_EVENT,
-    required=tuple(TRACKING_EVENT),
-    limits={"tracking_number": lambda number: number != "", "state": one_of(*TRACKING_STATES)},
-)
-
 
 def load_tracking_events(
     warehouse: Warehouse, events: DataFrame, shipment_records: DataFrame, dim_carrier: DataFrame, run_id: str
 ) -> int:
-    """Merge carrier events into ``parcel_status`` and ``tracked_shipments``. Returns the shipments changed.
-
-    Events may repeat and come in any order: a parcel keeps its newest. Malformed events and those of
-    unknown carriers go to quarantine.
-    """
-    screened = (
-        with_member(screen(events, TRACKING_RULES), dim_carrier, "carrier", ["carrier_sk"], key_source=events)
-        .withColumn("reason", F.expr("coalesce(reason, IF(carrier_sk IS NULL, 'carrier_id', NULL))"))
-        .select(*TRACKING_RULES.columns, "reason")
-    )
-    progress = F.array_position(F.lit(list(TRACKING_STATES)), F.col("state"))
-    parcels = warehouse.table(PARCELS, Layout(("carrier_id", "tracking_number"), greatest("event_at", "progress")))
-    run_together(
-        warehouse.spark,
-        lambda: upsert(parcels, accepted(screened).withColumn("progress", progress)),
-        lambda: warehouse.table(PARCELS, zone="quarantine").append(rejected(screened), run_id),
-    )
-    tracked = warehouse.table(TRACKED_SHIPMENTS, Layout(("shipment_id",), time="shipped_at"))
-    return merge(tracked, with_tracking(shipment_records, parcels.read()))
-
-
-def with_tracking(shipment_records: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Each shipment's latest record with its parcel's state, from which a missing ``actual_delivery`` is filled.
+    """Merge new events and shipment records into ``tracked_shipments``. Returns the number of shipments changed.
 
-    The warehouse system's date always stands; ``delivery_source`` says whose it is. Carriers reuse tracking
-    numbers, so an event from before dispatch belongs to another parcel and is ignored.
+    Either may repeat and come in any order. Events are kept in ``tracking_events``, or in quarantine if they are
+    malformed, and only the shipments with a tracking number that the batch mentions are worked out again.
     """
-    newest = parcels.select(
-        *named(_carrier="carrier_id", _number="tracking_number", tracking_state="state", tracked_at="event_at")
-    )
-    labelled = shipment_records.withColumns({"_carrier": strip("carrier_id"), "_number": strip("tracking_number")})
-    since_dispatch = F.expr("shipped_at IS NULL OR tracked_at >= shipped_at")
-    source = F.when(F.isnotnull("actual_delivery"), "warehouse").when(F.col("tracking_state") == "DELIVERED", "carrier")
-    return (
-        lookup_join(current_shipments(labelled), newest, ["_carrier", "_number"], "left", since_dispatch, labelled)
-        .withColumn("delivery_source", source)
-        .withColumn("actual_delivery", F.expr("IF(delivery_source = 'carrier', date(tracked_at), actual_delivery)"))
-        .drop("_carrier", "_number")
-    )
+    stored_events = warehouse.table(TRACKING_EVENTS, Layout(tracking.EVENT_KEY, Keep.STORED, by_key=True))
+    tracked = warehouse.table(TRACKED_SHIPMENTS, Layout(("shipment_id",), by_key=True))
+    with (
+        staged(screen(events, tracking.TRACKING_RULES)) as screened,
+        staged(tracking.newest_shipments(tracking.valid_shipment_records(shipment_records))) as records,
+    ):
+        new_events = accepted(screened).select(*tracking.EVENT_KEY)
+        run_together(
+            warehouse.spark,
+            lambda: merge(stored_events, new_events.distinct()),
+            lambda: warehouse.table(TRACKING_EVENTS, zone="quarantine").append(rejected(screened), run_id),
+        )
+        with staged(_affected_shipments(tracked, records, new_events)) as shipments:
+            completed = tracking.with_tracking(shipments, rows_with(stored_events, "tracking_number", shipments))
+            return merge(tracked, with_member(completed, dim_carrier, "carrier", ["carrier_sk"], key_source=shipments))
+
+
+def _affected_shipments(tracked: StoredTable, records: DataFrame, events: DataFrame) -> DataFrame:
+    """The newest record of every shipment that has, or had, a number of the new ``records`` or ``events``."""
+    if tracked.is_empty():
+        return records
+    updated = rows_with(tracked, "shipment_id", records)
+    numbers = union_all(rows.select("tracking_number") for rows in (records, updated, events)).dropna()
+    stored = updated.unionByName(rows_with(tracked, "tracking_number", numbers))
+    as_recorded = stored.withColumn("actual_delivery", F.expr("IF(delivery_source = 'carrier', NULL, actual_delivery)"))
+    return tracking.newest_shipments(records.unionByName(as_recorded.select(*records.columns)))

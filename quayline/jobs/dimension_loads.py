@@ -96,11 +96,12 @@ def load_type2(warehouse: Warehouse, master: MasterData, feed: DataFrame, as_of:
     table = warehouse.table(master.table)
     stored = table.read()
     with staged(dimensions.diff(master.incoming(feed), stored, master.key, master.tracked, as_of)) as records:
+        versions = dimensions.versions_to_write(records, stored, master.key, master.surrogate_key)
         counts, *_ = run_together(
             warehouse.spark,
             lambda: report_changes(master, records),
             lambda: _check_feed(warehouse, master, feed, as_of),
-            lambda: merge(table, dimensions.versions_to_write(records, stored, master.key, master.surrogate_key)),
+            lambda: merge(table, versions, is_staged=True),
         )
     return counts
 

@@ -24,7 +24,7 @@ from quayline.operators.precedence import best_per_key, current_orders
 from quayline.operators.validation import ORDER_RULES, READING_RULES, SHIPMENT_RULES, accepted, screen
 from quayline.sources import erp
 from quayline.sources.weather_responses import REQUIRED_VALUES, decode_responses, to_snapshots, without_usable_bodies
-from quayline.storage.merge import pending_merge
+from quayline.storage.merge import merge
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,12 +85,8 @@ def load_logger_readings(warehouse: Warehouse, extract: Extract, allowed: Temper
 
 def load_weather(warehouse: Warehouse, extract: Extract) -> LoadReport:
     """Load weather-service responses into ``fact_weather``."""
-
-    def build(clean: DataFrame) -> DataFrame:
-        return facts.weather_facts(to_snapshots(clean))
-
-    with cached(without_usable_bodies(decode_responses(extract.rows))) as decoded:
-        return _load(warehouse, extract, "fact_weather", decoded, REQUIRED_VALUES, build)
+    decoded = without_usable_bodies(decode_responses(extract.rows))
+    return _load(warehouse, extract, "fact_weather", decoded, REQUIRED_VALUES, facts.weather_facts, to_snapshots)
 
 
 def _load_orders(
@@ -116,18 +112,22 @@ def _load(
     screened: DataFrame,
     critical_columns: Sequence[str],
     build_facts: Callable[[DataFrame], DataFrame],
+    curate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LoadReport:
+    """The ``screened`` rows are computed once, for quarantine and for the facts."""
     source, run_id, is_kept = extract.source, extract.run_id, isinstance(extract, KeptExtract)
 
     def store_clean_rows() -> tuple[int, DataFrame]:
-        clean = keep(warehouse, "curated", source, run_id, accepted(screened)) if is_kept else accepted(screened)
+        clean = curate(accepted(screened))
+        clean = keep(warehouse, "curated", source, run_id, clean) if is_kept else clean
         return _merge_facts(warehouse, target, build_facts(clean))
 
-    intake, (rows_written, key_gate) = run_together(
-        warehouse.spark,
-        lambda: quarantine_and_measure(warehouse, source, run_id, screened, critical_columns),
-        store_clean_rows,
-    )
+    with cached(screened):
+        intake, (rows_written, key_gate) = run_together(
+            warehouse.spark,
+            lambda: quarantine_and_measure(warehouse, source, run_id, screened, critical_columns),
+            store_clean_rows,
+        )
     failed_gates = record_gates(warehouse, source, run_id, [*intake.gates, key_gate])
     if is_kept:
         finish(warehouse, extract)
@@ -138,7 +138,14 @@ def _load(
 
 def _merge_facts(warehouse: Warehouse, target: str, rows: DataFrame) -> tuple[int, DataFrame]:
     """Merge facts into their table. Returns the number written, and the gate on the keys of the whole batch."""
-    star = STAR_SCHEMA[target]
-    tally = Tally(rows.select(*star.stored_columns), quality.unresolved_keys(star.surrogate_keys))
-    with pending_merge(warehouse.table(target), tally.rows) as pending:
-        return pending.commit(), quality.judge_key_resolution(tally.counts("orphan_rows"))
+    star, table = STAR_SCHEMA[target], warehouse.table(target)
+    rows, unresolved = rows.select(*star.stored_columns), quality.unresolved_keys(star.surrogate_keys)
+    if table.is_empty():
+        # The first batch needs no staging, and is then all that the table holds.
+        written = merge(table, rows)
+        tally = Tally(table.read().select(*star.surrogate_keys), unresolved)
+        tally.rows.count()
+    else:
+        tally = Tally(rows, unresolved)
+        written = merge(table, tally.rows)
+    return written, quality.judge_key_resolution(tally.counts("orphan_rows"))

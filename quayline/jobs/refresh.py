@@ -15,6 +15,7 @@ from quayline.functions.columns import any_of, named
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc_now
 from quayline.jobs import dimension_loads, fact_loads, zones
+from quayline.jobs.landed_files import LandedFiles
 from quayline.jobs.source_list import Source
 from quayline.operators.joins import union_all
 from quayline.sources.landing import read_table, stream_table
@@ -75,13 +76,20 @@ class Refresh:
         elif source.new_files_only:
             self._load_new_files(source)
         elif source.bookmark:
-            bookmark, lookback = warehouse.bookmark(source.name).get(), timedelta(days=source.lookback_days)
-            rows = self._read(source, bookmark and bookmark - lookback)
-            self._load_extract(source, zones.land_increment(warehouse, source.name, rows, source.bookmark, lookback))
+            self._load_extract(source, self._land_increment(source))
         else:
             run_id = f"on-{self.run_time:%Y%m%d}"
             self._load_extract(source, zones.land_batch(warehouse, source.name, self._read(source), run_id))
 
+    def _land_increment(self, source: Source) -> zones.KeptExtract:
+        warehouse, lookback = self.warehouse, timedelta(days=source.lookback_days)
+        if source.jdbc is None:
+            files = LandedFiles(warehouse, self.data_dir, source.table, source.name, source.columns)
+            return files.land_increment(source.bookmark, lookback)
+        bookmark = warehouse.bookmark(source.name).get()
+        rows = self._read(source, bookmark and bookmark - lookback)
+        return zones.land_increment(warehouse, source.name, rows, source.bookmark, lookback)
+
     def _load_new_files(self, source: Source) -> None:
         """A stream remembers which files were seen. They are read as a batch, so each step scans only its columns."""
 

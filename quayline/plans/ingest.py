@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.execution import run_together, small_table
 from quayline.jobs import zones
 from quayline.jobs.csv_report import csv_report
+from quayline.jobs.landed_files import LandedFiles
 from quayline.operators.dimensions import current_versions
 from quayline.operators.validation import rejected
 from quayline.plans import inputs
 from quayline.schemas import READING
 from quayline.session import scratch_path
 from quayline.sources import csv_files, erp, messages
-from quayline.sources.incremental import rows_before
 from quayline.sources.landing import read_table
 from quayline.sources.weather_responses import current_weather
 from quayline.storage.warehouse import Warehouse
@@ -35,8 +35,8 @@ def scan_telemetry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_csv_report(spark: SparkSession, data_dir: str, as_of: date = inputs.AS_OF) -> DataFrame:
     """Export orders and readings as CSV files and report on them, as ``quayline report`` does."""
-    paths = run_together(spark, lambda: _export_orders(spark, data_dir), lambda: _export_telemetry(spark, data_dir))
-    return csv_report(spark, *paths, as_of)
+    files = run_together(spark, lambda: scan_orders_csv(spark, data_dir), lambda: scan_telemetry_csv(spark, data_dir))
+    return csv_report(*files, scratch_path(spark, "report"), as_of)
 
 
 def normalize_erp_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +57,10 @@ def extract_incremental(
     steps: Sequence[date] = (inputs.SECOND_HALF, inputs.LAST_MONTH),
 ) -> DataFrame:
     """Extract a table up to each of ``steps`` and then in full, from a stored bookmark. One row per run."""
-    warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, table)
-    runs = []
+    warehouse, runs = Warehouse.scratch(spark), []
+    files = LandedFiles(warehouse, data_dir, table, table)
     for number, until in enumerate([*steps, None], start=1):
-        extract = zones.land_increment(warehouse, table, rows_before(source, column, until), column)
+        extract = files.land_increment(column, before=until)
         zones.finish(warehouse, extract)
         runs.append((number, extract.bookmark, extract.rows_extracted, extract.rows_reread, extract.next_bookmark))
     return small_table(spark, runs, _EXTRACT_LOG)

@@ -1,6 +1,6 @@
 """Loading the fact tables and the landing zones, and previewing the facts that a load would build."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import pairwise
@@ -12,8 +12,9 @@ from quayline import schemas
 from quayline.execution import run_together, small_table
 from quayline.functions.columns import named
 from quayline.functions.times import day_of, utc
-from quayline.jobs import fact_loads, zones
+from quayline.jobs import carrier_tracking, fact_loads, fulfillment, zones
 from quayline.jobs.dimension_loads import MASTER_DATA, seed_dimension
+from quayline.jobs.landed_files import LandedFiles
 from quayline.jobs.refresh import Refresh, table_counts
 from quayline.jobs.source_list import read_source_list
 from quayline.operators import facts
@@ -29,6 +30,14 @@ from quayline.storage.merge import merge, upsert
 from quayline.storage.table import Layout
 from quayline.storage.warehouse import Warehouse
 
+# The column of each source that says when a row came in.
+_ARRIVAL = {
+    "order_records": "extracted_at",
+    "wms_shipments": "last_updated",
+    "carrier_events": "received_at",
+    "sensor_readings": "reading_timestamp",
+}
+
 
 def load_erp_orders(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
     """Load the ERP order table up to each of ``steps`` and then in full, and return ``fact_order``."""
@@ -42,10 +51,10 @@ def load_erp_orders(spark: SparkSession, data_dir: str, steps: Sequence[date] =
 
 def load_order_records(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
     """Load the order exports in batches that are cut at ``steps``, and return ``fact_order``."""
-    warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, "order_records")
-    dimensions = read_dimensions(spark, data_dir)
+    warehouse, dimensions = Warehouse.scratch(spark), read_dimensions(spark, data_dir)
+    files = LandedFiles(warehouse, data_dir, "order_records", "order_exports")
     for since, until in pairwise([None, *steps, None]):
-        batch = rows_before(rows_since(source, "extracted_at", since), "extracted_at", until)
+        batch = files.between("extracted_at", since, until)
         extract = zones.Extract("order_exports", f"from-{since or 'start'}", batch)
         fact_loads.load_order_records(warehouse, extract, dimensions)
     return warehouse.read("fact_order")
@@ -53,12 +62,11 @@ def load_order_records(spark: SparkSession, data_dir: str, steps: Sequence[date]
 
 def load_wms_shipments(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
     """Load the shipment updates up to each of ``steps`` and then in full, and return ``fact_shipment``."""
-    warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, "wms_shipments")
-    orders, dimensions = read_table(spark, data_dir, "order_records"), read_dimensions(spark, data_dir)
+    warehouse, dimensions = Warehouse.scratch(spark), read_dimensions(spark, data_dir)
+    files = LandedFiles(warehouse, data_dir, "wms_shipments", "shipments")
     for until in [*steps, None]:
-        shown = rows_before(source, "last_updated", until)
-        extract = zones.land_increment(warehouse, "shipments", shown, "last_updated")
-        fact_loads.load_shipments(warehouse, extract, orders, dimensions)
+        extract = files.land_increment("last_updated", before=until)
+        fact_loads.load_shipments(warehouse, extract, read_table(spark, data_dir, "order_records"), dimensions)
     return warehouse.read("fact_shipment")
 
 
@@ -73,13 +81,29 @@ def load_sensor_readings(spark: SparkSession, data_dir: str, deliveries: int = 2
 
 def load_weather(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
     """Load the weather responses up to each of ``steps`` and then in full, and return ``fact_weather``."""
-    warehouse, source = Warehouse.scratch(spark), read_table(spark, data_dir, "weather_responses")
+    warehouse = Warehouse.scratch(spark)
+    files = LandedFiles(warehouse, data_dir, "weather_responses", "weather")
     for until in [*steps, None]:
-        extract = zones.land_increment(warehouse, "weather", rows_before(source, "fetched_at", until), "fetched_at")
-        fact_loads.load_weather(warehouse, extract)
+        fact_loads.load_weather(warehouse, files.land_increment("fetched_at", before=until))
     return warehouse.read("fact_weather")
 
 
+def load_carrier_tracking(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
+    """Load shipments and carrier events in batches that are cut at ``steps``, and return the completed shipments."""
+    warehouse, carriers = Warehouse.scratch(spark), read_table(spark, data_dir, "dim_carrier")
+    for run_id, batches in _batches(warehouse, data_dir, ["carrier_events", "wms_shipments"], steps):
+        carrier_tracking.load_tracking_events(warehouse, *batches, carriers, run_id)
+    return warehouse.read(carrier_tracking.TRACKED_SHIPMENTS).drop("source_id")
+
+
+def load_order_fulfillment(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:
+    """Follow every order from placement to delivery through four sources, loaded in batches cut at ``steps``."""
+    warehouse = Warehouse.scratch(spark)
+    for run_id, batches in _batches(warehouse, data_dir, fulfillment.SourceRows._fields, steps):
+        fulfillment.load_fulfillment(warehouse, fulfillment.SourceRows(*batches), run_id)
+    return warehouse.read(fulfillment.FULFILLMENT)
+
+
 def refresh_star_schema(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load all nine tables from the standard source list, and count their rows and unresolved facts."""
     warehouse = Warehouse.scratch(spark)
@@ -178,3 +202,12 @@ def fact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather snapshots as facts. Nothing is stored."""
     return facts.weather_facts(inputs.snapshots(spark, data_dir)).select(*schemas.FACT_WEATHER)
+
+
+def _batches(
+    warehouse: Warehouse, data_dir: str, tables: Sequence[str], steps: Sequence[date]
+) -> Iterator[tuple[str, list[DataFrame]]]:
+    """For each period between ``steps``, a run id and the rows that came in to each of the ``tables``."""
+    files = {table: LandedFiles(warehouse, data_dir, table, table) for table in tables}
+    for since, until in pairwise([None, *steps, None]):
+        yield f"from-{since or 'start'}", [files[table].between(_ARRIVAL[table], since, until) for table in tables]

@@ -9,6 +9,7 @@ from quayline.plans.inputs_sql import (
     ORDERS,
     SHIPMENTS,
     SNAPSHOTS,
+    stripped,
     version_value,
 )
 from quayline.plans.quality_sql import VALIDATE_ORDERS, checked_orders, checked_shipments
@@ -69,9 +70,42 @@ EXPORTED_ORDER_FACTS = _order_facts(f"""(
     SELECT * FROM ({checked_orders("(SELECT *, order_id AS raw_id FROM order_records)")}) WHERE is_valid
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC, raw_id) = 1)""")
 
-LOAD_WMS_SHIPMENTS = _shipment_facts(f"""(
-    SELECT * FROM ({checked_shipments("(SELECT *, shipment_id AS raw_id FROM wms_shipments)")}) WHERE is_valid
-    QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY last_updated DESC, raw_id) = 1)""")
+VALID_SHIPMENTS = f"""(
+    SELECT * EXCLUDE (raw_id, is_valid, failed_columns)
+    FROM ({checked_shipments("(SELECT *, shipment_id AS raw_id FROM wms_shipments)")}) WHERE is_valid
+    QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY last_updated DESC, raw_id) = 1)"""
+
+LOAD_WMS_SHIPMENTS = _shipment_facts(VALID_SHIPMENTS)
+
+JOURNEY_EVENTS = f"""(
+    WITH events AS (
+        SELECT DISTINCT {stripped("carrier_id")} AS carrier_id, {stripped("tracking_number")} AS tracking_number,
+            {stripped("state")} AS state, event_at
+        FROM carrier_events),
+    parcels AS (FROM {VALID_SHIPMENTS} QUALIFY count(*) OVER (PARTITION BY carrier_id, tracking_number) <= 50),
+    counted AS (
+        SELECT shipment_id, carrier_id, state, event_at
+        FROM parcels JOIN events USING (carrier_id, tracking_number)
+        WHERE '' NOT IN (carrier_id, tracking_number, state)
+            AND event_at BETWEEN shipped_at AND shipped_at + INTERVAL 90 DAYS
+        WINDOW w AS (PARTITION BY shipment_id)
+        QUALIFY (event_at > min(event_at) FILTER (state = 'DELIVERED') OVER w OR event_at >=
+            min(event_at) FILTER (state = 'PICKED_UP' AND event_at > shipped_at + INTERVAL 7 DAYS) OVER w) IS NOT TRUE)
+    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY event_at, list_position(
+        ['PICKED_UP', 'AT_HUB', 'IN_TRANSIT', 'EXCEPTION', 'OUT_FOR_DELIVERY', 'DELIVERED'], state) NULLS FIRST, state)
+        AS place
+    FROM counted)"""
+
+TRACKED_SHIPMENTS = f"""
+WITH newest AS (
+    SELECT shipment_id, arg_max(state, place) AS tracking_state, max(event_at) AS tracked_at
+    FROM {JOURNEY_EVENTS} GROUP BY ALL)
+SELECT s.* REPLACE (
+        coalesce(s.actual_delivery, IF(tracking_state = 'DELIVERED', tracked_at::DATE, NULL)) AS actual_delivery),
+    tracking_state, tracked_at,
+    CASE WHEN s.actual_delivery IS NOT NULL THEN 'warehouse' WHEN tracking_state = 'DELIVERED' THEN 'carrier' END
+        AS delivery_source, carrier_sk
+FROM {VALID_SHIPMENTS} s LEFT JOIN newest USING (shipment_id) LEFT JOIN dim_carrier USING (carrier_id)"""
 
 FACT_ORDER = f"SELECT *, TIMESTAMP '2022-07-01' AS loaded_at FROM ({_order_facts(ORDERS)})"
 
@@ -83,6 +117,24 @@ FACT_TELEMETRY = telemetry_facts(
     " shipment_id DESC",
 )
 
+ORDER_FULFILLMENT = f"""
+WITH measured AS (
+    SELECT shipment_id, count(*) AS n, count(*) FILTER (is_cold_chain_breach) AS breaches
+    FROM ({FACT_TELEMETRY}) GROUP BY ALL),
+progress AS (
+    SELECT order_id, order_date_key AS order_date, status, count(shipment_id) AS shipments,
+        count(shipment_id) - count(actual_delivery) AS open_shipments, min(shipped_at) AS first_shipped_at,
+        coalesce(actual_delivery_key, IF(open_shipments = 0, max(actual_delivery), NULL)) AS delivered_on,
+        coalesce(sum(n), 0)::BIGINT AS readings, coalesce(sum(breaches), 0)::BIGINT AS breach_readings
+    FROM ({EXPORTED_ORDER_FACTS}) LEFT JOIN ({TRACKED_SHIPMENTS}) USING (order_id)
+        LEFT JOIN measured USING (shipment_id)
+    GROUP BY order_id, order_date_key, status, actual_delivery_key)
+SELECT * EXCLUDE (status), (first_shipped_at::DATE - order_date)::INT AS days_to_ship,
+    (delivered_on - first_shipped_at::DATE)::INT AS days_in_transit,
+    CASE WHEN status = 'CANCELLED' THEN 'cancelled' WHEN delivered_on IS NOT NULL THEN 'delivered'
+        WHEN shipments > 0 THEN 'shipped' ELSE 'ordered' END AS stage
+FROM progress"""
+
 FACT_WEATHER = f"""
 SELECT {_observation_id("location_id", "snapshot_timestamp")} AS weather_id, location_id, snapshot_timestamp,
     {_rounded("7, 3", "temp_c")}, {_rounded("5, 2", "humidity_pct", "wind_kmh", "precip_mm")}, condition

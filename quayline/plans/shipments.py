@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.execution import materialize
+from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.models import delivery_risk, transit_effects
-from quayline.operators import shipments, weather
+from quayline.operators import shipments, tracking, weather
 from quayline.operators.precedence import current_shipments
+from quayline.operators.validation import accepted, screen
 from quayline.plans import inputs
 from quayline.sources.landing import read_table
 
@@ -20,6 +23,14 @@ def shipment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("shipment_id", "order_id", "is_on_time", "is_in_full")
 
 
+def shipment_legs(spark: SparkSession, data_dir: str, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
+    """Every tracked shipment's journey cut into legs by carrier state, with the temperature breaches during each."""
+    records = tracking.valid_shipment_records(read_table(spark, data_dir, "wms_shipments"))
+    parcels = materialize(tracking.newest_shipments(records).select("shipment_id", *tracking.LABEL, "shipped_at"))
+    events = accepted(screen(read_table(spark, data_dir, "carrier_events"), tracking.TRACKING_RULES))
+    return tracking.legs(parcels, events, read_table(spark, data_dir, "sensor_readings"), allowed)
+
+
 def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, punctuality and transit time for every lane."""
     return shipments.lane_performance(inputs.shipments(spark, data_dir))

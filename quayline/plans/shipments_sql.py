@@ -1,6 +1,7 @@
 """The reports on lanes, carriers and weather in DuckDB's SQL."""
 
-from quayline.plans.inputs_sql import ORDERS, SHIPMENTS, SNAPSHOTS, version_value
+from quayline.plans.inputs_sql import BREACH, ORDERS, SHIPMENTS, SNAPSHOTS, stripped, version_value
+from quayline.plans.loads_sql import JOURNEY_EVENTS
 
 _ON_TIME_PCT = "avg(100 * coalesce(is_on_time, actual_delivery <= expected_delivery)::INT)"
 _TRANSIT = "(actual_delivery - shipped_at::DATE)::INT"
@@ -13,6 +14,20 @@ SELECT shipment_id, order_id, coalesce(is_on_time, s.actual_delivery <= expected
     coalesce(is_in_full, quantity_shipped >= quantity_ordered) AS is_in_full
 FROM {SHIPMENTS} s LEFT JOIN {ORDERS} USING (order_id)"""
 
+SHIPMENT_LEGS = f"""
+WITH changes AS (
+    FROM {JOURNEY_EVENTS} QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY shipment_id ORDER BY place)),
+legs AS (
+    SELECT shipment_id, (row_number() OVER w)::INT AS leg_number, carrier_id, state, lead(state) OVER w AS next_state,
+        event_at AS started_at, lead(event_at) OVER w AS ended_at
+    FROM changes WINDOW w AS (PARTITION BY shipment_id ORDER BY place) QUALIFY state <> 'DELIVERED'),
+moments AS (
+    SELECT {stripped("shipment_id")} AS shipment, reading_timestamp AS t, bool_or({BREACH}) AS breach
+    FROM sensor_readings WHERE isfinite(temperature_c) GROUP BY ALL)
+SELECT legs.*, count(t) AS moments, count(*) FILTER (breach) AS breach_moments
+FROM legs LEFT JOIN moments ON shipment = shipment_id AND t >= started_at AND t < coalesce(ended_at, 'infinity')
+GROUP BY ALL"""
+
 LANE_PERFORMANCE = f"""
 SELECT origin_warehouse, destination_zip, count(*) AS shipments, count(actual_delivery) AS delivered,
     {_ON_TIME_PCT} AS on_time_pct, avg({_TRANSIT}) AS avg_transit_days

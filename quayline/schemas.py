@@ -64,7 +64,14 @@ SHIPMENT_RECORD = {
     "last_updated": "timestamp_ntz",
 }
 
-TRACKING_EVENT = {"carrier_id": "string", "tracking_number": "string", "state": "string", "event_at": "timestamp_ntz"}
+TRACKING_EVENT = {
+    "event_id": "bigint",
+    "received_at": "timestamp_ntz",
+    "carrier_id": "string",
+    "tracking_number": "string",
+    "state": "string",
+    "event_at": "timestamp_ntz",
+}
 
 MEASURES = ("temperature_c", "humidity_pct", "latitude", "longitude", "shock_g", "battery_pct")
 
@@ -218,6 +225,7 @@ SOURCE_TABLES: Mapping[str, Columns] = {
     "order_records": ORDER_RECORD,
     "erp_orders": ERP_ORDER,
     "wms_shipments": SHIPMENT_RECORD,
+    "carrier_events": TRACKING_EVENT,
     "sensor_readings": READING,
     "sensor_messages": MESSAGE,
     "weather_responses": WEATHER_RESPONSE,

@@ -11,6 +11,7 @@ IDENTITY = {
     "order_records": ("order_id", "extracted_at"),
     "erp_orders": ("vbeln", "erdat"),
     "wms_shipments": ("shipment_id", "last_updated"),
+    "carrier_events": ("event_id", "received_at"),
     "sensor_readings": ("file_row_number",),
     "sensor_messages": ("message_id", "topic", "payload", "received_at"),
     "weather_responses": ("location_id", "fetched_at", "lat", "lon"),
@@ -48,6 +49,12 @@ DAMAGE = {
         "origin_warehouse": [(33, "'W0000000'")],
         "shipped_at": [(3, "TIMESTAMP '2022-03-13 02:30:00.25'")],
         "weight_kg": [(2, "99999999999999.9999")],
+        "tracking_number": [(15, "'UNKNOWN'"), (2, "'TK000000000000'")],
+    },
+    "carrier_events": {
+        "carrier_id": [(33, "'C000'")],
+        "tracking_number": [(33, "'TK000000000000'"), (10, "'UNKNOWN'")],
+        "event_at": [(10, "TIMESTAMP '2022-05-03'")],
     },
     "sensor_readings": {
         "device_id": [(33, "'LG0000000'"), (1, "''"), (1, "repeat('long', 20)")],

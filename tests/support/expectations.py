@@ -89,6 +89,7 @@ SQL = {
     orders.approx_lead_time_percentiles: orders_sql.LEAD_TIME_PERCENTILES,
     orders.perfect_order_rate: orders_sql.PERFECT_ORDER_RATE,
     shipments.shipment_flags: shipments_sql.SHIPMENT_FLAGS,
+    shipments.shipment_legs: shipments_sql.SHIPMENT_LEGS,
     shipments.lane_performance: shipments_sql.LANE_PERFORMANCE,
     shipments.carrier_scorecard: shipments_sql.CARRIER_SCORECARD,
     shipments.weather_with_warehouse: shipments_sql.WEATHER_WITH_WAREHOUSE,
@@ -103,6 +104,7 @@ SQL = {
     telemetry.shipment_cold_chain_report: telemetry_sql.SHIPMENT_COLD_CHAIN_REPORT,
     telemetry.shipment_kinetic_temperature: telemetry_sql.SHIPMENT_KINETIC_TEMPERATURE,
     telemetry.stuck_temperature_probes: telemetry_sql.STUCK_TEMPERATURE_PROBES,
+    telemetry.shipment_routes: telemetry_sql.SHIPMENT_ROUTES,
     telemetry.cold_chain_by_carrier: telemetry_sql.COLD_CHAIN_BY_CARRIER,
     telemetry.device_reporting_gaps: telemetry_sql.DEVICE_REPORTING_GAPS,
     telemetry.alert_latency_sla: telemetry_sql.ALERT_LATENCY_SLA,
@@ -158,6 +160,8 @@ SQL = {
     loads.load_wms_shipments: loads_sql.LOAD_WMS_SHIPMENTS,
     loads.load_sensor_readings: loads_sql.FACT_TELEMETRY,
     loads.load_weather: loads_sql.FACT_WEATHER,
+    loads.load_carrier_tracking: loads_sql.TRACKED_SHIPMENTS,
+    loads.load_order_fulfillment: loads_sql.ORDER_FULFILLMENT,
     loads.refresh_star_schema: loads_sql.REFRESH_STAR_SCHEMA,
     loads.create_star_schema: loads_sql.CREATE_STAR_SCHEMA,
     loads.raw_to_curated: loads_sql.RAW_TO_CURATED,

@@ -4,10 +4,8 @@ import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pytest
-
 from quayline import schemas
-from quayline.jobs import carrier_tracking, dimension_loads, fact_loads, late_dimensions, zones
+from quayline.jobs import dimension_loads, fact_loads, late_dimensions, zones
 from quayline.jobs.dimension_loads import CARRIERS, SUPPLIERS
 from quayline.jobs.kpi_snapshots import METRICS, publish_snapshot
 from quayline.operators.validation import ORDER_RULES
@@ -135,21 +133,9 @@ def test_publishing_a_day_again_replaces_it(make, warehouse):
     assert values(fill_rates, "as_of", "value") == [(may(6), 50.0), (may(7), 80.0)]
 
 
-@pytest.mark.parametrize("in_order", [True, False])
-def test_carrier_events_fill_only_missing_delivery_dates(make, warehouse, in_order):
-    shipments = make.shipments(
-        {},
-        {"shipment_id": "S2", "tracking_number": "T2", "actual_delivery": may(9)},
-        {"shipment_id": "S3", "tracking_number": "reused"},
-    )
-    batches = [
-        [("C1", "T1", "IN_TRANSIT", at(60)), ("C1", "reused", "DELIVERED", at(-60)), ("C9", "T1", "DELIVERED", at(0))],
-        [("C1", " T1", "DELIVERED", at(3000)), ("C1", "T2", "DELIVERED", at(3000)), ("C1", "T1", "LOST?", at(9000))],
-    ]
-    carriers = make.rows(schemas.DIM_CARRIER, {"carrier_sk": 1, "carrier_id": "C1"})
-    for number, batch in enumerate(batches if in_order else reversed(batches)):
-        events = make.table(schemas.ddl(carrier_tracking.TRACKING_RULES.columns), batch)
-        carrier_tracking.load_tracking_events(warehouse, events, shipments, carriers, f"batch-{number}")
-    tracked = values(warehouse.read("tracked_shipments"), "shipment_id", "actual_delivery", "delivery_source")
-    assert tracked == [("S1", may(3), "carrier"), ("S2", may(9), "warehouse"), ("S3", None, None)]
-    assert values(warehouse.table("parcel_status", zone="quarantine").read(), "reason") == ["carrier_id", "state"]
+def test_the_curated_weather_zone_holds_each_snapshot_once(make, warehouse):
+    body = json.dumps({"main": {"temp": 4, "humidity": 50}, "wind": {"speed": 1}, "weather": [{"main": "Rain"}]})
+    response = {"location_id": "10001", "lat": 0.0, "lon": 0.0, "fetched_at": at(0), "http_status": 200, "body": body}
+    responses = make.rows(schemas.WEATHER_RESPONSE, response, response)
+    fact_loads.load_weather(warehouse, zones.land_batch(warehouse, "weather", responses, "all"))
+    assert values(warehouse.table("weather", zone="curated").read()) == [("10001", at(0), 4.0, 50.0, 3.6, "Rain", 0.0)]
