@@ -2,28 +2,33 @@
 
 import inspect
 import logging
+import uuid
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline import schemas
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import utc_now
 from quayline.jobs.carrier_tracking import load_tracking_events
 from quayline.jobs.csv_report import csv_report, format_report
 from quayline.jobs.feature_store import refresh_features
+from quayline.jobs.fulfillment import SourceRows, load_fulfillment
 from quayline.jobs.kpi_snapshots import publish_snapshot
+from quayline.jobs.landed_files import LandedFiles
 from quayline.jobs.late_dimensions import rekey_order_facts
 from quayline.jobs.refresh import Refresh, table_counts
 from quayline.jobs.source_list import read_source_list
 from quayline.plans.catalog import available_plans, defaults, with_settings
-from quayline.session import build_session
+from quayline.session import build_session, scratch_path
+from quayline.sources.csv_files import read_orders_csv, read_telemetry_csv
 from quayline.sources.jdbc import JdbcTable
 from quayline.sources.landing import read_table
 from quayline.sources.messages import TELEMETRY_TOPICS
-from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
+from quayline.storage.warehouse import Warehouse
+from quayline.streaming.ingest import replay_quarantine
 from quayline.streaming.landed import STREAMS, LandedStreams
 
 
@@ -37,7 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(arguments: Namespace) -> None:
     """Print KPIs, telemetry and feature counts for an order and a telemetry CSV file."""
-    report = csv_report(_session(), arguments.orders, arguments.telemetry, arguments.as_of, _allowed(arguments))
+    spark, multi_line = _session(), not arguments.single_line
+    orders = read_orders_csv(spark, arguments.orders, multi_line)
+    readings = read_telemetry_csv(spark, arguments.telemetry, multi_line)
+    output = arguments.output or scratch_path(spark, "report")
+    report = csv_report(orders, readings, output, arguments.as_of, _allowed(arguments))
     print(format_report(report.first()))
 
 
@@ -56,13 +65,25 @@ def _repair_keys(arguments: Namespace) -> None:
 
 
 def _load_tracking(arguments: Namespace) -> None:
-    """Merge the landed table carrier_events into the shipments."""
-    events = _landed(arguments, "carrier_events", schemas.TRACKING_EVENT)
-    warehouse, shipments = _warehouse(arguments), _landed(arguments, "wms_shipments")
-    changed = load_tracking_events(warehouse, events, shipments, warehouse.read("dim_carrier"), str(arguments.as_of))
+    """Merge the carrier events and shipment records that have landed since the last run."""
+    warehouse = _warehouse(arguments)
+    with _unread(arguments, "tracking", ["carrier_events", "wms_shipments"]) as (run_id, batches):
+        changed = load_tracking_events(warehouse, *batches, warehouse.read("dim_carrier"), run_id)
     print(f"{changed} shipments changed")
 
 
+def _load_fulfillment(arguments: Namespace) -> None:
+    """Bring every order's progress up to date with what has landed since the last run."""
+    with _unread(arguments, "fulfillment", SourceRows._fields) as (run_id, batches):
+        changed = load_fulfillment(_warehouse(arguments), SourceRows(*batches), run_id)
+    print(f"{changed} orders changed")
+
+
+def _replay(arguments: Namespace) -> None:
+    """Decode the quarantined tracker messages again and load those that now succeed."""
+    replay_quarantine(_warehouse(arguments), allowed=_allowed(arguments)).groupBy("outcome").count().show()
+
+
 def _publish_kpis(arguments: Namespace) -> None:
     """Store one day's KPI snapshot in the metrics table."""
     publish_snapshot(_warehouse(arguments), _landed(arguments, "order_records"), arguments.as_of)
@@ -88,8 +109,9 @@ def _stream(arguments: Namespace) -> None:
 
 
 def _compact(arguments: Namespace) -> None:
-    """Rewrite a table of the star schema, or some of its months, into few well-clustered files."""
-    print(f"{_warehouse(arguments).table(arguments.table).compact(arguments.month_of)} rows rewritten")
+    """Rewrite any stored table, or some of its months, into few well-clustered files."""
+    table = _warehouse(arguments).table(arguments.table, zone=arguments.zone)
+    print(f"{table.compact(arguments.month_of)} rows rewritten")
 
 
 def _export(arguments: Namespace) -> None:
@@ -121,8 +143,18 @@ def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(_session(), arguments.warehouse, arguments.daily_folders)
 
 
-def _landed(arguments: Namespace, table: str, columns: schemas.Columns | None = None) -> DataFrame:
-    return read_table(_session(), arguments.data, table, columns)
+def _landed(arguments: Namespace, table: str) -> DataFrame:
+    return read_table(_session(), arguments.data, table)
+
+
+@contextmanager
+def _unread(arguments: Namespace, job: str, tables: Sequence[str]) -> Iterator[tuple[str, list[DataFrame]]]:
+    """The rows of each table's files that are new to the ``job``, and a run id that a retry on them repeats."""
+    with ExitStack() as reading:
+        landed = [LandedFiles(_warehouse(arguments), arguments.data, table, f"{job}_{table}") for table in tables]
+        batches = [reading.enter_context(files.unread()) for files in landed]
+        paths = sorted(path for batch in batches for path in batch.inputFiles())
+        yield uuid.uuid5(uuid.NAMESPACE_URL, " ".join(paths)).hex, batches
 
 
 def _allowed(arguments: Namespace) -> TemperatureRange:
@@ -153,6 +185,8 @@ def _parser() -> ArgumentParser:
     report = add("report", _report, cold, dated)
     report.add_argument("--orders", required=True, help="CSV file, or folder of files, with orders")
     report.add_argument("--telemetry", required=True, help="CSV file, or folder of files, with readings")
+    report.add_argument("--output", help="new folder in which to keep the window and feature tables")
+    report.add_argument("--single-line", action="store_true", help="no field spans lines, so large files can be split")
 
     refresh = add("refresh", _refresh, data, stored, cold)
     refresh.add_argument("--sources", help="TOML source list; default: the standard one")
@@ -160,7 +194,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
 
     add("repair-keys", _repair_keys, stored)
-    add("load-tracking", _load_tracking, data, stored, dated)
+    add("load-tracking", _load_tracking, data, stored)
+    add("load-fulfillment", _load_fulfillment, data, stored)
+    add("replay", _replay, stored, cold)
     add("publish-kpis", _publish_kpis, data, stored, dated)
     add("refresh-features", _refresh_features, data, stored)
 
@@ -171,7 +207,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--topics", default=TELEMETRY_TOPICS, help="the subscription; default: %(default)s")
 
     compact = add("compact", _compact, stored)
-    compact.add_argument("table", choices=STAR_SCHEMA)
+    compact.add_argument("table", help="a table of the star schema, or one that a job or stream keeps")
+    compact.add_argument("--zone", default="tables", choices=["tables", "quarantine", "gates", "files"])
     compact.add_argument("--month-of", type=date.fromisoformat, action="append", help="any day of a month to rewrite")
 
     export = add("export", _export, stored)

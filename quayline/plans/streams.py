@@ -56,7 +56,7 @@ def stream_shipment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_breach_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracker's breaches grouped into incidents, so that one failure gives one notification."""
-    return _drain(spark, data_dir, LandedStreams.incidents).read(alerts.INCIDENTS)
+    return _drain(spark, data_dir, LandedStreams.incidents).read(alerts.INCIDENTS).drop("first_slot", "last_slot")
 
 
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silent_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert each time a tracker on an undelivered shipment fell silent for half an hour."""
-    return _drain(spark, data_dir, LandedStreams.silence_alerts).read(devices.SILENT_DEVICES)
+    """An alert each time a tracker on an undelivered shipment fell silent for over half an hour."""
+    return _drain(spark, data_dir, LandedStreams.silence_alerts).read(devices.SILENT_DEVICES).drop("slot_start")
 
 
 def stream_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The final results of the streaming jobs in DuckDB's SQL, each stated over all input at once."""
 
-from quayline.plans.inputs_sql import BREACH, LIVE_READINGS, ORDERS, SHIPMENTS
+from quayline.plans.inputs_sql import BREACH, LIVE_READINGS, ORDERS, SHIPMENTS, SUBSCRIBED_MESSAGES
 from quayline.plans.loads_sql import telemetry_facts
 from quayline.plans.orders_sql import FOUR_KPIS
 from quayline.plans.telemetry_sql import ALERT_COLUMNS, FIRST_ARRIVALS, WINDOW_STATISTICS
@@ -65,15 +65,12 @@ QUALIFY history_count >= 5 AND min(temperature_c) OVER w < max(temperature_c) OV
 STREAM_KPI_REFRESH = f"SELECT warehouse_id, count(*) AS order_count, {FOUR_KPIS} FROM {ORDERS} GROUP BY warehouse_id"
 
 SILENT_DEVICE_ALERTS = f"""
-WITH readings AS {LIVE_READINGS},
-heartbeats AS (
-    SELECT device_id, shipment_id, time_bucket(INTERVAL 5 MINUTES, received_at) AS beat,
-        max(received_at) AS last_heard_at
-    FROM readings GROUP BY ALL),
-silences AS (
-    SELECT *, beat + INTERVAL 35 MINUTES AS alert_at FROM heartbeats
-    QUALIFY (lead(beat) OVER (PARTITION BY device_id, shipment_id ORDER BY beat) < alert_at) IS NOT TRUE)
+WITH silences AS (
+    SELECT device_id, shipment_id, received_at AS last_heard_at, received_at + INTERVAL 30 MINUTES AS alert_at
+    FROM {LIVE_READINGS}
+    QUALIFY alert_at < coalesce(
+        lead(received_at) OVER (PARTITION BY device_id, shipment_id ORDER BY received_at),
+        (SELECT max(received_at) FROM {SUBSCRIBED_MESSAGES})))
 SELECT device_id, shipment_id, order_id, carrier_id, last_heard_at, alert_at
 FROM silences JOIN {SHIPMENTS} USING (shipment_id)
-WHERE alert_at <= (SELECT max(received_at) FROM readings WHERE shipment_id IS NOT NULL) - INTERVAL 5 MINUTES
-    AND (actual_delivery IS NULL OR actual_delivery > alert_at::DATE)"""
+WHERE actual_delivery IS NULL OR actual_delivery > alert_at::DATE"""

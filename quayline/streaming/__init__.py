@@ -5,6 +5,6 @@ Without an ``interval`` it drains what is available and stops. Started again on
 resumes from its checkpoint without losing or doubling rows.
 
 Trackers deliver readings days late, and those still count. A watermark would drop them and a state
-store without one would grow for ever, so most jobs keep their state in tables clustered by day and
-read only the days that a batch touches.
+store without one would grow for ever, so most jobs keep their state in tables that are sorted by time
+slot or by id, and read only the parts that a batch touches.
 """

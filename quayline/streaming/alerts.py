@@ -1,5 +1,7 @@
 """Cold-chain alerts on live readings: one per reading, one per shipment, or one per incident."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +11,16 @@ from quayline.functions.columns import named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.functions.times import Duration, slot_number
 from quayline.operators import cold_chain
+from quayline.operators.joins import union_all
 from quayline.operators.series import total_columns, with_episode
 from quayline.operators.shipments import with_customer, with_parties
 from quayline.schemas import READING_KEY
 from quayline.storage.merge import merge, pending_merge
-from quayline.storage.table import BatchId, Layout, StoredTable
+from quayline.storage.table import MAX_RANGES, RANGES_PER_SCAN, BatchId, Layout, StoredTable
 from quayline.storage.warehouse import Warehouse
+from quayline.streaming.contacts import RecordLookup
 from quayline.streaming.ingest import seen_once
-from quayline.streaming.runner import FreshTable, accumulate, append_to_log, for_each_batch
+from quayline.streaming.runner import accumulate, append_to_log, for_each_batch
 
 ALERT_LOG = "cold_chain_alerts"
 SHIPMENT_ALERTS = "shipment_alerts"
@@ -29,7 +33,10 @@ _INCIDENT_TOTALS = {
     "breach_times": F.sum,
     "min_temperature_c": F.min,
     "max_temperature_c": F.max,
+    "first_slot": F.min,
+    "last_slot": F.max,
 }
+_BY_START = Layout(("device_id", "started_at"), time="started_at", key_fixes_time=True, small_files=True)
 
 
 def start_alerts(
@@ -42,8 +49,8 @@ def start_alerts(
 def start_shipment_alerts(
     readings: DataFrame,
     warehouse: Warehouse,
-    shipment_records: FreshTable,
-    order_records: FreshTable,
+    shipment_records: RecordLookup,
+    order_records: RecordLookup,
     allowed: TemperatureRange = COLD_CHAIN,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -57,8 +64,8 @@ def start_shipment_alerts(
 
     def add_to_list(breaches: DataFrame, batch_id: BatchId) -> None:
         additions = breaches.groupBy("shipment_id").agg(*extent)
-        with staged(with_parties(additions.select("shipment_id"), shipment_records())) as parties:
-            contacts = with_customer(parties, order_records())
+        with staged(with_parties(additions.select("shipment_id"), shipment_records(breaches))) as parties:
+            contacts = with_customer(parties, order_records(parties))
             accumulate(listed, additions, _SHIPMENT_TOTALS, batch_id, lambda sums: contacts.join(sums, "shipment_id"))
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
@@ -79,16 +86,18 @@ def start_incidents(
 ) -> StreamingQuery:
     """Keep ``breach_incidents``: a device's breaches that follow one another within ``max_gap``.
 
-    A batch is reduced to short spans, which are chained with the stored incidents of their devices.
-    A late reading can so extend an incident or unite two.
+    A batch is reduced to short spans, which are chained with the stored incidents that they can touch.
+    A late reading can so extend an incident or unite two. ``first_slot`` and ``last_slot`` repeat an incident's
+    times as numbers, by which the files that hold no such incident are skipped.
     """
     seen = warehouse.table("device_breaches", seen_once())
-    incidents = warehouse.table(INCIDENTS, Layout(("device_id", "started_at"), time="started_at", key_fixes_time=True))
+    incidents = warehouse.table(INCIDENTS, _BY_START)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch), pending_merge(seen, batch.select(*READING_KEY).distinct()) as unseen:
             if not incidents.has_merged(batch_id):
-                _chain_into(incidents, _spans(batch, unseen.changes, max_gap), max_gap, batch_id)
+                with staged(_spans(batch, unseen.changes, max_gap)) as spans:
+                    _chain_into(incidents.create(spans.schema), spans, max_gap, batch_id)
             unseen.commit()
 
     breaches = readings.where(allowed.breached()).select(*READING_KEY, "temperature_c")
@@ -110,13 +119,23 @@ def _spans(breaches: DataFrame, new_times: DataFrame, slot_width: Duration) -> D
                 max_temperature_c="max(temperature_c)",
             )
         )
+        .withColumns({"first_slot": F.col("slot"), "last_slot": F.col("slot")})
         .drop("slot")
     )
 
 
 def _chain_into(incidents: StoredTable, spans: DataFrame, max_gap: Duration, batch_id: BatchId) -> None:
-    stored = incidents.create(spans.schema).read().join(spans.select("device_id").distinct(), "device_id", "left_semi")
+    stored = _near(incidents.read(), spans).join(spans.select("device_id").distinct(), "device_id", "left_semi")
     chained = with_episode(spans.unionByName(stored), ["device_id"], max_gap)
     united = chained.groupBy("device_id", "episode").agg(*total_columns(_INCIDENT_TOTALS)).drop("episode")
     absorbed = chained.where("started_at <> episode").select("device_id", "started_at").distinct()
     merge(incidents, united, absorbed, batch_id=batch_id)
+
+
+def _near(incidents: DataFrame, spans: DataFrame) -> DataFrame:
+    """The incidents that reach into a slot of the ``spans`` or one beside it; all of them for a very wide batch."""
+    slots = sorted(slot for (slot,) in spans.select("first_slot").distinct().take(MAX_RANGES + 1))
+    if len(slots) > MAX_RANGES:
+        return incidents
+    overlaps = [f"(first_slot <= {slot + 1} AND last_slot >= {slot - 1})" for slot in slots] or ["false"]
+    return union_all(incidents.where(" OR ".join(some)) for some in batched(overlaps, RANGES_PER_SCAN)).distinct()

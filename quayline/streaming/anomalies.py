@@ -19,6 +19,7 @@ from quayline.operators.anomalies import MIN_VALUES, SCORE_SLACK, Z_THRESHOLD, z
 from quayline.operators.joins import SLICES_PER_TASK, lookup_join
 from quayline.operators.series import total_columns, with_preceding_totals
 from quayline.session import shuffle_partitions
+from quayline.storage.merge import stored_rows_for
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import accumulate, for_each_batch
@@ -36,14 +37,14 @@ def start_live_anomalies(
     readings: DataFrame, warehouse: Warehouse, threshold: float = Z_THRESHOLD, interval: str | None = None
 ) -> StreamingQuery:
     """Add to ``live_anomalies`` each unusual temperature. Batches are taken to come in the order of message ids."""
-    histories = warehouse.table("temperature_histories", Layout(("device_id",))).create(_HISTORY_SCHEMA)
+    histories = warehouse.table("temperature_histories", Layout(("device_id",), by_key=True)).create(_HISTORY_SCHEMA)
     anomalies = warehouse.table(LIVE_ANOMALIES)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         if histories.has_merged(batch_id):
             return
         with cached(batch):
-            steps = _history_steps(_with_block(batch), histories.read())
+            steps = _history_steps(_with_block(batch), stored_rows_for(histories, batch))
             unusual = _score(steps).where(F.col("z_score") >= threshold - SCORE_SLACK)
             anomalies.append(unusual, str(batch_id))
             additions = steps.groupBy("device_id").agg(*total_columns(_STORED_HISTORY))

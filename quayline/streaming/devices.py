@@ -1,29 +1,30 @@
 """Watching individual trackers: their latest state and their silences."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.execution import staged
+from quayline.functions import times
 from quayline.functions.columns import named, present
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
-from quayline.functions.times import Duration, duration_seconds, from_instant
 from quayline.operators.cold_chain import MAX_GAP
 from quayline.operators.shipments import with_parties
 from quayline.operators.telemetry import tumbling_window
-from quayline.storage.merge import merge
-from quayline.storage.table import BatchId, Layout
+from quayline.storage.merge import merge, stored_rows_for
+from quayline.storage.table import BatchId, Layout, StoredTable
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming.runner import FreshTable, for_each_batch
-from quayline.streaming.watermarks import with_event_time
+from quayline.streaming.contacts import RecordLookup
+from quayline.streaming.runner import accumulate, for_each_batch
 
 DEVICE_STATUS = "device_status"
 SILENT_DEVICES = "silent_devices"
 
-# Signs of life are noted at this resolution, and messages may land this much out of order.
-HEARTBEAT = timedelta(minutes=5)
+_TRIP = ("device_id", "shipment_id")
+_SPAN_KEY = [*_TRIP, "slot_start"]
+_SPAN = {"first_heard_at": F.min, "last_heard_at": F.max}
 
 
 def start_device_status(
@@ -41,7 +42,7 @@ def start_device_status(
         .withColumn("in_breach", allowed.breached("newest.temperature_c"))
         .select("device_id", "newest.*", "in_breach", "last_received_at")
     )
-    table = warehouse.table(DEVICE_STATUS, Layout(("device_id",)))
+    table = warehouse.table(DEVICE_STATUS, Layout(("device_id",), by_key=True))
 
     def handle(batch: DataFrame, _: BatchId) -> None:
         merge(table, batch)
@@ -50,39 +51,69 @@ def start_device_status(
 
 
 def start_silence_alerts(
-    readings: DataFrame,
+    messages: DataFrame,
     warehouse: Warehouse,
-    shipment_records: FreshTable,
-    max_silence: Duration = MAX_GAP,
+    shipment_records: RecordLookup,
+    max_silence: times.Duration = MAX_GAP,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add to ``silent_devices`` when a tracker on an undelivered shipment has sent nothing for ``max_silence``.
+    """Keep ``silent_devices``: every time that a tracker on an undelivered shipment sent nothing for too long.
 
-    A tracker's heartbeats form a session. Spark closes it once the arrival times of the rest of the fleet
-    have moved past the deadline, so the alert does not wait for the tracker's next message. Messages are
-    reduced to heartbeats first, which keeps a chatty tracker from flooding one task. A shipment counts as
-    undelivered until the day of its delivery.
+    For each tracker and shipment, the first and last arrival are stored per slot of ``max_silence``. A silence begins
+    at a last arrival that the next slot does not continue in time, so a batch can only change its own slots and those
+    before them. However late a message is read, it withdraws or splits the silence that it falls into.
+
+    Silences are measured against the newest arrival among all ``messages``, which are decoded and may have a ``reason``
+    against them. A stream that keeps running also goes by the wall clock and needs no message to notice, so it alerts
+    when the whole fleet is down. A shipment counts as undelivered until the day of its delivery.
     """
-    trip = ["device_id", "shipment_id"]
-    # A window's event time is its last microsecond, so a session ends one microsecond before its deadline.
-    deadline = from_instant("session_window.end + INTERVAL 1 MICROSECOND")
-    silences = (
-        with_event_time(readings.where(present("shipment_id")), "received_at", HEARTBEAT)
-        .groupBy(*trip, tumbling_window("event_time", HEARTBEAT))
-        .agg(*named(last_heard_at="max(received_at)"))
-        .select(*trip, "last_heard_at", F.window_time("window").alias("beat"))
-        .groupBy(*trip, F.session_window("beat", f"{duration_seconds(max_silence)} seconds"))
-        .agg(*named(last_heard_at="max(last_heard_at)"))
-        .select(*trip, "last_heard_at", deadline.alias("alert_at"))
-    )
-    table = warehouse.table(SILENT_DEVICES)
-    is_known, is_delivered = present("last_updated"), F.expr("(actual_delivery <= date(alert_at)) IS TRUE")
+    layout = Layout(tuple(_SPAN_KEY), time="slot_start", key_fixes_time=True, slot=max_silence, small_files=True)
+    spans, alerts = (warehouse.table(name, layout) for name in ("heard_spans", SILENT_DEVICES))
+    clock, width = warehouse.bookmark(SILENT_DEVICES), timedelta(seconds=times.duration_seconds(max_silence))
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        # Once staged, the few silences are known to be small, and the shipments need no shuffle to meet them.
-        with staged(batch) as closed:
-            described = with_parties(closed, shipment_records(), also=["last_updated", "actual_delivery"])
-            under_way = described.where(is_known & ~is_delivered)
-            table.append(under_way.select(*trip, "order_id", "carrier_id", "last_heard_at", "alert_at"), str(batch_id))
+        before, wall_time = clock.get(), times.utc_now() if interval else None
+        extent = named(first_heard_at="min(received_at)", last_heard_at="max(received_at)")
+        with staged(batch.groupBy(*_SPAN_KEY).agg(*extent)) as heard:
+            now = max(filter(None, [before, wall_time, *heard.agg(F.max("last_heard_at")).first()]), default=None)
+            on_trips = heard.where(present(*_TRIP))
+            accumulate(spans, on_trips, _SPAN, batch_id)
+            doubtful = _with_neighbours(on_trips, max_silence, -1)
+            if before:
+                doubtful = doubtful.union(spans.read_slots(before - width, before).select(*_SPAN_KEY))
+            with staged(_judged(spans, doubtful.distinct(), max_silence, now or datetime.min)) as judged:
+                _update_alerts(alerts, judged, shipment_records)
+        clock.advance(now)
+
+    arrivals = messages.select(
+        *named(**{name: f"IF(reason IS NULL, {name}, NULL)" for name in _TRIP}),
+        *named(slot_start=tumbling_window("received_at", max_silence)["start"], received_at="received_at"),
+    )
+    # This source has a row for every trigger, so that there is a batch even when no message comes.
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(arrivals.unionByName(ticks, True), warehouse, SILENT_DEVICES, handle, interval)
+
+
+def _with_neighbours(spans: DataFrame, width: times.Duration, direction: int) -> DataFrame:
+    """The keys of the spans, and those of the slots before or after them."""
+    slots = F.array("slot_start", F.col("slot_start") + direction * times.interval(width))
+    return spans.select(*_TRIP, F.explode(slots).alias("slot_start"))
+
+
+def _judged(spans: StoredTable, keys: DataFrame, max_silence: times.Duration, now: datetime) -> DataFrame:
+    """The stored spans with these ``keys``, each with its deadline and whether that passed in silence."""
+    heard_again_at = F.lead("first_heard_at").over(Window.partitionBy(*_TRIP).orderBy("slot_start"))
+    return (
+        stored_rows_for(spans, _with_neighbours(keys, max_silence, 1))
+        .withColumn("alert_at", F.col("last_heard_at") + times.interval(max_silence))
+        .withColumn("is_silent", F.coalesce(heard_again_at, times.utc(now)) > F.col("alert_at"))
+        .join(keys, _SPAN_KEY, "left_semi")
+    )
+
 
-    return for_each_batch(silences, warehouse, SILENT_DEVICES, handle, interval)
+def _update_alerts(alerts: StoredTable, judged: DataFrame, shipment_records: RecordLookup) -> None:
+    silences = judged.where("is_silent")
+    described = with_parties(silences, shipment_records(silences), also=["last_updated", "actual_delivery"])
+    under_way = described.where("last_updated IS NOT NULL AND (actual_delivery <= date(alert_at)) IS NOT TRUE")
+    raised = under_way.select(*_SPAN_KEY, "order_id", "carrier_id", "last_heard_at", "alert_at")
+    merge(alerts, raised, deletes=judged.join(raised, _SPAN_KEY, "left_anti"))

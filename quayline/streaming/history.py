@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.execution import run_together, staged
 from quayline.jobs.dimension_loads import MasterData
 from quayline.operators.dimensions import build_history
-from quayline.operators.joins import lookup_join
 from quayline.operators.precedence import greatest
 from quayline.operators.validation import accepted, rejected
-from quayline.storage.merge import merge, upsert
-from quayline.storage.table import BatchId, Layout, StoredTable
+from quayline.storage.merge import merge, rows_with, upsert
+from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import for_each_batch
 
@@ -24,23 +23,20 @@ def start_history(
     a batch rebuilds the history of just the members that it mentions.
     """
     name, version_key = f"{master.entity}_history", [master.key, "effective_from"]
-    changes = warehouse.table(f"{master.entity}_changes", Layout((master.key, "changed_at"), greatest("change_id")))
-    history = warehouse.table(name, Layout(tuple(version_key)))
+    by_time = Layout((master.key, "changed_at"), greatest("change_id"), by_key=True)
+    changes = warehouse.table(f"{master.entity}_changes", by_time)
+    history = warehouse.table(name, Layout(tuple(version_key), by_key=True))
     quarantine = warehouse.table(name, zone="quarantine")
 
-    def rows_of(members: DataFrame, table: StoredTable) -> DataFrame:
-        rows = table.read()
-        return lookup_join(rows, members, [master.key], "left_semi", key_source=rows)
-
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         run_together(
             warehouse.spark,
             lambda: upsert(changes, accepted(batch)),
             lambda: quarantine.append(rejected(batch), str(batch_id)),
         )
-        members = accepted(batch).select(master.key).distinct()
-        with staged(build_history(rows_of(members, changes), master.key, master.tracked)) as rebuilt:
-            stored = rows_of(members, history.create(rebuilt.schema))
+        members = accepted(batch).select(master.key)
+        with staged(build_history(rows_with(changes, master.key, members), master.key, master.tracked)) as rebuilt:
+            stored = rows_with(history.create(rebuilt.schema), master.key, members)
             merge(history, rebuilt, deletes=stored.join(rebuilt, version_key, "left_anti"))
 
     return for_each_batch(master.screened(feed), warehouse, name, handle, interval)

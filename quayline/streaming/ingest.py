@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.execution import cached, run_together
+from quayline.execution import cached, materialize, run_together, staged
+from quayline.functions.columns import named
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.jobs.gates import quarantine_and_measure, record_gates
 from quayline.operators.facts import telemetry_facts
 from quayline.operators.merge import Keep
 from quayline.operators.precedence import best_per_key, least
 from quayline.operators.quality import CRITICAL_READING_COLUMNS
-from quayline.operators.validation import accepted
-from quayline.schemas import READING_KEY
+from quayline.operators.validation import accepted, rejected
+from quayline.schemas import MESSAGE, READING_KEY
 from quayline.sources.messages import TELEMETRY_TOPICS, decode_messages, subscribed
-from quayline.storage.merge import merge
+from quayline.storage.merge import merge, stored_rows_for
 from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import STAR_SCHEMA, Warehouse
 from quayline.streaming.runner import append_to_log, for_each_batch
@@ -80,6 +81,33 @@ def drain_messages(
     return counts
 
 
+def replay_quarantine(
+    warehouse: Warehouse, source: str = MESSAGES, allowed: TemperatureRange = COLD_CHAIN
+) -> DataFrame:
+    """Decode the quarantined messages again, as is worth doing after the decoder has learnt something new.
+
+    Recovered readings are merged into ``fact_telemetry``, and only then taken out of quarantine, so a stop loses none.
+    Returns each message's ``outcome``: ``stored``, ``duplicate`` of a reading that outranks it, or still ``rejected``.
+    """
+    quarantine, facts = warehouse.table(source, zone="quarantine"), warehouse.table("fact_telemetry")
+    base = quarantine.manifest()
+    with staged(decode_messages(quarantine.scan(base).select(*MESSAGE))) as decoded:
+        recovered = accepted(decoded)
+        if not recovered.isEmpty():
+            merge(facts, message_facts(recovered, allowed))
+            quarantine.replace(base, base.paths, rejected(decoded))
+        winners = stored_rows_for(facts, telemetry_facts(recovered)).where("message_id IS NOT NULL")
+        outcome = "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN is_stored THEN 'stored' ELSE 'duplicate' END"
+        reading = {name: f"IF(reason IS NULL, {name}, NULL)" for name in READING_KEY}
+        compared = decoded.join(winners.select("message_id", *named(is_stored="true")), "message_id", "left")
+        return materialize(compared.select("message_id", *named(outcome=outcome, reason="reason", **reading)))
+
+
+def message_facts(readings: DataFrame, allowed: TemperatureRange = COLD_CHAIN) -> DataFrame:
+    """Decoded readings as rows of ``fact_telemetry``, each as it was first delivered."""
+    return telemetry_facts(_first_deliveries(readings), allowed).select(*STAR_SCHEMA["fact_telemetry"].stored_columns)
+
+
 def seen_once(keys: tuple[str, ...] = READING_KEY) -> Layout:
     """The layout of a table that remembers readings, each as it first came."""
     return Layout(keys, Keep.STORED, time="reading_timestamp", key_fixes_time=True)
@@ -103,8 +131,7 @@ def _ingest(
     warehouse: Warehouse, source: str, decoded: DataFrame, run_id: str, allowed: TemperatureRange
 ) -> IngestCounts:
     with cached(decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as screened:
-        facts = telemetry_facts(_first_deliveries(accepted(screened)), allowed)
-        facts = facts.select(*STAR_SCHEMA["fact_telemetry"].stored_columns)
+        facts = message_facts(accepted(screened), allowed)
         intake, written = run_together(
             warehouse.spark,
             lambda: quarantine_and_measure(warehouse, source, run_id, screened, CRITICAL_READING_COLUMNS),

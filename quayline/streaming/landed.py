@@ -1,7 +1,6 @@
 """The streaming jobs, wired to a folder in which source files land."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +9,10 @@ from quayline.execution import spread
 from quayline.functions.numbers import COLD_CHAIN, TemperatureRange
 from quayline.jobs.dimension_loads import SUPPLIERS
 from quayline.sources.landing import read_table, stream_table
-from quayline.sources.messages import TELEMETRY_TOPICS, live_readings
+from quayline.sources.messages import TELEMETRY_TOPICS, decode_messages, live_readings, subscribed
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming import alerts, anomalies, devices, history, ingest, orders, windows
-from quayline.streaming.runner import FreshTable
+from quayline.streaming.contacts import ORDER_CONTACTS, SHIPMENT_CONTACTS
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,8 @@ class LandedStreams:
 
     def shipment_alerts(self) -> StreamingQuery:
         """List the shipments with breaches and whom to notify."""
-        records = self._table("wms_shipments"), self._table("order_records")
+        place = self.warehouse, self.data_dir, alerts.SHIPMENT_ALERTS
+        records = SHIPMENT_CONTACTS.lookup(*place), ORDER_CONTACTS.lookup(*place)
         return alerts.start_shipment_alerts(self._readings(), self.warehouse, *records, self.allowed, self.interval)
 
     def incidents(self) -> StreamingQuery:
@@ -73,8 +73,9 @@ class LandedStreams:
 
     def silence_alerts(self) -> StreamingQuery:
         """Alert on trackers that fall silent under way."""
-        shipments = self._table("wms_shipments")
-        return devices.start_silence_alerts(self._readings(), self.warehouse, shipments, interval=self.interval)
+        shipments = SHIPMENT_CONTACTS.lookup(self.warehouse, self.data_dir, devices.SILENT_DEVICES)
+        decoded = decode_messages(subscribed(self._messages(), self.topics))
+        return devices.start_silence_alerts(decoded, self.warehouse, shipments, interval=self.interval)
 
     def live_anomalies(self) -> StreamingQuery:
         """Score temperatures against their tracker's past."""
@@ -91,12 +92,12 @@ class LandedStreams:
     def _stream(self, table: str) -> DataFrame:
         return stream_table(self.warehouse.spark, self.data_dir, table, files_per_batch=self.files_per_batch)
 
-    def _readings(self) -> DataFrame:
+    def _messages(self) -> DataFrame:
         landed = read_table(self.warehouse.spark, self.data_dir, "sensor_messages")
-        return live_readings(spread(self._stream("sensor_messages"), sized_like=landed), self.topics)
+        return spread(self._stream("sensor_messages"), sized_like=landed)
 
-    def _table(self, name: str) -> FreshTable:
-        return partial(read_table, self.warehouse.spark, self.data_dir, name)
+    def _readings(self) -> DataFrame:
+        return live_readings(self._messages(), self.topics)
 
 
 STREAMS = {name: job for name, job in vars(LandedStreams).items() if callable(job) and not name.startswith("_")}

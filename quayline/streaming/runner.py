@@ -11,9 +11,6 @@ from quayline.storage.merge import merge, stored_rows_for
 from quayline.storage.table import BatchId, StoredTable
 from quayline.storage.warehouse import Warehouse
 
-# Reads a table afresh, so that every micro-batch sees the rows that have landed since the stream began.
-FreshTable = Callable[[], DataFrame]
-
 
 def for_each_batch(
     stream: DataFrame,

@@ -16,7 +16,7 @@ from quayline.operators.series import total_columns
 from quayline.operators.telemetry import window_start
 from quayline.schemas import READING_KEY
 from quayline.storage.merge import merge
-from quayline.storage.table import BatchId, Layout, distinct_days
+from quayline.storage.table import BatchId, Layout
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.runner import accumulate, for_each_batch
 
@@ -27,8 +27,7 @@ LATE_READINGS = "late_readings"
 
 WINDOW_KEY = ("device_id", "window_start")
 
-_BY_WINDOW = Layout(WINDOW_KEY, time="window_start", key_fixes_time=True)
-_BY_FIRST_ARRIVAL = Layout(READING_KEY, FIRST_RECEIVED, time="reading_timestamp", key_fixes_time=True)
+_BY_WINDOW = Layout(WINDOW_KEY, time="window_start", key_fixes_time=True, small_files=True)
 
 # A live window's columns: what one reading brings, and how that combines with the other readings.
 _RUNNING = {
@@ -87,19 +86,20 @@ def start_closing_windows(
     Later readings are counted and set aside in ``late_readings``. Lateness is judged by a reading's first
     ``received_at`` and not by a watermark, so the result does not depend on how batches fall.
     """
-    arrivals, late = (warehouse.table(name, _BY_FIRST_ARRIVAL) for name in (FIRST_ARRIVALS, LATE_READINGS))
+    by_first_arrival = Layout(READING_KEY, FIRST_RECEIVED, time="reading_timestamp", key_fixes_time=True, slot=width)
+    arrivals, late = (warehouse.table(name, by_first_arrival) for name in (FIRST_ARRIVALS, LATE_READINGS))
     windows = warehouse.table(CLOSING_WINDOWS, _BY_WINDOW)
 
     def handle(batch: DataFrame, _: BatchId) -> None:
         with staged(best_per_key(batch, READING_KEY, FIRST_RECEIVED)) as arrived:
-            days = distinct_days(arrived, "reading_timestamp")
-            merge(arrivals, arrived)
-            touched = arrivals.read(days).join(arrived.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi")
-            run_together(
-                warehouse.spark,
-                lambda: merge(windows, touched.groupBy(*WINDOW_KEY).agg(*named(**_CLOSING_STATISTICS))),
-                lambda: merge(late, touched.where("is_late"), deletes=arrived.where("NOT is_late")),
-            )
+            merge(arrivals, arrived, is_staged=True)
+            nearby = arrivals.scan_near(arrivals.manifest(), arrived).drop("_file")
+            with staged(nearby.join(arrived.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi")) as touched:
+                run_together(
+                    warehouse.spark,
+                    lambda: merge(windows, touched.groupBy(*WINDOW_KEY).agg(*named(**_CLOSING_STATISTICS))),
+                    lambda: merge(late, touched.where("is_late"), arrived.where("NOT is_late"), is_staged=True),
+                )
 
     cutoff = F.col("window_start") + times.interval(width) + times.interval(grace)
     judged = (

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from quayline import schemas
 from quayline.cli import main
+from quayline.execution import materialize
 from quayline.functions.numbers import TemperatureRange
 from quayline.jobs.refresh import table_counts
 from quayline.jobs.source_list import read_source_list
 from quayline.plans import loads_sql
 from quayline.plans.catalog import available_plans, with_settings
 from quayline.sources import csv_files
+from quayline.storage.merge import stored_rows_for
+from quayline.storage.table import Layout
 from tests.support.comparison import assert_same_table, run_sql
 from tests.support.records import at, values
 
@@ -37,6 +40,17 @@ def test_report_prints_the_figures_of_two_files(make, tmp_path, capsys):
     }
 
 
+def test_report_writes_every_window_statistic_and_feature(spark, make, tmp_path):
+    orders = make.orders(*[{"order_date": date(2026, 5, day), "quantity_ordered": day} for day in range(18, 26)])
+    csv_files.write_orders_csv(orders, f"{tmp_path}/o")
+    csv_files.write_telemetry_csv(make.temperatures([(0, 5.0), (1, 6.0), (11, 7.0)]), f"{tmp_path}/t")
+    main(f"report --orders {tmp_path}/o --telemetry {tmp_path}/t --output {tmp_path}/report --single-line".split())
+    windows, features = (spark.read.parquet(f"{tmp_path}/report/{name}") for name in ("windows", "features"))
+    assert values(windows, "window_start", "temperature_c_mean") == [(at(0), 5.5), (at(5), None), (at(10), 7.0)]
+    assert values(features, "is_holiday", "qty_lag_7", "qty_rolling_mean_7")[-1] == (1, 18, 21.0)
+    assert (len(windows.columns), len(features.columns)) == (9, 18)
+
+
 def test_refresh_loads_one_source_or_all_and_can_be_repeated(warehouse, tiny_dir):
     refresh = f"refresh --data {tiny_dir} --warehouse {warehouse.root} --run-time 2022-07-01".split()
     main([*refresh, "--source", "carriers"])
@@ -59,6 +73,12 @@ def test_the_other_jobs_write_to_the_warehouse(warehouse, tiny_dir):
         main(f"{command} {places}".split())
         assert not warehouse.read(table).isEmpty()
 
+    main(f"compact live_windows --warehouse {warehouse.root}".split())
+    by_window = Layout(("device_id", "window_start"), time="window_start", key_fixes_time=True)
+    compacted = warehouse.table("live_windows", by_window)
+    assert all("_date=" in path for path in compacted.live_paths())
+    assert stored_rows_for(compacted, materialize(compacted.read().limit(5))).count() == 5
+
 
 def test_a_refresh_takes_only_the_new_files_however_old_they_look(make, warehouse, tmp_path):
     (tmp_path / "sensor_readings.parquet").mkdir()
@@ -102,6 +122,7 @@ def test_maintenance_commands_report_what_they_did(make, warehouse, tmp_path, ca
         "compact dim_carrier": "1 rows rewritten",
         "export dim_carrier --url jdbc:example:marts": "1 rows written",
         f"load-tracking --data {tmp_path}": "1 shipments changed",
+        f"load-tracking --data {tmp_path}/": "0 shipments changed",
         "repair-keys": "dim_product: 0 orders repaired",
     }
     for command, report in reports.items():

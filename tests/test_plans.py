@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from quayline.plans.catalog import available_plans
-from quayline.plans.orders import kpi_snapshot_backfill
+from tests.support.event_log import EventLog
 from tests.support.expectations import CHECKS
 from tests.support.physical_plans import final_plan
 
@@ -27,8 +27,12 @@ class Runs(NamedTuple):
 
 
 @pytest.fixture(scope="module", params=SESSIONS)
-def runs(request: pytest.FixtureRequest) -> Iterator[Runs]:
-    """The selected plans, run side by side: on tables this small a plan keeps hardly one core busy."""
+def runs(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Runs]:
+    """The selected plans, run side by side: on tables this small a plan keeps hardly one core busy.
+
+    Loads and streams return only what they have stored. On the awkward tables, every query that they and the other
+    plans ran on the way is therefore checked at the end.
+    """
     data_dir, spark = request.getfixturevalue(request.param), request.getfixturevalue(SESSIONS[request.param])
 
     def run(plan: Callable) -> tuple[pa.Table, str]:
@@ -36,19 +40,29 @@ def runs(request: pytest.FixtureRequest) -> Iterator[Runs]:
         return result.toArrow(), final_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    log = EventLog(spark, tmp_path_factory.mktemp("events")) if request.param == "awkward_dir" else None
     pool = ThreadPoolExecutor(max_workers=8)
     plans = [parameters["plan"] for parameters in selected if parameters["runs"] == request.param]
     yield Runs(data_dir, {plan: pool.submit(run, plan) for plan in plans})
     pool.shutdown(cancel_futures=True)
+    if log:
+        executed = log.physical_plans()
+        assert len(executed) >= len(plans)
+        for physical_plan in executed:
+            assert_scalable(physical_plan)
+
+
+def assert_scalable(physical_plan: str) -> None:
+    assert not UNSCALABLE_OPERATORS.search(physical_plan)
+    # The KPI history is a running sum over one row per day.
+    assert all(order.startswith("as_of#") for order, _ in UNPARTITIONED_WINDOW.findall(physical_plan))
 
 
 @pytest.mark.parametrize("plan", CHECKS, ids=lambda plan: plan.__name__)
 def test_plan_is_right_and_scalable(runs, plan):
     result, physical_plan = runs.outcomes[plan].result()
     CHECKS[plan](result, runs.data_dir)
-    assert not UNSCALABLE_OPERATORS.search(physical_plan)
-    # The KPI history is a running sum over one row per day.
-    assert plan is kpi_snapshot_backfill or not UNPARTITIONED_WINDOW.search(physical_plan)
+    assert_scalable(physical_plan)
 
 
 def test_unscalable_plans_are_recognised(spark):

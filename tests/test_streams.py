@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the stops in between."""
 
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
@@ -11,17 +12,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayline import schemas
+from quayline.functions.times import utc_now
 from quayline.plans import dimensions_sql, ingest_sql, streams_sql
 from quayline.plans.telemetry_sql import FIRST_ARRIVALS
 from quayline.storage.warehouse import Warehouse
-from quayline.streaming import alerts, anomalies, devices, ingest, orders, watermarks, windows
+from quayline.streaming import alerts, anomalies, devices, ingest, orders, windows
 from quayline.streaming.landed import STREAMS, LandedStreams
-from quayline.streaming.runner import append_to_log, read_log
+from quayline.streaming.runner import read_log
 from tests.support.comparison import assert_same_table, run_sql
 from tests.support.outages import Outages
 from tests.support.records import at, may, values
 
-LIVE_READING = {"message_id": "bigint", "received_at": "timestamp_ntz", **schemas.READING}
+LIVE_READING = {"message_id": "bigint", "received_at": "timestamp_ntz", **schemas.READING, "reason": "string"}
 
 
 class Case(NamedTuple):
@@ -33,7 +35,6 @@ class Case(NamedTuple):
 
 
 IN_ORDER = "ntile(3) OVER (ORDER BY message_id) - 1"
-AS_RECEIVED = "ntile(3) OVER (ORDER BY received_at, message_id) - 1"
 CASES = {
     "message_log": Case({ingest.MESSAGE_LOG: ingest_sql.FILTER_TOPIC}),
     "telemetry_facts": Case({"fact_telemetry": streams_sql.STREAM_TELEMETRY_INGEST}),
@@ -49,7 +50,7 @@ CASES = {
     "shipment_alerts": Case({alerts.SHIPMENT_ALERTS: streams_sql.STREAM_SHIPMENT_ALERTS}),
     "incidents": Case({alerts.INCIDENTS: streams_sql.STREAM_BREACH_INCIDENTS}),
     "device_status": Case({devices.DEVICE_STATUS: streams_sql.STREAM_DEVICE_STATUS}),
-    "silence_alerts": Case({devices.SILENT_DEVICES: streams_sql.SILENT_DEVICE_ALERTS}, file_number=AS_RECEIVED),
+    "silence_alerts": Case({devices.SILENT_DEVICES: streams_sql.SILENT_DEVICE_ALERTS}),
     "live_anomalies": Case({anomalies.LIVE_ANOMALIES: streams_sql.STREAM_ZSCORE_ANOMALIES}, file_number=IN_ORDER),
     "live_kpis": Case({orders.LIVE_KPIS: streams_sql.STREAM_KPI_REFRESH}, "order_records"),
     "supplier_history": Case({"supplier_history": dimensions_sql.SUPPLIER_HISTORY}, "supplier_feed"),
@@ -164,22 +165,29 @@ def test_a_temperature_is_scored_against_earlier_ids_across_batches(make, wareho
     assert scored == [(2**62, 6, pytest.approx(1.5 / 0.05**0.5))]
 
 
-def test_a_silence_is_reported_while_it_lasts_and_only_under_way(make, warehouse, deliver):
+def test_a_silence_is_reported_while_it_lasts_and_late_messages_split_or_withdraw_it(make, warehouse, deliver):
     shipments = make.shipments({}, {"shipment_id": "done", "actual_delivery": may(1)})
 
     def alerts_after(batch):
-        deliver(batch, lambda readings: devices.start_silence_alerts(readings, warehouse, lambda: shipments))
-        return values(warehouse.read(devices.SILENT_DEVICES), "device_id", "last_heard_at", "alert_at")
+        deliver(batch, lambda messages: devices.start_silence_alerts(messages, warehouse, lambda _: shipments))
+        return values(warehouse.read(devices.SILENT_DEVICES), "last_heard_at", "alert_at")
 
-    assert alerts_after(live(make, 0, 21).union(live(make, 0, 40, device_id="D2", shipment_id="done"))) == []
-    assert alerts_after(live(make, 200, device_id="D2", shipment_id="done")) == [("D1", at(21), at(55))]
+    assert alerts_after(live(make, -9, 21).union(live(make, 0, 51, device_id="D2", shipment_id="done"))) == []
+    assert alerts_after(live(make, 52, device_id="D2", shipment_id=None)) == [(at(21), at(51))]
+    assert alerts_after(live(make, 120).union(live(make, 900, reason="json"))) == [(at(21), at(51)), (at(120), at(150))]
+    assert alerts_after(live(make, 52, 140)) == [(at(21), at(51)), (at(52), at(82)), (at(140), at(170))]
+    assert alerts_after(live(make, 30, 70, 95)) == [(at(140), at(170))]
 
 
-def test_watermarked_windows_come_out_once_without_redeliveries(make, warehouse, deliver):
-    def start(readings):
-        timed = watermarks.with_event_time(readings, "reading_timestamp", timedelta(minutes=10))
-        return append_to_log(watermarks.window_statistics(watermarks.drop_redeliveries(timed), "5min"), warehouse, "w")
-
-    for minutes in ([0, 0, 1], [1, 2, 30], [3, 60]):
-        deliver(live(make, *minutes), start)
-    assert values(read_log(warehouse, "w"), "window_start", "readings") == [(at(0), 3), (at(30), 1)]
+def test_a_running_stream_alerts_while_the_whole_fleet_is_silent(spark, make, warehouse, tmp_path):
+    last_message = live(make, 0, received_at=utc_now() - timedelta(minutes=29, seconds=50))
+    last_message.write.parquet(f"{tmp_path}/landed")
+    messages = spark.readStream.schema(last_message.schema).parquet(f"{tmp_path}/landed")
+    query = devices.start_silence_alerts(messages, warehouse, lambda _: make.shipments({}), interval="1 second")
+    try:
+        deadline = time.monotonic() + 120
+        while warehouse.table(devices.SILENT_DEVICES).is_empty() and time.monotonic() < deadline:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    assert values(warehouse.read(devices.SILENT_DEVICES), "device_id") == ["D1"]
