@@ -114,7 +114,9 @@ def legs(
         .groupBy(
             "shipment_id",
             *named(
-                leg_number="int(preceding_opens)", state="preceding_change.state", started_at="preceding_change.event_at"
+                leg_number="int(preceding_opens)",
+                state="preceding_change.state",
+                started_at="preceding_change.event_at",
             ),
         )
         .agg(

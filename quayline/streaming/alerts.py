@@ -57,7 +57,7 @@ def start_shipment_alerts(
     """Keep ``shipment_alerts``: every shipment with a breach, with the order, carrier and customer to notify."""
     breach_key = ("shipment_id", *READING_KEY)
     seen = warehouse.table("shipment_breaches", seen_once(breach_key))
-    listed = warehouse.table(SHIPMENT_ALERTS, Layout(("shipment_id",)))
+    listed = warehouse.table(SHIPMENT_ALERTS, Layout(("shipment_id",), by_key=True))
     extent = named(
         breach_readings="count(*)", first_breach_at="min(reading_timestamp)", last_breach_at="max(reading_timestamp)"
     )

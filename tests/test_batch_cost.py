@@ -1,12 +1,14 @@
 """A small batch or increment reads about as much after a long history as after a short one."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayline.functions.columns import named
-from quayline.functions.times import utc
 from quayline.jobs import zones
 from quayline.jobs.landed_files import LandedFiles
 from quayline.storage import table as stored_tables
@@ -15,14 +17,18 @@ from quayline.streaming.landed import STREAMS, LandedStreams
 from tests.support.event_log import EventLog
 from tests.support.records import MORNING, at
 
-HISTORY_ROWS = 3000
-MINUTES = utc(MORNING) + F.expr("id * INTERVAL 1 MINUTE")
+HISTORIES = (3000, 30_000)
+JOBS = [
+    *("telemetry_facts", "unique_readings", "live_windows", "closing_windows", "incidents"),
+    *("shipment_alerts", "silence_alerts", "device_status", "supplier_history"),
+]
+MINUTES = f"TIMESTAMP_NTZ '{MORNING}' + id * INTERVAL 1 MINUTE"
 
 
 def land(numbers, folder, *tables: str) -> None:
     """A row per number and table, one minute apart. Ten numbers in a row share a tracker, shipment and supplier."""
     member = "format_string('%08d', id div 10)"
-    reading = F.struct(*named(device_id=member, shipment_id=member, timestamp=MINUTES.cast("string"), temperature_c="9"))
+    reading = F.struct(*named(device_id=member, shipment_id=member, timestamp=f"string({MINUTES})", temperature_c="9"))
     own = "format_string('%08d', id)"
     columns = {
         "sensor_messages": named(
@@ -36,31 +42,40 @@ def land(numbers, folder, *tables: str) -> None:
         numbers.select(*columns[table]).write.mode("append").parquet(f"{folder}/{table}.parquet")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        *("telemetry_facts", "unique_readings", "live_windows", "closing_windows", "incidents"),
-        *("shipment_alerts", "silence_alerts", "device_status", "supplier_history"),
-    ],
-)
-def test_a_micro_batch_with_late_rows_does_not_read_the_history(spark, tmp_path_factory, monkeypatch, job):
-    # Pages and files are scaled down along with the history.
-    monkeypatch.setattr(stored_tables, "PAGE_ROWS", 100)
-    monkeypatch.setattr(stored_tables, "SMALL_FILE_ROWS", 200)
-    source = "supplier_feed" if job == "supplier_history" else "sensor_messages"
-    contacts = ["wms_shipments", "order_records"] if job.endswith("_alerts") else []
+@pytest.fixture(scope="module")
+def with_history(spark, tmp_path_factory) -> Iterator[dict[tuple[str, int], LandedStreams]]:
+    """Every job after a short and after a long history. Pages and files are scaled down along with the histories."""
 
-    def rows_scanned(history: int) -> int:
-        folder = tmp_path_factory.mktemp("landing")
+    def prepare(job: str, history: int, folder) -> LandedStreams:
+        contacts = ["wms_shipments", "order_records"] if job.endswith("_alerts") else []
+        land(spark.range(0, history, 1, 1), folder, source_of(job), *contacts)
         streams = LandedStreams(Warehouse.scratch(spark), str(folder))
-        land(spark.range(0, history, 1, 1), folder, source, *contacts)
         STREAMS[job](streams).awaitTermination()
-        land(spark.range(history, history + 30, 1, 1).union(spark.range(7, history, history // 3, 1)), folder, source)
+        return streams
+
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(max_workers=8) as pool:
+        monkeypatch.setattr(stored_tables, "PAGE_ROWS", 100)
+        monkeypatch.setattr(stored_tables, "SMALL_FILE_ROWS", 200)
+        cases = product(JOBS, HISTORIES)
+        started = {case: pool.submit(prepare, *case, tmp_path_factory.mktemp("landing")) for case in cases}
+        yield {case: streams.result() for case, streams in started.items()}
+
+
+def source_of(job: str) -> str:
+    return "supplier_feed" if job == "supplier_history" else "sensor_messages"
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_micro_batch_with_late_rows_does_not_read_the_history(spark, with_history, tmp_path_factory, job):
+    def rows_scanned(history: int) -> int:
+        streams = with_history[job, history]
+        new, late = spark.range(history, history + 30, 1, 1), spark.range(7, history, history // 3, 1)
+        land(new.union(late), streams.data_dir, source_of(job))
         log = EventLog(spark, tmp_path_factory.mktemp("events"))
         STREAMS[job](streams).awaitTermination()
         return log.rows_scanned()
 
-    short, long = rows_scanned(HISTORY_ROWS), rows_scanned(10 * HISTORY_ROWS)
+    short, long = map(rows_scanned, HISTORIES)
     assert long < 1.5 * short + 1000
 
 

@@ -70,7 +70,8 @@ def test_a_row_in_any_source_updates_its_orders_despite_stops(make, warehouse, m
 
     orders = make.orders(*[{"order_id": name, "actual_delivery": None, "status": None} for name in ("O1", "O2", "O3")])
     shipments = make.shipments({}, {"shipment_id": "S3", "order_id": "O3", "tracking_number": "T3"})
-    load_fulfillment(warehouse, SourceRows(orders, shipments, nothing.carrier_events, make.temperatures([(0, 9.0)])), "1")
+    first = SourceRows(orders, shipments, nothing.carrier_events, make.temperatures([(0, 9.0)]))
+    load_fulfillment(warehouse, first, "1")
     assert progress() == [("ordered", 0, None, 0), ("shipped", 1, None, 0), ("shipped", 1, None, 1)]
 
     # S1 moves to another order, S3 is delivered, and a warmer reading for the same moment takes S1's to S3.
