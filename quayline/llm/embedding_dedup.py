@@ -78,7 +78,7 @@ def embedding_components(
     for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = nodes.where(F.size("vector") == length).drop("digest")
         summaries.append(_links(alike, length, count, threshold, settings))
-    return label_members(members.drop("vector"), nodes, union_all(summaries), "vec_id")
+    return label_members(members.drop("vector"), nodes, materialize(union_all(summaries)), "vec_id")
 
 
 def _links(nodes: DataFrame, length: int, count: int, threshold: float, settings: IndexSettings) -> DataFrame:

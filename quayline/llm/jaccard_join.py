@@ -7,8 +7,11 @@
    group, so a family of near copies meets a few times and not once per segment. Identical sets send one delegate.
 4. Large groups are cut into tiles of bounded size. In a tile, the Hamming distance of the sketches dismisses most
    pairs and the shingles decide the rest. A tile reports a row per linked document, never the pairs.
+5. A large group is first compared with just one of its blocks. All who join that block's largest component are
+   settled and never meet each other, so a huge family of near copies takes linear time. The rest meet everyone.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -32,15 +35,21 @@ from quayline.session import shuffle_partitions
 # One side of a tile holds about this many shingles at most, however long its documents are.
 BLOCK_SHINGLES = 2**19
 
+# The first pass compares everyone with one block, so its blocks need only be large enough to stand for their group.
+FIRST_BLOCK_DOCUMENTS = 64
+
 # A group is numbered by its home and its band.
 BANDS = len(BAND_TOPS)
 
+TILE = ["group", "low", "high"]
+
 
 def jaccard_components(
     documents: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
-    block_documents: int = 768,
+    count_links: bool = False,
+    block_documents: int = 384,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of at least ``threshold``. None is missed.
@@ -51,8 +60,9 @@ def jaccard_components(
     ignored, and an empty table gives an empty result. ``block_documents`` and ``shard_bytes`` only size the tasks.
 
     Returns:
-        Per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, or its own) and
-        ``n_links`` (the number of other documents that it is similar to).
+        Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to or its own.
+        With ``count_links`` also ``n_links``, the number of other documents that it is similar to. For that, documents
+        that are known to be connected must be compared as well.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle has at least one word")
@@ -66,17 +76,23 @@ def jaccard_components(
     )
     candidates = profiles.where("digest IS NOT NULL")
     nodes = materialize(candidates.groupBy("digest", "groups").agg(*named(node="min(doc_id)", copies="count(*)")))
-    tile = ["group", "low", "high"]
-    tiles = (
-        _seats(nodes, block_documents)
-        .join(candidates.select(F.col("doc_id").alias("node"), "text"), "node")
-        .select("node", "copies", "groups", "text", F.inline("seats"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("*", *named(low="least(block, other)", high="greatest(block, other)"))
-        .repartition(shuffle_partitions(documents.sparkSession), *tile)
-    )
-    summaries = map_groups(tiles, tile, partial(_link_tile, **rule), LINK_SUMMARY)
-    return label_members(profiles.select("doc_id", "n_shingles", "digest"), nodes, summaries, "doc_id")
+
+    def compare(seats: DataFrame) -> DataFrame:
+        link = partial(_count_links if count_links else _connect, **rule)
+        schema = LINK_SUMMARY if count_links else f"{LINK_SUMMARY}, group bigint, is_settled boolean"
+        return materialize(map_groups(_tiles(seats, nodes, candidates), TILE, link, schema))
+
+    members = nodes.select("node", *named(group="explode(groups)", is_settled="false"))
+    if count_links:
+        summaries = compare(_seats(members, block_documents))
+    else:
+        seats = _seats(members, min(block_documents, FIRST_BLOCK_DOCUMENTS))
+        summaries = compare(seats.withColumn("open_blocks", F.lit(1)))
+        others = summaries.where("is_settled IS NOT NULL").select(*members.columns)
+        if not others.where("NOT is_settled").isEmpty():
+            summaries = summaries.union(compare(_seats(others, block_documents)))
+    labelled = label_members(profiles.select("doc_id", "n_shingles", "digest"), nodes, summaries, "doc_id")
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -125,45 +141,103 @@ def _choose_groups(documents: pa.Table, counts: Counts, width: int, threshold: F
     }
 
 
-def _seats(nodes: DataFrame, block_documents: int) -> DataFrame:
-    """Per node, the groups in which it is not alone: into how many blocks each is cut, and which the node is in."""
-    members = nodes.select("node", "copies", F.explode("groups").alias("group"))
+def _seats(members: DataFrame, block_documents: int) -> DataFrame:
+    """Give each member a ``block`` of its group. The ``open_blocks`` come first and hold those who are not settled."""
     capacities = F.lit(np.clip(BLOCK_SHINGLES // BAND_TOPS, 1, block_documents).tolist())
-    blocks = F.ceil(F.col("count") / F.get(capacities, F.pmod("group", F.lit(BANDS)).cast("int")))
-    groups = members.groupBy("group").count().where("count > 1").select("group", blocks.alias("blocks"))
+    capacity = F.get(capacities, F.pmod("group", F.lit(BANDS)).cast("int"))
+    unsettled, settled = (F.ceil(F.count_if(F.col("is_settled") == state) / capacity) for state in (False, True))
+    groups = members.groupBy("group").agg(*named(open_blocks=unsettled, blocks=unsettled + settled, size="count(*)"))
+    draw = "xxhash64(node, group, blocks)"
+    block = f"if(is_settled, open_blocks + pmod({draw}, blocks - open_blocks), pmod({draw}, open_blocks))"
+    seated = lookup_join(members, groups.where("size > 1 AND open_blocks > 0"), ["group"], "inner", key_source=members)
+    return seated.withColumn("block", F.expr(block))
+
+
+def _tiles(seats: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each seat with its text, once for every block that its own meets. Of two blocks that meet, one is open."""
+    seat = "if(group IS NULL, NULL, struct(group, block, blocks, open_blocks))"
     return (
-        lookup_join(members, groups, ["group"], "inner", key_source=members)
-        .groupBy("node", "copies")
-        .agg(*named(seats="collect_list(struct(group, blocks, pmod(xxhash64(node, group), blocks) AS block))"))
-        .withColumn("groups", F.col("seats.group"))
+        seats.unionByName(nodes.select("node", "copies"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*named(copies="max(copies)", seats=f"collect_list({seat})"))
+        .join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        .select("node", "copies", "text", *named(groups="seats.group"), F.inline("seats"))
+        .select("*", *named(other="explode(sequence(0, if(block < open_blocks, blocks, open_blocks) - 1))"))
+        .select("*", *named(low="least(block, other)", high="greatest(block, other)"))
+        .repartition(shuffle_partitions(seats.sparkSession), *TILE)
     )
 
 
-def _link_tile(tile: pa.Table, width: int, threshold: Fraction) -> Columns:
-    """The links within one block of a group, or between two. A pair counts in the lowest group that it meets in."""
-    group, low, high = (tile[name][0].as_py() for name in ("group", "low", "high"))
-    block = tile["block"].to_numpy()
-    sets = ShingleSets(tile["text"], width)
-    sketches, sizes = sets.folded_sketches(), sets.sizes
-    shingles, distinct = pd.factorize(sets.hashes)
-    holder = np.full(len(distinct), -1, np.int32)
-    met_before = _met_before(tile["groups"], group)
-    summary = LinkSummary(tile["node"].to_numpy(), tile["copies"].to_numpy())
-
-    right = np.flatnonzero(block == high)
-    for one in np.flatnonzero(block == low):
-        others = right[right > one] if low == high else right
-        others = others[~met_before[one, others]]
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        others = others[distances <= greatest_difference(sizes[one] + sizes[others], threshold)]
+class _Tile:
+    """The documents of one or two blocks, known by their row."""
+
+    def __init__(self, rows: pa.Table, width: int, threshold: Fraction) -> None:
+        self.group, low, high = (rows[name][0].as_py() for name in TILE)
+        self.left, self.right = (np.flatnonzero(rows["block"].to_numpy() == block) for block in (low, high))
+        self.is_diagonal = low == high
+        self.links = LinkSummary(rows["node"].to_numpy(), rows["copies"].to_numpy())
+        self._sets, self._threshold = ShingleSets(rows["text"], width), threshold
+        self._sketches = self._sets.folded_sketches()
+        self._shingles, distinct = pd.factorize(self._sets.hashes)
+        self._holder = np.full(len(distinct), -1, np.int32)
+
+    def pairs(self, within_left: bool) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document with its partners: the earlier ones of the left block, or all of it for one on the right."""
+        if within_left:
+            return ((one, self.left[:place]) for place, one in enumerate(self.left) if place)
+        return ((one, self.left) for one in self.right)
+
+    def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The others that the Hamming distance does not rule out, the most promising first."""
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1, dtype=np.int64)
+        excess = distances - greatest_difference(self._sets.sizes[one] + self._sets.sizes[others], self._threshold)
+        return others[excess <= 0][np.argsort(excess[excess <= 0])]
+
+    def verify(self, one: int, others: np.ndarray) -> None:
+        """Record the links that the shingles themselves bear out."""
         if not len(others):
-            continue
-        holder[shingles[sets.bounds[one] : sets.bounds[one + 1]]] = one
-        is_common = holder[shingles[ranges(sets.bounds[others], sizes[others])]] == one
-        common, total = np.add.reduceat(is_common, bounds_of(sizes[others])[:-1]), sizes[one] + sizes[others]
-        others = others[total - 2 * common <= greatest_difference(total, threshold)]
-        summary.add(np.full(len(others), one), others)
-    return summary.rows()
+            return
+        bounds, sizes = self._sets.bounds, self._sets.sizes[others]
+        self._holder[self._shingles[bounds[one] : bounds[one + 1]]] = one
+        is_common = self._holder[self._shingles[ranges(bounds[others], sizes)]] == one
+        common, total = np.add.reduceat(is_common, bounds_of(sizes)[:-1]), self._sets.sizes[one] + sizes
+        similar = others[total - 2 * common <= greatest_difference(total, self._threshold)]
+        self.links.add(np.full(len(similar), one), similar)
+
+    def connect(self, within_left: bool) -> None:
+        """Verify only pairs that are not connected yet. After the most promising one, there are seldom any."""
+        for one, others in self.pairs(within_left):
+            others = self.plausible(one, others)
+            self.verify(one, others[:1])
+            self.verify(one, others[1:][self.links.roots(others[1:]) != self.links.roots(one)])
+
+
+def _connect(rows: pa.Table, width: int, threshold: Fraction) -> Columns:
+    """Each document's root in the tile. One on the right is settled if it has joined the left's largest component."""
+    tile, is_settled = _Tile(rows, width, threshold), np.full(len(rows), None)
+    tile.connect(within_left=True)
+    if not tile.is_diagonal:
+        is_settled[tile.right] = False
+        if len(tile.left):
+            _, members, sizes = np.unique(tile.links.roots(tile.left), return_index=True, return_counts=True)
+            tile.connect(within_left=False)
+            is_settled[tile.right] = tile.links.roots(tile.right) == tile.links.roots(tile.left[members[sizes.argmax()]])
+    return {
+        "node": rows["node"],
+        "root": tile.links.roots(np.arange(len(rows))),
+        "links": pa.nulls(len(rows)),
+        "group": rows["group"],
+        "is_settled": is_settled,
+    }
+
+
+def _count_links(rows: pa.Table, width: int, threshold: Fraction) -> Columns:
+    """All links within one block, or between two. A pair counts in the lowest group in which it meets."""
+    tile = _Tile(rows, width, threshold)
+    met_before = _met_before(rows["groups"], tile.group)
+    for one, others in tile.pairs(within_left=tile.is_diagonal):
+        tile.verify(one, tile.plausible(one, others[~met_before[one, others]]))
+    return tile.links.rows()
 
 
 def _met_before(groups: pa.ChunkedArray, group: int) -> np.ndarray:

@@ -1,12 +1,10 @@
 """From links found in tiles to connected components, without ever listing the pairs."""
 
-from contextlib import ExitStack
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import materialize, staged
+from quayline.execution import materialize, successive_states
 from quayline.functions.columns import named, stacked
 from quayline.llm.support.tasks import Columns
 from quayline.operators.joins import lookup_join
@@ -37,6 +35,10 @@ class LinkSummary:
             while ((higher := self._roots[self._roots]) != self._roots).any():
                 self._roots = higher
 
+    def roots(self, rows: np.ndarray | int) -> np.ndarray:
+        """For these rows of the tile, the smallest node that the links so far lead to."""
+        return self._nodes[self._roots[self._node_of[rows]]]
+
     def rows(self) -> Columns:
         """The linked nodes, as ``LINK_SUMMARY``."""
         linked = np.flatnonzero(self._links)
@@ -49,12 +51,11 @@ def label_members(members: DataFrame, nodes: DataFrame, summaries: DataFrame, id
     Args:
         members: Stored rows with a ``digest``. Equal digests link with each other; a null one links with nothing.
         nodes: Per ``digest``, its smallest id as ``node`` and its number of ``copies``.
-        summaries: The links between nodes, as ``LINK_SUMMARY``.
+        summaries: The stored links between nodes, as ``LINK_SUMMARY``.
     """
-    summaries = materialize(summaries)
     roots = connected_components(summaries.select("node", "root"))
     linked = (
-        summaries.drop("root")
+        summaries.select("node", "links")
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("node")
         .agg(*named(links="sum(links)", root="min(root)"))
@@ -79,13 +80,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregate, so the centre of a huge component is no burden.
     """
     edges = edges.where("node != root").select(*named(node="greatest(node, root)", root="least(node, root)")).distinct()
-    with ExitStack() as current:
-        while True:
-            with current.pop_all():
-                edges = current.enter_context(staged(edges))
-            if _are_stars(edges):
-                return materialize(edges)
+    with successive_states() as advance:
+        while not _are_stars(edges := advance(edges)):
             edges = _small_star(_large_star(edges))
+        return materialize(edges)
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayline.llm import queries
+from quayline.llm import jaccard_join, queries
 from quayline.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from quayline.llm.parity_sketch import ShingleSets, cut_into_segments
+from quayline.llm.support.tasks import map_groups
 from tests.llm.corpora import components, mutated, prose, split_words, table
 
 
@@ -28,8 +29,9 @@ def all_pairs(texts: dict[int, str | None], percent: int = 75, width: int = 5) -
     return sorted((doc_id, len(sets[doc_id]), *found) for doc_id, found in components(sets, links).items())
 
 
-def rows_of(result) -> list[tuple]:
-    return sorted(map(tuple, result.select("doc_id", "n_shingles", "component_id", "n_links").collect()))
+def assert_found(result, expected: list[tuple]) -> None:
+    """The expected ids, sizes and components, and the numbers of links if the result has them."""
+    assert sorted(map(tuple, result.collect())) == [row[: len(result.columns)] for row in expected]
 
 
 def test_hamming_distance_never_exceeds_the_symmetric_difference(chance):
@@ -41,8 +43,11 @@ def test_hamming_distance_never_exceeds_the_symmetric_difference(chance):
         assert difference / 3 - 2 <= np.bitwise_count(sketches[one] ^ sketches[other]).sum() <= difference
 
 
-@pytest.mark.parametrize(("percent", "width", "block"), [(75, 5, 768), (75, 5, 7), (20, 2, 30), (100, 5, 768)])
-def test_families_across_size_bands_match_all_pairs(shuffling_spark, chance, percent, width, block):
+@pytest.mark.parametrize(
+    ("percent", "width", "count_links", "block"),
+    [(75, 5, True, 384), (75, 5, True, 7), (75, 5, False, 7), (75, 5, False, 1), (20, 2, True, 30), (100, 5, True, 9)],
+)
+def test_families_across_size_bands_match_all_pairs(shuffling_spark, chance, percent, width, count_links, block):
     words, boilerplate = [], prose(chance, 60)
     for length in (3, 6, 9, 19, 22, 66, 70, 250, 265):
         original = prose(chance, length)
@@ -50,8 +55,23 @@ def test_families_across_size_bands_match_all_pairs(shuffling_spark, chance, per
         words += [original + prose(chance, extra) for extra in range(max((length - 4) // 3 - 1, 0), length // 3 + 2)]
     words += [boilerplate + prose(chance, chance.randrange(40)) for _ in range(50)]
     texts = dict(zip(chance.sample(range(-50, 5000), len(words)), map(" ".join, words), strict=True))
-    result = jaccard_components(table(shuffling_spark, texts.items()), percent / 100, width, block, shard_bytes=20_000)
-    assert rows_of(result) == all_pairs(texts, percent, width)
+    result = jaccard_components(table(shuffling_spark, texts.items()), percent / 100, width, count_links, block, 20_000)
+    assert result.columns == ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    assert_found(result, all_pairs(texts, percent, width))
+
+
+def test_a_large_family_of_near_copies_fills_a_linear_number_of_tiles(spark, chance, monkeypatch):
+    original, seated = prose(chance, 120), []
+    texts = [" ".join(mutated(chance, original, 1)) for _ in range(4000)]
+
+    def counting(tiles, *others):
+        seated.append(tiles.count())
+        return map_groups(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    result = jaccard_components(table(spark, enumerate(texts)), block_documents=20)
+    assert {row.component_id for row in result.collect()} == {0}
+    assert sum(seated) < 25 * len(texts)
 
 
 def test_sets_that_agree_only_in_empty_segments_are_found(spark):
@@ -59,7 +79,7 @@ def test_sets_that_agree_only_in_empty_segments_are_found(spark):
     filled = np.bincount(cut_into_segments(sets, Fraction(3, 4)).sketch_of)
     crowded = ["w0", *(f"w{number + 1}" for number in np.flatnonzero(filled == 1)[:3])]
     texts = {1: " ".join(crowded), 2: " ".join(crowded[:3])}
-    assert rows_of(jaccard_components(table(spark, texts.items()), shingle_words=1)) == [(1, 4, 1, 1), (2, 3, 1, 1)]
+    assert_found(jaccard_components(table(spark, texts.items()), shingle_words=1), [(1, 4, 1), (2, 3, 1)])
 
 
 def test_odd_rows(spark, chance):
@@ -67,7 +87,7 @@ def test_odd_rows(spark, chance):
     texts = {1: None, 2: "", 3: " ", 4: "Hello  there", 5: "hello\nTHERE", 6: "École", 7: "école", 8: "a " * 99}
     texts |= {9: "a a a a a", 10: "a a a a", 11: " ".join(long), 2**62: " ".join(mutated(chance, long, 300))}
     documents = table(spark, [*texts.items(), (4, texts[4]), (4, None), (None, texts[4])])
-    assert rows_of(jaccard_components(documents)) == all_pairs(texts)
+    assert_found(jaccard_components(documents, count_links=True), all_pairs(texts))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert sorted(row[:2] for row in kept.collect()) == [(doc_id, texts[doc_id]) for doc_id in (1, 2, 3, 4, 6, 7, 8, 10, 11)]
@@ -79,4 +99,4 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_all_pairs(spark, sample_dir):
     texts = dict(queries.read(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert rows_of(queries.near_duplicates(spark, sample_dir)) == all_pairs(texts)
+    assert_found(queries.near_duplicates(spark, sample_dir), all_pairs(texts))
