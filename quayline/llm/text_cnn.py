@@ -27,6 +27,9 @@ STEM_BYTES = (4, 5, 6, 7)
 PRIOR_SIGHTINGS = 4
 BLAME_ITERATIONS = 25
 
+# Texts are scored this many words at a time, so the responses to a very long one never have to fit in memory.
+STRETCH_WORDS = 2**15
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -63,8 +66,14 @@ class TextCnn:
     def probabilities(self, texts: Texts) -> np.ndarray:
         """For each text, how likely its label is 1."""
         buckets, bounds = self._hashed(texts)
-        _, responses = self._convolve(self._rows(buckets))
-        return self._output(self._pool(responses, bounds)[1])
+        ranks, _, filters = self._weights.shape
+        pooled = np.full((ranks, len(texts), filters), -np.inf)
+        for start, stop in pairwise([*range(0, bounds[-1], STRETCH_WORDS), bounds[-1]]):
+            _, responses = self._convolve(self._rows(buckets[:, start : stop + self._span]))
+            first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop)
+            _, greatest = self._pool(responses, bounds[first : last + 1].clip(start, stop) - start)
+            pooled[:, first:last] = -np.sort(-np.concatenate([pooled[:, first:last], greatest]), axis=0)[:ranks]
+        return self._output(np.maximum(pooled + self._offsets, 0))
 
     def _hashed(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of every word, and the bounds of the texts. Padding keeps filters from spanning two texts."""
@@ -86,13 +95,13 @@ class TextCnn:
         return windows, taps @ windows.T
 
     def _pool(self, responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By rank, text and filter: where the greatest responses are, and their rectified values."""
+        """By rank, text and filter: where the greatest responses are, and their values."""
         filters, winners, pooled = np.arange(len(responses)), [], []
         for _ in self._weights:
             winners.append([first + responses[:, first:stop].argmax(axis=1) for first, stop in pairwise(bounds)])
             pooled.append(responses[filters, winners[-1]])
             responses[filters, winners[-1]] = -np.inf
-        return np.array(winners), np.maximum(np.array(pooled) + self._offsets, 0)
+        return np.array(winners), np.array(pooled)
 
     def _output(self, hidden: np.ndarray) -> np.ndarray:
         return sigmoid((hidden * self._weights).sum(axis=(0, 2)) + self._bias)
@@ -128,7 +137,8 @@ class TextCnn:
         """Backpropagation: the gradients of the dense parts, the embedding rows that won a pooling, and theirs."""
         rows = np.concatenate(texts, axis=1)
         windows, responses = self._convolve(rows)
-        winners, hidden = self._pool(responses, bounds_of([text.shape[1] for text in texts]))
+        winners, pooled = self._pool(responses, bounds_of([text.shape[1] for text in texts]))
+        hidden = np.maximum(pooled + self._offsets, 0)
         errors = (self._output(hidden) - labels)[:, None] / len(labels)
         of_hidden = errors * self._weights * (hidden > 0)
         of_filters = np.einsum("rtf,rtfx->fx", of_hidden, windows[winners]).reshape(self._filters.shape) * self._mask

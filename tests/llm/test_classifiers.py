@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.execution import small_table
-from quayline.llm import queries
+from quayline.llm import queries, text_cnn
 from quayline.llm.quality import Hyperplane, SvmSettings, score_quality
 from quayline.llm.support.examples import Examples, SampleBound, draw_examples
 from quayline.llm.text_cnn import CnnSettings, TextCnn
@@ -49,10 +49,20 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone(chance):
     assert np.mean((model.probabilities(pa.array(map(text, labels))) > 0.5) == labels) > 0.95
 
 
+def test_a_score_does_not_depend_on_how_the_texts_are_cut_into_stretches(chance, monkeypatch):
+    rows, labels = labelled_corpus(chance)
+    texts, labels = pa.array(text for _, text, _ in rows), np.array(labels)[:, 1]
+    model = TextCnn(Examples(texts, labels, np.bincount(labels)), CnnSettings(steps=30))
+    at_once = model.probabilities(texts)
+    monkeypatch.setattr(text_cnn, "STRETCH_WORDS", 7)
+    assert model.probabilities(texts) == pytest.approx(at_once, abs=1e-6)
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_mistakes(spark):
     cases = [("en", 0.1, 0.95, 10), ("de", 0.85, 0.95, 10), ("fr", 0.05, 0.41, 10), ("xx", 0.85, 0.95, 2)]
-    rows = [(lang, score, label) for lang, *pair, count in cases for label, score in enumerate(pair) for _ in range(count)]
-    rows = small_table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id bigint, lang string, score double, label int")
+    scored = [(lang, pair[label], label) for lang, *pair, count in cases for label in (0, 1) * count]
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(scored)]
+    rows = small_table(spark, numbered, "doc_id bigint, lang string, score double, label int")
     thresholds = language_thresholds(rows.drop("label"), rows.select("doc_id", "label"))
     assert dict(thresholds.collect()) == {"en": 0.7, "de": 0.86, "fr": 0.4}
 
