@@ -5,6 +5,8 @@ A stage takes the session, the documents that its predecessor kept, and the fold
 those are called. Every stage reads whole texts, takes a null text for an empty one, and accepts an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quayline.llm.jaccard_join import drop_near_duplicates
 from quayline.llm.mixing import balanced_recipe, mix_sources
 from quayline.llm.queries import TOXICITY_HELD_OUT, read, training_labels, written_token_records
 from quayline.llm.toxicity import drop_toxic
+from quayline.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +39,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, balanced_recipe(docs))
 
 
-def write_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token record for each row with an id, and return where they are and what was read back from them.
+def write_records(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write a token record for each row with an id into a new ``folder``, and describe what is read back from it.
 
     The records follow the order in which the documents are stored, which is that of the mix.
     """
     file = F.input_file_name()
     as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
-    return written_token_records(docs, as_stored)
+    return written_token_records(docs, as_stored, folder)
 
 
 STAGES = [
@@ -55,9 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``. Each result is written to shared storage and read again.
+
+    The records go into the new folder ``output``, or else into the shared scratch folder.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        destination = {"folder": output} if stage is write_records else {}
+        docs = materialize(stage(spark, docs, sf_dir, **destination))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token records")
+    arguments = parser.parse_args()
+    records = run(build_session(), arguments.data, arguments.output)
+    records.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

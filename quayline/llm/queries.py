@@ -1,5 +1,6 @@
 """Each corpus operator applied, with production parameters, to a whole table in ``data_dir``."""
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ from quayline.llm.toxicity import score_toxicity
 from quayline.llm.warc import read_warc, write_warc
 from quayline.session import scratch_path
 
+log = logging.getLogger(__name__)
+
 # The documents whose labels the classifiers never see, so that their accuracy can be measured.
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 QUALITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -49,7 +52,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, judged at one threshold for all and at that of its language."""
     labels = training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
     verdicts = named(held_out=TOXICITY_HELD_OUT, score="score", predicted=f"int(score >= {TOXIC_FROM}D)")
-    return score_toxicity(read(spark, data_dir, "documents"), labels).select("doc_id", *verdicts, "threshold", "rejected")
+    scores = score_toxicity(read(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", *verdicts, "threshold", "rejected")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,22 +65,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token records in order of id, and describe each from what is read back."""
-    return written_token_records(read(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir).drop("folder")
+    return written_token_records(read(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)
 
 
 def written_token_records(
-    documents: DataFrame, order: Sequence[Column] = (), tokenizer_dir: str | None = None
+    documents: DataFrame, order: Sequence[Column] = (), folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write token records into a new scratch ``folder``; per record its ``start``, ``n_tokens`` and ``ids_crc32``.
+    """Write token records into a new ``folder``; per record its ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    ``folder`` defaults to one in the shared scratch folder, and ``tokenizer_dir`` to the variable ``TOKENIZER_DIR``.
     """
     spark = documents.sparkSession
-    folder = scratch_path(spark, "token-records")
+    folder = folder or scratch_path(spark, "token-records")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_records(documents, folder, tokenizer, END_OF_DOCUMENT, order)
+    log.info("token records written to %s", folder)
     records = read_token_records(spark, folder, packed=True)
-    return records.select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(ids)", folder=F.lit(folder)))
+    return records.select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(ids)"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +128,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     write_warc(read(spark, data_dir, "pages"), folder)
     described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return read_warc(spark, folder).select(*described, "url_key")
+    return read_warc(spark, folder).select(*described, "url_key", "position")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.execution import staged
@@ -29,7 +29,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 RECORD = (
     "page_id bigint, url string, date string, record_type string, payload_bytes bigint, payload_digest string, "
-    "refers_to bigint, payload binary, url_key string, key_range int, rank bigint"
+    "refers_to bigint, payload binary, url_key string, position bigint"
 )
 
 
@@ -71,9 +71,16 @@ def capture_histories(spark: SparkSession, folder: str, url: str | None = None)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Every indexed record, with its place in the index. A payload that does not match its digest stops the job."""
-    index = spark.read.parquet(f"{folder}/index").select("file", "offset", "length", "url_key", "key_range", "rank")
-    in_file_order = index.repartition(shuffle_partitions(spark), "file").sortWithinPartitions("file", "offset")
+    """Every record, with its ``position`` in the index. A payload that does not match its digest stops the job."""
+    index = spark.read.parquet(f"{folder}/index")
+    earlier = F.sum("count").over(Window.orderBy("key_range")) - F.col("count")
+    ranges = index.groupBy("key_range").count().withColumn("earlier", earlier)
+    in_file_order = (
+        index.join(ranges, "key_range")
+        .select("file", "offset", "length", "url_key", *named(position="earlier + rank"))
+        .repartition(shuffle_partitions(spark), "file")
+        .sortWithinPartitions("file", "offset")
+    )
     return map_batches(in_file_order, partial(_read_records, folder=full_uri(spark, f"{folder}/archives")), RECORD)
 
 
@@ -116,4 +123,4 @@ def _write_archives(batches: Batches, folder: str, archive_bytes: int) -> Iterat
 def _read_records(batches: Batches, folder: str) -> Iterator[Columns]:
     for entries, members in fetch(folder, batches):
         records = dict(zip(Record._fields, zip(*map(parse_record, members), strict=True), strict=True))
-        yield {**records, **{name: entries[name] for name in ("url_key", "key_range", "rank")}}
+        yield {**records, **{name: entries[name] for name in ("url_key", "position")}}

@@ -5,6 +5,7 @@ import hashlib
 import re
 from collections import Counter
 from datetime import datetime, timedelta
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -31,7 +32,7 @@ def described(pages: list[tuple]) -> list[tuple]:
 
 
 def summary(records) -> list[tuple]:
-    return sorted((row.page_id, row.payload_bytes, row.payload_digest, row.record_type, row.refers_to) for row in records)
+    return sorted(map(itemgetter("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), records))
 
 
 @settings(deadline=None, database=None)
@@ -107,4 +108,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_query_describes_every_page(spark, sample_dir):
     pages = queries.read(spark, sample_dir, "pages").collect()
-    assert summary(queries.archived_pages(spark, sample_dir).collect()) == described(pages)
+    records = queries.archived_pages(spark, sample_dir).orderBy("url_key", "page_id").collect()
+    assert summary(records) == described(pages)
+    assert [row.position for row in records] == list(range(len(pages)))
