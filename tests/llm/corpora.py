@@ -4,6 +4,8 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id b
     return small_table(spark, rows, schema).repartition(3).select("*", *extras)
 
 
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """The result of ``sql`` over the documents in ``data_dir``."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql).to_arrow_table()
+
+
 def prose(chance: random.Random, count: int, vocabulary: int = 400) -> list[str]:
     """Random words of one to a dozen letters."""
     numbers = [chance.randrange(vocabulary) for _ in range(count)]

@@ -52,7 +52,8 @@ def test_odd_rows(spark, chance):
     item = prose(chance, 20)
     leak, long = ",\n".join(item).upper(), " ".join(prose(chance, 150_000) + item)
     benchmark = table(spark, [(1, " ".join(item)), (1, " ".join(item)), (2, None), (3, ""), (None, leak)], ITEMS)
-    documents = table(spark, [(1, None), (2, ""), (3, leak), (3, leak), (3, "fine"), (None, leak), (None, ""), (4, long)])
+    rows = [(1, None), (2, ""), (3, leak), (3, leak), (3, "fine"), (None, leak), (None, ""), (4, long)]
+    documents = table(spark, rows)
     found = [(row.doc_id, len(row.overlaps)) for row in find_contamination(documents, benchmark).collect()]
     assert sorted(found, key=str) == [(1, 0), (2, 0), (3, 0), (3, 2), (3, 2), (4, 2), (None, 0), (None, 2)]
     kept = drop_contaminated(documents, benchmark)

@@ -72,5 +72,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_all_pairs(spark, sample_dir):
-    vectors = np.array([row.embedding for row in queries.read(spark, sample_dir, "embeddings").sort("vec_id").collect()])
+    embeddings = queries.read(spark, sample_dir, "embeddings").sort("vec_id")
+    vectors = np.array([row.embedding for row in embeddings.collect()])
     assert found_by(queries.embedding_duplicates(spark, sample_dir)) == all_pairs(vectors)

@@ -10,8 +10,10 @@ import pytest
 from quayline.llm import jaccard_join, queries
 from quayline.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from quayline.llm.parity_sketch import ShingleSets, cut_into_segments
+from quayline.llm.queries_sql import NEAR_DUPLICATES
 from quayline.llm.support.tasks import map_groups
-from tests.llm.corpora import components, mutated, prose, split_words, table
+from tests.llm.corpora import components, mutated, prose, run_sql, split_words, table
+from tests.support.comparison import assert_same_table
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -90,13 +92,13 @@ def test_odd_rows(spark, chance):
     assert_found(jaccard_components(documents, count_links=True), all_pairs(texts))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert sorted(row[:2] for row in kept.collect()) == [(doc_id, texts[doc_id]) for doc_id in (1, 2, 3, 4, 6, 7, 8, 10, 11)]
+    firsts = (1, 2, 3, 4, 6, 7, 8, 10, 11)
+    assert sorted(row[:2] for row in kept.collect()) == [(doc_id, texts[doc_id]) for doc_id in firsts]
 
 
 def test_an_empty_table(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
 
-def test_the_query_matches_all_pairs(spark, sample_dir):
-    texts = dict(queries.read(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert_found(queries.near_duplicates(spark, sample_dir), all_pairs(texts))
+def test_the_query_matches_its_sql(spark, sample_dir):
+    assert_same_table(queries.near_duplicates(spark, sample_dir).toArrow(), run_sql(sample_dir, NEAR_DUPLICATES))

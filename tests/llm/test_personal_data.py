@@ -68,7 +68,8 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(shuf
 
 
 def test_odd_rows(spark):
-    runs = " ; ".join(["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "x@y" + ".z" * 100_000, "+1" + "(" * 200_000])
+    long = 200_000
+    runs = " ; ".join(["1" * long, "1 " * long, "a" * long + "@", "x@y" + ".z" * long, "+1" + "(" * long])
     rows = [(1, None), (2, ""), (3, "a@b.co"), (3, "a@b.co"), (3, "none"), (None, "1.2.3.4"), (4, runs)]
     result = find_personal_data(table(spark, [*rows, (5, "é a@b.co " * 20_000)])).collect()
     found = sorted(((row.doc_id, len(row.spans)) for row in result), key=str)

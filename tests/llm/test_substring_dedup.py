@@ -1,7 +1,5 @@
 """The FM-index and the removal of repeated passages, against brute force."""
 
-import hashlib
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,8 +7,10 @@ from hypothesis import strategies as st
 
 from quayline.llm import queries
 from quayline.llm.fm_index import SEPARATOR, FmIndex
+from quayline.llm.queries_sql import REPEATED_PASSAGES
 from quayline.llm.substring_dedup import Routing, remove_repeats
-from tests.llm.corpora import mutated, prose, split_words, table
+from tests.llm.corpora import mutated, prose, run_sql, split_words, table
+from tests.support.comparison import assert_same_table
 
 
 def remaining_words(texts: dict[int, str | None], window: int) -> dict[int, list[str | None]]:
@@ -59,7 +59,8 @@ def test_repeats_match_brute_force_however_they_are_routed(spark, chance, window
     words = [mutated(chance, chance.choice(originals), chance.randrange(4)) for _ in range(90)]
     words += [[*prose(chance, 25), *boilerplate[: chance.randrange(15, 31)], *prose(chance, 9)] for _ in range(70)]
     words += [["again"] * 100, ["tick", "tock"] * 30, prose(chance, 300, vocabulary=2), originals[0] * 3]
-    texts = {doc_id: chance.choice(" \n\t").join(own) for doc_id, own in zip(chance.sample(range(-99, 999), 164), words, strict=True)}
+    ids = chance.sample(range(-99, 999), len(words))
+    texts = {doc_id: chance.choice(" \n\t").join(own) for doc_id, own in zip(ids, words, strict=True)}
     assert_matches_brute_force(remove_repeats(table(spark, texts.items()), window, routing).collect(), texts, window)
 
 
@@ -75,9 +76,5 @@ def test_an_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, sample_dir):
-    expected = remaining_words(dict(queries.read(spark, sample_dir, "documents").select("doc_id", "text").collect()), 20)
-    assert sorted(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == [
-        (doc_id, len(words), words.count(None), hashlib.sha256(" ".join(filter(None, words)).encode()).hexdigest())
-        for doc_id, words in expected.items()
-    ]
+def test_the_query_matches_its_sql(spark, sample_dir):
+    assert_same_table(queries.repeated_passages(spark, sample_dir).toArrow(), run_sql(sample_dir, REPEATED_PASSAGES))

@@ -20,13 +20,14 @@ from tests.llm.corpora import prose, table
 
 
 def library_ids(tokenizer_file: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return [each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_the_library(chance, name, by_word):
-    parts = [*string.printable, *"ÀßÿµªİıΣςǅ×́̌  \u0085\x1c\0😀字", "'s", "'LL", "<|endoftext|>", *" " * 30]
+    awkward = "ÀßÿµªİıΣςǅ×😀字\u0301\u030c\u00a0\u2003\u0085\x1c\0"
+    parts = [*string.printable, *awkward, "'s", "'LL", "<|endoftext|>", *" " * 30]
     texts = ["".join(chance.choices(parts + prose(chance, 30), k=chance.randrange(60))) for _ in range(3000)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder = TokenEncoder(Path(path).read_text(encoding="utf-8"))
