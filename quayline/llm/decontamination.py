@@ -112,14 +112,15 @@ def _verify(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule:
         lookup_join(excerpts, items.select("item", "item_id", *named(item_words="words")), ["item"], "inner")
         .select("*", *named(equal=f"explode(array({equal}))", needed=f"least(item_size, {rule.matches})"))
         .where(f"size(filter(equal, (word, rank) -> get(equal, rank + needed - 1) < word + {rule.window})) > 0")
-        .select("text_hash", "item_id", *named(start="equal[0]", end="array_max(equal) + 1", matched_words="size(equal)"))
+        .select("*", *named(start="equal[0]", end="array_max(equal) + 1", matched_words="size(equal)"))
     )
 
 
 def _item_seeds(items: pa.RecordBatch, rule: OverlapRule) -> Columns:
     words = Words.normalized(items["text"])
     hashes, is_long = words.hashes(), (words.counts >= rule.shortest_item)[words.text_of]
-    return _seeded(words, hashes, [(seeds, np.flatnonzero(fits & is_long)) for seeds, fits in _seeds(words, hashes, rule)])
+    found = [(seeds, np.flatnonzero(fits & is_long)) for seeds, fits in _seeds(words, hashes, rule)]
+    return _seeded(words, hashes, found)
 
 
 def _suspect_seeds(documents: pa.RecordBatch, rule: OverlapRule, seed_filter: Broadcast) -> Columns:

@@ -71,8 +71,8 @@ def embedding_components(
     digest = f"if({is_usable}, struct(xxhash64(vector) AS low, xxhash64(1, vector) AS high), NULL)"
     rows = embeddings.groupBy(*named(vec_id="bigint(vec_id)")).agg(*named(vector="max(embedding)"))
     members = materialize(rows.where("vec_id IS NOT NULL").select("*", *named(digest=digest)))
-    usable = members.where("digest IS NOT NULL")
-    nodes = materialize(usable.groupBy("digest").agg(*named(node="min(vec_id)", copies="count(*)", vector="min(vector)")))
+    identical = members.where("digest IS NOT NULL").groupBy("digest")
+    nodes = materialize(identical.agg(*named(node="min(vec_id)", copies="count(*)", vector="min(vector)")))
 
     summaries = [small_table(embeddings.sparkSession, [], LINK_SUMMARY)]
     for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():

@@ -101,9 +101,9 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     Texts without words all stay. Of rows that share an id, one with the greatest text stays; rows without an id go.
     """
     kept = jaccard_components(documents, threshold, shingle_words).where("doc_id = component_id").select("doc_id")
-    rows = documents.select(*named(doc_id="bigint(doc_id)"), F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    rows = documents.select(*named(doc_id="bigint(doc_id)"), F.struct("*").alias("row"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("rank", rank).where("rank = 1").select("row.*")
+    return rows.join(kept, "doc_id", "left_semi").withColumn("rank", rank).where("rank = 1").select("row.*")
 
 
 def _segment_hashes(documents: pa.Table, width: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -220,8 +220,9 @@ def _connect(rows: pa.Table, width: int, threshold: Fraction) -> Columns:
         is_settled[tile.right] = False
         if len(tile.left):
             _, members, sizes = np.unique(tile.links.roots(tile.left), return_index=True, return_counts=True)
+            in_largest = tile.left[members[sizes.argmax()]]
             tile.connect(within_left=False)
-            is_settled[tile.right] = tile.links.roots(tile.right) == tile.links.roots(tile.left[members[sizes.argmax()]])
+            is_settled[tile.right] = tile.links.roots(tile.right) == tile.links.roots(in_largest)
     return {
         "node": rows["node"],
         "root": tile.links.roots(np.arange(len(rows))),

@@ -1,4 +1,4 @@
-"""An inverted multi-index (Babenko and Lempitsky, 2012): a grid of cells from one codebook for each half of a vector."""
+"""An inverted multi-index (Babenko and Lempitsky, 2012): a grid from one codebook for each half of a vector."""
 
 from collections.abc import Iterator
 from itertools import islice

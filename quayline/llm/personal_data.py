@@ -32,7 +32,7 @@ _LUHN_SUM = """aggregate(
 
 
 class Form(NamedTuple):
-    """A regular expression, text that every match contains, and SQL on ``value`` and its ``digits`` that it must meet."""
+    """A regular expression, text that every match contains, and a check in SQL on ``value`` and its ``digits``."""
 
     regex: str
     clue: str

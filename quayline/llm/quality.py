@@ -66,7 +66,7 @@ def score_quality(
 
 
 class NaiveBayesSvm:
-    """The model, fitted on ``examples``. Scaled indicators are normalised to length 1, so a text's size is no signal."""
+    """The model, fitted on ``examples``. A text's features are scaled to length 1, so its size is no signal."""
 
     def __init__(self, examples: Examples, settings: SvmSettings = SvmSettings()) -> None:
         self._plane = Hyperplane(np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32), 0.0)

@@ -3,6 +3,7 @@
 Documents are dealt by id into shards of a few megabytes. Each shard counts its own hashes and sends every distinct
 one, packed in arrays, to the bucket that the hash names. A bucket adds up and answers only for hashes that occur more
 than once. So every hash of every document is counted, and one that is in every document still travels once per shard.
+The arrays get shorter as the corpus grows; from a few terabytes on, a hash is a row, as in a plain aggregation.
 
 Within a bucket hashes are told apart by 32 bits. About one in ten thousand is therefore counted together with
 another; counts are never too low, and equal hashes always get equal answers.
@@ -57,7 +58,9 @@ class ShardedCorpus:
             self._rows, answers, "shard", lambda rows, found: function(_settled(rows), Counts(found, buckets)), schema
         )
 
-    def map_with(self, findings: DataFrame, function: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
+    def map_with(
+        self, findings: DataFrame, function: Callable[[pa.Table, pa.Table], Columns], schema: str
+    ) -> DataFrame:
         """Apply ``function`` to each shard's documents, in order of id, and the ``findings`` with their ``doc_id``."""
         findings = self._with_shard(findings)
         return map_cogroups(self._rows, findings, "shard", lambda rows, found: function(_settled(rows), found), schema)

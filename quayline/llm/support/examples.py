@@ -80,7 +80,7 @@ def draw_examples(documents: DataFrame, labels: DataFrame, bound: SampleBound) -
 
 
 def score_texts(documents: DataFrame, model: Classifier, *others: Column) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``others`` and the ``score`` of the whole text, for every row and without a shuffle."""
+    """``doc_id``, ``text_hash``, ``others`` and the ``score`` of the whole text, for every row."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = texts(documents, text_hash(), *others)
     kept = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
