@@ -21,8 +21,8 @@ from quayline.operators.merge import Keep, MergeRule, classify_batch
 from quayline.operators.precedence import best_per_key
 from quayline.storage.table import BatchId, Manifest, StoredTable, distinct_days
 
-# Up to this many ids are looked up one by one, more by their range. Parquet is told of ten at a time as they are.
-MAX_SINGLE_IDS = 500
+# So many ids at either end of a batch are looked up one by one. Parquet is told of up to ten at a time as they are.
+SINGLE_IDS = 100
 IDS_PER_LIST = 10
 
 _ACTION_WITH_DELETES = """
@@ -146,12 +146,15 @@ def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataF
 
 
 def _may_be_among(rows: DataFrame, column: str) -> Column:
-    """A filter that reaches the files and passes at least the values that ``column`` has in ``rows``."""
-    extent = F.min(column), F.max(column), F.approx_count_distinct(column), F.bool_or(F.isnull(column))
-    lowest, highest, count, has_null = rows.agg(*extent).first()
-    if count > MAX_SINGLE_IDS:
-        conditions = [F.col(column).between(lowest, highest)]
-    else:
-        ids = [value for (value,) in rows.select(column).dropna().distinct().collect()]
-        conditions = [F.col(column).isin(*some) for some in batched(ids, IDS_PER_LIST)]
-    return any_of([*conditions, F.isnull(column)] if has_null else conditions)
+    """A filter that reaches the files and passes at least the values that ``column`` has in ``rows``.
+
+    It lists the lowest and the highest values and spans the others, so a few old or stray ids do not widen the span.
+    """
+    values = rows.select(column).distinct()
+    ids, conditions = [value for (value,) in values.orderBy(column).take(SINGLE_IDS)], []
+    if len(ids) == SINGLE_IDS:
+        highest = [value for (value,) in values.dropna().orderBy(F.desc(column)).take(SINGLE_IDS)]
+        conditions.append(F.col(column).between(ids[-1], highest[-1]))
+        ids += highest
+    conditions += [F.col(column).isin(*some) for some in batched(sorted(set(ids) - {None}), IDS_PER_LIST)]
+    return any_of([*conditions, F.isnull(column)] if None in ids else conditions)

@@ -109,10 +109,12 @@ def test_reading_some_days_skips_the_other_folders(table):
 
 def test_days_and_key_ranges_reach_the_scan(make, table):
     few = make.table(ROW, [("b", 1, None), ("c", 1, None)])
-    batch = few.union(make.table(ROW, [(f"b{number}", 1, None) for number in range(999)]))
+    batch = few.union(make.table(ROW, [(f"b{number:03d}", 1, None) for number in range(999)]))
     assert "In(id, [b,c])" in final_plan(stored_rows_for(table, few), "formatted")
     assert "EqualTo(_day,2026-05-02)" in final_plan(table.read([may(2)]), "formatted")
-    assert "GreaterThanOrEqual(id,b),LessThanOrEqual(id,c)" in final_plan(stored_rows_for(table, batch), "formatted")
+    among_many = stored_rows_for(table, batch)
+    assert "GreaterThanOrEqual(id,b098),LessThanOrEqual(id,b900)" in final_plan(among_many, "formatted")
+    assert values(among_many, "id") == ["b", "c"]
     assert values(stored_rows_for(table, make.table(ROW, [(None, 1, JUNE)]))) == [(None, 2, None)]
 
 
