@@ -26,6 +26,7 @@ MAX_BROADCAST_PHRASES = 1_000_000
 # Context words are looked for within this many characters of a mention.
 CONTEXT_CHARACTERS = 100
 
+_VALUE_HASH = "xxhash64(lower(value))"
 _LUHN_SUM = """aggregate(
     transform(split(reverse(digits), ''), (digit, place) -> int(digit) * (1 + place % 2)),
     0, (total, product) -> total + product % 10 + int(product > 9))"""
@@ -77,11 +78,14 @@ class Bootstrap:
     unknown_weight: float = 0.1
 
 
-def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, bootstrap: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """The personal data in every whole text.
 
     The matches of each of the ``FORMS`` are leftmost and do not overlap; one that fails its check is dropped and not
-    tried again in part. A discovered value is reported wherever it occurs, unless it overlaps a seed.
+    tried again in part. A discovered value is reported wherever it occurs, unless it overlaps a seed. The
+    column ``value`` of ``known``, such as some customer numbers, is trusted from the start like the forms' matches.
 
     A null text counts as empty. Every row gets a row, repeated ones and those without an id too, but repeated rows
     count once as evidence. Other columns are ignored, and an empty table gives an empty result.
@@ -92,10 +96,12 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     """
     rows = texts(documents).withColumn("row", F.xxhash64("doc_id", "text"))
     mentions = materialize(_mentions(spread(rows)))
-    trusted = _trusted_values(mentions, spread(rows), bootstrap)
-
     is_candidate = F.col("kind") == _CANDIDATE_KIND
     seeds = mentions.where(~is_candidate).withColumn("confidence", F.lit(1.0))
+    seed_values = seeds.select("value")
+    if known is not None:
+        seed_values = seed_values.union(known.select(*named(value=_VALUE_HASH)))
+    trusted = _trusted_values(seed_values, _pattern_graph(mentions, spread(rows), bootstrap), bootstrap)
     discovered = lookup_join(mentions.where(is_candidate), trusted, ["value"], "inner")
     spans = (
         seeds.unionByName(discovered)
@@ -143,7 +149,7 @@ def _mentions(rows: DataFrame) -> DataFrame:
                 is_valid=f"CASE kind {checks} END",
                 gap="length(match.gaps)",
                 size="length(value)",
-                value="xxhash64(lower(value))",
+                value=_VALUE_HASH,
                 before=F.slice(F.reverse(_words(F.right("match.gaps", F.lit(CONTEXT_CHARACTERS)))), 1, 2),
                 after=F.slice(_words(F.left("match.following", F.lit(CONTEXT_CHARACTERS))), 1, 2),
             ),
@@ -169,12 +175,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _trusted_values(mentions: DataFrame, rows: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _trusted_values(seeds: DataFrame, graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Score the graph of patterns and values back and forth until no further ``value`` gains enough ``confidence``."""
-    seeds = mentions.where(F.col("kind") != _CANDIDATE_KIND).select("value", *named(confidence="1D")).distinct()
-    graph = materialize(_pattern_graph(mentions, rows, bootstrap))
-    trusted = materialize(seeds)
-    known = trusted.count()
+    graph, trusted = materialize(graph), materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
+    count = trusted.count()
     for _ in range(bootstrap.iterations):
         patterns = _trusted_patterns(graph, trusted, bootstrap)
         found = (
@@ -183,8 +187,8 @@ def _trusted_values(mentions: DataFrame, rows: DataFrame, bootstrap: Bootstrap)
             .agg(*named(confidence="1 - exp(sum(log1p(-confidence)))"))
         )
         trusted = materialize(trusted.unionByName(found).groupBy("value").agg(*named(confidence="max(confidence)")))
-        known, known_before = trusted.count(), known
-        if known == known_before:
+        count, count_before = trusted.count(), count
+        if count == count_before:
             break
     return trusted
 

@@ -67,6 +67,13 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(shuf
     assert discovered(4) == ["finch_5", "finch_5", *handles]
 
 
+def test_known_values_seed_patterns_of_their_own(spark):
+    texts = [f"customer number KD-{number}" for number in range(5000, 5008)] + ["article KD-9999"]
+    known = table(spark, [(f"kd-{number}",) for number in range(5000, 5005)] + [(None,)], "number string")
+    result = find_personal_data(table(spark, enumerate(texts)), known=known.selectExpr("number AS value"))
+    assert sorted(row.doc_id for row in result.collect() if row.spans) == list(range(8))
+
+
 def test_odd_rows(spark):
     long = 200_000
     runs = " ; ".join(["1" * long, "1 " * long, "a" * long + "@", "x@y" + ".z" * long, "+1" + "(" * long])
