@@ -45,7 +45,7 @@ class Routing:
 
     shard_bytes: int = SHARD_BYTES
     common: int = 256
-    ubiquitous: int = 8192
+    ubiquitous: int = 1024
 
 
 def remove_repeats(documents: DataFrame, window: int = 20, routing: Routing = Routing()) -> DataFrame:
