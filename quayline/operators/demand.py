@@ -6,7 +6,7 @@ most one row per calendar day. No lag or rolling value looks at its own row or a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -38,8 +38,10 @@ BASELINES = {
 RARE_FROM_INTERVAL = 1.32
 UNEVEN_FROM_VARIATION = 0.49
 
-# Squares of very large quantities exceed 38 digits, so a quantity is totalled as high * 10**15 + low.
-_HIGH, _LOW = "nullif(quantity div 1000000000000000, 0)", "CAST(quantity % 1000000000000000 AS DECIMAL(15, 0))"
+# Squares of very large quantities exceed 38 digits, so a quantity is totalled as high * unit + low.
+_UNIT = 10**15
+_HIGH = f"IF(quantity div {_UNIT} = 0, NULL, quantity div {_UNIT})"
+_LOW = f"CAST(quantity % {_UNIT} AS DECIMAL(15, 0))"
 _WHOLE_TERMS = {
     "_low": _LOW,
     "_low_squared": f"{_LOW} * {_LOW}",
@@ -49,6 +51,18 @@ _WHOLE_TERMS = {
 }
 _FRACTIONAL_TERMS = {"_low": "double(quantity)", "_low_squared": "double(quantity) * quantity"}
 
+# From those terms' totals over a frame of n rows: its sum, and n times its sum of squares less that sum's square.
+_LOW_SCATTER = "(_low_squared_{n} * {n} - _low_{n} * _low_{n})"
+_HIGH_SCATTER = "(_high_squared_{n} * {n} - _high_{n} * _high_{n})"
+_LEADING = f"({_HIGH_SCATTER} * {_UNIT}BD + 2 * (_product_{{n}} * {{n}} - _high_{{n}} * _low_{{n}}))"
+_FRACTIONAL_FRAME = "_low_{n}", _LOW_SCATTER
+_WHOLE_FRAME = (
+    f"double(_high_{{n}} * {_UNIT}BD + _low_{{n}})",
+    f"""CASE WHEN _high_squared_{{n}} = 0 THEN double({_LOW_SCATTER})
+        WHEN {_HIGH_SCATTER} < 1e6 THEN double({_LEADING} * {_UNIT}BD + {_LOW_SCATTER})
+        ELSE double({_LEADING}) * {_UNIT} + {_LOW_SCATTER} END""",
+)
+
 
 def daily_demand(orders: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
     """The ``quantity`` ordered per series and ``demand_date``. Days without orders have no row."""
@@ -88,30 +102,18 @@ def with_history_features(
     is_whole = isinstance(demand.schema["quantity"].dataType, IntegralType)
     terms = _WHOLE_TERMS if is_whole else _FRACTIONAL_TERMS
     totals = {"_count": F.count("quantity"), **{name: F.sum(F.expr(term)) for name, term in terms.items()}}
-    features = {f"qty_lag_{rows}": F.lag("quantity", rows).over(series) for rows in lags}
+    frames = {f"{name}_{width}": F.col(name) - F.lag(name, width).over(series) for name in totals for width in widths}
+    total, scatter = _WHOLE_FRAME if is_whole else _FRACTIONAL_FRAME
+    rolling = {}
     for width in widths:
-        frame = {name: F.col(name) - F.lag(name, width).over(series) for name in totals}
-        total, scatter = _total_and_scatter(frame, width)
-        is_full, variance = frame["_count"] == width, F.try_divide(F.abs(scatter), F.lit(width * (width - 1)))
-        features[f"qty_rolling_mean_{width}"] = F.when(is_full, total / width)
-        features[f"qty_rolling_std_{width}"] = F.when(is_full, F.sqrt(variance))
-    running = demand.withColumns({name: F.zeroifnull(total.over(earlier)) for name, total in totals.items()})
-    return running.withColumns(features).drop(*totals)
-
-
-def _total_and_scatter(frame: dict[str, Column], width: int) -> tuple[Column, Column]:
-    """A frame's sum, and ``width`` times its sum of squares less the square of that sum."""
-    low = frame["_low"]
-    scatter = frame["_low_squared"] * width - low * low
-    if "_high" not in frame:
-        return low, scatter
-    high, unit = frame["_high"], F.expr("1000000000000000BD")
-    of_highs, mixed = frame["_high_squared"] * width - high * high, (frame["_product"] * width - high * low) * 2
-    leading = of_highs * unit + mixed
-    return (high * unit + low).cast("double"), (
-        F.when(frame["_high_squared"] == 0, scatter.cast("double"))
-        .when(of_highs < 10**6, (leading * unit + scatter).cast("double"))
-        .otherwise(leading.cast("double") * unit + scatter)
+        statistics = {"mean": f"{total} / {width}", "std": f"sqrt(try_divide(abs({scatter}), {width * (width - 1)}))"}
+        for name, value in statistics.items():
+            rolling[f"qty_rolling_{name}_{width}"] = f"IF(_count_{width} = {width}, {value.format(n=width)}, NULL)"
+    return (
+        demand.withColumns({name: F.zeroifnull(running.over(earlier)) for name, running in totals.items()})
+        .withColumns({**{f"qty_lag_{rows}": F.lag("quantity", rows).over(series) for rows in lags}, **frames})
+        .select("*", *named(**rolling))
+        .drop(*totals, *frames)
     )
 
 

@@ -12,11 +12,12 @@ surrogate key ``supplier_sk``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.execution import estimated_bytes, materialize
+from quayline.execution import estimated_bytes, materialize, run_together
 from quayline.functions.columns import Expression, as_column, named
 from quayline.functions.times import interval, seconds_between
 from quayline.operators.joins import HotKeys, KeySource, lookup_join
@@ -46,17 +47,7 @@ def with_version(
     ``key`` names the facts' column for the natural key if it is not ``<entity>_id``. For ``key_source``
     see :func:`~quayline.operators.joins.lookup_join`.
     """
-    key = key or f"{entity}_id"
-    dimension = dimension.withColumnRenamed(f"{entity}_id", key)
-    long_histories = _long_histories(dimension, key)
-    periods = _periods(_in_eras(dimension, key, long_histories), key, f"{entity}_sk", attributes)
-    if long_histories is None:
-        matched = lookup_join(facts, periods.drop("_era"), [key], condition=covers(time), key_source=key_source)
-    else:
-        placed = lookup_join(facts, long_histories, [key], key_source=key_source)
-        placed = placed.select(*facts.columns, _era(_era_number(time)).alias("_era"))
-        matched = lookup_join(placed, periods, [key, "_era"], "left", covers(time), key_source, skewed=[key])
-    return matched.drop("_era", "valid_from", "valid_to")
+    return _History(dimension, entity, attributes, key or f"{entity}_id").attach(facts, time, key_source)
 
 
 def with_versions(
@@ -65,10 +56,14 @@ def with_versions(
     time: Expression,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`with_version` for each entity's dimension and attributes. One scan finds the hot keys of them all."""
+    """:func:`with_version` for each entity's dimension and attributes.
+
+    The dimensions are prepared side by side, and one scan finds the hot keys of them all.
+    """
     hot_keys = key_source and HotKeys(key_source, *[[f"{entity}_id"] for entity in lookups])
-    for entity, (dimension, attributes) in lookups.items():
-        facts = with_version(facts, dimension, entity, time, attributes, key_source=hot_keys)
+    preparations = [partial(_History, rows, entity, names, f"{entity}_id") for entity, (rows, names) in lookups.items()]
+    for history in run_together(facts.sparkSession, *preparations):
+        facts = history.attach(facts, time, hot_keys)
     return facts
 
 
@@ -103,6 +98,26 @@ def covers(time: Expression) -> Column:
     return has_begun & (F.isnull("valid_to") | (moment < F.col("valid_to")))
 
 
+class _History:
+    """A dimension, prepared for looking up ``attributes`` by the facts' column ``key``."""
+
+    def __init__(self, dimension: DataFrame, entity: str, attributes: Sequence[str], key: str) -> None:
+        dimension = dimension.withColumnRenamed(f"{entity}_id", key)
+        self._key, self._long = key, _long_histories(dimension, key)
+        self._periods = _periods(_in_eras(dimension, key, self._long), key, f"{entity}_sk", attributes)
+
+    def attach(self, facts: DataFrame, time: Expression, key_source: KeySource) -> DataFrame:
+        """The facts with the attributes that were valid at ``time``."""
+        key = [self._key]
+        if self._long is None:
+            matched = lookup_join(facts, self._periods.drop("_era"), key, "left", covers(time), key_source)
+        else:
+            placed = lookup_join(facts, self._long, key, key_source=key_source)
+            placed = placed.select(*facts.columns, _era(_era_number(time)).alias("_era"))
+            matched = lookup_join(placed, self._periods, [*key, "_era"], "left", covers(time), key_source, skewed=key)
+        return matched.drop("_era", "valid_from", "valid_to")
+
+
 def _periods(versions: DataFrame, key: str, surrogate_key: str, attributes: Sequence[str]) -> DataFrame:
     """Within each era, the periods between one change of the winning version and the next."""
     in_order = Window.partitionBy(key, "_era").orderBy("step")

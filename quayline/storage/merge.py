@@ -156,5 +156,11 @@ def _may_be_among(rows: DataFrame, column: str) -> Column:
         highest = [value for (value,) in values.dropna().orderBy(F.desc(column)).take(SINGLE_IDS)]
         conditions.append(F.col(column).between(ids[-1], highest[-1]))
         ids += highest
-    conditions += [F.col(column).isin(*some) for some in batched(sorted(set(ids) - {None}), IDS_PER_LIST)]
+    literals = map(_literal, sorted(set(ids) - {None}))
+    conditions += [f"`{column}` IN ({', '.join(some)})" for some in batched(literals, IDS_PER_LIST)]
     return any_of([*conditions, F.isnull(column)] if None in ids else conditions)
+
+
+def _literal(identifier: str | int) -> str:
+    """An id in SQL. Text goes in hexadecimal, which needs no escaping."""
+    return f"string(X'{identifier.encode().hex()}')" if isinstance(identifier, str) else f"{identifier:d}"
