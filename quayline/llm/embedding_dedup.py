@@ -6,6 +6,9 @@
 3. Neighbouring cells form regions, and a vector is sent once to each region that it visits. A crowded region is cut
    into tiles with a bounded number of residents and of visitors.
 4. A tile computes the exact cosines of each cell's residents and visitors, and reports a row per linked vector.
+
+Vectors within half the threshold's angle of one centre all link with each other. Where the sample shows a large crowd
+of that kind, its inner links are counted without any comparison, and it shares tiles only with other vectors.
 """
 
 import math
@@ -17,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.execution import materialize, small_table, spread
@@ -31,9 +34,14 @@ from quayline.session import shuffle_partitions
 
 MAX_CODEWORDS = 4096
 
+# Crowds are looked for around this many sampled vectors, which also bounds their number.
+CROWD_TRIALS = 256
+
 # No matrix of distances or cosines has more entries than this.
 MATRIX_ENTRIES = 2**20
 
+TILE = ["region", "row", "column"]
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -44,12 +52,14 @@ class IndexSettings:
         sample_values: The codebooks are fitted on a sample with at most this many numbers. Every vector is indexed.
         cell_vectors: The grid is made so fine that a cell holds about this many vectors.
         block_values: A tile's residents have about this many numbers at most, and its visitors four times as many.
+        crowd_vectors: The estimated size from which a crowd is counted as a whole.
     """
 
     recall: float = 0.97
     sample_values: int = 2**21
     cell_vectors: int = 16
     block_values: int = 2**18
+    crowd_vectors: int = 200
     seed: int = 0
 
 
@@ -90,35 +100,80 @@ def _links(nodes: DataFrame, length: int, count: int, threshold: float, settings
 
     block = max(settings.block_values // length, 1)
     region_cells = max(index.codewords**2 * block // (2 * count), 1)
-    plan = partial(_plan_visits, index=spark.sparkContext.broadcast(index), visits=visits, region_cells=region_cells)
+    centres = _crowd_centres(sample, threshold, max(settings.crowd_vectors * len(sample) / count, 2))
+    model = spark.sparkContext.broadcast((index, centres))
+    plan = partial(_plan_visits, model=model, threshold=threshold, visits=visits, region_cells=region_cells)
     kept = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
     stops = "stops array<struct<region int, is_resident boolean, cells array<int>>>"
-    planned = materialize(map_batches(spread(nodes), plan, f"{kept}, home int, {stops}"))
-    seats = planned.select(*nodes.columns, "home", F.inline("stops"))
+    planned = materialize(map_batches(spread(nodes), plan, f"{kept}, home int, crowd int, {stops}"))
+    tiles = _tiles(planned.select("*", F.inline("stops")).drop("stops"), block)
+    compared = map_groups(tiles, TILE, partial(_link_tile, threshold=threshold), LINK_SUMMARY)
 
-    sizes = seats.groupBy("region").agg(
-        *named(rows=f"ceil(count_if(is_resident) / {block})", columns=f"ceil(count_if(NOT is_resident) / {4 * block})")
-    )
-    own_tiles = """if(is_resident,
-        transform(sequence(0, columns - 1), column -> pmod(xxhash64(node), rows) * columns + column),
-        transform(sequence(0, rows - 1), row -> row * columns + pmod(xxhash64(node), columns)))"""
-    tiles = (
-        lookup_join(seats, materialize(sizes.where("rows > 0")), ["region"], "inner", key_source=seats)
-        .select(*seats.columns, *named(tile=f"explode({own_tiles})"))
-        .repartition(shuffle_partitions(spark), "region", "tile")
+    crowded = planned.where("crowd > 0")
+    crowds = crowded.groupBy("crowd").agg(*named(root="min(node)", size="sum(copies)"))
+    return compared.union(crowded.join(F.broadcast(crowds), "crowd").selectExpr("node", "root", "size - copies"))
+
+
+def _tiles(seats: DataFrame, block: int) -> DataFrame:
+    """Each seat once for every tile that it is in: residents fill a row of their region's tiles, visitors a column.
+
+    The region's largest crowd has the last rows and columns, and the tiles in which those would cross are left out.
+    """
+    by_crowd = seats.groupBy("region", "crowd").agg(
+        *named(rows=f"count_if(is_resident) / {block}", columns=f"count_if(NOT is_resident) / {4 * block}")
     )
-    return map_groups(tiles, ["region", "tile"], partial(_link_tile, threshold=threshold), LINK_SUMMARY)
+    largest = F.max_by(F.expr("nullif(crowd, 0)"), F.expr("sign(crowd) * columns")).over(Window.partitionBy("region"))
+    blocks = {
+        f"{state}_{side}": f"ceil(sum(if((crowd <=> largest) = {state == 'crowded'}, {side}, 0)))"
+        for state in ("open", "crowded")
+        for side in ("rows", "columns")
+    }
+    regions = by_crowd.withColumn("largest", largest).groupBy("region", "largest").agg(*named(**blocks))
+    seated = lookup_join(seats, materialize(regions), ["region"], "inner", key_source=seats)
+
+    def lines(own: str, other: str) -> list[Column]:
+        in_crowd, draw = "crowd <=> largest", "xxhash64(node)"
+        line = f"if({in_crowd}, open_{own}s + pmod({draw}, crowded_{own}s), pmod({draw}, open_{own}s))"
+        crossing = f"open_{other}s + if({in_crowd}, 0, crowded_{other}s)"
+        return named(**{own: line, other: f"explode(if({crossing} > 0, sequence(0, {crossing} - 1), NULL))"})
+
+    residents = seated.where("is_resident").select(*seats.columns, *lines("row", "column"))
+    visitors = seated.where("NOT is_resident").select(*seats.columns, *lines("column", "row"))
+    return residents.unionByName(visitors).repartition(shuffle_partitions(seats.sparkSession), *TILE)
+
+
+def _crowd_centres(sample: np.ndarray, threshold: float, min_members: float) -> np.ndarray:
+    """The centres of the crowds that hold at least ``min_members`` of the sample."""
+    centres, is_free = [], np.ones(len(sample), bool)
+    for trial in np.linspace(0, len(sample) - 1, CROWD_TRIALS).astype(int):
+        neighbours = is_free & (sample @ sample[trial] >= threshold)
+        centre = unit_vectors(sample[neighbours].sum(axis=0, keepdims=True))
+        members = is_free & (_crowds(sample, centre, threshold) > 0)
+        if members.sum() >= min_members:
+            centres.append(centre)
+            is_free &= ~members
+    return np.vstack([sample[:0], *centres])
+
+
+def _crowds(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The number, from 1, of the first centre that each vector is safely within half the angle of; else 0."""
+    is_inside = vectors @ centres.T >= math.cos(math.acos(threshold) / 2) + 1e-9
+    return np.pad(is_inside, ((0, 0), (1, 0))).argmax(axis=1)
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_vectors(unnested(rows["vector"])[0].reshape(len(rows), -1))
 
 
-def _plan_visits(batches: Batches, index: Broadcast, visits: int, region_cells: int) -> Iterator[Columns]:
+def _plan_visits(
+    batches: Batches, model: Broadcast, threshold: float, visits: int, region_cells: int
+) -> Iterator[Columns]:
     """Each vector's stops: as the resident of its own cell, and as a visitor of the cells from that one upwards."""
-    step = max(MATRIX_ENTRIES // max(visits, index.value.codewords), 1)
+    index, centres = model.value
+    step = max(MATRIX_ENTRIES // max(visits, index.codewords, len(centres)), 1)
     for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
-        nearest = index.value.nearest_cells(_vectors(part), visits)
+        vectors = _vectors(part)
+        nearest, crowds = index.nearest_cells(vectors, visits), _crowds(vectors, centres, threshold)
         cells = np.column_stack([nearest[:, 0], np.sort(nearest, axis=1)])
         vector, place = np.nonzero(cells >= cells[:, :1])
         cells, is_resident = cells[vector, place], place == 0
@@ -127,13 +182,12 @@ def _plan_visits(batches: Batches, index: Broadcast, visits: int, region_cells:
         stops = [cells[firsts] // region_cells, is_resident[firsts], lists(cells, bounds)]
         stops = pa.StructArray.from_arrays(stops, ["region", "is_resident", "cells"])
         own = np.searchsorted(vector[firsts], np.arange(len(part) + 1))
-        yield {**columns_of(part), "home": nearest[:, 0], "stops": lists(stops, own)}
+        yield {**columns_of(part), "home": nearest[:, 0], "crowd": crowds, "stops": lists(stops, own)}
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> Columns:
-    vectors, nodes, homes = _vectors(tile), tile["node"].to_numpy(), tile["home"].to_numpy()
-    summary = LinkSummary(nodes, tile["copies"].to_numpy())
-    is_resident = tile["is_resident"].to_numpy()
+    nodes, homes, crowds, is_resident = (tile[name].to_numpy() for name in ("node", "home", "crowd", "is_resident"))
+    vectors, summary = _vectors(tile), LinkSummary(nodes, tile["copies"].to_numpy())
     cells, seats = unnested(tile["cells"])
     order = np.argsort(cells, kind="stable")
     cells, seats = cells[order], seats[order]
@@ -144,5 +198,6 @@ def _link_tile(tile: pa.Table, threshold: float) -> Columns:
             visitor, resident = np.nonzero(vectors[some] @ vectors[residents].T >= threshold)
             visitor, resident = some[visitor], residents[resident]
             counts = (homes[visitor] < cells[first]) | (nodes[visitor] < nodes[resident])
+            counts &= (crowds[visitor] == 0) | (crowds[visitor] != crowds[resident])
             summary.add(visitor[counts], resident[counts])
     return summary.rows()

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from quayline.llm import queries
+from quayline.llm import embedding_dedup, queries
 from quayline.llm.embedding_dedup import IndexSettings, embedding_components
 from quayline.llm.multi_index import MultiIndex, unit_vectors
+from quayline.llm.support.tasks import map_groups
 from tests.llm.corpora import components, table
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -49,16 +50,29 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(links for _, links in found.values()) >= 0.94 * 3000
 
 
-@pytest.mark.parametrize("block_values", [2**18, 8 * 12])
-def test_a_crowd_and_its_copies_are_counted_once_however_they_are_tiled(shuffling_spark, block_values):
+@pytest.mark.parametrize(("block_values", "crowd_vectors"), [(2**18, 200), (8 * 12, 200), (8 * 12, 3)])
+def test_a_crowd_and_its_copies_are_counted_once_however_they_are_tiled(shuffling_spark, block_values, crowd_vectors):
     random = np.random.default_rng(2)
     crowd = random.normal(size=8) + 0.2 * random.normal(size=(150, 8))
     vectors = random.permutation(np.vstack([crowd, crowd[:20], crowd[:5] * 3, random.normal(size=(200, 8))]))
-    settings = IndexSettings(recall=1, block_values=block_values)
+    settings = IndexSettings(recall=1, block_values=block_values, crowd_vectors=crowd_vectors)
     embeddings = table(shuffling_spark, enumerate(vectors.tolist()), SCHEMA)
     assert found_by(embedding_components(embeddings, settings=settings)) == all_pairs(vectors)
 
 
+def test_a_tight_crowd_is_counted_without_filling_tiles(spark, monkeypatch):
+    random, seated = np.random.default_rng(3), []
+    vectors = random.normal(size=16) + 0.02 * random.normal(size=(5000, 16))
+
+    def counting(tiles, *others):
+        seated.append(tiles.count())
+        return map_groups(tiles, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    found = found_by(embedding_components(table(spark, enumerate(vectors.tolist()), SCHEMA)))
+    assert (set(found.values()), seated) == ({(0, 4999)}, [0])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [-1.0, -1.0])]
