@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from quayline.llm.support.arrays import bounds_of, distinct, owners, sigmoid
+from quayline.llm.support.arrays import bounds_of, distinct, run_bounds, sigmoid
 from quayline.llm.support.examples import Examples
 from quayline.llm.support.tasks import pieces
 from quayline.llm.support.words import Texts, Words
@@ -27,6 +27,9 @@ STEM_BYTES = (4, 5, 6, 7)
 PRIOR_SIGHTINGS = 4
 BLAME_ITERATIONS = 25
 
+# How often a text has the label 1 without any of its words being to blame.
+UNEXPLAINED_RATE = 0.01
+
 # Texts are scored this many words at a time, so the responses to a very long one never have to fit in memory.
 STRETCH_WORDS = 2**15
 
@@ -109,11 +112,13 @@ class TextCnn:
     def _fit(self, examples: Examples, settings: CnnSettings, random: np.random.Generator) -> None:
         """Minimise the cross-entropy: Adam for the filters and the output, plain steps for the sparse embeddings."""
         parts = [self._hashed(piece["text"]) for piece in pieces([pa.record_batch({"text": examples.texts})])]
-        self._start_embeddings(parts, examples.labels, settings, random)
+        self._buckets, seen = _recurring_buckets(parts)
         texts = []
         for buckets, bounds in parts:
             buckets[:] = self._rows(buckets)
             texts += np.split(buckets, bounds[1:-1], axis=1)
+        positives = [texts[text] for text in np.flatnonzero(examples.labels)]
+        self._embeddings = _first_embeddings(positives, seen + PRIOR_SIGHTINGS, settings.dimensions, random)
 
         self._weights += 0.3 / settings.pooled_maxima
         dense = [self._filters, self._offsets, self._weights, self._bias]
@@ -147,34 +152,32 @@ class TextCnn:
         pulls = of_hidden[..., None, None] * self._filters
         return [of_filters, of_offsets, of_weights, errors.sum(axis=0)], touched, pulls.astype(np.float32)
 
-    def _start_embeddings(
-        self, parts: list, labels: np.ndarray, settings: CnnSettings, random: np.random.Generator
-    ) -> None:
-        """Start two dimensions at how strongly each bucket goes with the label 1, and the others near zero.
-
-        Pooling passes gradients only to the words that win it. From a random start, a rare insult would hardly ever.
-        """
-        sightings = [distinct((owners(bounds) * BUCKETS + buckets).ravel()) for buckets, bounds in parts]
-        buckets = np.concatenate([(own % BUCKETS).astype(np.int32) for own in sightings])
-        per_text = np.concatenate([np.bincount(own // BUCKETS) for own in sightings])
-        sightings.clear()
-        known, counts = np.unique(buckets, return_counts=True)
-        is_kept = (counts > 1) & (known > 0)
-        self._buckets = pd.Index(known[is_kept])
-        rows = self._rows(buckets[np.repeat(labels == 1, per_text)])
-        text, rows, seen = owners(bounds_of(per_text[labels == 1]))[rows >= 0], rows[rows >= 0], counts[is_kept]
-        start = random.normal(0, 0.01, (len(seen), settings.dimensions))
-        start[:, 0] = (np.bincount(rows, minlength=len(seen)) / (seen + PRIOR_SIGHTINGS)) ** 3
-        start[:, 1] = _blame(text, rows, seen + PRIOR_SIGHTINGS, start[:, 0])
-        self._embeddings = np.pad(start, ((0, 1), (0, 0))).astype(np.float32)
-
-
-def _blame(text: np.ndarray, bucket: np.ndarray, seen: np.ndarray, blame: np.ndarray) -> np.ndarray:
-    """Refine the chance that a bucket alone gives a text the label 1: a noisy-or model, by expectation-maximisation.
-
-    ``text`` and ``bucket`` list the buckets of the texts with that label; ``seen`` counts texts of both classes.
+
+def _recurring_buckets(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[pd.Index, np.ndarray]:
+    """The buckets that occur in at least two of the hashed texts, and in how many."""
+    texts = (buckets[:, first:stop] for buckets, bounds in parts for first, stop in pairwise(bounds))
+    sightings = np.concatenate([distinct(text.ravel()) for text in texts])
+    sightings.sort()
+    runs = run_bounds(sightings)
+    buckets, seen = sightings[runs[:-1]], np.diff(runs)
+    is_kept = (seen > 1) & (buckets > 0)
+    return pd.Index(buckets[is_kept]), seen[is_kept]
+
+
+def _first_embeddings(
+    positives: list[np.ndarray], seen: np.ndarray, dimensions: int, random: np.random.Generator
+) -> np.ndarray:
+    """Pooling passes gradients only to the words that win it, as a rare insult would hardly ever from a random start.
+
+    So one dimension starts at how often a bucket's texts have the label 1. Another starts at the chance that the bucket
+    alone is to blame for it, from a noisy-or model that is fitted by expectation-maximisation.
     """
+    rows = [distinct(text[text >= 0]) for text in positives]
+    blame = share = (np.bincount(np.concatenate(rows), minlength=len(seen)) / seen) ** 3
     for _ in range(BLAME_ITERATIONS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-blame)[bucket]) - 0.01)
-        blame = blame * np.bincount(bucket, 1 / explained[text], minlength=len(seen)) / seen
-    return blame
+        innocence, credit = np.log1p(-blame), np.zeros(len(seen))
+        for own in rows:
+            credit[own] -= 1 / np.expm1(innocence[own].sum() - UNEXPLAINED_RATE)
+        blame = blame * credit / seen
+    start = np.column_stack([share, blame, random.normal(0, 0.01, (len(seen), dimensions - 2))])
+    return np.pad(start, ((0, 1), (0, 0))).astype(np.float32)
