@@ -172,8 +172,9 @@ def _repeats(passages: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _cut_out(documents: pa.Table, intervals: pa.Table) -> Columns:
     words = Words(documents["text"])
     base = words.bounds[np.searchsorted(documents["doc_id"].to_numpy(), intervals["doc_id"].to_numpy())]
-    opened, closed = (np.bincount(base + intervals[end].to_numpy(), minlength=len(words) + 1) for end in ("start", "end"))
-    is_removed = np.cumsum(opened - closed)[:-1] > 0
+    starts, ends = (base + intervals[edge].to_numpy() for edge in ("start", "end"))
+    changes = np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
+    is_removed = np.cumsum(changes)[:-1] > 0
 
     runs = run_bounds(is_removed, words.text_of)
     firsts, stops = runs[:-1][is_removed[runs[:-1]]], runs[1:][is_removed[runs[:-1]]]

@@ -45,7 +45,7 @@ class CnnSettings:
     steps: int = 400
     batch_texts: int = 24
     learning_rate: float = 0.02
-    embedding_learning_rate: float = 0.01
+    embedding_learning_rate: float = 1.0
     seed: int = 0
 
 
