@@ -19,7 +19,7 @@ from quayline.functions.columns import any_of
 from quayline.operators.joins import join_on_key, lookup_join, narrow_to
 from quayline.operators.merge import Keep, MergeRule, classify_batch
 from quayline.operators.precedence import best_per_key
-from quayline.storage.table import BatchId, Manifest, StoredTable, distinct_days
+from quayline.storage.table import BatchId, Manifest, StoredTable
 
 # So many ids at either end of a batch are looked up one by one. Parquet is told of up to ten at a time as they are.
 SINGLE_IDS = 100
