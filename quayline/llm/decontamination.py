@@ -53,6 +53,7 @@ class OverlapRule:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Compare every whole text with every ``item_id`` and ``text`` of ``benchmark``, ignoring case and punctuation.
 
+    Typography, such as curly quotes, ligatures or soft hyphens, is ignored too, and a Chinese character is a word.
     A null or empty text overlaps nothing, on either side. Every row of ``documents`` gets a row, repeated ones and
     those without an id too; repeated items count once. Other columns are ignored, and either table may be empty.
 

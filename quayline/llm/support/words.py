@@ -1,6 +1,7 @@
 """Splitting a batch of texts into words and hashing them, without a Python object per word."""
 
 import string
+import unicodedata
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -19,6 +20,12 @@ VERBATIM = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 ASCII_LOWER = VERBATIM.lower()
 UNPUNCTUATED = bytes(32 if byte < 32 or chr(byte) in string.punctuation else byte for byte in range(256))
 
+# Texts of nothing but ASCII and the accented letters of Latin-1 are spelt plainly already.
+UNUSUAL_CHARACTER = r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]"
+
+# Invisible characters go, other punctuation and symbols separate words, and a Chinese character is a word by itself.
+RESPELLINGS = {r"\p{Cf}": "", r"[^\x00-\x7f\p{L}\p{M}\p{N}]": " ", r"\p{Han}": r" \0 "}
+
 # Words up to this many bytes are hashed eight bytes at a time, all at once; the rare longer ones, one by one.
 SHORT_WORD_BYTES = 32
 
@@ -44,8 +51,8 @@ class Words:
 
     @classmethod
     def normalized(cls, texts: Texts) -> "Words":
-        """The words in lower case, with ASCII punctuation taken for white space."""
-        return cls(pc.utf8_lower(texts), UNPUNCTUATED)
+        """The words in lower case and however they were typeset, with punctuation taken for white space."""
+        return cls(pc.utf8_lower(_plainly_spelt(contiguous(texts))), UNPUNCTUATED)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -106,3 +113,12 @@ def gram_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
         grams *= _GOLDEN_RATIO
         grams[: max(len(hashes) - offset, 0)] += hashes[offset:]
     return scramble(grams)
+
+
+def _plainly_spelt(texts: pa.Array) -> pa.Array:
+    """The texts in Unicode's compatibility form, which undoes ligatures and wide letters, and with ``RESPELLINGS``."""
+    is_unusual = pc.match_substring_regex(texts, UNUSUAL_CHARACTER).fill_null(False)
+    plain = pa.array([unicodedata.normalize("NFKC", text) for text in texts.filter(is_unusual).to_pylist()], texts.type)
+    for pattern, replacement in RESPELLINGS.items():
+        plain = pc.replace_substring_regex(plain, pattern, replacement)
+    return pc.replace_with_mask(texts, is_unusual, plain)

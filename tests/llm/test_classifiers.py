@@ -58,6 +58,15 @@ def test_a_score_does_not_depend_on_how_the_texts_are_cut_into_stretches(chance,
     assert model.probabilities(texts) == pytest.approx(at_once, abs=1e-6)
 
 
+def test_typography_does_not_hide_an_insult(chance):
+    rows, labels = labelled_corpus(chance)
+    texts, labels = pa.array(text for _, text, _ in rows), np.array(labels)[:, 1]
+    model = TextCnn(Examples(texts, labels, np.bincount(labels)))
+    endings = ["“fine”", "“Nitwit”", "you—nitwit", "ni\u200btwit", "ｎｉｔｗｉｔ"]
+    harmless, *insults = model.probabilities(pa.array(f"{rows[1][1]} {ending}" for ending in endings))
+    assert harmless < 0.7 <= min(insults)
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_mistakes(spark):
     cases = [("en", 0.1, 0.95, 10), ("de", 0.85, 0.95, 10), ("fr", 0.05, 0.41, 10), ("xx", 0.85, 0.95, 2)]
     scored = [(lang, pair[label], label) for lang, *pair, count in cases for label in (0, 1) * count]

@@ -61,6 +61,16 @@ def test_odd_rows(spark, chance):
     assert sorted((row[:2] for row in kept.collect()), key=str) == [(1, None), (2, ""), (3, "fine"), (None, "")]
 
 
+def test_typeset_quotations_and_those_without_spaces_are_found(spark):
+    # Both questions are made up for the test.
+    english = "Which \"first\" ferry doesn't leave the north-west pier if it's five o'clock?"
+    chinese = "如果五点起了大雾，哪一班渡轮不会离开西北码头？"
+    typeset = "Quiz: Which “ﬁrst” fer\u00adry doesn’t leave the north–west pier if it’s ﬁve\u00a0o’clock?"
+    documents = table(spark, [(1, typeset), (2, f"请回答{chinese}谢谢"), (3, "It’s “ﬁne”."), (4, "渡轮五点离开码头。")])
+    kept = drop_contaminated(documents, table(spark, [(1, english), (2, chinese)], ITEMS))
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 4]
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(table(spark, []), table(spark, [(1, "a " * 20)], ITEMS)).collect() == []
     assert not find_contamination(table(spark, [(1, "a " * 20)]), table(spark, [], ITEMS)).first().contaminated

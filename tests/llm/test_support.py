@@ -23,6 +23,21 @@ def test_words_are_split_at_ascii_white_space_and_hash_alike_only_if_equal(texts
     assert len(set(hashes)) == len(set(found)) == len(set(zip(found, hashes, strict=True)))
 
 
+def test_normalized_words_do_not_depend_on_typography():
+    expected = {
+        "“Don’t\u00a0go”—«now»…": "don t go now",
+        None: "",
+        "\"Don't\" CAFÉ": "don t café",
+        "¿cafe\u0301?": "café",
+        "": "",
+        "ﬁne ＷＩＤＥ hy\u00adphen ze\u200bro😀width": "fine wide hyphen zero width",
+        "你好，world": "你 好 world",
+    }
+    words = Words.normalized(pa.chunked_array([["cut off", *expected]])[1:])
+    assert b" ".join(words.to_arrow().to_pylist()).decode().split() == " ".join(expected.values()).split()
+    assert words.counts.tolist() == [len(own.split()) for own in expected.values()]
+
+
 def test_components_of_long_paths_and_a_large_star(spark, chance):
     path = chance.sample(range(-20, 20), 40)
     edges = [*zip(path, path[1:], strict=False), *((900, leaf) for leaf in range(100, 400)), (7000, 7000)]
