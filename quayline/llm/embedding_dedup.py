@@ -2,6 +2,7 @@
 
 1. Identical vectors are represented once.
 2. Every vector is filed in its cell of the grid and visits the nearest cells, as many as the target recall needs.
+   How far that is depends on the density around it, and is measured on the true links of a sample with all vectors.
    A pair is only looked for from the lower of its two cells, so that it is found and counted once.
 3. Neighbouring cells form regions, and a vector is sent once to each region that it visits. A crowded region is cut
    into tiles with a bounded number of residents and of visitors.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quayline.execution import materialize, small_table, spread
 from quayline.functions.columns import named
-from quayline.llm.multi_index import MultiIndex, unit_vectors
+from quayline.llm.multi_index import DENSITY_CLASSES, ROUNDING, MultiIndex, unit_vectors
 from quayline.llm.support.arrays import run_bounds
 from quayline.llm.support.components import LINK_SUMMARY, LinkSummary, label_members
 from quayline.llm.support.tasks import Batches, Columns, columns_of, lists, map_batches, map_groups, unnested
@@ -40,6 +41,15 @@ CROWD_TRIALS = 256
 # No matrix of distances or cosines has more entries than this.
 MATRIX_ENTRIES = 2**20
 
+# The true links of this many sampled vectors show how far the search must reach.
+PROBE_VECTORS = 2048
+
+# The sampled links may use up this part of the misses that the recall allows. The rest is left for sampling error.
+SAMPLED_MISSES = 1 / 3
+
+# The detours among which a reach is chosen. The last takes in every cell.
+REACHES = np.append(0, np.geomspace(2**-20, 8, 255))
+
 TILE = ["region", "row", "column"]
 
 
@@ -48,7 +58,7 @@ class IndexSettings:
     """How the index is built and searched.
 
     Attributes:
-        recall: The share of the pairs right at the threshold that is to be found; 1 visits every cell.
+        recall: The share of the links that is to be found, in dense and sparse places alike; 1 visits every cell.
         sample_values: The codebooks are fitted on a sample with at most this many numbers. Every vector is indexed.
         cell_vectors: The grid is made so fine that a cell holds about this many vectors.
         block_values: A tile's residents have about this many numbers at most, and its visitors four times as many.
@@ -102,7 +112,10 @@ def _links(nodes: DataFrame, length: int, count: int, threshold: float, settings
     region_cells = max(index.codewords**2 * block // (2 * count), 1)
     centres = _crowd_centres(sample, threshold, max(settings.crowd_vectors * len(sample) / count, 2))
     model = spark.sparkContext.broadcast((index, centres))
-    plan = partial(_plan_visits, model=model, threshold=threshold, visits=visits, region_cells=region_cells)
+    reaches = _measure_reaches(nodes, sample, model, threshold, settings)
+    plan = partial(
+        _plan_visits, model=model, threshold=threshold, visits=visits, reaches=reaches, region_cells=region_cells
+    )
     kept = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
     stops = "stops array<struct<region int, is_resident boolean, cells array<int>>>"
     planned = materialize(map_batches(spread(nodes), plan, f"{kept}, home int, crowd int, {stops}"))
@@ -114,6 +127,52 @@ def _links(nodes: DataFrame, length: int, count: int, threshold: float, settings
     return compared.union(crowded.join(F.broadcast(crowds), "crowd").selectExpr("node", "root", "size - copies"))
 
 
+def _measure_reaches(
+    nodes: DataFrame, sample: np.ndarray, model: Broadcast, threshold: float, settings: IndexSettings
+) -> np.ndarray:
+    """Per density class, the detour within which enough of the true links of some sampled vectors are found.
+
+    That must hold for the links and for the average vector, so that a large group cannot hide the misses of others.
+    """
+    if settings.recall >= 1:
+        return np.zeros(DENSITY_CLASSES)
+    probes = np.random.default_rng(settings.seed).permutation(sample)[:PROBE_VECTORS]
+    probes = nodes.sparkSession.sparkContext.broadcast(probes)
+    compare = partial(_probe_links, model=model, probes=probes, threshold=threshold)
+    measured = (
+        map_batches(spread(nodes.select("vector")), compare, "probe int, density int, reach int, links bigint")
+        .groupBy("probe", "density", "reach")
+        .agg(*named(links="sum(links)"))
+        .withColumn("share", F.col("links") / F.sum("links").over(Window.partitionBy("probe")))
+        .groupBy("density", "reach")
+        .agg(*named(links="sum(links)", share="sum(share)"))
+    )
+    weights = np.zeros((DENSITY_CLASSES, len(REACHES), 2))
+    for density, reach, *both in measured.collect():
+        weights[density, reach] = both
+    found = weights.cumsum(axis=1)
+    is_enough = found >= (1 - SAMPLED_MISSES * (1 - settings.recall)) * found[:, -1:] - 1e-9
+    return REACHES[is_enough.all(axis=2).argmax(axis=1)]
+
+
+def _probe_links(batches: Batches, model: Broadcast, probes: Broadcast, threshold: float) -> Iterator[Columns]:
+    """Count the probes' links by the density class of the end that looks for them and the reach that it needs."""
+    (index, centres), probes = model.value, probes.value
+    probed, probe_crowds = index.locate(probes), _crowds(probes, centres, threshold)
+    shape = len(probes), DENSITY_CLASSES, len(REACHES)
+    for part in _parts(batches, max(len(probes), index.codewords, len(centres))):
+        vectors = _vectors(part)
+        at, crowds, cosines = index.locate(vectors), _crowds(vectors, centres, threshold), probes @ vectors.T
+        is_sought = (crowds == 0) | (crowds != probe_crowds[:, None])
+        probe, other = np.nonzero(is_sought & (cosines >= threshold) & (cosines < 1 - ROUNDING))
+        probe_looks = probed.homes[probe] <= at.homes[other]
+        densities = np.where(probe_looks, probed.densities[probe], at.densities[other])
+        detours = np.where(probe_looks, probed.detours(probe, at.homes[other]), at.detours(other, probed.homes[probe]))
+        kinds = np.ravel_multi_index((probe, densities, np.searchsorted(REACHES, detours)), shape)
+        kinds, links = np.unique(kinds, return_counts=True)
+        yield dict(zip(("probe", "density", "reach"), np.unravel_index(kinds, shape), strict=True), links=links)
+
+
 def _tiles(seats: DataFrame, block: int) -> DataFrame:
     """Each seat once for every tile that it is in: residents fill a row of their region's tiles, visitors a column.
 
@@ -165,24 +224,35 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_vectors(unnested(rows["vector"])[0].reshape(len(rows), -1))
 
 
+def _parts(batches: Batches, row_entries: int) -> Iterator[pa.RecordBatch]:
+    step = max(MATRIX_ENTRIES // row_entries, 1)
+    return (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step))
+
+
 def _plan_visits(
-    batches: Batches, model: Broadcast, threshold: float, visits: int, region_cells: int
+    batches: Batches, model: Broadcast, threshold: float, visits: int, reaches: np.ndarray, region_cells: int
 ) -> Iterator[Columns]:
     """Each vector's stops: as the resident of its own cell, and as a visitor of the cells from that one upwards."""
     index, centres = model.value
-    step = max(MATRIX_ENTRIES // max(visits, index.codewords, len(centres)), 1)
-    for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+    for part in _parts(batches, max(visits, index.codewords, len(centres))):
         vectors = _vectors(part)
-        nearest, crowds = index.nearest_cells(vectors, visits), _crowds(vectors, centres, threshold)
-        cells = np.column_stack([nearest[:, 0], np.sort(nearest, axis=1)])
-        vector, place = np.nonzero(cells >= cells[:, :1])
-        cells, is_resident = cells[vector, place], place == 0
-        bounds = run_bounds(cells // region_cells, is_resident)
-        firsts = bounds[:-1]
-        stops = [cells[firsts] // region_cells, is_resident[firsts], lists(cells, bounds)]
-        stops = pa.StructArray.from_arrays(stops, ["region", "is_resident", "cells"])
-        own = np.searchsorted(vector[firsts], np.arange(len(part) + 1))
-        yield {**columns_of(part), "home": nearest[:, 0], "crowd": crowds, "stops": lists(stops, own)}
+        crowds = _crowds(vectors, centres, threshold)
+        for vector, cells in index.cells_in_reach(vectors, visits, reaches, MATRIX_ENTRIES):
+            own = slice(vector[0], vector[-1] + 1)
+            yield {**columns_of(part[own]), "crowd": crowds[own], **_stops(vector - vector[0], cells, region_cells)}
+
+
+def _stops(vector: np.ndarray, cells: np.ndarray, region_cells: int) -> Columns:
+    homes = cells[run_bounds(vector)[:-1]]
+    is_upwards = cells >= homes[vector]
+    vector, cells = np.append(np.arange(len(homes)), vector[is_upwards]), np.append(homes, cells[is_upwards])
+    order = np.lexsort((cells, vector))
+    vector, cells, is_resident = vector[order], cells[order], order < len(homes)
+    bounds = run_bounds(cells // region_cells, is_resident)
+    firsts = bounds[:-1]
+    stops = [cells[firsts] // region_cells, is_resident[firsts], lists(cells, bounds)]
+    stops = pa.StructArray.from_arrays(stops, ["region", "is_resident", "cells"])
+    return {"home": homes, "stops": lists(stops, run_bounds(vector[firsts]))}
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> Columns:

@@ -1,15 +1,23 @@
 """An inverted multi-index (Babenko and Lempitsky, 2012): a grid from one codebook for each half of a vector."""
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 
+from quayline.llm.support.arrays import ranges, run_bounds
+
 KMEANS_ITERATIONS = 12
 
-# The number of cells to visit is settled on this many pairs.
+# The least number of cells to visit is settled on this many pairs.
 CALIBRATION_PAIRS = 2000
 
+# Cells are small where vectors are dense. Every second class halves a vector's squared distance to its own cell.
+DENSITY_CLASSES = 32
+
+# Distances that differ by less than this may differ by rounding alone.
+ROUNDING = 1e-12
+
 
 class MultiIndex:
     """Two codebooks of ``codewords`` entries each, fitted on a ``sample`` of unit vectors.
@@ -44,11 +52,35 @@ class MultiIndex:
         """The ``count`` nearest cells of each vector, its own first."""
         return np.column_stack(list(islice(self.traverse(vectors), count)))
 
+    def locate(self, vectors: np.ndarray) -> "Locations":
+        """Where unit vectors lie in the grid."""
+        return Locations(*map(_distances, np.array_split(vectors, 2, axis=1), self._codebooks))
+
+    def cells_in_reach(
+        self, vectors: np.ndarray, visits: int, reaches: np.ndarray, limit: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each vector's ``visits`` nearest cells, and all others up to the detour that its density class ``reaches``.
+
+        Yields the numbers of vectors and their cells, a vector's own first, for whole vectors and about ``limit`` cells
+        at a time. The traversal up to a distance covers a prefix of each row of the ranked grid, which is found at once.
+        """
+        at, each = self.locate(vectors), np.arange(len(vectors))
+        reach = np.maximum(at.detours(each, self.nearest_cells(vectors, visits)[:, -1]), reaches[at.densities])
+        rows, columns = (np.argsort(half, axis=1, kind="stable") for half in at.halves)
+        first, second = (np.sort(half, axis=1) for half in at.halves)
+        widths = np.array(list(map(np.searchsorted, second, reach[:, None] + ROUNDING - first)))
+        for start, stop in pairwise(run_bounds(np.cumsum(widths.sum(axis=1)) // limit)):
+            vector, row = np.nonzero(widths[start:stop])
+            lengths = widths[start + vector, row]
+            vector, row, column = np.repeat(start + vector, lengths), np.repeat(row, lengths), ranges(0, lengths)
+            yield vector, rows[vector, row] * self.codewords + columns[vector, column]
+
     def visits_for_recall(self, sample: np.ndarray, cosine: float, recall: float) -> int:
         """How many cells a vector must visit to find the share ``recall`` of its neighbours at exactly this ``cosine``.
 
         Sampled vectors are turned by that angle in random directions, and the traversal goes on until it has come
-        across enough of the results. Closer neighbours are found more often.
+        across enough of the results. That provides for pairs too rare to be sampled. It is only a lower bound, since
+        real neighbours lie in the directions in which the grid is finest.
         """
         if recall >= 1:
             return self.codewords**2
@@ -74,6 +106,26 @@ class MultiIndex:
         return centres
 
 
+class Locations:
+    """Some vectors' places in the grid, from their distances to both codebooks.
+
+    Attributes:
+        homes, densities: Each vector's own cell and its density class.
+        halves: Per codebook, by how much each codeword's squared distance exceeds that of the nearest.
+    """
+
+    def __init__(self, first: np.ndarray, second: np.ndarray) -> None:
+        self.homes = first.argmin(axis=1) * first.shape[1] + second.argmin(axis=1)
+        self.halves = [half - half.min(axis=1, keepdims=True) for half in (first, second)]
+        to_home = np.maximum(1 + first.min(axis=1) + second.min(axis=1), ROUNDING)
+        self.densities = np.clip(-2 * np.log2(to_home), 0, DENSITY_CLASSES - 1).astype(int)
+
+    def detours(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For the vectors with these numbers, by how much a cell's squared distance exceeds that of their own."""
+        first, second = self.halves
+        return first[vectors, cells // first.shape[1]] + second[vectors, cells % first.shape[1]]
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1 in double precision, whatever their magnitude. Zero rows stay zero."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)

@@ -50,6 +50,36 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(links for _, links in found.values()) >= 0.94 * 3000
 
 
+def link_recalls(spark, *groups: np.ndarray) -> list[float]:
+    vectors = unit_vectors(np.vstack(groups))
+    expected = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(vectors, 20)])
+    found = found_by(embedding_components(table(spark, enumerate(vectors.tolist()), SCHEMA)))
+    links = np.array([found[vec_id][1] for vec_id in range(len(vectors))])
+    assert (links <= expected).all()
+    group = np.repeat(range(len(groups)), list(map(len, groups)))
+    return (np.bincount(group, links) / np.bincount(group, expected)).tolist()
+
+
+def test_recall_in_a_wide_hot_group_and_among_the_pairs_beside_it(spark):
+    random = np.random.default_rng(4)
+    hot = turned(random, np.repeat(unit_vectors(random.normal(size=(1, 64))), 4000, axis=0), 0.96)
+    originals = unit_vectors(random.normal(size=(7000, 64)))
+    others = np.vstack([originals, turned(random, originals[:1000], 0.92)])
+    assert min(link_recalls(spark, hot, others)) >= IndexSettings().recall
+
+
+def test_recall_in_a_wide_hot_group_that_spreads_over_the_grid(spark):
+    random = np.random.default_rng(4)
+    hot = turned(random, np.repeat(unit_vectors(random.normal(size=(1, 64))), 4000, axis=0), 0.96)
+    assert min(link_recalls(spark, hot)) >= IndexSettings().recall
+
+
+def test_recall_among_vectors_of_low_rank(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(8000, 8)) @ random.normal(size=(8, 64))
+    assert min(link_recalls(spark, vectors)) >= IndexSettings().recall
+
+
 @pytest.mark.parametrize(("block_values", "crowd_vectors"), [(2**18, 200), (8 * 12, 200), (8 * 12, 3)])
 def test_a_crowd_and_its_copies_are_counted_once_however_they_are_tiled(shuffling_spark, block_values, crowd_vectors):
     random = np.random.default_rng(2)
