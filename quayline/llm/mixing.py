@@ -7,6 +7,9 @@ fewer than w * t + 1 blocks.
 
 Weights are whole numbers, so the schedule repeats after as many slots as they add up to. Only that period is worked
 out step by step; every block then finds its slot by arithmetic, however many there are.
+
+A period has room for only so many sources, so the others share one lane of blocks. In a balanced mix that affects the
+order alone: each source is selected against its own quota, and passes through the lane at the pace of that quota.
 """
 
 from collections.abc import Mapping
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quayline.execution import materialize
 from quayline.functions.columns import Expression, as_column, named
+from quayline.operators.joins import join_on_key
 from quayline.session import shuffle_partitions
 
 # The bound on the sum of the weights, and so on the rows of the schedule, which is broadcast.
@@ -25,6 +29,9 @@ MAX_PERIOD = 10_000
 # A source is laid out in this many stretches for each shuffle partition, so that no task gets all of a large one.
 STRETCHES_PER_TASK = 8
 
+_SHUFFLED = ["draw", "doc_id", "source"]
+_MIDDLE = "(offset + size * 0.5BD)"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -53,29 +60,37 @@ class Recipe:
         return sum(self.weights.values())
 
 
+@dataclass(frozen=True, kw_only=True)
+class BalancedRecipe(Recipe):
+    """A mix in which every source, pooled or not, has a quota of its own. The weights only set the order.
+
+    Attributes:
+        level: A source's quota is its size or this, whichever is less. It is met to within half a document.
+        pooled: The sum of the quotas of the sources that the weights do not name.
+    """
+
+    level: int
+    pooled: int
+
+
 def balanced_recipe(
     documents: DataFrame, keep: float = 0.8, size: Expression = "length(text)", max_sources: int = 200
-) -> Recipe:
-    """Weights as even as they can be in a mix that has the share ``keep`` of the corpus and repeats nothing.
+) -> BalancedRecipe:
+    """Shares as even as they can be in a mix that has the share ``keep`` of the corpus and repeats nothing.
 
-    Small sources are taken whole and large ones are cut to a common level. The ``max_sources`` largest get weights of
-    their own; the others, the null source and any too small for a whole part are pooled.
+    Small sources are taken whole and large ones are cut to a common level, however many there are. The ``max_sources``
+    largest get weights of their own; the others, the null source and any too small for a whole part share a lane,
+    which does not change what is selected.
     """
-    totals = _sized(documents, size).groupBy("source").agg(*named(size="sum(size)"))
-    largest = totals.where("source IS NOT NULL").orderBy(F.desc("size"), "source").limit(max_sources)
-    sizes = dict(largest.unionByName(totals.agg(*named(size="sum(size)")), allowMissingColumns=True).collect())
-    total, period = sizes.pop(None) or 1, MAX_PERIOD // 2
-    budget = max(round(keep * total), 1)
-    sizes = {source: own for source, own in sizes.items() if own * period >= budget}
-    if pooled := total - sum(sizes.values()):
-        sizes[None] = pooled
-
-    weights, left = {}, budget
-    for source in sorted(sizes, key=sizes.get):
-        taken = min(sizes[source], left / (len(sizes) - len(weights)))
-        # Rounded down, so that no source is asked for more than it has.
-        weights[source], left = max(int(taken * period / budget), 1), left - taken
-    return Recipe(weights, max(budget * sum(weights.values()) // period, 1), size)
+    totals = materialize(_sized(documents, size).groupBy("source").agg(*named(size="sum(size)")))
+    level, budget = _common_level(totals, keep)
+    period = MAX_PERIOD // 2
+    largest = totals.where("source IS NOT NULL").orderBy(F.desc("size"), "source").take(max_sources)
+    quotas = {source: min(own, level) for source, own in largest if min(own, level) * period >= budget}
+    if pooled := budget - sum(quotas.values()):
+        quotas[None] = pooled
+    weights = {source: max(round(quota * period / budget), 1) for source, quota in quotas.items()}
+    return BalancedRecipe(weights, budget, size, level=level, pooled=pooled)
 
 
 def schedule(documents: DataFrame, recipe: Recipe, block_size: int = 4096, seed: int = 0) -> DataFrame:
@@ -89,6 +104,7 @@ def schedule(documents: DataFrame, recipe: Recipe, block_size: int = 4096, seed:
         Per row ``doc_id``, ``source``, ``size``, the source's ``target_share``; the ``block`` within the source with
         its ``release``, ``deadline`` and ``slot``; the unique ``position`` to order by; and whether the row is
         ``selected`` within the budget. A source without a weight is not selected and has nulls for the rest.
+        Pooled sources share their blocks; in a balanced mix each has its own ``target_share`` all the same.
     """
     return _place(_sized(documents, recipe.size), recipe, block_size, seed)
 
@@ -104,45 +120,86 @@ def _sized(documents: DataFrame, size: Expression, *others: Column) -> DataFrame
     return documents.select("doc_id", *named(source="string(source)", size=at_least_one), *others)
 
 
+def _common_level(totals: DataFrame, keep: float) -> tuple[int, int]:
+    """The lowest level at which the quotas add up to the share ``keep`` of all sizes, and their sum, at least 1.
+
+    By Newton's method: what is still missing is shared among the sources that have more to give.
+    """
+    total, larger = totals.selectExpr("nvl(sum(size), 0)", "count(*)").first()
+    wanted, level, taken = min(max(round(keep * total), 1), total), 0, 0
+    while taken < wanted:
+        level += (wanted - taken + larger - 1) // larger
+        taken, larger = totals.selectExpr(f"sum(least(size, {level}))", f"count_if(size > {level})").first()
+    return level, max(taken, 1)
+
+
 def _place(rows: DataFrame, recipe: Recipe, block_size: int, seed: int) -> DataFrame:
     sources, period = sorted(source for source in recipe.weights if source is not None), recipe.period
     weights = [recipe.weights.get(None, 0), *(recipe.weights[source] for source in sources)]
     lane = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0)).cast("int")
-    blocks = (
-        _lay_out(rows.withColumn("lane", lane), seed)
-        .withColumn("weight", F.nullif(F.get(F.lit(weights), F.col("lane")), F.lit(0)))
-        .select("*", *named(block=f"if(weight > 0, offset div {block_size}, NULL)", turn="block % weight"))
-    )
-    middle = "(offset + size * 0.5BD)"
-    within_budget = "true" if recipe.budget is None else f"{middle} * {period} <= {recipe.budget}BD * weight"
+    bits = (STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
+    drawn = rows.select(
+        "*", *named(lane=lane, draw=f"xxhash64(doc_id, size, {seed})", stretch=f"shiftright(draw, {64 - bits})")
+    ).withColumn("weight", F.nullif(F.get(F.lit(weights), F.col("lane")), F.lit(0)))
+    laid = _select_by_source(drawn, recipe, 2**bits) if isinstance(recipe, BalancedRecipe) else _select(drawn, recipe)
+    blocks = laid.select("*", *named(block=f"if(weight > 0, offset div {block_size}, NULL)", turn="block % weight"))
     return blocks.join(F.broadcast(_one_period(rows.sparkSession, weights)), ["lane", "turn"], "left").select(
         *rows.columns,
         *named(
-            target_share=f"weight / {period}",
+            target_share=f"weight / {period} * part_of_lane",
             block="block",
             release=f"block * {period} div weight",
             deadline=f"((block + 1) * {period} + weight - 1) div weight",
             slot=f"block div weight * {period} + step",
             position=f"slot * {block_size} + offset % {block_size}",
-            selected=f"weight IS NOT NULL AND {within_budget}",
+            selected="weight IS NOT NULL AND fits",
         ),
     )
 
 
-def _lay_out(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each row's ``offset`` in its lane, in the order of a hash: sums within stretches plus sums of stretches."""
-    bits = (STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.select("*", *named(draw=f"xxhash64(doc_id, size, {seed})", stretch=f"shiftright(draw, {64 - bits})"))
+def _select(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each row's ``offset`` in its lane, and whether it ``fits`` into the lane's part of the budget."""
+    fits = "true" if recipe.budget is None else f"{_MIDDLE} * {recipe.period} <= {recipe.budget}BD * weight"
+    return _lay_out(rows, ["lane"], _SHUFFLED).select("*", *named(fits=fits, part_of_lane="1D"))
+
+
+def _select_by_source(rows: DataFrame, recipe: BalancedRecipe, stretches: int) -> DataFrame:
+    """Add each row's ``offset`` in its lane, and whether it ``fits`` into its source's quota.
+
+    A pooled document is released when the lane has come as far as its source has come through its quota, and is due
+    when the next one is released. Its moment is drawn between the two, or else all sources with a single document would
+    come last. What does not fit follows after all that does.
+    """
+    laid = _lay_out(rows, ["lane", "source"], _SHUFFLED).select(
+        "*",
+        *named(
+            fits=f"{_MIDDLE} <= {recipe.level}",
+            quota=f"least(total, {recipe.level})",
+            part_of_lane=f"if(lane = 0, try_divide(quota, {recipe.pooled}), 1D)",
+        ),
+    )
+    if not recipe.pooled:
+        return laid
+    chance = f"pmod(xxhash64(draw, source), {2**32}) / {2**32}"
+    within_quota = f"(offset + {chance} * least(size, quota - offset)) / quota"
+    moment = f"if(fits, {within_quota}, 1 + (offset + {chance} * size) / total)"
+    pool = laid.where("lane = 0").withColumn("moment", F.expr(moment))
+    pool = pool.withColumn("stretch", F.floor(F.col("moment") * stretches)).drop("offset", "total")
+    return laid.where("lane > 0").unionByName(_lay_out(pool, ["lane"], ["moment", *_SHUFFLED]).drop("moment"))
+
+
+def _lay_out(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add each row's ``offset`` in its group, and the group's ``total``: sums within stretches and of stretches."""
 
     def size_before(groups: list[str], order: list[str]) -> Column:
         so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("size").over(so_far) - F.col("size")
 
-    stretch = ["lane", "stretch"]
+    stretch = [*group, "stretch"]
     totals = rows.groupBy(*stretch).agg(*named(size="sum(size)"))
-    starts = materialize(totals.select(*stretch, size_before(["lane"], ["stretch"]).alias("start")))
-    offset = F.col("start") + size_before(stretch, ["draw", "doc_id", "source"])
-    return rows.join(starts, stretch, "left").withColumn("offset", offset)
+    sums = named(start=size_before(group, ["stretch"]), total=F.sum("size").over(Window.partitionBy(*group)))
+    started = join_on_key(rows, materialize(totals.select(*stretch, *sums)), stretch, "left")
+    return started.withColumn("offset", F.col("start") + size_before(stretch, order)).drop("start")
 
 
 def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:

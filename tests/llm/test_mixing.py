@@ -53,6 +53,31 @@ def test_a_balanced_mix_cuts_back_only_the_large_source(spark, chance):
         assert len(own) < 450 if source == "large" else len(own) >= 198
 
 
+def test_a_thousand_small_sources_stay_whole_beside_a_hot_one(spark):
+    small = [f"small-{number}" for number in range(1000)]
+    documents = table(spark, [(n, "x" * 10, source) for n, source in enumerate(["hot"] * 2000 + small * 4)], SCHEMA)
+    kept = Counter(row.source for row in mix_sources(documents, balanced_recipe(documents)).collect())
+    assert (kept["hot"], kept.total()) == (800, 4800)
+    assert all(kept[source] == 4 for source in small)
+
+
+@pytest.mark.parametrize("max_sources", [0, 2])
+def test_pooled_sources_keep_their_own_quota_share_and_pace(shuffling_spark, max_sources):
+    counts = {"a": 500, "b": 400, "c": 300, None: 200, "d": 70, "e": 30}
+    rows = [(n, "x" * 10, source) for n, source in enumerate(Counter(counts).elements())]
+    documents = table(shuffling_spark, rows, SCHEMA)
+    recipe = balanced_recipe(documents, keep=0.4, max_sources=max_sources)
+    placed = schedule(documents, recipe, block_size=10).orderBy("position").collect()
+    assert len({row.position for row in placed}) == len(rows)
+    assert all(row.release <= row.slot < row.deadline for row in placed)
+    quotas, served = {source: min(count, 125) for source, count in counts.items()}, Counter()
+    for row in (row for row in placed if row.selected):
+        served[row.source] += 1
+        assert row.target_share == pytest.approx(quotas[row.source] / 600, rel=0.001)
+        assert all(abs(served[source] - quota / 600 * served.total()) < 2 for source, quota in quotas.items())
+    assert served == quotas
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, "x" * 10**6, "a"), (4, "y", None), (4, "y", None), (None, "z", "b")]
     documents = table(spark, rows, SCHEMA)
