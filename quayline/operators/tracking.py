@@ -34,8 +34,11 @@ TRACKING_STATES = ["PICKED_UP", "AT_HUB", "IN_TRANSIT", "EXCEPTION", "OUT_FOR_DE
 LATEST_PICK_UP = timedelta(days=7)
 LONGEST_JOURNEY = timedelta(days=90)
 
-# A number that more shipments of one carrier have than this is a placeholder, and identifies none of them.
-MAX_SHIPMENTS_PER_LABEL = 50
+# Events meet only the shipments that are under way in their time slot. The longest journey lasts this many slots.
+JOURNEY_SLOTS = 6
+
+# What is entered for want of a tracking number, in any case. It identifies no parcel.
+PLACEHOLDER_NUMBER = "UNKNOWN|N/?A|NONE|NULL|TBA|TBD|PENDING|0+|X+|[-?.]+"
 
 
 def valid_shipment_records(shipment_records: DataFrame) -> DataFrame:
@@ -48,15 +51,30 @@ def newest_shipments(valid_records: DataFrame) -> DataFrame:
     return best_per_key(valid_records, ["shipment_id"], NEWEST_SHIPMENT_RECORD)
 
 
+def has_placeholder_number() -> Column:
+    """Whether ``tracking_number`` only stands in for a number, so that its shipment cannot be tracked."""
+    return F.coalesce(F.upper("tracking_number").rlike(rf"\A({PLACEHOLDER_NUMBER})\z"), F.lit(False))
+
+
 def journey_events(shipments: DataFrame, events: DataFrame) -> DataFrame:
     """``shipment_id`` and each ``event`` of its journey, as a struct that sorts in the order of events.
 
     A journey has the clean ``events`` with the shipment's carrier and number from dispatch through the first delivery.
-    It ends before the number is seen on another parcel.
+    It ends before the number is seen on another parcel. Any number of shipments may share a tracking number, but one
+    that :func:`has_placeholder_number` has no journey.
     """
-    labelled = shipments.where(present(*LABEL, "shipped_at")).select("shipment_id", *LABEL, "shipped_at")
-    placeholders = labelled.groupBy(*LABEL).count().where(F.col("count") > MAX_SHIPMENTS_PER_LABEL).drop("count")
-    parcels, hot_keys = lookup_join(labelled, placeholders, LABEL, "left_anti"), HotKeys(events, LABEL)
+    parcels = shipments.where(present(*LABEL, "shipped_at") & ~has_placeholder_number())
+    parcels, hot_keys = parcels.select("shipment_id", *LABEL, "shipped_at"), HotKeys(events, LABEL)
+
+    def slot(time: str) -> Column:
+        return slot_number(time, LONGEST_JOURNEY / JOURNEY_SLOTS)
+
+    def events_of(rows: DataFrame, condition: Column, *ends: str) -> DataFrame:
+        last_slot = F.array_min(F.array(slot("shipped_at") + JOURNEY_SLOTS, *map(slot, ends)))
+        under_way = rows.withColumn("slot", F.explode(F.sequence(slot("shipped_at"), last_slot)))
+        slotted = events.withColumn("slot", slot("event_at"))
+        return lookup_join(slotted, under_way, [*LABEL, "slot"], "inner", condition, hot_keys, skewed=LABEL)
+
     age = F.expr("event_at - shipped_at")
     in_time = F.expr("event_at >= shipped_at") & (age <= interval(LONGEST_JOURNEY))
     is_reuse = (F.col("state") == "PICKED_UP") & (age > interval(LATEST_PICK_UP))
@@ -64,10 +82,10 @@ def journey_events(shipments: DataFrame, events: DataFrame) -> DataFrame:
         delivered_at="min(event_at) FILTER (WHERE state = 'DELIVERED')",
         reused_at=F.min(F.when(is_reuse, F.col("event_at"))),
     )
-    journeys = lookup_join(events, parcels, LABEL, "inner", in_time, hot_keys).groupBy(*parcels.columns).agg(*ends)
+    journeys = events_of(parcels, in_time).groupBy(*parcels.columns).agg(*ends)
     belongs = in_time & F.expr("(event_at > delivered_at OR event_at >= reused_at) IS NOT TRUE")
     event = F.struct("event_at", F.array_position(F.lit(TRACKING_STATES), F.col("state")).alias("progress"), "state")
-    return lookup_join(events, journeys, LABEL, "inner", belongs, hot_keys).select("shipment_id", event.alias("event"))
+    return events_of(journeys, belongs, "delivered_at", "reused_at").select("shipment_id", event.alias("event"))
 
 
 def with_tracking(shipments: DataFrame, events: DataFrame) -> DataFrame:

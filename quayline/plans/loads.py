@@ -21,6 +21,7 @@ from quayline.operators import facts
 from quayline.operators.joins import union_all
 from quayline.operators.merge import classify_batch
 from quayline.operators.precedence import current_orders, current_shipments, greatest
+from quayline.operators.tracking import has_placeholder_number
 from quayline.operators.validation import ORDER_RULES, READING_RULES, normalize
 from quayline.plans import inputs
 from quayline.plans.inputs import AS_OF, LAST_MONTH
@@ -93,7 +94,8 @@ def load_carrier_tracking(spark: SparkSession, data_dir: str, steps: Sequence[da
     warehouse, carriers = Warehouse.scratch(spark), read_table(spark, data_dir, "dim_carrier")
     for run_id, batches in _batches(warehouse, data_dir, ["carrier_events", "wms_shipments"], steps):
         carrier_tracking.load_tracking_events(warehouse, *batches, carriers, run_id)
-    return warehouse.read(carrier_tracking.TRACKED_SHIPMENTS).drop("source_id")
+    tracked = warehouse.read(carrier_tracking.TRACKED_SHIPMENTS).drop("source_id")
+    return tracked.withColumn("has_placeholder_number", has_placeholder_number())
 
 
 def load_order_fulfillment(spark: SparkSession, data_dir: str, steps: Sequence[date] = (LAST_MONTH,)) -> DataFrame:

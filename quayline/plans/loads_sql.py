@@ -1,5 +1,6 @@
 """The fact tables and landing zones in DuckDB's SQL, each stated as one full load."""
 
+from quayline.operators.tracking import PLACEHOLDER_NUMBER
 from quayline.plans import dimensions_sql
 from quayline.plans.ingest_sql import NORMALIZE_ERP_ORDERS
 from quayline.plans.inputs_sql import (
@@ -77,12 +78,14 @@ VALID_SHIPMENTS = f"""(
 
 LOAD_WMS_SHIPMENTS = _shipment_facts(VALID_SHIPMENTS)
 
+_HAS_PLACEHOLDER = f"coalesce(regexp_full_match(upper(tracking_number), '{PLACEHOLDER_NUMBER}'), false)"
+
 JOURNEY_EVENTS = f"""(
     WITH events AS (
         SELECT DISTINCT {stripped("carrier_id")} AS carrier_id, {stripped("tracking_number")} AS tracking_number,
             {stripped("state")} AS state, event_at
         FROM carrier_events),
-    parcels AS (FROM {VALID_SHIPMENTS} QUALIFY count(*) OVER (PARTITION BY carrier_id, tracking_number) <= 50),
+    parcels AS (FROM {VALID_SHIPMENTS} WHERE NOT {_HAS_PLACEHOLDER}),
     counted AS (
         SELECT shipment_id, carrier_id, state, event_at
         FROM parcels JOIN events USING (carrier_id, tracking_number)
@@ -104,7 +107,7 @@ SELECT s.* REPLACE (
         coalesce(s.actual_delivery, IF(tracking_state = 'DELIVERED', tracked_at::DATE, NULL)) AS actual_delivery),
     tracking_state, tracked_at,
     CASE WHEN s.actual_delivery IS NOT NULL THEN 'warehouse' WHEN tracking_state = 'DELIVERED' THEN 'carrier' END
-        AS delivery_source, carrier_sk
+        AS delivery_source, carrier_sk, {_HAS_PLACEHOLDER} AS has_placeholder_number
 FROM {VALID_SHIPMENTS} s LEFT JOIN newest USING (shipment_id) LEFT JOIN dim_carrier USING (carrier_id)"""
 
 FACT_ORDER = f"SELECT *, TIMESTAMP '2022-07-01' AS loaded_at FROM ({_order_facts(ORDERS)})"

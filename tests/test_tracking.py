@@ -42,6 +42,39 @@ def test_carrier_events_fill_only_missing_dates_of_real_deliveries(make, warehou
     assert values(warehouse.table(TRACKING_EVENTS, zone="quarantine").read(), "reason") == ["state"]
 
 
+@pytest.mark.parametrize("days_apart", [0, 10])
+def test_every_shipment_of_a_much_used_number_is_tracked(make, warehouse, days_apart):
+    starts = [number * days_apart * DAY for number in range(51)]
+    records = [{"shipment_id": f"S{number:02}", "shipped_at": at(start)} for number, start in enumerate(starts)]
+    states = [("PICKED_UP", 60), ("DELIVERED", 2 * DAY)]
+    events = make.table(EVENT, [("C1", "T1", state, at(start + age)) for start in set(starts) for state, age in states])
+    carriers = make.rows(schemas.DIM_CARRIER, {"carrier_sk": 1, "carrier_id": "C1"})
+    load_tracking_events(warehouse, events, make.shipments(*records[:50]), carriers, "first")
+    load_tracking_events(warehouse, make.table(EVENT, []), make.shipments(records[50]), carriers, "second")
+    assert values(warehouse.read(TRACKED_SHIPMENTS), "shipment_id", "actual_delivery") == [
+        (f"S{number:02}", at(start + 2 * DAY).date()) for number, start in enumerate(starts)
+    ]
+    assert tracking.legs(make.shipments(*records), events, make.readings()).count() == 51
+
+
+def test_a_journey_lasts_ninety_days_whenever_it_starts(make):
+    records = [{"shipment_id": f"S{n}", "tracking_number": f"T{n}", "shipped_at": at(n * DAY)} for n in range(20)]
+    ages = [-1, 0, 45 * DAY, 90 * DAY, 90 * DAY + 1]
+    events = make.table(EVENT, [("C1", f"T{n}", "AT_HUB", at(n * DAY + age)) for n in range(20) for age in ages])
+    found = tracking.journey_events(make.shipments(*records), events).select("shipment_id", "event.event_at")
+    assert set(values(found)) == {(f"S{n}", at(n * DAY + age)) for n in range(20) for age in ages[1:-1]}
+
+
+def test_placeholders_are_known_by_their_value(make):
+    numbers = {"UNKNOWN": True, "n/a": True, "0000": True, "--": True, "TK0000": False, "NA17": False}
+    shipments = make.shipments(*[{"shipment_id": number, "tracking_number": number} for number in numbers])
+    events = make.table(EVENT, [("C1", number, "DELIVERED", at(DAY)) for number in numbers])
+    found = tracking.with_tracking(shipments, events).withColumn("flag", tracking.has_placeholder_number())
+    assert set(values(found, "tracking_number", "flag", "tracking_state")) == {
+        (number, flag, None if flag else "DELIVERED") for number, flag in numbers.items()
+    }
+
+
 def test_legs_are_runs_of_one_state_and_share_no_reading(make):
     states = [("PICKED_UP", 0), ("AT_HUB", 100), ("IN_TRANSIT", 100), ("IN_TRANSIT", 200), ("AT_HUB", 300)]
     events = make.table(EVENT, [("C1", "T1", state, at(minute)) for state, minute in states * 2])
