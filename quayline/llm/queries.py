@@ -119,8 +119,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates at a Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard_components(read(spark, data_dir, "documents"))
+    """Every document's group of near duplicates at a Jaccard similarity of 0.75 on five-word shingles.
+
+    ``n_links`` is the number of other documents that it is that similar to.
+    """
+    return jaccard_components(read(spark, data_dir, "documents"), count_links=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,5 +31,7 @@ links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
 reached(doc_id, origin) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
-SELECT doc_id, n AS n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+    SELECT doc_id, doc_id FROM documents UNION SELECT other, origin FROM reached JOIN links USING (doc_id)),
+counted AS (SELECT doc_id, count(*) AS others FROM links WHERE doc_id <> other GROUP BY doc_id)
+SELECT doc_id, n AS n_shingles, min(origin) AS component_id, coalesce(others, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN counted USING (doc_id) GROUP BY ALL"""

@@ -100,5 +100,13 @@ def test_an_empty_table(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
 
+def test_the_query_counts_the_links_within_a_family(spark, chance, tmp_path):
+    words = prose(chance, 100)
+    texts = [" ".join([*words, ending]) for ending in "aabc"] + ["alone"]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_duplicates(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [(row.component_id, row.n_links) for row in found] == [(0, 3)] * 4 + [(4, 0)]
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_table(queries.near_duplicates(spark, sample_dir).toArrow(), run_sql(sample_dir, NEAR_DUPLICATES))
