@@ -8,8 +8,9 @@ A Bloom filter of the benchmark's seeds, of bounded size, keeps nearly all seeds
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ FILTER_PROBES = 4
 # The filter is assembled from slices of the size of one of Spark's bitmaps.
 SLICE_BITS = 2**15
 
+SHORT_ITEM_MASKS = ("10011111", "11111001", "111001011", "101101101", "111010101", "110111001", "101011011")
+
 SEEDED = "words array<bigint>, seeds array<struct<seed bigint, position int>>"
 
 
@@ -39,15 +42,18 @@ SEEDED = "words array<bigint>, seeds array<struct<seed bigint, position int>>"
 class OverlapRule:
     """What counts as an overlap: ``matches`` equal words within ``window`` aligned ones.
 
-    An item with fewer words than that has to occur whole, and one below ``shortest_item`` words is ignored as a
-    common phrase. Wherever up to 4 of 17 words are replaced, one of the default masks avoids them all, so nothing is
-    missed. Other numbers need masks of their own for that guarantee.
+    An item that is shorter than the window needs the same share of its words, rounded up: 7 of 8, or 10 of 13. One
+    below ``shortest_item`` words may be a common phrase, so it overlaps only a text that has just its words.
+
+    Wherever up to 4 of 17 words are replaced, one of the default ``masks`` avoids them all. With the ``short_masks``
+    that holds for shorter items too, so nothing is missed. Other numbers need masks of their own for that guarantee.
     """
 
     window: int = 17
     matches: int = 13
     shortest_item: int = 8
     masks: Sequence[str] = ("1110111", "110100111", "1101001011", "1101000000111")
+    short_masks: Sequence[str] = SHORT_ITEM_MASKS
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -68,6 +74,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
         f"item bigint, item_id bigint, {SEEDED}",
     )
     items = materialize(items)
+    if items.where(F.size("words").between(rule.shortest_item, rule.window - 1)).isEmpty():
+        rule = replace(rule, short_masks=())
     item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "item_position")
     seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds.select("seed")))
 
@@ -109,9 +117,11 @@ def _verify(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule:
     )
     equal = """filter(sequence(greatest(shift, 0), greatest(shift, 0) + size(words) - 1),
                       word -> words[word - greatest(shift, 0)] = item_words[word - shift])"""
+    scaled = f"int((least(item_size, {rule.window}) * {rule.matches} + {rule.window - 1}) div {rule.window})"
+    needed = f"if(item_size < {rule.shortest_item}, item_size, {scaled})"
     return (
         lookup_join(excerpts, items.select("item", "item_id", *named(item_words="words")), ["item"], "inner")
-        .select("*", *named(equal=f"explode(array({equal}))", needed=f"least(item_size, {rule.matches})"))
+        .select("*", *named(equal=f"explode(array({equal}))", needed=needed))
         .where(f"size(filter(equal, (word, rank) -> get(equal, rank + needed - 1) < word + {rule.window})) > 0")
         .select("*", *named(start="equal[0]", end="array_max(equal) + 1", matched_words="size(equal)"))
     )
@@ -119,15 +129,19 @@ def _verify(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule:
 
 def _item_seeds(items: pa.RecordBatch, rule: OverlapRule) -> Columns:
     words = Words.normalized(items["text"])
-    hashes, is_long = words.hashes(), (words.counts >= rule.shortest_item)[words.text_of]
-    found = [(seeds, np.flatnonzero(fits & is_long)) for seeds, fits in _seeds(words, hashes, rule)]
-    return _seeded(words, hashes, found)
+    hashes, sizes = words.hashes(), words.counts[words.text_of]
+    is_long, found = sizes >= rule.shortest_item, []
+    for masks, applies in ((rule.masks, is_long), (rule.short_masks, is_long & (sizes < rule.window))):
+        found += [(seeds, np.flatnonzero(fits & applies)) for seeds, fits in _seeds(words, hashes, masks)]
+    seeds, fits = _whole_text_seeds(words, hashes, rule)
+    return _seeded(words, hashes, [*found, (seeds, np.flatnonzero(fits))])
 
 
 def _suspect_seeds(documents: pa.RecordBatch, rule: OverlapRule, seed_filter: Broadcast) -> Columns:
     words, bits = Words.normalized(documents["text"]), seed_filter.value
     hashes, found = words.hashes(), []
-    for seeds, fits in _seeds(words, hashes, rule):
+    masked = _seeds(words, hashes, [*rule.masks, *rule.short_masks])
+    for seeds, fits in chain(masked, [_whole_text_seeds(words, hashes, rule)]):
         positions = np.flatnonzero(fits & _is_set(bits, seeds))
         probes = seeds[positions]
         for _ in range(1, FILTER_PROBES):
@@ -138,12 +152,24 @@ def _suspect_seeds(documents: pa.RecordBatch, rule: OverlapRule, seed_filter: Br
     return _seeded(words, hashes, found)
 
 
-def _seeds(words: Words, hashes: np.ndarray, rule: OverlapRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(words: Words, hashes: np.ndarray, masks: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per mask, the seed at every word and whether the mask ends within that word's text."""
-    for mask in rule.masks:
+    for mask in masks:
         yield gram_hashes(hashes, [offset for offset, bit in enumerate(mask) if bit == "1"]), words.room >= len(mask)
 
 
+def _whole_text_seeds(words: Words, hashes: np.ndarray, rule: OverlapRule) -> tuple[np.ndarray, np.ndarray]:
+    """A seed of all the words of each text below ``shortest_item`` words, at its first word, and where those are."""
+    short = np.flatnonzero((words.counts > 0) & (words.counts < rule.shortest_item))
+    firsts, counts = words.bounds[short], words.counts[short]
+    seeds, fits = np.zeros_like(hashes), np.zeros(len(hashes), bool)
+    for offset in range(counts.max(initial=0)):
+        longer = firsts[counts > offset]
+        seeds[longer] = scramble(seeds[longer] + hashes[longer + offset])
+    fits[firsts] = True
+    return seeds, fits
+
+
 def _seeded(words: Words, hashes: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
     """Per text its seeds at the ``found`` positions and, if it has any, the hashes of its words."""
     positions = np.concatenate([positions for _, positions in found])

@@ -1,5 +1,6 @@
 """Spaced-seed decontamination, against trying every alignment."""
 
+import math
 from itertools import combinations
 
 from quayline.llm import queries
@@ -10,14 +11,18 @@ ITEMS = "item_id bigint, text string"
 RULE = OverlapRule()
 
 
+def needed_words(size: int) -> int:
+    return min(math.ceil(size * RULE.matches / RULE.window), RULE.matches)
+
+
 def every_alignment(words: list[str], items: dict[int, list[str]]) -> list[tuple]:
     overlaps = []
     for item_id, item in items.items():
-        needed = min(len(item), RULE.matches)
+        needed = needed_words(len(item))
         for shift in range(-len(item), len(words)):
             equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(words) and words[at] == word]
             spans = [last - first + 1 for first, last in zip(equal, equal[needed - 1 :], strict=False)]
-            if len(item) >= RULE.shortest_item and any(span <= RULE.window for span in spans):
+            if (len(item) >= RULE.shortest_item or words == item) and any(span <= RULE.window for span in spans):
                 overlaps.append((equal[0], equal[-1] + 1, item_id, len(equal)))
     return sorted(overlaps)
 
@@ -48,6 +53,30 @@ def test_overlaps_with_replaced_words_match_every_alignment(shuffling_spark, cha
     assert 50 < sum(row.contaminated for row in result) < 250
 
 
+def test_short_items_are_found_wherever_their_share_of_words_is_replaced(spark):
+    allowed = {8: 1, 9: 2, 10: 2, 11: 2, 12: 2, 13: 3, 14: 3, 15: 3, 16: 3}
+    items = {size: [f"item{size}word{place}" for place in range(size)] for size in allowed}
+    quotes = [
+        (" ".join("other" if place in replaced else word for place, word in enumerate(items[size])), count <= most)
+        for size, most in allowed.items()
+        for count in range(most + 2)
+        for replaced in combinations(range(size), count)
+    ]
+    documents = table(spark, enumerate(text for text, _ in quotes))
+    benchmark = table(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    flagged = {row.doc_id for row in find_contamination(documents, benchmark).where("contaminated").collect()}
+    expected = {doc_id for doc_id, (_, counts) in enumerate(quotes) if counts}
+    assert (len(flagged), flagged - expected) == (len(expected), set())
+
+
+def test_a_very_short_item_overlaps_only_a_text_of_just_its_words(spark):
+    # The questions are made up for the test.
+    benchmark = table(spark, [(1, "Which ferry leaves first?"), (2, "Why?")], ITEMS)
+    texts = ["which FERRY leaves first", "Why", "Ask which ferry leaves first", "Which ferry first leaves", "Which", ""]
+    kept = drop_contaminated(table(spark, enumerate(texts)), benchmark)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4, 5]
+
+
 def test_odd_rows(spark, chance):
     item = prose(chance, 20)
     leak, long = ",\n".join(item).upper(), " ".join(prose(chance, 150_000) + item)
