@@ -68,6 +68,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
 
 
+@contextmanager
+def staging_area() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps any number of DataFrames :func:`staged` until the end of the block."""
+    with ExitStack() as kept:
+        yield lambda rows: kept.enter_context(staged(rows))
+
+
 @contextmanager
 def successive_states() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that stages each state of an iteration, and removes the one that it was computed from."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import run_together, staged
+from quayline.execution import run_together, staging_area
 from quayline.operators import tracking
 from quayline.operators.joins import union_all
 from quayline.operators.merge import Keep
@@ -27,27 +27,29 @@ def load_tracking_events(
     """
     stored_events = warehouse.table(TRACKING_EVENTS, Layout(tracking.EVENT_KEY, Keep.STORED, by_key=True))
     tracked = warehouse.table(TRACKED_SHIPMENTS, Layout(("shipment_id",), by_key=True))
-    with (
-        staged(screen(events, tracking.TRACKING_RULES)) as screened,
-        staged(tracking.newest_shipments(tracking.valid_shipment_records(shipment_records))) as records,
-    ):
-        new_events = accepted(screened).select(*tracking.EVENT_KEY)
-        run_together(
+    screened = screen(events, tracking.TRACKING_RULES)
+    new_events = accepted(screened).select(*tracking.EVENT_KEY)
+    with staging_area() as stage:
+        shipments, *_ = run_together(
             warehouse.spark,
+            lambda: stage(tracking.newest_shipments(tracking.valid_shipment_records(shipment_records))),
             lambda: merge(stored_events, new_events.distinct()),
             lambda: warehouse.table(TRACKING_EVENTS, zone="quarantine").append(rejected(screened), run_id),
         )
-        with staged(_affected_shipments(tracked, records, new_events)) as shipments:
-            completed = tracking.with_tracking(shipments, rows_with(stored_events, "tracking_number", shipments))
-            return merge(tracked, with_member(completed, dim_carrier, "carrier", ["carrier_sk"], key_source=shipments))
-
-
-def _affected_shipments(tracked: StoredTable, records: DataFrame, events: DataFrame) -> DataFrame:
-    """The newest record of every shipment that has, or had, a number of the new ``records`` or ``events``."""
-    if tracked.is_empty():
-        return records
-    updated = rows_with(tracked, "shipment_id", records)
-    numbers = union_all(rows.select("tracking_number") for rows in (records, updated, events)).dropna()
-    stored = updated.unionByName(rows_with(tracked, "tracking_number", numbers))
-    as_recorded = stored.withColumn("actual_delivery", F.expr("IF(delivery_source = 'carrier', NULL, actual_delivery)"))
-    return tracking.newest_shipments(records.unionByName(as_recorded.select(*records.columns)))
+        if tracked.is_empty():
+            reported = stored_events.read()
+        else:
+            updated = stage(rows_with(tracked, "shipment_id", shipments))
+            numbers = union_all(rows.select("tracking_number") for rows in (shipments, updated, new_events))
+            sharing = rows_with(tracked, "tracking_number", stage(numbers.distinct().dropna()))
+            shipments = stage(_newest_records(shipments, updated.unionByName(sharing)))
+            reported = stage(rows_with(stored_events, "tracking_number", shipments))
+        completed = tracking.with_tracking(shipments, reported)
+        return merge(tracked, with_member(completed, dim_carrier, "carrier", ["carrier_sk"], key_source=shipments))
+
+
+def _newest_records(records: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The newest record of every shipment among new ``records`` and ``tracked`` ones, without what carriers added."""
+    recorded_delivery = F.expr("IF(delivery_source = 'carrier', NULL, actual_delivery)")
+    as_recorded = tracked.withColumn("actual_delivery", recorded_delivery).select(*records.columns)
+    return tracking.newest_shipments(records.unionByName(as_recorded))

@@ -4,12 +4,13 @@ New rows are first merged into a table per source. The orders that they can affe
 those tables. Links and daily counts are never deleted, so a retry finds the same orders however far it had come.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.execution import run_together, staged
+from quayline.execution import run_together, staging_area
 from quayline.functions.columns import named, present
 from quayline.functions.text import strip
 from quayline.functions.times import day_of
@@ -54,25 +55,33 @@ def load_fulfillment(warehouse: Warehouse, new: SourceRows, run_id: str) -> int:
     exports = exports.select("order_id", "order_date", "status", "actual_delivery", "extracted_at", "source_id")
     new_links = valid_shipment_records(new.wms_shipments).select(*_LINK)
     carriers = warehouse.read("dim_carrier")
-    *_, measured = run_together(
-        warehouse.spark,
+    tracked, spark = warehouse.table(TRACKED_SHIPMENTS), warehouse.spark
+    fulfillment = warehouse.table(FULFILLMENT, Layout(("order_id",), by_key=True))
+    track = partial(load_tracking_events, warehouse, new.carrier_events, new.wms_shipments, carriers, run_id)
+    merges = [
         lambda: upsert(orders, exports),
         lambda: merge(links, new_links.distinct()),
-        lambda: load_tracking_events(warehouse, new.carrier_events, new.wms_shipments, carriers, run_id),
         lambda: _count_readings(warehouse, daily, new.sensor_readings, run_id),
-    )
-
-    by_shipment = rows_with(links, "shipment_id", new_links.select("shipment_id").union(measured))
-    numbers = by_shipment.select("tracking_number").union(new.carrier_events.select(strip("tracking_number"))).dropna()
-    affected = [exports, by_shipment, rows_with(links, "tracking_number", numbers)]
-    with staged(union_all(rows.select("order_id") for rows in affected).distinct()) as order_ids:
-        linked = rows_with(links, "order_id", order_ids)
-        progress = order_progress(
-            rows_with(orders, "order_id", order_ids),
-            rows_with(warehouse.table(TRACKED_SHIPMENTS), "shipment_id", linked),
-            rows_with(daily, "shipment_id", linked),
-        )
-        return merge(warehouse.table(FULFILLMENT, Layout(("order_id",), by_key=True)), progress)
+    ]
+    if fulfillment.is_empty():
+        run_together(spark, track, *merges)
+        return merge(fulfillment, order_progress(orders.read(), tracked.read(), daily.read()))
+
+    def merge_and_find_orders() -> tuple[DataFrame, DataFrame]:
+        """Each set of keys is found from the one before and read several times, so it is staged."""
+        *_, measured = run_together(spark, *merges)
+        shipment_ids = stage(new_links.select("shipment_id").union(measured).distinct())
+        by_shipment = stage(rows_with(links, "shipment_id", shipment_ids))
+        numbers = by_shipment.select("tracking_number").union(new.carrier_events.select(strip("tracking_number")))
+        affected = [exports, by_shipment, rows_with(links, "tracking_number", stage(numbers.distinct().dropna()))]
+        order_ids = stage(union_all(rows.select("order_id") for rows in affected).distinct())
+        their_shipments = stage(rows_with(links, "order_id", order_ids).select("shipment_id"))
+        return rows_with(orders, "order_id", order_ids), their_shipments
+
+    with staging_area() as stage:
+        _, (affected_orders, linked) = run_together(spark, track, merge_and_find_orders)
+        lookups = [partial(rows_with, table, "shipment_id", linked) for table in (tracked, daily)]
+        return merge(fulfillment, order_progress(affected_orders, *run_together(spark, *lookups)))
 
 
 def order_progress(orders: DataFrame, shipments: DataFrame, reading_counts: DataFrame) -> DataFrame:

@@ -34,9 +34,6 @@ TRACKING_STATES = ["PICKED_UP", "AT_HUB", "IN_TRANSIT", "EXCEPTION", "OUT_FOR_DE
 LATEST_PICK_UP = timedelta(days=7)
 LONGEST_JOURNEY = timedelta(days=90)
 
-# Events meet only the shipments that are under way in their time slot. The longest journey lasts this many slots.
-JOURNEY_SLOTS = 6
-
 # What is entered for want of a tracking number, in any case. It identifies no parcel.
 PLACEHOLDER_NUMBER = "UNKNOWN|N/?A|NONE|NULL|TBA|TBD|PENDING|0+|X+|[-?.]+"
 
@@ -63,14 +60,23 @@ def journey_events(shipments: DataFrame, events: DataFrame) -> DataFrame:
     It ends before the number is seen on another parcel. Any number of shipments may share a tracking number, but one
     that :func:`has_placeholder_number` has no journey.
     """
+    return _on_journeys(shipments, events).select("shipment_id", "event")
+
+
+def _on_journeys(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """The :func:`journey_events`, with when the number was first ``delivered_at`` and ``reused_at`` after dispatch.
+
+    Events meet only the shipments that may be under way in their time slot. A slot is as long as the longest journey,
+    so a shipment enters a join at most twice.
+    """
     parcels = shipments.where(present(*LABEL, "shipped_at") & ~has_placeholder_number())
     parcels, hot_keys = parcels.select("shipment_id", *LABEL, "shipped_at"), HotKeys(events, LABEL)
 
     def slot(time: str) -> Column:
-        return slot_number(time, LONGEST_JOURNEY / JOURNEY_SLOTS)
+        return slot_number(time, LONGEST_JOURNEY)
 
     def events_of(rows: DataFrame, condition: Column, *ends: str) -> DataFrame:
-        last_slot = F.array_min(F.array(slot("shipped_at") + JOURNEY_SLOTS, *map(slot, ends)))
+        last_slot = F.array_min(F.array(slot("shipped_at") + 1, *map(slot, ends)))
         under_way = rows.withColumn("slot", F.explode(F.sequence(slot("shipped_at"), last_slot)))
         slotted = events.withColumn("slot", slot("event_at"))
         return lookup_join(slotted, under_way, [*LABEL, "slot"], "inner", condition, hot_keys, skewed=LABEL)
@@ -85,7 +91,7 @@ def journey_events(shipments: DataFrame, events: DataFrame) -> DataFrame:
     journeys = events_of(parcels, in_time).groupBy(*parcels.columns).agg(*ends)
     belongs = in_time & F.expr("(event_at > delivered_at OR event_at >= reused_at) IS NOT TRUE")
     event = F.struct("event_at", F.array_position(F.lit(TRACKING_STATES), F.col("state")).alias("progress"), "state")
-    return events_of(journeys, belongs, "delivered_at", "reused_at").select("shipment_id", event.alias("event"))
+    return events_of(journeys, belongs, "delivered_at", "reused_at").withColumn("event", event)
 
 
 def with_tracking(shipments: DataFrame, events: DataFrame) -> DataFrame:
@@ -93,7 +99,9 @@ def with_tracking(shipments: DataFrame, events: DataFrame) -> DataFrame:
 
     The warehouse system's date always stands; ``delivery_source`` says whose it is.
     """
-    newest = journey_events(shipments, events).groupBy("shipment_id").agg(F.max("event").alias("event"))
+    precedes_own_delivery = "event_at < delivered_at AND (reused_at <= delivered_at) IS NOT TRUE"
+    candidates = _on_journeys(shipments, events).where(f"({precedes_own_delivery}) IS NOT TRUE")
+    newest = candidates.groupBy("shipment_id").agg(F.max("event").alias("event"))
     source = F.when(F.isnotnull("actual_delivery"), "warehouse").when(F.col("event.state") == "DELIVERED", "carrier")
     return (
         shipments.join(newest, "shipment_id", "left")

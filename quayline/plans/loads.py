@@ -212,4 +212,5 @@ def _batches(
     """For each period between ``steps``, a run id and the rows that came in to each of the ``tables``."""
     files = {table: LandedFiles(warehouse, data_dir, table, table) for table in tables}
     for since, until in pairwise([None, *steps, None]):
-        yield f"from-{since or 'start'}", [files[table].between(_ARRIVAL[table], since, until) for table in tables]
+        reads = [partial(files[table].between, _ARRIVAL[table], since, until) for table in tables]
+        yield f"from-{since or 'start'}", run_together(warehouse.spark, *reads)

@@ -10,7 +10,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -75,15 +75,16 @@ def pending_merge(
         stored_columns: Columns whose old values the changes should show, as ``stored_<column>``.
         is_staged: The batch is cheaply and repeatably derived from staged rows, and need not be staged again.
     """
-    base, keys = table.manifest(batch), table.layout.keys
+    base, keys, rule = table.manifest(batch), table.layout.keys, rule or table.layout.rule
+    changed_file = "string(NULL)" if rule is Keep.STORED and deletes is None else "stored__file"
     incoming = table.conform(base, batch).withColumn("_delete", F.lit(False))
     if deletes is not None:
         incoming = incoming.unionByName(deletes.select(*keys, F.lit(True).alias("_delete")), allowMissingColumns=True)
     with nullcontext(incoming) if is_staged else staged(incoming) as incoming:
         stored = narrow_to(_within_reach(table, base, incoming), incoming, keys)
         changes = (
-            classify_batch(incoming, stored, keys, rule or table.layout.rule)
-            .withColumns({"merge_action": F.expr(_ACTION_WITH_DELETES), "_file": F.col("stored__file")})
+            classify_batch(incoming, stored, keys, rule)
+            .withColumns({"merge_action": F.expr(_ACTION_WITH_DELETES), "_file": F.expr(changed_file)})
             .where("merge_action <> 'ignored'")
             .select(*base.schema.names, "merge_action", "_file", *[f"stored_{name}" for name in stored_columns])
         )
@@ -129,7 +130,7 @@ def rows_with(table: StoredTable, column: str, wanted: DataFrame) -> DataFrame:
 
     Most of the table is skipped if it is sorted by that column, or by something that grows along with it.
     """
-    stored, values = table.read().where(_may_be_among(wanted, column)), wanted.select(column).distinct()
+    stored, values = _possibly_among(table.read(), wanted, column), wanted.select(column).distinct()
     return lookup_join(stored, values, [column], "left_semi", key_source=stored)
 
 
@@ -142,23 +143,22 @@ def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataF
     if base.paths and layout.key_fixes_time:
         return table.scan_near(base, batch)
     is_sorted = layout.by_key or layout.time and isinstance(base.schema[key].dataType, StringType | IntegralType)
-    return table.scan(base).where(_may_be_among(batch, key)) if base.paths and is_sorted else table.scan(base)
+    return _possibly_among(table.scan(base), batch, key) if base.paths and is_sorted else table.scan(base)
 
 
-def _may_be_among(rows: DataFrame, column: str) -> Column:
-    """A filter that reaches the files and passes at least the values that ``column`` has in ``rows``.
+def _possibly_among(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the ``stored`` rows with a value that ``column`` has in ``wanted``, by filters that reach the files.
 
-    It lists the lowest and the highest values and spans the others, so a few old or stray ids do not widen the span.
+    The lowest and highest values are listed and the others spanned, so a few old or stray ids do not widen the span.
     """
-    values = rows.select(column).distinct()
-    ids, conditions = [value for (value,) in values.orderBy(column).take(SINGLE_IDS)], []
-    if len(ids) == SINGLE_IDS:
-        highest = [value for (value,) in values.dropna().orderBy(F.desc(column)).take(SINGLE_IDS)]
-        conditions.append(F.col(column).between(ids[-1], highest[-1]))
-        ids += highest
-    literals = map(_literal, sorted(set(ids) - {None}))
-    conditions += [f"`{column}` IN ({', '.join(some)})" for some in batched(literals, IDS_PER_LIST)]
-    return any_of([*conditions, F.isnull(column)] if None in ids else conditions)
+    values = wanted.select(column).distinct()
+    lowest, highest = (values.orderBy(order(column)).limit(SINGLE_IDS) for order in (F.asc, F.desc))
+    ids = {value for (value,) in lowest.union(highest).collect()}
+    listed = sorted(ids - {None})
+    conditions = [f"`{column}` IN ({', '.join(some)})" for some in batched(map(_literal, listed), IDS_PER_LIST)]
+    if len(ids) == 2 * SINGLE_IDS:
+        conditions.insert(0, F.col(column).between(listed[-SINGLE_IDS - 1], listed[-SINGLE_IDS]))
+    return stored.where(any_of([*conditions, F.isnull(column)] if None in ids else conditions))
 
 
 def _literal(identifier: str | int) -> str:

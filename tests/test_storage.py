@@ -193,3 +193,12 @@ def test_a_bookmark_only_moves_forward(warehouse):
     for value in (at(0), furthest, None, datetime(2000, 1, 1)):
         bookmark.advance(value)
     assert warehouse.bookmark("source").get() == furthest
+
+
+@pytest.mark.parametrize("count", [150, 199, 200, 400])
+def test_every_key_of_a_large_batch_is_found_once(make, warehouse, count):
+    ids = [None, *[f"K{number:04}" for number in range(1000)]]
+    stored = warehouse.table("keys", Layout(("id",), by_key=True))
+    merge(stored, make.table("id string", zip(ids)))
+    wanted = ids[: 2 * count : 2]
+    assert values(stored_rows_for(stored, make.table("id string", zip(wanted)))) == wanted

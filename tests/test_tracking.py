@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayline import schemas
 from quayline.jobs.carrier_tracking import TRACKED_SHIPMENTS, TRACKING_EVENTS, load_tracking_events
 from quayline.jobs.fulfillment import FULFILLMENT, SourceRows, load_fulfillment
 from quayline.operators import routes, tracking
+from tests.support.event_log import EventLog
 from tests.support.outages import Outages
 from tests.support.records import at, may, values
 
@@ -116,3 +118,16 @@ def test_a_row_in_any_source_updates_its_orders_despite_stops(make, warehouse, m
     assert Outages(monkeypatch).retry(warehouse, lambda: load_fulfillment(warehouse, changes, "2"))
     assert progress() == [("delivered", 1, may(2), 1), ("ordered", 0, None, 0), ("shipped", 1, None, 0)]
     assert values(warehouse.read(FULFILLMENT).where("stage = 'ordered'"), "order_id") == ["O1"]
+
+
+def test_a_first_fulfillment_load_reads_each_shipment_only_a_few_times(spark, make, warehouse, tmp_path):
+    count, folder = 3000, str(tmp_path / "shipments")
+    ordinary = make.shipments({}).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    ids = dict.fromkeys(["shipment_id", "tracking_number"], F.format_string("S%04d", "number"))
+    ordinary.withColumns(ids).drop("number").write.parquet(folder)
+    events = make.table(EVENT, [("C1", "S0007", "DELIVERED", at(DAY))])
+    new = SourceRows(make.orders({}), spark.read.parquet(folder), events, make.readings())
+    log = EventLog(spark, tmp_path)
+    load_fulfillment(warehouse, new, "first")
+    assert log.rows_scanned() < 10 * count
+    assert values(warehouse.read(FULFILLMENT), "shipments", "open_shipments") == [(count, count - 1)]
