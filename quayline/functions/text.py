@@ -19,6 +19,6 @@ def strip(text: Expression) -> Column:
     Nearly all text begins and ends with a visible ASCII character, which is much quicker to check than to trim.
     """
     text = as_column(text)
-    last = F.substring(text, -1, 1)
-    is_bare = (F.least(text, last) >= "!") & (F.greatest(text, last) < "~")
+    last_byte = F.substring(text.cast("string").cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))

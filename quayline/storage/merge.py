@@ -5,8 +5,8 @@ lost. It is compared with the stored keys, and only the files that hold a replac
 Inserts and replays therefore rewrite nothing.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from quayline.execution import staged
+from quayline.execution import fits_broadcast, staging_area
 from quayline.functions.columns import any_of
+from quayline.functions.times import day_of
 from quayline.operators.joins import join_on_key, lookup_join, narrow_to
 from quayline.operators.merge import Keep, MergeRule, classify_batch
 from quayline.operators.precedence import best_per_key
@@ -80,16 +81,16 @@ def pending_merge(
     incoming = table.conform(base, batch).withColumn("_delete", F.lit(False))
     if deletes is not None:
         incoming = incoming.unionByName(deletes.select(*keys, F.lit(True).alias("_delete")), allowMissingColumns=True)
-    with nullcontext(incoming) if is_staged else staged(incoming) as incoming:
-        stored = narrow_to(_within_reach(table, base, incoming), incoming, keys)
+    with staging_area() as stage:
+        incoming = incoming if is_staged else stage(incoming)
+        stored = _rivals(table, base, incoming, stage)
         changes = (
             classify_batch(incoming, stored, keys, rule)
             .withColumns({"merge_action": F.expr(_ACTION_WITH_DELETES), "_file": F.expr(changed_file)})
             .where("merge_action <> 'ignored'")
             .select(*base.schema.names, "merge_action", "_file", *[f"stored_{name}" for name in stored_columns])
         )
-        with staged(changes) if base.paths else nullcontext(changes) as changes:
-            yield PendingMerge(table, base, changes)
+        yield PendingMerge(table, base, stage(changes) if base.paths else changes)
 
 
 def merge(
@@ -134,6 +135,19 @@ def rows_with(table: StoredTable, column: str, wanted: DataFrame) -> DataFrame:
     return lookup_join(stored, values, [column], "left_semi", key_source=stored)
 
 
+def _rivals(table: StoredTable, base: Manifest, batch: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored rows with which ``batch`` has to be compared, thinned out before they are shuffled.
+
+    A batch with too many keys to broadcast has far fewer pairs of series and day, and matches only rows of these.
+    """
+    layout, stored = table.layout, _within_reach(table, base, batch)
+    if not (base.paths and layout.key_fixes_time) or fits_broadcast(batch.select(*layout.keys)):
+        return narrow_to(stored, batch, layout.keys)
+    series_day = F.xxhash64(layout.series or layout.keys[0], day_of(layout.time)).alias("_series_day")
+    touched = stage(batch.select(series_day).distinct())
+    return narrow_to(stored.select("*", series_day), touched, touched.columns).drop(*touched.columns)
+
+
 def _within_reach(table: StoredTable, base: Manifest, batch: DataFrame) -> DataFrame:
     """The stored rows among which ``batch`` can have matches: those near its times, or else those near its ids.
 

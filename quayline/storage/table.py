@@ -290,7 +290,8 @@ def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.daily and is_small(rows):
         # Creating the folders is most of the work here, and adaptive execution would leave it to one task.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_of(layout.time))
-    if layout.daily:
+    # Ranges are found by computing the rows once more, which costs too much for a large batch of a merge.
+    if layout.daily or layout.keys and not is_small(rows):
         return rows.withColumn("_day", day_of(layout.time)).hint("rebalance", "_day")
     tie_break = layout.keys or ["_origin"]
     traced = rows.withColumn("_origin", F.spark_partition_id())

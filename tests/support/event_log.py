@@ -34,6 +34,11 @@ class EventLog:
         metrics = (event.get("Task Metrics") for event in self._events("SparkListenerTaskEnd"))
         return sum(each["Input Metrics"]["Records Read"] for each in metrics if each)
 
+    def rows_shuffled(self) -> int:
+        """The number of rows that all tasks wrote into shuffles."""
+        metrics = (event.get("Task Metrics") for event in self._events("SparkListenerTaskEnd"))
+        return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics if each)
+
     def physical_plans(self) -> list[str]:
         """The plan of every query that was started, including those inside loads and micro-batches."""
         return [event["physicalPlanDescription"] for event in self._events("SparkListenerSQLExecutionStart")]

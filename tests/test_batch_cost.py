@@ -8,10 +8,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from quayline import execution
 from quayline.functions.columns import named
 from quayline.jobs import zones
 from quayline.jobs.landed_files import LandedFiles
 from quayline.storage import table as stored_tables
+from quayline.storage.merge import merge, pending_merge
 from quayline.storage.warehouse import Warehouse
 from quayline.streaming.landed import STREAMS, LandedStreams
 from tests.support.event_log import EventLog
@@ -23,6 +25,7 @@ JOBS = [
     *("shipment_alerts", "silence_alerts", "device_status", "supplier_history"),
 ]
 MINUTES = f"TIMESTAMP_NTZ '{MORNING}' + id * INTERVAL 1 MINUTE"
+READINGS = stored_tables.Layout(("device_id", "reading_timestamp"), time="reading_timestamp", key_fixes_time=True)
 
 
 def land(numbers, folder, *tables: str) -> None:
@@ -95,3 +98,33 @@ def test_an_increment_reads_only_new_files_and_the_one_at_the_bookmark(spark, wa
 
     files = LandedFiles(warehouse, str(tmp_path / "a b"), "wms_shipments", "wms")
     assert files.land_increment("last_updated", lookback=timedelta(minutes=1599)).rows_extracted == 1610
+
+
+def stored_readings(spark, folder, device: str, count: int):
+    """So many readings, one minute apart, from ten devices whose ids begin with ``device``."""
+    columns = named(device_id=f"concat('{device}', id % 10)", reading_timestamp=MINUTES, value="id")
+    spark.range(0, count, 1, 4).select(*columns).write.parquet(str(folder / device))
+    return spark.read.parquet(str(folder / device))
+
+
+def test_a_large_first_batch_is_computed_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "SMALL_INPUT_BYTES", 0)
+    batch = stored_readings(spark, tmp_path, "logger", 5000)
+    log = EventLog(spark, tmp_path)
+    assert merge(warehouse.table("readings", READINGS), batch) == 5000
+    assert log.rows_scanned() == 5000
+
+
+def test_a_large_batch_is_compared_only_with_the_days_of_its_devices(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    table, history = Warehouse.scratch(session).table("readings", READINGS), 40_000
+    logged = stored_readings(session, tmp_path, "logger", history)
+    merge(table, logged)
+    corrected = logged.where("value = 7").withColumn("value", F.lit(-7))
+    batch = stored_readings(session, tmp_path, "tracker", history).where("value % 20 = 0").union(corrected)
+    log = EventLog(session, tmp_path)
+    with pending_merge(table, batch) as pending:
+        assert log.rows_shuffled() < history / 2
+        assert pending.commit() == 2001
+    assert (table.read().count(), table.read().where("value = -7").count()) == (history + 2000, 1)
