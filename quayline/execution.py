@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayline.session import broadcast_threshold, file_system, hadoop_path, scratch_path
+from quayline.session import broadcast_threshold, file_system, hadoop_path, scratch_path, shuffle_partitions
 
 # An input below this size has so few Parquet row groups that its scan leaves most cores idle.
 SMALL_INPUT_BYTES = 32 * 2**20
@@ -20,6 +20,10 @@ SMALL_INPUT_BYTES = 32 * 2**20
 # Parsing or encoding this much compressed input is worth a task of its own.
 MIN_TASK_BYTES = 128 * 2**10
 
+# Where the optimizer does not know a size, it gives one beyond this.
+UNKNOWN_BYTES = 2**50
+MAX_TASKS = 20_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. It runs no job and errs on the large side."""
@@ -36,6 +40,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < SMALL_INPUT_BYTES
 
 
+def tasks_for(rows: DataFrame, task_bytes: int) -> int:
+    """How many tasks give each at most ``task_bytes`` of ``rows``, and every core some work."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size >= UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    return max(min(size // task_bytes + 1, MAX_TASKS), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small input among the cores before costly work on each row. A large one is left as it is.
 

@@ -3,11 +3,13 @@
 Windows follow one another from midnight UTC; each includes its start and excludes its end.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.execution import estimated_bytes, tasks_for
 from quayline.functions.columns import named, present, stacked
 from quayline.functions.numbers import is_finite, nan_to_null
 from quayline.functions.times import (
@@ -19,6 +21,7 @@ from quayline.functions.times import (
     month_of,
     slot_number,
 )
+from quayline.operators.joins import hot_key_slices, union_all
 from quayline.operators.series import repeat_rows
 from quayline.schemas import MEASURES, READING_KEY
 from quayline.session import shuffle_partitions
@@ -33,6 +36,9 @@ WINDOW_STATISTICS = {
     "shock_g_max": "max(shock_g)",
 }
 
+# A task holds the windows of this much compressed input in memory, where they take up to a hundred times the room.
+WINDOW_TASK_BYTES = 2 * 2**20
+
 # HyperLogLog sketches with 2**14 buckets have a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
@@ -61,15 +67,37 @@ def window_start(width: Duration) -> Column:
 
 def windows(readings: DataFrame, widths_minutes: Sequence[int] = (5,)) -> DataFrame:
     """Statistics per device for every window that holds a reading, at several widths in one pass."""
-    placed = timed_readings(readings)
-    for width in widths_minutes:
-        placed = placed.withColumn(f"start_{width}", window_start(f"{width} minutes"))
-    widths = stacked({"width_minutes": F.lit(width), "window_start": f"start_{width}"} for width in widths_minutes)
-    return (
-        placed.select("*", widths)
-        .groupBy("width_minutes", "device_id", "window_start")
-        .agg(*named(readings="count(*)", **WINDOW_STATISTICS))
-    )
+    found = _window_statistics(readings, [f"{width} minutes" for width in widths_minutes])
+    return found.select(*named(width_minutes="int(width_seconds div 60)"), "*").drop("width_seconds")
+
+
+def _window_statistics(readings: DataFrame, widths: Sequence[Duration]) -> DataFrame:
+    """The ``readings`` and statistics of every occupied window, by ``width_seconds``, device and ``window_start``.
+
+    Short windows are nearly as many as the readings, so combining them before the shuffle would only fill the memory of
+    the scanning tasks. A large input is therefore first dealt out by device and by a period that no window crosses.
+    Only crowded periods, as of a stuck clock, are combined where they are read: they have few windows.
+    """
+    seconds, period = [duration_seconds(width) for width in widths], ["device_id", "_period"]
+    timed = timed_readings(readings).withColumn("_period", slot_number("reading_timestamp", f"{math.lcm(*seconds)} s"))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        for length, width in zip(seconds, widths, strict=True):
+            rows = rows.withColumn(f"start_{length}", window_start(width))
+        starts = stacked({"width_seconds": F.lit(length), "window_start": f"start_{length}"} for length in seconds)
+        return (
+            rows.select("*", starts)
+            .groupBy("width_seconds", *period, "window_start")
+            .agg(*named(readings="count(*)", **WINDOW_STATISTICS))
+            .drop("_period")
+        )
+
+    if readings.isStreaming or estimated_bytes(readings) <= WINDOW_TASK_BYTES:
+        return summarise(timed)
+    crowded = list(hot_key_slices(timed, period))
+    is_crowded = F.xxhash64(*period).isin(crowded)
+    dealt = timed.where(~is_crowded).repartition(tasks_for(readings, WINDOW_TASK_BYTES), *period)
+    return union_all(map(summarise, [dealt, timed.where(is_crowded)] if crowded else [dealt]))
 
 
 def dense_windows(readings: DataFrame, width: Duration = "5 minutes") -> DataFrame:
@@ -80,10 +108,8 @@ def dense_windows(readings: DataFrame, width: Duration = "5 minutes") -> DataFra
     far larger than the shuffled input.
     """
     occupied = (
-        timed_readings(readings)
-        .withColumn("start", window_start(width))
-        .groupBy("device_id", "start")
-        .agg(*named(**WINDOW_STATISTICS))
+        _window_statistics(readings, [width])
+        .select("device_id", *named(start="window_start"), *WINDOW_STATISTICS)
         .repartition(shuffle_partitions(readings.sparkSession), "device_id")
     )
     next_start = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))

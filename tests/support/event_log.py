@@ -39,6 +39,11 @@ class EventLog:
         metrics = (event.get("Task Metrics") for event in self._events("SparkListenerTaskEnd"))
         return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics if each)
 
+    def peak_task_memory(self) -> int:
+        """The most bytes that any one task held for its joins, sorts and aggregations."""
+        metrics = (event.get("Task Metrics") for event in self._events("SparkListenerTaskEnd"))
+        return max(each["Peak Execution Memory"] for each in metrics if each)
+
     def physical_plans(self) -> list[str]:
         """The plan of every query that was started, including those inside loads and micro-batches."""
         return [event["physicalPlanDescription"] for event in self._events("SparkListenerSQLExecutionStart")]

@@ -4,10 +4,12 @@ import math
 
 import pytest
 
+from quayline.functions.columns import named
 from quayline.functions.numbers import TemperatureRange
 from quayline.operators import cold_chain, telemetry
 from quayline.operators.anomalies import zscore_anomalies
-from tests.support.records import at, may, values
+from tests.support.event_log import EventLog
+from tests.support.records import MORNING, at, may, values
 
 
 def test_only_temperatures_strictly_outside_the_range_alert(make):
@@ -30,6 +32,29 @@ def test_a_window_includes_its_start_and_excludes_its_end(make):
     assert found == [(5, at(0), 3, 3.0), (5, at(5), 1, 9.0), (60, at(0), 4, 5.0)]
 
 
+def test_a_task_needs_no_more_memory_for_the_windows_of_a_larger_file(spark, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(telemetry, "WINDOW_TASK_BYTES", 2**17, raising=False)
+
+    def peak_memory(count: int) -> int:
+        folder = tmp_path_factory.mktemp("windows")
+        time = f"TIMESTAMP_NTZ '{MORNING}' + id * INTERVAL 1 HOUR"
+        columns = named(device_id="'D1'", reading_timestamp=time, temperature_c="5D", humidity_pct="60D", shock_g="0D")
+        spark.range(0, count, 1, 1).select(*columns).write.parquet(str(folder / "readings"))
+        log = EventLog(spark, folder)
+        found = telemetry.windows(spark.read.parquet(str(folder / "readings")), [1, 5, 60])
+        assert found.toArrow().num_rows == 3 * count
+        return log.peak_task_memory()
+
+    assert peak_memory(400_000) < 1.2 * peak_memory(100_000)
+
+
+def test_windows_of_a_large_input_include_those_of_a_stuck_clock(make, monkeypatch):
+    readings = make.temperatures([*[(minute * 7, minute % 9) for minute in range(600)], *[(3, 4.0)] * 300])
+    expected = values(telemetry.windows(readings, [1, 45, 60])), values(telemetry.dense_windows(readings))
+    monkeypatch.setattr(telemetry, "WINDOW_TASK_BYTES", 2**13)
+    assert (values(telemetry.windows(readings, [1, 45, 60])), values(telemetry.dense_windows(readings))) == expected
+
+
 def test_dense_windows_include_the_empty_ones(make):
     dense = telemetry.dense_windows(make.temperatures([(1, 4.0), (15, 6.0)]), "5min")
     expected = [(at(0), 4.0), (at(5), None), (at(10), None), (at(15), 6.0)]
